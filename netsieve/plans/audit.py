@@ -35,6 +35,27 @@ def l3_design_check(
     return audit.offenders(state, prefix, supernet).select(*INTERFACE, "reading_id", *_OFFENCE)
 
 
+def interface_conditions(
+    spark: SparkSession,
+    source: Source,
+    *,
+    prefix: str = LOOPBACK_PREFIX,
+    supernet: str = LOOPBACK_SUPERNET,
+    mtu: int = interfaces.DEFAULT_MTU,
+) -> DataFrame:
+    """Show which design conditions each interface meets, to explain a verdict or to filter on."""
+    state = _state(spark, source, "mtu", "primary_address", *audit.POLICY_PROPERTIES)
+    return state.select(
+        *INTERFACE,
+        interfaces.has_prefix(prefix).alias("has_prefix"),
+        interfaces.is_up().alias("is_up"),
+        interfaces.in_supernet(ipv4.Subnet.literal(supernet)).alias("in_supernet"),
+        interfaces.has_mtu(mtu).alias("has_mtu"),
+        interfaces.has_single_prefix().alias("has_single_prefix"),
+        interfaces.has_public_address().alias("has_public_address"),
+    )
+
+
 def audit_policies(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Check every interface against the whole table of addressing policies in one pass.
 
