@@ -40,6 +40,7 @@ def property_drift(designs: DataFrame, files: DataFrame) -> DataFrame:
             name.alias("interface"), F.lit(is_designed).alias("is_designed"), texts.alias("texts")
         )
 
+    elements = F.coalesce("interfaces", F.array()).alias("elements")
     sides = F.array(
         side(config_text.without_spaces(F.col("element.name")), designed, True),
         side(name_of(F.col("block")), running, False),
@@ -57,8 +58,8 @@ def property_drift(designs: DataFrame, files: DataFrame) -> DataFrame:
     )
     return (
         designs.join(current_configs(files, interface_blocks(F.col("text")).alias("blocks")), DEVICE)
-        .select(*DEVICE, F.posexplode(F.arrays_zip("interfaces", "blocks")))
-        .withColumns({"element": F.col("col.interfaces"), "block": F.col("col.blocks")})
+        .select(*DEVICE, F.posexplode(F.arrays_zip(elements, "blocks")))
+        .withColumns({"element": F.col("col.elements"), "block": F.col("col.blocks")})
         .withColumn("sides", sides)
         .select(*DEVICE, "pos", F.inline_outer("sides"))
         .where(F.isnotnull("interface"))

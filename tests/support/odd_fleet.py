@@ -319,4 +319,5 @@ class OddFleet:
             "config_files": self.config_files(),
             "interface_readings": self.readings(),
         }
+        tables["device_intent"][0] |= dict.fromkeys(SECTIONS)
         return {name: self.random.sample(rows, len(rows)) for name, rows in tables.items()}
