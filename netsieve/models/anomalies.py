@@ -33,7 +33,7 @@ def device_traits(files: DataFrame, hosts: DataFrame) -> DataFrame:
             lambda line, pos: F.when(pos == 0, line).otherwise(F.concat_ws(" > ", context, F.ltrim(line))),
         )
 
-    shapes = F.transform(templates.comparable_blocks(F.col("text")), templates.shape_of)
+    shapes = templates.blocks_of(templates.with_slots(templates.comparable_text(F.col("text"))))
     lines = F.flatten(F.transform(F.array_distinct(shapes), of_block))
     traits = F.array_union(lines, F.array(F.lit(_ANY_DEVICE))).alias("traits")
     return inventory.with_role(current_configs(files, traits), hosts)

@@ -1,7 +1,8 @@
-"""Shared block templates, and the values that each device fills them with.
+"""Shared templates, and the values that each device fills them with.
 
-Words that can vary are found by pattern. Blocks that are equal apart from those share a template,
-and a slot in which all of its devices agree is folded back into the template's text.
+Words that can vary are found by pattern and become slots. Blocks whose heads then look the same
+share a template, made of all lines seen in them. A slot in which every device agrees is folded
+back into the text, and each line is marked as fixed, optional or repeated.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,81 +16,111 @@ SLOT = "{}"
 SECRET = "<secret>"
 
 # What can vary: free text after a keyword, names after a keyword, and words with a digit or brace.
-VALUE = (
+_VALUE = (
+    r"(?<![^ \n])(?:"
     r"(?<=\n description |\nbanner motd |\nhostname |\nip domain name )[^\n]++"
     r"|(?<=route-map |key chain |key-chain |access-group |extended |standard )[^ \n]++"
-    r"|(?<![^ \n])[^ \n0-9{]*+[0-9{][^ \n]*+"
+    r"|[^ \n0-9{]*+[0-9{][^ \n]*+)"
 )
-_SECRETS = rf"(?<![^ \n])({'|'.join(SECRET_KEYWORDS)}|secret|password|community) [^\n]++"
+_NOISE = r"\n *+(?:![^\n]*+)?(?![^\n])| (?<=[^ \n] )(?: *+(?![^\n])| *(?= ))"
+_SECRETS = rf"([ \n](?:{'|'.join(SECRET_KEYWORDS)}|secret|password|community) )[^\n]++"
+_LINE_KEY = ["template", "shape"]
 
 
-def comparable_blocks(text: Column) -> Column:
-    """A config's blocks without comments, uneven spacing or secrets, each line after a line feed.
+def comparable_text(text: Column) -> Column:
+    """A marked config without comments, uneven spacing or secrets.
 
     Interface names get a space before their number, however they were written.
     """
-    without_noise = F.regexp_replace(
-        config_text.marked(text), r"\n *+(?:![^\n]*+)?(?![^\n])|(?<=[^ \n])(?: ++(?![^\n])| +(?= ))", ""
-    )
-    spaced = F.regexp_replace(without_noise, r"(interface [A-Za-z-]++)(?=[0-9])", "$1 ")
-    masked = F.regexp_replace(spaced, _SECRETS, f"$1 {SECRET}")
-    return F.regexp_extract_all(masked, F.lit(r"\n[^\n]*+(?:\n [^\n]*+)*+"), 0)
+    tidy = F.regexp_replace(config_text.marked(text), _NOISE, "")
+    spaced = F.regexp_replace(tidy, r"(interface [A-Za-z-]++)(?=[0-9])", "$1 ")
+    return F.regexp_replace(spaced, _SECRETS, f"$1{SECRET}")
 
 
-def shape_of(block: Column) -> Column:
-    """One of ``comparable_blocks`` with a slot for each value."""
-    return F.substr(F.regexp_replace(block, VALUE, SLOT), F.lit(2))
+def with_slots(comparable: Column) -> Column:
+    """Comparable text with a slot in place of each value."""
+    return F.regexp_replace(comparable, _VALUE, SLOT)
 
 
-def split_blocks(files: DataFrame) -> DataFrame:
-    """Each block of each current config as its ``shape``, with slots, and their ``values``."""
-    block = F.col("block")
-    shape = shape_of(block)
-    return (
-        current_configs(files, comparable_blocks(F.col("text")).alias("blocks"))
-        .select(*DEVICE, F.posexplode("blocks").alias("block_pos", "block"))
-        .select(
-            *DEVICE,
-            "block_pos",
-            F.md5(shape).alias("template_id"),
-            shape.alias("shape"),
-            F.regexp_extract_all(block, F.lit(VALUE), 0).alias("values"),
-        )
-    )
+def blocks_of(comparable: Column) -> Column:
+    """The blocks of comparable text."""
+    return config_text.all_matches(comparable, r"\n([^\n]*+(?:\n [^\n]*+)*+)")
+
+
+def fill(line: Column, values: Column) -> Column:
+    """Put values into the slots of a template line, in order."""
+    texts = F.split(line, r"\{\}")
+    return F.array_join(F.zip_with(texts, values, lambda text, it: F.concat_ws("", text, it)), "")
 
 
-def fill(template: Column, values: Column) -> Column:
-    """Put values into a template's slots, in order."""
-    parts = F.zip_with(F.split(template, r"\{\}"), values, lambda text, value: F.concat_ws("", text, value))
-    return F.array_join(parts, "")
+def split_lines(files: DataFrame) -> DataFrame:
+    """Each line of each current config as its block's ``template``, its ``shape`` and ``values``."""
+    shapes = F.split(with_slots(F.concat(F.lit("\n"), "block")).substr(2, 2**30), "\n")
+    lines = F.arrays_zip(F.col("shapes").alias("shape"), F.split("block", "\n").alias("text"))
+    values = F.regexp_extract_all(F.concat(F.lit("\n"), "line.text"), F.lit(_VALUE), 0)
+    return (
+        current_configs(files, comparable_text(F.col("text")).alias("text"))
+        .select(*DEVICE, F.posexplode(blocks_of(F.col("text"))).alias("block_pos", "block"))
+        .withColumn("shapes", shapes)
+        .withColumn("template", F.col("shapes")[0])
+        .select(*DEVICE, "block_pos", "template", F.posexplode(lines).alias("line_pos", "line"))
+        .select(*DEVICE, "block_pos", "line_pos", "template", "line.shape", values.alias("values"))
+    )
 
 
-def induce(blocks: DataFrame) -> DataFrame:
-    """One ``template`` per shape of ``split_blocks``, its ``n_devices`` and its ``fillers``.
+def induce(lines: DataFrame) -> DataFrame:
+    """The templates of ``split_lines``: each ``line`` with its ``usage`` and usual ``position``.
 
-    A filler is the value folded into a slot of the shape, or the slot marker if it stays open.
+    ``fillers`` holds, per slot of the shape, the value folded into it or the marker of an open slot.
     """
     value = F.col("value")
     is_constant = (F.min(value) == F.max(value)) & ~F.min(value).contains("{")
     fillers = (
-        blocks.select("template_id", F.posexplode("values").alias("slot", "value"))
-        .groupBy("template_id", "slot")
+        lines.select(*_LINE_KEY, F.posexplode("values").alias("slot", "value"))
+        .groupBy(*_LINE_KEY, "slot")
         .agg(F.when(is_constant, F.min(value)).otherwise(SLOT).alias("filler"))
-        .groupBy("template_id")
+        .groupBy(_LINE_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("slot", "filler")))["filler"].alias("fillers"))
     )
-    return (
-        blocks.groupBy("template_id", "shape")
-        .agg(F.count_distinct(*DEVICE).alias("n_devices"))
-        .join(fillers, "template_id", "left")
+    blocks = lines.where(F.col("line_pos") == 0).groupBy("template").agg(F.count("*").alias("n_all"))
+    uses = (
+        lines.groupBy(*_LINE_KEY, *DEVICE)
+        .agg(
+            F.size(F.collect_set("block_pos")).alias("n_blocks"),
+            F.count("*").alias("n_lines"),
+            F.sum("line_pos").alias("positions"),
+        )
+        .groupBy(_LINE_KEY)
+        .agg(F.count("*").alias("n_devices"), *[F.sum(it).alias(it) for it in ("n_blocks", "n_lines", "positions")])
+        .join(fillers, _LINE_KEY, "left")
         .withColumn("fillers", F.coalesce("fillers", F.array()))
-        .select("template_id", fill(F.col("shape"), F.col("fillers")).alias("template"), "n_devices", "fillers")
+    )
+    usage = (
+        F.when(F.col("n_lines") > F.col("n_blocks"), "repeated")
+        .when(F.col("n_blocks") < F.col("n_all"), "optional")
+        .otherwise("fixed")
+    )
+    return join_lookup(uses, blocks, ["template"]).select(
+        "template",
+        (F.col("positions") / F.col("n_lines")).alias("position"),
+        fill(F.col("shape"), F.col("fillers")).alias("line"),
+        usage.alias("usage"),
+        "n_devices",
+        "shape",
+        "fillers",
     )
 
 
-def bind(blocks: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each device's blocks as a template and the values of its open slots, for ``fill``."""
+def bind(lines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each line of each device as a template line and the values of its open slots."""
     open_values = F.filter("values", lambda value, slot: F.get("fillers", slot) == SLOT)
-    return join_lookup(blocks.drop("shape"), templates, ["template_id"]).select(
-        *DEVICE, "block_pos", "template_id", "template", "n_devices", open_values.alias("slot_values")
+    return join_lookup(lines, templates, _LINE_KEY).select(
+        *DEVICE,
+        "block_pos",
+        "line_pos",
+        "template",
+        "line",
+        "usage",
+        "n_devices",
+        open_values.alias("slot_values"),
     )

@@ -79,12 +79,12 @@ def config_anomalies(spark: SparkSession, source: Source, out_dir: str | None =
 def template_induction(
     spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
-    """Split running configs into shared block templates and each device's values for them.
+    """Split running configs into shared templates and each device's values for them.
 
-    Filling the templates in block order gives each config back, apart from comments, spacing and
-    secrets. Replaces the tables ``block_templates`` and ``device_blocks``.
+    Filling a device's lines in order gives its config back, apart from comments, spacing and
+    secrets. Replaces the tables ``templates`` and ``device_lines``.
     """
     results = Results(spark, out_dir)
-    blocks = materialize(templates.split_blocks(Fleet(spark, source).config_files))
-    learned = results.table("block_templates").replace(templates.induce(blocks))
-    return results.table("device_blocks").replace(templates.bind(blocks, learned))
+    lines = materialize(templates.split_lines(Fleet(spark, source).config_files))
+    learned = results.table("templates").replace(templates.induce(lines))
+    return results.table("device_lines").replace(templates.bind(lines, learned))

@@ -7,8 +7,8 @@ one writer at a time.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,16 +63,14 @@ class VersionedFolder:
     ) -> str:
         """Let ``write`` fill a new version's folder, mark it complete and return the folder.
 
-        A stream passes its batch id as ``number``. A replayed batch is then not written again.
+        A stream passes its batch id as ``number``. A replayed batch must be computed again for its
+        state to be saved, so it is also written again, and takes the place of the first attempt.
         """
-        versions = self.live_versions()
-        last = versions[-1].number if versions else -1
-        if number == last:
-            return versions[-1].folder
+        last = max((version.number for version in self.live_versions()), default=-1)
         if number is not None and number < last:
             raise ValueError(f"{self.path} is ahead of batch {number}: wrong stream checkpoint?")
         name = f"v{last + 1 if number is None else number:08d}-{'full' if is_full else 'change'}"
-        folder = f"{self.path}/{name}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
         write(folder)
         self._files.create(f"{folder}/_COMPLETE")
         return folder

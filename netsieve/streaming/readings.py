@@ -78,13 +78,14 @@ def stream_policy_audit(
     )
     offends = interfaces.offends(Subnet.from_columns())
     counts = (
-        checked.withColumn("day", times.utc_date(F.col("polled_at")))
-        .groupBy(key)
+        checked.groupBy(F.window("polled_at", "1 day"), "network", "policy_id")
         .agg(
             F.count("*").alias("n_checked"),
             F.count_if(offends).alias("n_offending"),
             F.count_if(offends & ~interfaces.is_up()).alias("n_not_up"),
         )
+        .select(times.utc_date(F.col("window.start")).alias("day"), "*")
+        .drop("window")
     )
     late = options.once_each(readings.where(_is_too_late()), "reading_id", "received_at")
     drain(
@@ -132,7 +133,7 @@ def stream_link_flaps(
     down = _readings(spark, source, options).where(interfaces.is_down() & ~_is_too_late())
     counts = (
         options.once_each(down.select(*INTERFACE, *READING_ORDER), "reading_id", "polled_at")
-        .groupBy(*INTERFACE, times.slot(F.col("polled_at"), FLAP_GAP).alias("slot"))
+        .groupBy(*INTERFACE, F.window("polled_at", f"{FLAP_GAP.seconds} seconds").alias("slot"))
         .agg(
             F.min("polled_at").alias("started_at"),
             F.max("polled_at").alias("ended_at"),

@@ -6,73 +6,23 @@ import pytest
 
 from netsieve.plans import (
     addressing,
-    addressing_sql,
     audit,
     audit_sql,
     designs,
-    designs_sql,
     ingestion,
-    ingestion_sql,
     inventory,
-    inventory_sql,
     rendering,
     rendering_sql,
     snapshots,
-    snapshots_sql,
     submissions,
     topology,
-    topology_sql,
     validation,
 )
-from netsieve.streaming import changes, changes_sql, readings, readings_sql
-from tests.support import plain_documents, plain_graphs
+from netsieve.streaming import changes
+from tests.support import plain_documents
+from tests.support.expected import PLAIN_PYTHON, SQL, expected_rows, name_of
 from tests.support.tables import assert_same_rows, read_rows, rows_of, run_sql, write_tables
 
-SQL_MODULES = {
-    addressing: addressing_sql,
-    audit: audit_sql,
-    designs: designs_sql,
-    ingestion: ingestion_sql,
-    inventory: inventory_sql,
-    rendering: rendering_sql,
-    snapshots: snapshots_sql,
-    topology: topology_sql,
-    changes: changes_sql,
-    readings: readings_sql,
-}
-SQL = {
-    job: getattr(sql_module, name.upper())
-    for module, sql_module in SQL_MODULES.items()
-    for name, job in vars(module).items()
-    if getattr(job, "__module__", None) == module.__name__ and hasattr(sql_module, name.upper())
-}
-PLAIN_PYTHON = {
-    validation.check_section: plain_documents.check_section,
-    validation.validate_fleet: plain_documents.validate_fleet,
-    validation.fleet_gate: plain_documents.fleet_gate,
-    validation.violation_hotspots: plain_documents.violation_hotspots,
-    validation.schema_change_impact: plain_documents.schema_change_impact,
-    ingestion.lint_intent_files: plain_documents.lint_intent_files,
-    ingestion.combined_document_drift: plain_documents.combined_document_drift,
-    ingestion.rule_scan: plain_documents.rule_scan,
-    ingestion.allowed_values_scan: plain_documents.allowed_values_scan,
-    inventory.inventory_scan: plain_documents.inventory_scan,
-    inventory.inventory_upsert: plain_documents.inventory_upsert,
-    submissions.check_structure: plain_documents.check_structure,
-    submissions.check_types: plain_documents.check_types,
-    submissions.check_limits: plain_documents.check_limits,
-    submissions.host_verdicts: plain_documents.host_verdicts,
-    submissions.assemble_device_intent: plain_documents.assemble_device_intent,
-    submissions.promote_submissions: plain_documents.promote_submissions,
-    submissions.field_profile: plain_documents.field_profile,
-    submissions.revision_diff: plain_documents.revision_diff,
-    changes.stream_validate_submissions: plain_documents.stream_validate_submissions,
-    designs.area_route_summaries: plain_graphs.area_route_summaries,
-    designs.ospf_area_partitions: plain_graphs.ospf_area_partitions,
-    designs.ospf_path_costs: plain_graphs.ospf_path_costs,
-    topology.single_points_of_failure: plain_graphs.single_points_of_failure,
-}
-
 # The jobs that choose their method by the size of a group or of a lookup.
 SIZE_AWARE = [
     addressing.duplicate_addresses,
@@ -96,23 +46,17 @@ SIZE_AWARE = [
 ]
 
 
-def name_of(job) -> str:
-    return job.__name__
-
-
-def assert_right(spark, job, folder: str) -> None:
-    result = job(spark, folder)
-    if job in SQL:
-        expected = run_sql(folder, SQL[job])
-        assert result.columns == expected.column_names
-    else:
-        expected = PLAIN_PYTHON[job](folder)
+def assert_right(spark, job, folder: str) -> int:
+    """Compare a job with its independent statement, and return the number of rows."""
+    result, expected = job(spark, folder), expected_rows(job, folder)
+    assert job not in SQL or result.columns == expected.column_names
     assert_same_rows(result, expected)
+    return len(expected)
 
 
 @pytest.mark.parametrize("job", [*SQL, *PLAIN_PYTHON], ids=name_of)
-def test_result(spark, job, any_fleet):
-    assert_right(spark, job, any_fleet)
+def test_result(spark, job, any_fleet, empty_fleet):
+    assert assert_right(spark, job, any_fleet) > 0 or any_fleet == empty_fleet
 
 
 @pytest.mark.parametrize("job", SIZE_AWARE, ids=name_of)
