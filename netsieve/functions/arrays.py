@@ -20,6 +20,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def once(*columns: Column) -> Column:
+    """Named columns for a ``select`` that are computed once, however they are used afterwards.
+
+    The optimizer copies an ordinary column's expression into every filter that mentions it, which
+    repeats costly parsing. It leaves the output of a generator alone.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def index_by(
     items: Column,
     key: Callable[[Column], Column],

@@ -36,14 +36,10 @@ def lines(text: Column) -> Column:
     return F.slice(F.split(marked(text), "\n"), F.lit(2), line_count(text).cast("int"))
 
 
-def squeezed(line: Column) -> Column:
-    """The words of a line joined by single spaces."""
-    return F.regexp_replace(F.trim(line), "  +", " ")
-
-
 def normalized(text: Column) -> Column:
     """The marked text with each line's words joined by single spaces, and no indentation."""
-    return F.regexp_replace(marked(text), r" (?:(?<=\n ) *+| *+(?![^\n])| *(?= ))", "")
+    squeezed = F.regexp_replace(marked(text), "  +", " ")
+    return F.rtrim(F.replace(F.replace(squeezed, F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n")))
 
 
 def without_spaces(name: Column) -> Column:
@@ -51,7 +47,7 @@ def without_spaces(name: Column) -> Column:
     return F.replace(name, F.lit(" "))
 
 
-def blocks(text: Column, head: str = r"(?! )[^\n]*+") -> Column:
+def blocks(text: Column, head: str) -> Column:
     """The blocks whose whole head matches a pattern, each line preceded by a line feed."""
     return F.regexp_extract_all(marked(text), F.lit(rf"\n{head}{LINE_END}(?:\n [^\n]*+)*+"), 0)
 
@@ -79,5 +75,5 @@ def host_of(text: Column, file_name: Column) -> Column:
 
 def content_digest(text: Column) -> Column:
     """A digest that ignores comments, blank lines, trailing spaces and line endings."""
-    trimmed = F.regexp_replace(marked(text), r"(?<! ) ++(?![^\n])", "")
+    trimmed = F.regexp_replace(marked(text), r" (?![^ \n])(?<!  ) *+(?![^\n])", "")
     return F.unhex(F.sha2(F.regexp_replace(trimmed, r"\n(?:![^\n]*+)?(?![^\n])", ""), 256))

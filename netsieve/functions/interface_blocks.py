@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from netsieve.functions import config_text, ipv4
-from netsieve.functions.arrays import index_by, let
+from netsieve.functions.arrays import index_by, let, once
 from netsieve.functions.config_text import LINE_END
-from netsieve.functions.interfaces import DEFAULT_MTU
+from netsieve.functions.interfaces import DEFAULT_MTU, has_prefix
 
 INTERFACE_HEAD = r"interface +[^ \n][^\n]*+"
 
@@ -48,32 +48,45 @@ def _cidr(address_and_mask: Column) -> Column:
     return F.concat(F.substring_index(address_and_mask, " ", 1), F.lit("/"), length)
 
 
-def properties_of(block: Column) -> dict[str, Column]:
-    """The nine properties by name. The last valid line of a kind wins; others are skipped."""
+def settings_of(block: Column) -> Column:
+    """For a ``select``: the ``interface`` of a block and a struct of its raw ``settings``.
+
+    The last valid line of a kind wins; others are skipped.
+    """
 
     def number(keyword: str) -> Column:
         digits = config_text.last_match(block, rf"\n +{keyword} +([0-9]{{1,9}}){LINE_END}")
-        return digits.cast("long")
+        return F.when(block.contains(keyword), digits.cast("long")).alias(keyword)
 
-    switch = config_text.last_match(block, rf"\n +((?:no +)?shutdown){LINE_END}")
-    enabled = ~switch.eqNullSafe("shutdown")
-    primary = _cidr(config_text.last_match(block, _ADDRESS_LINE + LINE_END))
     secondaries = config_text.all_matches(block, f"{_ADDRESS_LINE} +secondary{LINE_END}")
-    primaries = F.when(primary.isNotNull(), F.array(primary)).otherwise(F.array())
-    description = config_text.last_match(block, r"\n +description +([^ \n][^\n]*+)")
-    name = name_of(block)
+    settings = F.struct(
+        config_text.last_match(block, rf"\n +((?:no +)?shutdown){LINE_END}").alias("switch"),
+        config_text.last_match(block, _ADDRESS_LINE + LINE_END).alias("address"),
+        F.when(block.contains("secondary"), secondaries).otherwise(F.array()).alias("secondaries"),
+        config_text.last_match(block, r"\n +description +([^ \n][^\n]*+)").alias("description"),
+        *map(number, ["mtu", "speed", "bandwidth"]),
+    )
+    return once(name_of(block).alias("interface"), settings.alias("settings"))
+
+
+def properties() -> dict[str, Column]:
+    """The nine properties by name, from the columns of ``settings_of``."""
+    settings = F.col("settings")
+    enabled = ~settings["switch"].eqNullSafe("shutdown")
+    primary = _cidr(settings["address"])
+    addresses = F.array_compact(F.array_prepend(settings["secondaries"], settings["address"]))
     speed = F.coalesce(
-        number("speed") * 1e6,
-        *[F.when(name.startswith(kind), bits) for kind, bits in DEFAULT_SPEEDS.items()],
+        settings["speed"] * 1e6,
+        *[F.when(has_prefix(kind), bits) for kind, bits in DEFAULT_SPEEDS.items()],
     )
     return {
         "active": enabled,
         "admin_up": enabled,
-        "all_prefixes": F.concat(primaries, F.transform(secondaries, _cidr)),
-        "bandwidth": F.coalesce(number("bandwidth") * 1e3, speed),
-        "description": F.rtrim(description),
-        "mtu": F.coalesce(number("mtu"), F.lit(DEFAULT_MTU)),
+        "all_prefixes": F.transform(addresses, _cidr),
+        "bandwidth": F.coalesce(settings["bandwidth"] * 1e3, speed),
+        "description": F.rtrim(settings["description"]),
+        "mtu": F.coalesce(settings["mtu"], F.lit(DEFAULT_MTU)),
         "primary_address": primary,
-        "primary_network": ipv4.Subnet.of_cidr(primary).text,
+        "primary_network": ipv4.without_host_bits(primary),
         "speed": speed,
     }

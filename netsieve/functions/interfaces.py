@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from netsieve.functions import ipv4
-from netsieve.functions.arrays import length_of, let
+from netsieve.functions.arrays import length_of
 from netsieve.functions.ipv4 import Subnet
 
 # The layer-3 properties of an interface, and the interface types that reports tell apart.
@@ -59,10 +59,10 @@ def is_down() -> Column:
     return F.col("admin_up").eqNullSafe(True) & F.col("active").eqNullSafe(False)
 
 
-def in_supernet(supernet: Subnet) -> Column:
-    """Whether the interface's whole primary network lies within a supernet."""
+def in_supernet(supernet: str) -> Column:
+    """Whether the interface's whole primary network lies within a CIDR without host bits."""
     network = F.col("primary_network")
-    return ipv4.is_cidr(network) & Subnet.of_cidr(network).within(supernet)
+    return ipv4.is_cidr(network) & Subnet.of_cidr(network).within(Subnet.literal(supernet))
 
 
 def has_mtu(mtu: int = DEFAULT_MTU) -> Column:
@@ -77,12 +77,12 @@ def has_single_prefix() -> Column:
 
 def has_public_address() -> Column:
     """Whether the primary address is a CIDR whose address is globally routable."""
-    return let(ipv4.cidr_address(F.col("primary_address")), ipv4.is_public)
+    return ipv4.is_public(ipv4.cidr_address(F.col("primary_address")))
 
 
-def offends(supernet: Subnet) -> Column:
+def offends(is_inside: Column) -> Column:
     """Whether an interface that a policy covers breaks it, by lying outside or not being up.
 
     Interfaces with several prefixes are exempt.
     """
-    return has_single_prefix() & ~(is_up() & in_supernet(supernet))
+    return has_single_prefix() & ~(is_up() & is_inside)

@@ -10,6 +10,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from netsieve.functions.arrays import let
+
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _MASK_OCTET = r"(?:255|254|252|248|240|224|192|128|0)"
 
@@ -22,6 +24,9 @@ NETMASK = (
 
 LAST_ADDRESS = 2**32 - 1
 
+# Long prefixes are the common ones, and a lookup goes through these in order.
+_MASKS = [ipaddress.IPv4Network((0, length)) for length in range(32, -1, -1)]
+
 # Special-purpose ranges that are not globally reachable, the two anycast addresses within them
 # that are, and the carrier-grade NAT range, which is neither private nor public.
 PRIVATE_RANGES = (
@@ -56,22 +61,27 @@ def is_cidr(text: Column) -> Column:
     return _matches(text, CIDR)
 
 
+def mask_length(text: Column) -> Column:
+    """The prefix length of a netmask, whose bits are ones, then zeros; null for anything else."""
+    masks = ",".join(f"{mask.netmask}:{mask.prefixlen}" for mask in _MASKS)
+    return F.str_to_map(F.lit(masks)).cast("map<string, int>")[text]
+
+
 def is_netmask(text: Column) -> Column:
     """Whether ``text`` is an address whose bits are ones, then zeros."""
-    return _matches(text, NETMASK)
+    return mask_length(text).isNotNull()
 
 
 def is_host_mask(text: Column) -> Column:
     """Whether ``text`` is an address whose bits are zeros, then ones."""
-    masks = [str(ipaddress.IPv4Address(2**bits - 1)) for bits in range(33)]
-    return _matches(text, f"(?:{'|'.join(map(re.escape, masks))})")
+    masks = ",".join(str(mask.hostmask) for mask in _MASKS)
+    return F.array_contains(F.split(F.lit(masks), ","), text).eqNullSafe(True)
 
 
 def _unchecked_number(address: Column) -> Column:
-    octets = [
-        F.substring_index(F.substring_index(address, ".", place), ".", -1).try_cast("long")
-        for place in (1, 2, 3, 4)
-    ]
+    front, back = F.substring_index(address, ".", 2), F.substring_index(address, ".", -2)
+    parts = [(address, 1), (front, -1), (back, 1), (address, -1)]
+    octets = [F.substring_index(text, ".", side).try_cast("long") for text, side in parts]
     return reduce(lambda high, low: F.shiftleft(high, 8).bitwiseOR(low), octets)
 
 
@@ -105,33 +115,29 @@ def cidr_address(text: Column) -> Column:
     return F.when(is_cidr(text), _unchecked_number(address_part(text)))
 
 
-def mask_length(netmask: Column) -> Column:
-    """The prefix length of text that is known to be a netmask."""
-    return F.bit_count(_unchecked_number(netmask))
-
-
 def to_cidr(address: Column, mask: Column) -> Column:
     """``address/length``; null unless the two are an address and a netmask."""
-    return F.when(
-        is_address(address) & is_netmask(mask), F.concat(address, F.lit("/"), mask_length(mask))
-    )
+    return F.when(is_address(address), F.concat(address, F.lit("/"), mask_length(mask)))
 
 
-def _in_ranges(number: Column, ranges: Iterable[str]) -> Column:
-    networks = map(ipaddress.IPv4Network, ranges)
-    return reduce(or_, (number.between(int(each[0]), int(each[-1])) for each in networks))
+def _is_reserved(number: Column, ranges: Iterable[str]) -> Column:
+    """Whether an address is in one of ``ranges`` and is no exception; null for null."""
+
+    def in_any(address: Column, cidrs: Iterable[str]) -> Column:
+        networks = map(ipaddress.IPv4Network, cidrs)
+        return reduce(or_, (address.between(int(each[0]), int(each[-1])) for each in networks))
+
+    return let(number, lambda it: in_any(it, ranges) & ~in_any(it, PUBLIC_EXCEPTIONS))
 
 
 def is_private(number: Column) -> Column:
     """Whether an address lies in a private range; false for null."""
-    private = _in_ranges(number, PRIVATE_RANGES) & ~_in_ranges(number, PUBLIC_EXCEPTIONS)
-    return F.coalesce(private, F.lit(False))
+    return _is_reserved(number, PRIVATE_RANGES).eqNullSafe(True)
 
 
 def is_public(number: Column) -> Column:
     """Whether an address is globally routable, which multicast is; false for null."""
-    reserved = _in_ranges(number, (*PRIVATE_RANGES, SHARED_RANGE))
-    return F.coalesce(~reserved | _in_ranges(number, PUBLIC_EXCEPTIONS), F.lit(False))
+    return _is_reserved(number, (*PRIVATE_RANGES, SHARED_RANGE)).eqNullSafe(False)
 
 
 def power_of_two(exponent: Column) -> Column:
@@ -180,6 +186,11 @@ class Subnet:
         """Both parts, named ``base`` and ``length`` after an optional prefix."""
         return [self.base.alias(f"{prefix}base"), self.length.alias(f"{prefix}length")]
 
+    @property
+    def key(self) -> Column:
+        """One number that differs from subnet to subnet."""
+        return self.base * 64 + self.length
+
     @property
     def size(self) -> Column:
         """The number of addresses, first and last included."""
@@ -199,3 +210,9 @@ class Subnet:
         """Whether this whole subnet lies in ``other``, or equals it; false if either is null."""
         same_start = Subnet.around(self.base, other.length).base == other.base
         return F.coalesce((self.length >= other.length) & same_start, F.lit(False))
+
+
+def without_host_bits(cidr: Column) -> Column:
+    """The subnet, as text, of text that is known to be a CIDR or null."""
+    parts = let(cidr, lambda text: F.struct(*Subnet.of_cidr(text).columns()))
+    return let(parts, lambda it: Subnet(it["base"], it["length"]).text)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from netsieve.functions.arrays import let
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # A variant stores 1500.0 like a very large integer and prints it as 1500. With an exponent
@@ -23,7 +25,7 @@ _KINDS = "STR:string,BIG:integer,DEC:integer,DOU:float,BOO:boolean,VOI:null,ARR:
 
 
 def parse_document(text: Column) -> Column:
-    """JSON text as a variant; null unless it is exactly one mapping without a repeated key."""
+    """JSON text as a map of variants; null unless it is one mapping without a repeated key."""
     fractions_marked = F.regexp_replace(text, _UP_TO_FRACTION, "$1e0")
     rewritten = F.regexp_replace(fractions_marked, _UP_TO_HUGE, f'$1"{_HUGE_MARK}$2"')
     exact = F.when(text.rlike(_MAY_NEED_REWRITE), rewritten).otherwise(text)
@@ -31,9 +33,12 @@ def parse_document(text: Column) -> Column:
     # and comes back as the second element only if the text was exactly one value.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get(sealed, "$[1]", "long") == seal
-    is_mapping = text.rlike(r"\A\s*+\{")
-    return F.when(is_whole & is_mapping, F.try_variant_get(sealed, "$[0]", "variant"))
+
+    def opened(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "long") == seal
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "map<string,variant>"))
+
+    return let(sealed, opened)
 
 
 def as_mapping(value: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from netsieve.functions import interfaces, times
 from netsieve.operators.audit import INTERFACE
 from netsieve.operators.ordered import SLICE, Ordering
+from netsieve.session import materialize
 
 WEEK = times.micros(timedelta(days=7))
 
@@ -17,7 +18,7 @@ _N_FEATURES = 5
 _RISK_DIGITS = 6
 
 
-def weekly_counts(readings: DataFrame) -> DataFrame:
+def _weekly_counts(readings: DataFrame) -> DataFrame:
     """Each interface's distinct readings and down readings by week, counted back from the last.
 
     Week 0 is the 7 days up to and including the newest reading, week 1 the 7 days before, and so on.
@@ -36,8 +37,11 @@ def weekly_counts(readings: DataFrame) -> DataFrame:
     )
 
 
-def examples(counts: DataFrame, week: int) -> DataFrame:
-    """Per interface seen before a week: ``inputs`` from before it, and whether it ``went_down``."""
+def _example(week: int) -> Column:
+    """An interface's ``inputs`` from before a week and whether it ``went_down`` in it.
+
+    Null if it has no reading before that week.
+    """
     is_past, was_down = F.col("week") > week, F.col("n_down") > 0
     n_weeks = F.max("week") - week
 
@@ -52,14 +56,17 @@ def examples(counts: DataFrame, week: int) -> DataFrame:
         F.try_divide(past("n_enabled"), past("n_readings")),
         F.count_if((F.col("week") == week + 1) & was_down),
     )
-    return (
-        counts.groupBy(INTERFACE)
-        .agg(
-            F.when(n_weeks > 0, inputs).alias("inputs"),
-            F.bool_or((F.col("week") == week) & was_down).alias("went_down"),
-        )
-        .where(F.isnotnull("inputs"))
+    went_down = F.bool_or((F.col("week") == week) & was_down)
+    return F.when(n_weeks > 0, F.struct(inputs.alias("inputs"), went_down.alias("went_down")))
+
+
+def examples(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The examples of the last week but one, to learn from, and of the last, to forecast."""
+    both = materialize(
+        _weekly_counts(readings).groupBy(INTERFACE).agg(_example(1).alias("past"), _example(0).alias("last"))
     )
+    past, last = (both.dropna(subset=name).select(*INTERFACE, f"{name}.*") for name in ("past", "last"))
+    return past, last
 
 
 def train(past: DataFrame) -> LogisticRegressionModel:

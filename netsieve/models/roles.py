@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.functions import interfaces, ipv4
-from netsieve.functions.arrays import length_of, let
+from netsieve.functions.arrays import length_of
 
 _POINT_TO_POINT_MASKS = ("255.255.255.252", "255.255.255.254")
 
@@ -27,7 +27,7 @@ def design_features(designs: DataFrame) -> DataFrame:
     areas = F.array_compact(F.transform("interfaces.ospf_config.area", ipv4.id_to_number))
     lists = [
         F.col("interfaces"),
-        F.filter("interfaces.ipv4", lambda text: let(ipv4.to_number(text), ipv4.is_public)),
+        F.filter("interfaces.ipv4", lambda text: ipv4.is_public(ipv4.to_number(text))),
         F.filter("interfaces.mask", lambda mask: mask.isin(*_POINT_TO_POINT_MASKS)),
         F.filter("interfaces.mtu", lambda mtu: mtu > interfaces.DEFAULT_MTU),
         F.filter("interfaces.description", lambda text: text.startswith("link to ")),

@@ -15,14 +15,19 @@ from netsieve.operators.skew import join_lookup
 SLOT = "{}"
 SECRET = "<secret>"
 
-# What can vary: free text after a keyword, names after a keyword, and words with a digit or brace.
-_VALUE = (
-    r"(?<![^ \n])(?:"
-    r"(?<=\n description |\nbanner motd |\nhostname |\nip domain name )[^\n]++"
-    r"|(?<=route-map |key chain |key-chain |access-group |extended |standard )[^ \n]++"
-    r"|[^ \n0-9{]*+[0-9{][^ \n]*+)"
+# What can vary: the rest of a line that starts with one of these, the word after one of these, and
+# any word with a digit or a brace.
+_BEFORE_FREE_TEXT = (" description", "banner motd", "hostname", "ip domain name")
+_BEFORE_NAME = ("route-map", "key chain", "key-chain", "access-group", "extended", "standard")
+_VALUE = "(?<![^ \n])(?:{})".format(
+    "|".join(
+        [rf"(?<=\n{start} )[^\n]++" for start in _BEFORE_FREE_TEXT]
+        + [rf"(?<={keyword} )[^ \n]++" for keyword in _BEFORE_NAME]
+        + [r"[^ \n0-9{]*+[0-9{][^ \n]*+"]
+    )
 )
-_NOISE = r"\n *+(?:![^\n]*+)?(?![^\n])| (?<=[^ \n] )(?: *+(?![^\n])| *(?= ))"
+_EMPTY_LINE = r"\n *+(?:![^\n]*+)?(?![^\n])"
+_SPARE_SPACES = r" (?![^ \n])(?<=[^ \n] )(?: *+(?![^\n])| *(?= ))"
 _SECRETS = rf"([ \n](?:{'|'.join(SECRET_KEYWORDS)}|secret|password|community) )[^\n]++"
 _LINE_KEY = ["template", "shape"]
 
@@ -32,7 +37,7 @@ def comparable_text(text: Column) -> Column:
 
     Interface names get a space before their number, however they were written.
     """
-    tidy = F.regexp_replace(config_text.marked(text), _NOISE, "")
+    tidy = F.regexp_replace(F.regexp_replace(config_text.marked(text), _EMPTY_LINE, ""), _SPARE_SPACES, "")
     spaced = F.regexp_replace(tidy, r"(interface [A-Za-z-]++)(?=[0-9])", "$1 ")
     return F.regexp_replace(spaced, _SECRETS, f"$1{SECRET}")
 
@@ -54,17 +59,33 @@ def fill(line: Column, values: Column) -> Column:
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """Each line of each current config as its block's ``template``, its ``shape`` and ``values``."""
-    shapes = F.split(with_slots(F.concat(F.lit("\n"), "block")).substr(2, 2**30), "\n")
-    lines = F.arrays_zip(F.col("shapes").alias("shape"), F.split("block", "\n").alias("text"))
+    """Each line of each current config as its block's ``template``, its ``shape`` and ``values``.
+
+    ``is_first`` marks the first line of each shape within a block.
+    """
+    shapes = F.col("shapes")
+    # A list of distinct shapes stays short however long a block is, so searching it is cheap.
+    first_places = F.transform(F.array_distinct(shapes), lambda it: F.array_position(shapes, it) - 1)
+    lines = F.arrays_zip(shapes.alias("shape"), F.split("block.text", "\n").alias("text"))
+    blocks = F.arrays_zip(
+        blocks_of(F.col("text")).alias("text"), blocks_of(with_slots(F.col("text"))).alias("shape")
+    )
     values = F.regexp_extract_all(F.concat(F.lit("\n"), "line.text"), F.lit(_VALUE), 0)
     return (
         current_configs(files, comparable_text(F.col("text")).alias("text"))
-        .select(*DEVICE, F.posexplode(blocks_of(F.col("text"))).alias("block_pos", "block"))
-        .withColumn("shapes", shapes)
-        .withColumn("template", F.col("shapes")[0])
-        .select(*DEVICE, "block_pos", "template", F.posexplode(lines).alias("line_pos", "line"))
-        .select(*DEVICE, "block_pos", "line_pos", "template", "line.shape", values.alias("values"))
+        .select(*DEVICE, F.posexplode(blocks).alias("block_pos", "block"))
+        .withColumn("shapes", F.split("block.shape", "\n"))
+        .withColumns({"template": shapes[0], "first_places": first_places})
+        .select("*", F.posexplode(lines).alias("line_pos", "line"))
+        .select(
+            *DEVICE,
+            "block_pos",
+            "line_pos",
+            "template",
+            "line.shape",
+            F.array_contains("first_places", F.col("line_pos")).alias("is_first"),
+            F.when(F.col("line.shape").contains(SLOT), values).otherwise(F.array()).alias("values"),
+        )
     )
 
 
@@ -84,14 +105,12 @@ def induce(lines: DataFrame) -> DataFrame:
     )
     blocks = lines.where(F.col("line_pos") == 0).groupBy("template").agg(F.count("*").alias("n_all"))
     uses = (
-        lines.groupBy(*_LINE_KEY, *DEVICE)
+        lines.groupBy(_LINE_KEY)
         .agg(
-            F.size(F.collect_set("block_pos")).alias("n_blocks"),
+            F.count_if("is_first").alias("n_blocks"),
             F.count("*").alias("n_lines"),
-            F.sum("line_pos").alias("positions"),
+            F.avg("line_pos").alias("position"),
         )
-        .groupBy(_LINE_KEY)
-        .agg(F.count("*").alias("n_devices"), *[F.sum(it).alias(it) for it in ("n_blocks", "n_lines", "positions")])
         .join(fillers, _LINE_KEY, "left")
         .withColumn("fillers", F.coalesce("fillers", F.array()))
     )
@@ -102,10 +121,10 @@ def induce(lines: DataFrame) -> DataFrame:
     )
     return join_lookup(uses, blocks, ["template"]).select(
         "template",
-        (F.col("positions") / F.col("n_lines")).alias("position"),
+        "position",
         fill(F.col("shape"), F.col("fillers")).alias("line"),
         usage.alias("usage"),
-        "n_devices",
+        "n_blocks",
         "shape",
         "fillers",
     )
@@ -121,6 +140,6 @@ def bind(lines: DataFrame, templates: DataFrame) -> DataFrame:
         "template",
         "line",
         "usage",
-        "n_devices",
+        "n_blocks",
         open_values.alias("slot_values"),
     )

@@ -28,7 +28,7 @@ def weekly(readings: DataFrame) -> DataFrame:
         .groupBy("network", "week")
         .agg(
             F.theta_sketch_agg("address", LOG_SKETCH_SIZE).alias("addresses"),
-            F.theta_sketch_agg(subnet.base * 64 + subnet.length, LOG_SKETCH_SIZE).alias("subnets"),
+            F.theta_sketch_agg(subnet.key, LOG_SKETCH_SIZE).alias("subnets"),
         )
     )
 

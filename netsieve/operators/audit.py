@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.functions import interfaces, ipv4
-from netsieve.functions.arrays import length_of
+from netsieve.functions.arrays import length_of, once
 from netsieve.functions.interfaces import Selector
 from netsieve.functions.ipv4 import Subnet
 from netsieve.operators import inventory, totals
@@ -49,15 +49,15 @@ def matching(table: DataFrame, devices: Selector = None, names: Selector = None)
     )
 
 
-def _offenders(table: DataFrame, supernet: Subnet) -> DataFrame:
-    return table.where(interfaces.offends(supernet)).withColumns(
-        {"in_supernet": interfaces.in_supernet(supernet), "is_up": interfaces.is_up()}
-    )
+def _offenders(covered: DataFrame) -> DataFrame:
+    offending = covered.where(interfaces.offends(F.col("in_supernet")))
+    return offending.withColumn("is_up", interfaces.is_up())
 
 
 def offenders(table: DataFrame, prefix: str, supernet: str) -> DataFrame:
     """The interfaces that break one policy, with ``in_supernet`` and ``is_up`` to say how."""
-    return _offenders(table.where(interfaces.has_prefix(prefix)), Subnet.literal(supernet))
+    covered = table.where(interfaces.has_prefix(prefix))
+    return _offenders(covered.withColumn("in_supernet", interfaces.in_supernet(supernet)))
 
 
 def _policy_fault() -> Column:
@@ -78,24 +78,26 @@ def invalid_policies(policies: DataFrame) -> DataFrame:
 def with_policies(table: DataFrame, policies: DataFrame) -> DataFrame:
     """Pair each interface with every valid policy whose prefix starts its name.
 
-    The supernet is added as ``Subnet.from_columns()``. Joining on the first letter, and on '' for
-    the empty prefix, makes this a hash join. ``table`` may be a stream.
+    Adds ``in_supernet``. Joining on the first letter, and on '' for the empty prefix, makes this a
+    hash join. ``table`` may be a stream.
     """
     valid = policies.where(_policy_fault().isNull()).select(
-        "*", F.left("prefix", F.lit(1)).alias("_initial"), *Subnet.of_cidr(F.col("supernet")).columns()
+        "*", F.left("prefix", F.lit(1)).alias("_initial"), *Subnet.of_cidr(F.col("supernet")).columns("_policy_")
     )
+    is_inside = Subnet.from_columns("_own_").within(Subnet.from_columns("_policy_"))
     initials = F.array_distinct(F.array(F.left("interface", F.lit(1)), F.lit("")))
     return (
-        table.withColumn("_initial", F.explode(initials))
+        table.select("*", once(*Subnet.parse(F.col("primary_network")).columns("_own_")))
+        .withColumn("_initial", F.explode(initials))
         .join(valid, "_initial")
         .where(interfaces.has_prefix(F.col("prefix")))
-        .drop("_initial")
+        .select(*table.columns, *policies.columns, is_inside.alias("in_supernet"))
     )
 
 
 def policy_offenders(table: DataFrame, policies: DataFrame) -> DataFrame:
     """One row per valid policy and interface that breaks it."""
-    return _offenders(with_policies(table, policies), Subnet.from_columns())
+    return _offenders(with_policies(table, policies))
 
 
 def mtu_summary(table: DataFrame, expected: int) -> DataFrame:

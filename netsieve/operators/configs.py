@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from netsieve.functions import config_text
 from netsieve.functions.arrays import names_where
 from netsieve.functions.config_text import LINE_END, WORD, words_pattern
-from netsieve.functions.interface_blocks import interface_blocks, name_of, properties_of
+from netsieve.functions.interface_blocks import interface_blocks, properties, settings_of
 from netsieve.operators.skew import join_lookup, latest
 
 DEVICE = ["network", "host"]
@@ -106,11 +106,11 @@ def identify_devices(files: DataFrame) -> DataFrame:
 def extract_interfaces(configs: DataFrame) -> DataFrame:
     """Replace ``text`` by one row per interface with its nine properties, without a shuffle."""
     carried = configs.drop("text").columns
-    block = F.col("_block")
-    return configs.select(*carried, F.explode(interface_blocks(F.col("text"))).alias("_block")).select(
-        *carried,
-        name_of(block).alias("interface"),
-        *[value.alias(name) for name, value in properties_of(block).items()],
+    return (
+        configs.select(*carried, F.explode(interface_blocks(F.col("text"))).alias("_block"))
+        .select(*carried, settings_of(F.col("_block")))
+        .withColumns(properties())
+        .drop("settings")
     )
 
 
@@ -144,20 +144,17 @@ def interface_changes(files: DataFrame) -> DataFrame:
     differing = F.create_map(
         F.lit(True), F.array_except("new", "old"), F.lit(False), F.array_except("old", "new")
     )
-    properties = properties_of(F.col("block"))
-    state = F.struct(*[properties[name].alias(name) for name in COMPARED_PROPERTIES])
+    state = F.struct(*COMPARED_PROPERTIES)
     new, old = F.col("new"), F.col("old")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     fields = names_where(**{name: ~new[name].eqNullSafe(old[name]) for name in COMPARED_PROPERTIES})
     return (
         devices.select(*key, F.explode(differing).alias("is_newer", "blocks"))
         .select(*key, is_newer, F.explode("blocks").alias("block"))
-        .withColumn("state", state)
-        .groupBy(*key, name_of(F.col("block")).alias("interface"))
-        .agg(
-            F.max(F.when(is_newer, F.col("state"))).alias("new"),
-            F.max(F.when(~is_newer, F.col("state"))).alias("old"),
-        )
+        .select(*key, is_newer, settings_of(F.col("block")))
+        .withColumns(properties())
+        .groupBy(*key, "interface")
+        .agg(F.max(F.when(is_newer, state)).alias("new"), F.max(F.when(~is_newer, state)).alias("old"))
         .where(~new.eqNullSafe(old))
         .select(
             *key,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.functions import ipv4
-from netsieve.functions.arrays import index_by, is_repeated, let, look_up, names_where
+from netsieve.functions.arrays import index_by, is_repeated, let, look_up, names_where, once
 from netsieve.functions.ipv4 import Subnet
 from netsieve.operators.skew import join_lookup
 
@@ -15,9 +15,7 @@ WEAK_ALGORITHMS = ("md5", "hmac-sha-1")
 
 def subnet_of(interface: Column) -> Subnet:
     """A designed interface's subnet; its base is null without an address and a netmask."""
-    mask = interface["mask"]
-    length = F.when(ipv4.is_netmask(mask), ipv4.mask_length(mask))
-    return Subnet.around(ipv4.to_number(interface["ipv4"]), length)
+    return Subnet.around(ipv4.to_number(interface["ipv4"]), ipv4.mask_length(interface["mask"]))
 
 
 def non_private_addresses(designs: DataFrame) -> DataFrame:
@@ -26,7 +24,7 @@ def non_private_addresses(designs: DataFrame) -> DataFrame:
     return (
         designs.select("host", F.posexplode("interfaces"))
         .withColumn("number", ipv4.to_number(F.col("col.ipv4")))
-        .where(F.isnotnull("col.ipv4") & ~let(number, ipv4.is_private))
+        .where(F.isnotnull("col.ipv4") & ~ipv4.is_private(number))
         .select(
             "host",
             "pos",
@@ -39,25 +37,28 @@ def non_private_addresses(designs: DataFrame) -> DataFrame:
 
 def named_peers(designs: DataFrame) -> DataFrame:
     """For each description 'link to PEER', whether that peer shares the interface's subnet."""
-    ports = designs.select("network", "host", F.posexplode("interfaces")).withColumn(
-        "subnet", subnet_of(F.col("col")).text
-    )
     peer = F.regexp_extract("col.description", r"\A *link +to +([^ ]+) *\z", 1)
-    claims = ports.where(peer != "").select("network", "host", "pos", peer.alias("peer"), "subnet")
+    ports = designs.select("network", "host", F.posexplode("interfaces"))
+    subnet = once(*subnet_of(F.col("col")).columns())
+    claims = ports.where(peer != "").select("network", "host", "pos", peer.alias("peer"), subnet)
     as_peer = F.col("host").alias("peer")
     known = designs.select("network", as_peer, F.lit(True).alias("is_known"))
-    attached = ports.select("network", as_peer, "subnet", F.lit(True).alias("is_shared")).distinct()
+    own_subnets = F.array_distinct(F.transform("interfaces", lambda it: subnet_of(it).key))
+    attached = designs.select(
+        "network", as_peer, F.explode(own_subnets).alias("key"), F.lit(True).alias("is_shared")
+    )
     status = (
         F.when(F.col("peer") == F.col("host"), "self")
         .when(F.isnull("is_known"), "unknown_peer")
-        .when(F.isnull("subnet"), "no_address")
+        .when(F.isnull("base"), "no_address")
         .when(F.col("is_shared"), "confirmed")
         .otherwise("not_shared")
     )
     return (
-        join_lookup(claims, attached, ["network", "peer", "subnet"], "left")
+        claims.withColumn("key", Subnet.from_columns().key)
+        .join(attached, ["network", "peer", "key"], "left")
         .join(known, ["network", "peer"], "left")
-        .select("host", "pos", "peer", "subnet", status.alias("status"))
+        .select("host", "pos", "peer", Subnet.from_columns().text.alias("subnet"), status.alias("status"))
     )
 
 

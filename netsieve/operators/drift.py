@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.functions import config_text, interfaces, ipv4, render
+from netsieve.functions.arrays import let, once
 from netsieve.functions.interface_blocks import (
     INTERFACE_HEAD,
     interface_blocks,
     name_of,
-    properties_of,
+    properties,
+    settings_of,
 )
-from netsieve.functions.ipv4 import Subnet
+from netsieve.operators.audit import POLICY_PROPERTIES
 from netsieve.operators.configs import DEVICE, current_configs
 
 OSPF_HEAD = "router ospf 1"
@@ -32,7 +34,6 @@ def _designed_properties(interface: Column) -> dict[str, Column]:
 def property_drift(designs: DataFrame, files: DataFrame) -> DataFrame:
     """Per interface, the fields that differ between design and config, or its 'presence'."""
     designed = _designed_properties(F.col("element"))
-    running = properties_of(F.col("block"))
 
     def side(name: Column, values: dict[str, Column], is_designed: bool) -> Column:
         texts = F.array(*[values[field].cast("string") for field in designed])
@@ -43,7 +44,7 @@ def property_drift(designs: DataFrame, files: DataFrame) -> DataFrame:
     elements = F.coalesce("interfaces", F.array()).alias("elements")
     sides = F.array(
         side(config_text.without_spaces(F.col("element.name")), designed, True),
-        side(name_of(F.col("block")), running, False),
+        side(F.col("interface"), properties(), False),
     )
     is_designed, intended, actual = F.col("is_designed"), F.col("intended"), F.col("actual")
 
@@ -59,7 +60,7 @@ def property_drift(designs: DataFrame, files: DataFrame) -> DataFrame:
     return (
         designs.join(current_configs(files, interface_blocks(F.col("text")).alias("blocks")), DEVICE)
         .select(*DEVICE, F.posexplode(F.arrays_zip(elements, "blocks")))
-        .withColumns({"element": F.col("col.elements"), "block": F.col("col.blocks")})
+        .select(*DEVICE, "pos", F.col("col.elements").alias("element"), settings_of(F.col("col.blocks")))
         .withColumn("sides", sides)
         .select(*DEVICE, "pos", F.inline_outer("sides"))
         .where(F.isnotnull("interface"))
@@ -85,6 +86,7 @@ def rollout_effects(designs: DataFrame, files: DataFrame, prefix: str, supernet:
     running = current_configs(files, covered(F.col("text")).alias("running"))
     rendered = covered(render.interfaces_text(F.col("interfaces")))
     sides = F.create_map(F.lit("designed"), "designed", F.lit("running"), "running")
+    judged_by = [it.alias(name) for name, it in properties().items() if name in POLICY_PROPERTIES]
     will, does = of_side("designed", F.col("offends")), of_side("running", F.col("offends"))
     effect = F.when(will & does, "remains").when(will, "introduced").when(does, "cleared")
     return (
@@ -92,9 +94,10 @@ def rollout_effects(designs: DataFrame, files: DataFrame, prefix: str, supernet:
         .join(running, DEVICE, "left")
         .select(*DEVICE, F.explode(sides).alias("side", "blocks"))
         .select(*DEVICE, "side", F.explode("blocks").alias("block"))
-        .withColumns(properties_of(F.col("block")))
-        .withColumn("offends", interfaces.offends(Subnet.literal(supernet)))
-        .groupBy(*DEVICE, name_of(F.col("block")).alias("interface"))
+        .select(*DEVICE, "side", settings_of(F.col("block")))
+        .select(*DEVICE, "side", "interface", once(*judged_by))
+        .withColumn("offends", interfaces.offends(interfaces.in_supernet(supernet)))
+        .groupBy(*DEVICE, "interface")
         .agg(
             effect.alias("effect"),
             of_side("designed", F.col("primary_network")).alias("designed_network"),
@@ -111,8 +114,9 @@ def _managed_lines(text: Column) -> Column:
     def keyed(block: Column) -> Column:
         is_interface = block.startswith("\ninterface")
         head = F.when(is_interface, F.concat(F.lit("interface "), name_of(block))).otherwise(OSPF_HEAD)
-        lines = F.split(F.regexp_replace(block, r"\A\n[^\n]*+| +(?= )", ""), "\n")
-        return F.transform(lines, lambda line: F.concat(head, F.lit("\n"), F.trim(line)))
+        body = config_text.all_matches(F.regexp_replace(block, "  +", " "), r"\n ([^\n]*+)")
+        lines = F.array_append(body, "")
+        return let(head, lambda it: F.transform(lines, lambda line: F.concat_ws("\n", it, F.rtrim(line))))
 
     heads = f"(?:{INTERFACE_HEAD}|{config_text.words_pattern(OSPF_HEAD)})"
     return F.flatten(F.transform(config_text.blocks(text, heads), keyed))

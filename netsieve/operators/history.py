@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.functions import interfaces
-from netsieve.functions.ipv4 import Subnet
 from netsieve.operators.audit import INTERFACE, READING_ORDER
 from netsieve.operators.configs import DEVICE
 from netsieve.operators.ordered import Ordering
@@ -29,7 +28,7 @@ def versions(readings: DataFrame) -> DataFrame:
 def episodes(readings: DataFrame, prefix: str, supernet: str) -> DataFrame:
     """One row per run of readings that break a policy, closed by the first one that does not."""
     judged = readings.where(interfaces.has_prefix(prefix)).withColumn(
-        "offends", interfaces.offends(Subnet.literal(supernet))
+        "offends", interfaces.offends(interfaces.in_supernet(supernet))
     )
     # Offending runs and others alternate, so every second run is an episode.
     return (

@@ -191,7 +191,7 @@ def combined_drift(files: DataFrame) -> DataFrame:
     )
     # Variants print with sorted keys, so equal trees have equal digests.
     digests = F.transform_values(
-        json_text.as_mapping(json_text.parse_document(F.col("doc"))),
+        json_text.parse_document(F.col("doc")),
         lambda key, value: F.sha2(F.to_json(value), 256),
     )
     sides = (

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.functions import ipv4
-from netsieve.functions.arrays import index_by, let, look_up, look_up_all
+from netsieve.functions.arrays import index_by, let, look_up, look_up_all, once
 from netsieve.functions.config_text import without_spaces
 from netsieve.functions.interfaces import DEFAULT_MTU
+from netsieve.functions.ipv4 import Subnet
 from netsieve.operators.designs import subnet_of
 from netsieve.operators.graphs.components import islands
 from netsieve.operators.graphs.paths import least_costs
@@ -28,7 +29,8 @@ def effective_interfaces(designs: DataFrame) -> DataFrame:
     """The designed interfaces that take part in OSPF, with both sections and defaults applied."""
 
     def area_of_net(net: Column, pos: Column) -> Column:
-        return F.struct(pos, ipv4.id_to_number(net["area"]).alias("area"))
+        area = ipv4.id_to_number(net["area"])
+        return let(area, lambda it: F.struct(it.isNull(), pos, it.alias("area")))
 
     def resolved(interface: Column, areas: Column, talking: Column) -> Column:
         own_area = ipv4.id_to_number(interface["ospf_config"]["area"])
@@ -38,9 +40,8 @@ def effective_interfaces(designs: DataFrame) -> DataFrame:
             look_up(talking, _name(interface)).isNull().alias("passive"),
         )
 
-    nets = F.filter("ospf.nets", lambda net: ipv4.id_to_number(net["area"]).isNotNull())
     indexes = F.struct(
-        index_by(nets, lambda net: net["ip"], area_of_net).alias("areas"),
+        index_by(F.col("ospf.nets"), lambda net: net["ip"], area_of_net).alias("areas"),
         index_by(F.col("ospf.no_passives"), _name).alias("talking"),
     )
     candidates = let(
@@ -48,16 +49,17 @@ def effective_interfaces(designs: DataFrame) -> DataFrame:
     )
     it = F.col("col.it")
     settings = it["ospf_config"]
-    is_addressed = ipv4.is_address(it["ipv4"]) & ipv4.is_netmask(it["mask"])
     return (
         designs.select("network", "host", F.posexplode(candidates))
-        .where(it["enabled"] & F.isnotnull("col.area") & is_addressed)
+        .where(it["enabled"] & F.isnotnull("col.area"))
+        .select("*", once(*subnet_of(it).columns()))
+        .where(F.isnotnull("base"))
         .select(
             "network",
             "host",
             "pos",
             it["name"].alias("name"),
-            subnet_of(it).text.alias("subnet"),
+            Subnet.from_columns().text.alias("subnet"),
             ipv4.to_text(F.col("col.area")).alias("area"),
             F.coalesce(F.lower(settings["net_type"]), F.lit(DEFAULT_NET_TYPE)).alias("net_type"),
             F.coalesce(it["mtu"], F.lit(DEFAULT_MTU)).alias("mtu"),
@@ -77,16 +79,15 @@ def segment_mismatches(ports: DataFrame) -> DataFrame:
         "passive": F.col("passive"),
         "authenticated": F.isnotnull("key_chain"),
     }
-    values = [F.sort_array(F.collect_set(value.cast("string"))) for value in attributes.values()]
+    settings = F.struct(*[value.cast("string").alias(name) for name, value in attributes.items()])
+    values = [F.sort_array(F.array_distinct(f"variants.{name}")) for name in attributes]
+    by_attribute = F.map_from_arrays(F.lit(list(attributes)), F.array(*values))
     return (
         ports.where(~F.col("subnet").endswith("/32"))
         .groupBy("network", "subnet")
-        .agg(
-            F.map_from_arrays(F.lit(list(attributes)), F.array(*values)).alias("values"),
-            F.count_distinct("host").alias("n_hosts"),
-        )
-        .where(F.col("n_hosts") > 1)
-        .select("network", "subnet", F.explode("values").alias("attribute", "found"), "n_hosts")
+        .agg(F.collect_set(settings).alias("variants"), F.count_distinct("host").alias("n_hosts"))
+        .where((F.col("n_hosts") > 1) & (F.size("variants") > 1))
+        .select("network", "subnet", F.explode(by_attribute).alias("attribute", "found"), "n_hosts")
         .where(F.size("found") > 1)
     )
 

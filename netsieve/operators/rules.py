@@ -158,10 +158,10 @@ def flatten_rules(schemas: DataFrame) -> DataFrame:
         return F.struct(at.alias("rule_path"), body.alias("_rule"), F.lit(is_closed).alias("_new"))
 
     def fields(mapping: Column, prefix: Column) -> Column:
-        entries = F.map_entries(json_text.as_mapping(mapping))
+        entries = F.map_entries(mapping)
         return F.transform(entries, lambda it: node(F.concat(prefix, it["key"]), it["value"]))
 
-    below = F.when(value_type == "dict", fields(nested, F.concat(path, F.lit(".")))).when(
+    below = F.when(value_type == "dict", fields(json_text.as_mapping(nested), F.concat(path, F.lit(".")))).when(
         value_type == "list", F.array(node(F.concat(path, F.lit("[]")), nested))
     )
     with_children = F.array_append(
@@ -190,7 +190,7 @@ def flatten_rules(schemas: DataFrame) -> DataFrame:
 
 def flatten_vocabularies(schemas: DataFrame) -> DataFrame:
     """One row per revision, vocabulary and distinct string term of decoded schema files."""
-    lists = json_text.as_mapping(json_text.parse_document(F.col("doc")))
+    lists = json_text.parse_document(F.col("doc"))
     terms = F.transform(json_text.as_list(F.col("terms")), json_text.as_string)
     return (
         schemas.where(F.col("section").isNull())

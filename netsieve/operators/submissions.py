@@ -46,14 +46,13 @@ def assemble(docs: DataFrame, *per_host: Column) -> DataFrame:
 
     ``per_host`` are further aggregates over a host's documents.
     """
-    parsed = json_text.parse_document(F.col("doc"))
+    body = json_text.parse_document(F.col("doc"))[F.col("section")]
     values = {
-        section: F.when(F.col("section") == section, F.try_variant_get("_tree", f"$.{section}", to))
-        for section, to in SECTION_TYPES.items()
+        section: F.when(F.col("section") == section, F.try_variant_get(body, "$", data_type))
+        for section, data_type in SECTION_TYPES.items()
     }
     sections = [F.first(section, ignorenulls=True).alias(section) for section in SECTION_TYPES]
-    typed = docs.withColumn("_tree", parsed).withColumns(values)
-    return typed.groupBy("host").agg(*per_host, *sections)
+    return docs.withColumns(values).groupBy("host").agg(*per_host, *sections)
 
 
 def latest_valid_designs(submissions: DataFrame, verdicts: DataFrame) -> DataFrame:

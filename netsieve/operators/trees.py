@@ -15,8 +15,6 @@ KEY_STEP = "\x1f"
 ITEM_STEP = "\x1e"
 
 _LEVELS_PER_PASS = 10
-_SHAPE = "struct<kind: string, size: int, keys: array<string>>"
-_CHILDREN = f"array<struct<key: string, value: variant, shape: {_SHAPE}>>"
 
 
 def trail_of(field: str) -> str:
@@ -54,31 +52,28 @@ def descend(
     return reduce(DataFrame.unionByName, finished, nodes)
 
 
-def _level_opener(
-    carried: list[str], enter: Callable[[str], Column]
-) -> Callable[[DataFrame], DataFrame]:
-    """A step that replaces each container by a row for its shape and one row per child."""
-    value, entries, items = F.col("_value"), F.col("_entries"), F.col("_items")
-    contents = {
-        "_entries": F.when(enter("dict"), json_text.as_mapping(value)),
-        "_items": F.when(enter("list"), json_text.as_list(value)),
-    }
+def _opener(carried: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that turns a row with ``_entries`` or ``_items`` into its shape and its children."""
+    entries, items = F.col("_entries"), F.col("_items")
 
     def family(kind: str, keys: Column, values: Column) -> Column:
-        shape = F.array(F.struct(F.lit(kind), F.size(values), keys))
+        shape = F.array(F.struct(F.lit(kind).alias("kind"), F.size(values).alias("size"), keys.alias("keys")))
         keys_after_shape = F.coalesce(F.array_prepend(keys, None), F.array())
-        return F.arrays_zip(keys_after_shape, F.array_prepend(values, None), shape).cast(_CHILDREN)
+        return F.arrays_zip(
+            keys_after_shape.alias("key"), F.array_prepend(values, None).alias("value"), shape.alias("shape")
+        )
+
+    def extended(name: str, key_step: str, item_step: Column) -> Column:
+        by_key = F.concat(name, F.lit(key_step), "_member.key")
+        longer = F.coalesce(by_key, F.concat(name, item_step))
+        return F.when(F.col("_pos") > 0, longer).otherwise(F.col(name)).alias(name)
 
     members = F.when(
         entries.isNotNull(), family("dict", F.map_keys(entries), F.map_values(entries))
     ).when(items.isNotNull(), family("list", F.lit(None).cast("array<string>"), items))
-    unopened = F.when(entries.isNull() & items.isNull(), value).alias("_value")
+    unopened = F.when(entries.isNull() & items.isNull(), F.col("_value")).alias("_value")
+    node = [*carried, "path", "trail", "_shape"]
     exploded = F.posexplode_outer("_members").alias("_pos", "_member")
-
-    def extended(name: str, key_step: str, item_step: Column) -> Column:
-        step = F.coalesce(F.concat(F.lit(key_step), "_member.key"), item_step)
-        return F.when(F.col("_pos") > 0, F.concat(name, step)).otherwise(F.col(name)).alias(name)
-
     next_level = [
         extended("path", ".", F.concat(F.lit("["), F.col("_pos") - 1, F.lit("]"))),
         extended("trail", KEY_STEP, F.lit(ITEM_STEP)),
@@ -86,9 +81,8 @@ def _level_opener(
         F.coalesce("_member.shape", "_shape").alias("_shape"),
     ]
     return lambda nodes: (
-        nodes.withColumns(contents)
-        .select(*carried, "path", "trail", "_shape", unopened, members.alias("_members"))
-        .select(*carried, "path", "trail", "_shape", "_value", exploded)
+        nodes.select(*node, unopened, members.alias("_members"))
+        .select(*node, "_value", exploded)
         .select(*carried, *next_level)
     )
 
@@ -102,25 +96,36 @@ def walk(docs: DataFrame, depth: int, enter: Callable[[str], Column] | None = No
     the text is readable: one JSON mapping without a repeated key.
 
     ``enter(kind)`` says, by ``trail`` and the other columns, where to go into a 'list' or a
-    'dict'. By default all are entered.
+    'dict' below the top. By default all are entered.
     """
-    carried = [name for name in docs.columns if name != "doc"]
+    carried = docs.drop("doc").columns
+    open_containers, value = _opener(carried), F.col("_value")
     tops = docs.select(
         *carried,
         F.lit("").alias("path"),
         F.lit("").alias("trail"),
-        json_text.parse_document(F.col("doc")).alias("_value"),
-        F.lit(None).cast(_SHAPE).alias("_shape"),
+        F.lit(None).alias("_value"),
+        F.lit(None).alias("_shape"),
+        json_text.parse_document(F.col("doc")).alias("_entries"),
+        F.lit(None).cast("array<variant>").alias("_items"),
+    )
+    entries, items = json_text.as_mapping(value), json_text.as_list(value)
+    contents = {
+        "_entries": F.when(enter("dict"), entries) if enter else entries,
+        "_items": F.when(enter("list"), items) if enter else items,
+    }
+    nodes = descend(
+        open_containers(tops),
+        lambda level: open_containers(level.withColumns(contents)),
+        depth - 1,
+        is_closed=entries.isNotNull() | items.isNotNull(),
     )
-    value = F.col("_value")
-    is_closed = json_text.as_mapping(value).isNotNull() | json_text.as_list(value).isNotNull()
-    open_level = _level_opener(carried, enter or (lambda kind: F.lit(True)))
-    return descend(tops, open_level, depth, is_closed).select(
+    return nodes.select(
         *carried,
         F.substr("path", F.lit(2)).alias("path"),
         "trail",
         F.coalesce("_shape.kind", json_text.kind_of(value)).alias("kind"),
         json_text.text_of(value).alias("text"),
-        F.coalesce("_shape.size", F.array_size(json_text.as_list(value))).alias("size"),
+        F.coalesce("_shape.size", F.array_size(items)).alias("size"),
         F.col("_shape.keys").alias("keys"),
     )

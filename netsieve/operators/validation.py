@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsieve.operators import trees
-from netsieve.operators.rules import Rule, RuleBook, Value
+from netsieve.operators.rules import LIMIT_KEYS, Rule, RuleBook, Value
 from netsieve.operators.skew import settings_frame
 
 # The rules that a document can break, with their messages. {} is the rule's type or limit.
@@ -33,8 +33,7 @@ TYPE_RULES = ("type",)
 LIMIT_RULES = ("min", "max", "minlength", "maxlength")
 
 _RULE_TABLE = """section string, trail string, value_type string, min_value bigint,
-    max_value bigint, min_length bigint, max_length bigint, declared_keys array<string>,
-    required_keys array<string>"""
+    max_value bigint, min_length bigint, max_length bigint, required_keys array<string>"""
 
 
 def finding(path: Column, rule: str, detail: str | None = None) -> Column:
@@ -55,17 +54,14 @@ def _rules_by_trail(book: RuleBook) -> dict[tuple[str, str], Rule]:
 
 
 def _rule_table(spark: SparkSession, rules: dict[tuple[str, str], Rule]) -> DataFrame:
-    """One row per rule, in which a mapping's rule also lists the keys of the rules below it."""
-    declared, required = defaultdict(list), defaultdict(list)
+    """One row per rule, in which a mapping's rule also lists the keys required below it."""
+    required = defaultdict(list)
     for (section, trail), rule in rules.items():
-        if trail and not trail.endswith(trees.ITEM_STEP):
+        if rule.required and not trail.endswith(trees.ITEM_STEP):
             parent, _, key = trail.rpartition(trees.KEY_STEP)
-            declared[section, parent].append(key)
-            if rule.required:
-                required[section, parent].append(key)
+            required[section, parent].append(key)
     rows = [
-        (*at, rule.value_type, rule.min_value, rule.max_value, rule.min_length, rule.max_length)
-        + (declared[at], required[at])
+        (*at, rule.value_type, *(getattr(rule, limit) for limit in LIMIT_KEYS), required[at])
         for at, rule in rules.items()
     ]
     return settings_frame(spark, rows, _RULE_TABLE)
@@ -116,28 +112,27 @@ def _broken_limits() -> dict[str, tuple[str, Column]]:
 def _findings_or_blank(docs: DataFrame, book: RuleBook) -> DataFrame:
     """One row per finding, and at least one per document, with a null finding if need be."""
     path, is_top = F.col("path"), F.col("trail") == ""
-    is_null, wrong_type = F.col("kind") == "null", _has_wrong_type(book)
-    unknown = F.array_except("keys", "declared_keys")
-    absent = F.array_except("required_keys", "keys")
-    limits = _broken_limits()
+    has_no_rule, is_null = F.isnull("required_keys"), F.col("kind") == "null"
+    is_key = ~is_top & ~F.col("trail").endswith(trees.ITEM_STEP)
+    absent = F.when(F.size("required_keys") > 0, F.array_except("required_keys", "keys"))
+    wrong_type, limits = _has_wrong_type(book), _broken_limits()
 
-    def per_key(keys: Column, rule: str) -> Column:
-        parent = F.when(~is_top, path)
-        return F.transform(keys, lambda key: finding(F.concat_ws(".", parent, key), rule))
+    def as_required(key: Column) -> Column:
+        return finding(F.concat_ws(".", F.when(~is_top, path), key), "required")
 
     beyond_limits = [
         F.when(broken, finding(path, rule, limit)) for rule, (limit, broken) in limits.items()
     ]
     found = (
-        F.when(F.isnull("declared_keys"), None)
+        F.when(has_no_rule, F.array(F.when(is_key, finding(path, "unknown"))))
         .when(F.isnull("kind"), F.array(finding(path, "parse_error")))
         .when(is_null, F.array(finding(path, "nullable")))
         .when(wrong_type, F.array(finding(path, "type", "value_type")))
-        .when(F.isnotnull("keys"), F.concat(per_key(unknown, "unknown"), per_key(absent, "required")))
+        .when(F.isnotnull("keys"), F.transform(absent, as_required))
         .otherwise(F.array(*beyond_limits))
     )
     # Nearly all values are fine. This test runs in generated code and spares them the rest.
-    faults = [is_null, wrong_type, F.size(unknown) > 0, F.size(absent) > 0]
+    faults = [has_no_rule, is_null, wrong_type, F.size(absent) > 0]
     noteworthy = reduce(or_, [is_top, *faults, *(broken for _, broken in limits.values())])
     return (
         _ruled_values(docs, book)

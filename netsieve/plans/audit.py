@@ -49,7 +49,7 @@ def interface_conditions(
         *INTERFACE,
         interfaces.has_prefix(prefix).alias("has_prefix"),
         interfaces.is_up().alias("is_up"),
-        interfaces.in_supernet(ipv4.Subnet.literal(supernet)).alias("in_supernet"),
+        interfaces.in_supernet(supernet).alias("in_supernet"),
         interfaces.has_mtu(mtu).alias("has_mtu"),
         interfaces.has_single_prefix().alias("has_single_prefix"),
         interfaces.has_public_address().alias("has_public_address"),

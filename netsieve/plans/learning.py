@@ -50,12 +50,10 @@ def link_outage_forecast(
     Saves it as ``outage_model`` and the area under its ROC curve as ``outage_auc``.
     """
     results = Results(spark, out_dir)
-    counts = materialize(outages.weekly_counts(Fleet(spark, source).readings))
-    model = outages.train(materialize(outages.examples(counts, week=1)))
+    past_week, last_week = outages.examples(Fleet(spark, source).readings)
+    model = outages.train(past_week)
     results.model("outage_model").publish(model.save)
-    forecast = results.table("outage_forecast").replace(
-        outages.predict(model, outages.examples(counts, week=0))
-    )
+    forecast = results.table("outage_forecast").replace(outages.predict(model, last_week))
     results.table("outage_auc").replace(outages.area_under_curve(forecast))
     return forecast
 

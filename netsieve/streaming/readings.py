@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netsieve.functions import interfaces, times
-from netsieve.functions.ipv4 import Subnet
 from netsieve.operators import audit
 from netsieve.operators.audit import INTERFACE, READING_ORDER
 from netsieve.sources.fleet import Fleet, Source
@@ -76,7 +75,7 @@ def stream_policy_audit(
     checked = audit.with_policies(
         options.once_each(timely, "reading_id", "polled_at"), Fleet(spark, source).policies
     )
-    offends = interfaces.offends(Subnet.from_columns())
+    offends = interfaces.offends(F.col("in_supernet"))
     counts = (
         checked.groupBy(F.window("polled_at", "1 day"), "network", "policy_id")
         .agg(
