@@ -49,6 +49,12 @@ _NUMBER = re.compile(
     r"(?P<decimal>[-+]?[0-9]+)|(?P<prefixed>0o[0-7]+|0x[0-9a-fA-F]+)"
     r"|[-+]?(?:\.[0-9]+|[0-9]+(?:\.[0-9]*)?)(?:[eE][-+]?[0-9]+)?"
 )
+
+# PyYAML also breaks lines at these three characters, which in YAML 1.2 are ordinary text. They
+# are swapped with noncharacters while it reads.
+_HIDE = {0x85: 0xFDD0, 0x2028: 0xFDD1, 0x2029: 0xFDD2}
+_RESTORE = {stand_in: code for code, stand_in in _HIDE.items()}
+
 _FLOAT_TAG = "tag:yaml.org,2002:float"
 _TYPED_TAGS = {f"tag:yaml.org,2002:{name}" for name in ("null", "bool", "int", "float")}
 
@@ -129,8 +135,10 @@ class _JsonWriter:
 
 def decode_text(text: str | None) -> tuple[str | None, str | None, bool, list[int]]:
     """Decode one text into the fields that ``decode`` describes."""
+    text = text or ""
+    swapped = any(chr(code) in text for code in _HIDE)
     try:
-        writer = _JsonWriter(text or "")
+        writer = _JsonWriter(text.translate(_HIDE) if swapped else text)
         documents = list(writer.documents())
     except yaml.YAMLError as error:
         mark = getattr(error, "problem_mark", None)
@@ -148,7 +156,7 @@ def decode_text(text: str | None) -> tuple[str | None, str | None, bool, list[in
     elif not writer.expandable:
         reason = "aliases are circular or expand too far"
     else:
-        return documents[0], None, True, repeats
+        return documents[0].translate(_RESTORE) if swapped else documents[0], None, True, repeats
     return None, reason, True, repeats
 
 

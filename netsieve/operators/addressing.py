@@ -154,6 +154,36 @@ def free_ranges(table: DataFrame, supernet: str) -> DataFrame:
     )
 
 
+def allocate(requests: DataFrame, free: DataFrame) -> DataFrame:
+    """Give each network's requests its lowest ``free_ranges`` addresses, by host and interface.
+
+    Requests and ranges are laid on one count per network, where each request falls into the range
+    that starts last before it. ``proposed_address`` is null once the ranges are used up.
+    """
+    ranges = materialize(
+        free.select("network", ipv4.to_number(F.col("first_address")).alias("first"), "n_addresses")
+    )
+    offered = (
+        Ordering(["network"], ["first"])
+        .sum_before(ranges.withColumn(SLICE, _slice_of("first")), "turn", F.col("n_addresses"))
+        .select("network", "turn", F.struct("turn", "first", "n_addresses").alias("range"))
+    )
+    asked = Ordering(["network"], ["host", "interface"]).numbered(requests, "turn")
+    queue = materialize(
+        asked.withColumn("turn", F.col("turn") - 1)
+        .unionByName(offered, allowMissingColumns=True)
+        .withColumns({"is_request": F.isnull("range"), SLICE: _slice_of("turn")})
+    )
+    offset = F.col("turn") - F.col("source.turn")
+    address = F.when(offset < F.col("source.n_addresses"), F.col("source.first") + offset)
+    return (
+        Ordering(["network"], ["turn", "is_request"])
+        .max_before(queue, "source", F.col("range"))
+        .where("is_request")
+        .select(*requests.columns, Subnet(address, F.lit(32)).text.alias("proposed_address"))
+    )
+
+
 def locate_management(hosts: DataFrame, table: DataFrame) -> DataFrame:
     """Each management address with its most specific subnet, and who holds that address."""
     prefix = F.col("prefix")

@@ -3,14 +3,17 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netsieve.functions import config_text
+from netsieve.functions import config_text, ipv4
 from netsieve.functions.arrays import names_where
 from netsieve.functions.config_text import LINE_END, WORD, words_pattern
 from netsieve.functions.interface_blocks import interface_blocks, properties, settings_of
+from netsieve.functions.ipv4 import Subnet
+from netsieve.operators.ordered import Ordering
 from netsieve.operators.skew import join_lookup, latest
+from netsieve.session import materialize
 
 DEVICE = ["network", "host"]
 
@@ -114,18 +117,27 @@ def extract_interfaces(configs: DataFrame) -> DataFrame:
     )
 
 
+def _comparison_sides(files: DataFrame) -> DataFrame:
+    """Each kept upload as the newer side of one comparison, and as the older side of the next."""
+    in_order = Ordering(["network"], ["uploaded_at", "snapshot"])
+    snapshots = files.groupBy("network", "snapshot").agg(F.max("uploaded_at").alias("uploaded_at"))
+    this = F.struct("snapshot", "uploaded_at")
+    return materialize(
+        in_order.previous(in_order.prepare(snapshots), "before", this)
+        .where(F.isnotnull("before"))
+        .select(
+            "network",
+            F.col("snapshot").alias("newer"),
+            F.col("before.snapshot").alias("previous_snapshot"),
+            F.explode(F.create_map(F.lit(True), this, F.lit(False), "before")).alias("is_newer", "it"),
+        )
+        .select("*", "it.*")
+        .drop("it")
+    )
+
+
 def interface_changes(files: DataFrame) -> DataFrame:
     """The interfaces added, removed or changed from each snapshot of a network to the next."""
-    in_order = Window.partitionBy("network").orderBy("uploaded_at", "snapshot")
-    snapshots = (
-        files.groupBy("network", "snapshot")
-        .agg(F.max("uploaded_at").alias("uploaded_at"))
-        .withColumn("before", F.lag("snapshot").over(in_order))
-        .withColumn("after", F.lead("snapshot").over(in_order))
-        .where(F.isnotnull("before") | F.isnotnull("after"))
-    )
-    # A file is the newer side of one comparison and the older side of the next.
-    roles = F.stack(F.lit(2), "snapshot", "before", F.lit(True), "after", "snapshot", F.lit(False))
     key = ["network", "snapshot", "previous_snapshot", "host"]
     is_newer = F.col("is_newer")
 
@@ -133,10 +145,8 @@ def interface_changes(files: DataFrame) -> DataFrame:
         return F.coalesce(F.max_by("blocks", F.when(side, F.col("config_id"))), F.array())
 
     devices = (
-        with_host(join_lookup(files, snapshots, ["network", "snapshot", "uploaded_at"]))
-        .withColumn("blocks", interface_blocks(F.col("text")))
-        .select("network", "host", "config_id", "blocks", roles.alias(*key[1:3], "is_newer"))
-        .dropna(subset=key)
+        with_host(join_lookup(files, _comparison_sides(files), ["network", "snapshot", "uploaded_at"]))
+        .withColumns({"snapshot": F.col("newer"), "blocks": interface_blocks(F.col("text"))})
         .groupBy(key)
         .agg(blocks_of(is_newer).alias("new"), blocks_of(~is_newer).alias("old"))
     )
@@ -210,6 +220,37 @@ def broken_references(files: DataFrame) -> DataFrame:
     )
 
 
+def dead_static_routes(files: DataFrame) -> DataFrame:
+    """The static routes whose next hop is not on an enabled subnet of their own device."""
+    text = F.col("text")
+    route = rf"\nip +route +({ipv4.ADDRESS} +{ipv4.NETMASK} +{ipv4.ADDRESS})(?![^ \n])"
+    routes = config_text.all_matches(config_text.marked(text), route).alias("routes")
+    configs = current_configs(files, routes, interface_blocks(text).alias("blocks"))
+    devices = materialize(configs.where(F.size("routes") > 0))
+    found = properties()
+    connected = materialize(
+        devices.select(*DEVICE, F.explode("blocks").alias("block"))
+        .select(*DEVICE, settings_of(F.col("block")))
+        .select(*DEVICE, found["admin_up"].alias("admin_up"), F.explode(found["all_prefixes"]))
+        .groupBy(*DEVICE, *Subnet.of_cidr(F.col("col")).columns())
+        .agg(F.max("admin_up").alias("admin_up"))
+    )
+    # Cutting a next hop to each length that its device uses turns containment into an equality.
+    lengths = connected.select(*DEVICE, "length").distinct()
+    words = F.split("route", " +")
+    problem = F.when(F.count("admin_up") == 0, "not_connected").when(~F.max("admin_up"), "shut_down")
+    return (
+        devices.select(*DEVICE, F.explode("routes").alias("route"))
+        .select(*DEVICE, ipv4.to_cidr(words[0], words[1]).alias("destination"), words[2].alias("next_hop"))
+        .join(lengths, DEVICE, "left")
+        .withColumn("base", Subnet.around(ipv4.to_number(F.col("next_hop")), F.col("length")).base)
+        .join(connected, [*DEVICE, "base", "length"], "left")
+        .groupBy(*DEVICE, "destination", "next_hop")
+        .agg(problem.alias("problem"))
+        .where(F.isnotnull("problem"))
+    )
+
+
 def frequent_lines(files: DataFrame, min_share: float) -> DataFrame:
     """The lines that at least a given share of the current configs hold, counted exactly.
 

@@ -1,8 +1,10 @@
-"""Approved designs against running configs.
+"""Approved designs against running configs, and running configs against live state.
 
 A device's design and config meet in one row, and are compared there without another shuffle.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from netsieve.functions.interface_blocks import (
     properties,
     settings_of,
 )
-from netsieve.operators.audit import POLICY_PROPERTIES
+from netsieve.operators.audit import INTERFACE, POLICY_PROPERTIES
 from netsieve.operators.configs import DEVICE, current_configs
+from netsieve.session import materialize
 
+COMPARED_FIELDS = ("primary_address", "mtu", "admin_up", "description")
 OSPF_HEAD = "router ospf 1"
 
 
@@ -31,47 +35,68 @@ def _designed_properties(interface: Column) -> dict[str, Column]:
     }
 
 
-def property_drift(designs: DataFrame, files: DataFrame) -> DataFrame:
-    """Per interface, the fields that differ between design and config, or its 'presence'."""
-    designed = _designed_properties(F.col("element"))
+def _as_texts(values: Mapping[str, Column]) -> Column:
+    return F.array(*[values[field].cast("string") for field in COMPARED_FIELDS])
 
-    def side(name: Column, values: dict[str, Column], is_designed: bool) -> Column:
-        texts = F.array(*[values[field].cast("string") for field in designed])
-        return F.struct(
-            name.alias("interface"), F.lit(is_designed).alias("is_designed"), texts.alias("texts")
-        )
 
-    elements = F.coalesce("interfaces", F.array()).alias("elements")
-    sides = F.array(
-        side(config_text.without_spaces(F.col("element.name")), designed, True),
-        side(F.col("interface"), properties(), False),
-    )
-    is_designed, intended, actual = F.col("is_designed"), F.col("intended"), F.col("actual")
+def _differences(rows: DataFrame, left: str, right: str) -> DataFrame:
+    """Turn two columns of ``_as_texts`` into a row per differing ``field``, or for 'presence'."""
+    on_both = F.isnotnull(left) & F.isnotnull(right)
+
+    def shown(side: str) -> Column:
+        presence = F.when(F.isnull(side), "absent").otherwise("present")
+        return F.when(on_both, F.col(side)).otherwise(F.array(presence))
 
-    def presence(texts: Column) -> Column:
-        return F.array(F.when(texts.isNull(), "absent").otherwise("present"))
+    fields = F.when(on_both, F.lit(list(COMPARED_FIELDS))).otherwise(F.lit(["presence"]))
+    compared = F.inline(F.arrays_zip(fields, shown(left), shown(right))).alias("field", left, right)
+    unequal = ~F.col(left).eqNullSafe(F.col(right))
+    return rows.where(unequal).select(*rows.drop(left, right).columns, compared).where(unequal)
 
-    on_both = intended.isNotNull() & actual.isNotNull()
-    compared = F.arrays_zip(
-        F.when(on_both, F.lit(list(designed))).otherwise(F.lit(["presence"])).alias("field"),
-        F.when(on_both, intended).otherwise(presence(intended)).alias("intended"),
-        F.when(on_both, actual).otherwise(presence(actual)).alias("actual"),
+
+def design_drift(designs: DataFrame, files: DataFrame) -> DataFrame:
+    """Per interface, the fields in which the design and the current config differ."""
+    element, is_designed = F.col("col.element"), F.col("is_designed")
+    # The two lists are zipped only to be exploded together. The aggregate pairs them by name.
+    zipped = F.arrays_zip(F.coalesce("interfaces", F.array()).alias("element"), "block")
+    sides = F.stack(
+        F.lit(2),
+        *(F.lit(True), config_text.without_spaces(element["name"]), F.col("designed")),
+        *(F.lit(False), F.col("interface"), F.col("running")),
     )
-    return (
-        designs.join(current_configs(files, interface_blocks(F.col("text")).alias("blocks")), DEVICE)
-        .select(*DEVICE, F.posexplode(F.arrays_zip(elements, "blocks")))
-        .select(*DEVICE, "pos", F.col("col.elements").alias("element"), settings_of(F.col("col.blocks")))
-        .withColumn("sides", sides)
-        .select(*DEVICE, "pos", F.inline_outer("sides"))
+    running = current_configs(files, interface_blocks(F.col("text")).alias("block"))
+    paired = (
+        designs.join(running, DEVICE)
+        .select(*DEVICE, F.posexplode(zipped))
+        .select("*", settings_of(F.col("col.block")))
+        .withColumn("designed", _as_texts(_designed_properties(element)))
+        .withColumn("running", _as_texts(properties()))
+        .select(*DEVICE, "pos", sides.alias("is_designed", "interface", "texts"))
         .where(F.isnotnull("interface"))
         .groupBy(*DEVICE, "interface")
         .agg(
             F.min_by("texts", F.when(is_designed, F.col("pos"))).alias("intended"),
             F.max(F.when(~is_designed, F.col("texts"))).alias("actual"),
         )
-        .select("host", "interface", F.inline(compared).alias("field", "intended", "actual"))
-        .where(~intended.eqNullSafe(actual))
     )
+    return _differences(paired.drop("network"), "intended", "actual")
+
+
+def live_drift(files: DataFrame, table: DataFrame) -> DataFrame:
+    """Per interface, the fields in which the current config and the live state differ.
+
+    Devices that lack a config or never report are left out.
+    """
+    configs = materialize(current_configs(files, interface_blocks(F.col("text")).alias("blocks")))
+    live = _as_texts({field: F.col(field) for field in COMPARED_FIELDS})
+    reported = materialize(table.select(*INTERFACE, live.alias("reported")))
+    configured = (
+        configs.join(reported.select(DEVICE).distinct(), DEVICE)
+        .select(*DEVICE, F.explode("blocks").alias("block"))
+        .select(*DEVICE, settings_of(F.col("block")))
+        .select(*INTERFACE, _as_texts(properties()).alias("configured"))
+    )
+    paired = configured.join(reported.join(configs, DEVICE, "left_semi"), INTERFACE, "full")
+    return _differences(paired, "configured", "reported")
 
 
 def rollout_effects(designs: DataFrame, files: DataFrame, prefix: str, supernet: str) -> DataFrame:

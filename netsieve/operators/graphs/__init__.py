@@ -1,6 +1,6 @@
 """Graph algorithms over many separate graphs, one per network or area.
 
 Graphs are counted first. Each one that is small enough is solved inside a single task, which takes
-one shuffle for the whole fleet. Larger ones are solved exactly by rounds of joins, each round
+one shuffle for the whole fleet. Larger ones are solved exactly by repeated joins, each step
 written to the shared folder.
 """

@@ -30,7 +30,10 @@ def islands(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def numbered_graph(members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The hosts, each with an even ``vertex`` number, and edges from host ``a`` to segment ``b``."""
+    """The hosts, each with an even ``vertex`` number, and the edges.
+
+    An edge goes from host ``a`` to segment ``b``, and keeps any further columns of ``members``.
+    """
 
     def numbered(name: str, parity: int) -> DataFrame:
         distinct = members.select(*keys, name).dropna().distinct()
@@ -40,7 +43,7 @@ def numbered_graph(members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     edges = members.join(hosts.withColumnRenamed("vertex", "a"), [*keys, "host"]).join(
         numbered("segment", 1).withColumnRenamed("vertex", "b"), [*keys, "segment"]
     )
-    return hosts, materialize(edges.select("a", "b"))
+    return hosts, materialize(edges.drop(*keys, "host", "segment"))
 
 
 def label(vertices: DataFrame, forest: DataFrame, name: str = "component") -> DataFrame:
@@ -61,9 +64,7 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
         contractions.append(materialize(_join_leaders(live, seed=len(contractions))))
         live = materialize(_contract(live, contractions[-1]))
 
-    rest = live.withColumn("graph", F.lit("rest"))
-    schema = "vertex long, root long, a long, b long"
-    forest = materialize(sizing.solve_in_tasks(rest, ["graph"], in_task.merge_edges, schema).drop("graph"))
+    forest = sizing.solve_in_one_task(live, in_task.merge_edges, "vertex long, root long, a long, b long")
     for merges in reversed(contractions):
         later = forest.select(F.col("vertex").alias("root"), F.col("root").alias("final"))
         resolved = merges.join(later, "root", "left").withColumn("root", F.coalesce("final", "root"))

@@ -71,7 +71,7 @@ def _split_pieces(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     roots = tree.where(F.isnull("parent")).select("component", F.col("n_hosts").alias("island_size"))
     pieces = (
-        tree.join(_of(tree, "parent", "block"), "parent")
+        join_lookup(tree.dropna(subset="parent"), _of(tree, "parent", "block"), ["parent"])
         .where(F.col("block") != F.col("parent_block"))
         .groupBy("component", F.col("parent").alias("vertex"), "block")
         .agg(F.sum("n_hosts").alias("n_hosts"))

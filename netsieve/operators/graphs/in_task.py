@@ -71,19 +71,23 @@ def split_pieces(members: list[Membership]) -> Iterator[tuple[str, int, int]]:
         yield from ((host, size, n_hosts[start]) for host, size in pieces)
 
 
-def least_costs(ports: list[tuple[str, str | None, int | None]]) -> Iterator[tuple[str, int, int]]:
-    """Dijkstra over (host, segment, cost), from the host whose segment is null."""
-    exits, hosts_on = defaultdict(list), defaultdict(list)
-    for host, segment, cost in ports:
-        hosts_on[segment or ""].append(host)
-        if segment is not None:
-            exits[host].append((segment, cost))
-    reached, queue = set(), [(0, 0, "")]
+def shortest_paths(arcs: list[tuple]) -> Iterator[tuple]:
+    """Dijkstra over (source, target, cost, hops), starting with the arcs whose source is null."""
+    leaving = defaultdict(list)
+    for source, target, cost, hops in arcs:
+        leaving[source].append((cost, hops, target))
+    reached, queue = set(), sorted(leaving[None])
     while queue:
-        total, hops, segment = heapq.heappop(queue)
-        for host in hosts_on.pop(segment, ()):
-            if host not in reached and total <= _MAX_COST:
-                reached.add(host)
-                yield host, total, hops
-                for onto, cost in exits[host]:
-                    heapq.heappush(queue, (total + cost, hops + 1, onto))
+        total, steps, vertex = heapq.heappop(queue)
+        if vertex not in reached and total <= _MAX_COST:
+            reached.add(vertex)
+            yield vertex, total, steps
+            for cost, hops, target in leaving[vertex]:
+                heapq.heappush(queue, (total + cost, steps + hops, target))
+
+
+def least_costs(ports: list[tuple[str, str | None, int | None]]) -> Iterator[tuple[str, int, int]]:
+    """Each host's cost and hops over (host, segment, cost), from the host whose segment is null."""
+    arcs = [(segment and (False, segment), (True, host), 0, 0) for host, segment, _ in ports]
+    arcs += [((True, host), (False, segment), cost, 1) for host, segment, cost in ports if segment]
+    return ((name, *path) for (is_host, name), *path in shortest_paths(arcs) if is_host)

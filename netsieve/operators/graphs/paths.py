@@ -1,14 +1,26 @@
-"""Least-cost paths from one root per graph, over shared segments."""
+"""Least-cost paths from one root per graph, over shared segments.
+
+A large graph is first shrunk by bypassing vertices with few neighbours, as in a contraction
+hierarchy (Geisberger and others, 2008). Networks are mostly chains, rings and trees, which vanish
+in a logarithmic number of steps, so long paths do not mean as many Spark jobs.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.operators.graphs import in_task, sizing
+from netsieve.operators.graphs.components import numbered_graph
 from netsieve.operators.skew import join_lookup
 from netsieve.session import materialize
 
+# Bypassing a vertex with at most this many neighbours adds no more arcs than it removes.
+_MAX_BYPASSED_DEGREE = 3
+
+# Shrinking stops once a step leaves more than this share of the arcs.
+_MAX_REMAINING_SHARE = 0.97
+
 
 def least_costs(ports: DataFrame, roots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``total_cost`` and ``hops`` of each host that its graph's ``root`` can reach.
@@ -21,41 +33,101 @@ def least_costs(ports: DataFrame, roots: DataFrame, keys: Sequence[str]) -> Data
         ports.select(*keys, "host", "segment", "cost").unionByName(starts, allowMissingColumns=True),
         keys,
         in_task.least_costs,
-        lambda large: _relax_until_stable(large, list(keys)),
+        lambda large: _by_joins(large, keys),
         "host string, total_cost long, hops long",
     )
 
 
-def _relax_until_stable(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Bellman-Ford, in which only the hosts that just improved make offers.
+def _path(total_cost: Column, hops: Column) -> Column:
+    return F.struct(total_cost.cast("long").alias("total_cost"), hops.cast("long").alias("hops"))
 
-    Offers are reduced to one per segment first, so a segment of n hosts costs n rows and not n².
-    """
-    host, segment = [*keys, "host"], [*keys, "segment"]
-    ports = rows.where(F.isnotnull("segment"))
-    zero = F.lit(0).cast("long")
-    best = rows.where(F.isnull("segment")).select(
-        *host,
-        F.struct(zero.alias("total_cost"), zero.alias("hops")).alias("path"),
-        F.lit(True).alias("improved"),
+
+def _joined(first: str, second: str) -> Column:
+    """One path after another; null if the cost leaves 64 bits."""
+    total = F.try_add(f"{first}.total_cost", f"{second}.total_cost")
+    return F.when(total.isNotNull(), _path(total, F.col(first)["hops"] + F.col(second)["hops"]))
+
+
+def _cheapest(arcs: DataFrame) -> DataFrame:
+    return materialize(arcs.groupBy("vertex", "target").agg(F.min("step").alias("step")))
+
+
+def _by_joins(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    hosts, edges = numbered_graph(rows, keys)
+    free, paid = _path(F.lit(0), F.lit(0)), _path(F.col("cost"), F.lit(1))
+    both_ways = edges.select("a", "b", paid).union(edges.select("b", "a", free))
+    roots = hosts.join(rows.where(F.isnull("segment")), [*keys, "host"], "left_semi")
+    roots = materialize(roots.select("vertex", free.alias("path")))
+
+    arcs, removed = _cheapest(both_ways.toDF("vertex", "target", "step")), []
+    n_arcs, n_before = arcs.count(), float("inf")
+    while sizing.MAX_TASK_EDGES < n_arcs <= n_before * _MAX_REMAINING_SHARE:
+        arcs, inbound = _bypass(arcs, _bypassable(arcs, roots, seed=len(removed)))
+        removed.append(inbound)
+        n_arcs, n_before = arcs.count(), n_arcs
+
+    best = _search_in_task(arcs, roots) if n_arcs <= sizing.MAX_TASK_EDGES else _relax(arcs, roots)
+    for inbound in reversed(removed):
+        best = materialize(best.unionByName(_offers(inbound, best)))
+    return hosts.join(best, "vertex").select(*keys, "host", "path.*")
+
+
+def _bypassable(arcs: DataFrame, roots: DataFrame, seed: int) -> DataFrame:
+    """Vertices with few neighbours. Of two that are adjacent, a hash lets only one go."""
+
+    def lot(vertex: str) -> Column:
+        return F.struct(F.xxhash64(vertex, F.lit(seed)).alias("draw"), F.col(vertex).alias("tie"))
+
+    degrees = arcs.groupBy("vertex").count()
+    sparse = degrees.where(F.col("count") <= _MAX_BYPASSED_DEGREE).select("vertex")
+    candidates = materialize(sparse.join(roots, "vertex", "left_anti"))
+    losers = arcs.where(lot("target") < lot("vertex")).join(candidates.toDF("target"), "target")
+    return materialize(candidates.join(losers, "vertex", "left_anti"))
+
+
+def _bypass(arcs: DataFrame, gone: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph with shortcuts in place of the vertices that are ``gone``, and the arcs into those."""
+    inbound = materialize(arcs.join(gone.toDF("target"), "target", "left_semi"))
+    kept = arcs.join(gone, "vertex", "left_anti").join(gone.toDF("target"), "target", "left_anti")
+    first_legs = inbound.select(
+        F.col("vertex").alias("source"), F.col("target").alias("vertex"), F.col("step").alias("first")
+    )
+    shortcuts = (
+        arcs.join(first_legs, "vertex")
+        .where(F.col("source") != F.col("target"))
+        .select(F.col("source").alias("vertex"), "target", _joined("first", "step").alias("step"))
     )
-    onward = F.struct(
-        F.try_add("path.total_cost", "cost").alias("total_cost"), (F.col("path.hops") + 1).alias("hops")
+    return _cheapest(kept.unionByName(shortcuts)), inbound
+
+
+def _offers(arcs: DataFrame, reached: DataFrame) -> DataFrame:
+    """The best path to each vertex that is one arc beyond those ``reached``."""
+    return (
+        join_lookup(arcs, reached, ["vertex"])
+        .groupBy(F.col("target").alias("vertex"))
+        .agg(F.min(_joined("path", "step")).alias("path"))
+        .where(F.isnotnull("path"))
     )
+
+
+def _search_in_task(arcs: DataFrame, roots: DataFrame) -> DataFrame:
+    starts = roots.select(F.lit(None).cast("long"), "vertex", "path.*")
+    rows = arcs.select("vertex", "target", "step.*").union(starts)
+    found = sizing.solve_in_one_task(rows, in_task.shortest_paths, "vertex long, total long, hops long")
+    return found.select("vertex", _path(F.col("total"), F.col("hops")).alias("path"))
+
+
+def _relax(arcs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Bellman-Ford for a large, dense core. Only the vertices that just improved make offers."""
+    best = roots.withColumn("improved", F.lit(True))
     while not (frontier := best.where("improved")).isEmpty():
-        per_segment = materialize(
-            join_lookup(ports, frontier, host)
-            .where(onward["total_cost"].isNotNull())
-            .groupBy(segment)
-            .agg(F.min(onward).alias("path"))
-        )
-        offers = ports.join(per_segment, segment).select(*host, "path", F.lit(True).alias("improved"))
+        offers = _offers(arcs, frontier).withColumn("improved", F.lit(True))
         # At equal paths the one already known sorts first, so it does not count as improved.
         best = materialize(
             best.withColumn("improved", F.lit(False))
             .unionByName(offers)
-            .groupBy(host)
+            .groupBy("vertex")
             .agg(F.min(F.struct("path", "improved")).alias("winner"))
-            .select(*host, "winner.*")
+            .select("vertex", "winner.*")
         )
-    return best.select(*host, "path.*")
+    return best.drop("improved")

@@ -17,7 +17,7 @@ MAX_TASK_EDGES = 250_000
 Solver = Callable[[list[tuple]], Iterable[tuple]]
 
 
-def solve_in_tasks(rows: DataFrame, keys: Sequence[str], solver: Solver, result: str) -> DataFrame:
+def _solve_in_tasks(rows: DataFrame, keys: Sequence[str], solver: Solver, result: str) -> DataFrame:
     """Give each graph's rows, without the keys, to ``solver``. Callers bound the graphs' size."""
     key_fields = rows.select(*keys).schema.fields
     schema = StructType([*key_fields, *StructType.fromDDL(result)]).toNullable()
@@ -32,6 +32,12 @@ def solve_in_tasks(rows: DataFrame, keys: Sequence[str], solver: Solver, result:
     return rows.groupBy(*keys).applyInArrow(lambda key, graph: solve(key, graph), schema)
 
 
+def solve_in_one_task(rows: DataFrame, solver: Solver, result: str) -> DataFrame:
+    """Solve what is left of the large graphs once a count shows that it fits one task."""
+    solved = _solve_in_tasks(rows.withColumn("_graph", F.lit("rest")), ["_graph"], solver, result)
+    return materialize(solved.drop("_graph"))
+
+
 def solve_by_size(
     rows: DataFrame,
     keys: Sequence[str],
@@ -46,8 +52,8 @@ def solve_by_size(
     keys = list(keys)
     large = rows.groupBy(keys).count().where(F.col("count") > MAX_TASK_EDGES).drop("count")
     if large.isEmpty():
-        return solve_in_tasks(rows, keys, in_task, result)
+        return _solve_in_tasks(rows, keys, in_task, result)
     large = materialize(large)
     small_rows = join_lookup(rows, large, keys, "left_anti")
     large_rows = materialize(join_lookup(rows, large, keys, "left_semi"))
-    return solve_in_tasks(small_rows, keys, in_task, result).unionByName(by_joins(large_rows))
+    return _solve_in_tasks(small_rows, keys, in_task, result).unionByName(by_joins(large_rows))

@@ -1,5 +1,7 @@
 """How interfaces and configs change over time."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def versions(readings: DataFrame) -> DataFrame:
     )
 
 
+def as_of(stored_versions: DataFrame, time: datetime) -> DataFrame:
+    """The version of each interface that was valid at a given time."""
+    has_ended = (F.col("valid_to") <= time).eqNullSafe(True)
+    return stored_versions.where((F.col("valid_from") <= time) & ~has_ended)
+
+
 def episodes(readings: DataFrame, prefix: str, supernet: str) -> DataFrame:
     """One row per run of readings that break a policy, closed by the first one that does not."""
     judged = readings.where(interfaces.has_prefix(prefix)).withColumn(

@@ -1,5 +1,7 @@
 """The intent working copy: one folder per host, with one YAML file per section."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +23,12 @@ def _path_of(host: Column, section: Column) -> Column:
     return F.concat(F.lit("yml/"), host, F.lit("/"), name, F.lit(".yml"))
 
 
-def identify(files: DataFrame) -> DataFrame:
+def identify(files: DataFrame, pattern: str = _FILE_PATH) -> DataFrame:
     """Keep section files and combined files, adding host and section (null if combined)."""
-    section = F.regexp_extract("file_path", _FILE_PATH, 2)
-    return files.where(F.col("file_path").rlike(_FILE_PATH)).select(
+    section = F.regexp_extract("file_path", pattern, 2)
+    return files.where(F.col("file_path").rlike(pattern)).select(
         "file_path",
-        F.regexp_extract("file_path", _FILE_PATH, 1).alias("host"),
+        F.regexp_extract("file_path", pattern, 1).alias("host"),
         F.when(section != "", section).alias("section"),
         "text",
     )
@@ -39,8 +41,9 @@ def decode(files: DataFrame) -> DataFrame:
 
 
 def ruled_documents(files: DataFrame, book: RuleBook) -> DataFrame:
-    """The decoded files of the sections that have rules."""
-    return decode(identify(files).where(F.col("section").isin(book.sections)))
+    """The decoded files of the sections that have rules, whatever a host may be called."""
+    sections = "|".join(map(re.escape, book.sections))
+    return decode(identify(files, rf"(?s)\Ayml/(.*)/\1_({sections})\.yml\z"))
 
 
 def describe(docs: DataFrame) -> DataFrame:

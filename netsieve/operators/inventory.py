@@ -34,9 +34,19 @@ HOST_FIELDS = (
     "device_role",
     "device_type",
 )
+
+# The keys under ``data`` that are not variables: those with a column, and likely credentials.
+_NOT_A_VARIABLE = r"\A(?:site|role|type)\z|(?i:user|pass|secret|token|key|community)"
+
 _KINDS_BY_FILE = {"/hosts.yaml": "host", "/groups.yaml": "group", "/defaults.yaml": DEFAULTS}
 
 
+def _variables(entry: Column) -> Column:
+    data = json_text.as_mapping(json_text.child(entry, "data"))
+    strings = F.transform_values(data, lambda key, value: json_text.as_string(value))
+    return F.map_filter(strings, lambda key, value: value.isNotNull() & ~key.rlike(_NOT_A_VARIABLE))
+
+
 def scan_entries(files: DataFrame) -> DataFrame:
     """One row per host, group and set of defaults, and one of kind 'error' per unreadable file."""
     path, doc = F.col("file_path"), F.col("decoded.doc")
@@ -66,6 +76,7 @@ def scan_entries(files: DataFrame) -> DataFrame:
                 read(json_text.child(F.col("entry"), key)).alias(column)
                 for column, (key, read) in ENTRY_FIELDS.items()
             ],
+            _variables(F.col("entry")).alias("vars"),
             "modified_at",
             "parse_error",
         )
@@ -74,12 +85,11 @@ def scan_entries(files: DataFrame) -> DataFrame:
 
 def _newest_entries(entries: DataFrame, *kinds: str) -> DataFrame:
     """Per name, the entry of the most recently modified file."""
-    own_vars = F.when(F.isnotnull("domain"), F.create_map(F.lit("domain"), "domain")).alias("vars")
     return latest(
         entries.where(F.col("kind").isin(*kinds)),
         ["name"],
         ["modified_at", "file_path"],
-        ["file_path", "entry_pos", *HOST_FIELDS, own_vars],
+        ["file_path", "entry_pos", *HOST_FIELDS, "vars"],
     )
 
 
@@ -136,6 +146,22 @@ def upsert_hosts(stored: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def conflicts(entries: DataFrame) -> DataFrame:
+    """Per host, the fields on which its entries disagree, and the file that a merge believes."""
+    named = [part for name in HOST_FIELDS for part in (F.lit(name), F.to_json(F.struct(name)))]
+    return (
+        entries.where(F.col("kind") == "host")
+        .select("name", "modified_at", "file_path", F.explode(F.create_map(named)).alias("field", "value"))
+        .groupBy(F.col("name").alias("host"), "field")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.count_distinct("value").alias("n_values"),
+            F.max(F.struct("modified_at", "file_path"))["file_path"].alias("winning_file"),
+        )
+        .where(F.col("n_values") > 1)
+    )
+
+
 def with_section(hosts: DataFrame, section: str) -> DataFrame:
     """The hosts that declare a section."""
     return hosts.where(F.array_contains("conf_sections", section))

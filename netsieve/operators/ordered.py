@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from netsieve.operators import skew
 from netsieve.session import materialize
 
-# Rows with this column are windowed slice by slice. It must not fall as the order rises.
+# Rows with this column are windowed slice by slice. It starts at 0 or above, and must not fall
+# as the order rises.
 SLICE = "_slice"
 
+_UNSLICED = -1
+
 
 def _add(carried: Column, local: Column) -> Column:
     return F.coalesce(carried + local, carried, local)
@@ -23,19 +26,32 @@ def _add(carried: Column, local: Column) -> Column:
 
 @dataclass(frozen=True)
 class Ordering:
-    """Groups of rows with equal, non-null ``keys``, each sorted by ``order``."""
+    """Groups of rows with equal, non-null ``keys``, each sorted by ``order``.
+
+    ``row_weight`` says how many ordinary rows of work one row is, if it holds a whole document.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
+    row_weight: int = 1
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Drop repeated rows, and slice the groups if a count shows one too large for a task."""
-        sizes = rows.groupBy(*self.keys).count()
-        largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-        tasks = skew.task_count(rows.sparkSession, total or 0)
-        if self.keys and (largest or 0) <= skew.ROWS_PER_TASK:
+        """Drop repeated rows, and slice the groups that a count shows to be too large."""
+        sizes = rows.groupBy(*self.keys).agg((F.count("*") * self.row_weight).alias("_work"))
+        largest, total = (it or 0 for it in sizes.agg(F.max("_work"), F.sum("_work")).first())
+        tasks = skew.task_count(rows.sparkSession, total)
+        if not self.keys:
+            return self._sliced(rows, tasks)
+        too_large = skew.ROWS_PER_TASK // 4
+        if largest <= too_large:
             return rows.repartition(tasks, *self.keys).distinct()
-        ranged = rows.distinct().repartitionByRange(tasks, *self.keys, *self.order)
+        hot = materialize(sizes.where(F.col("_work") > too_large).drop("_work"))
+        sliced = self._sliced(skew.join_lookup(rows, hot, self.keys, "left_semi"), tasks)
+        whole = skew.join_lookup(rows, hot, self.keys, "left_anti").withColumn(SLICE, F.lit(_UNSLICED))
+        return whole.unionByName(sliced).repartition(tasks, *self.keys, SLICE).distinct()
+
+    def _sliced(self, rows: DataFrame, n_slices: int) -> DataFrame:
+        ranged = rows.distinct().repartitionByRange(n_slices, *self.keys, *self.order)
         # Range bounds are sampled, so the slices are written down before they are used twice.
         return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
@@ -116,8 +132,10 @@ class Ordering:
         if SLICE not in rows.columns:
             return rows.withColumn(name, over_earlier(value, self.keys, self.order))
         in_slice = [*self.keys, SLICE]
+        # This window sees one row per slice, so it is small even when there are no keys.
         carries = (
-            rows.groupBy(in_slice)
+            rows.where(F.col(SLICE) != _UNSLICED)
+            .groupBy(in_slice)
             .agg(summary(value).alias("_total"))
             .select(*in_slice, over_earlier(F.col("_total"), self.keys, [SLICE]).alias("_carry"))
             .where(F.col("_carry").isNotNull())

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, StructType
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_SETTINGS_ROWS = 100_000
+MAX_TASKS = 100_000
 ROWS_PER_TASK = 1_000_000
 
 # Keys beyond this many of the heaviest hold under a thousandth of the rows each.
@@ -30,7 +31,8 @@ def latest(
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """How many tasks a known number of rows needs, and no fewer than there are cores."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+    needed = min(math.ceil(n_rows / ROWS_PER_TASK), MAX_TASKS)
+    return max(spark.sparkContext.defaultParallelism, needed)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -11,7 +11,7 @@ from netsieve.operators.rules import RuleBook
 from netsieve.operators.skew import latest
 from netsieve.sources.tables import SECTION_TYPES
 
-REVISIONS = Ordering(keys=["host", "section"], order=["submitted_at", "submission_id"])
+REVISIONS = Ordering(keys=["host", "section"], order=["submitted_at", "submission_id"], row_weight=10)
 
 
 def current_verdicts(verdicts: DataFrame) -> DataFrame:

@@ -147,7 +147,8 @@ def findings(docs: DataFrame, book: RuleBook) -> DataFrame:
     ``docs`` needs ``section`` and the JSON text ``doc``. Sections without rules are skipped.
     A null or a wrong type ends the checks of that value and of everything below it.
     """
-    rows = _findings_or_blank(docs, book).where(F.col("finding").isNotNull())
+    ruled = docs.where(F.col("section").isin(book.sections))
+    rows = _findings_or_blank(ruled, book).where(F.col("finding").isNotNull())
     return rows.select("*", "finding.*").drop("finding")
 
 

@@ -1,9 +1,18 @@
 """Map the addresses in use, from the interfaces' readings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from netsieve.operators import address_sketches, addressing
-from netsieve.operators.audit import LOOPBACK_SUPERNET, current_state
+from netsieve.operators.audit import (
+    INTERFACE,
+    LOOPBACK_PREFIX,
+    LOOPBACK_SUPERNET,
+    POLICY_PROPERTIES,
+    current_state,
+    offenders,
+)
+from netsieve.session import materialize
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
 
@@ -34,6 +43,16 @@ def free_address_ranges(
     return addressing.free_ranges(state, supernet)
 
 
+def loopback_renumbering(
+    spark: SparkSession, source: Source, *, supernet: str = LOOPBACK_SUPERNET
+) -> DataFrame:
+    """Propose a free host address in the supernet for each loopback that lies outside it."""
+    state = materialize(current_state(Fleet(spark, source).readings, *POLICY_PROPERTIES))
+    misplaced = offenders(state, LOOPBACK_PREFIX, supernet).where(~F.col("in_supernet"))
+    requests = misplaced.select(*INTERFACE, "primary_network")
+    return addressing.allocate(requests, addressing.free_ranges(state, supernet))
+
+
 def management_subnet_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Locate each management address in its network's subnets, to find stale inventory entries."""
     fleet = Fleet(spark, source)

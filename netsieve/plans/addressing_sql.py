@@ -68,15 +68,17 @@ FROM (SELECT DISTINCT network, supernet, size FROM state, supernets)
 GROUP BY network, supernet, size
 """
 
-FREE_ADDRESS_RANGES = f"""
-WITH {_HELD},
+_UNUSED = f"""{_HELD},
 unused AS (
     SELECT network, unnest(range({number("'172.16.0.0'")}, {number("'172.17.0.0'")})) AS address
     FROM (SELECT DISTINCT network FROM state)
     EXCEPT
     SELECT network, unnest(range(base, base + {block_size("length")}))
     FROM (SELECT DISTINCT network, base, length FROM held WHERE {IN_LOOPBACK_SUPERNET})
-)
+)"""
+
+FREE_ADDRESS_RANGES = f"""
+WITH {_UNUSED}
 SELECT network, {dotted("min(address)")} AS first_address,
     {dotted("max(address)")} AS last_address, count(*) AS n_addresses
 FROM (
@@ -85,6 +87,17 @@ FROM (
 GROUP BY network, run
 """
 
+LOOPBACK_RENUMBERING = f"""
+WITH {_UNUSED}
+SELECT network, host, interface, primary_network, {dotted("address")} || '/32' AS proposed_address
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY network ORDER BY host, interface) AS turn FROM state
+    WHERE starts_with(interface, 'Loopback') AND n_prefixes <= 1 AND NOT {IN_LOOPBACK_SUPERNET}
+) LEFT JOIN (
+    SELECT *, row_number() OVER (PARTITION BY network ORDER BY address) AS turn FROM unused
+) USING (network, turn)
+"""
+
 MANAGEMENT_SUBNET_LOOKUP = f"""
 WITH {_HELD},
 managed AS (

@@ -15,7 +15,7 @@ def inventory_scan(spark: SparkSession, source: Source, out_dir: str | None = No
     """
     results = Results(spark, out_dir)
     scanned = Fleet(spark, source).inventory_entries
-    entries = scanned.drop("modified_at", "parse_error")
+    entries = scanned.drop("vars", "modified_at", "parse_error")
     for kind, table in (("host", "hosts"), ("group", "groups"), ("defaults", "defaults")):
         results.table(table).replace(entries.where(F.col("kind") == kind).drop("kind"))
     unreadable = scanned.select("file_path", F.col("parse_error").alias("reason")).dropna()
@@ -35,6 +35,11 @@ def inventory_upsert(spark: SparkSession, source: Source, out_dir: str | None =
     return stored.select("host", "action", "source_file", "network", *inventory.HOST_FIELDS)
 
 
+def inventory_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Find hosts that several inventory files define differently, before a merge picks one."""
+    return inventory.conflicts(Fleet(spark, source).inventory_entries)
+
+
 def resolve_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Give each host its effective variables, with the group that each one comes from."""
     fleet = Fleet(spark, source)

@@ -102,4 +102,4 @@ def remediation_lines(spark: SparkSession, source: Source) -> DataFrame:
 def intent_snapshot_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Find where running configs have drifted from the design, per interface and property."""
     fleet = Fleet(spark, source)
-    return drift.property_drift(fleet.designs, fleet.config_files)
+    return drift.design_drift(fleet.designs, fleet.config_files)

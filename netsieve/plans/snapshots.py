@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsieve.functions.interfaces import Selector, selected
-from netsieve.operators import audit, configs, inventory
+from netsieve.operators import audit, configs, drift, inventory
 from netsieve.operators.configs import RequiredLine
 from netsieve.operators.skew import settings_frame
 from netsieve.sources.fleet import Fleet, Source
@@ -86,6 +86,18 @@ def config_reference_check(spark: SparkSession, source: Source) -> DataFrame:
     return configs.broken_references(Fleet(spark, source).config_files)
 
 
+def static_route_check(spark: SparkSession, source: Source) -> DataFrame:
+    """Find static routes whose next hop is on no subnet of the device, or on one shut down."""
+    return configs.dead_static_routes(Fleet(spark, source).config_files)
+
+
+def live_state_drift(spark: SparkSession, source: Source) -> DataFrame:
+    """Find interfaces that report other settings than their config, a sign of stale snapshots."""
+    fleet = Fleet(spark, source)
+    state = audit.current_state(fleet.readings, *drift.COMPARED_FIELDS)
+    return drift.live_drift(fleet.config_files, state)
+
+
 def frequent_config_lines(
     spark: SparkSession, source: Source, *, min_share: float = 0.02
 ) -> DataFrame:

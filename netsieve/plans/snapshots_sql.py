@@ -1,6 +1,16 @@
 """The exact jobs of ``snapshots``, with their default arguments, in DuckDB SQL."""
 
-from netsieve.plans.common_sql import CONFIG_FILES, CONFIGURED_INTERFACES, lies_within
+from netsieve.plans.common_sql import (
+    CONFIG_FILES,
+    CONFIGURED_INTERFACES,
+    CURRENT_STATE,
+    cidr_base,
+    cidr_length,
+    first_address,
+    lies_within,
+    mask_length,
+    number,
+)
 
 SNAPSHOT_STORE = f"""
 WITH {CONFIG_FILES}
@@ -107,6 +117,53 @@ FROM current_configs JOIN mentions USING (config_id) WHERE it[2] IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT indented) = 1
 """
 
+STATIC_ROUTE_CHECK = f"""
+WITH {CONFIGURED_INTERFACES},
+routes AS (
+    SELECT config_id, network, host, words[3] || '/' || {mask_length("words[4]")} AS destination,
+        words[5] AS next_hop, {number("words[5]")} AS hop
+    FROM current_configs JOIN lines USING (config_id)
+    WHERE NOT indented AND words[:2] = ['ip', 'route'] AND {number("words[3]")} IS NOT NULL
+        AND destination IS NOT NULL AND hop IS NOT NULL
+),
+connected AS (
+    SELECT config_id, admin_up, {cidr_base("prefix")} AS base, {cidr_length("prefix")} AS length
+    FROM (SELECT config_id, admin_up, unnest(all_prefixes) AS prefix FROM configured)
+)
+SELECT network, host, destination, next_hop,
+    CASE WHEN count(base) = 0 THEN 'not_connected' ELSE 'shut_down' END AS problem
+FROM routes r LEFT JOIN connected c
+    ON c.config_id = r.config_id AND base = {first_address("hop", "length")}
+GROUP BY ALL HAVING count(*) FILTER (admin_up) = 0
+"""
+
+_SETTINGS = "[primary_address, mtu::TEXT, admin_up::TEXT, description]"
+
+LIVE_STATE_DRIFT = f"""
+WITH {CONFIGURED_INTERFACES}, {CURRENT_STATE},
+paired AS (
+    SELECT * FROM (
+        SELECT network, host, interface, {_SETTINGS} AS wanted
+        FROM current_configs JOIN configured USING (config_id)
+    ) FULL JOIN (
+        SELECT network, host, interface, {_SETTINGS} AS found FROM state
+    ) USING (network, host, interface)
+),
+compared AS (
+    SELECT network, host, interface,
+        unnest(['primary_address', 'mtu', 'admin_up', 'description']) AS field,
+        unnest(wanted) AS configured, unnest(found) AS reported
+    FROM paired WHERE wanted IS NOT NULL AND found IS NOT NULL
+    UNION ALL
+    SELECT network, host, interface, 'presence', if(wanted IS NULL, 'absent', 'present'),
+        if(found IS NULL, 'absent', 'present')
+    FROM paired
+)
+SELECT * FROM compared SEMI JOIN current_configs USING (network, host)
+    SEMI JOIN state USING (network, host)
+WHERE configured IS DISTINCT FROM reported
+"""
+
 FREQUENT_CONFIG_LINES = f"""
 WITH {CONFIG_FILES}
 SELECT array_to_string(words, ' ') AS line, count(DISTINCT config_id) AS n_configs

@@ -14,8 +14,8 @@ from netsieve.sources.results import Results
 
 
 def _findings(fleet: Fleet, rules: Sequence[str]) -> DataFrame:
-    found = submissions.distinct_findings(fleet.submissions, fleet.rule_book())
-    return found.where(F.col("rule").isin(*rules))
+    book = fleet.rule_book(with_terms=rules != validation.STRUCTURE_RULES)
+    return submissions.distinct_findings(fleet.submissions, book).where(F.col("rule").isin(*rules))
 
 
 def check_structure(spark: SparkSession, source: Source) -> DataFrame:

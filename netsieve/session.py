@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Stream state grows with the fleet, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

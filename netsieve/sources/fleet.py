@@ -120,12 +120,13 @@ class Fleet:
         """The upload that a snapshot folder stands for, known even if it has no files."""
         return self._as_upload(self.spark.range(1)) if self.locations.snapshot else None
 
-    def rule_book(self, value_types: Mapping[str, TypeCheck] | None = None) -> RuleBook:
+    def rule_book(
+        self, value_types: Mapping[str, TypeCheck] | None = None, with_terms: bool = True
+    ) -> RuleBook:
         """The rules and vocabularies in force, with any value types of the caller's own."""
         if not self.locations.rules:
-            return RuleBook.from_tables(
-                self.table("field_rules"), self.table("allowed_values"), value_types
-            )
+            terms = self.table("allowed_values") if with_terms else None
+            return RuleBook.from_tables(self.table("field_rules"), terms, value_types)
         name = F.substring_index("file_path", "/", -1)
         role = F.when(name.endswith("_schema.yml"), name).otherwise("vocabularies.yml")
         files = (

@@ -62,6 +62,7 @@ def tiny_limits(monkeypatch, spark):
     """Make small test data count as too large for a task or a broadcast."""
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(skew, "MAX_TASKS", 16)
     monkeypatch.setattr(sizing, "MAX_TASK_EDGES", 20)
     monkeypatch.setattr(ancestry, "MAX_LOCAL_GROUPS", 2)
     monkeypatch.setattr(topology, "HOSTS_PER_HAND", 2)

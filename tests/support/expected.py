@@ -54,6 +54,7 @@ PLAIN_PYTHON = {
     ingestion.allowed_values_scan: plain_documents.allowed_values_scan,
     inventory.inventory_scan: plain_documents.inventory_scan,
     inventory.inventory_upsert: plain_documents.inventory_upsert,
+    inventory.inventory_conflicts: plain_documents.inventory_conflicts,
     submissions.check_structure: plain_documents.check_structure,
     submissions.check_types: plain_documents.check_types,
     submissions.check_limits: plain_documents.check_limits,

@@ -357,6 +357,17 @@ def inventory_upsert(folder: str):
         yield host, action, row.get("file_path"), network, *[row[name] for name in HOST_FIELDS]
 
 
+def inventory_conflicts(folder: str):
+    entries = defaultdict(list)
+    for entry in inventory_scan(folder):
+        entries[entry["kind"], entry["name"]].append(entry)
+    for host, _, winning_file, *_ in inventory_upsert(folder):
+        for field in HOST_FIELDS:
+            values = [repr(entry[field]) for entry in entries["host", host]]
+            if len(set(values)) > 1:
+                yield host, field, len(values), len(set(values)), winning_file
+
+
 def _submissions(folder: str) -> list[dict]:
     """The distinct submissions, oldest first, with their tree and findings."""
     validator = Validator.in_force(folder)

@@ -92,7 +92,7 @@ def test_json_numbers_keep_their_kind(evaluate):
     numbers |= {"0." + "9" * 50: "float", f'"{"9" * 50},"': "string"}
 
     def kind(text):
-        return json_text.kind_of(json_text.child(json_text.parse_document(text), "a"))
+        return json_text.kind_of(json_text.parse_document(text)["a"])
 
     docs = [f'{{"before": "x\\"1.5", "a": {number} }}' for number in numbers]
     assert evaluate(kind, docs) == list(numbers.values())
@@ -105,6 +105,7 @@ def test_json_numbers_keep_their_kind(evaluate):
         *[(text, 1500) for text in ["1500", "+01500", "0x5dc", "0o2734", "!!int '1500'"]],
         *[(text, 1500.0) for text in ["1500.0", "1500.", "15e2", "!!float 1500"]],
         *[(text, "1500") for text in ['"1500"', "!!str 1500", "|-\n 1500"]],
+        *[(f"x{chr(code)}y", f"x{chr(code)}y") for code in (0x85, 0x2028)],
         *[("~", None), ("", None), ("''", ""), ("TRUE", True), ("-.inf", float("-inf"))],
     ],
 )

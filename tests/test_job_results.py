@@ -26,6 +26,7 @@ from tests.support.tables import assert_same_rows, read_rows, rows_of, run_sql,
 # The jobs that choose their method by the size of a group or of a lookup.
 SIZE_AWARE = [
     addressing.duplicate_addresses,
+    addressing.loopback_renumbering,
     audit.interface_history,
     audit.offender_episodes,
     changes.stream_config_changes,
