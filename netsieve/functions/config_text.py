@@ -39,7 +39,9 @@ def lines(text: Column) -> Column:
 def normalized(text: Column) -> Column:
     """The marked text with each line's words joined by single spaces, and no indentation."""
     squeezed = F.regexp_replace(marked(text), "  +", " ")
-    return F.rtrim(F.replace(F.replace(squeezed, F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n")))
+    return F.rtrim(
+        F.replace(F.replace(squeezed, F.lit(" \n"), F.lit("\n")), F.lit("\n "), F.lit("\n"))
+    )
 
 
 def without_spaces(name: Column) -> Column:

@@ -30,7 +30,9 @@ def device_traits(files: DataFrame, hosts: DataFrame) -> DataFrame:
         context = F.when(head.startswith("interface "), "interface").otherwise(head)
         return F.transform(
             F.split(shape, "\n"),
-            lambda line, pos: F.when(pos == 0, line).otherwise(F.concat_ws(" > ", context, F.ltrim(line))),
+            lambda line, pos: F.when(pos == 0, line).otherwise(
+                F.concat_ws(" > ", context, F.ltrim(line))
+            ),
         )
 
     shapes = templates.blocks_of(templates.with_slots(templates.comparable_text(F.col("text"))))
@@ -58,7 +60,9 @@ def score(devices: DataFrame, shares: DataFrame) -> DataFrame:
         .groupBy("device_role")
         .agg(F.collect_list("trait").alias("usual"))
     )
-    by_presence = F.create_map(F.lit(True), "traits", F.lit(False), F.array_except("usual", "traits"))
+    by_presence = F.create_map(
+        F.lit(True), "traits", F.lit(False), F.array_except("usual", "traits")
+    )
     observed = (
         join_lookup(devices, usual, ["device_role"])
         .select(*DEVICE, "device_role", F.explode(by_presence).alias("is_present", "listed"))
@@ -84,4 +88,6 @@ def score(devices: DataFrame, shares: DataFrame) -> DataFrame:
         )
     )
     worst_first = Ordering([], ["_negated", *DEVICE])
-    return worst_first.numbered(scored.withColumn("_negated", -F.col("score")), "anomaly_rank").drop("_negated")
+    return worst_first.numbered(
+        scored.withColumn("_negated", -F.col("score")), "anomaly_rank"
+    ).drop("_negated")

@@ -21,12 +21,14 @@ _RISK_DIGITS = 6
 def _weekly_counts(readings: DataFrame) -> DataFrame:
     """Each interface's distinct readings and down readings by week, counted back from the last.
 
-    Week 0 is the 7 days up to and including the newest reading, week 1 the 7 days before, and so on.
+    Week 0 is the 7 days up to the newest reading, both ends included; week 1 is the one before.
     """
     age = readings.agg(F.max(F.unix_micros("polled_at"))).scalar() - F.unix_micros("polled_at")
     week = F.call_function("div", age - 1, F.lit(WEEK)).alias("week")
     return (
-        readings.select(*INTERFACE, "reading_id", week, interfaces.is_down().alias("is_down"), "admin_up")
+        readings.select(
+            *INTERFACE, "reading_id", week, interfaces.is_down().alias("is_down"), "admin_up"
+        )
         .distinct()
         .groupBy(*INTERFACE, "week")
         .agg(
@@ -63,9 +65,13 @@ def _example(week: int) -> Column:
 def examples(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The examples of the last week but one, to learn from, and of the last, to forecast."""
     both = materialize(
-        _weekly_counts(readings).groupBy(INTERFACE).agg(_example(1).alias("past"), _example(0).alias("last"))
+        _weekly_counts(readings)
+        .groupBy(INTERFACE)
+        .agg(_example(1).alias("past"), _example(0).alias("last"))
+    )
+    past, last = (
+        both.dropna(subset=name).select(*INTERFACE, f"{name}.*") for name in ("past", "last")
     )
-    past, last = (both.dropna(subset=name).select(*INTERFACE, f"{name}.*") for name in ("past", "last"))
     return past, last
 
 
@@ -78,7 +84,10 @@ def train(past: DataFrame) -> LogisticRegressionModel:
     prior = past.sparkSession.range(2, numPartitions=1).select(blank, F.col("id") == 1)
     rows = past.select("inputs", "went_down").union(prior)
     return LogisticRegression(regParam=0.001, maxIter=25, tol=1e-5).fit(
-        rows.select(array_to_vector("inputs").alias("features"), F.col("went_down").cast("double").alias("label"))
+        rows.select(
+            array_to_vector("inputs").alias("features"),
+            F.col("went_down").cast("double").alias("label"),
+        )
     )
 
 

@@ -26,11 +26,18 @@ def profiles(designs: DataFrame, max_profiles: int) -> DataFrame:
         .withColumn("point", F.transform("shape", F.log1p))
     )
     clustered = _with_cluster(shapes, max_profiles)
-    means = [F.sum(F.col("point")[axis] * F.col("weight")) / F.sum("weight") for axis in range(len(counts))]
-    centres = clustered.groupBy("cluster").agg(F.min("first_host").alias("profile"), F.array(*means).alias("mean"))
+    means = [
+        F.sum(F.col("point")[axis] * F.col("weight")) / F.sum("weight")
+        for axis in range(len(counts))
+    ]
+    centres = clustered.groupBy("cluster").agg(
+        F.min("first_host").alias("profile"), F.array(*means).alias("mean")
+    )
     squares = F.zip_with("point", "mean", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    placed = clustered.join(F.broadcast(centres), "cluster").select("shape", "profile", distance.alias("distance"))
+    placed = clustered.join(F.broadcast(centres), "cluster").select(
+        "shape", "profile", distance.alias("distance")
+    )
     return skew.join_lookup(hosts, placed, ["shape"]).drop("shape")
 
 

@@ -37,7 +37,9 @@ def comparable_text(text: Column) -> Column:
 
     Interface names get a space before their number, however they were written.
     """
-    tidy = F.regexp_replace(F.regexp_replace(config_text.marked(text), _EMPTY_LINE, ""), _SPARE_SPACES, "")
+    tidy = F.regexp_replace(
+        F.regexp_replace(config_text.marked(text), _EMPTY_LINE, ""), _SPARE_SPACES, ""
+    )
     spaced = F.regexp_replace(tidy, r"(interface [A-Za-z-]++)(?=[0-9])", "$1 ")
     return F.regexp_replace(spaced, _SECRETS, f"$1{SECRET}")
 
@@ -65,7 +67,9 @@ def split_lines(files: DataFrame) -> DataFrame:
     """
     shapes = F.col("shapes")
     # A list of distinct shapes stays short however long a block is, so searching it is cheap.
-    first_places = F.transform(F.array_distinct(shapes), lambda it: F.array_position(shapes, it) - 1)
+    first_places = F.transform(
+        F.array_distinct(shapes), lambda it: F.array_position(shapes, it) - 1
+    )
     lines = F.arrays_zip(shapes.alias("shape"), F.split("block.text", "\n").alias("text"))
     blocks = F.arrays_zip(
         blocks_of(F.col("text")).alias("text"), blocks_of(with_slots(F.col("text"))).alias("shape")
@@ -92,7 +96,7 @@ def split_lines(files: DataFrame) -> DataFrame:
 def induce(lines: DataFrame) -> DataFrame:
     """The templates of ``split_lines``: each ``line`` with its ``usage`` and usual ``position``.
 
-    ``fillers`` holds, per slot of the shape, the value folded into it or the marker of an open slot.
+    ``fillers`` holds, per slot of the shape, the value folded into it, or ``SLOT`` if it is open.
     """
     value = F.col("value")
     is_constant = (F.min(value) == F.max(value)) & ~F.min(value).contains("{")
@@ -103,7 +107,9 @@ def induce(lines: DataFrame) -> DataFrame:
         .groupBy(_LINE_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("slot", "filler")))["filler"].alias("fillers"))
     )
-    blocks = lines.where(F.col("line_pos") == 0).groupBy("template").agg(F.count("*").alias("n_all"))
+    blocks = (
+        lines.where(F.col("line_pos") == 0).groupBy("template").agg(F.count("*").alias("n_all"))
+    )
     uses = (
         lines.groupBy(_LINE_KEY)
         .agg(

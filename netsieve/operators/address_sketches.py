@@ -42,8 +42,10 @@ def estimate_weeks(sketches: DataFrame) -> DataFrame:
     return sketches.select("network", "week", *[_estimate(name, F.col(name)) for name in _SETS])
 
 
-def estimate_span(sketches: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
-    """Each network's estimates over the weeks that start from ``first`` to ``last``, or over all."""
+def estimate_span(
+    sketches: DataFrame, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """Each network's estimates over the weeks from ``first`` to ``last``, by default all."""
     if first:
         sketches = sketches.where(F.col("week") >= first)
     if last:

@@ -61,7 +61,11 @@ def shared_addresses(table: DataFrame) -> DataFrame:
     addresses = F.array_distinct(F.transform("all_prefixes", ipv4.cidr_address))
     held = materialize(
         table.select(
-            "network", "host", "interface", interfaces.is_up().alias("is_up"), F.explode(addresses).alias("number")
+            "network",
+            "host",
+            "interface",
+            interfaces.is_up().alias("is_up"),
+            F.explode(addresses).alias("number"),
         ).where(F.isnotnull("number"))
     )
     clashes = materialize(
@@ -134,7 +138,9 @@ def free_ranges(table: DataFrame, supernet: str) -> DataFrame:
     # Other prefixes, and one appended null, become a marker just past the supernet. It ends every
     # network's last range.
     used = (
-        table.select("network", F.explode_outer(F.array_append("all_prefixes", None)).alias("prefix"))
+        table.select(
+            "network", F.explode_outer(F.array_append("all_prefixes", None)).alias("prefix")
+        )
         .select("network", *Subnet.parse(F.col("prefix")).columns())
         .groupBy("network", F.when(inside, subnet.base).otherwise(space.end).alias("start"))
         .agg(F.max(F.when(inside, subnet.end)).alias("end"))
@@ -190,7 +196,12 @@ def locate_management(hosts: DataFrame, table: DataFrame) -> DataFrame:
     held = materialize(
         table.select("network", "host", F.explode("all_prefixes").alias("prefix"))
         .where(ipv4.is_cidr(prefix))
-        .select("network", "host", ipv4.cidr_address(prefix).alias("address"), *Subnet.of_cidr(prefix).columns())
+        .select(
+            "network",
+            "host",
+            ipv4.cidr_address(prefix).alias("address"),
+            *Subnet.of_cidr(prefix).columns(),
+        )
     )
     managed = hosts.select(
         "host", "hostname", "network", ipv4.to_number(F.col("hostname")).alias("address")
@@ -209,7 +220,12 @@ def locate_management(hosts: DataFrame, table: DataFrame) -> DataFrame:
     located = (
         with_enclosing(items, ["network"])
         .where(F.col("length") == PROBE_LENGTH)
-        .select("network", F.col("base").alias("address"), "is_held", _nearest_enclosing().text.alias("subnet"))
+        .select(
+            "network",
+            F.col("base").alias("address"),
+            "is_held",
+            _nearest_enclosing().text.alias("subnet"),
+        )
     )
     own = held.select("network", "host", "address", F.lit(True).alias("is_own")).distinct()
     status = (
@@ -232,7 +248,9 @@ def summaries(subnets: DataFrame, keys: Sequence[str]) -> DataFrame:
     whole size, and a full block is a summary unless the other half of its parent is full too.
     """
     subnet = Subnet.from_columns()
-    distinct = materialize(subnets.select(*keys, *Subnet.of_cidr(F.col("subnet")).columns()).distinct())
+    distinct = materialize(
+        subnets.select(*keys, *Subnet.of_cidr(F.col("subnet")).columns()).distinct()
+    )
     block = Subnet.around(subnet.base, F.col("block_length"))
     n_covered = F.sum(F.when(F.col("enclosing") == 0, subnet.size))
     full = (

@@ -82,7 +82,9 @@ def with_policies(table: DataFrame, policies: DataFrame) -> DataFrame:
     hash join. ``table`` may be a stream.
     """
     valid = policies.where(_policy_fault().isNull()).select(
-        "*", F.left("prefix", F.lit(1)).alias("_initial"), *Subnet.of_cidr(F.col("supernet")).columns("_policy_")
+        "*",
+        F.left("prefix", F.lit(1)).alias("_initial"),
+        *Subnet.of_cidr(F.col("supernet")).columns("_policy_"),
     )
     is_inside = Subnet.from_columns("_own_").within(Subnet.from_columns("_policy_"))
     initials = F.array_distinct(F.array(F.left("interface", F.lit(1)), F.lit("")))

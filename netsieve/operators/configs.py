@@ -90,7 +90,9 @@ def latest_uploads(files: DataFrame) -> DataFrame:
 def identify_devices(files: DataFrame) -> DataFrame:
     """Each device's current file, how it was named, and how many files claim the device."""
     text = F.col("text")
-    named_by = F.when(config_text.declared_hostname(text).isNull(), "file_name").otherwise("hostname")
+    named_by = F.when(
+        config_text.declared_hostname(text).isNull(), "file_name"
+    ).otherwise("hostname")
     facts = F.struct(
         "config_id",
         "snapshot",
@@ -102,7 +104,15 @@ def identify_devices(files: DataFrame) -> DataFrame:
         latest_uploads(files)
         .groupBy(DEVICE)
         .agg(F.max(facts).alias("it"), F.count("*").alias("n_files"))
-        .select(*DEVICE, "it.config_id", "it.snapshot", "it.file_name", "n_files", "it.n_lines", "it.named_by")
+        .select(
+            *DEVICE,
+            "it.config_id",
+            "it.snapshot",
+            "it.file_name",
+            "n_files",
+            "it.n_lines",
+            "it.named_by",
+        )
     )
 
 
@@ -129,7 +139,9 @@ def _comparison_sides(files: DataFrame) -> DataFrame:
             "network",
             F.col("snapshot").alias("newer"),
             F.col("before.snapshot").alias("previous_snapshot"),
-            F.explode(F.create_map(F.lit(True), this, F.lit(False), "before")).alias("is_newer", "it"),
+            F.explode(
+                F.create_map(F.lit(True), this, F.lit(False), "before")
+            ).alias("is_newer", "it"),
         )
         .select("*", "it.*")
         .drop("it")
@@ -145,7 +157,9 @@ def interface_changes(files: DataFrame) -> DataFrame:
         return F.coalesce(F.max_by("blocks", F.when(side, F.col("config_id"))), F.array())
 
     devices = (
-        with_host(join_lookup(files, _comparison_sides(files), ["network", "snapshot", "uploaded_at"]))
+        with_host(
+            join_lookup(files, _comparison_sides(files), ["network", "snapshot", "uploaded_at"])
+        )
         .withColumns({"snapshot": F.col("newer"), "blocks": interface_blocks(F.col("text"))})
         .groupBy(key)
         .agg(blocks_of(is_newer).alias("new"), blocks_of(~is_newer).alias("old"))
@@ -164,7 +178,10 @@ def interface_changes(files: DataFrame) -> DataFrame:
         .select(*key, is_newer, settings_of(F.col("block")))
         .withColumns(properties())
         .groupBy(*key, "interface")
-        .agg(F.max(F.when(is_newer, state)).alias("new"), F.max(F.when(~is_newer, state)).alias("old"))
+        .agg(
+            F.max(F.when(is_newer, state)).alias("new"),
+            F.max(F.when(~is_newer, state)).alias("old"),
+        )
         .where(~new.eqNullSafe(old))
         .select(
             *key,
@@ -201,7 +218,9 @@ def broken_references(files: DataFrame) -> DataFrame:
 
     def mentions(kind: str, pattern: str, is_use: bool) -> Column:
         names = F.array_join(config_text.all_matches(text, pattern), " ")
-        return F.struct(F.lit(kind).alias("kind"), F.lit(is_use).alias("is_use"), names.alias("names"))
+        return F.struct(
+            F.lit(kind).alias("kind"), F.lit(is_use).alias("is_use"), names.alias("names")
+        )
 
     found = F.array(
         *[mentions(kind, rf"\n{head}", False) for kind, head in _DEFINITIONS.items()],
@@ -238,10 +257,16 @@ def dead_static_routes(files: DataFrame) -> DataFrame:
     # Cutting a next hop to each length that its device uses turns containment into an equality.
     lengths = connected.select(*DEVICE, "length").distinct()
     words = F.split("route", " +")
-    problem = F.when(F.count("admin_up") == 0, "not_connected").when(~F.max("admin_up"), "shut_down")
+    problem = F.when(F.count("admin_up") == 0, "not_connected").when(
+        ~F.max("admin_up"), "shut_down"
+    )
     return (
         devices.select(*DEVICE, F.explode("routes").alias("route"))
-        .select(*DEVICE, ipv4.to_cidr(words[0], words[1]).alias("destination"), words[2].alias("next_hop"))
+        .select(
+            *DEVICE,
+            ipv4.to_cidr(words[0], words[1]).alias("destination"),
+            words[2].alias("next_hop"),
+        )
         .join(lengths, DEVICE, "left")
         .withColumn("base", Subnet.around(ipv4.to_number(F.col("next_hop")), F.col("length")).base)
         .join(connected, [*DEVICE, "base", "length"], "left")

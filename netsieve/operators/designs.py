@@ -58,7 +58,13 @@ def named_peers(designs: DataFrame) -> DataFrame:
         claims.withColumn("key", Subnet.from_columns().key)
         .join(attached, ["network", "peer", "key"], "left")
         .join(known, ["network", "peer"], "left")
-        .select("host", "pos", "peer", Subnet.from_columns().text.alias("subnet"), status.alias("status"))
+        .select(
+            "host",
+            "pos",
+            "peer",
+            Subnet.from_columns().text.alias("subnet"),
+            status.alias("status"),
+        )
     )
 
 
@@ -66,7 +72,9 @@ def unusable_key_chains(designs: DataFrame) -> DataFrame:
     """The interfaces whose key chain is 'undefined' on the device or has 'no_keys'."""
 
     def lacks_keys(chain: Column, pos: Column) -> Column:
-        usable = F.exists(chain["keys"], lambda key: key.keyid.isNotNull() & key.key_string.isNotNull())
+        usable = F.exists(
+            chain["keys"], lambda key: key.keyid.isNotNull() & key.key_string.isNotNull()
+        )
         return ~usable.eqNullSafe(True)
 
     def checked(interface: Column, chains: Column) -> Column:
@@ -81,7 +89,9 @@ def unusable_key_chains(designs: DataFrame) -> DataFrame:
         index_by(F.col("keychains"), lambda chain: chain["chainname"], lacks_keys),
         lambda chains: F.transform("interfaces", lambda interface: checked(interface, chains)),
     )
-    problem = F.when(F.isnull("col.lacks_keys"), "undefined").when(F.col("col.lacks_keys"), "no_keys")
+    problem = F.when(F.isnull("col.lacks_keys"), "undefined").when(
+        F.col("col.lacks_keys"), "no_keys"
+    )
     return (
         designs.select("host", F.posexplode(uses))
         .select("host", "pos", "col.name", "col.key_chain", problem.alias("problem"))
@@ -102,7 +112,13 @@ def key_problems(designs: DataFrame, weak_algorithms: Sequence[str]) -> DataFram
     marked = F.arrays_zip(F.col("chain.keys").alias("key"), repeats("keyid"), repeats("key_string"))
     keys = (
         designs.select("network", "host", F.posexplode("keychains").alias("chain_pos", "chain"))
-        .select("network", "host", "chain_pos", "chain.chainname", F.posexplode(marked).alias("key_pos", "it"))
+        .select(
+            "network",
+            "host",
+            "chain_pos",
+            "chain.chainname",
+            F.posexplode(marked).alias("key_pos", "it"),
+        )
         .where(F.isnotnull("it.key"))
         .select(
             "network",

@@ -134,14 +134,18 @@ def rollout_effects(designs: DataFrame, files: DataFrame, prefix: str, supernet:
 
 
 def _managed_lines(text: Column) -> Column:
-    """'HEAD\\nLINE' for each body line of the interface and OSPF blocks, and 'HEAD\\n' per block."""
+    """Each body line of the interface and OSPF blocks, and one empty line, below its head."""
 
     def keyed(block: Column) -> Column:
         is_interface = block.startswith("\ninterface")
-        head = F.when(is_interface, F.concat(F.lit("interface "), name_of(block))).otherwise(OSPF_HEAD)
+        head = F.when(
+            is_interface, F.concat(F.lit("interface "), name_of(block))
+        ).otherwise(OSPF_HEAD)
         body = config_text.all_matches(F.regexp_replace(block, "  +", " "), r"\n ([^\n]*+)")
         lines = F.array_append(body, "")
-        return let(head, lambda it: F.transform(lines, lambda line: F.concat_ws("\n", it, F.rtrim(line))))
+        return let(
+            head, lambda it: F.transform(lines, lambda line: F.concat_ws("\n", it, F.rtrim(line)))
+        )
 
     heads = f"(?:{INTERFACE_HEAD}|{config_text.words_pattern(OSPF_HEAD)})"
     return F.flatten(F.transform(config_text.blocks(text, heads), keyed))

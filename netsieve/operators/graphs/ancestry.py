@@ -46,7 +46,7 @@ def _search(group: str, parents: Parents) -> Iterator[tuple[str, str, list[int],
 
 
 def _search_by_joins(groups: DataFrame) -> DataFrame:
-    """Extend every best route by one parent, keep the best per ancestor, and repeat until stable."""
+    """Extend the routes by one parent and keep the best per ancestor, until nothing changes."""
     known = groups.select(F.col("group_name").alias("parent"))
     steps = materialize(
         groups.select(

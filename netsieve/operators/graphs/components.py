@@ -37,7 +37,9 @@ def numbered_graph(members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
 
     def numbered(name: str, parity: int) -> DataFrame:
         distinct = members.select(*keys, name).dropna().distinct()
-        return materialize(distinct.withColumn("vertex", F.monotonically_increasing_id() * 2 + parity))
+        return materialize(
+            distinct.withColumn("vertex", F.monotonically_increasing_id() * 2 + parity)
+        )
 
     hosts = numbered("host", 0)
     edges = members.join(hosts.withColumnRenamed("vertex", "a"), [*keys, "host"]).join(
@@ -64,10 +66,14 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
         contractions.append(materialize(_join_leaders(live, seed=len(contractions))))
         live = materialize(_contract(live, contractions[-1]))
 
-    forest = sizing.solve_in_one_task(live, in_task.merge_edges, "vertex long, root long, a long, b long")
+    forest = sizing.solve_in_one_task(
+        live, in_task.merge_edges, "vertex long, root long, a long, b long"
+    )
     for merges in reversed(contractions):
         later = forest.select(F.col("vertex").alias("root"), F.col("root").alias("final"))
-        resolved = merges.join(later, "root", "left").withColumn("root", F.coalesce("final", "root"))
+        resolved = merges.join(later, "root", "left").withColumn(
+            "root", F.coalesce("final", "root")
+        )
         forest = materialize(forest.unionByName(resolved.drop("final")))
     return forest
 

@@ -58,7 +58,9 @@ def _of(tree: DataFrame, role: str, *columns: str) -> DataFrame:
 def _split_pieces(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     hosts, edges = numbered_graph(members, keys)
     tree = materialize(_rooted_tree(spanning_forest(edges)))
-    arcs = materialize(_both_ways(edges).join(tree, "vertex").join(_of(tree, "other", "entry"), "other"))
+    arcs = materialize(
+        _both_ways(edges).join(tree, "vertex").join(_of(tree, "other", "entry"), "other")
+    )
     tree = materialize(_with_subtree_totals(tree, arcs))
 
     # A vertex stands for the edge to its parent. Two such edges lie on one cycle if another edge
@@ -69,7 +71,9 @@ def _split_pieces(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     on_one_cycle = materialize(across.union(upward.select("vertex", "parent")).toDF("a", "b"))
     tree = materialize(label(tree, spanning_forest(on_one_cycle), "block"))
 
-    roots = tree.where(F.isnull("parent")).select("component", F.col("n_hosts").alias("island_size"))
+    roots = tree.where(F.isnull("parent")).select(
+        "component", F.col("n_hosts").alias("island_size")
+    )
     pieces = (
         join_lookup(tree.dropna(subset="parent"), _of(tree, "parent", "block"), ["parent"])
         .where(F.col("block") != F.col("parent_block"))
@@ -101,7 +105,9 @@ def _rooted_tree(forest: DataFrame) -> DataFrame:
         .select("component", visits.alias("vertex", "source", "step"))
         .groupBy("component", "vertex")
         .agg(
-            F.when(~is_root, F.min_by("source", F.when(F.isnotnull("source"), step))).alias("parent"),
+            F.when(
+                ~is_root, F.min_by("source", F.when(F.isnotnull("source"), step))
+            ).alias("parent"),
             F.min(step).alias("entry"),
             F.max(step).alias("exit"),
         )
@@ -128,7 +134,11 @@ def _with_subtree_totals(tree: DataFrame, arcs: DataFrame) -> DataFrame:
     """
     n_levels = (tree.agg(F.max("exit")).first()[0] + 1).bit_length()
     level = F.explode(F.sequence(F.lit(0), F.lit(n_levels - 1))).alias("level")
-    totals = [F.sum("n_hosts").alias("n_hosts"), F.min("low").alias("low"), F.max("high").alias("high")]
+    totals = [
+        F.sum("n_hosts").alias("n_hosts"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+    ]
 
     def span(step: Column) -> Column:
         return F.call_function("shiftright", step, F.col("level"))
@@ -148,4 +158,8 @@ def _with_subtree_totals(tree: DataFrame, arcs: DataFrame) -> DataFrame:
         .withColumn("span", F.explode(odd_ends))
         .where(F.isnotnull("span"))
     )
-    return parts.join(materialize(spans), ["component", "level", "span"]).groupBy(tree.columns).agg(*totals)
+    return (
+        parts.join(materialize(spans), ["component", "level", "span"])
+        .groupBy(tree.columns)
+        .agg(*totals)
+    )

@@ -30,7 +30,9 @@ def least_costs(ports: DataFrame, roots: DataFrame, keys: Sequence[str]) -> Data
     """
     starts = roots.withColumnRenamed("root", "host")
     return sizing.solve_by_size(
-        ports.select(*keys, "host", "segment", "cost").unionByName(starts, allowMissingColumns=True),
+        ports.select(*keys, "host", "segment", "cost").unionByName(
+            starts, allowMissingColumns=True
+        ),
         keys,
         in_task.least_costs,
         lambda large: _by_joins(large, keys),
@@ -86,11 +88,13 @@ def _bypassable(arcs: DataFrame, roots: DataFrame, seed: int) -> DataFrame:
 
 
 def _bypass(arcs: DataFrame, gone: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The graph with shortcuts in place of the vertices that are ``gone``, and the arcs into those."""
+    """The graph with shortcuts around the vertices that are ``gone``, and the arcs into them."""
     inbound = materialize(arcs.join(gone.toDF("target"), "target", "left_semi"))
     kept = arcs.join(gone, "vertex", "left_anti").join(gone.toDF("target"), "target", "left_anti")
     first_legs = inbound.select(
-        F.col("vertex").alias("source"), F.col("target").alias("vertex"), F.col("step").alias("first")
+        F.col("vertex").alias("source"),
+        F.col("target").alias("vertex"),
+        F.col("step").alias("first"),
     )
     shortcuts = (
         arcs.join(first_legs, "vertex")
@@ -113,7 +117,9 @@ def _offers(arcs: DataFrame, reached: DataFrame) -> DataFrame:
 def _search_in_task(arcs: DataFrame, roots: DataFrame) -> DataFrame:
     starts = roots.select(F.lit(None).cast("long"), "vertex", "path.*")
     rows = arcs.select("vertex", "target", "step.*").union(starts)
-    found = sizing.solve_in_one_task(rows, in_task.shortest_paths, "vertex long, total long, hops long")
+    found = sizing.solve_in_one_task(
+        rows, in_task.shortest_paths, "vertex long, total long, hops long"
+    )
     return found.select("vertex", _path(F.col("total"), F.col("hops")).alias("path"))
 
 

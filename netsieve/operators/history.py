@@ -53,7 +53,7 @@ def episodes(readings: DataFrame, prefix: str, supernet: str) -> DataFrame:
 
 
 def config_changes(digests: DataFrame) -> DataFrame:
-    """Per device, its files, their distinct contents, and how often and when the content changed."""
+    """Per device, its files, their distinct contents, and how often and when those changed."""
     is_change = F.col("before") != F.col("digest")
     return (
         UPLOADS.previous(UPLOADS.prepare(digests), "before", F.col("digest"))

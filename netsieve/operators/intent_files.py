@@ -200,7 +200,9 @@ def combined_drift(files: DataFrame) -> DataFrame:
     sides = (
         decode(wanted)
         .withColumns({"is_combined": is_combined, "digests": digests})
-        .withColumn("section", F.explode(F.when(is_combined, F.lit(sections)).otherwise(F.array("section"))))
+        .withColumn(
+            "section", F.explode(F.when(is_combined, F.lit(sections)).otherwise(F.array("section")))
+        )
         .withColumn("digest", F.col("digests")[F.col("section")])
     )
     combined = F.max(F.when(F.col("is_combined"), F.col("digest")))

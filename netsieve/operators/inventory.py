@@ -141,7 +141,10 @@ def upsert_hosts(stored: DataFrame, entries: DataFrame) -> DataFrame:
         "old.network",
         *[pick(is_offered, name) for name in HOST_FIELDS],
         pick(~is_stored, "vars"),
-        F.when(~is_stored, "inserted").when(is_offered, "updated").otherwise("kept").alias("action"),
+        F.when(~is_stored, "inserted")
+        .when(is_offered, "updated")
+        .otherwise("kept")
+        .alias("action"),
         F.col("new.file_path").alias("source_file"),
     )
 
@@ -151,7 +154,12 @@ def conflicts(entries: DataFrame) -> DataFrame:
     named = [part for name in HOST_FIELDS for part in (F.lit(name), F.to_json(F.struct(name)))]
     return (
         entries.where(F.col("kind") == "host")
-        .select("name", "modified_at", "file_path", F.explode(F.create_map(named)).alias("field", "value"))
+        .select(
+            "name",
+            "modified_at",
+            "file_path",
+            F.explode(F.create_map(named)).alias("field", "value"),
+        )
         .groupBy(F.col("name").alias("host"), "field")
         .agg(
             F.count("*").alias("n_files"),
@@ -187,7 +195,10 @@ def effective_vars(hosts: DataFrame, groups: DataFrame) -> DataFrame:
     has_value = F.col("var_value").isNotNull()
     set_by = groups.select(F.col("group_name").alias("source_group"), variables).where(has_value)
     inherited = ancestry(groups).select(
-        "group_name", F.lit(False).alias("is_fallback"), F.col("ancestor").alias("source_group"), "turn"
+        "group_name",
+        F.lit(False).alias("is_fallback"),
+        F.col("ancestor").alias("source_group"),
+        "turn",
     )
     fallback = set_by.where(F.col("source_group") == DEFAULTS).withColumns(
         {"group_name": F.lit(DEFAULTS), "is_fallback": F.lit(True)}
@@ -196,7 +207,9 @@ def effective_vars(hosts: DataFrame, groups: DataFrame) -> DataFrame:
 
     searched = F.array_append(F.coalesce("group_names", F.array()), DEFAULTS)
     asks = hosts.select(
-        "host", length_of(F.col("group_names")).alias("n_groups"), F.posexplode(searched).alias("pos", "group_name")
+        "host",
+        length_of(F.col("group_names")).alias("n_groups"),
+        F.posexplode(searched).alias("pos", "group_name"),
     ).withColumn("is_fallback", F.col("pos") == F.col("n_groups"))
     own = hosts.select("host", F.lit(-1).alias("pos"), variables).where(has_value)
     first = F.min_by(F.struct("var_value", "source_group"), F.struct("pos", "turn"))

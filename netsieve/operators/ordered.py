@@ -47,7 +47,9 @@ class Ordering:
             return rows.repartition(tasks, *self.keys).distinct()
         hot = materialize(sizes.where(F.col("_work") > too_large).drop("_work"))
         sliced = self._sliced(skew.join_lookup(rows, hot, self.keys, "left_semi"), tasks)
-        whole = skew.join_lookup(rows, hot, self.keys, "left_anti").withColumn(SLICE, F.lit(_UNSLICED))
+        whole = skew.join_lookup(rows, hot, self.keys, "left_anti").withColumn(
+            SLICE, F.lit(_UNSLICED)
+        )
         return whole.unionByName(sliced).repartition(tasks, *self.keys, SLICE).distinct()
 
     def _sliced(self, rows: DataFrame, n_slices: int) -> DataFrame:

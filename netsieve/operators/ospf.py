@@ -143,7 +143,9 @@ def dangling_references(designs: DataFrame) -> DataFrame:
             lambda interface: key(interface[field]),
             lambda interface, pos: interface["enabled"].eqNullSafe(False),
         )
-        return let(disabled, lambda index: F.transform(targets, lambda it, pos: checked(it, pos, index)))
+        return let(
+            disabled, lambda index: F.transform(targets, lambda it, pos: checked(it, pos, index))
+        )
 
     lists = F.array(
         references("no_passive", "ospf.no_passives.name", "name", without_spaces),
@@ -174,7 +176,8 @@ def area_pieces(ports: DataFrame) -> DataFrame:
     """The connected pieces of each area, and whether they touch the backbone."""
     area = ["network", "area"]
     members = materialize(
-        ports.select(*area, "host", F.when(~F.col("passive"), F.col("subnet")).alias("segment")).distinct()
+        ports.select(*area, "host", F.when(~F.col("passive"), F.col("subnet")).alias("segment"))
+        .distinct()
     )
     backbone = members.where(F.col("area") == BACKBONE).select("host", F.lit(True).alias("borders"))
     pieces = materialize(
@@ -184,7 +187,9 @@ def area_pieces(ports: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_hosts"), (F.count("borders") > 0).alias("on_backbone"))
     )
     counts = pieces.groupBy(area).agg(F.count("*").alias("n_pieces"))
-    return join_lookup(pieces, counts, area).select(*area, "piece", "n_hosts", "n_pieces", "on_backbone")
+    return join_lookup(pieces, counts, area).select(
+        *area, "piece", "n_hosts", "n_pieces", "on_backbone"
+    )
 
 
 def path_costs(designs: DataFrame) -> DataFrame:
@@ -195,9 +200,13 @@ def path_costs(designs: DataFrame) -> DataFrame:
     ports = materialize(
         effective_interfaces(designs)
         .where(~F.col("passive"))
-        .select("network", "host", "area", F.concat_ws(" ", "area", "subnet").alias("segment"), "cost")
+        .select(
+            "network", "host", "area", F.concat_ws(" ", "area", "subnet").alias("segment"), "cost"
+        )
+    )
+    roots = (
+        ports.where(F.col("area") == BACKBONE).groupBy("network").agg(F.min("host").alias("root"))
     )
-    roots = ports.where(F.col("area") == BACKBONE).groupBy("network").agg(F.min("host").alias("root"))
     reached = least_costs(ports.drop("area"), roots, ["network"])
     return (
         join_lookup(designs.select("network", "host"), roots, ["network"], "left")

@@ -161,9 +161,9 @@ def flatten_rules(schemas: DataFrame) -> DataFrame:
         entries = F.map_entries(mapping)
         return F.transform(entries, lambda it: node(F.concat(prefix, it["key"]), it["value"]))
 
-    below = F.when(value_type == "dict", fields(json_text.as_mapping(nested), F.concat(path, F.lit(".")))).when(
-        value_type == "list", F.array(node(F.concat(path, F.lit("[]")), nested))
-    )
+    named = fields(json_text.as_mapping(nested), F.concat(path, F.lit(".")))
+    element = F.array(node(F.concat(path, F.lit("[]")), nested))
+    below = F.when(value_type == "dict", named).when(value_type == "list", element)
     with_children = F.array_append(
         F.coalesce(F.when(F.col("_new"), below), F.array()), node(path, rule, is_closed=False)
     )

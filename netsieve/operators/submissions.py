@@ -11,7 +11,9 @@ from netsieve.operators.rules import RuleBook
 from netsieve.operators.skew import latest
 from netsieve.sources.tables import SECTION_TYPES
 
-REVISIONS = Ordering(keys=["host", "section"], order=["submitted_at", "submission_id"], row_weight=10)
+REVISIONS = Ordering(
+    keys=["host", "section"], order=["submitted_at", "submission_id"], row_weight=10
+)
 
 
 def current_verdicts(verdicts: DataFrame) -> DataFrame:
@@ -140,6 +142,9 @@ def revision_changes(submissions: DataFrame) -> DataFrame:
         .where(F.col("side").isNotNull())
         .groupBy(*pair, "path")
         .agg(
-            F.when(~in_older, "added").when(~in_newer, "removed").otherwise("changed").alias("change")
+            F.when(~in_older, "added")
+            .when(~in_newer, "removed")
+            .otherwise("changed")
+            .alias("change")
         )
     )

@@ -24,7 +24,10 @@ def memberships(table: DataFrame) -> DataFrame:
     subnet = Subnet.from_columns()
     segment = F.when(F.col("is_up") & (subnet.length < 32), subnet.text)
     parsed = table.select(
-        "network", "host", interfaces.is_up().alias("is_up"), *Subnet.parse(F.col("primary_network")).columns()
+        "network",
+        "host",
+        interfaces.is_up().alias("is_up"),
+        *Subnet.parse(F.col("primary_network")).columns(),
     )
     return materialize(parsed.select("network", "host", segment.alias("segment")).distinct())
 
@@ -68,9 +71,15 @@ def islands(members: DataFrame) -> DataFrame:
     placed = materialize(components.islands(members, ["network"]))
     sizes = placed.groupBy("network", "island").agg(F.count("*").alias("island_size"))
     largest = F.min_by("island", F.struct(-F.col("island_size"), "island"))
-    ranked = skew.join_lookup(sizes, sizes.groupBy("network").agg(largest.alias("main")), ["network"])
+    ranked = skew.join_lookup(
+        sizes, sizes.groupBy("network").agg(largest.alias("main")), ["network"]
+    )
     return skew.join_lookup(placed, ranked, ["network", "island"]).select(
-        "network", "host", "island", "island_size", (F.col("island") == F.col("main")).alias("is_main")
+        "network",
+        "host",
+        "island",
+        "island_size",
+        (F.col("island") == F.col("main")).alias("is_main"),
     )
 
 

@@ -57,10 +57,14 @@ def _opener(carried: list[str]) -> Callable[[DataFrame], DataFrame]:
     entries, items = F.col("_entries"), F.col("_items")
 
     def family(kind: str, keys: Column, values: Column) -> Column:
-        shape = F.array(F.struct(F.lit(kind).alias("kind"), F.size(values).alias("size"), keys.alias("keys")))
+        shape = F.array(
+            F.struct(F.lit(kind).alias("kind"), F.size(values).alias("size"), keys.alias("keys"))
+        )
         keys_after_shape = F.coalesce(F.array_prepend(keys, None), F.array())
         return F.arrays_zip(
-            keys_after_shape.alias("key"), F.array_prepend(values, None).alias("value"), shape.alias("shape")
+            keys_after_shape.alias("key"),
+            F.array_prepend(values, None).alias("value"),
+            shape.alias("shape"),
         )
 
     def extended(name: str, key_step: str, item_step: Column) -> Column:

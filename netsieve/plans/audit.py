@@ -64,7 +64,9 @@ def audit_policies(spark: SparkSession, source: Source, out_dir: str | None = No
     fleet, results = Fleet(spark, source), Results(spark, out_dir)
     results.table("invalid_policies").replace(audit.invalid_policies(fleet.policies))
     state = audit.current_state(fleet.readings, *audit.POLICY_PROPERTIES)
-    offenders = audit.policy_offenders(state, fleet.policies).select("policy_id", *INTERFACE, *_OFFENCE)
+    offenders = audit.policy_offenders(state, fleet.policies).select(
+        "policy_id", *INTERFACE, *_OFFENCE
+    )
     stored = results.table("policy_offenders").replace(offenders, ["policy_id"])
     # A partition named by the empty string reads back as null.
     return stored.fillna("", "policy_id")
@@ -147,7 +149,9 @@ def interface_history(spark: SparkSession, source: Source, out_dir: str | None =
     """
     results = Results(spark, out_dir)
     log, versions = results.table("settings_log"), results.table("interface_history", INTERFACE)
-    batch = Fleet(spark, source).readings.select(*INTERFACE, *audit.READING_ORDER, *history.SETTINGS)
+    batch = Fleet(spark, source).readings.select(
+        *INTERFACE, *audit.READING_ORDER, *history.SETTINGS
+    )
     if log.exists():
         logged = log.read().select("reading_id").distinct()
         log.append(join_lookup(batch, logged, ["reading_id"], "left_anti"))

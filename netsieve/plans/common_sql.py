@@ -26,7 +26,10 @@ _PRIVATE = [
 
 def number(text: str) -> str:
     """An address as a number, else null."""
-    octets = [f"TRY_CAST(split_part({text}, '.', {4 - n}) AS UTINYINT)::BIGINT * {256**n}" for n in range(4)]
+    octets = [
+        f"TRY_CAST(split_part({text}, '.', {4 - n}) AS UTINYINT)::BIGINT * {256**n}"
+        for n in range(4)
+    ]
     return f"(CASE WHEN regexp_full_match({text}, '{_ADDRESS}') THEN {' + '.join(octets)} END)"
 
 
@@ -178,7 +181,8 @@ def configured_interfaces(name: str, lines: str, key: str) -> str:
 
     return f"""{name} AS (
         SELECT {key}, interface, admin_up AS active, admin_up,
-            list_filter([primary_address], lambda it: it IS NOT NULL) || secondaries AS all_prefixes,
+            list_filter([primary_address], lambda it: it IS NOT NULL) || secondaries
+                AS all_prefixes,
             coalesce(kbits * 1e3, speed) AS bandwidth, description, mtu, primary_address,
             {cidr("base", "length")} AS primary_network, speed, base, length
         FROM (
@@ -193,7 +197,8 @@ def configured_interfaces(name: str, lines: str, key: str) -> str:
                         FILTER (words IN (['shutdown'], ['no', 'shutdown'])), true) AS admin_up,
                     arg_max(prefix, pos) FILTER (len(words) = 4) AS primary_address,
                     coalesce(list(prefix ORDER BY pos)
-                        FILTER (prefix IS NOT NULL AND words[5:] = ['secondary']), []) AS secondaries,
+                        FILTER (prefix IS NOT NULL AND words[5:] = ['secondary']), [])
+                        AS secondaries,
                     arg_max(trim(ltrim(line, ' ')[12:], ' '), pos)
                         FILTER (words[1] = 'description' AND len(words) > 1) AS description,
                     coalesce({setting("mtu")}, 1500) AS mtu,

@@ -99,7 +99,8 @@ judged AS (
     FROM chain_keys
 )
 SELECT * FROM (
-    SELECT host, chain_pos, key_pos, unnest(problems) AS problem, chainname, entry.keyid FROM judged)
+    SELECT host, chain_pos, key_pos, unnest(problems) AS problem, chainname, entry.keyid
+    FROM judged)
 WHERE problem IS NOT NULL
 """
 

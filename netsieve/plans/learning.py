@@ -27,7 +27,10 @@ def role_classifier(spark: SparkSession, source: Source, out_dir: str | None = N
     hosts = materialize(labels.join(roles.design_features(fleet.designs), "host"))
     training = hosts.where(F.col("split") == "train")
     if training.isEmpty():
-        unknown = {"predicted_role": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        unknown = {
+            "predicted_role": F.lit(None).cast("string"),
+            "confidence": F.lit(None).cast("double"),
+        }
         return hosts.drop("counts").withColumns(unknown)
 
     model = roles.train(training)

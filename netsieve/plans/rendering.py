@@ -70,7 +70,9 @@ def build_fleet_configs(
     blocked = findings.groupBy("host").agg(F.count("*").alias("n_findings"))
 
     cleared = fleet.hosts.join(blocked, "host", "left_anti")
-    declared = docs.join(intent_files.declared_sections(cleared), intent_files.CHECK_KEY, "left_semi")
+    declared = docs.join(
+        intent_files.declared_sections(cleared), intent_files.CHECK_KEY, "left_semi"
+    )
     designs = cleared.select("host").join(submissions.assemble(declared), "host", "left")
     rendered = results.table("deployable_configs").replace(_configs(fleet, designs, blocks))
     return rendered.unionByName(blocked, allowMissingColumns=True).select(

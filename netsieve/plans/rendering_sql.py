@@ -12,7 +12,8 @@ from netsieve.plans.common_sql import (
 )
 from netsieve.plans.inventory_sql import EFFECTIVE_VARS
 
-_INTERFACE_LINES = """flatten(list_transform(interfaces, lambda it: CASE WHEN it.name IS NOT NULL THEN [
+_INTERFACE_LINES = """flatten(list_transform(interfaces,
+    lambda it: CASE WHEN it.name IS NOT NULL THEN [
     'interface ' || it.name, ' description ' || it.description,
     ' ip address ' || it.ipv4 || ' ' || it.mask, ' mtu ' || it.mtu,
     CASE it.enabled WHEN true THEN ' no shutdown' WHEN false THEN ' shutdown' END,
@@ -26,7 +27,8 @@ _OSPF_LINES = """CASE WHEN ospf IS NOT NULL THEN list_concat(
         ' router-id ' || ospf.rid, ' ispf', ' maximum-paths 16', ' passive-interface default',
         CASE WHEN ospf.ttl_sec_all THEN ' ttl-security all-interfaces' END],
     list_transform(ospf.no_passives, lambda it: ' no passive-interface ' || it.name),
-    list_transform(ospf.nets, lambda it: ' network ' || it.ip || ' 0.0.0.0 area ' || it.area)) END"""
+    list_transform(ospf.nets, lambda it: ' network ' || it.ip || ' 0.0.0.0 area ' || it.area)
+) END"""
 
 _KEYCHAIN_LINES = """CASE WHEN keychains IS NOT NULL THEN list_concat(['!'], flatten(
     list_transform(keychains, lambda it: CASE WHEN it.chainname IS NOT NULL THEN list_concat(

@@ -114,7 +114,9 @@ def approx_config_sizes(
     """
     fleet = Fleet(spark, source)
     size = F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("size")
-    sizes = inventory.with_role(configs.with_host(fleet.config_files).select("host", size), fleet.hosts)
+    sizes = inventory.with_role(
+        configs.with_host(fleet.config_files).select("host", size), fleet.hosts
+    )
     estimates = F.percentile_approx("size", [pct / 100 for pct in percentiles], accuracy=10_000)
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), estimates)
     return (

@@ -52,7 +52,8 @@ SNAPSHOT_DIFF = f"""
 WITH {CONFIGURED_INTERFACES},
 steps AS (
     SELECT network, snapshot,
-        lag(snapshot) OVER (PARTITION BY network ORDER BY uploaded_at, snapshot) AS previous_snapshot
+        lag(snapshot) OVER (PARTITION BY network ORDER BY uploaded_at, snapshot)
+            AS previous_snapshot
     FROM (SELECT DISTINCT network, snapshot, uploaded_at FROM stored)
     QUALIFY previous_snapshot IS NOT NULL
 ),

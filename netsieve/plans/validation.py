@@ -83,7 +83,9 @@ def schema_change_impact(
 ) -> DataFrame:
     """Try a proposed revision of the rules, and show which checks it would break or fix."""
     fleet = Fleet(spark, source)
-    proposal = fleet.table("schema_files").where(F.col("file_path").startswith(f"schema/{revision}/"))
+    proposal = fleet.table("schema_files").where(
+        F.col("file_path").startswith(f"schema/{revision}/")
+    )
     in_force = fleet.rule_book()
     proposed = in_force.revised(
         rules.revision_rule_book(materialize(rules.decode_schema_files(proposal)))

@@ -29,11 +29,35 @@ MASKS = ["255.255.255.252"] * 4 + [
     *["255.255.255.255", "255.255.255.254", "255.255.255.248", "255.255.255.0", "255.255.128.0"],
     *["255.255.0.0", "128.0.0.0", "0.0.0.0", "0.0.0.255", "255.0.255.0", "24"],
 ]
-AREAS = ["0", "0", "0.0.0.0", "0.0.0.0", "1", "0.0.0.1", "4294967295", "4294967296", "-1", " 1", "x"]
+AREAS = [
+    "0",
+    "0",
+    "0.0.0.0",
+    "0.0.0.0",
+    "1",
+    "0.0.0.1",
+    "4294967295",
+    "4294967296",
+    "-1",
+    " 1",
+    "x",
+]
 TEXTS = ["uplink", " padded  ", "", " ", "x", "🙂🙂", "y" * 40, "z" * 41, 'a "b", c\\', "1.5]"]
 SCALARS = [
     *[None, True, False, 0, -1, 999, 1000, 9000, 9001, 2**32, 2**63, -(10**45), 10**45, 1500.0],
-    *[1.5, 1e20, "1500", "true", "10.0.0.1", "MD5", " md5", [], {}, [1, [2]], {"name": {"a": None}}],
+    *[
+        1.5,
+        1e20,
+        "1500",
+        "true",
+        "10.0.0.1",
+        "MD5",
+        " md5",
+        [],
+        {},
+        [1, [2]],
+        {"name": {"a": None}},
+    ],
 ]
 CONFIG_HEADS = [
     *[f"interface {name}" for name in NAMES],
@@ -55,14 +79,29 @@ CONFIG_BODY = [
     *["ip ospf authentication key-chain kc", "key-string made-up", "ip ssh version 2"],
 ]
 BROKEN_YAML = [
-    *[None, "", "\n", "# only a note\n", "- a\n", "a: [1, 2\n", "a: 1\n---\nb: 2\n", "a: *nowhere\n"],
+    *[
+        None,
+        "",
+        "\n",
+        "# only a note\n",
+        "- a\n",
+        "a: [1, 2\n",
+        "a: 1\n---\nb: 2\n",
+        "a: *nowhere\n",
+    ],
     *["---\nospf:\n  rid: 1\n  rid: 2\nospf: 3\n", "\n# note \n\t\nospf: {rid: 0x5dc}\t", "--- {}"],
     *["---\r\nospf:\r\n  rid: 01500 \r\n  ttl_sec_all: yes\r\n", f"---\nospf: {'é' * 75}\n"],
-    "---\ninterfaces:\n- &it {enabled: True, mtu: 0o2734, name: 1:30, description: 2024-11-05}\n- *it\n",
+    "interfaces:\n- &it {enabled: True, mtu: 0o2734, name: 1:30, description: 2024-11-05}\n- *it\n",
 ]
 BROKEN_JSON = [
     *[None, "", "null", "[]", "{}", " {} ", '{"ospf":{}} x', '{"ospf":{}}]', '{"ospf":{}},{}'],
-    *['{"ospf":1,"ospf":2}', "{'ospf':{}}", '{"ospf":{"rid":01}}', '{"ospf":{"rid":NaN}}', '{"a":"'],
+    *[
+        '{"ospf":1,"ospf":2}',
+        "{'ospf':{}}",
+        '{"ospf":{"rid":01}}',
+        '{"ospf":{"rid":NaN}}',
+        '{"a":"',
+    ],
     *['{"ospf.rid":1,"ospf":{"rid":15e2,"nets[]":{}}}', '{"\\u006fspf" : {"rid": 1.0 }, "": -0}'],
     '{"deep":' + "[" * 23 + "1" + "]" * 23 + "}",
 ]
@@ -87,7 +126,9 @@ class OddFleet:
         return self.pick(ADDRESSES * 4 + BAD_ADDRESSES, nulls)
 
     def cidr(self):
-        lengths = ["30"] * 12 + ["32", "32", "31", "29", "29", "24", "17", "16", "15", "0", "33", "08"]
+        lengths = (
+            ["30"] * 12 + ["32", "32", "31", "29", "29", "24", "17", "16", "15", "0", "33", "08"]
+        )
         return self.pick([f"{self.address(0)}/{self.pick(lengths)}"] * 20 + ["10.0.0.0", None])
 
     def time(self):
@@ -96,7 +137,9 @@ class OddFleet:
 
     def variables(self):
         names = self.random.sample(["domain", "ntp", "tier", "Tier"], self.pick([0, 1, 2]))
-        return self.pick([{name: self.pick(["a.test", "b.test", "c", ""], 0.2) for name in names}], 0.1)
+        return self.pick(
+            [{name: self.pick(["a.test", "b.test", "c", ""], 0.2) for name in names}], 0.1
+        )
 
     def design(self, nulls: float) -> dict:
         def pick(options):
@@ -151,7 +194,9 @@ class OddFleet:
             return [self.mutated(item, rate) for item in value]
         if not isinstance(value, dict):
             return value
-        renamed = {key.upper() if self.random.random() < rate else key: it for key, it in value.items()}
+        renamed = {
+            key.upper() if self.random.random() < rate else key: it for key, it in value.items()
+        }
         return {key: self.mutated(item, rate) for key, item in renamed.items()}
 
     def document(self, section: str) -> dict:
@@ -159,7 +204,10 @@ class OddFleet:
             "interfaces": [{"name": "Loopback 0", "ipv4": 7, "enabled": True, "ospf_config": {}}],
             "ospf": {"rid": self.pick([0, "10.0.0.1"]), "ref_band": 1500, "nets": []},
             "keychains": [
-                {"chainname": "kc", "keys": [{"keyid": 2**63, "key_string": "made-up", "crypto_algorithm": "MD5"}]}
+                {
+                    "chainname": "kc",
+                    "keys": [{"keyid": 2**63, "key_string": "made-up", "crypto_algorithm": "MD5"}],
+                }
             ],
         }
         return self.pick(
@@ -169,12 +217,17 @@ class OddFleet:
         )
 
     def yaml_text(self, tree) -> str | None:
-        options = {"default_flow_style": self.pick([False, None]), "sort_keys": self.pick([True, False])}
+        options = {
+            "default_flow_style": self.pick([False, None]),
+            "sort_keys": self.pick([True, False]),
+        }
         text = yaml.safe_dump(tree, allow_unicode=True, explicit_start=True, **options)
         return self.pick([text] * 6 + [self.pick(BROKEN_YAML)])
 
     def config_text(self, host: str) -> str | None:
-        lines = self.pick([[f"hostname {host}"]] * 5 + [[], [" access-class 9", f"hostname  {host.upper()} "]])[:]
+        lines = self.pick(
+            [[f"hostname {host}"]] * 5 + [[], [" access-class 9", f"hostname  {host.upper()} "]]
+        )[:]
         for _ in range(self.random.randint(0, 16)):
             lines.append(self.pick(CONFIG_HEADS))
             for _ in range(self.random.randint(0, 6)):
@@ -185,9 +238,22 @@ class OddFleet:
         return self.pick([ending.join(lines) + self.pick(["", ending])] * 15 + ["", None])
 
     def inventory_entry(self) -> dict:
-        data = {"site": "x", "role": "core", "type": "router", "domain": "d.test", "conf_sections": SECTIONS[:]}
-        entry = {"hostname": self.address(), "port": 22, "username": "demo-user", "password": "made-up"}
-        return self.mutated({**entry, "platform": "ios", "groups": ["lab", "lab"], "data": data}, 0.15)
+        data = {
+            "site": "x",
+            "role": "core",
+            "type": "router",
+            "domain": "d.test",
+            "conf_sections": SECTIONS[:],
+        }
+        entry = {
+            "hostname": self.address(),
+            "port": 22,
+            "username": "demo-user",
+            "password": "made-up",
+        }
+        return self.mutated(
+            {**entry, "platform": "ios", "groups": ["lab", "lab"], "data": data}, 0.15
+        )
 
     def inventory_tables(self) -> dict[str, list[dict]]:
         hosts = [
@@ -198,7 +264,9 @@ class OddFleet:
                 "hostname": self.address(),
                 "port": self.pick([22], 0.3),
                 "group_names": self.some(lambda: self.pick([*GROUPS, "gone"]), 3, 0.1),
-                "conf_sections": self.some(lambda: self.pick([*SECTIONS * 3, "bgp", "OSPF"]), 6, 0.1),
+                "conf_sections": self.some(
+                    lambda: self.pick([*SECTIONS * 3, "bgp", "OSPF"]), 6, 0.1
+                ),
                 "site": self.pick(["one", " One ", "two", ""], 0.2),
                 "device_role": self.pick(["core", "edge", "unknown"], 0.2),
                 "vars": self.variables(),
@@ -216,10 +284,16 @@ class OddFleet:
         files = []
         for number in range(20):
             kind = self.pick(["hosts", "hosts", "hosts", "groups", "defaults", "other-hosts"])
-            named = {self.pick([*HOSTS, "new-1", "new-2", 12]): self.inventory_entry() for _ in range(5)}
+            named = {
+                self.pick([*HOSTS, "new-1", "new-2", 12]): self.inventory_entry() for _ in range(5)
+            }
             tree = self.inventory_entry() if kind == "defaults" else named
             files.append(
-                {"file_path": f"inv/{number}/{kind}.yaml", "modified_at": self.time(), "text": self.yaml_text(tree)}
+                {
+                    "file_path": f"inv/{number}/{kind}.yaml",
+                    "modified_at": self.time(),
+                    "text": self.yaml_text(tree),
+                }
             )
         return {"inventory_hosts": hosts, "inventory_groups": groups, "inventory_files": files}
 
@@ -238,30 +312,59 @@ class OddFleet:
 
     def section_docs(self) -> list[dict]:
         drawn = [self.pick(SECTIONS) for _ in range(150)]
-        docs = [(section, json.dumps(self.document(section), indent=self.pick([None, 1]))) for section in drawn]
+        docs = [
+            (section, json.dumps(self.document(section), indent=self.pick([None, 1])))
+            for section in drawn
+        ]
         docs += [("ospf", text) for text in BROKEN_JSON] + [("bgp", '{"bgp":[1]}'), ("OSPF", "{")]
         rows = [
-            {"submission_id": n, "host": self.pick(HOSTS[-12:]), "section": section, "submitted_at": self.time(), "doc": doc}
+            {
+                "submission_id": n,
+                "host": self.pick(HOSTS[-12:]),
+                "section": section,
+                "submitted_at": self.time(),
+                "doc": doc,
+            }
             for n, (section, doc) in enumerate(docs)
         ]
         return rows + self.random.choices(rows, k=30)
 
     def config_files(self) -> list[dict]:
         rows, texts = [], {}
-        for snapshot, day in [("old", 0), ("a/b", 1), ("old", 2), ("tie", 3), ("new", 3), ("a/b", 0)]:
+        for snapshot, day in [
+            ("old", 0),
+            ("a/b", 1),
+            ("old", 2),
+            ("tie", 3),
+            ("new", 3),
+            ("a/b", 0),
+        ]:
             for host in self.random.sample(HOSTS, 20):
                 if host not in texts or self.pick([True, False]):
                     texts[host] = self.config_text(host)
                 text = texts[host] and texts[host] + self.pick(["", "\n! saved  \n", "\n mtu 1400"])
-                upload = {"network": self.network[host], "snapshot": snapshot, "uploaded_at": at(days=day)}
-                rows.append({**upload, "file_name": host + self.pick([".conf", ".old.cfg", ""]), "text": text})
+                upload = {
+                    "network": self.network[host],
+                    "snapshot": snapshot,
+                    "uploaded_at": at(days=day),
+                }
+                rows.append(
+                    {
+                        **upload,
+                        "file_name": host + self.pick([".conf", ".old.cfg", ""]),
+                        "text": text,
+                    }
+                )
         self.random.shuffle(rows)
         return [{"config_id": number, **row} for number, row in enumerate(rows)]
 
     def readings(self) -> list[dict]:
         rows = []
         for number in range(700):
-            host, name = self.pick([(self.pick(HOSTS), self.pick(NAMES[:9]))] * 2 + [("hub", self.pick(NAMES[:1] * 9 + NAMES))])
+            host, name = self.pick(
+                [(self.pick(HOSTS), self.pick(NAMES[:9]))] * 2
+                + [("hub", self.pick(NAMES[:1] * 9 + NAMES))]
+            )
             polled_at, prefix = self.time(), self.cidr()
             rows.append(
                 {
@@ -285,7 +388,11 @@ class OddFleet:
 
     def tables(self, field_rules, allowed_values, schema_files) -> dict[str, list[dict]]:
         policies = [
-            {"policy_id": name, "prefix": self.pick(["", "Loop", "Gig", "G_g%", "T"], 0.1), "supernet": supernet}
+            {
+                "policy_id": name,
+                "prefix": self.pick(["", "Loop", "Gig", "G_g%", "T"], 0.1),
+                "supernet": supernet,
+            }
             for name, supernet in {
                 "": "10.0.0.0/29",
                 "007": "172.16.0.0/16",
@@ -305,13 +412,18 @@ class OddFleet:
         """
         odd_schemas = [
             {"file_path": "schema/odd/my_section_schema.yml", "text": odd_schema},
-            {"file_path": "schema/odd/vocabularies.yml", "text": "a: [x, X, x, 1, [y], null]\nb: z"},
+            {
+                "file_path": "schema/odd/vocabularies.yml",
+                "text": "a: [x, X, x, 1, [y], null]\nb: z",
+            },
         ]
         tables = {
             **self.inventory_tables(),
             "intent_files": self.intent_files(),
             "section_docs": self.section_docs(),
-            "device_intent": [{"host": it, "network": self.network[it], **self.design(0.08)} for it in HOSTS[:-1]],
+            "device_intent": [
+                {"host": it, "network": self.network[it], **self.design(0.08)} for it in HOSTS[:-1]
+            ],
             "field_rules": field_rules,
             "allowed_values": allowed_values * 2,
             "schema_files": schema_files + odd_schemas,

@@ -8,12 +8,17 @@ from collections import Counter, defaultdict
 import yaml
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
+from netsieve.operators.inventory import HOST_FIELDS
 from netsieve.sources.tables import SECTION_TYPES
 from tests.support.tables import read_rows
 
 KINDS = {str: "string", int: "integer", float: "float", bool: "boolean", list: "list", dict: "dict"}
-LIMITS = {"min_value": "min", "max_value": "max", "min_length": "minlength", "max_length": "maxlength"}
-HOST_FIELDS = "hostname port platform group_names conf_sections site device_role device_type".split()
+LIMITS = {
+    "min_value": "min",
+    "max_value": "max",
+    "min_length": "minlength",
+    "max_length": "maxlength",
+}
 
 
 def kind_of(value) -> str:
@@ -179,7 +184,9 @@ def check_section(folder: str, section: str = "interfaces"):
     found = checks(folder)
     order = sorted((row["host_pos"], row["host"]) for row in read_rows(folder, "inventory_hosts"))
     for pos, host in enumerate((host for _, host in order if (host, section) in found), 1):
-        errors = sorted(f"{path}: {text}" if path else text for path, _, text in found[host, section])
+        errors = sorted(
+            f"{path}: {text}" if path else text for path, _, text in found[host, section]
+        )
         yield host, pos, not errors, errors, "FAILED" if errors else "PASSED"
 
 
@@ -343,12 +350,20 @@ def inventory_scan(folder: str):
                 kind, tree = "error", {None: None}
             entries = {"defaults": tree} if kind == "defaults" else tree
             for pos, (name, entry) in enumerate(entries.items()):
-                yield {"file_path": path, "pos": pos, "kind": kind, "name": name, **_entry_fields(entry)}
+                yield {
+                    "file_path": path,
+                    "pos": pos,
+                    "kind": kind,
+                    "name": name,
+                    **_entry_fields(entry),
+                }
 
 
 def inventory_upsert(folder: str):
     times = {row["file_path"]: row["modified_at"] for row in read_rows(folder, "inventory_files")}
-    entries = sorted(inventory_scan(folder), key=lambda it: (times[it["file_path"]], it["file_path"]))
+    entries = sorted(
+        inventory_scan(folder), key=lambda it: (times[it["file_path"]], it["file_path"])
+    )
     offered = {entry["name"]: entry for entry in entries if entry["kind"] == "host"}
     stored = {row["host"]: row for row in read_rows(folder, "inventory_hosts")}
     for host, row in (stored | offered).items():
@@ -408,10 +423,19 @@ def stream_validate_submissions(folder: str):
 
 def host_verdicts(folder: str):
     ruled = [row for row in _submissions(folder) if row["findings"] is not None]
-    valid = {(row["host"], row["section"]): row["submission_id"] for row in ruled if not row["findings"]}
+    valid = {
+        (row["host"], row["section"]): row["submission_id"] for row in ruled if not row["findings"]
+    }
     for key, row in {(row["host"], row["section"]): row for row in ruled}.items():
         found = row["findings"]
-        yield *key, row["submission_id"], not found, "FAILED" if found else "PASSED", found, valid.get(key)
+        yield (
+            *key,
+            row["submission_id"],
+            not found,
+            "FAILED" if found else "PASSED",
+            found,
+            valid.get(key),
+        )
 
 
 def typed(value, data_type: DataType):
@@ -486,7 +510,11 @@ def revision_diff(folder: str):
         if row["tree"] is None:
             continue
         key = row["host"], row["section"]
-        new = {path: canonical(it) for it, path, _ in all_values(row["tree"]) if not _children(it, "", "")}
+        new = {
+            path: canonical(it)
+            for it, path, _ in all_values(row["tree"])
+            if not _children(it, "", "")
+        }
         previous_id, old = previous.get(key, (None, new))
         for path in {path for path, _ in old.items() ^ new.items()}:
             change = "added" if path not in old else "removed" if path not in new else "changed"

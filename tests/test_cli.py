@@ -54,7 +54,9 @@ def run(spark, tmp_path):
     def with_intent(job: str, west: str, east: str, *options: str) -> int:
         intent = {"west/west_interfaces.yml": west, "east_1/east_1_interfaces.yml": east}
         folders = {"intent": intent, "inventory": INVENTORY, "rules": RULES}
-        paths = [f"--{name}={write_tree(tmp_path / f'my {name}', it)}" for name, it in folders.items()]
+        paths = [
+            f"--{name}={write_tree(tmp_path / f'my {name}', it)}" for name, it in folders.items()
+        ]
         return cli.main([job, *paths, "--out", str(tmp_path / "out"), *options])
 
     return with_intent
@@ -88,7 +90,9 @@ def test_gate_is_written_even_when_it_fails(run, stored):
 
 def test_lint_fails_on_errors_but_not_on_warnings(run, stored):
     assert run("lint-intent-files", "a: 1\n", VALID) == 0
-    assert rows_of(stored("lint_findings")) == [("yml/west/west_interfaces.yml", 1, "document-start", "warning")]
+    assert rows_of(stored("lint_findings")) == [
+        ("yml/west/west_interfaces.yml", 1, "document-start", "warning")
+    ]
     assert run("lint-intent-files", "---\na: 1 \n", VALID) == 1
     assert run("lint-intent-files", "---\na: 1 \n", VALID, "--file-pattern", "east*") == 0
 
@@ -116,13 +120,18 @@ def test_blocked_host_keeps_no_config_from_an_earlier_build(run, stored):
 
 
 def test_snapshot_folder_is_audited_and_offenders_do_not_fail_the_run(stored, tmp_path):
-    folder = write_tree(tmp_path / "snap", {"configs/w.cfg": CONFIG, "configs/east.cfg": CONFIG[14:]})
+    folder = write_tree(
+        tmp_path / "snap", {"configs/w.cfg": CONFIG, "configs/east.cfg": CONFIG[14:]}
+    )
     arguments = ["l3-analysis", "--upload", folder, "lab", "monday", "--out", str(tmp_path / "out")]
     assert cli.main([*arguments, "--devices", "WEST"]) == 0
     assert stored("l3_interfaces").count() == 3
     assert_same_rows(
         stored("l3_offenders").select("host", "interface", "prefix", "in_supernet", "is_up"),
-        [("west", "GigabitEthernet1", "Gig", False, True), ("west", "Loopback0", "Loop", True, False)],
+        [
+            ("west", "GigabitEthernet1", "Gig", False, True),
+            ("west", "Loopback0", "Loop", True, False),
+        ],
     )
     assert cli.main([*arguments, "--snapshot", "tuesday"]) == 0
     assert stored("l3_offenders").count() == 0

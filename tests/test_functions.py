@@ -38,7 +38,9 @@ def test_addresses_agree_with_the_standard_library_at_every_range_edge(evaluate)
 
     def facts(text):
         number = ipv4.to_number(text)
-        return F.struct(number, ipv4.to_text(number), ipv4.is_private(number), ipv4.is_public(number))
+        return F.struct(
+            number, ipv4.to_text(number), ipv4.is_private(number), ipv4.is_public(number)
+        )
 
     expected = [(int(it), str(it), it.is_private, it.is_global) for it in addresses]
     assert evaluate(facts, map(str, addresses)) == expected
@@ -52,15 +54,22 @@ def test_malformed_addresses_give_null(evaluate):
 
 def test_every_prefix_length(evaluate):
     subnets = [ipaddress.IPv4Network(("201.77.190.171", n), strict=False) for n in range(33)]
-    cidrs = evaluate(lambda mask: ipv4.to_cidr(F.lit("201.77.190.171"), mask), [str(it.netmask) for it in subnets])
+    cidrs = evaluate(
+        lambda mask: ipv4.to_cidr(F.lit("201.77.190.171"), mask),
+        [str(it.netmask) for it in subnets],
+    )
     assert cidrs == [f"201.77.190.171/{n}" for n in range(33)]
     assert evaluate(lambda text: Subnet.parse(text).text, cidrs) == list(map(str, subnets))
     assert all(evaluate(ipv4.is_host_mask, [str(it.hostmask) for it in subnets]))
     supernet = Subnet.literal("201.77.0.0/16")
-    assert evaluate(lambda text: Subnet.parse(text).within(supernet), cidrs) == [n >= 16 for n in range(33)]
+    assert evaluate(lambda text: Subnet.parse(text).within(supernet), cidrs) == [
+        n >= 16 for n in range(33)
+    ]
 
 
-@pytest.mark.parametrize("cidr", ["172.16.0.1/16", "172.16.0.0", "172.16.0.0/255.255.0.0", "", None])
+@pytest.mark.parametrize(
+    "cidr", ["172.16.0.1/16", "172.16.0.0", "172.16.0.0/255.255.0.0", "", None]
+)
 def test_bad_supernet_argument_is_refused(spark, cidr):
     with pytest.raises(ValueError):
         Subnet.literal(cidr)
@@ -83,7 +92,10 @@ def test_lookups_agree_with_a_scan_at_every_list_length(evaluate):
 def test_days_and_weeks_are_those_of_utc(evaluate):
     instants = [at(), at(microseconds=-1), at(days=-30000, hours=1)]
     assert evaluate(times.utc_date, instants, "timestamp") == [it.date() for it in instants]
-    assert evaluate(times.utc_week, instants[:2], "timestamp") == [date(2025, 3, 3), date(2025, 2, 24)]
+    assert evaluate(times.utc_week, instants[:2], "timestamp") == [
+        date(2025, 3, 3),
+        date(2025, 2, 24),
+    ]
 
 
 def test_json_numbers_keep_their_kind(evaluate):
@@ -116,7 +128,14 @@ def test_yaml_scalars_follow_the_core_schema(scalar, value):
 
 def test_yaml_errors_quote_no_content():
     # A made-up secret in deliberately broken texts.
-    texts = ["a: *hush", "hush: 1\nhush: 2", 'a: "hush\\q"', "hush", "a: &hush [*hush]", "a: hush\x00"]
+    texts = [
+        "a: *hush",
+        "hush: 1\nhush: 2",
+        'a: "hush\\q"',
+        "hush",
+        "a: &hush [*hush]",
+        "a: hush\x00",
+    ]
     for doc, reason, *_ in map(yaml_text.decode_text, texts):
         assert doc is None and reason and "hush" not in reason
 
@@ -136,7 +155,9 @@ _TREES = st.recursive(
 @settings(database=None, derandomize=True, deadline=None)
 @given(st.dictionaries(_WORDS, _TREES, max_size=3), st.booleans())
 def test_yaml_round_trip(tree, flow):
-    assert json.loads(yaml_text.decode_text(yaml.safe_dump(tree, default_flow_style=flow))[0]) == tree
+    assert json.loads(
+        yaml_text.decode_text(yaml.safe_dump(tree, default_flow_style=flow))[0]
+    ) == tree
 
 
 def test_lines_end_at_line_feeds_only(evaluate):
@@ -150,11 +171,17 @@ def test_very_long_config_is_read_whole(spark):
     opened = "".join(f"interface Vlan {i}\n mtu {i}\n shutdown\n" for i in range(n))
     text = opened + "interface Vlan0\n" + " ip helper-address 10.0.0.1\n" * n + " no shutdown"
     table = extract_interfaces(settings_frame(spark, [(text,)], "text string").repartition(1))
-    assert tuple(table.agg(F.count("*"), F.sum("mtu"), F.count_if("admin_up")).first()) == (n, sum(range(n)), 1)
+    assert tuple(table.agg(F.count("*"), F.sum("mtu"), F.count_if("admin_up")).first()) == (
+        n,
+        sum(range(n)),
+        1,
+    )
 
 
 def test_blocks_of_the_layout_can_be_replaced(spark):
-    device = settings_frame(spark, [("r1", "lab", None, None, [], "")], SCHEMAS["device_intent"] + ", domain string")
+    device = settings_frame(
+        spark, [("r1", "lab", None, None, [], "")], SCHEMAS["device_intent"] + ", domain string"
+    )
     blocks = {name: f"<{name}>" for name in render.REPLACEABLE_BLOCKS}
     blocks["login"] = F.concat(F.lit("<login "), "host", F.lit(">"))
     plain, custom = device.select(render.device_config(), render.device_config(blocks)).first()

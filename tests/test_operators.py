@@ -33,9 +33,12 @@ def test_new_section_needs_only_rule_rows(spark):
         )
     )
     assert findings_in(spark, book, "{}") == [("bgp", "required field")]
-    assert findings_in(spark, book, '{"bgp": {"tags": [null, {"a": 1}], "note": {"b": null}}}') == []
+    assert findings_in(
+        spark, book, '{"bgp": {"tags": [null, {"a": 1}], "note": {"b": null}}}'
+    ) == []
     peers = '[["10.0.0.1", 167772161, "100.64.0.1", true], null, 5]'
-    assert findings_in(spark, book, f'{{"bgp": {{"asn": {2**63}, "peers": {peers}, "note": [1, 2]}}}}') == [
+    doc = f'{{"bgp": {{"asn": {2**63}, "peers": {peers}, "note": [1, 2]}}}}'
+    assert findings_in(spark, book, doc) == [
         ("bgp.asn", f"max value is {2**63 - 1}"),
         ("bgp.note", "max length is 1"),
         ("bgp.peers", "max length is 2"),
@@ -58,7 +61,10 @@ def test_callers_add_value_types_as_columns_or_pandas_functions(spark, tmp_path)
             {"file_path": "yml/a/a_vlan.yml", "text": "id: 10\nname: staff"},
             {"file_path": "yml/b/b_vlan.yml", "text": "id: ten\nname: STAFF"},
         ],
-        field_rules=[Rule("vlan", "id", "vlan_id")._asdict(), Rule("vlan", "name", "quiet")._asdict()],
+        field_rules=[
+            Rule("vlan", "id", "vlan_id")._asdict(),
+            Rule("vlan", "name", "quiet")._asdict(),
+        ],
     )
     value_types = {
         "vlan_id": lambda value: value.text.try_cast("int").between(1, 4094),
@@ -69,8 +75,12 @@ def test_callers_add_value_types_as_columns_or_pandas_functions(spark, tmp_path)
 
 
 def test_scanned_rules_can_validate(spark, small_fleet):
-    scanned = ingestion.rule_scan(spark, small_fleet).where("revision = 'relaxed' AND section = 'bgp'")
-    assert findings_in(spark, RuleBook.from_tables(scanned), '{"bgp": {}}') == [("bgp.asn", "required field")]
+    scanned = ingestion.rule_scan(spark, small_fleet).where(
+        "revision = 'relaxed' AND section = 'bgp'"
+    )
+    assert findings_in(spark, RuleBook.from_tables(scanned), '{"bgp": {}}') == [
+        ("bgp.asn", "required field")
+    ]
 
 
 def test_fleet_without_rules_has_no_violations(spark, tmp_path):
@@ -83,7 +93,9 @@ def test_selectors_are_patterns_lists_or_empty(spark, odd_fleet):
     assert len(everything.columns) == 12
     assert everything.count() == len(run_sql(odd_fleet, audit_sql.INTERFACE_CONDITIONS))
 
-    chosen = audit.select_interfaces(spark, odd_fleet, devices=["HUB", "h.*"], names="loopback0|x", properties=["MTU"])
+    chosen = audit.select_interfaces(
+        spark, odd_fleet, devices=["HUB", "h.*"], names="loopback0|x", properties=["MTU"]
+    )
     assert chosen.columns == ["network", "host", "interface", "mtu"]
     assert {row[1:3] for row in rows_of(chosen)} == {("hub", "Loopback0")}
     with pytest.raises(ValueError, match="colour"):
@@ -131,13 +143,17 @@ def test_allocation_crosses_ranges_and_runs_out(spark):
         settings_frame(spark, free, "network string, first_address string, n_addresses long"),
     )
     addresses = ["10.0.255.255/32", "10.1.0.0/32", "10.7.0.0/32", None, None]
-    assert_same_rows(proposed.select("host", "proposed_address"), zip("abcde", addresses, strict=True))
+    assert_same_rows(
+        proposed.select("host", "proposed_address"), zip("abcde", addresses, strict=True)
+    )
 
 
 def test_rendered_interfaces_read_back_as_designed(spark, sample_fleet):
     approved = Fleet(spark, sample_fleet).designs
     one_each = approved.select(F.explode("interfaces").alias("it")).where("it.name IS NOT NULL")
-    read_back = configs.extract_interfaces(one_each.withColumn("text", render.interfaces_text(F.array("it"))))
+    read_back = configs.extract_interfaces(
+        one_each.withColumn("text", render.interfaces_text(F.array("it")))
+    )
     rows = read_back.collect()
     assert len(rows) == one_each.count()
     for row in rows:
@@ -150,8 +166,12 @@ def test_rendered_interfaces_read_back_as_designed(spark, sample_fleet):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, tiny_limits, how):
-    rows = spark.range(300).withColumn("key", F.when(F.col("id") < 200, 0).when(F.col("id") < 260, F.col("id")))
-    lookup = settings_frame(spark, [(0, "a"), (0, "b"), (201, "c"), (None, "d")], "key long, value string")
+    rows = spark.range(300).withColumn(
+        "key", F.when(F.col("id") < 200, 0).when(F.col("id") < 260, F.col("id"))
+    )
+    lookup = settings_frame(
+        spark, [(0, "a"), (0, "b"), (201, "c"), (None, "d")], "key long, value string"
+    )
     assert_same_rows(skew.join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 

@@ -79,7 +79,9 @@ def test_intent_files_are_decoded_once_and_documents_are_not_shuffled(plan_of):
 
 def test_hot_group_is_cut_into_slices_and_others_are_not(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
-    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 999).otherwise(-1))
+    rows = spark.range(30_000).withColumn(
+        "key", F.when(F.col("id") % 3 > 0, F.col("id") % 999).otherwise(-1)
+    )
     sizes = Ordering(["key"], ["id"]).prepare(rows).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 1000
     assert sizes.where("key >= 0").select(SLICE).distinct().count() == 1

@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from netsieve.operators.skew import settings_frame
-from netsieve.plans import audit, audit_sql, ingestion, inventory, snapshots, snapshots_sql, submissions
+from netsieve.plans import (
+    audit,
+    audit_sql,
+    ingestion,
+    inventory,
+    snapshots,
+    snapshots_sql,
+    submissions,
+)
 from netsieve.sources import results as results_module
 from netsieve.sources.fleet import Locations, SnapshotFolder
 from netsieve.sources.folders import read_text_files
@@ -36,7 +44,10 @@ def test_failed_write_leaves_the_previous_table(spark, tmp_path):
         table.read()
     table.replace(pairs(spark, ("a", 1)))
     with pytest.raises(Exception, match="halfway"):
-        table.replace(spark.range(100).select(F.assert_true(F.col("id") < 99, "halfway").cast("long").alias("x")))
+        table.replace(
+            spark.range(100)
+            .select(F.assert_true(F.col("id") < 99, "halfway").cast("long").alias("x"))
+        )
     assert rows_of(table.read()) == [("a", 1)]
     table.replace(pairs(spark), ["key"])
     assert rows_of(table.read()) == [] and table.read().columns == ["key", "value"]
@@ -62,16 +73,22 @@ def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, tmp_path, mo
     assert len(table.live_versions()) == 1
 
 
-def test_every_form_of_the_verdict_report_reads_back_the_same(spark, odd_fleet, small_fleet, tmp_path):
+def test_every_form_of_the_verdict_report_reads_back_the_same(
+    spark, odd_fleet, small_fleet, tmp_path
+):
     submissions.host_verdicts(spark, small_fleet, tmp_path)
     verdicts = submissions.host_verdicts(spark, odd_fleet, tmp_path)
     for file_format in FORMAT_OPTIONS:
-        assert_same_rows(Report(Results(spark, tmp_path), "host_verdicts").read(file_format), verdicts)
+        assert_same_rows(
+            Report(Results(spark, tmp_path), "host_verdicts").read(file_format), verdicts
+        )
 
 
 def test_reports_keep_awkward_text(spark, tmp_path):
     texts = [None, "", " padded ", 'a "b", c', "two\nlines", "cr\r\nlf", "#", "\\", "é🙂"]
-    rows = settings_frame(spark, [(text, [text]) for text in texts], "text string, nested array<string>")
+    rows = settings_frame(
+        spark, [(text, [text]) for text in texts], "text string, nested array<string>"
+    )
     report = Report(Results(spark, tmp_path), "r")
     report.replace(rows)
     for file_format in FORMAT_OPTIONS:
@@ -94,14 +111,20 @@ def test_uploads_may_arrive_in_any_order_or_twice(spark, odd_fleet, tmp_path):
 
     one = SnapshotStore(spark, f"{tmp_path}/out/snapshots").read("007", "a/b")
     wanted = ("007", "a/b", at(days=1))
-    assert_same_rows(one, [it for it in files if (it["network"], it["snapshot"], it["uploaded_at"]) == wanted])
+    assert_same_rows(
+        one, [it for it in files if (it["network"], it["snapshot"], it["uploaded_at"]) == wanted]
+    )
 
 
 def test_snapshot_is_replaced_whole_or_not_at_all(spark, tmp_path, monkeypatch):
     def upload(name: str, day: int, *files: str) -> set:
         folder = write_tree(tmp_path / f"{name}-{day}", dict.fromkeys(files, "end\n"))
         source = Locations(snapshot=SnapshotFolder(folder, "lab", name, at(days=day)))
-        return set(rows_of(snapshots.snapshot_store(spark, source, tmp_path / "out").select("snapshot", "host")))
+        return set(
+            rows_of(
+                snapshots.snapshot_store(spark, source, tmp_path / "out").select("snapshot", "host")
+            )
+        )
 
     assert upload("first", 0) == set()
     upload("first", 1, "a.cfg", "b.cfg")
@@ -113,10 +136,14 @@ def test_snapshot_is_replaced_whole_or_not_at_all(spark, tmp_path, monkeypatch):
     assert upload("first", 3) == {("second", "a")}
 
 
-def test_history_takes_late_repeated_and_interrupted_batches(spark, odd_fleet, tmp_path, monkeypatch):
+def test_history_takes_late_repeated_and_interrupted_batches(
+    spark, odd_fleet, tmp_path, monkeypatch
+):
     readings = read_rows(odd_fleet, "interface_readings")
     parts = [readings[:500], readings[500:520], readings[520:]]
-    first, second, third = (write_tables(tmp_path / str(n), interface_readings=it) for n, it in enumerate(parts))
+    first, second, third = (
+        write_tables(tmp_path / str(n), interface_readings=it) for n, it in enumerate(parts)
+    )
     out = tmp_path / "out"
     audit.interface_history(spark, first, out)
     audit.interface_history(spark, third, out)
@@ -136,7 +163,9 @@ def test_no_credential_reaches_an_inventory_table(spark, odd_fleet, tmp_path):
         assert rows and "demo-user" not in repr(rows) and "made-up" not in repr(rows)
 
 
-def test_merged_inventory_is_an_inventory_that_the_same_files_do_not_change(spark, odd_fleet, tmp_path):
+def test_merged_inventory_is_an_inventory_that_the_same_files_do_not_change(
+    spark, odd_fleet, tmp_path
+):
     def merged(source: str) -> list[dict]:
         inventory.inventory_upsert(spark, source, tmp_path / "out")
         stored = Results(spark, tmp_path / "out").table("inventory_hosts").read()
@@ -145,7 +174,9 @@ def test_merged_inventory_is_an_inventory_that_the_same_files_do_not_change(spar
     once = merged(odd_fleet)
     assert None not in {row["host_pos"] for row in once}
     files = read_rows(odd_fleet, "inventory_files")
-    assert_same_rows(merged(write_tables(tmp_path / "next", inventory_hosts=once, inventory_files=files)), once)
+    assert_same_rows(
+        merged(write_tables(tmp_path / "next", inventory_hosts=once, inventory_files=files)), once
+    )
 
 
 def test_rejected_inputs_are_set_aside_with_reasons(spark, odd_fleet, tmp_path):
@@ -156,7 +187,9 @@ def test_rejected_inputs_are_set_aside_with_reasons(spark, odd_fleet, tmp_path):
 
     reasons = dict(rows_of(results.table("invalid_policies").read().select("policy_id", "reason")))
     assert {"host-bits", "too-long", "none"} <= set(reasons) and all(reasons.values())
-    assert "schema/sketch/ntp_schema.yml" in dict(rows_of(results.table("unreadable_schema_files").read()))
+    assert "schema/sketch/ntp_schema.yml" in dict(
+        rows_of(results.table("unreadable_schema_files").read())
+    )
     rejected = results.table("rejected_submissions").read()
     assert rejected.agg(F.min(F.size("findings"))).first()[0] == 1
     assert {"interfaces", "ospf", "keychains"} < set(results.table("device_intent").read().columns)

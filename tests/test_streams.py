@@ -59,20 +59,36 @@ def test_side_tables(spark, odd_fleet, tmp_path):
     changes.stream_validate_submissions(spark, odd_fleet, tmp_path)
     results = Results(spark, tmp_path)
 
-    delays = {row["reading_id"]: row["received_at"] - row["polled_at"] for row in read_rows(odd_fleet, "interface_readings")}
+    delays = {
+        row["reading_id"]: row["received_at"] - row["polled_at"]
+        for row in read_rows(odd_fleet, "interface_readings")
+    }
     late = [(number,) for number, delay in delays.items() if delay > readings.MAX_DELAY]
     assert_same_rows(results.table("late_readings").read().select("reading_id"), late)
-    failed = [row for row in plain_documents.stream_validate_submissions(odd_fleet) if "FAILED" in row]
+    failed = [
+        row for row in plain_documents.stream_validate_submissions(odd_fleet) if "FAILED" in row
+    ]
     assert_same_rows(results.table("failed_submissions").read().drop("findings"), failed)
 
 
 def test_late_reading_joins_two_bursts(spark, tmp_path):
     def down(*minutes: int) -> list[dict]:
-        port = {"network": "lab", "host": "r1", "interface": "Vlan1", "admin_up": True, "active": False}
-        return [{**port, "reading_id": it, "polled_at": at(minutes=it), "received_at": at(hours=9)} for it in minutes]
+        port = {
+            "network": "lab",
+            "host": "r1",
+            "interface": "Vlan1",
+            "admin_up": True,
+            "active": False,
+        }
+        return [
+            {**port, "reading_id": it, "polled_at": at(minutes=it), "received_at": at(hours=9)}
+            for it in minutes
+        ]
 
     def bursts() -> list[tuple]:
-        return sorted(row[3:] for row in rows_of(readings.stream_link_flaps(spark, source, tmp_path / "out")))
+        return sorted(
+            row[3:] for row in rows_of(readings.stream_link_flaps(spark, source, tmp_path / "out"))
+        )
 
     source = write_tables(tmp_path / "in", interface_readings=down(0, 5, 25, 65, 66, 67, 88))
     assert bursts() == [(at(), at(minutes=25), 3), (at(minutes=65), at(minutes=67), 3)]
