@@ -31,6 +31,9 @@ _SPARE_SPACES = r" (?![^ \n])(?<=[^ \n] )(?: *+(?![^\n])| *(?= ))"
 _SECRETS = rf"([ \n](?:{'|'.join(SECRET_KEYWORDS)}|secret|password|community) )[^\n]++"
 _LINE_KEY = ["template", "shape"]
 
+# A line that is doubled or missing in at most this share of its blocks is still a fixed one.
+_STRAY_SHARE = 0.05
+
 
 def comparable_text(text: Column) -> Column:
     """A marked config without comments, uneven spacing or secrets.
@@ -121,8 +124,8 @@ def induce(lines: DataFrame) -> DataFrame:
         .withColumn("fillers", F.coalesce("fillers", F.array()))
     )
     usage = (
-        F.when(F.col("n_lines") > F.col("n_blocks"), "repeated")
-        .when(F.col("n_blocks") < F.col("n_all"), "optional")
+        F.when(F.col("n_lines") > F.col("n_blocks") * (1 + _STRAY_SHARE), "repeated")
+        .when(F.col("n_blocks") < F.col("n_all") * (1 - _STRAY_SHARE), "optional")
         .otherwise("fixed")
     )
     return join_lookup(uses, blocks, ["template"]).select(
