@@ -116,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.annotation is StreamOptions:
                 command.add_argument("--files-per-batch", type=int, metavar="N")
                 command.add_argument("--horizon", help="how long to remember ids, like '7 days'")
+                command.add_argument("--every", help="keep running at this pace, like '1 minute'")
             elif parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTIONS:
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
@@ -133,7 +134,7 @@ def _run(job: Callable[..., DataFrame], args: argparse.Namespace) -> DataFrame:
     parameters = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in parameters if name in args}
     if "options" in parameters:
-        options["options"] = StreamOptions(args.files_per_batch, args.horizon)
+        options["options"] = StreamOptions(args.files_per_batch, args.horizon, args.every)
     if "out_dir" in parameters:
         results = Results(spark, args.out)
         print(f"results go to {results.folder}", file=sys.stderr)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from netsieve.functions import interfaces, ipv4
 from netsieve.functions.ipv4 import Subnet
 from netsieve.operators.ordered import SLICE, Ordering
-from netsieve.operators.skew import collect_settings, join_lookup
+from netsieve.operators.skew import join_lookup
 from netsieve.session import materialize
+from netsieve.small_tables import collect_small
 
 SUBNET_KEY = ["network", "base", "length"]
 
@@ -105,30 +106,35 @@ def nested_subnets(table: DataFrame) -> DataFrame:
 
 def utilization(table: DataFrame, policies: DataFrame) -> DataFrame:
     """How many subnets and addresses each network uses of each of the policies' supernets."""
-    text = F.col("supernet")
-    valid = policies.where(Subnet.parse(text).text == text).select(Subnet.of_cidr(text).columns())
-    supernets = set(collect_settings(valid, "policies"))
-    listed = F.from_json(F.lit(str(list(map(list, supernets)))), "array<array<long>>")
-    subnet, supernet = Subnet.from_columns(), Subnet(F.col("it")[0], F.col("it")[1])
-    inside = subnet.within(supernet)
+    text, subnet = F.col("supernet"), Subnet.from_columns()
+    valid = policies.where(Subnet.parse(text).text == text).select("supernet")
+    supernets = sorted({row.supernet for row in collect_small(valid, "policies")})
+    lengths = sorted({int(supernet.partition("/")[2]) for supernet in supernets})
+
+    subnets = _primary_subnets(table)
+    wider = Subnet.around(subnet.base, F.col("wider_length"))
     # A subnet adds addresses unless another one inside the supernet encloses it.
-    is_outermost = F.col("enclosing") < ipv4.power_of_two(supernet.length)
-    n_used = F.sum(F.when(inside & is_outermost, subnet.size).otherwise(0))
-    subnets = _primary_subnets(table).fillna({"base": 0, "length": PROBE_LENGTH})
-    return (
-        with_enclosing(subnets, ["network"])
-        .withColumn("base", F.when(subnet.length < PROBE_LENGTH, subnet.base))
-        .withColumn("it", F.explode(listed))
-        .groupBy("network", *supernet.columns("supernet_"))
-        .agg(F.count_if(inside).alias("n_subnets"), n_used.alias("n_used"))
-        .select(
-            "network",
-            Subnet.from_columns("supernet_").text.alias("supernet"),
-            "n_subnets",
-            "n_used",
-            (F.col("n_used") / Subnet.from_columns("supernet_").size).alias("used_share"),
+    is_outermost = F.col("enclosing") < ipv4.power_of_two(wider.length)
+    used = (
+        with_enclosing(subnets.dropna(), ["network"])
+        .withColumn("wider_length", F.explode(F.lit(lengths).cast("array<int>")))
+        .where(wider.length <= subnet.length)
+        .groupBy("network", wider.key.alias("key"))
+        .agg(
+            F.count("*").alias("n_subnets"),
+            F.sum(F.when(is_outermost, subnet.size)).alias("n_used"),
         )
     )
+    return (
+        subnets.select("network")
+        .distinct()
+        .withColumn("supernet", F.explode(F.lit(supernets).cast("array<string>")))
+        .withColumn("key", Subnet.of_cidr(text).key)
+        .join(used, ["network", "key"], "left")
+        .drop("key")
+        .fillna(0)
+        .withColumn("used_share", F.col("n_used") / Subnet.of_cidr(text).size)
+    )
 
 
 def free_ranges(table: DataFrame, supernet: str) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netsieve.operators.skew import settings_frame
 from netsieve.session import materialize
+from netsieve.small_tables import small_frame
 
 # Up to this many groups have at most 250,000 ancestors in all, and are searched without jobs.
 MAX_LOCAL_GROUPS = 500
@@ -27,7 +27,7 @@ def ancestry(groups: DataFrame) -> DataFrame:
         return _search_by_joins(groups)
     parents = {row.group_name: row.parents or () for row in sample}
     rows = [row for group in parents for row in _search(group, parents)]
-    return settings_frame(groups.sparkSession, rows, _SCHEMA)
+    return small_frame(groups.sparkSession, rows, _SCHEMA)
 
 
 def _search(group: str, parents: Parents) -> Iterator[tuple[str, str, list[int], int]]:

@@ -9,7 +9,7 @@ from netsieve.functions import json_text, yaml_text
 from netsieve.operators import validation
 from netsieve.operators.rules import RuleBook
 from netsieve.operators.totals import LEVEL, rollup
-from netsieve.sources.tables import SECTION_TYPES
+from netsieve.schemas import SECTION_TYPES
 
 FAILURE_EXIT_CODE = 123
 CHECK_KEY = ["host", "section"]

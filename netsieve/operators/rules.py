@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from netsieve.functions import ipv4, json_text, yaml_text
 from netsieve.operators import trees
-from netsieve.operators.skew import collect_settings
+from netsieve.small_tables import collect_small
 
 # The value types whose values must be terms of a vocabulary, and that vocabulary.
 VOCABULARY_TYPES = {"ospf_net_type": "ospf_nets", "crypto_algorithm": "crypto_algorithms"}
@@ -92,10 +92,10 @@ class RuleBook:
         value_types: Mapping[str, TypeCheck] | None = None,
     ) -> "RuleBook":
         """Load a rule table and a table of vocabularies, neither of which grows with the fleet."""
-        rules = collect_settings(field_rules.select(*Rule._fields), "rules")
+        rules = collect_small(field_rules.select(*Rule._fields), "rules")
         terms = defaultdict(set)
         if allowed_values is not None:
-            for row in collect_settings(allowed_values.select("vocabulary", "term"), "terms"):
+            for row in collect_small(allowed_values.select("vocabulary", "term"), "terms"):
                 terms[row.vocabulary].add(row.term)
         return cls(
             tuple(Rule(*row) for row in rules),

@@ -3,14 +3,11 @@
 import math
 from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType
 
 MAX_BROADCAST_BYTES = 32 * 2**20
-MAX_SETTINGS_ROWS = 100_000
 MAX_TASKS = 100_000
 ROWS_PER_TASK = 1_000_000
 
@@ -69,18 +66,3 @@ def join_lookup(
         "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
     )
     return salted.drop("_ways").join(copies.drop("_ways"), [*on, "_salt"], how).drop("_salt")
-
-
-def collect_settings(rows: DataFrame, what: str) -> list[Row]:
-    """Fetch a hand-written table, such as rules, refusing one that is too large to be that."""
-    fetched = rows.take(MAX_SETTINGS_ROWS + 1)
-    if len(fetched) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"more than {MAX_SETTINGS_ROWS} {what}")
-    return fetched
-
-
-def settings_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows as a DataFrame of known size, which needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

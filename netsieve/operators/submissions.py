@@ -9,7 +9,7 @@ from netsieve.operators import trees, validation
 from netsieve.operators.ordered import Ordering
 from netsieve.operators.rules import RuleBook
 from netsieve.operators.skew import latest
-from netsieve.sources.tables import SECTION_TYPES
+from netsieve.schemas import SECTION_TYPES
 
 REVISIONS = Ordering(
     keys=["host", "section"], order=["submitted_at", "submission_id"], row_weight=10

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from netsieve.operators import trees
 from netsieve.operators.rules import LIMIT_KEYS, Rule, RuleBook, Value
-from netsieve.operators.skew import settings_frame
+from netsieve.small_tables import small_frame
 
 # The rules that a document can break, with their messages. {} is the rule's type or limit.
 MESSAGES = {
@@ -64,7 +64,7 @@ def _rule_table(spark: SparkSession, rules: dict[tuple[str, str], Rule]) -> Data
         (*at, rule.value_type, *(getattr(rule, limit) for limit in LIMIT_KEYS), required[at])
         for at, rule in rules.items()
     ]
-    return settings_frame(spark, rows, _RULE_TABLE)
+    return small_frame(spark, rows, _RULE_TABLE)
 
 
 def _ruled_values(docs: DataFrame, book: RuleBook) -> DataFrame:

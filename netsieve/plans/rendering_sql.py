@@ -1,8 +1,8 @@
 """The jobs of ``rendering`` that read no YAML, with their default arguments, in DuckDB SQL."""
 
 from netsieve.plans.common_sql import (
-    CONFIG_FILES,
     CONFIGURED_INTERFACES,
+    CONFIG_FILES,
     IN_LOOPBACK_SUPERNET,
     configured_interfaces,
     elements,

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsieve.functions.interfaces import Selector, selected
-from netsieve.operators import audit, configs, drift, inventory
-from netsieve.operators.configs import RequiredLine
-from netsieve.operators.skew import settings_frame
+from netsieve.operators import audit, config_checks, configs, drift, inventory
+from netsieve.operators.config_checks import RequiredLine
+from netsieve.small_tables import small_frame
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
 from netsieve.sources.snapshots import SnapshotStore
@@ -51,7 +51,7 @@ def l3_analysis(
     table = results.table("l3_interfaces").replace(
         configs.extract_interfaces(files.select(*file_key, "text"))
     )
-    policies = settings_frame(spark, audit.STANDARD_POLICIES, "prefix string, supernet string")
+    policies = small_frame(spark, audit.STANDARD_POLICIES, "prefix string, supernet string")
     offenders = audit.policy_offenders(table, policies).select(
         *file_key, "interface", "prefix", "supernet", "primary_network", "in_supernet", "is_up"
     )
@@ -75,20 +75,23 @@ def snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def baseline_compliance(
-    spark: SparkSession, source: Source, *, required: Sequence[RequiredLine] = configs.BASELINE
+    spark: SparkSession,
+    source: Source,
+    *,
+    required: Sequence[RequiredLine] = config_checks.BASELINE,
 ) -> DataFrame:
     """Find the standard lines that each device's current config lacks."""
-    return configs.missing_lines(Fleet(spark, source).config_files, required)
+    return config_checks.missing_lines(Fleet(spark, source).config_files, required)
 
 
 def config_reference_check(spark: SparkSession, source: Source) -> DataFrame:
     """Find route maps, access lists and key chains that are undefined or unused in a config."""
-    return configs.broken_references(Fleet(spark, source).config_files)
+    return config_checks.broken_references(Fleet(spark, source).config_files)
 
 
 def static_route_check(spark: SparkSession, source: Source) -> DataFrame:
     """Find static routes whose next hop is on no subnet of the device, or on one shut down."""
-    return configs.dead_static_routes(Fleet(spark, source).config_files)
+    return config_checks.dead_static_routes(Fleet(spark, source).config_files)
 
 
 def live_state_drift(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,7 +105,7 @@ def frequent_config_lines(
     spark: SparkSession, source: Source, *, min_share: float = 0.02
 ) -> DataFrame:
     """Discover the fleet's actual baseline: the lines that many current configs share."""
-    return configs.frequent_lines(Fleet(spark, source).config_files, min_share)
+    return config_checks.frequent_lines(Fleet(spark, source).config_files, min_share)
 
 
 def approx_config_sizes(

@@ -1,8 +1,8 @@
 """The exact jobs of ``snapshots``, with their default arguments, in DuckDB SQL."""
 
 from netsieve.plans.common_sql import (
-    CONFIG_FILES,
     CONFIGURED_INTERFACES,
+    CONFIG_FILES,
     CURRENT_STATE,
     cidr_base,
     cidr_length,

@@ -1,8 +1,16 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop supports."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
+def glob_escaped(path: str) -> str:
+    """A path that Hadoop's glob matching takes literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class FileSystem:
     """Lists paths and reads or creates small files. It cannot delete or overwrite."""
 
@@ -13,6 +21,10 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._hadoop.isDirectory(self._path(path))
 
+    def size(self, uri: str) -> int:
+        """The bytes of a file that Spark has listed."""
+        return self._hadoop.getFileStatus(self._path(unquote(uri))).getLen()
+
     def absolute(self, path: str) -> str:
         """The path from the root of its file system, without scheme and authority."""
         return self._hadoop.makeQualified(self._path(path)).toUri().getPath()

@@ -92,7 +92,7 @@ class Fleet:
 
     @cached_property
     def designs(self) -> DataFrame:
-        return self.table("device_intent")
+        return tables.across_cores(self.table("device_intent"), "host")
 
     @cached_property
     def readings(self) -> DataFrame:

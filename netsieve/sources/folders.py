@@ -8,9 +8,8 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsieve.operators.skew import settings_frame
-from netsieve.sources.filesystem import FileSystem
-from netsieve.sources.tables import glob_escaped
+from netsieve.small_tables import small_frame
+from netsieve.sources.filesystem import FileSystem, glob_escaped
 
 
 def read_text_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
@@ -30,7 +29,7 @@ def read_text_files(spark: SparkSession, folder: str, prefix: str = "") -> DataF
     )
     # Spark lists empty files but does not read them, so they are taken from its listing.
     listed = [(unquote(urlsplit(uri).path),) for uri in scan.inputFiles()]
-    empty = settings_frame(spark, listed, "path string").join(filled, "path", "left_anti")
+    empty = small_frame(spark, listed, "path string").join(filled, "path", "left_anti")
     relative = F.substr("path", F.lit(len(files.absolute(folder).rstrip("/")) + 2))
     return filled.unionByName(empty.withColumn("text", F.lit("")), allowMissingColumns=True).select(
         F.concat(F.lit(prefix), relative).alias("file_path"), "modified_at", "text"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
-from netsieve.sources.results import Results, ResultTable
+from netsieve.sources.results import ResultTable, Results
 
 # The options with which each format gives back exactly what was written.
 FORMAT_OPTIONS = {

@@ -17,8 +17,7 @@ from pyspark.sql.types import StructType
 
 from netsieve.operators.skew import join_lookup
 from netsieve.session import new_work_folder
-from netsieve.sources.filesystem import FileSystem
-from netsieve.sources.tables import glob_escaped
+from netsieve.sources.filesystem import FileSystem, glob_escaped
 
 # An upserted table is rewritten whole once a reader would have to merge this many versions.
 MAX_LIVE_VERSIONS = 16

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsieve.operators import skew
+from netsieve.schemas import SCHEMAS
 from netsieve.session import materialize
+from netsieve.small_tables import collect_small, small_frame
+from netsieve.sources.filesystem import glob_escaped
 from netsieve.sources.results import ResultTable
-from netsieve.sources.tables import SCHEMAS, glob_escaped
 
 ADDRESS = ["network", "snapshot"]
 
@@ -56,12 +58,12 @@ class SnapshotStore:
         for column, value in zip(ADDRESS, (network, snapshot), strict=True):
             if value is not None:
                 wanted &= F.col(column) == value
-        files = skew.settings_frame(self.spark, [], _FILE_SCHEMA)
+        files = small_frame(self.spark, [], _FILE_SCHEMA)
         columns = files.drop("load", "shard").columns
         if not self.catalog.exists():
             return files[columns]
         entries = self.catalog.read().where(wanted & (F.col("n_files") > 0))
-        shards = skew.collect_settings(entries.select("load", "shard").distinct(), "live shards")
+        shards = collect_small(entries.select("load", "shard").distinct(), "live shards")
         if shards:
             root = glob_escaped(self._texts)
             paths = [f"{root}/load={load}/shard={shard}" for load, shard in shards]

@@ -12,7 +12,7 @@ from netsieve.operators.configs import DEVICE
 from netsieve.operators.skew import join_lookup
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
-from netsieve.streaming.runner import DEFAULT_OPTIONS, StreamOptions, drain, into
+from netsieve.streaming.runner import DEFAULT_OPTIONS, StreamOptions, into
 
 OUTAGE_WINDOW = timedelta(minutes=30)
 
@@ -47,7 +47,7 @@ def stream_validate_submissions(
         quarantine.append(stored.where(F.col("status") == "FAILED"), batch_id)
 
     fresh = options.once_each(arriving, "submission_id", "submitted_at")
-    drain(results, submission_verdicts=into(fresh, judge))
+    options.run(results, submission_verdicts=into(fresh, judge))
     return table.read().drop("findings")
 
 
@@ -74,7 +74,7 @@ def stream_config_changes(
         devices.upsert(history.config_changes(digests), batch_id)
 
     digests = files.select(*DEVICE, "uploaded_at", "config_id", digest)
-    drain(results, device_changes=into(digests, update))
+    options.run(results, device_changes=into(digests, update))
     return devices.read()
 
 
@@ -113,5 +113,5 @@ def stream_change_outages(
         .where(follows)
         .select("submission_id", "reading_id", "host", "section", "interface", lag)
     )
-    drain(results, change_outages=into(matches, table.append))
+    options.run(results, change_outages=into(matches, table.append))
     return table.read()

@@ -10,7 +10,7 @@ from netsieve.operators import audit
 from netsieve.operators.audit import INTERFACE, READING_ORDER
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
-from netsieve.streaming.runner import DEFAULT_OPTIONS, StreamOptions, drain, into
+from netsieve.streaming.runner import DEFAULT_OPTIONS, StreamOptions, into
 
 MAX_DELAY = timedelta(hours=24)
 FLAP_GAP = timedelta(minutes=20)
@@ -49,7 +49,7 @@ def stream_interface_state(
         )
         .select(*INTERFACE, "latest.*", "first_polled_at", "last_up_at")
     )
-    drain(results, interface_state=into(state, table.upsert, "update"))
+    options.run(results, interface_state=into(state, table.upsert, "update"))
     return table.read()
 
 
@@ -87,7 +87,7 @@ def stream_policy_audit(
         .drop("window")
     )
     late = options.once_each(readings.where(_is_too_late()), "reading_id", "received_at")
-    drain(
+    options.run(
         results,
         daily_policy_counts=into(counts, table.upsert, "update"),
         late_readings=into(late, results.table("late_readings").append),
@@ -144,5 +144,5 @@ def stream_link_flaps(
         changed = slots.upsert(batch, batch_id)
         bursts.upsert(_bursts(slots.read().join(changed, INTERFACE, "left_semi")), batch_id)
 
-    drain(results, link_flaps=into(counts, update, "update"))
+    options.run(results, link_flaps=into(counts, update, "update"))
     return bursts.read()

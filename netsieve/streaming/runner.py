@@ -13,7 +13,9 @@ from netsieve.sources.results import Results
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How much a micro-batch takes in, and how long ids are remembered.
+    """How much a micro-batch takes in, when a stream stops, and how long it remembers.
+
+    A stream stops at the end of its input, unless it is to look for more ``every`` so often.
 
     By default ids are remembered for ever, so results do not depend on the order of arrival. Where
     a feed is known to be no more than a ``horizon`` such as "7 days" out of order, setting it
@@ -22,6 +24,7 @@ class StreamOptions:
 
     files_per_batch: int | None = None
     horizon: str | None = None
+    every: str | None = None
 
     def once_each(self, stream: DataFrame, id_column: str, time_column: str) -> DataFrame:
         """Drop further copies of each id. Filter and project first: this blocks pushdown."""
@@ -36,6 +39,21 @@ class StreamOptions:
             thinned = thinned.withWatermark(time_column, self.horizon)
         return thinned.dropDuplicates([id_column, time_column])
 
+    def run(self, results: Results, **writers: DataStreamWriter) -> None:
+        """Run streams side by side, each from its named checkpoint. One that fails stops all."""
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        queries = []
+        try:
+            for name, writer in writers.items():
+                checkpoint = results.checkpoint(name)
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+        finally:
+            for query in queries:
+                query.stop()
+
 
 DEFAULT_OPTIONS = StreamOptions()
 
@@ -45,17 +63,3 @@ def into(
 ) -> DataStreamWriter:
     """A writer that gives each micro-batch and its id to ``handle``."""
     return stream.writeStream.outputMode(mode).foreachBatch(handle)
-
-
-def drain(results: Results, **writers: DataStreamWriter) -> None:
-    """Run streams side by side, each from its named checkpoint, until the input is used up."""
-    queries = []
-    try:
-        for name, writer in writers.items():
-            checkpoint = results.checkpoint(name)
-            queries.append(writer.trigger(availableNow=True).start(checkpointLocation=checkpoint))
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()

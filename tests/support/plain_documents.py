@@ -9,7 +9,7 @@ import yaml
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
 from netsieve.operators.inventory import HOST_FIELDS
-from netsieve.sources.tables import SECTION_TYPES
+from netsieve.schemas import SECTION_TYPES
 from tests.support.tables import read_rows
 
 KINDS = {str: "string", int: "integer", float: "float", bool: "boolean", list: "list", dict: "dict"}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from netsieve.sources.tables import SCHEMAS
+from netsieve.schemas import SCHEMAS
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
@@ -28,7 +28,9 @@ def add_file(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
     table.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     path = table / f"part-{len(list(table.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), table / ".arriving")
+    (table / ".arriving").rename(path)
 
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from netsieve.functions import arrays, config_text, ipv4, json_text, render, times, yaml_text
 from netsieve.functions.ipv4 import Subnet
 from netsieve.operators.configs import extract_interfaces
-from netsieve.operators.skew import settings_frame
-from netsieve.sources.tables import SCHEMAS
+from netsieve.schemas import SCHEMAS
+from netsieve.small_tables import small_frame
 from tests.support.odd_fleet import BAD_ADDRESSES
 from tests.support.tables import at, rows_of
 
@@ -25,7 +25,7 @@ def evaluate(spark):
     """Apply a column function to each of some values."""
 
     def apply(function, values, data_type="string"):
-        frame = settings_frame(spark, [(value,) for value in values], f"it {data_type}")
+        frame = small_frame(spark, [(value,) for value in values], f"it {data_type}")
         return [row[0] for row in rows_of(frame.select(function(F.col("it"))))]
 
     return apply
@@ -170,7 +170,7 @@ def test_very_long_config_is_read_whole(spark):
     n = 30_000
     opened = "".join(f"interface Vlan {i}\n mtu {i}\n shutdown\n" for i in range(n))
     text = opened + "interface Vlan0\n" + " ip helper-address 10.0.0.1\n" * n + " no shutdown"
-    table = extract_interfaces(settings_frame(spark, [(text,)], "text string").repartition(1))
+    table = extract_interfaces(small_frame(spark, [(text,)], "text string").repartition(1))
     assert tuple(table.agg(F.count("*"), F.sum("mtu"), F.count_if("admin_up")).first()) == (
         n,
         sum(range(n)),
@@ -179,7 +179,7 @@ def test_very_long_config_is_read_whole(spark):
 
 
 def test_blocks_of_the_layout_can_be_replaced(spark):
-    device = settings_frame(
+    device = small_frame(
         spark, [("r1", "lab", None, None, [], "")], SCHEMAS["device_intent"] + ", domain string"
     )
     blocks = {name: f"<{name}>" for name in render.REPLACEABLE_BLOCKS}

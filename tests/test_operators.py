@@ -4,19 +4,19 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from netsieve import session
+from netsieve import session, small_tables
 from netsieve.functions import render
 from netsieve.operators import addressing, configs, history, skew, validation
 from netsieve.operators.rules import Rule, RuleBook
-from netsieve.operators.skew import settings_frame
 from netsieve.plans import audit, audit_sql, designs, ingestion
 from netsieve.plans.validation import validate_fleet
+from netsieve.small_tables import small_frame
 from netsieve.sources.fleet import Fleet
 from tests.support.tables import assert_same_rows, at, rows_of, run_sql, write_tables
 
 
 def findings_in(spark, book: RuleBook, doc: str) -> list[tuple]:
-    docs = settings_frame(spark, [(book.sections[0], doc)], "section string, doc string")
+    docs = small_frame(spark, [(book.sections[0], doc)], "section string, doc string")
     return sorted(rows_of(validation.findings(docs, book).select("path", "message")))
 
 
@@ -139,8 +139,8 @@ def test_allocation_crosses_ranges_and_runs_out(spark):
     requests = [("lab", host, "Loopback0") for host in "abcd"] + [("full", "e", "Loopback0")]
     free = [("lab", "10.0.255.255", 2), ("lab", "10.7.0.0", 1)]
     proposed = addressing.allocate(
-        settings_frame(spark, requests, "network string, host string, interface string"),
-        settings_frame(spark, free, "network string, first_address string, n_addresses long"),
+        small_frame(spark, requests, "network string, host string, interface string"),
+        small_frame(spark, free, "network string, first_address string, n_addresses long"),
     )
     addresses = ["10.0.255.255/32", "10.1.0.0/32", "10.7.0.0/32", None, None]
     assert_same_rows(
@@ -169,16 +169,16 @@ def test_salted_join_equals_a_plain_one(spark, tiny_limits, how):
     rows = spark.range(300).withColumn(
         "key", F.when(F.col("id") < 200, 0).when(F.col("id") < 260, F.col("id"))
     )
-    lookup = settings_frame(
+    lookup = small_frame(
         spark, [(0, "a"), (0, "b"), (201, "c"), (None, "d")], "key long, value string"
     )
     assert_same_rows(skew.join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
 def test_oversized_settings_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_SETTINGS_ROWS", 3)
+    monkeypatch.setattr(small_tables, "MAX_ROWS", 3)
     with pytest.raises(ValueError, match="more than 3 rules"):
-        skew.collect_settings(spark.range(4), "rules")
+        small_tables.collect_small(spark.range(4), "rules")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2, 1, 1024]"])

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from netsieve.operators.skew import settings_frame
 from netsieve.plans import (
     audit,
     audit_sql,
@@ -13,11 +12,12 @@ from netsieve.plans import (
     snapshots_sql,
     submissions,
 )
+from netsieve.small_tables import small_frame
 from netsieve.sources import results as results_module
 from netsieve.sources.fleet import Locations, SnapshotFolder
 from netsieve.sources.folders import read_text_files
 from netsieve.sources.reports import FORMAT_OPTIONS, Report
-from netsieve.sources.results import Results, ResultTable
+from netsieve.sources.results import ResultTable, Results
 from netsieve.sources.snapshots import SnapshotStore
 from tests.support.tables import (
     assert_same_rows,
@@ -35,7 +35,7 @@ def stop(*args, **kwargs):
 
 
 def pairs(spark, *rows):
-    return settings_frame(spark, rows, "key string, value long")
+    return small_frame(spark, rows, "key string, value long")
 
 
 def test_failed_write_leaves_the_previous_table(spark, tmp_path):
@@ -86,7 +86,7 @@ def test_every_form_of_the_verdict_report_reads_back_the_same(
 
 def test_reports_keep_awkward_text(spark, tmp_path):
     texts = [None, "", " padded ", 'a "b", c', "two\nlines", "cr\r\nlf", "#", "\\", "é🙂"]
-    rows = settings_frame(
+    rows = small_frame(
         spark, [(text, [text]) for text in texts], "text string, nested array<string>"
     )
     report = Report(Results(spark, tmp_path), "r")

@@ -1,5 +1,8 @@
 """Streams over many files, with rows out of order, a failure in between and a restart."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -94,3 +97,21 @@ def test_late_reading_joins_two_bursts(spark, tmp_path):
     assert bursts() == [(at(), at(minutes=25), 3), (at(minutes=65), at(minutes=67), 3)]
     add_file(source, "interface_readings", down(45, 45, 5))
     assert bursts() == [(at(), at(minutes=67), 7)]
+
+
+def test_stream_can_keep_running_and_pick_up_new_files(spark, odd_fleet, tmp_path):
+    rows = read_rows(odd_fleet, "interface_readings")
+    source = write_tables(tmp_path / "in", interface_readings=rows[:400])
+    job, options = readings.stream_interface_state, StreamOptions(every="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(job, spark, source, options=options)
+        while not (spark.streams.active or result.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(source, "interface_readings", rows[400:])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(result.result(), expected_rows(job, odd_fleet))
