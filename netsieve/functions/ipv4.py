@@ -210,9 +210,3 @@ class Subnet:
         """Whether this whole subnet lies in ``other``, or equals it; false if either is null."""
         same_start = Subnet.around(self.base, other.length).base == other.base
         return F.coalesce((self.length >= other.length) & same_start, F.lit(False))
-
-
-def without_host_bits(cidr: Column) -> Column:
-    """The subnet, as text, of text that is known to be a CIDR or null."""
-    parts = let(cidr, lambda text: F.struct(*Subnet.of_cidr(text).columns()))
-    return let(parts, lambda it: Subnet(it["base"], it["length"]).text)

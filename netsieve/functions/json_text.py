@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from netsieve.functions.arrays import let
-
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # A variant stores 1500.0 like a very large integer and prints it as 1500. With an exponent
@@ -24,21 +22,22 @@ _MAY_NEED_REWRITE = r"[0-9](?:\.[0-9]++\s*+[,\]}]|[0-9]{38})"
 _KINDS = "STR:string,BIG:integer,DEC:integer,DOU:float,BOO:boolean,VOI:null,ARR:list,OBJ:dict"
 
 
-def parse_document(text: Column) -> Column:
-    """JSON text as a map of variants; null unless it is one mapping without a repeated key."""
-    fractions_marked = F.regexp_replace(text, _UP_TO_FRACTION, "$1e0")
-    rewritten = F.regexp_replace(fractions_marked, _UP_TO_HUGE, f'$1"{_HUGE_MARK}$2"')
-    exact = F.when(text.rlike(_MAY_NEED_REWRITE), rewritten).otherwise(text)
+def is_readable(text: Column) -> Column:
+    """Whether a text is exactly one JSON mapping, with no key twice at any depth."""
     # Spark stops reading after the first value. The text's own hash is therefore put behind it,
     # and comes back as the second element only if the text was exactly one value.
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), exact, F.lit(","), seal, F.lit("]")))
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    is_whole = F.try_variant_get(sealed, "$[1]", "long") == seal
+    return (text.rlike(r"\A\s*+\{") & is_whole).eqNullSafe(True)
 
-    def opened(pair: Column) -> Column:
-        is_whole = F.try_variant_get(pair, "$[1]", "long") == seal
-        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "map<string,variant>"))
 
-    return let(sealed, opened)
+def parse_document(text: Column) -> Column:
+    """JSON text that is known to be readable or null, as a map of variants."""
+    fractions_marked = F.regexp_replace(text, _UP_TO_FRACTION, "$1e0")
+    rewritten = F.regexp_replace(fractions_marked, _UP_TO_HUGE, f'$1"{_HUGE_MARK}$2"')
+    exact = F.when(text.rlike(_MAY_NEED_REWRITE), rewritten).otherwise(text)
+    return as_mapping(F.try_parse_json(exact))
 
 
 def as_mapping(value: Column) -> Column:

@@ -2,11 +2,15 @@
 
 PyYAML reads the syntax. Its own typing follows YAML 1.1, where ``yes`` is a boolean and ``010``
 is eight, so its events are typed here by the YAML 1.2 core schema instead.
+
+Most files hold nothing but one short entry per line, and the same lines recur all over a fleet.
+Such files are put together from remembered lines, which is several times faster.
 """
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from json.encoder import encode_basestring
 
 import pyarrow as pa
@@ -58,19 +62,86 @@ _RESTORE = {stand_in: code for code, stand_in in _HIDE.items()}
 _FLOAT_TAG = "tag:yaml.org,2002:float"
 _TYPED_TAGS = {f"tag:yaml.org,2002:{name}" for name in ("null", "bool", "int", "float")}
 
+# A line that means the same in any context: a dash, a key and a value, each optional, and a comment.
+_PRINTABLE = r" !#-&(-\[\]-~\xa0-‧‪-퟿\U00010000-\U0010ffff"
+_PLAIN_LINE = re.compile(
+    r"(?P<indent> *+)(?P<dash>- +)?(?:(?P<key>[A-Za-z_][\w.-]*+):(?![^ ]) *+)?"
+    rf"""(?:(?P<json>"[{_PRINTABLE}']*"|\[\]|\{{\}})|'(?P<quoted>[{_PRINTABLE}]*)'"""
+    rf"""|(?P<bare>\w[\w./-]*+(?: +[\w./-]++)*+))? *+(?:(?<![^ ])#[{_PRINTABLE}'"]*)?""",
+    re.ASCII,
+)
+_MAX_PLAIN_CHARS = 500
+
+# The entries that a line starts, each with its depth and JSON key ('' in a list), and its value.
+_Line = tuple[list[tuple[int, str]], str | None]
+
+
+def _typed_json(text: str, is_float: bool = False) -> str:
+    if text in _WORDS:
+        return _WORDS[text]
+    if not (number := _NUMBER.fullmatch(text)):
+        return encode_basestring(text)
+    if number["prefixed"]:
+        return str(int(text, 0))
+    if number["decimal"] and not is_float:
+        return str(int(text))
+    return repr(float(text)).replace("inf", "1e999")
+
 
 def _scalar_json(event) -> str:
-    text = event.value
     if event.tag in _TYPED_TAGS or not (event.style or event.tag):
-        if text in _WORDS:
-            return _WORDS[text]
-        if number := _NUMBER.fullmatch(text):
-            if number["prefixed"]:
-                return str(int(text, 0))
-            if number["decimal"] and event.tag != _FLOAT_TAG:
-                return str(int(text))
-            return repr(float(text)).replace("inf", "1e999")
-    return encode_basestring(text)
+        return _typed_json(event.value, event.tag == _FLOAT_TAG)
+    return encode_basestring(event.value)
+
+
+def _read_plain_line(line: str) -> _Line | None:
+    found = len(line) <= _MAX_PLAIN_CHARS and _PLAIN_LINE.fullmatch(line)
+    if not found or found["key"] in _WORDS:
+        return None
+    value = found["json"]
+    if found["bare"]:
+        value = _typed_json(found["bare"])
+    elif found["quoted"] is not None:
+        value = f'"{found["quoted"]}"'
+    # A list may stand in the column of its key, so a dash counts as half a column deeper.
+    entries = [(2 * found.start("dash") + 1, "")] if found["dash"] else []
+    if found["key"]:
+        entries.append((2 * found.start("key"), f'"{found["key"]}":'))
+    return None if value and not entries else (entries, value)
+
+
+def plain_document(
+    text: str, read_line: Callable[[str], _Line | None] = _read_plain_line
+) -> str | None:
+    """The JSON of a readable text that has only plain lines; None for any other text."""
+    parts, containers, has_value = [], [], False
+    for line in map(read_line, text.replace("\r\n", "\n").removeprefix("---\n").split("\n")):
+        if line is None:
+            return None
+        entries, value = line
+        for depth, key in entries:
+            if not containers or (depth > containers[-1][0] and not has_value):
+                containers.append((depth, {key}, "}" if key else "]"))
+                parts.append("{" if key else "[")
+            else:
+                if not has_value:
+                    parts.append("null")
+                while len(containers) > 1 and containers[-1][0] > depth:
+                    parts.append(containers.pop()[2])
+                own_depth, keys, _ = containers[-1]
+                if own_depth != depth or (key and key in keys):
+                    return None
+                keys.add(key)
+                parts.append(",")
+            parts.append(key)
+            has_value = False
+        if value:
+            parts.append(value)
+            has_value = True
+    if not parts or parts[0] != "{":
+        return None
+    parts += ["" if has_value else "null", *(end for _, _, end in reversed(containers))]
+    return "".join(parts)
 
 
 class _JsonWriter:
@@ -133,9 +204,8 @@ class _JsonWriter:
         return f"{{{','.join(entries)}}}"
 
 
-def decode_text(text: str | None) -> tuple[str | None, str | None, bool, list[int]]:
-    """Decode one text into the fields that ``decode`` describes."""
-    text = text or ""
+def decode_text(text: str) -> tuple[str | None, str | None, bool, list[int]]:
+    """Decode a text of any layout into the fields that ``decode`` describes."""
     swapped = any(chr(code) in text for code in _HIDE)
     try:
         writer = _JsonWriter(text.translate(_HIDE) if swapped else text)
@@ -161,7 +231,11 @@ def decode_text(text: str | None) -> tuple[str | None, str | None, bool, list[in
 
 
 def _decode_batch(texts: pa.Array) -> pa.Array:
-    return pa.array([decode_text(text) for text in texts.to_pylist()], _DECODED)
+    read_line, decoded = cache(_read_plain_line), []
+    for text in texts.fill_null("").to_pylist():
+        doc = plain_document(text, read_line)
+        decoded.append((doc, None, True, []) if doc else decode_text(text))
+    return pa.array(decoded, _DECODED)
 
 
 def decode(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from netsieve.functions import config_text, ipv4
 from netsieve.functions.config_text import LINE_END, WORD, words_pattern
-from netsieve.functions.interface_blocks import interface_blocks, properties, settings_of
+from netsieve.functions.interface_blocks import interface_blocks, read_blocks
 from netsieve.functions.ipv4 import Subnet
 from netsieve.operators.configs import DEVICE, SECRET_KEYWORDS, current_configs
 from netsieve.session import materialize
@@ -104,12 +104,11 @@ def dead_static_routes(files: DataFrame) -> DataFrame:
     routes = config_text.all_matches(config_text.marked(text), route).alias("routes")
     configs = current_configs(files, routes, interface_blocks(text).alias("blocks"))
     devices = materialize(configs.where(F.size("routes") > 0))
-    found = properties()
     connected = materialize(
         devices.select(*DEVICE, F.explode("blocks").alias("block"))
-        .select(*DEVICE, settings_of(F.col("block")))
-        .select(*DEVICE, found["admin_up"].alias("admin_up"), F.explode(found["all_prefixes"]))
-        .groupBy(*DEVICE, *Subnet.of_cidr(F.col("col")).columns())
+        .transform(read_blocks)
+        .select(*DEVICE, "admin_up", F.explode("all_prefixes").alias("prefix"))
+        .groupBy(*DEVICE, *Subnet.of_cidr(F.col("prefix")).columns())
         .agg(F.max("admin_up").alias("admin_up"))
     )
     # Cutting a next hop to each length that its device uses turns containment into an equality.

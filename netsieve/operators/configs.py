@@ -1,12 +1,11 @@
 """Running configurations: which file is current, what it sets, and what it lacks."""
 
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.functions import config_text
 from netsieve.functions.arrays import names_where
-from netsieve.functions.interface_blocks import interface_blocks, properties, settings_of
+from netsieve.functions.interface_blocks import interface_blocks, read_blocks
 from netsieve.operators.ordered import Ordering
 from netsieve.operators.skew import join_lookup, latest
 from netsieve.session import materialize
@@ -78,13 +77,8 @@ def identify_devices(files: DataFrame) -> DataFrame:
 
 def extract_interfaces(configs: DataFrame) -> DataFrame:
     """Replace ``text`` by one row per interface with its nine properties, without a shuffle."""
-    carried = configs.drop("text").columns
-    return (
-        configs.select(*carried, F.explode(interface_blocks(F.col("text"))).alias("_block"))
-        .select(*carried, settings_of(F.col("_block")))
-        .withColumns(properties())
-        .drop("settings")
-    )
+    block = F.explode(interface_blocks(F.col("text"))).alias("block")
+    return read_blocks(configs.select(*configs.drop("text").columns, block))
 
 
 def _comparison_sides(files: DataFrame) -> DataFrame:
@@ -135,8 +129,7 @@ def interface_changes(files: DataFrame) -> DataFrame:
     return (
         devices.select(*key, F.explode(differing).alias("is_newer", "blocks"))
         .select(*key, is_newer, F.explode("blocks").alias("block"))
-        .select(*key, is_newer, settings_of(F.col("block")))
-        .withColumns(properties())
+        .transform(read_blocks)
         .groupBy(*key, "interface")
         .agg(
             F.max(F.when(is_newer, state)).alias("new"),

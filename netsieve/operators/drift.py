@@ -9,15 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.functions import config_text, interfaces, ipv4, render
-from netsieve.functions.arrays import let, once
+from netsieve.functions.arrays import let
 from netsieve.functions.interface_blocks import (
     INTERFACE_HEAD,
     interface_blocks,
     name_of,
-    properties,
-    settings_of,
+    read_blocks,
 )
-from netsieve.operators.audit import INTERFACE, POLICY_PROPERTIES
+from netsieve.operators.audit import INTERFACE
 from netsieve.operators.configs import DEVICE, current_configs
 from netsieve.session import materialize
 
@@ -39,6 +38,10 @@ def _as_texts(values: Mapping[str, Column]) -> Column:
     return F.array(*[values[field].cast("string") for field in COMPARED_FIELDS])
 
 
+def _own_texts() -> Column:
+    return _as_texts({field: F.col(field) for field in COMPARED_FIELDS})
+
+
 def _differences(rows: DataFrame, left: str, right: str) -> DataFrame:
     """Turn two columns of ``_as_texts`` into a row per differing ``field``, or for 'presence'."""
     on_both = F.isnotnull(left) & F.isnotnull(right)
@@ -55,7 +58,7 @@ def _differences(rows: DataFrame, left: str, right: str) -> DataFrame:
 
 def design_drift(designs: DataFrame, files: DataFrame) -> DataFrame:
     """Per interface, the fields in which the design and the current config differ."""
-    element, is_designed = F.col("col.element"), F.col("is_designed")
+    element, is_designed = F.col("element"), F.col("is_designed")
     # The two lists are zipped only to be exploded together. The aggregate pairs them by name.
     zipped = F.arrays_zip(F.coalesce("interfaces", F.array()).alias("element"), "block")
     sides = F.stack(
@@ -67,9 +70,10 @@ def design_drift(designs: DataFrame, files: DataFrame) -> DataFrame:
     paired = (
         designs.join(running, DEVICE)
         .select(*DEVICE, F.posexplode(zipped))
-        .select("*", settings_of(F.col("col.block")))
+        .select(*DEVICE, "pos", "col.*")
+        .transform(read_blocks)
         .withColumn("designed", _as_texts(_designed_properties(element)))
-        .withColumn("running", _as_texts(properties()))
+        .withColumn("running", _own_texts())
         .select(*DEVICE, "pos", sides.alias("is_designed", "interface", "texts"))
         .where(F.isnotnull("interface"))
         .groupBy(*DEVICE, "interface")
@@ -87,13 +91,12 @@ def live_drift(files: DataFrame, table: DataFrame) -> DataFrame:
     Devices that lack a config or never report are left out.
     """
     configs = materialize(current_configs(files, interface_blocks(F.col("text")).alias("blocks")))
-    live = _as_texts({field: F.col(field) for field in COMPARED_FIELDS})
-    reported = materialize(table.select(*INTERFACE, live.alias("reported")))
+    reported = materialize(table.select(*INTERFACE, _own_texts().alias("reported")))
     configured = (
         configs.join(reported.select(DEVICE).distinct(), DEVICE)
         .select(*DEVICE, F.explode("blocks").alias("block"))
-        .select(*DEVICE, settings_of(F.col("block")))
-        .select(*INTERFACE, _as_texts(properties()).alias("configured"))
+        .transform(read_blocks)
+        .select(*INTERFACE, _own_texts().alias("configured"))
     )
     paired = configured.join(reported.join(configs, DEVICE, "left_semi"), INTERFACE, "full")
     return _differences(paired, "configured", "reported")
@@ -111,7 +114,6 @@ def rollout_effects(designs: DataFrame, files: DataFrame, prefix: str, supernet:
     running = current_configs(files, covered(F.col("text")).alias("running"))
     rendered = covered(render.interfaces_text(F.col("interfaces")))
     sides = F.create_map(F.lit("designed"), "designed", F.lit("running"), "running")
-    judged_by = [it.alias(name) for name, it in properties().items() if name in POLICY_PROPERTIES]
     will, does = of_side("designed", F.col("offends")), of_side("running", F.col("offends"))
     effect = F.when(will & does, "remains").when(will, "introduced").when(does, "cleared")
     return (
@@ -119,8 +121,7 @@ def rollout_effects(designs: DataFrame, files: DataFrame, prefix: str, supernet:
         .join(running, DEVICE, "left")
         .select(*DEVICE, F.explode(sides).alias("side", "blocks"))
         .select(*DEVICE, "side", F.explode("blocks").alias("block"))
-        .select(*DEVICE, "side", settings_of(F.col("block")))
-        .select(*DEVICE, "side", "interface", once(*judged_by))
+        .transform(read_blocks)
         .withColumn("offends", interfaces.offends(interfaces.in_supernet(supernet)))
         .groupBy(*DEVICE, "interface")
         .agg(

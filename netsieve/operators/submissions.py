@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.functions import json_text
-from netsieve.functions.arrays import names_where
+from netsieve.functions.arrays import names_where, once
 from netsieve.operators import trees, validation
 from netsieve.operators.ordered import Ordering
 from netsieve.operators.rules import RuleBook
@@ -16,6 +16,18 @@ REVISIONS = Ordering(
 )
 
 
+def _blank_unreadable(submissions: DataFrame) -> DataFrame:
+    """Set each ``doc`` that is not readable to null."""
+    doc = F.col("doc")
+    checked = F.when(json_text.is_readable(doc), doc).alias("doc")
+    return submissions.select(*submissions.drop("doc").columns, once(checked))
+
+
+def judge(submissions: DataFrame, book: RuleBook, keep_unruled: bool = False) -> DataFrame:
+    """One row per distinct submission with its ``findings``, as in ``validation.verdicts``."""
+    return validation.verdicts(_blank_unreadable(submissions), book, keep_unruled)
+
+
 def current_verdicts(verdicts: DataFrame) -> DataFrame:
     """Per host and section, the verdict on the latest submission and the last one that passed."""
     recency, errors = F.struct(*REVISIONS.order), F.col("validation_errors")
@@ -40,7 +52,7 @@ def current_verdicts(verdicts: DataFrame) -> DataFrame:
 def distinct_findings(submissions: DataFrame, book: RuleBook) -> DataFrame:
     """The findings of all submissions. Copies are dropped from the findings, which are small."""
     docs = submissions.select("submission_id", "host", "section", "doc")
-    return validation.findings(docs, book).distinct()
+    return validation.findings(_blank_unreadable(docs), book).distinct()
 
 
 def assemble(docs: DataFrame, *per_host: Column) -> DataFrame:
@@ -103,7 +115,7 @@ def field_profile(submissions: DataFrame, field_rules: DataFrame) -> DataFrame:
         "section", F.col("rule_path").alias("field"), F.lit(True).alias("declared")
     )
     return (
-        trees.walk(docs, trees.max_depth(submissions))
+        trees.walk(_blank_unreadable(docs), trees.max_depth(submissions))
         .where(F.col("trail") != "")
         .groupBy("section", trees.field_of(F.col("trail")).alias("field"), "kind")
         .agg(
@@ -122,9 +134,7 @@ def revision_changes(submissions: DataFrame) -> DataFrame:
 
     Both revisions meet in one row before they are walked, so their leaves are compared in place.
     """
-    readable = REVISIONS.prepare(submissions).where(
-        json_text.parse_document(F.col("doc")).isNotNull()
-    )
+    readable = REVISIONS.prepare(submissions).where(json_text.is_readable(F.col("doc")))
     pair = ["submission_id", "previous_id", "host", "section"]
     both = (
         REVISIONS.previous(readable, "older", F.struct("submission_id", "doc"))

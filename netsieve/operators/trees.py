@@ -96,8 +96,8 @@ def walk(docs: DataFrame, depth: int, enter: Callable[[str], Column] | None = No
 
     The other columns are repeated. Added are ``path`` (like ``ospf.nets[0].ip``), ``trail``,
     ``kind``, a scalar's ``text``, a container's ``size`` and a mapping's ``keys``. Every document
-    has a row for its top, whose trail is ''. That row's kind is null, and it stays alone, unless
-    the text is readable: one JSON mapping without a repeated key.
+    has a row for its top, whose trail is ''. Each text must be readable or null. A null text has
+    only that row, with a null kind.
 
     ``enter(kind)`` says, by ``trail`` and the other columns, where to go into a 'list' or a
     'dict' below the top. By default all are entered.

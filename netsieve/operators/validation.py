@@ -1,7 +1,8 @@
 """Check JSON documents against a rule book.
 
-Documents are walked into one row per value where they lie, and each value is joined to its rule.
-Only findings are ever shuffled. No finding repeats a value, since values may be secrets.
+Documents that a quick screen cannot clear are walked into one row per value where they lie, and
+each value is joined to its rule. Only findings are ever shuffled. No finding repeats a value, since
+values may be secrets.
 """
 
 from collections import defaultdict
@@ -11,7 +12,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsieve.operators import trees
+from netsieve.functions.arrays import once
+from netsieve.operators import screening, trees
 from netsieve.operators.rules import LIMIT_KEYS, Rule, RuleBook, Value
 from netsieve.small_tables import small_frame
 
@@ -67,6 +69,14 @@ def _rule_table(spark: SparkSession, rules: dict[tuple[str, str], Rule]) -> Data
     return small_frame(spark, rows, _RULE_TABLE)
 
 
+def _screened(docs: DataFrame, book: RuleBook) -> DataFrame:
+    """Mark the documents that are surely valid as ``_cleared``, and drop their text."""
+    cleared = screening.is_surely_valid(F.col("section"), F.col("doc"), book)
+    return docs.select("*", once(cleared.alias("_cleared"))).withColumn(
+        "doc", F.when(~F.col("_cleared"), F.col("doc"))
+    )
+
+
 def _ruled_values(docs: DataFrame, book: RuleBook) -> DataFrame:
     """Every value with its rule, if any, going only into containers that their rule expects."""
     rules = _rules_by_trail(book)
@@ -124,7 +134,8 @@ def _findings_or_blank(docs: DataFrame, book: RuleBook) -> DataFrame:
         F.when(broken, finding(path, rule, limit)) for rule, (limit, broken) in limits.items()
     ]
     found = (
-        F.when(has_no_rule, F.array(F.when(is_key, finding(path, "unknown"))))
+        F.when(F.col("_cleared"), None)
+        .when(has_no_rule, F.array(F.when(is_key, finding(path, "unknown"))))
         .when(F.isnull("kind"), F.array(finding(path, "parse_error")))
         .when(is_null, F.array(finding(path, "nullable")))
         .when(wrong_type, F.array(finding(path, "type", "value_type")))
@@ -135,7 +146,7 @@ def _findings_or_blank(docs: DataFrame, book: RuleBook) -> DataFrame:
     faults = [has_no_rule, is_null, wrong_type, F.size(absent) > 0]
     noteworthy = reduce(or_, [is_top, *faults, *(broken for _, broken in limits.values())])
     return (
-        _ruled_values(docs, book)
+        _ruled_values(_screened(docs, book), book)
         .where(noteworthy)
         .select(*docs.drop("doc").columns, F.explode_outer(found).alias("finding"))
     )
@@ -144,8 +155,9 @@ def _findings_or_blank(docs: DataFrame, book: RuleBook) -> DataFrame:
 def findings(docs: DataFrame, book: RuleBook) -> DataFrame:
     """One row of path, rule and message per fault, with the document's other columns.
 
-    ``docs`` needs ``section`` and the JSON text ``doc``. Sections without rules are skipped.
-    A null or a wrong type ends the checks of that value and of everything below it.
+    ``docs`` needs ``section`` and the JSON text ``doc``, which is null if it was unreadable.
+    Sections without rules are skipped. A null or a wrong type ends the checks of that value and of
+    everything below it.
     """
     ruled = docs.where(F.col("section").isin(book.sections))
     rows = _findings_or_blank(ruled, book).where(F.col("finding").isNotNull())

@@ -39,7 +39,7 @@ def host_verdicts(spark: SparkSession, source: Source, out_dir: str | None = Non
     Replaces the report ``host_verdicts`` in Parquet, JSON and CSV.
     """
     fleet = Fleet(spark, source)
-    verdicts = validation.verdicts(fleet.submissions, fleet.rule_book())
+    verdicts = submissions.judge(fleet.submissions, fleet.rule_book())
     report = Report(Results(spark, out_dir), "host_verdicts")
     return report.replace(submissions.current_verdicts(verdicts))
 
@@ -47,7 +47,7 @@ def host_verdicts(spark: SparkSession, source: Source, out_dir: str | None = Non
 def assemble_device_intent(spark: SparkSession, source: Source) -> DataFrame:
     """Combine each host's latest valid submissions into the typed design that rendering reads."""
     fleet = Fleet(spark, source)
-    verdicts = validation.verdicts(fleet.submissions, fleet.rule_book())
+    verdicts = submissions.judge(fleet.submissions, fleet.rule_book())
     return submissions.latest_valid_designs(fleet.submissions, verdicts)
 
 
@@ -59,7 +59,7 @@ def promote_submissions(
     Replaces the tables ``device_intent`` and ``rejected_submissions``; the input is not changed.
     """
     fleet, results = Fleet(spark, source), Results(spark, out_dir)
-    verdicts = materialize(validation.verdicts(fleet.submissions, fleet.rule_book()))
+    verdicts = materialize(submissions.judge(fleet.submissions, fleet.rule_book()))
     results.table("rejected_submissions").replace(verdicts.where(F.size("findings") > 0))
     submitted = submissions.latest_valid_designs(fleet.submissions, verdicts)
     merged = results.table("device_intent").replace(submissions.promote(fleet.designs, submitted))

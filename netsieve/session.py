@@ -25,6 +25,7 @@ def build_session(
         SparkSession.builder.appName("netsieve")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
@@ -56,11 +57,9 @@ def new_work_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
-
-    The copy survives the loss of executors, has no lineage, and tells the planner its true size.
-    """
-    spark = rows.sparkSession
-    folder = new_work_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Compute ``rows`` once into a checkpoint, which survives the loss of executors."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

@@ -38,4 +38,4 @@ def across_cores(scan: DataFrame, key: str) -> DataFrame:
         return scan
     size = sum(FileSystem(spark, uri).size(uri) for uri in scan.inputFiles())
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return scan.repartition(tasks, key) if tasks > 2 * splits else scan
+    return scan.repartition(tasks, key) if tasks > splits else scan

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from netsieve.functions import config_text, interfaces, times
 from netsieve.functions.arrays import length_of
-from netsieve.operators import configs, history, validation
+from netsieve.operators import configs, history, submissions, validation
 from netsieve.operators.configs import DEVICE
 from netsieve.operators.skew import join_lookup
 from netsieve.sources.fleet import Fleet, Source
@@ -36,7 +36,7 @@ def stream_validate_submissions(
     found = F.col("findings")
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        verdicts = validation.verdicts(batch, book, keep_unruled=True).withColumns(
+        verdicts = submissions.judge(batch, book, keep_unruled=True).withColumns(
             {
                 "status": F.when(found.isNull(), "SKIPPED").otherwise(validation.status_of(found)),
                 "n_errors": length_of(found),

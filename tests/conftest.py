@@ -1,10 +1,12 @@
 import os
+from functools import partial
 
 import pytest
 
 from netsieve.operators import skew, topology
 from netsieve.operators.graphs import ancestry, sizing
 from netsieve.session import build_session
+from tests.support.concurrency import SideBySide
 from tests.support.odd_fleet import OddFleet
 from tests.support.tables import read_rows, write_tables
 
@@ -66,3 +68,14 @@ def tiny_limits(monkeypatch, spark):
     monkeypatch.setattr(sizing, "MAX_TASK_EDGES", 20)
     monkeypatch.setattr(ancestry, "MAX_LOCAL_GROUPS", 2)
     monkeypatch.setattr(topology, "HOSTS_PER_HAND", 2)
+
+
+@pytest.fixture(scope="session")
+def outcomes() -> SideBySide:
+    return SideBySide()
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Apply a check to this case's ``job``, together with the test's other jobs."""
+    return partial(outcomes.outcome, request.node)

@@ -78,30 +78,32 @@ CONFIG_BODY = [
     *["ip access-group guard", "match ip address 7 guard  7", "match ip address prefix-list p"],
     *["ip ospf authentication key-chain kc", "key-string made-up", "ip ssh version 2"],
 ]
+ROUTING_CONFIG = """\
+hostname gateway
+interface Vlan1
+ ip address 10.0.0.1 255.255.255.252
+ ip address 10.0.1.1 255.255.255.0 secondary
+interface Vlan2
+ ip address 10.0.0.9 255.255.255.0
+ shutdown
+ip route 0.0.0.0 0.0.0.0 10.0.0.2
+ip route 10.1.0.0 255.255.0.0 10.0.1.200 name spare
+ip route 10.2.0.0 255.255.0.0  10.0.0.10
+ip route 10.3.0.0 255.255.0.0 10.9.9.9
+ip route 10.3.0.0 255.255.0.0 10.9.9.9
+ip route 10.4.0.0 255.255.0.0 Null0
+"""
 BROKEN_YAML = [
-    *[
-        None,
-        "",
-        "\n",
-        "# only a note\n",
-        "- a\n",
-        "a: [1, 2\n",
-        "a: 1\n---\nb: 2\n",
-        "a: *nowhere\n",
-    ],
+    *[None, "", "\n", "# only a note\n", "- a\n"],
+    *["a: [1, 2\n", "a: 1\n---\nb: 2\n", "a: *nowhere\n"],
     *["---\nospf:\n  rid: 1\n  rid: 2\nospf: 3\n", "\n# note \n\t\nospf: {rid: 0x5dc}\t", "--- {}"],
     *["---\r\nospf:\r\n  rid: 01500 \r\n  ttl_sec_all: yes\r\n", f"---\nospf: {'é' * 75}\n"],
     "interfaces:\n- &it {enabled: True, mtu: 0o2734, name: 1:30, description: 2024-11-05}\n- *it\n",
 ]
 BROKEN_JSON = [
     *[None, "", "null", "[]", "{}", " {} ", '{"ospf":{}} x', '{"ospf":{}}]', '{"ospf":{}},{}'],
-    *[
-        '{"ospf":1,"ospf":2}',
-        "{'ospf':{}}",
-        '{"ospf":{"rid":01}}',
-        '{"ospf":{"rid":NaN}}',
-        '{"a":"',
-    ],
+    *['{"ospf":1,"ospf":2}', "{'ospf':{}}", '{"ospf":{"rid":01}}'],
+    *['{"ospf":{"rid":NaN}}', '{"a":"'],
     *['{"ospf.rid":1,"ospf":{"rid":15e2,"nets[]":{}}}', '{"\\u006fspf" : {"rid": 1.0 }, "": -0}'],
     '{"deep":' + "[" * 23 + "1" + "]" * 23 + "}",
 ]
@@ -356,6 +358,8 @@ class OddFleet:
                     }
                 )
         self.random.shuffle(rows)
+        latest = {"network": NETWORKS[0], "snapshot": "new", "uploaded_at": at(days=3)}
+        rows.append({**latest, "file_name": "gateway.conf", "text": ROUTING_CONFIG})
         return [{"config_id": number, **row} for number, row in enumerate(rows)]
 
     def readings(self) -> list[dict]:

@@ -56,13 +56,16 @@ def assert_right(spark, job, folder: str) -> int:
 
 
 @pytest.mark.parametrize("job", [*SQL, *PLAIN_PYTHON], ids=name_of)
-def test_result(spark, job, any_fleet, empty_fleet):
-    assert assert_right(spark, job, any_fleet) > 0 or any_fleet == empty_fleet
+@pytest.mark.parametrize("fleet", ["sample_fleet", "odd_fleet", "empty_fleet"])
+def test_result(spark, job, fleet, request, side_by_side):
+    folder = request.getfixturevalue(fleet)
+    n_rows = side_by_side(lambda each: assert_right(spark, each, folder))
+    assert n_rows > 0 or fleet == "empty_fleet"
 
 
 @pytest.mark.parametrize("job", SIZE_AWARE, ids=name_of)
-def test_result_beyond_the_size_limits(spark, job, odd_fleet, tiny_limits):
-    assert_right(spark, job, odd_fleet)
+def test_result_beyond_the_size_limits(spark, job, odd_fleet, tiny_limits, side_by_side):
+    side_by_side(lambda each: assert_right(spark, each, odd_fleet))
 
 
 @pytest.mark.parametrize("section", ["ospf", "keychains"])
