@@ -97,6 +97,7 @@ def _common_options() -> argparse.ArgumentParser:
         metavar=("DIR", "NETWORK", "SNAPSHOT"),
         help="folder of device configs, and the snapshot that they are",
     )
+    common.add_argument("--earlier", metavar="DIR", help="results of earlier jobs, to build on")
     common.add_argument("--out", metavar="DIR", help="folder for result tables")
     common.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -130,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run(job: Callable[..., DataFrame], args: argparse.Namespace) -> DataFrame:
     spark = build_session(args.master)
     upload = SnapshotFolder(*args.upload) if args.upload else None
-    source = Locations(args.tables, args.intent, args.inventory, args.rules, upload)
+    source = Locations(args.tables, args.intent, args.inventory, args.rules, upload, args.earlier)
     parameters = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in parameters if name in args}
     if "options" in parameters:

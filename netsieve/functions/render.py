@@ -21,6 +21,7 @@ line vty 0 4
  logging synchronous
  history size 100
  transport input ssh"""
+OSPF_HEAD = "router ospf 1"
 DEFAULT_REFERENCE_BANDWIDTH = 10000
 
 REPLACEABLE_BLOCKS = ("services", "login", "interfaces", "ospf", "keychains", "bgp", "alias")
@@ -63,7 +64,7 @@ def ospf_text(ospf: Column) -> Column:
     """The OSPF process block; '' for a null section."""
     bandwidth = F.coalesce(ospf["ref_band"], F.lit(DEFAULT_REFERENCE_BANDWIDTH))
     block = _lines(
-        "router ospf 1",
+        OSPF_HEAD,
         " no shutdown",
         _line(" auto-cost reference-bandwidth ", bandwidth),
         _line(" router-id ", ospf["rid"]),

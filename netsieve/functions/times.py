@@ -16,6 +16,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def whole_seconds(n_micros: Column) -> Column:
+    """A span that is not negative, from microseconds to seconds, rounded down."""
+    return F.call_function("div", n_micros, F.lit(micros(timedelta(seconds=1))))
+
+
 def slot(time: Column, width: timedelta) -> Column:
     """The number of the fixed-width slot since the epoch that holds ``time``."""
     instant, size = F.unix_micros(time), F.lit(micros(width))

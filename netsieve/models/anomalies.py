@@ -1,8 +1,9 @@
 """Score configs by how surprising their lines are among devices of the same role.
 
-A trait is a line in its block with the values blanked out, so that an address of its own does not
-make a device unusual. The model is each trait's share of a role's devices. A device scores the
-surprisal, in bits, of every rare trait that it has and of every usual one that it lacks.
+A trait is a line in its block. Its values are blanked out, so that an address of its own does not
+make a device unusual, unless the fleet has settled on one wording, as with ``ip ssh version 2``.
+The model is each trait's share of a role's devices. A device scores the surprisal, in bits, of
+every rare trait that it has and of every usual one that it lacks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,27 +19,59 @@ from netsieve.session import materialize
 # Having or lacking a trait is unusual if at most this share of the role's devices do the same.
 MAX_UNUSUAL_SHARE = 0.1
 
+# A line is settled if one wording has this share of its uses, and at least this many.
+MIN_SETTLED_SHARE = 0.85
+MIN_SETTLED_USES = 10
+
 # Every device has this trait, so that one with nothing unusual still gets a row.
 _ANY_DEVICE = ""
 
 
-def device_traits(files: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Each device with a current config, its ``device_role`` and its distinct ``traits``."""
+def _in_context(block: Column, shape: Column) -> Column:
+    """The lines of a block, those of its body prefixed with the head of the block's ``shape``."""
+    head = F.substring_index(shape, "\n", 1)
+    context = F.when(head.startswith("interface "), "interface").otherwise(head)
+    prefix = F.concat(F.lit("\n"), context, F.lit(" > "))
+    return F.split(F.replace(block, F.lit("\n "), prefix), "\n")
+
+
+def _config_lines(files: DataFrame) -> DataFrame:
+    """Each ``line`` of each current config and its ``shape``; both are null for an empty config."""
+    text = F.col("text")
+    evenly_indented = F.regexp_replace(templates.comparable_text(text), "\n  +", "\n ")
+    blocks = {
+        "line": templates.blocks_of(text),
+        "shape": templates.blocks_of(templates.with_slots(text)),
+    }
+    lines = [F.flatten(F.zip_with(name, "shape", _in_context)).alias(name) for name in blocks]
+    configs = current_configs(files, evenly_indented.alias("text")).withColumns(blocks)
+    return materialize(configs.select(*DEVICE, *lines)).select(
+        *DEVICE, F.inline_outer(F.arrays_zip(*blocks))
+    )
 
-    def of_block(shape: Column) -> Column:
-        head = F.substring_index(shape, "\n", 1)
-        context = F.when(head.startswith("interface "), "interface").otherwise(head)
-        return F.transform(
-            F.split(shape, "\n"),
-            lambda line, pos: F.when(pos == 0, line).otherwise(
-                F.concat_ws(" > ", context, F.ltrim(line))
-            ),
-        )
 
-    shapes = templates.blocks_of(templates.with_slots(templates.comparable_text(F.col("text"))))
-    lines = F.flatten(F.transform(F.array_distinct(shapes), of_block))
-    traits = F.array_union(lines, F.array(F.lit(_ANY_DEVICE))).alias("traits")
-    return inventory.with_role(current_configs(files, traits), hosts)
+def _settled_shapes(lines: DataFrame) -> DataFrame:
+    needed = F.greatest(F.sum("count") * MIN_SETTLED_SHARE, F.lit(MIN_SETTLED_USES))
+    return (
+        lines.groupBy("shape", "line")
+        .count()
+        .groupBy("shape")
+        .agg((F.max("count") >= needed).alias("is_settled"))
+        .where("is_settled")
+    )
+
+
+def device_traits(files: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each device with a current config, its ``device_role`` and its distinct ``traits``."""
+    lines = _config_lines(files)
+    trait = F.when(F.col("is_settled"), F.col("line")).otherwise(F.col("shape"))
+    # A device's lines come from a single file, so their set is no larger than one input row.
+    devices = (
+        join_lookup(lines, _settled_shapes(lines), ["shape"], "left")
+        .groupBy(DEVICE)
+        .agg(F.array_union(F.collect_set(trait), F.array(F.lit(_ANY_DEVICE))).alias("traits"))
+    )
+    return inventory.with_role(devices, hosts)
 
 
 def trait_shares(devices: DataFrame) -> DataFrame:

@@ -63,3 +63,10 @@ def predict(model: PipelineModel, features: DataFrame) -> DataFrame:
         F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("predicted_role"),
         F.round(F.array_max(vector_to_array("probability")), 6).alias("confidence"),
     )
+
+
+def without_prediction(features: DataFrame) -> DataFrame:
+    """The columns of ``predict`` as nulls, for a fleet that has no labels to learn from."""
+    return features.drop("counts").withColumns(
+        {"predicted_role": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+    )

@@ -1,8 +1,9 @@
 """Shared templates, and the values that each device fills them with.
 
 Words that can vary are found by pattern and become slots. Blocks whose heads then look the same
-share a template, made of all lines seen in them. A slot in which every device agrees is folded
-back into the text, and each line is marked as fixed, optional or repeated.
+share a template, made of all lines seen in them. A slot in which nearly all devices agree is folded
+back into the text, and each line is marked as fixed, optional, repeated or rare. A device that
+disagrees with a folded value gets that line as an override.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,9 +32,12 @@ _SPARE_SPACES = r" (?![^ \n])(?<=[^ \n] )(?: *+(?![^\n])| *(?= ))"
 _SECRETS = rf"([ \n](?:{'|'.join(SECRET_KEYWORDS)}|secret|password|community) )[^\n]++"
 _LINE_KEY = ["template", "shape"]
 
-# A line that is doubled or missing in at most this share of its blocks is still a fixed one.
+# Up to this share of deviations leaves a line fixed and a value shared.
 _STRAY_SHARE = 0.05
 
+# A line in less than this share of its template's blocks is one to review rather than to adopt.
+_RARE_SHARE = 0.01
+
 
 def comparable_text(text: Column) -> Column:
     """A marked config without comments, uneven spacing or secrets.
@@ -101,12 +105,14 @@ def induce(lines: DataFrame) -> DataFrame:
 
     ``fillers`` holds, per slot of the shape, the value folded into it, or ``SLOT`` if it is open.
     """
-    value = F.col("value")
-    is_constant = (F.min(value) == F.max(value)) & ~F.min(value).contains("{")
+    commonest = F.max(F.struct("count", "value"))["value"]
+    is_shared = (F.max("count") >= F.sum("count") * (1 - _STRAY_SHARE)) & ~commonest.contains("{")
     fillers = (
         lines.select(*_LINE_KEY, F.posexplode("values").alias("slot", "value"))
+        .groupBy(*_LINE_KEY, "slot", "value")
+        .count()
         .groupBy(*_LINE_KEY, "slot")
-        .agg(F.when(is_constant, F.min(value)).otherwise(SLOT).alias("filler"))
+        .agg(F.when(is_shared, commonest).otherwise(SLOT).alias("filler"))
         .groupBy(_LINE_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("slot", "filler")))["filler"].alias("fillers"))
     )
@@ -124,7 +130,8 @@ def induce(lines: DataFrame) -> DataFrame:
         .withColumn("fillers", F.coalesce("fillers", F.array()))
     )
     usage = (
-        F.when(F.col("n_lines") > F.col("n_blocks") * (1 + _STRAY_SHARE), "repeated")
+        F.when(F.col("n_blocks") < F.col("n_all") * _RARE_SHARE, "rare")
+        .when(F.col("n_lines") > F.col("n_blocks") * (1 + _STRAY_SHARE), "repeated")
         .when(F.col("n_blocks") < F.col("n_all") * (1 - _STRAY_SHARE), "optional")
         .otherwise("fixed")
     )
@@ -142,13 +149,15 @@ def induce(lines: DataFrame) -> DataFrame:
 def bind(lines: DataFrame, templates: DataFrame) -> DataFrame:
     """Each line of each device as a template line and the values of its open slots."""
     open_values = F.filter("values", lambda value, slot: F.get("fillers", slot) == SLOT)
+    clashes = F.zip_with("values", "fillers", lambda own, filler: ~filler.isin(own, SLOT))
+    overrides = F.array_contains(clashes, True)
     return join_lookup(lines, templates, _LINE_KEY).select(
         *DEVICE,
         "block_pos",
         "line_pos",
         "template",
-        "line",
-        "usage",
+        F.when(overrides, F.col("shape")).otherwise(F.col("line")).alias("line"),
+        F.when(overrides, "override").otherwise(F.col("usage")).alias("usage"),
         "n_blocks",
-        open_values.alias("slot_values"),
+        F.when(overrides, F.col("values")).otherwise(open_values).alias("slot_values"),
     )

@@ -11,6 +11,7 @@ from netsieve.functions.interfaces import Selector
 from netsieve.functions.ipv4 import Subnet
 from netsieve.operators import inventory, totals
 from netsieve.operators.skew import latest
+from netsieve.small_tables import broadcast_small
 
 INTERFACE = ["network", "host", "interface"]
 READING_ORDER = ["polled_at", "reading_id"]
@@ -79,7 +80,7 @@ def with_policies(table: DataFrame, policies: DataFrame) -> DataFrame:
     """Pair each interface with every valid policy whose prefix starts its name.
 
     Adds ``in_supernet``. Joining on the first letter, and on '' for the empty prefix, makes this a
-    hash join. ``table`` may be a stream.
+    broadcast hash join, so ``table`` is not shuffled and may be a stream.
     """
     valid = policies.where(_policy_fault().isNull()).select(
         "*",
@@ -91,7 +92,7 @@ def with_policies(table: DataFrame, policies: DataFrame) -> DataFrame:
     return (
         table.select("*", once(*Subnet.parse(F.col("primary_network")).columns("_own_")))
         .withColumn("_initial", F.explode(initials))
-        .join(valid, "_initial")
+        .join(broadcast_small(valid, "policies"), "_initial")
         .where(interfaces.has_prefix(F.col("prefix")))
         .select(*table.columns, *policies.columns, is_inside.alias("in_supernet"))
     )

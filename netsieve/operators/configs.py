@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netsieve.functions import config_text
+from netsieve.functions import config_text, design_blocks
 from netsieve.functions.arrays import names_where
 from netsieve.functions.interface_blocks import interface_blocks, read_blocks
 from netsieve.operators.ordered import Ordering
 from netsieve.operators.skew import join_lookup, latest
+from netsieve.schemas import SECTION_TYPES
 from netsieve.session import materialize
 
 DEVICE = ["network", "host"]
@@ -49,9 +50,8 @@ def latest_uploads(files: DataFrame) -> DataFrame:
 def identify_devices(files: DataFrame) -> DataFrame:
     """Each device's current file, how it was named, and how many files claim the device."""
     text = F.col("text")
-    named_by = F.when(
-        config_text.declared_hostname(text).isNull(), "file_name"
-    ).otherwise("hostname")
+    is_declared = config_text.declared_hostname(text).isNotNull()
+    named_by = F.when(is_declared, "hostname").otherwise("file_name")
     facts = F.struct(
         "config_id",
         "snapshot",
@@ -81,6 +81,18 @@ def extract_interfaces(configs: DataFrame) -> DataFrame:
     return read_blocks(configs.select(*configs.drop("text").columns, block))
 
 
+def running_designs(files: DataFrame) -> DataFrame:
+    """Each current config as a design, with the columns of the table of approved designs."""
+    text = F.col("text")
+    read = {
+        "interfaces": design_blocks.interfaces_section,
+        "ospf": design_blocks.ospf_section,
+        "keychains": design_blocks.keychains_section,
+    }
+    sections = [read[name](text).cast(ddl).alias(name) for name, ddl in SECTION_TYPES.items()]
+    return current_configs(files, *sections).select("host", "network", *SECTION_TYPES)
+
+
 def _comparison_sides(files: DataFrame) -> DataFrame:
     """Each kept upload as the newer side of one comparison, and as the older side of the next."""
     in_order = Ordering(["network"], ["uploaded_at", "snapshot"])

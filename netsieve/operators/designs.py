@@ -1,4 +1,4 @@
-"""Checks of approved designs: addresses, named neighbours and key chains."""
+"""Checks of approved designs: field rules, addresses, named neighbours and key chains."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from netsieve.functions import ipv4
 from netsieve.functions.arrays import index_by, is_repeated, let, look_up, names_where, once
 from netsieve.functions.ipv4 import Subnet
+from netsieve.operators import validation
+from netsieve.operators.rules import RuleBook
 from netsieve.operators.skew import join_lookup
+from netsieve.schemas import SECTION_TYPES
 
 WEAK_ALGORITHMS = ("md5", "hmac-sha-1")
 
@@ -18,6 +21,16 @@ def subnet_of(interface: Column) -> Subnet:
     return Subnet.around(ipv4.to_number(interface["ipv4"]), ipv4.mask_length(interface["mask"]))
 
 
+def rule_violations(designs: DataFrame, book: RuleBook) -> DataFrame:
+    """The findings of each section that a design has, where a null field counts as absent."""
+    docs = {section: F.to_json(F.struct(section)) for section in SECTION_TYPES}
+    present = [F.when(F.isnotnull(section), doc).alias(section) for section, doc in docs.items()]
+    sections = designs.select("host", *present).unpivot("host", list(docs), "section", "doc")
+    return validation.findings(sections.dropna(), book).select(
+        "host", "section", "path", "rule", "message"
+    )
+
+
 def non_private_addresses(designs: DataFrame) -> DataFrame:
     """The designed addresses that are 'malformed' or 'not_private'."""
     number = F.col("number")

@@ -16,12 +16,12 @@ from netsieve.functions.interface_blocks import (
     name_of,
     read_blocks,
 )
+from netsieve.functions.render import OSPF_HEAD
 from netsieve.operators.audit import INTERFACE
 from netsieve.operators.configs import DEVICE, current_configs
 from netsieve.session import materialize
 
 COMPARED_FIELDS = ("primary_address", "mtu", "admin_up", "description")
-OSPF_HEAD = "router ospf 1"
 
 
 def _designed_properties(interface: Column) -> dict[str, Column]:
@@ -138,10 +138,8 @@ def _managed_lines(text: Column) -> Column:
     """Each body line of the interface and OSPF blocks, and one empty line, below its head."""
 
     def keyed(block: Column) -> Column:
-        is_interface = block.startswith("\ninterface")
-        head = F.when(
-            is_interface, F.concat(F.lit("interface "), name_of(block))
-        ).otherwise(OSPF_HEAD)
+        interface_head = F.concat(F.lit("interface "), name_of(block))
+        head = F.when(block.startswith("\ninterface"), interface_head).otherwise(OSPF_HEAD)
         body = config_text.all_matches(F.regexp_replace(block, "  +", " "), r"\n ([^\n]*+)")
         lines = F.array_append(body, "")
         return let(

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netsieve.session import materialize
+from netsieve.session import save_step
 from netsieve.small_tables import small_frame
 
 # Up to this many groups have at most 250,000 ancestors in all, and are searched without jobs.
@@ -48,7 +48,7 @@ def _search(group: str, parents: Parents) -> Iterator[tuple[str, str, list[int],
 def _search_by_joins(groups: DataFrame) -> DataFrame:
     """Extend the routes by one parent and keep the best per ancestor, until nothing changes."""
     known = groups.select(F.col("group_name").alias("parent"))
-    steps = materialize(
+    steps = save_step(
         groups.select(
             F.col("group_name").alias("ancestor"), F.posexplode("parents").alias("pos", "parent")
         ).join(known, "parent", "left_semi")
@@ -69,7 +69,7 @@ def _search_by_joins(groups: DataFrame) -> DataFrame:
             F.array_append("visited", F.col("parent")).alias("visited"),
             (F.col("distance") + 1).alias("distance"),
         )
-        best = materialize(
+        best = save_step(
             starts.unionByName(longer)
             .groupBy("group_name", "ancestor")
             .agg(

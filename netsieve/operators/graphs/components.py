@@ -4,13 +4,14 @@ Hosts are joined to their segments and not to each other, so a segment of n host
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.operators.graphs import in_task, sizing
 from netsieve.operators.skew import join_lookup
-from netsieve.session import materialize
+from netsieve.session import save_step
 
 
 def islands(members: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,8 +21,8 @@ def islands(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
 
     def by_joins(large: DataFrame) -> DataFrame:
-        hosts, edges = numbered_graph(large, keys)
-        labelled = materialize(label(hosts, spanning_forest(edges)))
+        hosts, _, edges = numbered_graph(large, keys)
+        labelled = save_step(label(hosts, spanning_forest(edges)))
         names = labelled.groupBy("component").agg(F.min("host").alias("island"))
         return join_lookup(labelled, names, ["component"]).select(*keys, "host", "island")
 
@@ -29,23 +30,30 @@ def islands(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sizing.solve_by_size(rows, keys, in_task.islands, by_joins, "host string, island string")
 
 
-def numbered_graph(members: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The hosts, each with an even ``vertex`` number, and the edges.
+class Graph(NamedTuple):
+    """Hosts with even ``vertex`` numbers, segments with odd ones, and edges from ``a`` to ``b``."""
 
-    An edge goes from host ``a`` to segment ``b``, and keeps any further columns of ``members``.
+    hosts: DataFrame
+    segments: DataFrame
+    edges: DataFrame
+
+
+def numbered_graph(members: DataFrame, keys: Sequence[str]) -> Graph:
+    """The graph with an edge from each host to each of its segments.
+
+    An edge keeps any further columns of ``members``.
     """
 
     def numbered(name: str, parity: int) -> DataFrame:
         distinct = members.select(*keys, name).dropna().distinct()
-        return materialize(
+        return save_step(
             distinct.withColumn("vertex", F.monotonically_increasing_id() * 2 + parity)
         )
 
-    hosts = numbered("host", 0)
-    edges = members.join(hosts.withColumnRenamed("vertex", "a"), [*keys, "host"]).join(
-        numbered("segment", 1).withColumnRenamed("vertex", "b"), [*keys, "segment"]
-    )
-    return hosts, materialize(edges.drop(*keys, "host", "segment"))
+    hosts, segments = numbered("host", 0), numbered("segment", 1)
+    edges = members.join(hosts.withColumnRenamed("vertex", "a"), [*keys, "host"])
+    edges = edges.join(segments.withColumnRenamed("vertex", "b"), [*keys, "segment"])
+    return Graph(hosts, segments, save_step(edges.drop(*keys, "host", "segment")))
 
 
 def label(vertices: DataFrame, forest: DataFrame, name: str = "component") -> DataFrame:
@@ -63,8 +71,8 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
     live = edges.select(F.col("a").alias("u"), F.col("b").alias("v"), "a", "b")
     contractions = []
     while live.count() > sizing.MAX_TASK_EDGES:
-        contractions.append(materialize(_join_leaders(live, seed=len(contractions))))
-        live = materialize(_contract(live, contractions[-1]))
+        contractions.append(save_step(_join_leaders(live, seed=len(contractions))))
+        live = save_step(_contract(live, contractions[-1]))
 
     forest = sizing.solve_in_one_task(
         live, in_task.merge_edges, "vertex long, root long, a long, b long"
@@ -74,7 +82,7 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
         resolved = merges.join(later, "root", "left").withColumn(
             "root", F.coalesce("final", "root")
         )
-        forest = materialize(forest.unionByName(resolved.drop("final")))
+        forest = save_step(forest.unionByName(resolved.drop("final")))
     return forest
 
 

@@ -1,10 +1,12 @@
-"""The hosts whose removal splits an island.
+"""The hosts or segments whose removal splits an island.
 
 Large graphs follow Tarjan and Vishkin, "An efficient parallel biconnectivity algorithm" (1985).
 It needs no depth-first search, so the number of steps is logarithmic however long the chains are.
 """
 
 from collections.abc import Sequence
+from functools import partial
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,34 +16,36 @@ from netsieve.operators.graphs import in_task, sizing
 from netsieve.operators.graphs.components import label, numbered_graph, spanning_forest
 from netsieve.operators.ordered import Ordering
 from netsieve.operators.skew import join_lookup
-from netsieve.session import materialize
+from netsieve.session import save_step
 
 
-def cut_points(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each host that holds its island together, with n_pieces, n_cut_off and island_size.
+def cut_points(
+    members: DataFrame, keys: Sequence[str], of: Literal["host", "segment"] = "host"
+) -> DataFrame:
+    """Each host or segment that holds its island together, with n_pieces, n_cut_off, island_size.
 
-    ``members`` has the keys, ``host`` and a non-null ``segment``. The largest piece is not counted
-    as cut off.
+    ``members`` has the keys, ``host`` and a non-null ``segment``. Sizes count hosts, and the
+    largest piece is not counted as cut off.
     """
     pieces = sizing.solve_by_size(
         members.select(*keys, "host", "segment"),
         keys,
-        in_task.split_pieces,
-        lambda large: _split_pieces(large, keys),
-        "host string, n_hosts long, island_size long",
+        partial(in_task.split_pieces, at_hosts=of == "host"),
+        lambda large: _split_pieces(large, keys, of),
+        f"{of} string, n_hosts long, island_size long",
     )
-    # Besides the subtrees that hang on a host, what remains of the island is one more piece.
-    others = F.col("island_size") - 1
+    # Besides the subtrees that hang on a vertex, what remains of the island is one more piece.
+    others = F.col("island_size") - (1 if of == "host" else 0)
     remainder = others - F.sum("n_hosts")
     return (
         pieces.where(F.col("n_hosts") > 0)
-        .groupBy(*keys, "host", "island_size")
+        .groupBy(*keys, of, "island_size")
         .agg(
             (F.count("*") + (remainder > 0).cast("long")).alias("n_pieces"),
             (others - F.greatest(F.max("n_hosts"), remainder)).alias("n_cut_off"),
         )
         .where(F.col("n_pieces") > 1)
-        .select(*keys, "host", "n_pieces", "n_cut_off", "island_size")
+        .select(*keys, of, "n_pieces", "n_cut_off", "island_size")
     )
 
 
@@ -55,21 +59,21 @@ def _of(tree: DataFrame, role: str, *columns: str) -> DataFrame:
     return tree.select(F.col("vertex").alias(role), *renamed)
 
 
-def _split_pieces(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    hosts, edges = numbered_graph(members, keys)
-    tree = materialize(_rooted_tree(spanning_forest(edges)))
-    arcs = materialize(
+def _split_pieces(members: DataFrame, keys: Sequence[str], of: str) -> DataFrame:
+    hosts, segments, edges = numbered_graph(members, keys)
+    tree = save_step(_rooted_tree(spanning_forest(edges)))
+    arcs = save_step(
         _both_ways(edges).join(tree, "vertex").join(_of(tree, "other", "entry"), "other")
     )
-    tree = materialize(_with_subtree_totals(tree, arcs))
+    tree = save_step(_with_subtree_totals(tree, arcs))
 
     # A vertex stands for the edge to its parent. Two such edges lie on one cycle if another edge
     # joins their subtrees, or if the lower one's subtree reaches out of the upper one's.
     across = arcs.where(F.col("other_entry") > F.col("exit")).select("vertex", "other")
     escapes = (F.col("low") < F.col("parent_entry")) | (F.col("high") > F.col("parent_exit"))
     upward = tree.join(_of(tree, "parent", "entry", "exit"), "parent").where(escapes)
-    on_one_cycle = materialize(across.union(upward.select("vertex", "parent")).toDF("a", "b"))
-    tree = materialize(label(tree, spanning_forest(on_one_cycle), "block"))
+    on_one_cycle = save_step(across.union(upward.select("vertex", "parent")).toDF("a", "b"))
+    tree = save_step(label(tree, spanning_forest(on_one_cycle), "block"))
 
     roots = tree.where(F.isnull("parent")).select(
         "component", F.col("n_hosts").alias("island_size")
@@ -79,15 +83,15 @@ def _split_pieces(members: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(F.col("block") != F.col("parent_block"))
         .groupBy("component", F.col("parent").alias("vertex"), "block")
         .agg(F.sum("n_hosts").alias("n_hosts"))
-        .join(hosts, "vertex")
+        .join(hosts if of == "host" else segments, "vertex")
     )
-    return join_lookup(pieces, roots, ["component"]).select(*keys, "host", "n_hosts", "island_size")
+    return join_lookup(pieces, roots, ["component"]).select(*keys, of, "n_hosts", "island_size")
 
 
 def _rooted_tree(forest: DataFrame) -> DataFrame:
     """Each vertex's parent, and the steps at which a walk around its tree enters and exits it."""
     around = Ordering(["vertex"], ["other"])
-    arcs = materialize(label(_both_ways(forest), forest))
+    arcs = save_step(label(_both_ways(forest), forest))
     is_root = F.col("vertex") == F.col("component")
     last = arcs.where(~is_root).groupBy("vertex").agg(F.max("other").alias("last"))
     # The walk leaves a vertex for one neighbour right after arriving from the one before it.
@@ -100,14 +104,13 @@ def _rooted_tree(forest: DataFrame) -> DataFrame:
     )
     source, target, step = F.col("arc")[0], F.col("arc")[1], F.col("step")
     visits = F.stack(F.lit(2), target, source, step + 1, source, F.lit(None).cast("long"), step)
+    first_source = F.min_by("source", F.when(F.isnotnull("source"), step))
     return (
         _numbered_steps(walk)
         .select("component", visits.alias("vertex", "source", "step"))
         .groupBy("component", "vertex")
         .agg(
-            F.when(
-                ~is_root, F.min_by("source", F.when(F.isnotnull("source"), step))
-            ).alias("parent"),
+            F.when(~is_root, first_source).alias("parent"),
             F.min(step).alias("entry"),
             F.max(step).alias("exit"),
         )
@@ -116,13 +119,13 @@ def _rooted_tree(forest: DataFrame) -> DataFrame:
 
 def _numbered_steps(walk: DataFrame) -> DataFrame:
     """Number linked arcs from 0. Each pass doubles how far back ``behind`` points."""
-    walk = materialize(walk.withColumn("step", F.isnotnull("behind").cast("long")))
+    walk = save_step(walk.withColumn("step", F.isnotnull("behind").cast("long")))
     while not walk.where(F.isnotnull("behind")).isEmpty():
         earlier = walk.select(F.col("arc").alias("behind"), F.struct("behind", "step").alias("its"))
         jumped = walk.join(earlier, "behind").select(
             "component", "arc", "its.behind", (F.col("step") + F.col("its.step")).alias("step")
         )
-        walk = materialize(walk.where(F.isnull("behind")).unionByName(jumped))
+        walk = save_step(walk.where(F.isnull("behind")).unionByName(jumped))
     return walk
 
 
@@ -159,7 +162,7 @@ def _with_subtree_totals(tree: DataFrame, arcs: DataFrame) -> DataFrame:
         .where(F.isnotnull("span"))
     )
     return (
-        parts.join(materialize(spans), ["component", "level", "span"])
+        parts.join(save_step(spans), ["component", "level", "span"])
         .groupBy(tree.columns)
         .agg(*totals)
     )

@@ -39,8 +39,8 @@ def islands(members: list[Membership]) -> Iterator[tuple[str, str]]:
     return ((host, least.get(host, host)) for host in {host for host, _ in members})
 
 
-def split_pieces(members: list[Membership]) -> Iterator[tuple[str, int, int]]:
-    """(host, hosts in piece, hosts in island) per subtree that hangs on a host alone.
+def split_pieces(members: list[Membership], at_hosts: bool) -> Iterator[tuple[str, int, int]]:
+    """(name, hosts in piece, hosts in island) per subtree that hangs on one host, or one segment.
 
     This is the low-point search for cut vertices, on the graph of hosts and their segments.
     """
@@ -60,7 +60,7 @@ def split_pieces(members: list[Membership]) -> Iterator[tuple[str, int, int]]:
                     parent = stack[-1][0]
                     low[parent] = min(low[parent], low[vertex])
                     n_hosts[parent] += n_hosts[vertex]
-                    if parent[0] and low[vertex] >= entered[parent]:
+                    if parent[0] == at_hosts and low[vertex] >= entered[parent]:
                         pieces.append((parent[1], n_hosts[vertex]))
             elif other in entered:
                 low[vertex] = min(low[vertex], entered[other])
@@ -68,7 +68,7 @@ def split_pieces(members: list[Membership]) -> Iterator[tuple[str, int, int]]:
                 entered[other] = low[other] = len(entered)
                 n_hosts[other] = int(other[0])
                 stack.append((other, iter(neighbours[other])))
-        yield from ((host, size, n_hosts[start]) for host, size in pieces)
+        yield from ((name, size, n_hosts[start]) for name, size in pieces)
 
 
 def shortest_paths(arcs: list[tuple]) -> Iterator[tuple]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from netsieve.operators.graphs import in_task, sizing
 from netsieve.operators.graphs.components import numbered_graph
 from netsieve.operators.skew import join_lookup
-from netsieve.session import materialize
+from netsieve.session import save_step
 
 # Bypassing a vertex with at most this many neighbours adds no more arcs than it removes.
 _MAX_BYPASSED_DEGREE = 3
@@ -51,15 +51,15 @@ def _joined(first: str, second: str) -> Column:
 
 
 def _cheapest(arcs: DataFrame) -> DataFrame:
-    return materialize(arcs.groupBy("vertex", "target").agg(F.min("step").alias("step")))
+    return save_step(arcs.groupBy("vertex", "target").agg(F.min("step").alias("step")))
 
 
 def _by_joins(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    hosts, edges = numbered_graph(rows, keys)
+    hosts, _, edges = numbered_graph(rows, keys)
     free, paid = _path(F.lit(0), F.lit(0)), _path(F.col("cost"), F.lit(1))
     both_ways = edges.select("a", "b", paid).union(edges.select("b", "a", free))
     roots = hosts.join(rows.where(F.isnull("segment")), [*keys, "host"], "left_semi")
-    roots = materialize(roots.select("vertex", free.alias("path")))
+    roots = save_step(roots.select("vertex", free.alias("path")))
 
     arcs, removed = _cheapest(both_ways.toDF("vertex", "target", "step")), []
     n_arcs, n_before = arcs.count(), float("inf")
@@ -70,7 +70,7 @@ def _by_joins(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     best = _search_in_task(arcs, roots) if n_arcs <= sizing.MAX_TASK_EDGES else _relax(arcs, roots)
     for inbound in reversed(removed):
-        best = materialize(best.unionByName(_offers(inbound, best)))
+        best = save_step(best.unionByName(_offers(inbound, best)))
     return hosts.join(best, "vertex").select(*keys, "host", "path.*")
 
 
@@ -82,14 +82,14 @@ def _bypassable(arcs: DataFrame, roots: DataFrame, seed: int) -> DataFrame:
 
     degrees = arcs.groupBy("vertex").count()
     sparse = degrees.where(F.col("count") <= _MAX_BYPASSED_DEGREE).select("vertex")
-    candidates = materialize(sparse.join(roots, "vertex", "left_anti"))
+    candidates = save_step(sparse.join(roots, "vertex", "left_anti"))
     losers = arcs.where(lot("target") < lot("vertex")).join(candidates.toDF("target"), "target")
-    return materialize(candidates.join(losers, "vertex", "left_anti"))
+    return save_step(candidates.join(losers, "vertex", "left_anti"))
 
 
 def _bypass(arcs: DataFrame, gone: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The graph with shortcuts around the vertices that are ``gone``, and the arcs into them."""
-    inbound = materialize(arcs.join(gone.toDF("target"), "target", "left_semi"))
+    inbound = save_step(arcs.join(gone.toDF("target"), "target", "left_semi"))
     kept = arcs.join(gone, "vertex", "left_anti").join(gone.toDF("target"), "target", "left_anti")
     first_legs = inbound.select(
         F.col("vertex").alias("source"),
@@ -129,7 +129,7 @@ def _relax(arcs: DataFrame, roots: DataFrame) -> DataFrame:
     while not (frontier := best.where("improved")).isEmpty():
         offers = _offers(arcs, frontier).withColumn("improved", F.lit(True))
         # At equal paths the one already known sorts first, so it does not count as improved.
-        best = materialize(
+        best = save_step(
             best.withColumn("improved", F.lit(False))
             .unionByName(offers)
             .groupBy("vertex")

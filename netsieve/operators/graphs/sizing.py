@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from netsieve.operators.skew import join_lookup
-from netsieve.session import materialize
+from netsieve.session import save_step
 
 # The most rows that one task gets as one graph. They take it a few seconds and about 200 MB.
 MAX_TASK_EDGES = 250_000
@@ -35,7 +35,7 @@ def _solve_in_tasks(rows: DataFrame, keys: Sequence[str], solver: Solver, result
 def solve_in_one_task(rows: DataFrame, solver: Solver, result: str) -> DataFrame:
     """Solve what is left of the large graphs once a count shows that it fits one task."""
     solved = _solve_in_tasks(rows.withColumn("_graph", F.lit("rest")), ["_graph"], solver, result)
-    return materialize(solved.drop("_graph"))
+    return save_step(solved.drop("_graph"))
 
 
 def solve_by_size(
@@ -53,7 +53,7 @@ def solve_by_size(
     large = rows.groupBy(keys).count().where(F.col("count") > MAX_TASK_EDGES).drop("count")
     if large.isEmpty():
         return _solve_in_tasks(rows, keys, in_task, result)
-    large = materialize(large)
+    large = save_step(large)
     small_rows = join_lookup(rows, large, keys, "left_anti")
-    large_rows = materialize(join_lookup(rows, large, keys, "left_semi"))
+    large_rows = save_step(join_lookup(rows, large, keys, "left_semi"))
     return _solve_in_tasks(small_rows, keys, in_task, result).unionByName(by_joins(large_rows))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netsieve.functions import interfaces
+from netsieve.functions import interfaces, times
 from netsieve.operators.audit import INTERFACE, READING_ORDER
 from netsieve.operators.configs import DEVICE
 from netsieve.operators.ordered import Ordering
@@ -52,6 +52,30 @@ def episodes(readings: DataFrame, prefix: str, supernet: str) -> DataFrame:
     )
 
 
+def availability(readings: DataFrame) -> DataFrame:
+    """Per interface, how long it was up and how long down although enabled, in whole seconds.
+
+    A reading's state lasts until the next reading, and the last one until the newest of all
+    ``readings``. Time in which the interface was shut down or its state unknown does not count.
+    """
+    is_up = F.when(interfaces.is_up(), True).when(interfaces.is_down(), False)
+    now = readings.agg(F.max("polled_at")).scalar()
+    span = times.micros_between(F.col("run_start"), F.coalesce("run_end", now))
+    up, down = (F.when(F.col("is_up") == it, F.col("span")).otherwise(0) for it in (True, False))
+    return (
+        READINGS.runs(readings.withColumn("is_up", is_up), ["is_up"])
+        .withColumn("span", span)
+        .groupBy(INTERFACE)
+        .agg(
+            times.whole_seconds(F.sum(up)).alias("up_seconds"),
+            times.whole_seconds(F.sum(down)).alias("down_seconds"),
+            F.count_if(~F.col("is_up")).alias("n_outages"),
+            times.whole_seconds(F.max(down)).alias("longest_outage_seconds"),
+            F.try_divide(F.sum(up), F.sum(up + down)).alias("availability"),
+        )
+    )
+
+
 def config_changes(digests: DataFrame) -> DataFrame:
     """Per device, its files, their distinct contents, and how often and when those changed."""
     is_change = F.col("before") != F.col("digest")

@@ -10,6 +10,7 @@ from netsieve.operators import validation
 from netsieve.operators.rules import RuleBook
 from netsieve.operators.totals import LEVEL, rollup
 from netsieve.schemas import SECTION_TYPES
+from netsieve.session import materialize
 
 FAILURE_EXIT_CODE = 123
 CHECK_KEY = ["host", "section"]
@@ -74,7 +75,7 @@ def check_declared(hosts: DataFrame, docs: DataFrame, book: RuleBook) -> DataFra
     Files are validated before they meet the inventory, so that no document is shuffled.
     """
     declared = declared_sections(hosts).where(F.col("section").isin(book.sections))
-    verdicts = validation.verdicts(docs.select(*CHECK_KEY, "parse_error", "doc"), book)
+    verdicts = materialize(validation.verdicts(docs.select(*CHECK_KEY, "parse_error", "doc"), book))
     missing = F.array(validation.finding(F.lit(""), "missing_document"))
     return declared.join(verdicts, CHECK_KEY, "left").withColumn(
         "findings", F.coalesce("findings", missing)

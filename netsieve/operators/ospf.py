@@ -92,6 +92,37 @@ def segment_mismatches(ports: DataFrame) -> DataFrame:
     )
 
 
+def key_mismatches(designs: DataFrame) -> DataFrame:
+    """The subnets on which no key is held by all ``n_hosts`` routers that authenticate there.
+
+    Keys agree if number, secret and algorithm do. ``n_agreeing`` counts the routers with the most
+    widely held key. Secrets are replaced by digests before anything is shuffled.
+    """
+    segment, key = ["network", "subnet"], F.col("key")
+    identity = F.struct(key["keyid"], key["key_string"], F.lower(key["crypto_algorithm"]))
+    keys = (
+        designs.select("host", F.inline("keychains"))
+        .select("host", F.col("chainname").alias("key_chain"), F.explode("keys").alias("key"))
+        .where(key["keyid"].isNotNull() & key["key_string"].isNotNull())
+        .select("host", "key_chain", F.sha2(F.to_json(identity), 256).alias("digest"))
+    )
+    # Every router is also listed under the digest '', which therefore counts all of them.
+    holders = (
+        effective_interfaces(designs)
+        .where(~F.col("passive") & F.isnotnull("key_chain") & ~F.col("subnet").endswith("/32"))
+        .join(keys, ["host", "key_chain"], "left")
+        .withColumn("digest", F.explode(F.array_compact(F.array("digest", F.lit("")))))
+        .groupBy(*segment, "digest")
+        .agg(F.count_distinct("host").alias("n_holders"))
+    )
+    n_agreeing = F.max(F.when(F.col("digest") != "", F.col("n_holders")).otherwise(0))
+    return (
+        holders.groupBy(segment)
+        .agg(F.max("n_holders").alias("n_hosts"), n_agreeing.alias("n_agreeing"))
+        .where(F.col("n_hosts") > F.greatest("n_agreeing", F.lit(1)))
+    )
+
+
 def area_conflicts(designs: DataFrame) -> DataFrame:
     """The interfaces whose own area differs from that of a network entry for their address."""
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from netsieve.session import materialize
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_TASKS = 100_000
 ROWS_PER_TASK = 1_000_000
@@ -45,10 +47,10 @@ def join_lookup(
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate by the same
     key. So the lookup is measured and broadcast if it is small; otherwise the hot keys are salted.
-    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Inputs are computed more than once, so
-    materialize costly ones first.
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Finding the hot keys reads the keys of
+    ``rows`` a second time, so materialize costly rows first.
     """
-    on = list(on)
+    on, lookup = list(on), materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 

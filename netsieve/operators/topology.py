@@ -86,3 +86,9 @@ def islands(members: DataFrame) -> DataFrame:
 def single_points_of_failure(members: DataFrame) -> DataFrame:
     """The hosts whose failure would split their island."""
     return cut_points(members.dropna(), ["network"])
+
+
+def critical_subnets(members: DataFrame) -> DataFrame:
+    """The subnets whose failure would split their island."""
+    critical = cut_points(members.dropna(), ["network"], of="segment")
+    return critical.withColumnRenamed("segment", "subnet")

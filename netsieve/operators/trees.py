@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.functions import json_text
-from netsieve.session import materialize
+from netsieve.session import save_step
 
 # A trail is a path without list indexes. Its steps start with control characters rather than
 # "." and "[]", so that a key named "a.b" is not mistaken for the key "b" under "a".
@@ -46,7 +46,7 @@ def descend(
         nodes = open_level(nodes)
         if level % _LEVELS_PER_PASS == 0 and level < depth:
             finished.append(nodes.where(~is_closed))
-            nodes = materialize(nodes.where(is_closed))
+            nodes = save_step(nodes.where(is_closed))
             if nodes.isEmpty():
                 break
     return reduce(DataFrame.unionByName, finished, nodes)

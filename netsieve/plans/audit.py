@@ -67,7 +67,8 @@ def audit_policies(spark: SparkSession, source: Source, out_dir: str | None = No
     offenders = audit.policy_offenders(state, fleet.policies).select(
         "policy_id", *INTERFACE, *_OFFENCE
     )
-    stored = results.table("policy_offenders").replace(offenders, ["policy_id"])
+    by_policy = offenders.hint("rebalance", "policy_id")
+    stored = results.table("policy_offenders").replace(by_policy, ["policy_id"])
     # A partition named by the empty string reads back as null.
     return stored.fillna("", "policy_id")
 
@@ -141,6 +142,14 @@ def offender_episodes(
     return history.episodes(Fleet(spark, source).readings, prefix, supernet)
 
 
+def interface_availability(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure the share of its enabled time in which each interface worked, and its outages.
+
+    Devices report more often around failures, so readings are weighed by time and not counted.
+    """
+    return history.availability(Fleet(spark, source).readings)
+
+
 def interface_history(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Merge readings into a versioned history of each interface's settings, and return it.
 

@@ -124,3 +124,20 @@ SELECT network, host, interface, run AS version, since AS valid_from, ended AS v
     state.admin_up, state.primary_address, state.mtu, state.description, n_readings
 FROM runs
 """
+
+INTERFACE_AVAILABILITY = f"""
+WITH {_runs("(CASE WHEN is_up THEN 'up' WHEN is_down THEN 'down' ELSE 'other' END)")},
+spans AS (
+    SELECT *,
+        epoch_us(coalesce(ended, (SELECT max(polled_at) FROM readings))) - epoch_us(since) AS micros
+    FROM runs
+)
+SELECT network, host, interface,
+    coalesce(sum(micros) FILTER (state = 'up') // 1000000, 0)::BIGINT AS up_seconds,
+    coalesce(sum(micros) FILTER (state = 'down') // 1000000, 0)::BIGINT AS down_seconds,
+    count(*) FILTER (state = 'down') AS n_outages,
+    coalesce(max(micros) FILTER (state = 'down') // 1000000, 0) AS longest_outage_seconds,
+    coalesce(sum(micros) FILTER (state = 'up'), 0)
+        / nullif(sum(micros) FILTER (state <> 'other'), 0) AS availability
+FROM spans GROUP BY ALL
+"""

@@ -1,4 +1,4 @@
-"""Check approved designs for faults that no single field shows."""
+"""Check approved designs, field by field and for faults that no single field shows."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,12 @@ from netsieve.operators import addressing, designs, ospf
 from netsieve.sources.fleet import Fleet, Source
 
 
+def validate_designs(spark: SparkSession, source: Source) -> DataFrame:
+    """Find values in approved designs that break the rules in force, which rendering would print."""
+    fleet = Fleet(spark, source)
+    return designs.rule_violations(fleet.designs, fleet.rule_book())
+
+
 def check_private_address(spark: SparkSession, source: Source) -> DataFrame:
     """Find designed interface addresses that are malformed or not private."""
     return designs.non_private_addresses(Fleet(spark, source).designs)
@@ -40,6 +46,11 @@ def ospf_segment_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     return ospf.segment_mismatches(ospf_interfaces(spark, source))
 
 
+def ospf_key_mismatches(spark: SparkSession, source: Source) -> DataFrame:
+    """Find subnets whose authenticating routers share no key, so not all can become neighbours."""
+    return ospf.key_mismatches(Fleet(spark, source).designs)
+
+
 def ospf_area_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Find interfaces whose own area contradicts the OSPF section's area for their address."""
     return ospf.area_conflicts(Fleet(spark, source).designs)

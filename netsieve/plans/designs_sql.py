@@ -117,6 +117,20 @@ FROM (
 GROUP BY network, subnet, attribute HAVING n_hosts > 1 AND len(found) > 1
 """
 
+OSPF_KEY_MISMATCHES = f"""
+WITH {_PORTS},
+signing AS (SELECT * FROM ports WHERE NOT passive AND key_chain NOTNULL AND subnet NOT LIKE '%/32'),
+holders AS (
+    SELECT s.network, subnet, count(DISTINCT s.host) AS n_holders
+    FROM signing s JOIN chain_keys k ON k.host = s.host AND chainname = key_chain
+    WHERE entry.keyid IS NOT NULL AND entry.key_string IS NOT NULL
+    GROUP BY s.network, subnet, entry.keyid, entry.key_string, lower(entry.crypto_algorithm)
+)
+SELECT network, subnet, count(DISTINCT host) AS n_hosts, coalesce(max(n_holders), 0) AS n_agreeing
+FROM signing LEFT JOIN holders USING (network, subnet)
+GROUP BY network, subnet HAVING n_hosts > 1 AND n_agreeing < n_hosts
+"""
+
 OSPF_AREA_CONFLICTS = f"""
 WITH {_DESIGNED},
 entries AS (SELECT host, pos AS net_pos, it.ip, {identifier("it.area")} AS area FROM nets)

@@ -1,5 +1,7 @@
 """Learn roles, outage risks, profiles, norms and templates from the fleet's own data."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ _HOLDOUT_STEP = 5
 def role_classifier(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Learn device roles from designs, to fill in missing roles and question wrong ones.
 
-    Saves the model as ``role_model`` and its accuracy on the held-out hosts as ``role_accuracy``.
+    Saves the model as ``role_model`` and its accuracy on the held-out hosts as ``role_accuracy``. A
+    model among the source's earlier results is used without training.
     """
     fleet, results = Fleet(spark, source), Results(spark, out_dir)
     split = (
@@ -26,15 +29,13 @@ def role_classifier(spark: SparkSession, source: Source, out_dir: str | None = N
     labels = fleet.hosts.select("host", split.alias("split"), "device_role")
     hosts = materialize(labels.join(roles.design_features(fleet.designs), "host"))
     training = hosts.where(F.col("split") == "train")
-    if training.isEmpty():
-        unknown = {
-            "predicted_role": F.lit(None).cast("string"),
-            "confidence": F.lit(None).cast("double"),
-        }
-        return hosts.drop("counts").withColumns(unknown)
-
-    model = roles.train(training)
-    results.model("role_model").publish(model.save)
+    if saved := fleet.earlier_model("role_model"):
+        model = PipelineModel.load(saved)
+    elif training.isEmpty():
+        return roles.without_prediction(hosts)
+    else:
+        model = roles.train(training)
+        results.model("role_model").publish(model.save)
     predicted = roles.predict(model, hosts)
     is_right = (F.col("predicted_role") == F.col("device_role")).cast("double")
     accuracy = predicted.where(F.col("split") == "test").agg(
@@ -50,12 +51,16 @@ def link_outage_forecast(
     """Estimate each interface's risk of being down in the last week from the readings before it.
 
     The model learns the same task one week earlier, so it never sees the week that it forecasts.
-    Saves it as ``outage_model`` and the area under its ROC curve as ``outage_auc``.
+    Saves it as ``outage_model`` and the area under its ROC curve as ``outage_auc``. A model among
+    the source's earlier results is used without training.
     """
-    results = Results(spark, out_dir)
-    past_week, last_week = outages.examples(Fleet(spark, source).readings)
-    model = outages.train(past_week)
-    results.model("outage_model").publish(model.save)
+    fleet, results = Fleet(spark, source), Results(spark, out_dir)
+    past_week, last_week = outages.examples(fleet.readings)
+    if saved := fleet.earlier_model("outage_model"):
+        model = LogisticRegressionModel.load(saved)
+    else:
+        model = outages.train(past_week)
+        results.model("outage_model").publish(model.save)
     forecast = results.table("outage_forecast").replace(outages.predict(model, last_week))
     results.table("outage_auc").replace(outages.area_under_curve(forecast))
     return forecast

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsieve.functions import render
-from netsieve.operators import drift, intent_files, inventory, submissions
+from netsieve.operators import configs, drift, intent_files, inventory, submissions
 from netsieve.operators.audit import LOOPBACK_PREFIX, LOOPBACK_SUPERNET
 from netsieve.session import materialize
 from netsieve.sources.fleet import Fleet, Source
@@ -64,7 +64,7 @@ def build_fleet_configs(
     """
     fleet, results = Fleet(spark, source), Results(spark, out_dir)
     book = fleet.rule_book()
-    docs = materialize(intent_files.ruled_documents(fleet.intent_files, book))
+    docs = materialize(fleet.intent_documents(book))
     checks = intent_files.check_declared(fleet.hosts, docs, book)
     findings = results.table("blocked_hosts").replace(intent_files.violations(checks))
     blocked = findings.groupBy("host").agg(F.count("*").alias("n_findings"))
@@ -83,6 +83,14 @@ def build_fleet_configs(
     )
 
 
+def designs_from_configs(spark: SparkSession, source: Source) -> DataFrame:
+    """Read a typed design out of every current config, to adopt devices that were set up by hand.
+
+    Rendering such a design gives the config's interface, OSPF and key chain settings back.
+    """
+    return configs.running_designs(Fleet(spark, source).config_files)
+
+
 def predeploy_audit(
     spark: SparkSession,
     source: Source,

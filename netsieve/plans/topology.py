@@ -32,3 +32,8 @@ def topology_islands(spark: SparkSession, source: Source) -> DataFrame:
 def single_points_of_failure(spark: SparkSession, source: Source) -> DataFrame:
     """Find the devices whose failure would split the topology, and how many each would cut off."""
     return topology.single_points_of_failure(_memberships(spark, source))
+
+
+def critical_links(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the subnets whose failure would split the topology, to show where to add a second link."""
+    return topology.critical_subnets(_memberships(spark, source))

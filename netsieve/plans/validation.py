@@ -15,8 +15,7 @@ from netsieve.sources.results import Results
 
 
 def _checks(fleet: Fleet, book: RuleBook) -> DataFrame:
-    docs = intent_files.ruled_documents(fleet.intent_files, book)
-    return intent_files.check_declared(fleet.hosts, docs, book)
+    return intent_files.check_declared(fleet.hosts, fleet.intent_documents(book), book)
 
 
 def check_section(
@@ -90,7 +89,7 @@ def schema_change_impact(
     proposed = in_force.revised(
         rules.revision_rule_book(materialize(rules.decode_schema_files(proposal)))
     )
-    docs = materialize(intent_files.ruled_documents(fleet.intent_files, in_force))
+    docs = materialize(fleet.intent_documents(in_force))
     return intent_files.rule_change_impact(
         intent_files.check_declared(fleet.hosts, docs, in_force),
         intent_files.check_declared(fleet.hosts, docs, proposed),

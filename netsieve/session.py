@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Configs and documents compress tenfold and are slow to parse, so small shuffles need cores too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Stream state grows with the fleet, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -63,3 +65,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def save_step(rows: DataFrame) -> DataFrame:
+    """Write one step of an iteration to the shared folder as a table, and read it back.
+
+    A checkpoint would keep the planner's size estimate, which repeated joins multiply until
+    planning stalls. A table tells the planner its true size.
+    """
+    spark = rows.sparkSession
+    folder = new_work_folder(spark)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -8,13 +8,16 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from netsieve.operators import inventory, rules
+from netsieve.operators import intent_files, inventory, rules
 from netsieve.operators.rules import RuleBook, TypeCheck
+from netsieve.schemas import SCHEMAS
 from netsieve.session import materialize
 from netsieve.sources import tables
 from netsieve.sources.filesystem import FileSystem
 from netsieve.sources.folders import read_text_files
+from netsieve.sources.results import Results
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,9 @@ class Locations:
     ``tables`` holds ``NAME.parquet``. ``intent`` holds ``HOST/HOST_SECTION.yml``. ``inventory``
     holds ``hosts.yaml``, ``groups.yaml`` and ``defaults.yaml`` at any depth. ``rules`` holds
     ``SECTION_schema.yml`` at any depth, and its other YAML files are vocabularies.
+
+    ``earlier`` chains jobs. It is the result folder of earlier ones, whose merged inventory,
+    promoted designs, decoded intent documents and models are used in place of the originals.
     """
 
     tables: str | None = None
@@ -41,6 +47,7 @@ class Locations:
     inventory: str | None = None
     rules: str | None = None
     snapshot: SnapshotFolder | None = None
+    earlier: str | None = None
 
 
 Source = str | PathLike | Locations
@@ -54,6 +61,8 @@ class Fleet:
         self.locations = source if isinstance(source, Locations) else Locations(str(source))
 
     def table(self, name: str) -> DataFrame:
+        if (result := self._earlier_result(name)) is not None:
+            return result.select(StructType.fromDDL(SCHEMAS[name]).names)
         return tables.read_table(self.spark, self._table_folder(name), name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -86,9 +95,16 @@ class Fleet:
             return read_text_files(self.spark, self.locations.intent, "yml/")
         return tables.across_cores(self.table("intent_files"), "file_path")
 
+    def intent_documents(self, book: RuleBook) -> DataFrame:
+        """The section files that have rules as JSON documents, decoded now or by an earlier job."""
+        if (decoded := self._earlier_result("intent_documents")) is None:
+            return intent_files.ruled_documents(self.intent_files, book)
+        ruled = decoded.where(F.col("section").isin(book.sections))
+        return ruled.select("file_path", "host", "section", "doc", "parse_error")
+
     @cached_property
     def submissions(self) -> DataFrame:
-        return tables.across_cores(self.table("section_docs"), "submission_id")
+        return tables.across_cores(self.table("section_docs"))
 
     @cached_property
     def designs(self) -> DataFrame:
@@ -140,6 +156,22 @@ class Fleet:
             raise ValueError(f"the {what} are unreadable: {broken.parse_error}")
         return replace(rules.revision_rule_book(schemas), value_types=value_types or {})
 
+    def earlier_model(self, name: str) -> str | None:
+        """The folder of a model that an earlier job saved, if there is one."""
+        model = self._earlier and self._earlier.model(name)
+        return model.latest_folder() if model and model.exists() else None
+
+    def _earlier_result(self, name: str) -> DataFrame | None:
+        table = self._earlier and self._earlier.table(name)
+        return table.read() if table and table.exists() else None
+
+    @cached_property
+    def _earlier(self) -> Results | None:
+        folder = self.locations.earlier
+        if folder and not FileSystem(self.spark, folder).is_folder(folder):
+            raise FileNotFoundError(f"{folder} is not a folder")
+        return Results(self.spark, folder) if folder else None
+
     def _table_folder(self, name: str) -> str:
         if not self.locations.tables:
             raise ValueError(f"this job reads the table {name}, but no table folder was given")

@@ -27,10 +27,11 @@ def stream_table(
     return reader.parquet(f"{glob_escaped(folder)}/{{{name}.parquet}}")
 
 
-def across_cores(scan: DataFrame, key: str) -> DataFrame:
+def across_cores(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Spread a scan with fewer splits than cores, because parsing text is bound by CPU.
 
-    A large table has enough splits already and is not shuffled.
+    A large table has enough splits already and is not shuffled. Without a unique key the rows are
+    dealt out in turn, so that copies of one row do not pile up in one task.
     """
     spark = scan.sparkSession
     cores, splits = spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
@@ -38,4 +39,4 @@ def across_cores(scan: DataFrame, key: str) -> DataFrame:
         return scan
     size = sum(FileSystem(spark, uri).size(uri) for uri in scan.inputFiles())
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return scan.repartition(tasks, key) if tasks > splits else scan
+    return scan.repartition(tasks, *unique_key) if tasks > splits else scan

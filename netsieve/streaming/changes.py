@@ -107,7 +107,7 @@ def stream_change_outages(
         "slot", times.slot(polled_at, OUTAGE_WINDOW)
     )
     follows = (polled_at >= submitted_at) & (polled_at <= submitted_at + F.lit(OUTAGE_WINDOW))
-    lag = F.floor(times.micros_between(submitted_at, polled_at) / 1_000_000).alias("lag_seconds")
+    lag = times.whole_seconds(times.micros_between(submitted_at, polled_at)).alias("lag_seconds")
     matches = (
         changes.join(outages, ["host", "slot"])
         .where(follows)

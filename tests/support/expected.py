@@ -64,10 +64,12 @@ PLAIN_PYTHON = {
     submissions.field_profile: plain_documents.field_profile,
     submissions.revision_diff: plain_documents.revision_diff,
     changes.stream_validate_submissions: plain_documents.stream_validate_submissions,
+    designs.validate_designs: plain_documents.validate_designs,
     designs.area_route_summaries: plain_graphs.area_route_summaries,
     designs.ospf_area_partitions: plain_graphs.ospf_area_partitions,
     designs.ospf_path_costs: plain_graphs.ospf_path_costs,
     topology.single_points_of_failure: plain_graphs.single_points_of_failure,
+    topology.critical_links: plain_graphs.critical_links,
 }
 
 

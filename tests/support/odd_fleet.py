@@ -109,6 +109,35 @@ BROKEN_JSON = [
 ]
 
 
+def authenticating_designs() -> list[dict]:
+    """Routers on three subnets, whose keys agree on only the first."""
+    keys = {
+        "10.9.0.1": [(1, "made-up-a", "md5"), (2, "made-up-b", "MD5")],
+        "10.9.0.2": [(2, "made-up-b", "md5")],
+        "10.9.1.1": [(1, "made-up-a", None)] * 2,
+        "10.9.1.2": [(1, "made-up-a", None)],
+        "10.9.1.3": [(2, "made-up-a", None)],
+        "10.9.2.1": [(1, None, "md5")],
+        "10.9.2.2": [(1, None, "md5")],
+    }
+
+    def key(number: int, secret: str | None, algorithm: str | None) -> dict:
+        return {"keyid": number, "key_string": secret, "crypto_algorithm": algorithm}
+
+    port = {"name": "Vlan1", "mask": "255.255.255.0", "enabled": True}
+    settings = {"area": "9", "key_chain": "kc"}
+    return [
+        {
+            "host": f"signer-{number}",
+            "network": NETWORKS[0],
+            "interfaces": [{**port, "ipv4": address, "ospf_config": settings}],
+            "ospf": {"no_passives": [{"name": "Vlan1"}]},
+            "keychains": [{"chainname": "kc", "keys": [key(*it) for it in held]}],
+        }
+        for number, (address, held) in enumerate(keys.items())
+    ]
+
+
 class OddFleet:
     """Draws every table from one seed. The rules in force are given by the caller."""
 
@@ -436,4 +465,5 @@ class OddFleet:
             "interface_readings": self.readings(),
         }
         tables["device_intent"][0] |= dict.fromkeys(SECTIONS)
+        tables["device_intent"] += authenticating_designs()
         return {name: self.random.sample(rows, len(rows)) for name, rows in tables.items()}

@@ -491,6 +491,20 @@ def validated_designs(folder: str):
         yield design
 
 
+def _without_null_fields(value):
+    if isinstance(value, dict):
+        return {key: _without_null_fields(it) for key, it in value.items() if it is not None}
+    return list(map(_without_null_fields, value)) if isinstance(value, list) else value
+
+
+def validate_designs(folder: str):
+    validator = Validator.in_force(folder)
+    for design in map(_without_null_fields, read_rows(folder, "device_intent")):
+        for section in validator.sections & set(SECTION_TYPES) & set(design):
+            for finding in validator.findings(section, {section: design[section]}):
+                yield design["host"], section, *finding
+
+
 def field_profile(folder: str):
     declared = {(rule["section"], rule["rule_path"]) for rule in read_rows(folder, "field_rules")}
     groups = defaultdict(list)

@@ -35,6 +35,17 @@ def cut_points(segments: list[set]):
                 yield host, len(sizes), sum(sizes[:-1]), len(island)
 
 
+def cut_segments(segments: dict[str, set]):
+    """Remove each named segment in turn, and see what is left of its island."""
+    for island in pieces(set().union(*segments.values()), list(segments.values())):
+        inside = {name: hosts for name, hosts in segments.items() if hosts & island}
+        for name in inside:
+            others = [hosts for other, hosts in inside.items() if other != name]
+            sizes = sorted(map(len, pieces(island, others)))
+            if len(sizes) > 1:
+                yield name, len(sizes), sum(sizes[:-1]), len(island)
+
+
 def _segments(rows) -> list[set]:
     return [{row["host"] for row in members} for members in grouped(rows, "subnet").values()]
 
@@ -49,6 +60,14 @@ def single_points_of_failure(folder: str):
         yield from (network + point for point in cut_points(_segments(rows)))
 
 
+def critical_links(folder: str):
+    members = run_sql(folder, topology_sql.L3_SEGMENTS).to_pylist()
+    for network, rows in grouped(members, "network").items():
+        names = [subnet for (subnet,) in grouped(rows, "subnet")]
+        segments = dict(zip(names, _segments(rows), strict=True))
+        yield from (network + link for link in cut_segments(segments))
+
+
 def ospf_area_partitions(folder: str):
     ports = _ports(folder)
     on_backbone = {port["host"] for port in ports if port["area"] == BACKBONE}
