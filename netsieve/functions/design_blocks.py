@@ -18,7 +18,11 @@ _INTEGER = "-?[0-9]++"
 
 
 def _line(start: str, value: str = _REST) -> str:
-    return rf"\n *+{words_pattern(start)} +({value}){LINE_END}"
+    return rf"\n ++{words_pattern(start)} +({value}){LINE_END}"
+
+
+def _name(block: Column, keywords: str) -> Column:
+    return F.regexp_extract(block, rf"\A\n{words_pattern(keywords)} +({_REST})", 1)
 
 
 def _text(block: Column, start: str, value: str = _REST) -> Column:
@@ -44,7 +48,7 @@ def _interface(block: Column) -> Column:
         key_chain=_text(block, "ip ospf authentication key-chain"),
     )
     return _record(
-        name=_text(block, "interface"),
+        name=_name(block, "interface"),
         ipv4=F.substring_index(address, " ", 1),
         mask=F.substring_index(address, " ", -1),
         mtu=_number(block, "mtu"),
@@ -91,7 +95,7 @@ def _key(lines: Column) -> Column:
 def _chain(block: Column) -> Column:
     keys = config_text.all_matches(block, r"(\n +key [^\n]*+(?:\n(?! +key )[^\n]*+)*+)")
     return _record(
-        chainname=_text(block, "key chain"),
+        chainname=_name(block, "key chain"),
         description=_text(block, "description"),
         keys=F.transform(keys, _key),
     )

@@ -1,35 +1,13 @@
-"""The layer-3 properties that the interface blocks of a configuration set."""
+"""The interface blocks of a configuration."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from netsieve.functions import config_text, ipv4
-from netsieve.functions.arrays import index_by, let, once
-from netsieve.functions.config_text import LINE_END
-from netsieve.functions.interfaces import DEFAULT_MTU, has_prefix
-from netsieve.functions.ipv4 import Subnet
+from netsieve.functions import config_text
+from netsieve.functions.arrays import index_by, let
 
 INTERFACE_HEAD = r"interface +[^ \n][^\n]*+"
 
-# Line speeds in bit/s of the interface types that have one by default.
-DEFAULT_SPEEDS = {"FastEthernet": 1e8, "GigabitEthernet": 1e9, "TenGigabitEthernet": 1e10}
-
-_ADDRESS_LINE = rf"ip +address +({ipv4.ADDRESS} +{ipv4.NETMASK})"
-_NUMBER = "([0-9]{1,9})"
-
-# The body lines that set something, each with one group for the value.
-_SETTING_LINES = {
-    "description": r"description +([^ \n][^\n]*+)",
-    "address": _ADDRESS_LINE,
-    "switch": "((?:no +)?shutdown)",
-    "mtu": f"mtu +{_NUMBER}",
-    "speed": f"speed +{_NUMBER}",
-    "bandwidth": f"bandwidth +{_NUMBER}",
-}
-
-# A group inside a repetition keeps what it matched last, so one match reads a whole block.
-_WHOLE_BLOCK = rf"\A(?:\n ++(?:{'|'.join(_SETTING_LINES.values())}){LINE_END}|\n[^\n]*+)*+"
-
 
 def name_of(block: Column) -> Column:
     """The interface that a block configures, without spaces."""
@@ -56,54 +34,3 @@ def interface_blocks(text: Column) -> Column:
         return F.when(F.size(names) == F.size(blocks), blocks).otherwise(_merge_reopened(blocks))
 
     return let(config_text.blocks(text, INTERFACE_HEAD), one_per_name)
-
-
-def _cidr(address_and_mask: Column) -> Column:
-    length = ipv4.mask_length(F.substring_index(address_and_mask, " ", -1))
-    return F.concat(F.substring_index(address_and_mask, " ", 1), F.lit("/"), length)
-
-
-def read_blocks(blocks: DataFrame, column: str = "block") -> DataFrame:
-    """Replace a column of interface blocks by ``interface`` and its nine properties.
-
-    The last valid line of a kind wins; others are skipped.
-    """
-    block, carried = F.col(column), blocks.drop(column).columns
-    groups = "\n".join(f"${number + 1}" for number in range(len(_SETTING_LINES)))
-    values = F.split(F.regexp_replace(block, _WHOLE_BLOCK, groups), "\n")
-    settings = [
-        F.nullif(F.col("_values")[pos], F.lit("")).alias(f"_{name}")
-        for pos, name in enumerate(_SETTING_LINES)
-    ]
-    primary = F.col("primary_address")
-    return (
-        blocks.select("*", once(name_of(block).alias("interface"), values.alias("_values")))
-        .select("*", *settings)
-        .select("*", once(_cidr(F.col("_address")).alias("primary_address")))
-        .select("*", *Subnet.of_cidr(primary).columns("_"))
-        .select(*carried, "interface", *_properties(block))
-    )
-
-
-def _properties(block: Column) -> list[Column]:
-    enabled = ~F.col("_switch").eqNullSafe("shutdown")
-    primary = F.col("primary_address")
-    listed = F.when(primary.isNull(), F.array()).otherwise(F.array(primary))
-    secondaries = config_text.all_matches(block, rf"\n +{_ADDRESS_LINE} +secondary{LINE_END}")
-    with_secondaries = F.concat(listed, F.transform(secondaries, _cidr))
-    speed = F.coalesce(
-        F.col("_speed").cast("long") * 1e6,
-        *[F.when(has_prefix(kind), bits) for kind, bits in DEFAULT_SPEEDS.items()],
-    )
-    properties = {
-        "active": enabled,
-        "admin_up": enabled,
-        "all_prefixes": F.when(block.contains(" secondary"), with_secondaries).otherwise(listed),
-        "bandwidth": F.coalesce(F.col("_bandwidth").cast("long") * 1e3, speed),
-        "description": F.rtrim("_description"),
-        "mtu": F.coalesce(F.col("_mtu").cast("long"), F.lit(DEFAULT_MTU)),
-        "primary_address": primary,
-        "primary_network": Subnet.from_columns("_").text,
-        "speed": speed,
-    }
-    return [value.alias(name) for name, value in properties.items()]

@@ -62,13 +62,21 @@ _RESTORE = {stand_in: code for code, stand_in in _HIDE.items()}
 _FLOAT_TAG = "tag:yaml.org,2002:float"
 _TYPED_TAGS = {f"tag:yaml.org,2002:{name}" for name in ("null", "bool", "int", "float")}
 
-# A line that means the same in any context: a dash, a key and a value, each optional, and a comment.
-_PRINTABLE = r" !#-&(-\[\]-~\xa0-‧‪-퟿\U00010000-\U0010ffff"
+# The backslash, and the characters that YAML forbids or that PyYAML takes for line breaks.
+_SPECIAL = r"\\\x00-\x1f\x7f-\x9f\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\U0000e000-\U0000ffff"
+
+# A line that means the same wherever it stands.
 _PLAIN_LINE = re.compile(
-    r"(?P<indent> *+)(?P<dash>- +)?(?:(?P<key>[A-Za-z_][\w.-]*+):(?![^ ]) *+)?"
-    rf"""(?:(?P<json>"[{_PRINTABLE}']*"|\[\]|\{{\}})|'(?P<quoted>[{_PRINTABLE}]*)'"""
-    rf"""|(?P<bare>\w[\w./-]*+(?: +[\w./-]++)*+))? *+(?:(?<![^ ])#[{_PRINTABLE}'"]*)?""",
-    re.ASCII,
+    rf"""
+    [ ]*+ (?P<dash> -[ ]+ )?
+    (?: (?P<key> [A-Za-z_][\w.-]*+ ) : (?: [ ]++ | $ ) )?
+    (?: (?P<json> "[^"{_SPECIAL}]*" | \[\] | \{{\}} )
+      | '(?P<quoted> [^'"{_SPECIAL}]* )'
+      | (?P<bare> \w[\w./-]*+ (?: [ ]+[\w./-]++ )*+ )
+    )?
+    [ ]*+ (?P<comment> (?<![^ ]) \# [^{_SPECIAL}]* )?
+    """,
+    re.ASCII | re.VERBOSE,
 )
 _MAX_PLAIN_CHARS = 500
 

@@ -121,6 +121,5 @@ def score(devices: DataFrame, shares: DataFrame) -> DataFrame:
         )
     )
     worst_first = Ordering([], ["_negated", *DEVICE])
-    return worst_first.numbered(
-        scored.withColumn("_negated", -F.col("score")), "anomaly_rank"
-    ).drop("_negated")
+    negated = scored.withColumn("_negated", -F.col("score"))
+    return worst_first.numbered(negated, "anomaly_rank").drop("_negated")

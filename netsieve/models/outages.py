@@ -78,17 +78,19 @@ def examples(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
 def train(past: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to ``examples``.
 
+    Few histories differ, so the iterations run over the distinct examples, weighted by their count.
     One blank example of each outcome is added as a prior, so the fit exists for any history.
     """
     blank = F.array_repeat(F.lit(0.0), _N_FEATURES)
     prior = past.sparkSession.range(2, numPartitions=1).select(blank, F.col("id") == 1)
-    rows = past.select("inputs", "went_down").union(prior)
-    return LogisticRegression(regParam=0.001, maxIter=25, tol=1e-5).fit(
-        rows.select(
-            array_to_vector("inputs").alias("features"),
-            F.col("went_down").cast("double").alias("label"),
-        )
+    distinct = past.select("inputs", "went_down").union(prior).groupBy("inputs", "went_down").count()
+    weighted = distinct.select(
+        array_to_vector("inputs").alias("features"),
+        F.col("went_down").cast("double").alias("label"),
+        "count",
     )
+    regression = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-5, weightCol="count")
+    return regression.fit(materialize(weighted))
 
 
 def predict(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from netsieve.functions import interfaces, ipv4
 from netsieve.functions.arrays import length_of
+from netsieve.session import materialize
 
 _POINT_TO_POINT_MASKS = ("255.255.255.252", "255.255.255.254")
 
@@ -45,13 +46,14 @@ def train(labelled: DataFrame) -> PipelineModel:
     """Fit a multinomial logistic regression to ``counts`` and ``device_role``.
 
     It draws no random numbers, so partitioning does not change it, and its penalty keeps wrong
-    labels from being learned by heart.
+    labels from being learned by heart. Equal examples are one row with a weight.
     """
+    distinct = materialize(labelled.groupBy("counts", "device_role").count())
     stages = [
         StringIndexer(inputCol="device_role", outputCol="label", stringOrderType="alphabetAsc"),
-        LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4),
+        LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, weightCol="count"),
     ]
-    return Pipeline(stages=stages).fit(labelled.withColumn("features", array_to_vector("counts")))
+    return Pipeline(stages=stages).fit(distinct.withColumn("features", array_to_vector("counts")))
 
 
 def predict(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -22,9 +22,10 @@ def weekly(readings: DataFrame) -> DataFrame:
     """One sketch of addresses and one of subnets per network and UTC week."""
     prefix, subnet = F.col("prefix"), Subnet.around(F.col("address"), F.col("length"))
     week = times.utc_week(F.col("polled_at")).alias("week")
+    length = Subnet.of_cidr(prefix).length
     return (
         readings.select("network", week, F.explode_outer("all_prefixes").alias("prefix"))
-        .withColumns({"address": ipv4.cidr_address(prefix), "length": Subnet.parse(prefix).length})
+        .withColumns({"address": ipv4.cidr_address(prefix), "length": length})
         .groupBy("network", "week")
         .agg(
             F.theta_sketch_agg("address", LOG_SKETCH_SIZE).alias("addresses"),

@@ -69,7 +69,7 @@ def shared_addresses(table: DataFrame) -> DataFrame:
             F.explode(addresses).alias("number"),
         ).where(F.isnotnull("number"))
     )
-    clashes = materialize(
+    clashes = (
         held.groupBy("network", "number")
         .agg(
             F.count("*").alias("n_interfaces"),

@@ -30,7 +30,7 @@ def current_state(readings: DataFrame, *columns: str | Column) -> DataFrame:
 
     Later filters on network, host or interface reach the scan.
     """
-    # The aggregate sorts by its keys. With a hash in front, most comparisons are of one number.
+    # Readings are sorted by their keys. With a hash in front, most comparisons are of one number.
     hashed = readings.withColumn("_hash", F.xxhash64(*INTERFACE))
     return latest(hashed, ["_hash", *INTERFACE], READING_ORDER, columns).drop("_hash")
 

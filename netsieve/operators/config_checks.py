@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from netsieve.functions import config_text, ipv4
 from netsieve.functions.config_text import LINE_END, WORD, words_pattern
-from netsieve.functions.interface_blocks import interface_blocks, read_blocks
+from netsieve.functions.interface_blocks import interface_blocks
 from netsieve.functions.ipv4 import Subnet
 from netsieve.operators.configs import DEVICE, SECRET_KEYWORDS, current_configs
+from netsieve.operators.interface_table import read_blocks
 from netsieve.session import materialize
 
 

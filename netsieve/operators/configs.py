@@ -1,15 +1,15 @@
-"""Running configurations: which file is current, what it sets, and what it lacks."""
+"""Running configurations: which file is current, what it sets, and how that changes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.functions import config_text, design_blocks
 from netsieve.functions.arrays import names_where
-from netsieve.functions.interface_blocks import interface_blocks, read_blocks
+from netsieve.functions.interface_blocks import interface_blocks
+from netsieve.operators.interface_table import read_blocks
 from netsieve.operators.ordered import Ordering
 from netsieve.operators.skew import join_lookup, latest
 from netsieve.schemas import SECTION_TYPES
-from netsieve.session import materialize
 
 DEVICE = ["network", "host"]
 
@@ -61,8 +61,9 @@ def identify_devices(files: DataFrame) -> DataFrame:
     )
     return (
         latest_uploads(files)
+        .select(*DEVICE, facts.alias("it"))
         .groupBy(DEVICE)
-        .agg(F.max(facts).alias("it"), F.count("*").alias("n_files"))
+        .agg(F.max("it").alias("it"), F.count("*").alias("n_files"))
         .select(
             *DEVICE,
             "it.config_id",
@@ -98,16 +99,15 @@ def _comparison_sides(files: DataFrame) -> DataFrame:
     in_order = Ordering(["network"], ["uploaded_at", "snapshot"])
     snapshots = files.groupBy("network", "snapshot").agg(F.max("uploaded_at").alias("uploaded_at"))
     this = F.struct("snapshot", "uploaded_at")
-    return materialize(
+    sides = F.create_map(F.lit(True), this, F.lit(False), "before")
+    return (
         in_order.previous(in_order.prepare(snapshots), "before", this)
         .where(F.isnotnull("before"))
         .select(
             "network",
             F.col("snapshot").alias("newer"),
             F.col("before.snapshot").alias("previous_snapshot"),
-            F.explode(
-                F.create_map(F.lit(True), this, F.lit(False), "before")
-            ).alias("is_newer", "it"),
+            F.explode(sides).alias("is_newer", "it"),
         )
         .select("*", "it.*")
         .drop("it")

@@ -10,15 +10,11 @@ from pyspark.sql import functions as F
 
 from netsieve.functions import config_text, interfaces, ipv4, render
 from netsieve.functions.arrays import let
-from netsieve.functions.interface_blocks import (
-    INTERFACE_HEAD,
-    interface_blocks,
-    name_of,
-    read_blocks,
-)
+from netsieve.functions.interface_blocks import INTERFACE_HEAD, interface_blocks, name_of
 from netsieve.functions.render import OSPF_HEAD
 from netsieve.operators.audit import INTERFACE
 from netsieve.operators.configs import DEVICE, current_configs
+from netsieve.operators.interface_table import read_blocks
 from netsieve.session import materialize
 
 COMPARED_FIELDS = ("primary_address", "mtu", "admin_up", "description")

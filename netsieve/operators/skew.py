@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -22,10 +22,17 @@ def latest(
 ) -> DataFrame:
     """Per key, ``columns`` of the row that is last in ``order``.
 
-    Each task keeps one row per key before the shuffle, so hot keys and copies cost nothing more.
+    Spark plans a filter on the first row number as a partial group limit. So each task keeps one
+    row per key before the shuffle, and hot keys and copies cost nothing more.
     """
-    last = F.max_by(F.struct(*columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
+    sort_keys = {f"_order{number}": F.col(name) for number, name in enumerate(order)}
+    last_first = Window.partitionBy(*keys).orderBy(*map(F.desc, sort_keys))
+    return (
+        rows.select(*keys, *columns, *(key.alias(name) for name, key in sort_keys.items()))
+        .withColumn("_number", F.row_number().over(last_first))
+        .where(F.col("_number") == 1)
+        .drop("_number", *sort_keys)
+    )
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:

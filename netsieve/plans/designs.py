@@ -9,7 +9,7 @@ from netsieve.sources.fleet import Fleet, Source
 
 
 def validate_designs(spark: SparkSession, source: Source) -> DataFrame:
-    """Find values in approved designs that break the rules in force, which rendering would print."""
+    """Find values in approved designs that break the rules, which rendering prints unchecked."""
     fleet = Fleet(spark, source)
     return designs.rule_violations(fleet.designs, fleet.rule_book())
 
@@ -63,7 +63,7 @@ def ospf_dangling_references(spark: SparkSession, source: Source) -> DataFrame:
 
 def duplicate_router_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Find routers of one network that share an OSPF router id."""
-    return ospf.shared_router_ids(Fleet(spark, source).designs)
+    return ospf.shared_router_ids(Fleet(spark, source).table("device_intent"))
 
 
 def area_route_summaries(spark: SparkSession, source: Source) -> DataFrame:

@@ -56,4 +56,4 @@ def inventory_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Find unmanaged, undesigned and silent devices by comparing all sources' host names."""
     fleet = Fleet(spark, source)
     current = configs.latest_uploads(fleet.config_files)
-    return inventory.coverage(fleet.hosts, fleet.designs, current, fleet.readings)
+    return inventory.coverage(fleet.hosts, fleet.table("device_intent"), current, fleet.readings)

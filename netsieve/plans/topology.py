@@ -35,5 +35,5 @@ def single_points_of_failure(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def critical_links(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the subnets whose failure would split the topology, to show where to add a second link."""
+    """Find the subnets whose failure would split the topology, and so need a second link."""
     return topology.critical_subnets(_memberships(spark, source))

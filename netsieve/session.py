@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Configs and documents compress tenfold and are slow to parse, so small shuffles need cores too.
+    # Texts compress well and are slow to parse, so even small shuffles are worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Stream state grows with the fleet, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -57,9 +57,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(
-                str(path / "*.parquet" if path.is_dir() else path)
-            ).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

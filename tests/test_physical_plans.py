@@ -70,6 +70,14 @@ def test_design_check_pushes_its_prefix_and_columns_to_the_scan(plan_of):
     assert "description" not in re.search("ReadSchema: .*", plan)[0]
 
 
+@pytest.mark.parametrize(
+    "job", [audit.l3_design_check, audit.mtu_audit, snapshots.baseline_compliance], ids=name_of
+)
+def test_tasks_shuffle_only_their_latest_row_per_key(plan_of, job):
+    shuffle_above_limit = r"Exchange \(\d+\)\n[ :+-]*WindowGroupLimit"
+    assert re.search(shuffle_above_limit, plan_of(job))
+
+
 def test_intent_files_are_decoded_once_and_documents_are_not_shuffled(plan_of):
     plan = plan_of(validation.compliance_scorecard)
     assert len(re.findall(r"\n\(\d+\) ArrowEvalPython", plan)) == 1

@@ -31,6 +31,7 @@ router ospf 10
 interface Vlan1
  no shutdown
  ip ospf cost -1
+ interface Vlan9
 router ospf 1
  network 10.0.0.0 0.0.0.255 area 1
  network 10.0.0.1 0.0.0.0 area 0
@@ -43,12 +44,11 @@ key chain two
 
 
 def test_valid_designs_render_the_same_after_being_read_back(spark, sample_fleet):
-    designs = submissions.assemble_device_intent(spark, sample_fleet).withColumn("domain", F.lit(""))
+    designs = submissions.assemble_device_intent(spark, sample_fleet)
     # An empty list of key chains renders as a bare separator, which cannot be told from none.
-    rendered = designs.withColumn(
-        "keychains", F.when(F.size("keychains") > 0, F.col("keychains"))
-    ).withColumn("config", render.device_config())
-    config = F.col("config")
+    keychains = F.when(F.size("keychains") > 0, F.col("keychains"))
+    devices = designs.withColumns({"keychains": keychains, "domain": F.lit("")})
+    rendered, config = devices.withColumn("config", render.device_config()), F.col("config")
     read_back = rendered.checkpoint().withColumns(
         {
             "interfaces": design_blocks.interfaces_section(config),

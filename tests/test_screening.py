@@ -59,7 +59,7 @@ def test_limits_are_exact_for_usual_values(spark, monkeypatch):
         (RuleBook((Rule("s", "a", "dict"), Rule("s", "a.b", "string"))), {"a.b": "x"}),
         (RuleBook((Rule("s", "a", "ospf_net_type"),), {"ospf_nets": {"NBMA"}}), {"a": "NBMA"}),
         (RuleBook((Rule("s", "a", "ipv4addr", max_length=7),)), {"a": "10.0.0.1"}),
-        (RuleBook((Rule("s", "a", "string"),), {}, {"string": lambda it: it.text > "x"}), {"a": ""}),
+        (RuleBook((Rule("s", "a", "string"),), {}, {"string": lambda _: F.lit(False)}), {"a": ""}),
     ],
 )
 def test_near_misses_are_not_cleared(spark, book, doc):
