@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from netsieve.functions.interfaces import Selector
 from netsieve.operators.intent_files import FAILURE_EXIT_CODE
@@ -25,6 +25,7 @@ from netsieve.plans import (
 )
 from netsieve.session import build_session
 from netsieve.sources.fleet import Locations, SnapshotFolder
+from netsieve.sources.reports import Report
 from netsieve.sources.results import Results
 from netsieve.streaming import changes, readings
 from netsieve.streaming.runner import StreamOptions
@@ -67,7 +68,7 @@ class _SelectorAction(argparse.Action):
         setattr(namespace, self.dest, values[0] if len(values) == 1 else values)
 
 
-class _BlocksAction(argparse.Action):
+class _PairsAction(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None):
         setattr(namespace, self.dest, dict(value.partition("=")[::2] for value in values))
 
@@ -81,79 +82,117 @@ _OPTIONS = {
     Sequence[str]: {"nargs": "*"},
     Sequence[int]: {"nargs": "+", "type": int},
     Selector: {"nargs": "*", "action": _SelectorAction, "metavar": "PATTERN_OR_NAME"},
-    rendering.Blocks: {"nargs": "+", "action": _BlocksAction, "metavar": "NAME=TEXT"},
+    rendering.Blocks: {"nargs": "+", "action": _PairsAction, "metavar": "NAME=TEXT"},
+    Mapping[str, str]: {"nargs": "+", "action": _PairsAction, "metavar": "KEY=VALUE"},
 }
 
 
-def _common_options() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--tables", metavar="DIR", help="folder of the fleet's Parquet tables")
-    common.add_argument("--intent", metavar="DIR", help="folder of HOST/HOST_SECTION.yml files")
-    common.add_argument("--inventory", metavar="DIR", help="folder of YAML inventory files")
-    common.add_argument("--rules", metavar="DIR", help="folder of YAML schemas and vocabularies")
-    common.add_argument(
+def _add_input_options(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("inputs")
+    group.add_argument("--tables", metavar="DIR", help="folder of the fleet's Parquet tables")
+    group.add_argument("--intent", metavar="DIR", help="folder of HOST/HOST_SECTION.yml files")
+    group.add_argument("--inventory", metavar="DIR", help="folder of YAML inventory files")
+    group.add_argument("--rules", metavar="DIR", help="folder of YAML schemas and vocabularies")
+    group.add_argument(
         "--upload",
         nargs=3,
         metavar=("DIR", "NETWORK", "SNAPSHOT"),
         help="folder of device configs, and the snapshot that they are",
     )
-    common.add_argument("--earlier", metavar="DIR", help="results of earlier jobs, to build on")
-    common.add_argument("--out", metavar="DIR", help="folder for result tables")
-    common.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
-    common.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    return common
+    group.add_argument("--earlier", metavar="DIR", help="results of earlier jobs, to build on")
+    group.add_argument(
+        "--from-configs", action="store_true", help="take interfaces from configs, not readings"
+    )
+
+
+def _add_output_options(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("outputs")
+    group.add_argument("--out", metavar="DIR", help="folder of the result tables")
+    group.add_argument("--report", metavar="NAME", help="also write as Parquet, JSON and CSV")
+    group.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
+    group.add_argument("--where", default="true", metavar="SQL", help="which rows to print")
+    group.add_argument("--raw", metavar="COLUMN", help="print only this column, as plain text")
+    group.add_argument("--master", help="Spark master, unless spark-submit sets it")
+
+
+def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    for parameter in inspect.signature(job).parameters.values():
+        if parameter.annotation is StreamOptions:
+            command.add_argument("--files-per-batch", type=int, metavar="N")
+            command.add_argument("--horizon", help="how long to remember ids, like '7 days'")
+            command.add_argument("--every", help="keep running at this pace, like '1 minute'")
+        elif parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTIONS:
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                default=parameter.default,
+                help="default: %(default)s",
+                **_OPTIONS[parameter.annotation],
+            )
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("netsieve", description="Validate, audit and render a fleet.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    common = _common_options()
+    commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(
-            name, parents=[common], help=purpose.splitlines()[0], description=purpose
-        )
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.annotation is StreamOptions:
-                command.add_argument("--files-per-batch", type=int, metavar="N")
-                command.add_argument("--horizon", help="how long to remember ids, like '7 days'")
-                command.add_argument("--every", help="keep running at this pace, like '1 minute'")
-            elif parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTIONS:
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    default=parameter.default,
-                    help="default: %(default)s",
-                    **_OPTIONS[parameter.annotation],
-                )
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        _add_job_options(command, job)
+        _add_input_options(command)
+        _add_output_options(command)
+    command = commands.add_parser("read", help="Print a result table that a job has stored.")
+    command.add_argument("table", help="its name, such as configs")
+    _add_output_options(command)
     return parser
 
 
-def _run(job: Callable[..., DataFrame], args: argparse.Namespace) -> DataFrame:
-    spark = build_session(args.master)
-    upload = SnapshotFolder(*args.upload) if args.upload else None
-    source = Locations(args.tables, args.intent, args.inventory, args.rules, upload, args.earlier)
+def _run_job(job: Callable[..., DataFrame], args: argparse.Namespace, out: Results) -> DataFrame:
+    source = Locations(
+        tables=args.tables,
+        intent=args.intent,
+        inventory=args.inventory,
+        rules=args.rules,
+        snapshot=SnapshotFolder(*args.upload) if args.upload else None,
+        earlier=args.earlier,
+        from_configs=args.from_configs,
+    )
     parameters = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in parameters if name in args}
     if "options" in parameters:
         options["options"] = StreamOptions(args.files_per_batch, args.horizon, args.every)
     if "out_dir" in parameters:
-        results = Results(spark, args.out)
-        print(f"results go to {results.folder}", file=sys.stderr)
-        return job(spark, source, results.folder, **options)
-    result = job(spark, source, **options)
-    return Results(spark, args.out).table(job.__name__).replace(result) if args.out else result
+        print(f"results go to {out.folder}", file=sys.stderr)
+        return job(out.spark, source, out.folder, **options)
+    result = job(out.spark, source, **options)
+    return out.table(job.__name__).replace(result) if args.out else result
+
+
+def _print(result: DataFrame, args: argparse.Namespace) -> None:
+    rows = result.where(args.where)
+    if args.raw:
+        for (value,) in rows.select(args.raw).take(args.show):
+            print(value)
+    elif args.show:
+        rows.show(args.show, truncate=120)
+
+
+def _run(args: argparse.Namespace) -> int:
+    job = JOBS.get(args.command)
+    if not args.out and (args.report or not job):
+        raise ValueError("name the folder of the results with --out")
+    out = Results(build_session(args.master), args.out)
+    result = _run_job(job, args, out) if job else out.table(args.table).read()
+    if args.report:
+        Report(out, args.report).replace(result)
+    _print(result, args)
+    failing, exit_code = _GATES.get(job, (None, 0))
+    return exit_code if failing and not result.where(failing).isEmpty() else 0
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, print the start of its result, and return the exit status."""
-    args = _parser().parse_args(argv)
-    job = JOBS[args.job]
     try:
-        result = _run(job, args)
-    except (ValueError, FileNotFoundError) as refusal:
-        print(f"netsieve: {refusal}", file=sys.stderr)
+        return _run(_parser().parse_args(argv))
+    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
+        first_line, _, _ = str(refusal).strip().partition("\n")
+        print(f"netsieve: {first_line}", file=sys.stderr)
         return USAGE_EXIT_CODE
-    if args.show:
-        result.show(args.show, truncate=120)
-    failing, exit_code = _GATES.get(job, (None, 0))
-    return exit_code if failing and not result.where(F.expr(failing)).isEmpty() else 0

@@ -140,6 +140,13 @@ def is_public(number: Column) -> Column:
     return _is_reserved(number, (*PRIVATE_RANGES, SHARED_RANGE)).eqNullSafe(False)
 
 
+def checked_network(cidr: str) -> ipaddress.IPv4Network:
+    """A CIDR given as an argument. Raises ValueError if it is malformed or has host bits set."""
+    if not isinstance(cidr, str) or not re.fullmatch(CIDR, cidr):
+        raise ValueError(f"{cidr!r} is not a CIDR")
+    return ipaddress.IPv4Network(cidr)
+
+
 def power_of_two(exponent: Column) -> Column:
     """Two to the given power, as an exact 64-bit integer."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), exponent.cast("int"))
@@ -172,9 +179,7 @@ class Subnet:
     @classmethod
     def literal(cls, cidr: str) -> "Subnet":
         """A subnet given as an argument. Raises ValueError if malformed or with host bits set."""
-        if not isinstance(cidr, str) or not re.fullmatch(CIDR, cidr):
-            raise ValueError(f"{cidr!r} is not a CIDR")
-        network = ipaddress.IPv4Network(cidr)
+        network = checked_network(cidr)
         return cls(F.lit(int(network[0])).cast("long"), F.lit(network.prefixlen))
 
     @classmethod

@@ -14,28 +14,22 @@ from netsieve.session import materialize
 
 WEEK = times.micros(timedelta(days=7))
 
-_N_FEATURES = 5
+_N_FEATURES = 4
 _RISK_DIGITS = 6
 
 
 def _weekly_counts(readings: DataFrame) -> DataFrame:
-    """Each interface's distinct readings and down readings by week, counted back from the last.
+    """Each interface's distinct down readings by week, counted back from the last.
 
     Week 0 is the 7 days up to the newest reading, both ends included; week 1 is the one before.
     """
     age = readings.agg(F.max(F.unix_micros("polled_at"))).scalar() - F.unix_micros("polled_at")
     week = F.call_function("div", age - 1, F.lit(WEEK)).alias("week")
+    down_id = F.when(interfaces.is_down(), F.col("reading_id")).alias("down_id")
     return (
-        readings.select(
-            *INTERFACE, "reading_id", week, interfaces.is_down().alias("is_down"), "admin_up"
-        )
-        .distinct()
+        readings.select(*INTERFACE, week, down_id, "admin_up")
         .groupBy(*INTERFACE, "week")
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.count_if("is_down").alias("n_down"),
-            F.count_if("admin_up").alias("n_enabled"),
-        )
+        .agg(F.count_distinct("down_id").alias("n_down"), F.bool_or("admin_up").alias("enabled"))
     )
 
 
@@ -46,16 +40,11 @@ def _example(week: int) -> Column:
     """
     is_past, was_down = F.col("week") > week, F.col("n_down") > 0
     n_weeks = F.max("week") - week
-
-    def past(name: str) -> Column:
-        return F.sum(F.when(is_past, F.col(name)))
-
     # Rates rather than counts, so that a model carries over to a longer history.
     inputs = F.array(
-        F.log1p(F.try_divide(past("n_down"), n_weeks)),
+        F.log1p(F.try_divide(F.sum(F.when(is_past, F.col("n_down"))), n_weeks)),
         F.try_divide(F.count_if(is_past & was_down), n_weeks),
-        F.try_divide(past("n_down"), past("n_readings")),
-        F.try_divide(past("n_enabled"), past("n_readings")),
+        F.try_divide(F.count_if(is_past & F.col("enabled")), F.count_if(is_past)),
         F.count_if((F.col("week") == week + 1) & was_down),
     )
     went_down = F.bool_or((F.col("week") == week) & was_down)
@@ -83,7 +72,8 @@ def train(past: DataFrame) -> LogisticRegressionModel:
     """
     blank = F.array_repeat(F.lit(0.0), _N_FEATURES)
     prior = past.sparkSession.range(2, numPartitions=1).select(blank, F.col("id") == 1)
-    distinct = past.select("inputs", "went_down").union(prior).groupBy("inputs", "went_down").count()
+    rows = past.select("inputs", "went_down").union(prior)
+    distinct = rows.groupBy(rows.columns).count()
     weighted = distinct.select(
         array_to_vector("inputs").alias("features"),
         F.col("went_down").cast("double").alias("label"),

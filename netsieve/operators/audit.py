@@ -1,8 +1,8 @@
 """Questions and addressing policies on a table of interfaces."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsieve.functions import interfaces, ipv4
@@ -11,7 +11,7 @@ from netsieve.functions.interfaces import Selector
 from netsieve.functions.ipv4 import Subnet
 from netsieve.operators import inventory, totals
 from netsieve.operators.skew import latest
-from netsieve.small_tables import broadcast_small
+from netsieve.small_tables import broadcast_small, small_frame
 
 INTERFACE = ["network", "host", "interface"]
 READING_ORDER = ["polled_at", "reading_id"]
@@ -22,7 +22,7 @@ POLICY_PROPERTIES = ("active", "admin_up", "all_prefixes", "primary_network")
 # The design rule for loopbacks, and the two policies that snapshots are audited against.
 LOOPBACK_PREFIX = "Loopback"
 LOOPBACK_SUPERNET = "172.16.0.0/16"
-STANDARD_POLICIES = (("Gig", "10.0.0.0/29"), ("Loop", "172.16.0.0/24"))
+STANDARD_POLICIES = {"Gig": "10.0.0.0/29", "Loop": "172.16.0.0/24"}
 
 
 def current_state(readings: DataFrame, *columns: str | Column) -> DataFrame:
@@ -61,6 +61,12 @@ def offenders(table: DataFrame, prefix: str, supernet: str) -> DataFrame:
     return _offenders(covered.withColumn("in_supernet", interfaces.in_supernet(supernet)))
 
 
+def policy_table(spark: SparkSession, supernets: Mapping[str, str]) -> DataFrame:
+    """Policies given as supernets by name prefix. A bad supernet raises ValueError."""
+    rows = [(prefix, str(ipv4.checked_network(cidr))) for prefix, cidr in supernets.items()]
+    return small_frame(spark, rows, "prefix string, supernet string")
+
+
 def _policy_fault() -> Column:
     supernet = F.col("supernet")
     return (

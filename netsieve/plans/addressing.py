@@ -9,7 +9,6 @@ from netsieve.operators.audit import (
     LOOPBACK_PREFIX,
     LOOPBACK_SUPERNET,
     POLICY_PROPERTIES,
-    current_state,
     offenders,
 )
 from netsieve.session import materialize
@@ -19,27 +18,27 @@ from netsieve.sources.results import Results
 
 def duplicate_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """Find addresses that several interfaces of one network hold."""
-    state = current_state(Fleet(spark, source).readings, "active", "admin_up", "all_prefixes")
+    state = Fleet(spark, source).interface_state("active", "admin_up", "all_prefixes")
     return addressing.shared_addresses(state)
 
 
 def subnet_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     """Find subnets inside another subnet of the same network, the sign of a wrong mask."""
-    state = current_state(Fleet(spark, source).readings, "primary_network")
+    state = Fleet(spark, source).interface_state("primary_network")
     return addressing.nested_subnets(state)
 
 
 def supernet_utilization(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how much of each policy's supernet every network has used."""
     fleet = Fleet(spark, source)
-    return addressing.utilization(current_state(fleet.readings, "primary_network"), fleet.policies)
+    return addressing.utilization(fleet.interface_state("primary_network"), fleet.policies)
 
 
 def free_address_ranges(
     spark: SparkSession, source: Source, *, supernet: str = LOOPBACK_SUPERNET
 ) -> DataFrame:
     """List each network's unused ranges of a supernet, for new or renumbered interfaces."""
-    state = current_state(Fleet(spark, source).readings, "all_prefixes")
+    state = Fleet(spark, source).interface_state("all_prefixes")
     return addressing.free_ranges(state, supernet)
 
 
@@ -47,7 +46,7 @@ def loopback_renumbering(
     spark: SparkSession, source: Source, *, supernet: str = LOOPBACK_SUPERNET
 ) -> DataFrame:
     """Propose a free host address in the supernet for each loopback that lies outside it."""
-    state = materialize(current_state(Fleet(spark, source).readings, *POLICY_PROPERTIES))
+    state = materialize(Fleet(spark, source).interface_state(*POLICY_PROPERTIES))
     misplaced = offenders(state, LOOPBACK_PREFIX, supernet).where(~F.col("in_supernet"))
     requests = misplaced.select(*INTERFACE, "primary_network")
     return addressing.allocate(requests, addressing.free_ranges(state, supernet))
@@ -56,7 +55,7 @@ def loopback_renumbering(
 def management_subnet_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Locate each management address in its network's subnets, to find stale inventory entries."""
     fleet = Fleet(spark, source)
-    return addressing.locate_management(fleet.hosts, current_state(fleet.readings, "all_prefixes"))
+    return addressing.locate_management(fleet.hosts, fleet.interface_state("all_prefixes"))
 
 
 def approx_address_counts(

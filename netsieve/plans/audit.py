@@ -17,7 +17,7 @@ _OFFENCE = ["primary_network", "in_supernet", "is_up"]
 
 
 def _state(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
-    return audit.current_state(Fleet(spark, source).readings, *columns)
+    return Fleet(spark, source).interface_state(*columns)
 
 
 def l3_design_check(
@@ -63,7 +63,7 @@ def audit_policies(spark: SparkSession, source: Source, out_dir: str | None = No
     """
     fleet, results = Fleet(spark, source), Results(spark, out_dir)
     results.table("invalid_policies").replace(audit.invalid_policies(fleet.policies))
-    state = audit.current_state(fleet.readings, *audit.POLICY_PROPERTIES)
+    state = fleet.interface_state(*audit.POLICY_PROPERTIES)
     offenders = audit.policy_offenders(state, fleet.policies).select(
         "policy_id", *INTERFACE, *_OFFENCE
     )
@@ -107,7 +107,7 @@ def public_ipv4_interfaces(spark: SparkSession, source: Source) -> DataFrame:
     fleet = Fleet(spark, source)
     address = ipv4.address_part(F.col("primary_address")).alias("address")
     return (
-        audit.current_state(fleet.readings, "primary_address")
+        fleet.interface_state("primary_address")
         .where(interfaces.has_public_address())
         .join(fleet.hosts.select("host", "device_role", "site"), "host", "left")
         .select(*INTERFACE, address, "device_role", "site")
@@ -127,7 +127,7 @@ def one_public_ipv4(
 def capacity_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Count interfaces and sum working bandwidth by role and type, with all subtotals."""
     fleet = Fleet(spark, source)
-    state = audit.current_state(fleet.readings, "active", "admin_up", "bandwidth")
+    state = fleet.interface_state("active", "admin_up", "bandwidth")
     return audit.capacity(state, fleet.hosts)
 
 

@@ -1,6 +1,6 @@
 """Store snapshots of running configs, and audit what their texts say."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from netsieve.functions.interfaces import Selector, selected
 from netsieve.operators import audit, config_checks, configs, drift, inventory
 from netsieve.operators.config_checks import RequiredLine
-from netsieve.small_tables import small_frame
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
 from netsieve.sources.snapshots import SnapshotStore
@@ -38,24 +37,25 @@ def l3_analysis(
     network: str | None = None,
     snapshot: str | None = None,
     devices: Selector = None,
+    policies: Mapping[str, str] = audit.STANDARD_POLICIES,
 ) -> DataFrame:
-    """Audit snapshots, from raw text, against the two standard addressing policies.
+    """Audit snapshots, from raw text, against addressing policies.
 
-    Updates the store ``snapshots``, and replaces the tables ``l3_interfaces`` and
-    ``l3_offenders``, the latter partitioned by the policy's prefix.
+    ``policies`` maps interface name prefixes to supernets. Updates the store ``snapshots``, and
+    replaces the tables ``l3_interfaces`` and ``l3_offenders``, the latter partitioned by prefix.
     """
-    results = Results(spark, out_dir)
+    results, policy_table = Results(spark, out_dir), audit.policy_table(spark, policies)
     stored = _updated_store(Fleet(spark, source), results).read(network, snapshot)
     file_key = ["config_id", "network", "snapshot", "host"]
     files = configs.with_host(stored).where(selected(F.col("host"), devices))
     table = results.table("l3_interfaces").replace(
         configs.extract_interfaces(files.select(*file_key, "text"))
     )
-    policies = small_frame(spark, audit.STANDARD_POLICIES, "prefix string, supernet string")
-    offenders = audit.policy_offenders(table, policies).select(
+    offenders = audit.policy_offenders(table, policy_table).select(
         *file_key, "interface", "prefix", "supernet", "primary_network", "in_supernet", "is_up"
     )
-    return results.table("l3_offenders").replace(offenders, ["prefix"])
+    # A partition named by the empty string reads back as null.
+    return results.table("l3_offenders").replace(offenders, ["prefix"]).fillna("", "prefix")
 
 
 def snapshot_scan(spark: SparkSession, source: Source) -> DataFrame:

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsieve.operators import topology
-from netsieve.operators.audit import current_state
 from netsieve.sources.fleet import Fleet, Source
 
 
 def _memberships(spark: SparkSession, source: Source) -> DataFrame:
-    readings = Fleet(spark, source).readings
-    return topology.memberships(current_state(readings, "active", "admin_up", "primary_network"))
+    state = Fleet(spark, source).interface_state("active", "admin_up", "primary_network")
+    return topology.memberships(state)
 
 
 def l3_segments(spark: SparkSession, source: Source) -> DataFrame:

@@ -100,6 +100,6 @@ def compliance_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Count hosts with invalid intent or offending loopbacks per site, network and fleet."""
     fleet = Fleet(spark, source)
     invalid = _checks(fleet, fleet.rule_book()).where(F.size("findings") > 0)
-    state = audit.current_state(fleet.readings, *audit.POLICY_PROPERTIES)
+    state = fleet.interface_state(*audit.POLICY_PROPERTIES)
     offending = audit.offenders(state, audit.LOOPBACK_PREFIX, audit.LOOPBACK_SUPERNET)
     return audit.scorecard(fleet.hosts, invalid, offending)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from netsieve.operators import intent_files, inventory, rules
+from netsieve.operators import audit, configs, intent_files, inventory, rules
 from netsieve.operators.rules import RuleBook, TypeCheck
 from netsieve.schemas import SCHEMAS
 from netsieve.session import materialize
@@ -40,6 +40,9 @@ class Locations:
 
     ``earlier`` chains jobs. It is the result folder of earlier ones, whose merged inventory,
     promoted designs, decoded intent documents and models are used in place of the originals.
+
+    With ``from_configs`` or a ``snapshot``, questions about the present state of interfaces are
+    answered from the current configs and not from the readings.
     """
 
     tables: str | None = None
@@ -48,6 +51,7 @@ class Locations:
     rules: str | None = None
     snapshot: SnapshotFolder | None = None
     earlier: str | None = None
+    from_configs: bool = False
 
 
 Source = str | PathLike | Locations
@@ -114,6 +118,17 @@ class Fleet:
     def readings(self) -> DataFrame:
         return self.table("interface_readings")
 
+    def interface_state(self, *columns: str) -> DataFrame:
+        """Each interface with ``columns`` of its latest reading, or of its current config.
+
+        A config's id stands in for ``reading_id``.
+        """
+        if not (self.locations.from_configs or self.locations.snapshot):
+            return audit.current_state(self.readings, *columns)
+        as_reading = F.col("config_id").alias("reading_id")
+        current = configs.current_configs(self.config_files, as_reading, "text")
+        return configs.extract_interfaces(current).select(*audit.INTERFACE, *columns)
+
     @cached_property
     def policies(self) -> DataFrame:
         return self.table("address_policies")

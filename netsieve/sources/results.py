@@ -76,7 +76,10 @@ class VersionedFolder:
 
 
 class ResultTable(VersionedFolder):
-    """A table that is replaced, appended to or, if it has ``keys``, upserted into."""
+    """A table that is replaced, appended to or, if it has ``keys``, upserted into.
+
+    Only writers need the keys. Each version records them, with its schema, for readers.
+    """
 
     def __init__(
         self,
@@ -120,23 +123,26 @@ class ResultTable(VersionedFolder):
     ) -> str:
         def write(folder: str) -> None:
             rows.write.save(folder, self._format, partitionBy=list(partition_by), **self._options)
-            self._files.create(f"{folder}/_schema.json", rows.schema.json())
+            layout = {"schema": rows.schema.jsonValue(), "keys": self.keys}
+            self._files.create(f"{folder}/_layout.json", json.dumps(layout))
 
         return self.publish(write, is_full, number)
 
+    def _layout(self, folder: str) -> dict:
+        return json.loads(self._files.read_text(f"{folder}/_layout.json"))
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        stored = self._files.read_text(f"{folders[-1]}/_schema.json")
-        schema = StructType.fromJson(json.loads(stored))
+        schema = StructType.fromJson(self._layout(folders[-1])["schema"])
         paths = [glob_escaped(folder) for folder in folders]
         return self.spark.read.load(paths, self._format, schema, **self._options)[schema.names]
 
     def _merged(self, folders: Sequence[str]) -> DataFrame:
         rows = self._scan(folders)
-        if not self.keys or len(folders) == 1:
+        if len(folders) == 1 or not (keys := self._layout(folders[-1])["keys"]):
             return rows
         number = F.regexp_extract("_metadata.file_path", r"/v([0-9]+)-[^/]+/[^/]+\z", 1)
         versioned = rows.withColumn("_version", number.cast("long"))
-        newest = versioned.groupBy(self.keys).agg(F.max("_version").alias("_version"))
+        newest = versioned.groupBy(keys).agg(F.max("_version").alias("_version"))
         return join_lookup(versioned, newest, newest.columns, "left_semi")[rows.columns]
 
 

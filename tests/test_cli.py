@@ -1,8 +1,12 @@
 """The command line, end to end from raw folders."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from netsieve import cli
+from netsieve.sources.reports import Report
 from netsieve.sources.results import Results
 from tests.support.tables import assert_same_rows, rows_of, write_tree
 
@@ -137,6 +141,36 @@ def test_snapshot_folder_is_audited_and_offenders_do_not_fail_the_run(stored, tm
     assert stored("l3_offenders").count() == 0
 
 
+def test_snapshot_is_audited_against_policies_of_the_caller(stored, tmp_path):
+    folder = write_tree(tmp_path / "snap", {"w.cfg": CONFIG})
+    arguments = ["l3-analysis", "--upload", folder, "lab", "monday", "--out", str(tmp_path / "out")]
+    assert cli.main([*arguments, "--policies", "=10.0.0.0/8"]) == 0
+    assert rows_of(stored("l3_offenders").select("interface")) == [("Loopback0",)]
+    assert cli.main([*arguments, "--policies", "Gig=10.0.0.1/8"]) == 2
+
+
+def test_interface_questions_are_answered_from_a_snapshot_folder(spark, tmp_path, capsys):
+    upload = ["--upload", write_tree(tmp_path / "snap", {"w.cfg": CONFIG}), "lab", "monday"]
+    policy = ["--prefix", "Gig", "--supernet", "10.0.0.0/29"]
+    assert cli.main(["l3-design-check", *upload, *policy, "--raw", "interface"]) == 0
+    assert capsys.readouterr().out == "GigabitEthernet1\n"
+
+
+def test_stored_config_is_retrieved_by_host(stored, small_fleet, tmp_path, capsys):
+    out = ["--out", str(tmp_path / "out")]
+    assert cli.main(["render-device-config", "--tables", small_fleet, *out, "--show", "0"]) == 0
+    host, config = stored("configs").first()
+    assert cli.main(["read", "configs", *out, "--where", f"host = '{host}'", "--raw=config"]) == 0
+    assert capsys.readouterr().out == f"{config}\n"
+    assert cli.main(["read", "typo", *out]) == cli.main(["read", "configs"]) == 2
+
+
+def test_any_result_can_be_published_as_a_report(spark, stored, small_fleet, tmp_path):
+    out = str(tmp_path / "out")
+    assert cli.main(["mtu-audit", "--tables", small_fleet, "--out", out, "--report", "mtus"]) == 0
+    assert_same_rows(Report(Results(spark, out), "mtus").read("csv"), stored("mtu_audit"))
+
+
 def test_result_of_a_query_is_stored_on_request(stored, small_fleet, tmp_path):
     cli.main(["one-public-ipv4", "--tables", small_fleet, "--out", str(tmp_path / "out"), "--by"])
     assert stored("one_public_ipv4").count() == 1
@@ -144,6 +178,7 @@ def test_result_of_a_query_is_stored_on_request(stored, small_fleet, tmp_path):
 
 def test_missing_inputs_are_refused(spark, tmp_path):
     assert cli.main(["mtu-audit"]) == 2
+    assert cli.main(["mtu-audit", "--tables", str(tmp_path)]) == 2
     assert cli.main(["section-scan", "--intent", str(tmp_path / "nowhere")]) == 2
 
 
@@ -152,3 +187,9 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit, match="0"):
             cli.main([name, "--help"])
         assert "--tables" in capsys.readouterr().out
+
+
+def test_readme_lists_every_job():
+    catalogue = Path(__file__).parents[1].joinpath("README.md").read_text().split("\n## Jobs")[1]
+    listed = re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)
+    assert listed == [job.__name__ for job in cli.JOBS.values()]

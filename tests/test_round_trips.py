@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from netsieve.functions import design_blocks, render
 from netsieve.models import outages, roles
 from netsieve.plans import (
+    audit,
     ingestion,
     inventory,
     learning,
@@ -91,6 +92,17 @@ def test_designs_have_the_interfaces_of_the_current_configs(spark, any_fleet):
     assert_same_rows(found, expected)
 
 
+def test_interface_questions_can_be_put_to_the_current_configs(spark, odd_fleet):
+    expected = run_sql(
+        odd_fleet,
+        f"""SELECT network, found.* EXCLUDE config_id FROM ({snapshots_sql.SNAPSHOT_SCAN})
+        JOIN ({snapshots_sql.INTERFACE_PROPERTIES}) found USING (config_id)""",
+    )
+    source = Locations(odd_fleet, from_configs=True)
+    found = audit.select_interfaces(spark, source, devices=None, names=None, properties=())
+    assert_same_rows(found, expected)
+
+
 def test_validation_reads_documents_that_were_decoded_earlier(spark, odd_fleet, tmp_path):
     ingestion.section_scan(spark, odd_fleet, tmp_path / "out")
     needed = ["inventory_hosts", "field_rules", "allowed_values"]

@@ -68,6 +68,7 @@ def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, tmp_path, mo
     table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 1)))
     table.upsert(pairs(spark, ("a", 3), ("c", 1)))
     assert_same_rows(table.read(), [("a", 3), ("b", 1), ("c", 1)])
+    assert_same_rows(Results(spark, tmp_path).table("t").read(), table.read())
     table.upsert(pairs(spark, ("c", 2), ("c", 3)))
     assert_same_rows(table.read(), [("a", 3), ("b", 1), ("c", 2), ("c", 3)])
     assert len(table.live_versions()) == 1
