@@ -78,10 +78,11 @@ def is_host_mask(text: Column) -> Column:
     return F.array_contains(F.split(F.lit(masks), ","), text).eqNullSafe(True)
 
 
-def _unchecked_number(address: Column) -> Column:
-    front, back = F.substring_index(address, ".", 2), F.substring_index(address, ".", -2)
-    parts = [(address, 1), (front, -1), (back, 1), (address, -1)]
-    octets = [F.substring_index(text, ".", side).try_cast("long") for text, side in parts]
+def _unchecked_number(text: Column) -> Column:
+    """The number of what is known to be an address, with or without a prefix length."""
+    front, back = F.substring_index(text, ".", 2), F.substring_index(text, ".", -2)
+    parts = [(text, 1), (front, -1), (back, 1), (address_part(text), -1)]
+    octets = [F.substring_index(part, ".", side).try_cast("long") for part, side in parts]
     return reduce(lambda high, low: F.shiftleft(high, 8).bitwiseOR(low), octets)
 
 
@@ -112,7 +113,7 @@ def address_part(cidr: Column) -> Column:
 
 def cidr_address(text: Column) -> Column:
     """The address of a CIDR as a number, host bits included; null for anything else."""
-    return F.when(is_cidr(text), _unchecked_number(address_part(text)))
+    return F.when(is_cidr(text), _unchecked_number(text))
 
 
 def to_cidr(address: Column, mask: Column) -> Column:
@@ -168,7 +169,7 @@ class Subnet:
     def of_cidr(cls, cidr: Column) -> "Subnet":
         """The subnet of text that is known to be a CIDR or null."""
         length = F.substring_index(cidr, "/", -1).try_cast("byte").cast("int")
-        return cls.around(_unchecked_number(address_part(cidr)), length)
+        return cls.around(_unchecked_number(cidr), length)
 
     @classmethod
     def parse(cls, text: Column) -> "Subnet":

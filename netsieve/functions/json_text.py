@@ -55,20 +55,26 @@ def child(value: Column, path: str) -> Column:
     return F.try_variant_get(value, f"$.{path}", "variant")
 
 
-def kind_of(value: Column) -> Column:
+def printed(value: Column) -> Column:
+    """A variant as a string, for ``kind_of`` and ``text_of`` to share, since the cast is slow."""
+    return value.try_cast("string")
+
+
+def kind_of(value: Column, as_printed: Column) -> Column:
     """'string', 'integer', 'float', 'boolean', 'null', 'list' or 'dict'."""
     kind = F.str_to_map(F.lit(_KINDS))[F.schema_of_variant(value).substr(1, 3)]
-    return F.when(value.try_cast("string").startswith(_HUGE_MARK), "integer").otherwise(kind)
+    return F.when(as_printed.startswith(_HUGE_MARK), "integer").otherwise(kind)
 
 
-def text_of(value: Column) -> Column:
+def text_of(as_printed: Column) -> Column:
     """A string as written, or any other value as canonical JSON; null for null."""
-    return F.replace(value.try_cast("string"), F.lit(_HUGE_MARK))
+    return F.replace(as_printed, F.lit(_HUGE_MARK))
 
 
 def as_string(value: Column) -> Column:
     """The value if it is a string, else null. Nothing is coerced."""
-    return F.when(kind_of(value) == "string", value.try_cast("string"))
+    text = printed(value)
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_HUGE_MARK), text)
 
 
 def as_integer(value: Column) -> Column:

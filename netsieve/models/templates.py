@@ -20,13 +20,13 @@ SECRET = "<secret>"
 # any word with a digit or a brace.
 _BEFORE_FREE_TEXT = (" description", "banner motd", "hostname", "ip domain name")
 _BEFORE_NAME = ("route-map", "key chain", "key-chain", "access-group", "extended", "standard")
-_VALUE = "(?<![^ \n])(?:{})".format(
-    "|".join(
-        [rf"(?<=\n{start} )[^\n]++" for start in _BEFORE_FREE_TEXT]
-        + [rf"(?<={keyword} )[^ \n]++" for keyword in _BEFORE_NAME]
-        + [r"[^ \n0-9{]*+[0-9{][^ \n]*+"]
-    )
+_AFTER_KEYWORD = "|".join(
+    [rf"(?<=\n{start} )[^\n]++" for start in _BEFORE_FREE_TEXT]
+    + [rf"(?<={keyword} )[^ \n]++" for keyword in _BEFORE_NAME]
 )
+# A separator and a value. The letter before the separator rules most keywords out in one step.
+_LAST_LETTERS = "".join(sorted({keyword[-1] for keyword in _BEFORE_FREE_TEXT + _BEFORE_NAME}))
+_VALUE = rf"([ \n])((?<=[{_LAST_LETTERS}] )(?:{_AFTER_KEYWORD})|[^ \n0-9{{]*+[0-9{{][^ \n]*+)"
 _EMPTY_LINE = r"\n *+(?:![^\n]*+)?(?![^\n])"
 _SPARE_SPACES = r" (?![^ \n])(?<=[^ \n] )(?: *+(?![^\n])| *(?= ))"
 _SECRETS = rf"([ \n](?:{'|'.join(SECRET_KEYWORDS)}|secret|password|community) )[^\n]++"
@@ -53,7 +53,7 @@ def comparable_text(text: Column) -> Column:
 
 def with_slots(comparable: Column) -> Column:
     """Comparable text with a slot in place of each value."""
-    return F.regexp_replace(comparable, _VALUE, SLOT)
+    return F.regexp_replace(comparable, _VALUE, f"$1{SLOT}")
 
 
 def blocks_of(comparable: Column) -> Column:
@@ -81,7 +81,7 @@ def split_lines(files: DataFrame) -> DataFrame:
     blocks = F.arrays_zip(
         blocks_of(F.col("text")).alias("text"), blocks_of(with_slots(F.col("text"))).alias("shape")
     )
-    values = F.regexp_extract_all(F.concat(F.lit("\n"), "line.text"), F.lit(_VALUE), 0)
+    values = F.regexp_extract_all(F.concat(F.lit("\n"), "line.text"), F.lit(_VALUE), 2)
     return (
         current_configs(files, comparable_text(F.col("text")).alias("text"))
         .select(*DEVICE, F.posexplode(blocks).alias("block_pos", "block"))

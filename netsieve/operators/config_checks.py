@@ -148,5 +148,6 @@ def frequent_lines(files: DataFrame, min_share: float) -> DataFrame:
         .groupBy("line")
         .agg(F.count("*").alias("n_configs"))
     )
-    n_all = counts.where(F.col("line") == "").select("n_configs").scalar()
+    # Taking that count as the greatest, and not by a filter, lets both uses share one shuffle.
+    n_all = counts.agg(F.max("n_configs")).scalar()
     return counts.where((F.col("line") != "") & (F.col("n_configs") / n_all >= min_share))

@@ -83,12 +83,17 @@ def islands(members: DataFrame) -> DataFrame:
     )
 
 
+def _linking(members: DataFrame) -> DataFrame:
+    """The graph without subnets of a single host, such as a hub's thousands of customer lines."""
+    return materialize(shared_segments(members).drop("n_hosts"))
+
+
 def single_points_of_failure(members: DataFrame) -> DataFrame:
     """The hosts whose failure would split their island."""
-    return cut_points(members.dropna(), ["network"])
+    return cut_points(_linking(members), ["network"])
 
 
 def critical_subnets(members: DataFrame) -> DataFrame:
     """The subnets whose failure would split their island."""
-    critical = cut_points(members.dropna(), ["network"], of="segment")
+    critical = cut_points(_linking(members), ["network"], of="segment")
     return critical.withColumnRenamed("segment", "subnet")

@@ -124,12 +124,13 @@ def walk(docs: DataFrame, depth: int, enter: Callable[[str], Column] | None = No
         depth - 1,
         is_closed=entries.isNotNull() | items.isNotNull(),
     )
-    return nodes.select(
+    printed = F.col("_printed")
+    return nodes.withColumn("_printed", json_text.printed(value)).select(
         *carried,
         F.substr("path", F.lit(2)).alias("path"),
         "trail",
-        F.coalesce("_shape.kind", json_text.kind_of(value)).alias("kind"),
-        json_text.text_of(value).alias("text"),
+        F.coalesce("_shape.kind", json_text.kind_of(value, printed)).alias("kind"),
+        json_text.text_of(printed).alias("text"),
         F.coalesce("_shape.size", F.array_size(items)).alias("size"),
         F.col("_shape.keys").alias("keys"),
     )

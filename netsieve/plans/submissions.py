@@ -83,4 +83,4 @@ def field_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def revision_diff(spark: SparkSession, source: Source) -> DataFrame:
     """Show which fields each submission changes against the one before, but never their values."""
-    return submissions.revision_changes(Fleet(spark, source).table("section_docs"))
+    return submissions.revision_changes(Fleet(spark, source).submissions)

@@ -90,7 +90,7 @@ class Fleet:
         if self.locations.inventory:
             files = read_text_files(self.spark, self.locations.inventory, "inv/")
         else:
-            files = self.table("inventory_files")
+            files = tables.across_cores(self.table("inventory_files"), "file_path")
         return materialize(inventory.scan_entries(files))
 
     @cached_property

@@ -104,7 +104,8 @@ def test_json_numbers_keep_their_kind(evaluate):
     numbers |= {"0." + "9" * 50: "float", f'"{"9" * 50},"': "string"}
 
     def kind(text):
-        return json_text.kind_of(json_text.parse_document(text)["a"])
+        value = json_text.parse_document(text)["a"]
+        return json_text.kind_of(value, json_text.printed(value))
 
     docs = [f'{{"before": "x\\"1.5", "a": {number} }}' for number in numbers]
     assert evaluate(kind, docs) == list(numbers.values())
