@@ -105,14 +105,14 @@ def _add_input_options(command: argparse.ArgumentParser) -> None:
     )
 
 
-def _add_output_options(command: argparse.ArgumentParser) -> None:
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     group = command.add_argument_group("outputs")
     group.add_argument("--out", metavar="DIR", help="folder of the result tables")
     group.add_argument("--report", metavar="NAME", help="also write as Parquet, JSON and CSV")
     group.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     group.add_argument("--where", default="true", metavar="SQL", help="which rows to print")
     group.add_argument("--raw", metavar="COLUMN", help="print only this column, as plain text")
-    group.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
@@ -138,10 +138,10 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _add_job_options(command, job)
         _add_input_options(command)
-        _add_output_options(command)
+        _add_common_options(command)
     command = commands.add_parser("read", help="Print a result table that a job has stored.")
     command.add_argument("table", help="its name, such as configs")
-    _add_output_options(command)
+    _add_common_options(command)
     return parser
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.functions.ipv4 import power_of_two
-from netsieve.operators.graphs import in_task, sizing
+from netsieve.operators.graphs import chains, in_task, sizing
 from netsieve.operators.graphs.components import label, numbered_graph, spanning_forest
 from netsieve.operators.ordered import Ordering
 from netsieve.operators.skew import join_lookup
@@ -99,15 +99,17 @@ def _rooted_tree(forest: DataFrame) -> DataFrame:
     came_from = F.coalesce("before", "last")
     walk = join_lookup(turns, last, ["vertex"], "left").select(
         "component",
-        F.array("vertex", "other").alias("arc"),
-        F.when(came_from.isNotNull(), F.array(came_from, "vertex")).alias("behind"),
+        "vertex",
+        "other",
+        F.concat("vertex", F.lit(">"), "other").alias("link"),
+        F.concat(came_from, F.lit(">"), "vertex").alias("behind"),
     )
-    source, target, step = F.col("arc")[0], F.col("arc")[1], F.col("step")
+    source, target, step = F.col("vertex"), F.col("other"), F.col("position")
     visits = F.stack(F.lit(2), target, source, step + 1, source, F.lit(None).cast("long"), step)
     first_source = F.min_by("source", F.when(F.isnotnull("source"), step))
     return (
-        _numbered_steps(walk)
-        .select("component", visits.alias("vertex", "source", "step"))
+        chains.positions(walk)
+        .select("component", visits.alias("vertex", "source", "position"))
         .groupBy("component", "vertex")
         .agg(
             F.when(~is_root, first_source).alias("parent"),
@@ -117,18 +119,6 @@ def _rooted_tree(forest: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_steps(walk: DataFrame) -> DataFrame:
-    """Number linked arcs from 0. Each pass doubles how far back ``behind`` points."""
-    walk = save_step(walk.withColumn("step", F.isnotnull("behind").cast("long")))
-    while not walk.where(F.isnotnull("behind")).isEmpty():
-        earlier = walk.select(F.col("arc").alias("behind"), F.struct("behind", "step").alias("its"))
-        jumped = walk.join(earlier, "behind").select(
-            "component", "arc", "its.behind", (F.col("step") + F.col("its.step")).alias("step")
-        )
-        walk = save_step(walk.where(F.isnull("behind")).unionByName(jumped))
-    return walk
-
-
 def _with_subtree_totals(tree: DataFrame, arcs: DataFrame) -> DataFrame:
     """Add each subtree's hosts, and the lowest and highest entry that its edges reach.
 
