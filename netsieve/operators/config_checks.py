@@ -148,6 +148,7 @@ def frequent_lines(files: DataFrame, min_share: float) -> DataFrame:
         .groupBy("line")
         .agg(F.count("*").alias("n_configs"))
     )
-    # Taking that count as the greatest, and not by a filter, lets both uses share one shuffle.
+    # Neither use filters on the line alone. Such a filter would be pushed down, and the two uses
+    # would no longer share one pass over the texts.
     n_all = counts.agg(F.max("n_configs")).scalar()
-    return counts.where((F.col("line") != "") & (F.col("n_configs") / n_all >= min_share))
+    return counts.where(F.when(F.col("line") != "", F.col("n_configs")) / n_all >= min_share)

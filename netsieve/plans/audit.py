@@ -162,8 +162,9 @@ def interface_history(spark: SparkSession, source: Source, out_dir: str | None =
         *INTERFACE, *audit.READING_ORDER, *history.SETTINGS
     )
     if log.exists():
-        logged = log.read().select("reading_id").distinct()
-        log.append(join_lookup(batch, logged, ["reading_id"], "left_anti"))
+        ids = ["reading_id"]
+        logged = join_lookup(log.read().select(ids), batch.select(ids).distinct(), ids, "left_semi")
+        log.append(join_lookup(batch, logged.distinct(), ids, "left_anti"))
         touched = batch.select(INTERFACE).distinct()
         readings = join_lookup(log.read(), touched, INTERFACE, "left_semi")
     else:

@@ -140,10 +140,13 @@ class ResultTable(VersionedFolder):
         rows = self._scan(folders)
         if len(folders) == 1 or not (keys := self._layout(folders[-1])["keys"]):
             return rows
-        number = F.regexp_extract("_metadata.file_path", r"/v([0-9]+)-[^/]+/[^/]+\z", 1)
-        versioned = rows.withColumn("_version", number.cast("long"))
-        newest = versioned.groupBy(keys).agg(F.max("_version").alias("_version"))
-        return join_lookup(versioned, newest, newest.columns, "left_semi")[rows.columns]
+        digits = F.regexp_extract("_metadata.file_path", r"/v([0-9]+)-[^/]+/[^/]+\z", 1)
+        number = digits.cast("long").alias("_version")
+        # Only the keys of later versions are looked up, so the large first one need not move.
+        changes = self._scan(folders[1:]).select(*keys, number)
+        newest = changes.groupBy(keys).agg(F.max("_version").alias("_newest"))
+        versioned = join_lookup(rows.select("*", number), newest, keys, "left")
+        return versioned.where(F.coalesce("_newest", "_version") == F.col("_version"))[rows.columns]
 
 
 class Results:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from netsieve.functions import interfaces, times
 from netsieve.operators import audit
 from netsieve.operators.audit import INTERFACE, READING_ORDER
+from netsieve.operators.skew import join_lookup
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
 from netsieve.streaming.runner import DEFAULT_OPTIONS, StreamOptions, into
@@ -141,8 +142,9 @@ def stream_link_flaps(
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        changed = slots.upsert(batch, batch_id)
-        bursts.upsert(_bursts(slots.read().join(changed, INTERFACE, "left_semi")), batch_id)
+        touched = slots.upsert(batch, batch_id).select(INTERFACE).distinct()
+        their_slots = join_lookup(slots.read(), touched, INTERFACE, "left_semi")
+        bursts.upsert(_bursts(their_slots), batch_id)
 
     options.run(results, link_flaps=into(counts, update, "update"))
     return bursts.read()

@@ -85,6 +85,13 @@ def test_intent_files_are_decoded_once_and_documents_are_not_shuffled(plan_of):
     assert shuffled and not re.search(r"\b(doc|text)#", " ".join(shuffled))
 
 
+def test_frequent_lines_parse_the_configs_once(spark, small_fleet, capsys):
+    lines = snapshots.frequent_config_lines(spark, small_fleet)
+    lines.collect()
+    lines.explain("formatted")
+    assert re.search(r"ReusedExchange .*\nOutput \[2\]: \[line#", capsys.readouterr().out)
+
+
 def test_hot_group_is_cut_into_slices_and_others_are_not(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
     rows = spark.range(30_000).withColumn(
