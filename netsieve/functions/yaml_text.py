@@ -122,6 +122,7 @@ def plain_document(
     text: str, read_line: Callable[[str], _Line | None] = _read_plain_line
 ) -> str | None:
     """The JSON of a readable text that has only plain lines; None for any other text."""
+    # Each open container is its depth, the keys seen in it, and its closing bracket.
     parts, containers, has_value = [], [], False
     for line in map(read_line, text.replace("\r\n", "\n").removeprefix("---\n").split("\n")):
         if line is None:

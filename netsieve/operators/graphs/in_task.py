@@ -12,6 +12,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Membership = tuple[str, Hashable | None]
 
+# A vertex is its kind and its name, since a host and a segment may be named alike.
+_HOST, _SEGMENT = range(2)
+
 _MAX_COST = 2**63 - 1
 
 
@@ -46,28 +49,36 @@ def split_pieces(members: list[Membership], at_hosts: bool) -> Iterator[tuple[st
     """
     neighbours = defaultdict(list)
     for host, segment in members:
-        neighbours[True, host].append((False, segment))
-        neighbours[False, segment].append((True, host))
+        neighbours[_HOST, host].append((_SEGMENT, segment))
+        neighbours[_SEGMENT, segment].append((_HOST, host))
+    # Per vertex: when it was entered, the earliest entry that its subtree reaches, and its hosts.
     entered, low, n_hosts = {}, {}, {}
+
+    def enter(vertex: tuple) -> tuple:
+        entered[vertex] = low[vertex] = len(entered)
+        n_hosts[vertex] = int(vertex[0] == _HOST)
+        return vertex, iter(neighbours[vertex])
+
+    wanted_kind = _HOST if at_hosts else _SEGMENT
     for start in neighbours:
-        pieces, stack = [], [(None, iter([start]))] if start not in entered else []
+        if start in entered:
+            continue
+        pieces, stack = [], [enter(start)]
         while stack:
             vertex, unseen = stack[-1]
             other = next(unseen, None)
-            if other is None:
+            if other in entered:
+                low[vertex] = min(low[vertex], entered[other])
+            elif other is not None:
+                stack.append(enter(other))
+            else:
                 stack.pop()
-                if len(stack) > 1:
-                    parent = stack[-1][0]
+                if stack:
+                    parent = kind, name = stack[-1][0]
                     low[parent] = min(low[parent], low[vertex])
                     n_hosts[parent] += n_hosts[vertex]
-                    if parent[0] == at_hosts and low[vertex] >= entered[parent]:
-                        pieces.append((parent[1], n_hosts[vertex]))
-            elif other in entered:
-                low[vertex] = min(low[vertex], entered[other])
-            else:
-                entered[other] = low[other] = len(entered)
-                n_hosts[other] = int(other[0])
-                stack.append((other, iter(neighbours[other])))
+                    if kind == wanted_kind and low[vertex] >= entered[parent]:
+                        pieces.append((name, n_hosts[vertex]))
         yield from ((name, size, n_hosts[start]) for name, size in pieces)
 
 
@@ -88,6 +99,11 @@ def shortest_paths(arcs: list[tuple]) -> Iterator[tuple]:
 
 def least_costs(ports: list[tuple[str, str | None, int | None]]) -> Iterator[tuple[str, int, int]]:
     """Each host's cost and hops over (host, segment, cost), from the host whose segment is null."""
-    arcs = [(segment and (False, segment), (True, host), 0, 0) for host, segment, _ in ports]
-    arcs += [((True, host), (False, segment), cost, 1) for host, segment, cost in ports if segment]
-    return ((name, *path) for (is_host, name), *path in shortest_paths(arcs) if is_host)
+    arcs = []
+    for host, segment, cost in ports:
+        if segment is None:
+            arcs.append((None, (_HOST, host), 0, 0))
+        else:
+            arcs.append(((_HOST, host), (_SEGMENT, segment), cost, 1))
+            arcs.append(((_SEGMENT, segment), (_HOST, host), 0, 0))
+    return ((name, *path) for (kind, name), *path in shortest_paths(arcs) if kind == _HOST)

@@ -22,7 +22,7 @@ _NOTHING = "(?!)"
 _GAP = r"[\s,:]*+"
 _CHARACTER = r'[^"\\]'
 
-# The JSON text of the usual values of each built-in scalar type.
+# The usual content of each built-in type that is written as a string.
 _STRING_PATTERNS = {"string": f"{_CHARACTER}*+", "ipv4addr": ipv4.ADDRESS, "netmask": ipv4.NETMASK}
 
 

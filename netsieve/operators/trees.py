@@ -52,35 +52,40 @@ def descend(
     return reduce(DataFrame.unionByName, finished, nodes)
 
 
+def _members(kind: str, keys: Column, values: Column) -> Column:
+    """A container as a list: first its own ``shape``, then each child's ``key`` and ``value``."""
+    shape = F.struct(F.lit(kind).alias("kind"), F.size(values).alias("size"), keys.alias("keys"))
+    # Zipping pads the shorter lists with nulls, so children get no shape and list items no key.
+    return F.arrays_zip(
+        F.coalesce(F.array_prepend(keys, None), F.array()).alias("key"),
+        F.array_prepend(values, None).alias("value"),
+        F.array(shape).alias("shape"),
+    )
+
+
+def _extended(name: str, key_step: str, item_step: Column) -> Column:
+    """A child's path or trail, made from its container's. The container's own row keeps it."""
+    by_key = F.concat(name, F.lit(key_step), "_member.key")
+    longer = F.coalesce(by_key, F.concat(name, item_step))
+    return F.when(F.col("_pos") > 0, longer).otherwise(F.col(name)).alias(name)
+
+
 def _opener(carried: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """A step that turns a row with ``_entries`` or ``_items`` into its shape and its children."""
-    entries, items = F.col("_entries"), F.col("_items")
+    """A step that opens one level of containers.
 
-    def family(kind: str, keys: Column, values: Column) -> Column:
-        shape = F.array(
-            F.struct(F.lit(kind).alias("kind"), F.size(values).alias("size"), keys.alias("keys"))
-        )
-        keys_after_shape = F.coalesce(F.array_prepend(keys, None), F.array())
-        return F.arrays_zip(
-            keys_after_shape.alias("key"),
-            F.array_prepend(values, None).alias("value"),
-            shape.alias("shape"),
-        )
-
-    def extended(name: str, key_step: str, item_step: Column) -> Column:
-        by_key = F.concat(name, F.lit(key_step), "_member.key")
-        longer = F.coalesce(by_key, F.concat(name, item_step))
-        return F.when(F.col("_pos") > 0, longer).otherwise(F.col(name)).alias(name)
-
-    members = F.when(
-        entries.isNotNull(), family("dict", F.map_keys(entries), F.map_values(entries))
-    ).when(items.isNotNull(), family("list", F.lit(None).cast("array<string>"), items))
+    A row with ``_entries`` or ``_items`` becomes one row with its ``_shape`` and one per child.
+    All other rows pass unchanged, so the levels need no union and the documents are read once.
+    """
+    entries, items = F.col("_entries"), F.col("_items")
+    of_mapping = _members("dict", F.map_keys(entries), F.map_values(entries))
+    of_list = _members("list", F.lit(None).cast("array<string>"), items)
+    members = F.when(entries.isNotNull(), of_mapping).when(items.isNotNull(), of_list)
     unopened = F.when(entries.isNull() & items.isNull(), F.col("_value")).alias("_value")
     node = [*carried, "path", "trail", "_shape"]
     exploded = F.posexplode_outer("_members").alias("_pos", "_member")
     next_level = [
-        extended("path", ".", F.concat(F.lit("["), F.col("_pos") - 1, F.lit("]"))),
-        extended("trail", KEY_STEP, F.lit(ITEM_STEP)),
+        _extended("path", ".", F.concat(F.lit("["), F.col("_pos") - 1, F.lit("]"))),
+        _extended("trail", KEY_STEP, F.lit(ITEM_STEP)),
         F.coalesce("_member.value", "_value").alias("_value"),
         F.coalesce("_member.shape", "_shape").alias("_shape"),
     ]

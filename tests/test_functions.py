@@ -161,7 +161,7 @@ def test_yaml_round_trip(tree, flow):
 
 
 def test_plain_layout_decodes_like_any_other():
-    # Per part of a line, its usual forms and its odd ones.
+    # Per part of a line, its usual forms and odd or corrupted ones made up for the test.
     parts = [
         (["", "  ", "  ", "    "], [" ", "\t"]),
         (["", "", "- "], ["-  ", "-", "- - ", "--- ", "? "]),

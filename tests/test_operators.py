@@ -1,5 +1,7 @@
 """Parameters and extension points that the jobs' default arguments do not reach."""
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -181,6 +183,16 @@ def test_oversized_settings_are_refused(spark, monkeypatch):
         small_tables.collect_small(spark.range(4), "rules")
 
 
+@pytest.mark.parametrize("keep", [session.materialize, session.save_step])
+def test_intermediate_results_lie_in_the_shared_folder(spark, keep):
+    def stored_files() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    before = stored_files()
+    kept = keep(spark.range(3))
+    assert stored_files() - before and kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2, 1, 1024]"])
 def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch, master):
     monkeypatch.setattr(type(spark.conf), "get", lambda *args: None)
