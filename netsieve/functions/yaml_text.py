@@ -11,6 +11,7 @@ import re
 import sys
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import accumulate
 from json.encoder import encode_basestring
 
 import pyarrow as pa
@@ -207,12 +208,20 @@ class _JsonWriter:
                 # JSON keys are strings, so any other key is kept as it was written.
                 name = encode_basestring(getattr(event, "value", key))
             if key in seen or name in seen:
-                self.repeated_key_lines.append(event.start_mark.line + 1)
+                self.repeated_key_lines.append(event.start_mark.line)
             seen.update((key, name))
             entries.append(f"{name}:{self._node(self.next_event())}")
         return f"{{{','.join(entries)}}}"
 
 
+def _line_numbers(text: str, indexes: list[int]) -> list[int]:
+    """PyYAML's line indexes as numbers from 1, in which a lone carriage return ends no line."""
+    if not indexes:
+        return []
+    numbers = list(accumulate((end != "\r" for end in re.findall(r"\r?\n|\r", text)), initial=1))
+    return sorted({numbers[min(index, len(numbers) - 1)] for index in indexes})
+
+
 def decode_text(text: str) -> tuple[str | None, str | None, bool, list[int]]:
     """Decode a text of any layout into the fields that ``decode`` describes."""
     swapped = any(chr(code) in text for code in _HIDE)
@@ -225,7 +234,7 @@ def decode_text(text: str) -> tuple[str | None, str | None, bool, list[int]]:
     except (RecursionError, ValueError):
         return None, "nesting too deep or number too long", True, []
 
-    repeats = sorted(set(writer.repeated_key_lines))
+    repeats = _line_numbers(text, writer.repeated_key_lines)
     if len(documents) != 1:
         reason = f"{len(documents)} documents instead of one"
     elif not documents[0].startswith("{"):

@@ -125,13 +125,8 @@ def key_problems(designs: DataFrame, weak_algorithms: Sequence[str]) -> DataFram
     marked = F.arrays_zip(F.col("chain.keys").alias("key"), repeats("keyid"), repeats("key_string"))
     keys = (
         designs.select("network", "host", F.posexplode("keychains").alias("chain_pos", "chain"))
-        .select(
-            "network",
-            "host",
-            "chain_pos",
-            "chain.chainname",
-            F.posexplode(marked).alias("key_pos", "it"),
-        )
+        .withColumn("chainname", F.col("chain.chainname"))
+        .select("*", F.posexplode(marked).alias("key_pos", "it"))
         .where(F.isnotnull("it.key"))
         .select(
             "network",

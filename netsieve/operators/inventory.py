@@ -59,13 +59,9 @@ def scan_entries(files: DataFrame) -> DataFrame:
         files.withColumn("kind", kind)
         .where(F.col("kind").isNotNull())
         .withColumn("decoded", yaml_text.decode(F.col("text")))
-        .select(
-            "file_path",
-            "modified_at",
-            "kind",
-            "decoded.parse_error",
-            F.posexplode_outer(entries).alias("entry_pos", "name", "entry"),
-        )
+        # Taken out of its struct only while exploding, the error would copy the file to each entry.
+        .withColumn("parse_error", F.col("decoded.parse_error"))
+        .select("*", F.posexplode_outer(entries).alias("entry_pos", "name", "entry"))
         .where(is_unreadable | F.col("name").isNotNull())
         .select(
             "file_path",
@@ -206,11 +202,11 @@ def effective_vars(hosts: DataFrame, groups: DataFrame) -> DataFrame:
     offers = inherited.join(set_by, "source_group").unionByName(fallback, allowMissingColumns=True)
 
     searched = F.array_append(F.coalesce("group_names", F.array()), DEFAULTS)
-    asks = hosts.select(
-        "host",
-        length_of(F.col("group_names")).alias("n_groups"),
-        F.posexplode(searched).alias("pos", "group_name"),
-    ).withColumn("is_fallback", F.col("pos") == F.col("n_groups"))
+    asks = (
+        hosts.withColumn("n_groups", length_of(F.col("group_names")))
+        .select("host", "n_groups", F.posexplode(searched).alias("pos", "group_name"))
+        .withColumn("is_fallback", F.col("pos") == F.col("n_groups"))
+    )
     own = hosts.select("host", F.lit(-1).alias("pos"), variables).where(has_value)
     first = F.min_by(F.struct("var_value", "source_group"), F.struct("pos", "turn"))
     return (

@@ -143,7 +143,8 @@ def area_conflicts(designs: DataFrame) -> DataFrame:
     )
     return (
         designs.select("host", F.posexplode(paired))
-        .select("host", "pos", "col.name", "col.ipv4", "col.area", F.inline("col.entries"))
+        .select("host", "pos", "col.*")
+        .select("*", F.inline("entries"))
         .where(F.col("area") != F.col("net_area"))
         .select(
             "host",

@@ -141,6 +141,10 @@ def test_yaml_errors_quote_no_content():
         assert doc is None and reason and "hush" not in reason
 
 
+def test_repeated_keys_are_located_by_line_feeds():
+    assert yaml_text.decode_text("a: 1\rb: 2\r\na: 3\nc: {d: 1, d: 2, d: 3}")[3] == [2, 3]
+
+
 def test_yaml_alias_bomb_is_unreadable():
     levels = [f"l{n}: &l{n} [{', '.join([f'*l{n - 1}'] * 9)}]" for n in range(1, 30)]
     assert "expand" in yaml_text.decode_text("\n".join(["l0: &l0 boom", *levels]))[1]

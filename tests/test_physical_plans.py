@@ -6,8 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from netsieve.operators import skew
+from netsieve.operators.inventory import scan_entries
 from netsieve.operators.ordered import SLICE, Ordering
-from netsieve.plans import addressing, audit, designs, rendering, snapshots, submissions, validation
+from netsieve.plans import (
+    addressing,
+    audit,
+    designs,
+    inventory,
+    rendering,
+    snapshots,
+    submissions,
+    validation,
+)
+from netsieve.sources.fleet import Fleet
 from tests.support.expected import name_of
 
 
@@ -92,6 +103,25 @@ def test_frequent_lines_parse_the_configs_once(spark, small_fleet, capsys):
     assert re.search(r"ReusedExchange .*\nOutput \[2\]: \[line#", capsys.readouterr().out)
 
 
+def scanned_entries(spark, source):
+    return scan_entries(Fleet(spark, source).table("inventory_files"))
+
+
+@pytest.mark.parametrize(
+    ("job", "whole"),
+    [
+        (scanned_entries, "decoded"),
+        (inventory.resolve_inventory, "group_names"),
+        (designs.key_hygiene, "chain"),
+        (designs.ospf_area_conflicts, "col"),
+        (snapshots.interface_properties, "text"),
+    ],
+)
+def test_exploded_rows_do_not_each_carry_the_whole_list(plan_of, job, whole):
+    carried = re.findall(r"Generate.*\n.*\nArguments: .*, \[(.*)\], (?:true|false), ", plan_of(job))
+    assert carried and not re.search(rf"\b{whole}#", " ".join(carried))
+
+
 def test_hot_group_is_cut_into_slices_and_others_are_not(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
     rows = spark.range(30_000).withColumn(
