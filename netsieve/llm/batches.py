@@ -12,13 +12,25 @@ def text_blocks(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the ``text`` of each is at most ``max_bytes`` long, or is one text."""
     for batch in batches:
-        ends = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-        first = 0
-        while first < len(batch):
-            fitting = np.searchsorted(ends, ends[first] + max_bytes, "right") - 1 - first
-            n_rows = int(np.clip(fitting, 1, max_rows))
-            yield batch.slice(first, n_rows)
-            first += n_rows
+        yield from (batch[part] for part in _parts(batch["text"], max_bytes, max_rows))
+
+
+def text_slices(
+    batches: Iterable[pa.Array], max_bytes: int, max_rows: int = 4096
+) -> Iterator[pa.Array]:
+    """The same as ``text_blocks`` for batches that are only texts."""
+    for texts in batches:
+        yield from (texts[part] for part in _parts(texts, max_bytes, max_rows))
+
+
+def _parts(texts: pa.Array, max_bytes: int, max_rows: int) -> Iterator[slice]:
+    ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
+    first = 0
+    while first < len(texts):
+        fitting = np.searchsorted(ends, ends[first] + max_bytes, "right") - 1 - first
+        n_rows = int(np.clip(fitting, 1, max_rows))
+        yield slice(first, first + n_rows)
+        first += n_rows
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -29,6 +41,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """At each byte, it and the next seven as a little-endian number; zeros follow the end."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of ``values[offsets[i]:offsets[i + 1]]`` for each i, without copying them."""
     byte_offsets = (offsets * values.itemsize).astype(np.int64)
@@ -68,7 +86,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def distinct(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct value first occurs, in ascending order, and which of them each value is."""
+    """Where the distinct values first occur, in ascending order, and which of them each one is."""
     codes = pc.dictionary_encode(values).indices.to_numpy()
     # Codes are handed out in order of appearance, so a new value raises their running maximum.
     return np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=np.int32(-1))), codes

@@ -22,6 +22,11 @@ def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def valid_text() -> Column:
+    """The text for code that decodes it: never null, with broken UTF-8 replaced by U+FFFD."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def document_key() -> Column:
     """What tells documents apart: never null, and ordered by ``doc_id`` with null ids last."""
     return F.struct(

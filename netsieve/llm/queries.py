@@ -2,17 +2,33 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsieve.llm import packing, sharding, simhash, tokens
+from netsieve.llm import embedding_dedup, mixing, packing, sharding, simhash, suffix_dedup, tokens
 from netsieve.llm.frames import text_or_empty
+from netsieve.llm.language_id import LanguageIdentifier
+from netsieve.llm.line_templates import TemplateTree
+from netsieve.llm.quality import QualityClassifier
 from netsieve.llm.steps import save
 from netsieve.sources.filesystem import glob_escaped
 from netsieve.sources.tables import across_cores
 
 N_SHARDS = 40
 SEQUENCE_LENGTH = 1024
+MIN_QUALITY_SCORE = 0.3
+
+# The training mix. Sources that no domain lists are web text.
+SOURCES_OF_DOMAIN = {
+    "books": ["src1", "src2", "src3", "src4"],
+    "news": ["src5", "src6", "src7", "src8", "src9"],
+    "science": ["src10", "src11"],
+}
+DOMAIN_WEIGHTS = {"web": 45, "books": 20, "news": 20, "science": 15}
+LANGUAGE_WEIGHTS = {"en": 50, "de": 17, "fr": 17, "es": 16}
+SOURCE_WEIGHTS = {"src0": 4}
+MIXED_SHARE = 0.8
+MAX_EPOCHS = 2
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -25,6 +41,18 @@ def default_tokenizer_file() -> str:
     return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/byte_bpe_50k.json"
 
 
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of what is left."""
+    cut = suffix_dedup.remove_repeats(read_corpus_table(spark, folder), length=100)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.array_size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def hilbert_sharding(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot in a layout clustered by language, source and size."""
     content = text_or_empty().cast("binary")
@@ -52,6 +80,32 @@ def hilbert_sharding(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def spherical_cap_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.98 within its label, and whether it leads its group."""
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    return embedding_dedup.embedding_groups(embeddings, min_cosine=0.98)
+
+
+def neighbour_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, learned without the labels of one held-out fifth."""
+    docs, held_out = across_cores(read_corpus_table(spark, folder)), _in_fold(0, 5)
+    labels = read_corpus_table(spark, folder, "labels").where(~held_out)
+    scored = QualityClassifier.fit(docs, labels).score(docs)
+    predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def kneser_ney_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned without one held-out quarter of the documents."""
+    docs, held_out = across_cores(read_corpus_table(spark, folder)), _in_fold(2, 4)
+    identified = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
+    return identified.select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
+    )
+
+
 def histogram_packing(
     spark: SparkSession, folder: str, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -69,7 +123,40 @@ def packing_manifest(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return packing.pack_pieces(digests, SEQUENCE_LENGTH)
 
 
+def template_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines whose templates recur across documents."""
+    cleaned = TemplateTree().drop_recurring(read_corpus_table(spark, folder))
+    return cleaned.select("doc_id", "text", "n_lines", "n_dropped")
+
+
+def hierarchical_mixing(spark: SparkSession, folder: str) -> DataFrame:
+    """The training mix: each chosen document once for each epoch that it is in."""
+    mixed = training_mix(read_corpus_table(spark, folder))
+    return mixed.select("doc_id", _domain().alias("domain"), "lang", "source", "epoch", "n_tokens")
+
+
+def training_mix(docs: DataFrame) -> DataFrame:
+    """Mix ``docs`` by the production weights of domains, languages and sources."""
+    levels = [
+        mixing.Level(_domain(), DOMAIN_WEIGHTS),
+        mixing.Level("lang", LANGUAGE_WEIGHTS, default=5),
+        mixing.Level("source", SOURCE_WEIGHTS),
+    ]
+    return mixing.mix(docs, levels, MIXED_SHARE, MAX_EPOCHS)
+
+
 def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash, and the first document of its group of near duplicates."""
     groups = simhash.simhash_groups(across_cores(read_corpus_table(spark, folder)))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the checksum of ``doc_id`` falls into this fold. A null id is in none."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % n_folds).eqNullSafe(fold)
+
+
+def _domain() -> Column:
+    listed = (F.when(F.col("source").isin(names), key) for key, names in SOURCES_OF_DOMAIN.items())
+    return F.coalesce(*listed, F.lit("web"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from netsieve.llm.batches import binary_array, offsets_of, owners, ranges, text_blocks, text_bytes
-from netsieve.llm.frames import text_or_empty
+from netsieve.llm.frames import valid_text
 from netsieve.sources.filesystem import FileSystem
 
 BLOCK_BYTES = 8 * 2**20
@@ -44,8 +44,8 @@ def token_pieces(
         max_length=max_length,
         end_id=end_id,
     )
-    text = F.make_valid_utf8(text_or_empty()).alias("text")
-    return docs.select(F.col("doc_id").cast("long"), text).mapInArrow(cut, _PIECES)
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def _cut(
