@@ -1,8 +1,9 @@
 """Token ids of whole texts, cut into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,16 @@ from netsieve.llm.batches import binary_array, offsets_of, owners, ranges, text_
 from netsieve.llm.frames import valid_text
 from netsieve.sources.filesystem import FileSystem
 
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
+# A task starts its memory of encoded words afresh when their ids take more than this.
+MAX_REMEMBERED_BYTES = 24 * 2**20
 
 _WORDS_PER_CALL = 2048
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 # Whether a UTF-8 character with this first byte is certainly not white space.
 _IS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_ENDS_LETTERS = (np.arange(256) < 0x80) & ~_IS_ASCII_LETTER
 
 
 def token_pieces(
@@ -51,12 +56,15 @@ def token_pieces(
 def _cut(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, max_length: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
+    # Spark already runs one task on each core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encode = _encode_by_words if _splits_at_spaces(tokenizer) else _encode_whole
+    by_words = _has_independent_words(tokenizer)
+    encode = _WordEncoder(tokenizer) if by_words else partial(_encode_whole, tokenizer)
     for block in text_blocks(batches, BLOCK_BYTES):
-        ids, offsets = encode(tokenizer, block["text"])
+        ids, offsets = encode(block["text"])
         doc_tokens = np.diff(offsets) + 1
         n_pieces = -(-doc_tokens // max_length)
         doc = owners(offsets_of(n_pieces))
@@ -74,8 +82,8 @@ def _cut(
         )
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether a space before a visible character always starts a token, whatever precedes it."""
+def _has_independent_words(tokenizer: Tokenizer) -> bool:
+    """Whether tokens spell out all bytes, and never reach from one word into the next."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
     return (
@@ -83,6 +91,10 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and not getattr(tokenizer.model, "continuing_subword_prefix", None)
+        and not getattr(tokenizer.model, "end_of_word_suffix", None)
+        and not any(token.single_word for token in added)
         and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
 
@@ -94,27 +106,48 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
     return np.concatenate(ids), offsets_of(np.array([len(part) for part in ids]))
 
 
-def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+class _WordEncoder:
     """The same as ``_encode_whole``, several times faster: each distinct word is encoded once."""
-    data, offsets = text_bytes(texts)
-    opens_word = _IS_VISIBLE.copy()
-    # An added token ends the white space before it, so no cut may part that space.
-    for token in tokenizer.get_added_tokens_decoder().values():
-        opens_word[token.content.encode()[0]] = False
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & opens_word[data[1:]]
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = binary_array(data, cuts).dictionary_encode()
-
-    ids, sizes = [], []
-    for group in batched(words.dictionary.cast(pa.string()).to_numpy(False), _WORDS_PER_CALL):
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        sizes.append(np.bincount(encoding.word_ids, minlength=len(group)))
-    vocabulary = pa.LargeListArray.from_arrays(
-        offsets_of(np.concatenate([np.empty(0, np.int64), *sizes])),
-        np.concatenate([np.empty(0, np.uint32), *ids]),
-    )
-    encoded = vocabulary.take(words.indices)
-    return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        # In a byte-level vocabulary each character of a token stands for one byte.
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        self._follows_space, self._follows_letter = _IS_VISIBLE.copy(), _ENDS_LETTERS.copy()
+        for number, token in tokenizer.get_added_tokens_decoder().items():
+            content = list(token.content.encode())
+            sizes[number] = len(content)
+            self._follows_space[content[0]] = self._follows_letter[content] = False
+        self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
+        self._token_bytes[list(sizes)] = list(sizes.values())
+        self._forget()
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = text_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == ord(" ")) & self._follows_space[data[1:]]
+        is_cut[1:-1] |= _IS_ASCII_LETTER[data[:-1]] & self._follows_letter[data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+
+        if self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
+        n_known = len(self._words)
+        words = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
+        self._ids = pa.concat_arrays([self._ids, self._encode(words.dictionary[n_known:])])
+        self._words = words.dictionary
+        ids = self._ids.take(words.indices[n_known:])
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        encode = partial(
+            self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False
+        )
+        groups = batched(words.cast(pa.string()).to_numpy(False), _WORDS_PER_CALL)
+        ids = np.fromiter(chain.from_iterable(encode([it])[0].ids for it in groups), np.uint32)
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), text_bytes(words)[1])
+        return pa.LargeListArray.from_arrays(offsets, ids)
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.large_list(pa.uint32()))
