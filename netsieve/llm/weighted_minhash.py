@@ -6,6 +6,7 @@ their term weights: the sum of the smaller weights over the sum of the larger on
 Only built-in DataFrame functions are used.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ from netsieve.functions.arrays import let
 
 N_SAMPLES = 64
 
+# The winning draw exceeds this over the total weight as rarely as two 32-bit samples collide.
+_REACH = 32 * math.log(2)
+
 
 def text_signatures(
     docs: DataFrame, keys: Sequence[str] = ("doc_id",), n_samples: int = N_SAMPLES, seed: int = 0
@@ -34,23 +38,30 @@ def text_signatures(
         "text",
     )
     weighted = described.select(*names, "text_hash", F.inline_outer(terms))
-    signed = weighted_signatures(weighted, [*names, "text_hash"], n_samples, seed)
+    signed = weighted_signatures(weighted, [*names, "text_hash"], n_samples, seed, F.col("total"))
     return signed.drop("text_hash").toDF(*keys, "signature")
 
 
 def weighted_signatures(
-    terms: DataFrame, keys: Sequence[str], n_samples: int = N_SAMPLES, seed: int = 0
+    terms: DataFrame,
+    keys: Sequence[str],
+    n_samples: int = N_SAMPLES,
+    seed: int = 0,
+    total_weight: Column | None = None,
 ) -> DataFrame:
     """Per key, the ``signature`` of its rows of ``term`` and real ``weight``: 32 bits a sample.
 
     A term should have one row. Weights that are null or not positive are ignored, and a key with
-    no other gets all zeros.
+    no other gets all zeros. Given the ``total_weight`` of each row's key, draws that are too large
+    to win are not worked out in full, which is several times faster.
     """
     weight = F.col("weight").cast("double")
+    reach = F.lit(math.inf) if total_weight is None else F.try_divide(_REACH * weight, total_weight)
     prepared = terms.select(
         *keys,
         F.xxhash64("term", F.lit(seed)).alias("_term"),
-        F.log(F.when(weight < float("inf"), weight)).alias("_log_weight"),
+        F.log(F.when(weight < math.inf, weight)).alias("_log_weight"),
+        reach.alias("_reach"),
     )
     # A draw is a continuous function of its term and level, so the least draw identifies both.
     draws = [F.min(F.expr(_draw(sample))).alias(f"_draw{sample}") for sample in range(n_samples)]
@@ -72,7 +83,7 @@ def as_hex(signature: Column) -> Column:
 
 
 def _run_lengths(ordered: Column) -> Column:
-    """Each distinct ``term`` of a sorted array, with its count as ``weight``."""
+    """Each distinct ``term`` of a sorted array, its count as ``weight``, and their ``total``."""
     edges = F.filter(
         F.sequence(F.lit(0), F.array_size(ordered)),
         lambda place: ~F.get(ordered, place).eqNullSafe(F.get(ordered, place - 1)),
@@ -82,7 +93,9 @@ def _run_lengths(ordered: Column) -> Column:
         return F.transform(
             F.slice(places, 2, F.array_size(places)),
             lambda end, run: F.struct(
-                ordered[end - 1].alias("term"), (end - places[run]).alias("weight")
+                ordered[end - 1].alias("term"),
+                (end - places[run]).alias("weight"),
+                F.array_size(ordered).alias("total"),
             ),
         )
 
@@ -90,14 +103,19 @@ def _run_lengths(ordered: Column) -> Column:
 
 
 def _draw(sample: int) -> str:
-    """SQL for one sample's draw of a term, which is exponential with the term's weight as rate."""
+    """SQL for one sample's draw of a term, which is exponential with the term's weight as rate.
+
+    Each gamma variate is minus the logarithm of a product of two uniform ones. Those products also
+    bound the draw from below, which spares the logarithms for a term that is out of ``_reach``.
+    """
 
     def uniform(stream: int, first_bit: int, n_bits: int) -> str:
-        bits = f"shiftright(xxhash64(_term, {2 * sample + stream}), {first_bit})"
+        bits = f"shiftright(xxhash64(_term ^ {2 * sample + stream}), {first_bit})"
         return f"((({bits} & {2**n_bits - 1}) + 0.5D) * {2.0**-n_bits!r}D)"
 
-    step = f"(-ln({uniform(0, 0, 21)} * {uniform(0, 21, 21)}))"
-    phase = uniform(0, 42, 21)
-    scale = f"(-ln({uniform(1, 0, 32)} * {uniform(1, 32, 32)}))"
-    level = f"floor(_log_weight / {step} + {phase})"
-    return f"{scale} * exp({step} * ({phase} - 1 - {level}))"
+    for_step = f"({uniform(0, 0, 21)} * {uniform(0, 21, 21)})"
+    for_scale = f"({uniform(1, 0, 32)} * {uniform(1, 32, 32)})"
+    step, scale, phase = f"(-ln{for_step})", f"(-ln{for_scale})", uniform(0, 42, 21)
+    level = f"if(_log_weight = 0, 0, floor(_log_weight / {step} + {phase}))"
+    in_reach = f"{for_step} * 2 * (1 - {for_scale}) <= _reach * (1 + {for_scale})"
+    return f"if({in_reach}, {scale} * exp({step} * ({phase} - 1 - {level})), NULL)"
