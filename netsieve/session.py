@@ -1,11 +1,20 @@
 """Session defaults and the shared folder that holds intermediate results."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netsieve.sources.filesystem import FileSystem
+
+_PACKAGE_ARCHIVE = "netsieve-package.zip"
+_SHIPPING = threading.Lock()
+
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -59,6 +68,22 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/netsieve/{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package without installing it, through the shared folder."""
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _SHIPPING:
+        # A package that is not a folder came in an archive, which spark-submit has shipped.
+        if not package.is_dir() or any(it.endswith(_PACKAGE_ARCHIVE) for it in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{new_work_folder(spark)}/{_PACKAGE_ARCHIVE}"
+        FileSystem(spark, path).create(path, content.getvalue())
+        context.addPyFile(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a checkpoint, which survives the loss of executors."""
     context = rows.sparkSession.sparkContext

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop supports."""
 
 import re
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,9 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         return self._hadoop.isDirectory(self._path(path))
 
@@ -29,6 +33,10 @@ class FileSystem:
         """The path from the root of its file system, without scheme and authority."""
         return self._hadoop.makeQualified(self._path(path)).toUri().getPath()
 
+    def root(self) -> str:
+        """The scheme and authority of the file system, like ``hdfs://cluster``."""
+        return self._hadoop.getUri().toString()
+
     def glob(self, pattern: str) -> list[str]:
         matches = self._hadoop.globStatus(self._path(pattern)) or ()
         return [match.getPath().toString() for match in matches]
@@ -40,9 +48,13 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create(self, path: str, text: str = "") -> None:
-        stream = self._hadoop.create(self._path(path), False)
+    def create(self, path: str, content: str | bytes = "") -> None:
+        """Create a new file, which others see whole or not at all."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        stream = self._hadoop.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
+        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
+            raise FileExistsError(f"{path} has been written by someone else")
