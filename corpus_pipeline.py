@@ -8,7 +8,7 @@ tables. All but the last return the columns of the documents table. The operator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsieve.llm import queries, simhash
+from netsieve.llm import packing, queries, simhash, tokens
 from netsieve.llm.language_id import LanguageIdentifier
 from netsieve.llm.line_templates import TemplateTree
 from netsieve.llm.steps import Step
@@ -45,8 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A repeated document is placed each time."""
-    return queries.packing_manifest(docs, queries.default_tokenizer_file())
+    """Place the token ids of every row in sequences. A repeated document is placed each time."""
+    pieces = tokens.token_pieces(docs, queries.default_tokenizer_file(), queries.SEQUENCE_LENGTH)
+    return packing.pack_pieces(pieces, queries.SEQUENCE_LENGTH)
 
 
 STAGES = [
