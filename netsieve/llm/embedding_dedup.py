@@ -17,6 +17,7 @@ from netsieve.llm.components import component_roots, spanning_links
 from netsieve.llm.frames import salted_join
 from netsieve.llm.product_codes import CapFilters
 from netsieve.llm.steps import save
+from netsieve.session import ship_package
 
 # A filter's vectors are dealt into tiles of about this many.
 TILE_ROWS = 384
@@ -42,6 +43,7 @@ def embedding_groups(
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
+    ship_package(embeddings.sparkSession)
     rows = embeddings.select("vec_id", "label", "embedding", _content().alias("content"))
     nodes = save(
         rows.where(F.col("content").isNotNull())
@@ -122,12 +124,12 @@ def _units(vectors: pa.Array) -> np.ndarray:
 def _verified(nodes: DataFrame, entries: DataFrame, min_cosine: float) -> DataFrame:
     """Partial counts of each ``node``'s ``n_links``, each with a ``partner`` in its component."""
     n_bundles = (entries.agg(F.sum("n_tiles")).first()[0] or 0) // BUNDLE_ROWS + 1
-    buckets = entries.groupBy("node").agg(F.collect_list(F.struct("bucket", "n_tiles")).alias("all"))
+    places = F.collect_list(F.struct("bucket", "n_tiles")).alias("places")
     tile, other = F.pmod(F.xxhash64("node"), F.col("n_tiles")), F.col("other_tile")
     meeting = F.xxhash64("bucket", F.least(tile, other), F.greatest(tile, other))
     seats = (
-        nodes.join(buckets, "node")
-        .select("*", F.inline("all"))
+        nodes.join(entries.groupBy("node").agg(places), "node")
+        .select("*", F.inline("places"))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .select(
             "node",
@@ -136,7 +138,7 @@ def _verified(nodes: DataFrame, entries: DataFrame, min_cosine: float) -> DataFr
             F.col("label").cast("string"),
             meeting.alias("meeting"),
             F.signum(tile - other).alias("side"),
-            F.filter("all.bucket", lambda bucket: bucket < F.col("bucket")).alias("earlier"),
+            F.filter("places.bucket", lambda bucket: bucket < F.col("bucket")).alias("earlier"),
             F.pmod(meeting, n_bundles).alias("bundle"),
             F.array_size("embedding").alias("length"),
         )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsieve.llm.batches import distinct, mixed, run_sums, text_blocks, text_bytes
+from netsieve.session import ship_package
 
 BLOCK_BYTES = 2**20
 DISCOUNT = 0.75
@@ -52,6 +53,7 @@ CharacterModel = list[Order]
 
 def count_ngrams(texts: DataFrame, keys: Sequence[str], order: int) -> DataFrame:
     """Per value of ``keys``: how often (``n``) symbol c0 follows c1, which follows c2 and so on."""
+    ship_package(texts.sparkSession)
     symbols = _symbol_columns(order)
     fields = texts.select(*keys, *(F.lit(0).alias(name) for name in symbols)).schema
     count = partial(_count_in_task, keys=list(keys), order=order)

@@ -5,7 +5,7 @@ language's own text costs under its model. Read backwards, they show what foreig
 alphabet costs. A text that is nearer to the second than to the first is rejected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ from netsieve.llm.batches import text_slices
 from netsieve.llm.frames import unpacked, valid_text, whole_row
 from netsieve.llm.kneser_ney import BLOCK_BYTES, CharacterModel
 from netsieve.llm.steps import Step
+from netsieve.session import ship_package
 
 UNDETERMINED = "und"
 # One in this many labelled texts is held back to calibrate rejection.
@@ -73,6 +74,7 @@ class LanguageIdentifier:
         names its nearest language, and ties go to the first name. A text that is null or has no
         letter, and any text if no language was learned, is 'und' with score 0 and is rejected.
         """
+        ship_package(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
         added = "lang_pred string, cross_entropy double, score double, rejected boolean"
 
@@ -81,8 +83,8 @@ class LanguageIdentifier:
             for texts in text_slices(batches, BLOCK_BYTES):
                 yield shared.value._judge(texts)
 
-        judged = docs.select(whole_row(docs), verdicts(valid_text()).alias("verdict"))
-        judged = judged.select("row", "verdict.*")
+        # Behind a generator, the verdict is not computed a second time for a filter on it.
+        judged = docs.select(whole_row(docs), F.inline(F.array(verdicts(valid_text()))))
         return unpacked(judged, *judged.columns[1:])
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
@@ -104,7 +106,9 @@ class LanguageIdentifier:
         )
 
 
-def _verdicts(langs, bits: np.ndarray, scores: np.ndarray, rejected) -> pa.StructArray:
+def _verdicts(
+    langs: Sequence[str], bits: np.ndarray, scores: np.ndarray, rejected: np.ndarray | bool
+) -> pa.StructArray:
     return pa.StructArray.from_arrays(
         [pa.array(langs, pa.string()), bits, scores, np.full(len(bits), rejected)],
         ["lang_pred", "cross_entropy", "score", "rejected"],

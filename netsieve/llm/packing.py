@@ -62,18 +62,18 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[P
 def pack_pieces(pieces: DataFrame, max_length: int) -> DataFrame:
     """Add each piece's ``sequence_id``, gapless from 0, and its ``offset`` in that sequence.
 
-    ``pieces`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``max_length``; any other length
-    is refused. It is computed once, and its further columns are kept. Pieces of one length are
-    ranked by a hash of their content, which shuffles the corpus reproducibly. Repeated pieces and
-    pieces with a null ``doc_id`` each get a place of their own.
+    ``pieces`` has a ``length`` from 1 to ``max_length``; any other length is refused. It is
+    computed once, and its further columns, which may hold nulls, are kept. Pieces of one length are
+    ranked by a hash of their content, which shuffles the corpus reproducibly. Repeated pieces each
+    get a place of their own.
     """
-    stored = Step(pieces.select(whole_row(pieces), F.col("length").cast("long")))
+    rows = pieces.select(whole_row(pieces), F.col("length").cast("long"))
+    stored = Step(rows.withColumn("draw", F.xxhash64(F.col("row").cast("string"))))
     length = F.when(F.col("length").between(1, max_length), F.col("length"))
     histogram = dict(stored.rows.groupBy(length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {max_length}")
-    drawn = stored.rows.withColumn("draw", F.xxhash64(F.col("row").cast("string")))
-    ranked = numbered(drawn, ["length", "draw", "row.doc_id", "row.start"], "rank")
+    ranked = numbered(stored.rows, ["length", "draw"], "rank")
     stored.discard()
 
     # A pattern has fewer runs than the root of twice the sequence length, which bounds the slots.

@@ -30,6 +30,7 @@ from netsieve.llm.batches import (
 )
 from netsieve.llm.frames import shuffle_partitions
 from netsieve.llm.steps import Step
+from netsieve.session import ship_package
 
 CHUNK_BYTES = 2**19
 # Pairs are dealt into buckets that hold at most about this many, each sorted in one piece.
@@ -80,6 +81,7 @@ def repeated_starts(passages: DataFrame, length: int) -> DataFrame:
     first byte; positions of different passages must not touch. Passages of equal ``affinity`` share
     chunks, which saves records if they are alike and changes no result.
     """
+    ship_package(passages.sparkSession)
     n_bytes = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(4 * shuffle_partitions(passages), n_bytes // BUCKET_PAIRS)
     ranked = min(_SEED_BYTES, length - 1)

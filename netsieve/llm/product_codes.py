@@ -56,7 +56,7 @@ class CapFilters:
             best_sums = np.partition(sums, -k, axis=1)[:, -k:]
         needed = np.minimum(threshold, best_sums.min(axis=1)) - 1e-12
 
-        # A word grows block by block, for as long as the best of the other blocks could complete it.
+        # A word grows block by block, as long as the best of the other blocks could complete it.
         best = scores.max(axis=2)
         row, word, slack = np.arange(n_rows), np.zeros(n_rows, np.int64), best.sum(axis=0) - needed
         for shortfalls in best[:, :, None] - scores:

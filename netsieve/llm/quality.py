@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from netsieve.llm.batches import binary_array, text_bytes, text_slices
 from netsieve.llm.frames import text_or_empty, unpacked, whole_row
 from netsieve.llm.style_terms import N_TERMS, term_weights
+from netsieve.session import ship_package
 
 BLOCK_BYTES = 2**19
 BLOCK_ROWS = 256
@@ -44,6 +45,7 @@ class QualityClassifier:
         what is fetched, at 3 KB each, and what is broadcast. Other labels than 0 and 1, null ids
         and labels without a document are ignored. Several labels for one id are averaged.
         """
+        ship_package(docs.sparkSession)
         marks = (
             labels.where(F.col("quality").cast("double").isin(0, 1))
             .groupBy("doc_id")
@@ -74,6 +76,7 @@ class QualityClassifier:
         """
         if n_neighbours < 1:
             raise ValueError("at least one neighbour must vote")
+        ship_package(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")

@@ -111,12 +111,7 @@ def histogram_packing(
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     docs = across_cores(read_corpus_table(spark, folder))
-    return packing_manifest(docs, tokenizer_file or default_tokenizer_file())
-
-
-def packing_manifest(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Pack ``docs``, carrying a checksum of each piece in place of its ids."""
-    pieces = tokens.token_pieces(docs, tokenizer_file, SEQUENCE_LENGTH)
+    pieces = tokens.token_pieces(docs, tokenizer_file or default_tokenizer_file(), SEQUENCE_LENGTH)
     digests = pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )

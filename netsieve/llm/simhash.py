@@ -21,6 +21,7 @@ from netsieve.llm.components import component_roots, spanning_links
 from netsieve.llm.frames import document_key, salted_join, text_or_empty, unpacked, whole_row
 from netsieve.llm.steps import save
 from netsieve.operators.skew import latest
+from netsieve.session import ship_package
 
 HASH_SEED = 42
 # Fingerprints with equal population counts are dealt into tiles of about this many.
@@ -75,6 +76,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def close_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) that connect all distinct ``fingerprint`` values within ``radius`` bits."""
+    ship_package(prints.sparkSession)
     widths = _part_widths(prints.count(), radius)
     cells = prints.select("fingerprint", _cell(F.col("fingerprint"), widths).alias("cell"))
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias("n_tiles"))
@@ -104,6 +106,7 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each document's ``key`` and ``fingerprint``, and the ``first`` key of its group."""
     if shingle_words < 1 or not 0 <= radius <= 64:
         raise ValueError("a shingle needs a word, and the radius must be 0 to 64")
+    ship_package(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:

@@ -1,9 +1,9 @@
 """Exact removal of long repeated byte strings, by suffix ranks (after Lee et al., 2022).
 
 Ranking every suffix of a corpus would shuffle dozens of times its size, although most suffixes
-repeat nothing. So two lossless steps first narrow the text that goes to prefix doubling. Equal texts
-are merged. Then each window of the wanted length gets an anchor, the least hash of the shorter
-strings inside it. Equal windows have equal anchors, so one whose anchor occurs once is unique.
+repeat nothing. So two lossless steps first narrow the text that goes to prefix doubling. Equal
+texts are merged. Then each window of the wanted length gets an anchor, the least hash of the
+shorter strings in it. Equal windows have equal anchors, so one whose anchor occurs once is unique.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from netsieve.llm.batches import distinct, eight_bytes, mixed, text_blocks, text
 from netsieve.llm.frames import document_key, numbered, text_or_empty
 from netsieve.llm.prefix_doubling import repeated_starts
 from netsieve.llm.steps import Step, save
+from netsieve.session import ship_package
 
 MIN_LENGTH = 8
 BLOCK_BYTES = 2**17
@@ -45,6 +46,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     if length < MIN_LENGTH:
         raise ValueError(f"length must be at least {MIN_LENGTH}")
+    ship_package(docs.sparkSession)
     rows = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("text"))
     originals = Step(_first_copies(rows.where(F.octet_length("text") >= length)))
     keys = save(originals.rows.select("text_id", "key"))

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from netsieve.llm.batches import binary_array, offsets_of, owners, ranges, text_blocks, text_bytes
 from netsieve.llm.frames import valid_text
+from netsieve.session import ship_package
 from netsieve.sources.filesystem import FileSystem
 
 BLOCK_BYTES = 4 * 2**20
@@ -33,15 +34,16 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenise each text, append ``end_id``, and cut after every ``max_length`` ids.
 
-    A piece has its ``doc_id``, its ``start`` among the document's ``doc_tokens`` ids, its ``length``
-    and its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the one id
-    ``end_id``. Every row is cut on its own, so a repeated row gives its pieces again.
+    A piece has its ``doc_id``, its ``start`` among the document's ``doc_tokens`` ids, its
+    ``length`` and its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the
+    one id ``end_id``. Every row is cut on its own, so a repeated row gives its pieces again.
 
     ``tokenizer_file``, in the JSON format of the tokenizers library, is read once and broadcast.
     """
     if max_length < 1:
         raise ValueError("max_length must be positive")
     spark = docs.sparkSession
+    ship_package(spark)
     definition = FileSystem(spark, tokenizer_file).read_text(tokenizer_file)
     cut = partial(
         _cut,
