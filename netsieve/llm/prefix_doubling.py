@@ -11,6 +11,7 @@ of its distinct pairs once, so a frequent pair costs one record a chunk and not
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netsieve.llm.batches import (
-    binary_array,
-    distinct,
-    eight_bytes,
-    mixed,
-    offsets_of,
-    ranges,
-    text_blocks,
-    text_bytes,
-)
+from netsieve.llm.batches import eight_bytes, mixed, offsets_of, ranges, text_blocks, text_bytes
 from netsieve.llm.frames import shuffle_partitions
 from netsieve.llm.steps import Step
 from netsieve.session import ship_package
@@ -38,9 +30,10 @@ BUCKET_PAIRS = 2_000_000
 
 _SEED_BYTES = 7
 _UNIQUE = -1
+_SEEDS = "chunk long, starts array<long>, sizes array<long>, text binary, seed_bytes long"
 _CHUNKS = "chunk long, starts array<long>, sizes array<long>, ranks binary"
-_PAIRS = "bucket long, chunk long, left binary, right binary, position binary"
-_RENAMINGS = "chunk long, position binary, rank binary"
+# Records travel in compressed parcels, one for each sender and receiver.
+_PARCELS = "receiver long, sender long, n_records long, records binary"
 
 
 class _Chunk(NamedTuple):
@@ -52,26 +45,33 @@ class _Chunk(NamedTuple):
 
     @classmethod
     def all_in(cls, rows: pa.RecordBatch | pa.Table) -> Iterator["_Chunk"]:
-        for starts, sizes, packed in zip(rows["starts"], rows["sizes"], rows["ranks"], strict=True):
-            sizes = sizes.values.to_numpy()
-            steps = pa.decompress(packed.as_buffer(), 8 * int(sizes.sum()), "zstd")
-            yield cls(starts.values.to_numpy(), sizes, np.frombuffer(steps, np.int64).cumsum())
-
-    def as_row(self) -> pa.RecordBatch:
+        """The stored chunks. Before the first pass they hold their text in place of ranks."""
+        for row in rows.to_struct_array():
+            starts, sizes = row["starts"].values.to_numpy(), row["sizes"].values.to_numpy()
+            if "text" in row:
+                width = row["seed_bytes"].as_py()
+                words = eight_bytes(np.frombuffer(row["text"].as_buffer(), np.uint8)).view(np.int64)
+                ranks = words[ranges(offsets_of(sizes + width - 1)[:-1], sizes)] & (256**width - 1)
+            else:
+                steps = pa.decompress(row["ranks"].as_buffer(), 8 * int(sizes.sum()), "zstd")
+                ranks = np.frombuffer(steps, np.int64).cumsum()
+            yield cls(starts, sizes, ranks)
+
+    def as_table(self) -> pa.Table:
         """Along copied text ranks rise by one, so their differences compress to almost nothing."""
         packed = pa.compress(np.diff(self.ranks, prepend=0), "zstd", asbytes=True)
         columns = [self.starts[:1], [self.starts], [self.sizes], [packed]]
-        return pa.record_batch(columns, names=["chunk", "starts", "sizes", "ranks"])
+        return pa.table(columns, names=["chunk", "starts", "sizes", "ranks"])
 
     def positions(self, shorter_by: int = 0) -> np.ndarray:
         return ranges(self.starts, self.sizes - shorter_by)
 
-    def pairs(self, offset: int) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(self, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which suffixes that reach ``offset`` further may still repeat, and their two ranks."""
         places = ranges(offsets_of(self.sizes)[:-1], self.sizes - offset)
         left, right = self.ranks[places], self.ranks[offset:][places]
         live = np.flatnonzero((left != _UNIQUE) & (right != _UNIQUE))
-        return live, np.stack([left[live], right[live]], axis=1)
+        return live, left[live], right[live]
 
 
 def repeated_starts(passages: DataFrame, length: int) -> DataFrame:
@@ -83,11 +83,11 @@ def repeated_starts(passages: DataFrame, length: int) -> DataFrame:
     """
     ship_package(passages.sparkSession)
     n_bytes = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(4 * shuffle_partitions(passages), n_bytes // BUCKET_PAIRS)
+    n_buckets = max(2 * shuffle_partitions(passages), n_bytes // BUCKET_PAIRS)
     ranked = min(_SEED_BYTES, length - 1)
     order = ["affinity", "position"]
     clustered = passages.repartitionByRange(*order).sortWithinPartitions(*order)
-    chunks = Step(clustered.mapInArrow(partial(_seed_chunks, n_bytes=ranked), _CHUNKS))
+    chunks = Step(clustered.mapInArrow(partial(_seed_chunks, n_bytes=ranked), _SEEDS))
     while ranked < length:
         offset = min(ranked, length - ranked)
         previous, chunks = chunks, Step(_doubled(chunks.rows, offset, n_buckets))
@@ -99,72 +99,65 @@ def repeated_starts(passages: DataFrame, length: int) -> DataFrame:
 def _doubled(chunks: DataFrame, offset: int, n_buckets: int) -> DataFrame:
     # Stored chunks are tiny for the work they hold, so their size must not set the task count.
     chunks = chunks.repartition(shuffle_partitions(chunks), "chunk")
-    pairs = chunks.mapInArrow(partial(_distinct_pairs, offset=offset, n_buckets=n_buckets), _PAIRS)
-    renamings = pairs.groupBy("bucket").applyInArrow(_rank_pairs, _RENAMINGS)
+    deal = partial(_deal_pairs, offset=offset, n_buckets=n_buckets)
+    answers = chunks.mapInArrow(deal, _PARCELS).groupBy("receiver").applyInArrow(_rank, _PARCELS)
     return (
         chunks.groupBy("chunk")
-        .cogroup(renamings.groupBy("chunk"))
-        .applyInArrow(lambda chunk, renamed: _reranked(chunk, renamed, offset), _CHUNKS)
+        .cogroup(answers.groupBy("receiver"))
+        .applyInArrow(lambda chunk, parcels: _reranked(chunk, parcels, offset), _CHUNKS)
     )
 
 
 def _seed_chunks(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, CHUNK_BYTES):
-        block = block.sort_by("position")
-        data, offsets = text_bytes(block["text"])
-        sizes = np.diff(offsets) - n_bytes + 1
-        ranks = eight_bytes(data)[ranges(offsets[:-1], sizes)] & np.uint64(256**n_bytes - 1)
-        yield _Chunk(block["position"].to_numpy(), sizes, ranks.view(np.int64)).as_row()
-
-
-def _distinct_rows(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    whole = pa.Array.from_buffers(pa.binary(16), len(pairs), [None, pa.py_buffer(pairs.ravel())])
-    return distinct(whole)
+        ordered = block.sort_by("position")
+        starts, (data, offsets) = ordered["position"].to_numpy(), text_bytes(ordered["text"])
+        row = [starts[0], starts, np.diff(offsets) - n_bytes + 1, data.tobytes(), n_bytes]
+        names = ["chunk", "starts", "sizes", "text", "seed_bytes"]
+        yield pa.record_batch([[value] for value in row], names=names)
 
 
-def _distinct_pairs(
+def _deal_pairs(
     batches: Iterator[pa.RecordBatch], offset: int, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each chunk's distinct pairs with their least positions, as one row for each bucket."""
+    """Send each chunk's distinct pairs, with their least positions, to their buckets."""
     for batch in batches:
         for chunk in _Chunk.all_in(batch):
-            live, pairs = chunk.pairs(offset)
-            firsts, _ = _distinct_rows(pairs)
-            (left, right), position = pairs[firsts].T, chunk.positions(offset)[live[firsts]]
-            bucket = mixed(mixed(left.view(np.uint64)) + right.view(np.uint64)) % n_buckets
-            # Most ranks lie next to their own position, and small differences shuffle cheaply.
-            keys, columns = _gathered(bucket, [left - position, right - left, position])
-            names = ["bucket", "chunk", "left", "right", "position"]
-            yield pa.record_batch([keys, np.full(len(keys), chunk.starts[0]), *columns], names)
+            live, left, right = chunk.pairs(offset)
+            order, runs = _sorted_pairs(left, right)
+            firsts = np.sort(order[runs[:-1]])
+            left, right = left[firsts], right[firsts]
+            position = chunk.positions(offset)[live[firsts]]
+            bucket = (_hashed(left, right) % np.uint64(n_buckets)).astype(np.int64)
+            records = [position, _relative(left, position), _relative(right, position)]
+            yield _parcels(bucket, chunk.starts[0], records)
 
 
-def _rank_pairs(bucket: pa.Table) -> pa.Table:
+def _rank(bucket: pa.Table) -> pa.Table:
     """Sort a bucket, and tell each chunk the rank of the pairs that another chunk has too."""
-    position, counts = _flattened(bucket["position"])
-    left = _flattened(bucket["left"])[0] + position
-    right = _flattened(bucket["right"])[0] + left
-    order = np.lexsort((right, left))
-    position, chunk = position[order], np.repeat(bucket["chunk"].to_numpy(), counts)[order]
-    starts = np.flatnonzero(np.r_[True, (np.diff(left[order]) | np.diff(right[order])) != 0])
-    sizes = np.diff(starts, append=len(order))
-    rank = np.repeat(np.minimum.reduceat(position, starts), sizes)
-    shared = np.repeat(sizes > 1, sizes)
-    keys, columns = _gathered(chunk[shared], [position[shared], rank[shared]])
-    return pa.table([keys, *columns], ["chunk", "position", "rank"])
-
-
-def _reranked(stored: pa.Table, renamings: pa.Table, offset: int) -> pa.Table:
+    position, left, right = _records(bucket, n_fields=3)
+    order, runs = _sorted_pairs(_absolute(left, position), _absolute(right, position))
+    sizes = np.diff(runs)
+    rank = np.repeat(np.minimum.reduceat(position[order], runs[:-1]), sizes * (sizes > 1))
+    shared = order[np.repeat(sizes > 1, sizes)]
+    chunk = np.repeat(bucket["sender"].to_numpy(), bucket["n_records"].to_numpy())[shared]
+    return pa.table(_parcels(chunk, 0, [position[shared], position[shared] - rank]))
+
+
+def _reranked(stored: pa.Table, answers: pa.Table, offset: int) -> pa.Table:
     (chunk,) = _Chunk.all_in(stored)
-    live, pairs = chunk.pairs(offset)
-    firsts, pair_of = _distinct_rows(pairs)
-    positions = chunk.positions(offset)
-    least = positions[live[firsts]]
-    rank_of_pair = np.where(np.bincount(pair_of) > 1, least, _UNIQUE)
-    renamed = np.searchsorted(least, _flattened(renamings["position"])[0])
-    rank_of_pair[renamed] = _flattened(renamings["rank"])[0]
+    live, left, right = chunk.pairs(offset)
+    order, runs = _sorted_pairs(left, right)
+    places, sizes, positions = live[order], np.diff(runs), chunk.positions(offset)
+    firsts = places[runs[:-1]]
     ranks = np.full(len(positions), _UNIQUE)
-    ranks[live] = rank_of_pair[pair_of]
-    return pa.table(_Chunk(chunk.starts, chunk.sizes - offset, ranks).as_row())
+    ranks[firsts] = np.where(sizes > 1, positions[firsts], _UNIQUE)
+    answered, distance = _records(answers, n_fields=2)
+    passage = np.searchsorted(chunk.starts, answered, "right") - 1
+    shift = offsets_of(chunk.sizes - offset)[:-1] - chunk.starts
+    ranks[answered + shift[passage]] = answered - distance
+    ranks[places] = np.repeat(ranks[firsts], sizes)
+    return _Chunk(chunk.starts, chunk.sizes - offset, ranks).as_table()
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,15 +170,60 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"position": repeated[starts], "n": sizes})
 
 
-def _gathered(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[pa.Array]]:
-    """The distinct keys, and for each the bytes of its values in each column."""
-    firsts, group = distinct(keys)
-    order = np.argsort(group.astype(np.min_scalar_type(len(firsts))), kind="stable")
-    offsets = offsets_of(np.bincount(group))
-    return keys[firsts].astype(np.int64), [binary_array(c[order], offsets) for c in columns]
+def _hashed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mixed(mixed(left.view(np.uint64)) + right.view(np.uint64))
+
+
+def _sorted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable order in which equal pairs are neighbours, and the offsets between their runs.
+
+    Sorting by a hash is much faster than by both ranks, which is needed only if hashes collide.
+    """
+
+    def changes(order: np.ndarray) -> np.ndarray:
+        return (np.diff(left[order]) | np.diff(right[order])) != 0
+
+    if not len(left):
+        return np.arange(0), np.arange(1)
+    n_bits = len(left).bit_length()
+    keys = np.sort(_hashed(left, right).view(np.int64) >> n_bits << n_bits | np.arange(len(left)))
+    order = keys & (1 << n_bits) - 1
+    if ((is_change := changes(order)) & (np.diff(keys >> n_bits) == 0)).any():
+        is_change = changes(order := np.lexsort((right, left)))
+    return order, np.flatnonzero(np.concatenate([[True], is_change, [True]]))
+
+
+def _relative(ranks: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Most ranks lie just after their position. Those become small negative numbers."""
+    distance = ranks - positions
+    return np.where((distance >= 0) & (distance < CHUNK_BYTES), ~distance, ranks)
+
+
+def _absolute(relative: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return np.where(relative < 0, positions + ~relative, relative)
+
+
+def _parcels(receivers: np.ndarray, sender: int, fields: list[np.ndarray]) -> pa.RecordBatch:
+    """Pack records by receiver. Bytes of equal significance are compressed side by side."""
+    order, runs = _sorted_pairs(receivers, receivers)
+    planes = np.stack([field[order] for field in fields], axis=1).view(np.uint8).T
+    codec = pa.Codec("zstd")
+    packed = [codec.compress(planes[:, a:b].tobytes(), asbytes=True) for a, b in pairwise(runs)]
+    return pa.record_batch(
+        {
+            "receiver": receivers[order[runs[:-1]]],
+            "sender": np.full(len(packed), sender),
+            "n_records": np.diff(runs),
+            "records": pa.array(packed, pa.binary()),
+        }
+    )
 
 
-def _flattened(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The values that ``_gathered`` packed, and how many each row holds."""
-    data, offsets = text_bytes(column.combine_chunks())
-    return data.view(np.int64), np.diff(offsets) // 8
+def _records(parcels: pa.Table, n_fields: int) -> np.ndarray:
+    """The fields of all records in the parcels."""
+    offsets, codec = offsets_of(parcels["n_records"].to_numpy()), pa.Codec("zstd")
+    records = np.empty((offsets[-1], 8 * n_fields), np.uint8)
+    for (a, b), packed in zip(pairwise(offsets), parcels["records"], strict=True):
+        planes = codec.decompress(packed.as_buffer(), records[a:b].size)
+        records[a:b] = np.frombuffer(planes, np.uint8).reshape(-1, b - a).T
+    return records.view(np.int64).T.copy()

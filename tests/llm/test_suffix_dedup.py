@@ -3,10 +3,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
-from netsieve.llm import queries
+from netsieve.llm import prefix_doubling, queries
 from netsieve.llm.suffix_dedup import remove_repeats
 from tests.llm.corpus import documents, id_order, odd_rows, prose
 from tests.support.tables import read_rows
@@ -69,6 +70,12 @@ def test_chance_repeats_in_two_letter_texts_match_brute_force(spark, length):
     assert computed(spark, rows, length) == brute_force(rows, length)
 
 
+def test_pairs_are_told_apart_even_if_all_hashes_collide(monkeypatch):
+    monkeypatch.setattr(prefix_doubling, "_hashed", lambda left, right: np.zeros_like(left))
+    order, runs = prefix_doubling._sorted_pairs(np.array([2, 1, 2, 2]), np.array([5, 5, 6, 5]))
+    assert [list(run) for run in np.split(order, runs[1:-1])] == [[1], [0, 3], [2]]
+
+
 def test_empty_table(spark):
     assert computed(spark, [], 14) == Counter()
 
