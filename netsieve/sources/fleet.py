@@ -16,7 +16,7 @@ from netsieve.schemas import SCHEMAS
 from netsieve.session import materialize
 from netsieve.sources import tables
 from netsieve.sources.filesystem import FileSystem
-from netsieve.sources.folders import read_text_files
+from netsieve.sources.folders import read_intent_folder, read_text_files
 from netsieve.sources.results import Results
 
 
@@ -34,9 +34,10 @@ class SnapshotFolder:
 class Locations:
     """Where the inputs lie. Each raw folder that is given replaces the tables it stands for.
 
-    ``tables`` holds ``NAME.parquet``. ``intent`` holds ``HOST/HOST_SECTION.yml``. ``inventory``
-    holds ``hosts.yaml``, ``groups.yaml`` and ``defaults.yaml`` at any depth. ``rules`` holds
-    ``SECTION_schema.yml`` at any depth, and its other YAML files are vocabularies.
+    ``tables`` holds ``NAME.parquet``. ``intent`` holds ``HOST/HOST_SECTION.yml``, or is one such
+    HOST folder or a pattern of them. ``inventory`` holds ``hosts.yaml``, ``groups.yaml`` and
+    ``defaults.yaml`` at any depth. ``rules`` holds ``SECTION_schema.yml`` at any depth, and its
+    other YAML files are vocabularies.
 
     ``earlier`` chains jobs. It is the result folder of earlier ones, whose merged inventory,
     promoted designs, decoded intent documents and models are used in place of the originals.
@@ -96,7 +97,7 @@ class Fleet:
     @cached_property
     def intent_files(self) -> DataFrame:
         if self.locations.intent:
-            return read_text_files(self.spark, self.locations.intent, "yml/")
+            return read_intent_folder(self.spark, self.locations.intent)
         return tables.across_cores(self.table("intent_files"), "file_path")
 
     def intent_documents(self, book: RuleBook) -> DataFrame:

@@ -1,36 +1,124 @@
 """Folder trees of raw text files as tables.
 
-Opening millions of small files is slow. Ingest a large tree once, and run jobs on the tables.
+Spark's own readers list files in one process, and skip empty ones and all names that start with a
+dot or an underscore. So executors list and read the files here, through PyArrow's file systems.
+Opening millions of small files is still slow. Ingest a large tree once, and run jobs on the tables.
 """
 
-from urllib.parse import unquote, urlsplit
+import fnmatch
+import re
+from collections.abc import Iterator
+from functools import partial, reduce
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netsieve.session import save_step, ship_package
 from netsieve.small_tables import small_frame
-from netsieve.sources.filesystem import FileSystem, glob_escaped
+from netsieve.sources.filesystem import FileSystem
 
+PATHS_PER_TASK = 2000
 
-def read_text_files(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+_ENTRIES = "file_path string, is_folder boolean, modified_us long"
+
+
+class _Tree(NamedTuple):
+    """A folder, as the root of its file system and the path from there."""
+
+    root: str
+    path: str
+
+    def opened(self) -> fs.FileSystem:
+        # Hadoop and PyArrow name the same object store differently.
+        files, bucket = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", self.root))
+        return fs.SubTreeFileSystem(bucket.rstrip("/") + self.path, files)
+
+
+def read_text_files(
+    spark: SparkSession, folder: str, prefix: str = "", top_names: str = "*"
+) -> DataFrame:
     """Every file below a folder as ``file_path``, ``modified_at`` and its whole ``text``.
 
-    Paths are relative to the folder, after ``prefix``. Empty files get a row, without a time.
-    As everywhere in Spark, names that start with a dot or an underscore are hidden.
+    Paths are relative to the folder, after ``prefix``. Only the folder's own entries that match the
+    shell pattern ``top_names`` are entered. A file is opened only if its text is used and its path
+    passes the filters.
     """
     files = FileSystem(spark, folder)
     if not files.is_folder(folder):
         raise FileNotFoundError(f"{folder} is not a folder")
-    scan = spark.read.load(glob_escaped(folder), "binaryFile", recursiveFileLookup=True)
-    filled = scan.select(
-        F.regexp_replace("path", r"\A[^/]*:(?://[^/]*)?", "").alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("text"),
-    )
-    # Spark lists empty files but does not read them, so they are taken from its listing.
-    listed = [(unquote(urlsplit(uri).path),) for uri in scan.inputFiles()]
-    empty = small_frame(spark, listed, "path string").join(filled, "path", "left_anti")
-    relative = F.substr("path", F.lit(len(files.absolute(folder).rstrip("/")) + 2))
-    return filled.unionByName(empty.withColumn("text", F.lit("")), allowMissingColumns=True).select(
-        F.concat(F.lit(prefix), relative).alias("file_path"), "modified_at", "text"
+    ship_package(spark)
+    tree = _Tree(files.root(), files.absolute(folder))
+
+    @F.arrow_udf("binary")
+    def contents(paths: pa.Array) -> pa.Array:
+        return pa.array(map(partial(_read, tree.opened()), paths.to_pylist()), pa.binary())
+
+    return _listing(spark, tree, top_names).select(
+        F.concat(F.lit(prefix), "file_path").alias("file_path"),
+        F.timestamp_micros("modified_us").alias("modified_at"),
+        F.make_valid_utf8(contents("file_path").cast("string")).alias("text"),
     )
+
+
+def read_intent_folder(spark: SparkSession, location: str) -> DataFrame:
+    """The files ``yml/HOST/NAME`` of a working copy, or of some of its hosts' folders.
+
+    ``location`` is the working copy, a shell pattern of folders in it, or one host's folder. That
+    is known by having no folders with files in it, or a file that is named after it.
+    """
+    files, location = FileSystem(spark, location), location.rstrip("/")
+    parent, _, names = location.rpartition("/")
+    if re.search(r"[*?\[]", names) and not files.is_folder(location):
+        return read_text_files(spark, parent or ".", "yml/", names)
+    found, host = read_text_files(spark, location), files.absolute(location).rpartition("/")[2]
+    path = F.col("file_path")
+    is_own_file = path.rlike(rf"\A{re.escape(host)}(?:_[^/]+)?\.yml\z")
+    is_one_host = found.agg(F.bool_or(is_own_file) | ~F.bool_or(path.contains("/"))).first()[0]
+    prefix = f"yml/{host}/" if is_one_host else "yml/"
+    return found.withColumn("file_path", F.concat(F.lit(prefix), path))
+
+
+def _listing(spark: SparkSession, tree: _Tree, top_names: str) -> DataFrame:
+    """All files of a tree, found one level of folders at a time."""
+
+    def spread(paths: DataFrame, n_paths: int) -> DataFrame:
+        n_cores = spark.sparkContext.defaultParallelism
+        n_tasks = max(min(n_paths, n_cores), n_paths // PATHS_PER_TASK)
+        return paths.repartition(n_tasks, "file_path") if n_tasks > 1 else paths
+
+    folders, n_folders = small_frame(spark, [("",)], "file_path string"), 1
+    levels, n_files = [], 0
+    while n_folders:
+        list_level = partial(_list, tree=tree, names="*" if levels else top_names)
+        entries = save_step(spread(folders, n_folders).mapInArrow(list_level, _ENTRIES))
+        counts = dict(entries.groupBy("is_folder").count().collect())
+        folders, n_folders = entries.where("is_folder"), counts.get(True, 0)
+        levels.append(entries.where(~F.col("is_folder")))
+        n_files += counts.get(False, 0)
+    return spread(reduce(DataFrame.union, levels), n_files)
+
+
+def _list(batches: Iterator[pa.RecordBatch], tree: _Tree, names: str) -> Iterator[pa.RecordBatch]:
+    files = tree.opened()
+    for batch in batches:
+        entries = [
+            {"file_path": it.path, "is_folder": not it.is_file, "modified_us": _micros(it)}
+            for folder in batch["file_path"].to_pylist()
+            for it in files.get_file_info(fs.FileSelector(folder))
+            if it.type in (fs.FileType.File, fs.FileType.Directory)
+            and fnmatch.fnmatchcase(it.base_name, names)
+        ]
+        if entries:
+            yield pa.RecordBatch.from_pylist(entries)
+
+
+def _micros(entry: fs.FileInfo) -> int:
+    return (entry.mtime_ns or 0) // 1000
+
+
+def _read(files: fs.FileSystem, path: str) -> bytes:
+    with files.open_input_stream(path, compression=None) as stream:
+        return stream.readall()
