@@ -1,23 +1,33 @@
 """Strict JSON parsing into variants that keep the evidence a validator needs."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from netsieve.functions.arrays import let
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_WITHOUT_BRACKETS = rf'(?:{_STRING}|[^"\[\]{{}}]++)'
 
 # A variant stores 1500.0 like a very large integer and prints it as 1500. With an exponent
 # appended it becomes a double, so fractions stay distinct from integers.
 _UP_TO_FRACTION = rf'\G((?:[^".]++|{_STRING}|\.[0-9]++[eE])*+\.[0-9]++)'
 
-# Integers of over 38 digits would become doubles. They are stored as strings behind a
-# noncharacter instead, which ``kind_of`` and ``text_of`` undo.
-_HUGE_MARK = chr(0xFFFF) + "integer:"
-_HUGE = r"(?<![0-9.eE+-])-?[1-9][0-9]{38,}+(?=\s*+[,\]}])"
+# Integers of over 38 digits would become doubles, and Spark refuses any number of over 1,000. Such
+# numbers are stored as strings behind a mark, which ``kind_of`` and ``text_of`` undo. The mark is
+# random and never stored, so no document can forge it.
+_HUGE_MARK = secrets.token_hex(16)
+_LONG_FLOAT = r"(?=[0-9.eE+-]{900})(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_HUGE = rf"(?<![0-9.eE+-])-?(?:[1-9][0-9]{{38,}}+|{_LONG_FLOAT})(?=\s*+[,\]}}])"
 _UP_TO_HUGE = rf'\G((?:{_STRING}|(?!{_HUGE})[^"])*+)({_HUGE})'
 
 # A cheap test that spares most documents both rewrites.
 _MAY_NEED_REWRITE = r"[0-9](?:\.[0-9]++\s*+[,\]}]|[0-9]{38})"
 
+# Spark refuses to nest 1,000 levels, so deeper texts are parsed in layers of this many.
+MAX_PARSED_DEPTH = 900
+
 # The kind of value that each variant type stands for, by the first letters of the type's name.
 _KINDS = "STR:string,BIG:integer,DEC:integer,DOU:float,BOO:boolean,VOI:null,ARR:list,OBJ:dict"
 
@@ -27,17 +37,53 @@ def is_readable(text: Column) -> Column:
     # Spark stops reading after the first value. The text's own hash is therefore put behind it,
     # and comes back as the second element only if the text was exactly one value.
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    sealed = _parsed(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     is_whole = F.try_variant_get(sealed, "$[1]", "long") == seal
     return (text.rlike(r"\A\s*+\{") & is_whole).eqNullSafe(True)
 
 
 def parse_document(text: Column) -> Column:
-    """JSON text that is known to be readable or null, as a map of variants."""
-    fractions_marked = F.regexp_replace(text, _UP_TO_FRACTION, "$1e0")
-    rewritten = F.regexp_replace(fractions_marked, _UP_TO_HUGE, f'$1"{_HUGE_MARK}$2"')
+    """JSON text that is known to be readable or null, as a map of variants.
+
+    Where Spark cannot nest deep enough, containers below ``MAX_PARSED_DEPTH`` levels are empty.
+    """
+    return as_mapping(_parsed(text))
+
+
+def _parsed(text: Column) -> Column:
+    huge_marked = F.regexp_replace(text, _UP_TO_HUGE, f'$1"{_HUGE_MARK}$2"')
+    rewritten = F.regexp_replace(huge_marked, _UP_TO_FRACTION, "$1e0")
     exact = F.when(text.rlike(_MAY_NEED_REWRITE), rewritten).otherwise(text)
-    return as_mapping(F.try_parse_json(exact))
+
+    def in_layers(deep: Column) -> Column:
+        return F.when(depth(deep) > MAX_PARSED_DEPTH, F.try_parse_json(_top_layer(deep)))
+
+    return let(exact, lambda it: F.coalesce(F.try_parse_json(it), in_layers(it)))
+
+
+def _top_layer(text: Column) -> Column:
+    """The text with each deeper layer parsed on its own and emptied; null if one is malformed."""
+
+    def step(state: Column, token: Column) -> Column:
+        level, layers = state["level"], state["layers"]
+        opens, closes = token.isin("[", "{"), token.isin("]", "}")
+        inner, outer = F.concat(F.get(layers, 0), token), F.slice(layers, 2, F.size(layers))
+        emptied = F.when(
+            F.try_parse_json(inner).isNotNull(), F.concat(F.left(inner, F.lit(1)), token)
+        )
+        resumed = F.concat(F.get(layers, 1), emptied)
+        after = level + opens.cast("int") - closes.cast("int")
+        is_border = (F.least(level, after) % MAX_PARSED_DEPTH == 0) & (level > 1)
+        layers = (
+            F.when(opens & is_border, F.array_prepend(layers, token))
+            .when(closes & is_border, F.array_prepend(F.slice(layers, 3, F.size(layers)), resumed))
+            .otherwise(F.array_prepend(outer, inner))
+        )
+        return F.struct(after.alias("level"), layers.alias("layers"))
+
+    tokens = F.regexp_extract_all(text, F.lit(rf"(?s){_WITHOUT_BRACKETS}++|."), 0)
+    start = F.struct(F.lit(0).alias("level"), F.lit([""]).cast("array<string>").alias("layers"))
+    return F.element_at(F.aggregate(tokens, start, step)["layers"], -1)
 
 
 def as_mapping(value: Column) -> Column:
@@ -63,7 +109,8 @@ def printed(value: Column) -> Column:
 def kind_of(value: Column, as_printed: Column) -> Column:
     """'string', 'integer', 'float', 'boolean', 'null', 'list' or 'dict'."""
     kind = F.str_to_map(F.lit(_KINDS))[F.schema_of_variant(value).substr(1, 3)]
-    return F.when(as_printed.startswith(_HUGE_MARK), "integer").otherwise(kind)
+    of_huge = F.when(text_of(as_printed).rlike("[.eE]"), "float").otherwise("integer")
+    return F.when(as_printed.startswith(_HUGE_MARK), of_huge).otherwise(kind)
 
 
 def text_of(as_printed: Column) -> Column:
@@ -77,6 +124,11 @@ def as_string(value: Column) -> Column:
     return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_HUGE_MARK), text)
 
 
+def as_scalar_text(value: Column) -> Column:
+    """A string, number or boolean as text; null for anything else."""
+    return F.when(as_mapping(value).isNull() & as_list(value).isNull(), text_of(printed(value)))
+
+
 def as_integer(value: Column) -> Column:
     """The value if it is a 64-bit integer, else null. Nothing is coerced."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
@@ -93,9 +145,17 @@ def skeleton(text: Column) -> Column:
     return F.regexp_replace(text, _STRING, '"')
 
 
+def nests_within(text: Column, n_levels: int) -> Column:
+    """Whether readable JSON text nests at most a few levels deep. Much faster than ``depth``."""
+    pattern = f"{_WITHOUT_BRACKETS}*+"
+    for _ in range(n_levels):
+        pattern = rf"(?:{_WITHOUT_BRACKETS}|[\[{{]{pattern}[\]}}])*+"
+    return text.rlike(rf"\A{pattern}\z")
+
+
 def depth(text: Column) -> Column:
     """How deep the lists and mappings of JSON text nest."""
-    brackets = F.regexp_replace(text, rf'(?:{_STRING}|[^"\[\]{{}}]++)++', "")
+    brackets = F.regexp_replace(text, f"{_WITHOUT_BRACKETS}++", "")
 
     def step(state: Column, bracket: Column) -> Column:
         level = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)

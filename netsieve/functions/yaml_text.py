@@ -1,34 +1,35 @@
 """YAML to JSON text, the one step of ingestion that Spark has no function for.
 
-PyYAML reads the syntax. Its own typing follows YAML 1.1, where ``yes`` is a boolean and ``010``
-is eight, so its events are typed here by the YAML 1.2 core schema instead.
-
-Most files hold nothing but one short entry per line, and the same lines recur all over a fleet.
-Such files are put together from remembered lines, which is several times faster.
+PyYAML reads the syntax. It follows YAML 1.1, where ``yes`` is a boolean and ``010`` is eight, so
+its events are typed here by the YAML 1.2 core schema instead. Where it stops at a form that only
+1.2 allows, that spot is respelled and the text is read again.
 """
 
+import hashlib
+import json
 import re
-import sys
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from decimal import Decimal
+from functools import lru_cache
 from itertools import accumulate
 from json.encoder import encode_basestring
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from netsieve.session import ship_package
+
 try:
     import yaml
 except ImportError:
     yaml = None
 
-# This module travels with the tasks, so executors need PyYAML but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Aliases can blow a few lines up to gigabytes. A text that gains more than this is unreadable.
+# Aliases can blow a few lines up to gigabytes. A text that gains more characters by them than this
+# session setting allows is unreadable.
+ALIAS_LIMIT_SETTING = "spark.netsieve.maxAliasChars"
 MAX_ALIAS_CHARS = 64 * 2**20
 
 _DECODED = pa.struct(
@@ -55,34 +56,17 @@ _NUMBER = re.compile(
     r"|[-+]?(?:\.[0-9]+|[0-9]+(?:\.[0-9]*)?)(?:[eE][-+]?[0-9]+)?"
 )
 
-# PyYAML also breaks lines at these three characters, which in YAML 1.2 are ordinary text. They
-# are swapped with noncharacters while it reads.
-_HIDE = {0x85: 0xFDD0, 0x2028: 0xFDD1, 0x2029: 0xFDD2}
-_RESTORE = {stand_in: code for code, stand_in in _HIDE.items()}
+# PyYAML also breaks lines at the first three characters, and takes the last two for indicators
+# where they start a word. Noncharacters stand in for them while it reads.
+_STAND_INS = {0x85: 0xFDD0, 0x2028: 0xFDD1, 0x2029: 0xFDD2, ord(":"): 0xFDD3, ord("?"): 0xFDD4}
+_HIDE_BREAKS = {code: stand_in for code, stand_in in _STAND_INS.items() if code > 0x7F}
+_RESTORE = {stand_in: code for code, stand_in in _STAND_INS.items()}
 
 _FLOAT_TAG = "tag:yaml.org,2002:float"
 _TYPED_TAGS = {f"tag:yaml.org,2002:{name}" for name in ("null", "bool", "int", "float")}
 
-# The backslash, and the characters that YAML forbids or that PyYAML takes for line breaks.
-_SPECIAL = r"\\\x00-\x1f\x7f-\x9f\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\U0000e000-\U0000ffff"
-
-# A line that means the same wherever it stands.
-_PLAIN_LINE = re.compile(
-    rf"""
-    [ ]*+ (?P<dash> -[ ]+ )?
-    (?: (?P<key> [A-Za-z_][\w.-]*+ ) : (?: [ ]++ | $ ) )?
-    (?: (?P<json> "[^"{_SPECIAL}]*" | \[\] | \{{\}} )
-      | '(?P<quoted> [^'"{_SPECIAL}]* )'
-      | (?P<bare> \w[\w./-]*+ (?: [ ]+[\w./-]++ )*+ )
-    )?
-    [ ]*+ (?P<comment> (?<![^ ]) \# [^{_SPECIAL}]* )?
-    """,
-    re.ASCII | re.VERBOSE,
-)
-_MAX_PLAIN_CHARS = 500
-
-# The entries that a line starts, each with its depth and JSON key ('' in a list), and its value.
-_Line = tuple[list[tuple[int, str]], str | None]
+_LINE_BREAK = re.compile(r"\r\n?|\n")
+_ANCHOR_NAME = re.compile(r"[^\s,\[\]{}]+")
 
 
 def _typed_json(text: str, is_float: bool = False) -> str:
@@ -90,170 +74,189 @@ def _typed_json(text: str, is_float: bool = False) -> str:
         return _WORDS[text]
     if not (number := _NUMBER.fullmatch(text)):
         return encode_basestring(text)
+    # Unlike an int, a Decimal is printed however many digits it has.
     if number["prefixed"]:
-        return str(int(text, 0))
+        return str(Decimal(int(text, 0)))
     if number["decimal"] and not is_float:
-        return str(int(text))
+        return str(Decimal(text) or 0)
     return repr(float(text)).replace("inf", "1e999")
 
 
-def _scalar_json(event) -> str:
-    if event.tag in _TYPED_TAGS or not (event.style or event.tag):
-        return _typed_json(event.value, event.tag == _FLOAT_TAG)
-    return encode_basestring(event.value)
+@lru_cache(maxsize=4096)
+def _scalar_json(text: str, tag: str | None, style: str | None) -> str:
+    if tag in _TYPED_TAGS or not (style or tag):
+        return _typed_json(text, tag == _FLOAT_TAG)
+    return encode_basestring(text)
 
 
-def _read_plain_line(line: str) -> _Line | None:
-    found = len(line) <= _MAX_PLAIN_CHARS and _PLAIN_LINE.fullmatch(line)
-    if not found or found["key"] in _WORDS:
-        return None
-    value = found["json"]
-    if found["bare"]:
-        value = _typed_json(found["bare"])
-    elif found["quoted"] is not None:
-        value = f'"{found["quoted"]}"'
-    # A list may stand in the column of its key, so a dash counts as half a column deeper.
-    entries = [(2 * found.start("dash") + 1, "")] if found["dash"] else []
-    if found["key"]:
-        entries.append((2 * found.start("key"), f'"{found["key"]}":'))
-    return None if value and not entries else (entries, value)
-
-
-def plain_document(
-    text: str, read_line: Callable[[str], _Line | None] = _read_plain_line
-) -> str | None:
-    """The JSON of a readable text that has only plain lines; None for any other text."""
-    # Each open container is its depth, the keys seen in it, and its closing bracket.
-    parts, containers, has_value = [], [], False
-    for line in map(read_line, text.replace("\r\n", "\n").removeprefix("---\n").split("\n")):
-        if line is None:
-            return None
-        entries, value = line
-        for depth, key in entries:
-            if not containers or (depth > containers[-1][0] and not has_value):
-                containers.append((depth, {key}, "}" if key else "]"))
-                parts.append("{" if key else "[")
+@dataclass
+class _Reading:
+    """The documents of a text as JSON, with what is wrong with them. Depth is not limited.
+
+    With ``as_digests`` a mapping is spelled as a digest of its sorted entries, whose keys keep
+    their types. ``top`` holds the entries of the last document's mapping.
+    """
+
+    max_alias_chars: int
+    as_digests: bool
+    has_stand_ins: bool
+    documents: list[str] = field(default_factory=list)
+    top: dict[str, str] = field(default_factory=dict)
+    repeated_key_lines: list[int] = field(default_factory=list)
+    alias_chars: int = 0
+    is_expandable: bool = True
+
+    def read(self, text: str) -> None:
+        anchors: dict[str, str | None] = {}
+        # The nodes of the open container so far and their first events, and the same further out.
+        nodes, starts, outer = self.documents, [], []
+        for event in iter(getattr(yaml, "CBaseLoader", yaml.BaseLoader)(text).get_event, None):
+            kind = type(event)
+            if kind is yaml.ScalarEvent:
+                if self.has_stand_ins:
+                    event.value = event.value.translate(_RESTORE)
+                node = _scalar_json(event.value, event.tag, event.style)
+            elif kind is yaml.MappingStartEvent or kind is yaml.SequenceStartEvent:
+                anchors[event.anchor] = None
+                outer.append((event, nodes, starts))
+                nodes, starts = [], []
+                continue
+            elif kind is yaml.MappingEndEvent:
+                node = self._mapping(nodes, starts)
+                event, nodes, starts = outer.pop()
+            elif kind is yaml.SequenceEndEvent:
+                node = f"[{','.join(nodes)}]"
+                event, nodes, starts = outer.pop()
+            elif kind is yaml.AliasEvent:
+                node = self._alias(event, anchors)
             else:
-                if not has_value:
-                    parts.append("null")
-                while len(containers) > 1 and containers[-1][0] > depth:
-                    parts.append(containers.pop()[2])
-                own_depth, keys, _ = containers[-1]
-                if own_depth != depth or (key and key in keys):
-                    return None
-                keys.add(key)
-                parts.append(",")
-            parts.append(key)
-            has_value = False
-        if value:
-            parts.append(value)
-            has_value = True
-    if not parts or parts[0] != "{":
-        return None
-    parts += ["" if has_value else "null", *(end for _, _, end in reversed(containers))]
-    return "".join(parts)
-
-
-class _JsonWriter:
-    """Turns the parser events of one text into JSON, noting repeated keys on the way."""
-
-    def __init__(self, text: str):
-        self.next_event = getattr(yaml, "CBaseLoader", yaml.BaseLoader)(text).get_event
-        self.anchors: dict[str, str | None] = {}
-        self.alias_chars = 0
-        self.expandable = True
-        self.repeated_key_lines: list[int] = []
-
-    def documents(self) -> Iterator[str]:
-        for event in self._until(yaml.StreamEndEvent):
-            if isinstance(event, yaml.NodeEvent):
-                self.anchors.clear()
-                yield self._node(event)
-
-    def _until(self, end: type) -> Iterator:
-        while type(event := self.next_event()) is not end:
-            yield event
-
-    def _node(self, event) -> str:
-        kind = type(event)
-        if kind is yaml.AliasEvent:
-            return self._alias(event)
-        if event.anchor:
-            self.anchors[event.anchor] = None
-        if kind is yaml.ScalarEvent:
-            json = _scalar_json(event)
-        elif kind is yaml.MappingStartEvent:
-            json = self._mapping()
-        else:
-            json = f"[{','.join([self._node(e) for e in self._until(yaml.SequenceEndEvent)])}]"
-        if event.anchor:
-            self.anchors[event.anchor] = json
-        return json
-
-    def _alias(self, event) -> str:
-        if event.anchor not in self.anchors:
+                anchors.clear()
+                continue
+            if event.anchor and kind is not yaml.AliasEvent:
+                anchors[event.anchor] = node
+            nodes.append(node)
+            starts.append(event)
+
+    def _alias(self, event, anchors: dict[str, str | None]) -> str:
+        if event.anchor not in anchors:
             raise yaml.MarkedYAMLError(problem_mark=event.start_mark)
-        json = self.anchors[event.anchor]
-        self.alias_chars += len(json or "")
-        if json is None or self.alias_chars > MAX_ALIAS_CHARS:
-            self.expandable = False
-            return "null"
-        return json
-
-    def _mapping(self) -> str:
-        entries, seen = [], set()
-        for event in self._until(yaml.MappingEndEvent):
-            name = key = self._node(event)
+        node = anchors[event.anchor]
+        self.alias_chars += len(node or "")
+        self.is_expandable &= node is not None and self.alias_chars <= self.max_alias_chars
+        return node if self.is_expandable else encode_basestring(f"*{event.anchor}")
+
+    def _mapping(self, nodes: list[str], starts: list) -> str:
+        keys, values = nodes[::2], nodes[1::2]
+        self.top = dict(zip(keys, values, strict=True))
+        if len(self.top) < len(keys):
+            firsts = dict(zip(keys[::-1], starts[-2::-2], strict=True))
+            repeats = set(starts[::2]) - set(firsts.values())
+            self.repeated_key_lines += [start.start_mark.line for start in repeats]
+        if self.as_digests:
+            return f"{{{_digest(json.dumps(sorted(self.top.items())))}}}"
+        taken = set(keys)
+        for place, key in enumerate(keys):
             if key[0] != '"':
-                # JSON keys are strings, so any other key is kept as it was written.
-                name = encode_basestring(getattr(event, "value", key))
-            if key in seen or name in seen:
-                self.repeated_key_lines.append(event.start_mark.line)
-            seen.update((key, name))
-            entries.append(f"{name}:{self._node(self.next_event())}")
-        return f"{{{','.join(entries)}}}"
+                keys[place] = _unused_name(getattr(starts[2 * place], "value", key), taken)
+        return "{" + ",".join(map(":".join, zip(keys, values, strict=True))) + "}"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode(errors="surrogatepass")).hexdigest()
+
+
+def _unused_name(written: str, taken: set[str]) -> str:
+    """A key that is no string is named as written, with '? ' in front if that name is taken."""
+    while (name := encode_basestring(written)) in taken:
+        written = f"? {written}"
+    taken.add(name)
+    return name
+
+
+def _respelled(text: str, error) -> str | None:
+    """The text with the YAML 1.2 form that caused ``error`` in an older spelling, if it is one."""
+    starts = [int(text.startswith("\N{BOM}")), *(end.end() for end in _LINE_BREAK.finditer(text))]
+
+    def place(mark) -> int:
+        return starts[mark.line] + mark.column if mark.line < len(starts) else len(text)
+
+    at = place(error.problem_mark)
+    before, after = text[at - error.problem_mark.column : at], text[at:]
+    if error.context in ("while scanning an anchor", "while scanning an alias"):
+        name = _ANCHOR_NAME.match(text, place(error.context_mark) + 1)
+        if name and name.end() > at:
+            return f"{text[: name.start()]}--{name[0].encode().hex()}{text[name.end() :]}"
+    elif blank := re.match(r"\t[ \t]*+", after):
+        # A tab may separate, but it may not indent a line or a nested entry.
+        is_last = re.match(r"[#\r\n]|\Z", after[blank.end() :])
+        opens_entry = re.match(r"[-?]\s|[^\[{\r\n][^\r\n#]*?:\s", f"{after[blank.end() :]}\n")
+        if is_last or (before.strip() and not opens_entry):
+            return f"{text[:at]} {after[blank.end() :]}"
+    elif re.match(r":[,\]}]", after):
+        return f"{text[:at]}: {after[1:]}"
+    elif re.match(r"[:?][^\s,\[\]{}]", after):
+        return text[:at] + after[0].translate(_STAND_INS) + after[1:]
+    return None
 
 
 def _line_numbers(text: str, indexes: list[int]) -> list[int]:
     """PyYAML's line indexes as numbers from 1, in which a lone carriage return ends no line."""
     if not indexes:
         return []
-    numbers = list(accumulate((end != "\r" for end in re.findall(r"\r?\n|\r", text)), initial=1))
+    numbers = list(accumulate((end != "\r" for end in _LINE_BREAK.findall(text)), initial=1))
     return sorted({numbers[min(index, len(numbers) - 1)] for index in indexes})
 
 
-def decode_text(text: str) -> tuple[str | None, str | None, bool, list[int]]:
-    """Decode a text of any layout into the fields that ``decode`` describes."""
-    swapped = any(chr(code) in text for code in _HIDE)
-    try:
-        writer = _JsonWriter(text.translate(_HIDE) if swapped else text)
-        documents = list(writer.documents())
-    except yaml.YAMLError as error:
-        mark = getattr(error, "problem_mark", None)
-        return None, "malformed YAML" + (f" at line {mark.line + 1}" if mark else ""), False, []
-    except (RecursionError, ValueError):
-        return None, "nesting too deep or number too long", True, []
-
-    repeats = _line_numbers(text, writer.repeated_key_lines)
-    if len(documents) != 1:
-        reason = f"{len(documents)} documents instead of one"
-    elif not documents[0].startswith("{"):
-        reason = "no mapping at the top"
-    elif repeats:
-        reason = f"repeated key at line {repeats[0]}"
-    elif not writer.expandable:
-        reason = "aliases are circular or expand too far"
-    else:
-        return documents[0].translate(_RESTORE) if swapped else documents[0], None, True, repeats
-    return None, reason, True, repeats
-
-
-def _decode_batch(texts: pa.Array) -> pa.Array:
-    read_line, decoded = cache(_read_plain_line), []
-    for text in texts.fill_null("").to_pylist():
-        doc = plain_document(text, read_line)
-        decoded.append((doc, None, True, []) if doc else decode_text(text))
-    return pa.array(decoded, _DECODED)
+def _read(text: str, max_alias_chars: int, as_digests: bool) -> tuple[_Reading | None, str | None]:
+    """A text's reading, unless it is malformed, and the reason if it is not readable."""
+    spelled = text if text.isascii() else text.translate(_HIDE_BREAKS)
+    while True:
+        try:
+            reading = _Reading(max_alias_chars, as_digests, has_stand_ins=spelled != text)
+            reading.read(spelled)
+            break
+        except yaml.YAMLError as error:
+            mark = getattr(error, "problem_mark", None)
+            if not mark or (spelled := _respelled(spelled, error)) is None:
+                return None, "malformed YAML" + (f" at line {mark.line + 1}" if mark else "")
+
+    repeats = reading.repeated_key_lines = _line_numbers(text, reading.repeated_key_lines)
+    if len(reading.documents) != 1:
+        return reading, f"{len(reading.documents)} documents instead of one"
+    if not reading.documents[0].startswith("{"):
+        return reading, "no mapping at the top"
+    if repeats:
+        return reading, f"repeated key at line {repeats[0]}"
+    return reading, None if reading.is_expandable else "aliases are circular or expand too far"
+
+
+def decode_text(
+    text: str, max_alias_chars: int = MAX_ALIAS_CHARS
+) -> tuple[str | None, str | None, bool, list[int]]:
+    """Decode a text into the fields that ``decode`` describes."""
+    reading, reason = _read(text, max_alias_chars, as_digests=False)
+    if reading is None:
+        return None, reason, False, []
+    return None if reason else reading.documents[0], reason, True, reading.repeated_key_lines
+
+
+def _digests_of_text(text: str, max_alias_chars: int) -> list[tuple[str, str]] | None:
+    reading, reason = _read(text, max_alias_chars, as_digests=True)
+    if reason:
+        return None
+    return [(json.loads(key), _digest(node)) for key, node in reading.top.items() if key[0] == '"']
+
+
+def _applied(read: Callable, result: pa.DataType, text: Column) -> Column:
+    if yaml is None:
+        raise ImportError("reading YAML files needs the PyYAML package")
+    ship_package(spark := SparkSession.active())
+    limit = int(spark.conf.get(ALIAS_LIMIT_SETTING, str(MAX_ALIAS_CHARS)))
+
+    def read_yaml(texts: pa.Array) -> pa.Array:
+        return pa.array([read(each or "", limit) for each in texts.to_pylist()], result)
+
+    return F.arrow_udf(read_yaml, from_arrow_type(result))(text)
 
 
 def decode(text: Column) -> Column:
@@ -263,6 +266,12 @@ def decode(text: Column) -> Column:
     key. Then ``doc`` is the same tree as compact JSON, with aliases expanded and keys in order.
     Otherwise ``parse_error`` says why, without quoting the text, which may hold secrets.
     """
-    if yaml is None:
-        raise ImportError("reading YAML files needs the PyYAML package")
-    return F.arrow_udf(_decode_batch, from_arrow_type(_DECODED))(text)
+    return _applied(decode_text, _DECODED, text)
+
+
+def value_digests(text: Column) -> Column:
+    """A digest of the value under each top-level key; null if the text is not readable.
+
+    Digests are equal if structure, types and scalars are, whatever the key order and layout.
+    """
+    return _applied(_digests_of_text, pa.map_(pa.string(), pa.string()), text)

@@ -68,12 +68,13 @@ def declared_sections(hosts: DataFrame, *columns: str) -> DataFrame:
     return hosts.select("host", *columns, sections).where(F.col("section").isNotNull())
 
 
-def check_declared(hosts: DataFrame, docs: DataFrame, book: RuleBook) -> DataFrame:
+def check_declared(hosts: DataFrame, docs: DataFrame, book: RuleBook, *columns: str) -> DataFrame:
     """The ``findings`` of each host and declared section that has rules; no file is one too.
 
     Files are validated before they meet the inventory, so that no document is shuffled.
+    ``columns`` of the hosts are kept.
     """
-    declared = declared_sections(hosts).where(F.col("section").isin(book.sections))
+    declared = declared_sections(hosts, *columns).where(F.col("section").isin(book.sections))
     verdicts = validation.verdicts(docs.select(*CHECK_KEY, "parse_error", "doc"), book)
     missing = F.array(validation.finding(F.lit(""), "missing_document"))
     return declared.join(verdicts, CHECK_KEY, "left").withColumn(
@@ -192,14 +193,9 @@ def combined_drift(files: DataFrame) -> DataFrame:
     wanted = named.where(is_combined | F.col("section").isin(sections)).join(
         named.where(is_combined).select("host"), "host", "left_semi"
     )
-    # Variants print with sorted keys, so equal trees have equal digests.
-    digests = F.transform_values(
-        json_text.parse_document(F.col("doc")),
-        lambda key, value: F.sha2(F.to_json(value), 256),
-    )
+    digests = yaml_text.value_digests(F.col("text"))
     sides = (
-        decode(wanted)
-        .withColumns({"is_combined": is_combined, "digests": digests})
+        wanted.withColumns({"is_combined": is_combined, "digests": digests})
         .withColumn(
             "section", F.explode(F.when(is_combined, F.lit(sections)).otherwise(F.array("section")))
         )
@@ -208,7 +204,7 @@ def combined_drift(files: DataFrame) -> DataFrame:
     combined = F.max(F.when(F.col("is_combined"), F.col("digest")))
     single = F.max(F.when(~F.col("is_combined"), F.col("digest")))
     status = (
-        F.when(F.count("parse_error") > 0, "unreadable")
+        F.when(F.count("digests") < F.count("*"), "unreadable")
         .when(combined.isNull() & single.isNull(), "absent")
         .when(single.isNull(), "only_combined")
         .when(combined.isNull(), "only_section")

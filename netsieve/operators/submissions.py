@@ -115,7 +115,7 @@ def field_profile(submissions: DataFrame, field_rules: DataFrame) -> DataFrame:
         "section", F.col("rule_path").alias("field"), F.lit(True).alias("declared")
     )
     return (
-        trees.walk(_blank_unreadable(docs), trees.max_depth(submissions))
+        trees.walk_whole(_blank_unreadable(docs))
         .where(F.col("trail") != "")
         .groupBy("section", trees.field_of(F.col("trail")).alias("field"), "kind")
         .agg(
@@ -145,7 +145,7 @@ def revision_changes(submissions: DataFrame) -> DataFrame:
     is_leaf = (F.col("trail") != "") & (F.col("size").isNull() | (F.col("size") == 0))
     in_older, in_newer = F.min("side") == 0, F.max("side") == 1
     return (
-        trees.walk(both, trees.max_depth(submissions))
+        trees.walk_whole(both)
         .where(is_leaf)
         .groupBy(*pair, "path", "kind", "text")
         .agg(F.when(in_older != in_newer, F.max("side")).alias("side"))

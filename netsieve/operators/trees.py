@@ -1,31 +1,52 @@
 """JSON documents as rows, one per value, so that joins and aggregates can work on them."""
 
-from collections.abc import Callable
+import json
+import re
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from netsieve.functions import json_text
-from netsieve.session import save_step
+from netsieve.session import save_step, ship_package
 
 # A trail is a path without list indexes. Its steps start with control characters rather than
-# "." and "[]", so that a key named "a.b" is not mistaken for the key "b" under "a".
+# "." and "[]", so that a key named "a.b" is not mistaken for the key "b" under "a". Where a key
+# itself holds such a character, that is escaped.
 KEY_STEP = "\x1f"
 ITEM_STEP = "\x1e"
+_ESCAPES = {"\x1d": "\x1d0", ITEM_STEP: "\x1d1", KEY_STEP: "\x1d2"}
+
+# Documents that nest deeper than this are rare, and ``walk_whole`` leaves them to Python.
+USUAL_DEPTH = 6
 
 _LEVELS_PER_PASS = 10
+_TOKEN = re.compile(r'("(?:[^"\\]++|\\.)*+"|[\[\]{}]|[\w.+-]++)\s*+(:?)')
+_NODE = pa.struct(
+    [(name, pa.string()) for name in ("path", "trail", "kind", "scalar")] + [("size", pa.int32())]
+)
 
 
 def trail_of(field: str) -> str:
     """The trail of a field written like ``ospf.nets[].ip``."""
-    return KEY_STEP + field.replace(".", KEY_STEP).replace("[]", ITEM_STEP)
+    return KEY_STEP + _escaped(field).replace(".", KEY_STEP).replace("[]", ITEM_STEP)
 
 
 def field_of(trail: Column) -> Column:
     """A trail written like ``ospf.nets[].ip``."""
-    dotted = F.replace(F.substr(trail, F.lit(2)), F.lit(KEY_STEP), F.lit("."))
-    return F.replace(dotted, F.lit(ITEM_STEP), F.lit("[]"))
+    unescapes = {escape: character for character, escape in reversed(_ESCAPES.items())}
+    return _replaced(F.substr(trail, F.lit(2)), {KEY_STEP: ".", ITEM_STEP: "[]", **unescapes})
+
+
+def _escaped(key: str) -> str:
+    return key.translate(str.maketrans(_ESCAPES))
+
+
+def _replaced(text: Column, replacements: dict[str, str]) -> Column:
+    return reduce(lambda it, pair: F.replace(it, *map(F.lit, pair)), replacements.items(), text)
 
 
 def max_depth(docs: DataFrame) -> int:
@@ -63,10 +84,9 @@ def _members(kind: str, keys: Column, values: Column) -> Column:
     )
 
 
-def _extended(name: str, key_step: str, item_step: Column) -> Column:
+def _extended(name: str, key_step: Column, item_step: Column) -> Column:
     """A child's path or trail, made from its container's. The container's own row keeps it."""
-    by_key = F.concat(name, F.lit(key_step), "_member.key")
-    longer = F.coalesce(by_key, F.concat(name, item_step))
+    longer = F.concat(name, F.coalesce(key_step, item_step))
     return F.when(F.col("_pos") > 0, longer).otherwise(F.col(name)).alias(name)
 
 
@@ -83,9 +103,10 @@ def _opener(carried: list[str]) -> Callable[[DataFrame], DataFrame]:
     unopened = F.when(entries.isNull() & items.isNull(), F.col("_value")).alias("_value")
     node = [*carried, "path", "trail", "_shape"]
     exploded = F.posexplode_outer("_members").alias("_pos", "_member")
+    key, index = F.col("_member.key"), F.col("_pos") - 1
     next_level = [
-        _extended("path", ".", F.concat(F.lit("["), F.col("_pos") - 1, F.lit("]"))),
-        _extended("trail", KEY_STEP, F.lit(ITEM_STEP)),
+        _extended("path", F.concat(F.lit("."), key), F.concat(F.lit("["), index, F.lit("]"))),
+        _extended("trail", F.concat(F.lit(KEY_STEP), _replaced(key, _ESCAPES)), F.lit(ITEM_STEP)),
         F.coalesce("_member.value", "_value").alias("_value"),
         F.coalesce("_member.shape", "_shape").alias("_shape"),
     ]
@@ -107,16 +128,65 @@ def walk(docs: DataFrame, depth: int, enter: Callable[[str], Column] | None = No
     ``enter(kind)`` says, by ``trail`` and the other columns, where to go into a 'list' or a
     'dict' below the top. By default all are entered.
     """
-    carried = docs.drop("doc").columns
+    tops = {"path": "", "trail": "", "_value": None, "_shape": None}
+    return _walk(docs.withColumns({name: F.lit(it) for name, it in tops.items()}), depth, enter)
+
+
+def walk_whole(docs: DataFrame) -> DataFrame:
+    """The rows of ``walk`` at any depth, without ``keys``, in one pass and with no shuffle."""
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf(from_arrow_type(pa.list_(_NODE)))
+    def list_nodes(texts: pa.Array) -> pa.Array:
+        return pa.array([it and list(_nodes(it)) for it in texts.to_pylist()], pa.list_(_NODE))
+
+    node, is_deep = F.col("_node"), ~json_text.nests_within(F.col("doc"), USUAL_DEPTH)
+    no_keys = F.lit(None).cast("array<string>").alias("keys")
+    shape = F.struct(node["kind"].alias("kind"), node["size"].alias("size"), no_keys)
+    return _walk(
+        docs.withColumn("_deep", F.when(is_deep, F.col("doc")))
+        .withColumn("doc", F.when(F.isnull("_deep"), F.col("doc")))
+        .withColumn("_node", F.explode_outer(list_nodes("_deep")))
+        .select(
+            *docs.columns,
+            *(F.coalesce(node[name], F.lit("")).alias(name) for name in ("path", "trail")),
+            json_text.parse_document(node["scalar"])["it"].alias("_value"),
+            F.when(node["kind"].isNotNull(), shape).alias("_shape"),
+        ),
+        USUAL_DEPTH,
+    ).drop("keys")
+
+
+def _nodes(text: str) -> Iterator[tuple]:
+    """Every value of a readable text, however deep. Scalars stay JSON, for Spark to read."""
+    containers, key = [], None
+    for written, colon in _TOKEN.findall(text):
+        if colon:
+            key = json.loads(written).encode(errors="replace").decode()
+        elif written in "]}":
+            yield tuple(containers.pop())
+        else:
+            path = trail = ""
+            if containers:
+                path, trail, kind, _, size = parent = containers[-1]
+                parent[-1] += 1
+                path += f".{key}" if kind == "dict" else f"[{size}]"
+                trail += KEY_STEP + _escaped(key) if kind == "dict" else ITEM_STEP
+            if written in "[{":
+                containers.append([path, trail, "dict" if written == "{" else "list", None, 0])
+            else:
+                yield path, trail, None, f'{{"it":{written}}}', None
+
+
+def _walk(starts: DataFrame, depth: int, enter: Callable[[str], Column] | None = None) -> DataFrame:
+    """Open the ``doc`` of each starting node. A node without one passes as it is."""
+    carried = starts.drop("doc", "path", "trail", "_value", "_shape").columns
     open_containers, value = _opener(carried), F.col("_value")
-    tops = docs.select(
-        *carried,
-        F.lit("").alias("path"),
-        F.lit("").alias("trail"),
-        F.lit(None).alias("_value"),
-        F.lit(None).alias("_shape"),
-        json_text.parse_document(F.col("doc")).alias("_entries"),
-        F.lit(None).cast("array<variant>").alias("_items"),
+    tops = starts.withColumns(
+        {
+            "_entries": json_text.parse_document(F.col("doc")),
+            "_items": F.lit(None).cast("array<variant>"),
+        }
     )
     entries, items = json_text.as_mapping(value), json_text.as_list(value)
     contents = {

@@ -164,32 +164,6 @@ def test_yaml_round_trip(tree, flow):
     assert json.loads(doc) == tree
 
 
-def test_plain_layout_decodes_like_any_other():
-    # Per part of a line, its usual forms and odd or corrupted ones made up for the test.
-    parts = [
-        (["", "  ", "  ", "    "], [" ", "\t"]),
-        (["", "", "- "], ["-  ", "-", "- - ", "--- ", "? "]),
-        (["", "a: ", "b: ", "c:  ", "d-e.f: "], ["a:", "true: ", "1: ", '"a": ', "g : "]),
-        (
-            [*[""] * 6, "x", "x  y", "010", "1.50", "null", "[]", "{}", "''", "'a #b'", '"é\'"'],
-            ['"a\\"', "'a''b'", "x:", "x: y", "...", "---", "-1", "|", "&a x", "\t", "a\x85b"],
-        ),
-        (["\n", "\n", " \n", "\r\n", " # note: x\n"], ["#note\n", "\r", ""]),
-    ]
-    draw, n_plain = random.Random(4), 0
-
-    def line() -> str:
-        return "".join(draw.choice(odd if draw.random() < 0.04 else usual) for usual, odd in parts)
-
-    for _ in range(60_000):
-        lines = [line() for _ in range(draw.randint(0, 5))]
-        text = draw.choice(["", "---\n", "top:\n", "top:\n- "]) + "".join(lines)
-        if doc := yaml_text.plain_document(text):
-            assert yaml_text.decode_text(text) == (doc, None, True, []), text
-            n_plain += len(lines) > 1
-    assert n_plain > 1000
-
-
 def test_lines_end_at_line_feeds_only(evaluate):
     texts = [None, "", "\n", "a", "a\r\nb\r\n", "a\rb c\n\nd\r"]
     expected = [(), (), ("",), ("a",), ("a", "b"), ("a\rb c", "", "d\r")]
