@@ -19,6 +19,9 @@ READING_ORDER = ["polled_at", "reading_id"]
 # What a policy looks at.
 POLICY_PROPERTIES = ("active", "admin_up", "all_prefixes", "primary_network")
 
+# What says how an interface offends.
+OFFENCE = ("primary_network", "in_supernet", "is_up")
+
 # The design rule for loopbacks, and the two policies that snapshots are audited against.
 LOOPBACK_PREFIX = "Loopback"
 LOOPBACK_SUPERNET = "172.16.0.0/16"

@@ -41,14 +41,17 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, needed)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether ``rows`` are small enough to copy to every executor."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+def total_bytes() -> Column:
+    """An aggregate that measures rows, to tell whether they may be copied to every executor."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    n_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
@@ -56,9 +59,14 @@ def join_lookup(
     key. So the lookup is measured and broadcast if it is small; otherwise the hot keys are salted.
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Finding the hot keys reads the keys of
     ``rows`` a second time, so materialize costly rows first.
+
+    For a lookup that is stored and measured already, pass its ``total_bytes`` as ``n_bytes``.
     """
-    on, lookup = list(on), materialize(lookup)
-    if fits_broadcast(lookup):
+    on = list(on)
+    if n_bytes is None:
+        lookup = lookup if lookup.isLocal() else materialize(lookup)
+        n_bytes = lookup.agg(total_bytes()).first()[0]
+    if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
 
     heavy = rows.groupBy(on).count().where(F.col("count") > ROWS_PER_TASK)

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from netsieve.functions import interfaces, ipv4
 from netsieve.functions.interfaces import Selector
 from netsieve.operators import audit, history
-from netsieve.operators.audit import INTERFACE, LOOPBACK_PREFIX, LOOPBACK_SUPERNET
-from netsieve.operators.skew import join_lookup
+from netsieve.operators.audit import INTERFACE, LOOPBACK_PREFIX, LOOPBACK_SUPERNET, OFFENCE
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
 
-_OFFENCE = ["primary_network", "in_supernet", "is_up"]
-
 
 def _state(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     return Fleet(spark, source).interface_state(*columns)
@@ -26,13 +23,17 @@ def l3_design_check(
     *,
     prefix: str = LOOPBACK_PREFIX,
     supernet: str = LOOPBACK_SUPERNET,
+    devices: Selector = None,
+    names: Selector = None,
 ) -> DataFrame:
     """Find the interfaces with a name prefix that lie outside their supernet or are not up.
 
+    ``devices`` and ``names`` narrow the audit as in ``select_interfaces``.
     A supernet that is malformed or has host bits set raises ValueError.
     """
     state = _state(spark, source, "reading_id", *audit.POLICY_PROPERTIES)
-    return audit.offenders(state, prefix, supernet).select(*INTERFACE, "reading_id", *_OFFENCE)
+    offenders = audit.offenders(audit.matching(state, devices, names), prefix, supernet)
+    return offenders.select(*INTERFACE, "reading_id", *OFFENCE)
 
 
 def interface_conditions(
@@ -56,16 +57,24 @@ def interface_conditions(
     )
 
 
-def audit_policies(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+def audit_policies(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    devices: Selector = None,
+    names: Selector = None,
+) -> DataFrame:
     """Check every interface against the whole table of addressing policies in one pass.
 
+    ``devices`` and ``names`` narrow the audit as in ``select_interfaces``.
     Replaces the tables ``invalid_policies`` and ``policy_offenders``, partitioned by policy.
     """
     fleet, results = Fleet(spark, source), Results(spark, out_dir)
     results.table("invalid_policies").replace(audit.invalid_policies(fleet.policies))
-    state = fleet.interface_state(*audit.POLICY_PROPERTIES)
+    state = audit.matching(fleet.interface_state(*audit.POLICY_PROPERTIES), devices, names)
     offenders = audit.policy_offenders(state, fleet.policies).select(
-        "policy_id", *INTERFACE, *_OFFENCE
+        "policy_id", *INTERFACE, *OFFENCE
     )
     by_policy = offenders.hint("rebalance", "policy_id")
     stored = results.table("policy_offenders").replace(by_policy, ["policy_id"])
@@ -115,13 +124,20 @@ def public_ipv4_interfaces(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def one_public_ipv4(
-    spark: SparkSession, source: Source, *, by: Sequence[str] = ("network", "host")
+    spark: SparkSession,
+    source: Source,
+    *,
+    by: Sequence[str] = ("network", "host"),
+    devices: Selector = None,
+    names: Selector = None,
 ) -> DataFrame:
     """Test whether each device, or other group, has exactly one public interface.
 
-    An empty ``by`` gives one answer for the whole fleet.
+    An empty ``by`` gives one answer for the whole fleet. ``devices`` and ``names`` narrow the audit
+    as in ``select_interfaces``.
     """
-    return audit.count_public(_state(spark, source, "primary_address"), by or ())
+    state = audit.matching(_state(spark, source, "primary_address"), devices, names)
+    return audit.count_public(state, by or ())
 
 
 def capacity_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -154,20 +170,20 @@ def interface_history(spark: SparkSession, source: Source, out_dir: str | None =
     """Merge readings into a versioned history of each interface's settings, and return it.
 
     A late reading can split a stored version, so the settings of all readings are kept in
-    ``settings_log``. Only the interfaces with new readings are rebuilt in ``interface_history``.
+    ``settings_log``. Only the interfaces with new readings are rebuilt in ``interface_history``,
+    and only their buckets of the log are read.
     """
     results = Results(spark, out_dir)
-    log, versions = results.table("settings_log"), results.table("interface_history", INTERFACE)
+    log = results.table("settings_log", bucket_by=INTERFACE)
+    versions = results.table("interface_history", INTERFACE)
     batch = Fleet(spark, source).readings.select(
         *INTERFACE, *audit.READING_ORDER, *history.SETTINGS
     )
-    if log.exists():
-        ids = ["reading_id"]
-        logged = join_lookup(log.read().select(ids), batch.select(ids).distinct(), ids, "left_semi")
-        log.append(join_lookup(batch, logged.distinct(), ids, "left_anti"))
-        touched = batch.select(INTERFACE).distinct()
-        readings = join_lookup(log.read(), touched, INTERFACE, "left_semi")
-    else:
-        readings = log.append(batch)
-    versions.upsert(history.versions(readings))
+    # A run that stopped between its two writes is replayed, together with this run's readings.
+    run = versions.latest_commit().number + 1
+    if log.latest_commit().batch_id == run:
+        batch = batch.unionByName(log.latest_change())
+    known = log.lookup(batch, run)
+    fresh = batch.distinct().join(known, "reading_id", "left_anti")[batch.columns]
+    versions.upsert(history.versions(known.unionByName(log.append(fresh, run))), run)
     return versions.read()

@@ -10,9 +10,10 @@ from netsieve.functions.arrays import length_of
 from netsieve.operators import configs, history, submissions, validation
 from netsieve.operators.configs import DEVICE
 from netsieve.operators.skew import join_lookup
+from netsieve.session import materialize
 from netsieve.sources.fleet import Fleet, Source
-from netsieve.sources.results import Results
-from netsieve.streaming.runner import DEFAULT_OPTIONS, StreamOptions, into
+from netsieve.sources.results import Results, ResultTable
+from netsieve.streaming.runner import DEFAULT_OPTIONS, FirstArrivals, StreamOptions
 
 OUTAGE_WINDOW = timedelta(minutes=30)
 
@@ -33,10 +34,12 @@ def stream_validate_submissions(
     table, quarantine = results.table("submission_verdicts"), results.table("failed_submissions")
     book = fleet.rule_book()
     arriving = fleet.stream("section_docs", options.files_per_batch)
+    arrivals = FirstArrivals(results, "judged_submission_ids", "submission_id", "submitted_at")
     found = F.col("findings")
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        verdicts = submissions.judge(batch, book, keep_unruled=True).withColumns(
+    def judge(batch: DataFrame, batch_id: int | None) -> None:
+        fresh = arrivals.of(batch, batch_id)
+        verdicts = submissions.judge(fresh, book, keep_unruled=True).withColumns(
             {
                 "status": F.when(found.isNull(), "SKIPPED").otherwise(validation.status_of(found)),
                 "n_errors": length_of(found),
@@ -46,9 +49,7 @@ def stream_validate_submissions(
         stored = table.append(verdicts, batch_id)
         quarantine.append(stored.where(F.col("status") == "FAILED"), batch_id)
 
-    fresh = options.once_each(arriving, "submission_id", "submitted_at")
-    options.run(results, submission_verdicts=into(fresh, judge))
-    return table.read().drop("findings")
+    return options.run(arriving, judge, results, "submission_verdicts").drop("findings")
 
 
 def stream_config_changes(
@@ -64,18 +65,17 @@ def stream_config_changes(
     digest of every file is kept in ``config_digests``, and the devices of a batch are recounted.
     """
     results = Results(spark, out_dir)
-    log, devices = results.table("config_digests"), results.table("device_changes", DEVICE)
+    log = results.table("config_digests", bucket_by=DEVICE)
+    devices = results.table("device_changes", DEVICE)
     files = configs.with_host(Fleet(spark, source).stream("config_files", options.files_per_batch))
     digest = config_text.content_digest(F.col("text")).alias("digest")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        touched = log.append(batch, batch_id).select(DEVICE).distinct()
-        digests = join_lookup(log.read(), touched, DEVICE, "left_semi")
-        devices.upsert(history.config_changes(digests), batch_id)
+    def update(batch: DataFrame, batch_id: int | None) -> None:
+        added = log.append(batch, batch_id)
+        devices.upsert(history.config_changes(log.lookup(added)), batch_id)
 
     digests = files.select(*DEVICE, "uploaded_at", "config_id", digest)
-    options.run(results, device_changes=into(digests, update))
-    return devices.read()
+    return options.run(digests, update, results, "device_changes")
 
 
 def stream_change_outages(
@@ -87,31 +87,51 @@ def stream_change_outages(
 ) -> DataFrame:
     """Append to ``change_outages`` each down reading within 30 minutes after a change to its host.
 
-    The two streams are joined on host and half-hour slot, so a busy host is spread over time and a
-    change meets only the readings of two slots. Either side may arrive first.
+    Both sides are logged by half-hour slot, and what is new on one side meets the logged rows of
+    its slots on the other. So either may arrive first. The readings of a busy host are not gathered
+    in one task: its changes are repeated to where they lie.
     """
     fleet, results = Fleet(spark, source), Results(spark, out_dir)
-    table = results.table("change_outages")
-    submitted_at, polled_at = F.col("submitted_at"), F.col("polled_at")
-    changes = fleet.stream("section_docs", options.files_per_batch).drop("doc")
+    change_log = results.table("change_log", bucket_by=["slot"])
+    outage_log = results.table("outage_log", bucket_by=["slot"])
+    first_slot = times.slot(F.col("submitted_at"), OUTAGE_WINDOW)
+    changes = (
+        fleet.stream("section_docs", options.files_per_batch)
+        .drop("doc")
+        .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+    )
     outages = (
         fleet.stream("interface_readings", options.files_per_batch)
         .where(interfaces.is_down())
         .select("reading_id", "host", "interface", "polled_at")
+        .withColumn("slot", times.slot(F.col("polled_at"), OUTAGE_WINDOW))
     )
-    first_slot = times.slot(submitted_at, OUTAGE_WINDOW)
-    changes = options.once_each(changes, "submission_id", "submitted_at").withColumn(
-        "slot", F.explode(F.array(first_slot, first_slot + 1))
-    )
-    outages = options.once_each(outages, "reading_id", "polled_at").withColumn(
-        "slot", times.slot(polled_at, OUTAGE_WINDOW)
-    )
-    follows = (polled_at >= submitted_at) & (polled_at <= submitted_at + F.lit(OUTAGE_WINDOW))
-    lag = times.whole_seconds(times.micros_between(submitted_at, polled_at)).alias("lag_seconds")
-    matches = (
-        changes.join(outages, ["host", "slot"])
-        .where(follows)
-        .select("submission_id", "reading_id", "host", "section", "interface", lag)
+
+    def match(batch: DataFrame, batch_id: int | None) -> None:
+        rows = materialize(batch.distinct())
+
+        def logged(log: ResultTable, columns: list[str]) -> DataFrame:
+            side = rows.select(columns).dropna(subset=columns[0])
+            fresh = side.join(log.lookup(side, batch_id), [columns[0], "slot"], "left_anti")
+            return log.append(fresh, batch_id)
+
+        new_changes = logged(change_log, changes.columns)
+        new_outages = logged(outage_log, outages.columns)
+        old_changes = change_log.lookup(new_outages).join(new_changes, "submission_id", "left_anti")
+        matches = _following(new_changes, outage_log.lookup(new_changes))
+        matches = matches.unionByName(_following(old_changes, new_outages))
+        results.table("change_outages").append(matches, batch_id)
+
+    both = changes.unionByName(outages, allowMissingColumns=True)
+    return options.run(both, match, results, "change_outages")
+
+
+def _following(changes: DataFrame, outages: DataFrame) -> DataFrame:
+    """The pairs in which an outage follows a change to its host closely."""
+    lag = times.micros_between(F.col("submitted_at"), F.col("polled_at"))
+    return (
+        join_lookup(outages, changes, ["host", "slot"])
+        .where(lag.between(0, times.micros(OUTAGE_WINDOW)))
+        .withColumn("lag_seconds", times.whole_seconds(lag))
+        .select("submission_id", "reading_id", "host", "section", "interface", "lag_seconds")
     )
-    options.run(results, change_outages=into(matches, table.append))
-    return table.read()

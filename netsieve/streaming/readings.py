@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from netsieve.functions import interfaces, times
 from netsieve.operators import audit
 from netsieve.operators.audit import INTERFACE, READING_ORDER
-from netsieve.operators.skew import join_lookup
+from netsieve.session import materialize
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
-from netsieve.streaming.runner import DEFAULT_OPTIONS, StreamOptions, into
+from netsieve.streaming.runner import DEFAULT_OPTIONS, FirstArrivals, StreamOptions
 
 MAX_DELAY = timedelta(hours=24)
 FLAP_GAP = timedelta(minutes=20)
@@ -50,8 +50,7 @@ def stream_interface_state(
         )
         .select(*INTERFACE, "latest.*", "first_polled_at", "last_up_at")
     )
-    options.run(results, interface_state=into(state, table.upsert, "update"))
-    return table.read()
+    return options.run(state, table.upsert, results, "interface_state", mode="update")
 
 
 def stream_policy_audit(
@@ -68,32 +67,43 @@ def stream_policy_audit(
     """
     results = Results(spark, out_dir)
     key = ["day", "network", "policy_id"]
-    table = results.table("daily_policy_counts", key)
-    readings = _readings(spark, source, options)
-    timely = readings.where(~_is_too_late()).select(
-        "network", "interface", *READING_ORDER, *audit.POLICY_PROPERTIES
-    )
-    checked = audit.with_policies(
-        options.once_each(timely, "reading_id", "polled_at"), Fleet(spark, source).policies
-    )
+    table = results.table("daily_policy_counts", key, bucket_by=["day"])
+    arrivals = FirstArrivals(results, "audited_reading_ids", "reading_id", "polled_at")
     offends = interfaces.offends(F.col("in_supernet"))
-    counts = (
-        checked.groupBy(F.window("polled_at", "1 day"), "network", "policy_id")
-        .agg(
-            F.count("*").alias("n_checked"),
-            F.count_if(offends).alias("n_offending"),
-            F.count_if(offends & ~interfaces.is_up()).alias("n_not_up"),
+    counted = {
+        "n_checked": F.lit(True),
+        "n_offending": offends,
+        "n_not_up": offends & ~interfaces.is_up(),
+    }
+
+    def update(batch: DataFrame, batch_id: int | None) -> None:
+        fresh = arrivals.of(batch, batch_id)
+        results.table("late_readings").append(fresh.where(_is_too_late()), batch_id)
+        counts = materialize(
+            audit.with_policies(fresh.where(~_is_too_late()), Fleet(spark, source).policies)
+            .withColumn("day", times.utc_date(F.col("polled_at")))
+            .groupBy(key)
+            .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
         )
-        .select(times.utc_date(F.col("window.start")).alias("day"), "*")
-        .drop("window")
-    )
-    late = options.once_each(readings.where(_is_too_late()), "reading_id", "received_at")
-    options.run(
-        results,
-        daily_policy_counts=into(counts, table.upsert, "update"),
-        late_readings=into(late, results.table("late_readings").append),
-    )
-    return table.read()
+        earlier = table.lookup(counts, batch_id).join(counts.select(key), key, "left_semi")
+        totals = [F.sum(name).alias(name) for name in counted]
+        table.upsert(counts.unionByName(earlier).groupBy(key).agg(*totals), batch_id)
+
+    return options.run(_readings(spark, source, options), update, results, "daily_policy_counts")
+
+
+def _in_slots(spans: DataFrame) -> DataFrame:
+    """Merge spans of down readings that start in one slot, which is as wide as the gap."""
+    slot = times.slot(F.col("started_at"), FLAP_GAP).alias("slot")
+    return spans.groupBy(*INTERFACE, slot).agg(*_span_totals())
+
+
+def _span_totals() -> list[Column]:
+    return [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_down").alias("n_down"),
+    ]
 
 
 def _bursts(slots: DataFrame) -> DataFrame:
@@ -104,11 +114,7 @@ def _bursts(slots: DataFrame) -> DataFrame:
         slots.withColumn("is_new", pause > times.micros(FLAP_GAP))
         .withColumn("burst", F.count_if("is_new").over(in_time))
         .groupBy(*INTERFACE, "burst")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("n_down").alias("n_down"),
-        )
+        .agg(*_span_totals())
         .where(F.col("n_down") >= MIN_FLAP_READINGS)
         .drop("burst")
     )
@@ -128,23 +134,14 @@ def stream_link_flaps(
     the bursts of the interfaces that changed. So open bursts show, and a late reading can join two.
     """
     results = Results(spark, out_dir)
-    slots = results.table("down_slots", [*INTERFACE, "slot"])
+    slots = results.table("down_slots", bucket_by=INTERFACE)
     bursts = results.table("link_flaps", INTERFACE)
-    down = _readings(spark, source, options).where(interfaces.is_down() & ~_is_too_late())
-    counts = (
-        options.once_each(down.select(*INTERFACE, *READING_ORDER), "reading_id", "polled_at")
-        .groupBy(*INTERFACE, F.window("polled_at", f"{FLAP_GAP.seconds} seconds").alias("slot"))
-        .agg(
-            F.min("polled_at").alias("started_at"),
-            F.max("polled_at").alias("ended_at"),
-            F.count("*").alias("n_down"),
-        )
-    )
+    arrivals = FirstArrivals(results, "down_reading_ids", "reading_id", "polled_at")
+    as_span = {"started_at": F.col("polled_at"), "ended_at": F.col("polled_at"), "n_down": F.lit(1)}
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        touched = slots.upsert(batch, batch_id).select(INTERFACE).distinct()
-        their_slots = join_lookup(slots.read(), touched, INTERFACE, "left_semi")
-        bursts.upsert(_bursts(their_slots), batch_id)
+    def update(batch: DataFrame, batch_id: int | None) -> None:
+        added = slots.append(_in_slots(arrivals.of(batch, batch_id).withColumns(as_span)), batch_id)
+        bursts.upsert(_bursts(_in_slots(slots.lookup(added))), batch_id)
 
-    options.run(results, link_flaps=into(counts, update, "update"))
-    return bursts.read()
+    down = _readings(spark, source, options).where(interfaces.is_down() & ~_is_too_late())
+    return options.run(down.select(*INTERFACE, *READING_ORDER), update, results, "link_flaps")

@@ -1,65 +1,77 @@
-"""What all streams share: options, removal of copies, and running to the end of the input."""
+"""What all streams share: options, removal of copies, and running to the end of the input.
 
-from collections.abc import Callable, Iterator
+No stream has a watermark, so no row is dropped for being late. What a stream has to remember
+about single rows is kept in bucketed tables, of which a micro-batch opens only what it needs.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
+from netsieve.functions import times
+from netsieve.operators.skew import latest
+from netsieve.session import materialize
+from netsieve.small_tables import small_frame
 from netsieve.sources.results import Results
 
+# Ids are filed under a time that their copies share, in slots of this length.
+ID_SLOT = timedelta(hours=1)
+
+BatchHandler = Callable[[DataFrame, int | None], object]
+
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How much a micro-batch takes in, when a stream stops, and how long it remembers.
+    """How many files a micro-batch takes in, and when a stream stops.
 
     A stream stops at the end of its input, unless it is to look for more ``every`` so often.
-
-    By default ids are remembered for ever, so results do not depend on the order of arrival. Where
-    a feed is known to be no more than a ``horizon`` such as "7 days" out of order, setting it
-    bounds the state by a watermark. Rows that lag further behind are then dropped.
     """
 
     files_per_batch: int | None = None
-    horizon: str | None = None
     every: str | None = None
 
-    def once_each(self, stream: DataFrame, id_column: str, time_column: str) -> DataFrame:
-        """Drop further copies of each id. Filter and project first: this blocks pushdown."""
-
-        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
-
-        # Streaming deduplication has no partial step, so a flood of copies would go to one task.
-        thinned = stream.mapInArrow(thin_out, stream.schema)
-        if self.horizon:
-            thinned = thinned.withWatermark(time_column, self.horizon)
-        return thinned.dropDuplicates([id_column, time_column])
-
-    def run(self, results: Results, **writers: DataStreamWriter) -> None:
-        """Run streams side by side, each from its named checkpoint. One that fails stops all."""
+    def run(
+        self,
+        stream: DataFrame,
+        handle: BatchHandler,
+        results: Results,
+        name: str,
+        mode: str = "append",
+    ) -> DataFrame:
+        """Give each micro-batch and its id to ``handle``, and return the table ``name`` it writes.
+
+        The stream resumes from its checkpoint. If nothing has ever arrived, its tables are empty.
+        """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        queries = []
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        query = writer.start(checkpointLocation=results.checkpoint(name))
         try:
-            for name, writer in writers.items():
-                checkpoint = results.checkpoint(name)
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(timeout=1)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
+        if not results.table(name).exists():
+            handle(small_frame(results.spark, [], stream.schema), None)
+        return results.table(name).read()
 
 
 DEFAULT_OPTIONS = StreamOptions()
 
 
-def into(
-    stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that gives each micro-batch and its id to ``handle``."""
-    return stream.writeStream.outputMode(mode).foreachBatch(handle)
+class FirstArrivals:
+    """Lets each id through once. Copies of a row agree in ``time_column``."""
+
+    def __init__(self, results: Results, name: str, id_column: str, time_column: str):
+        self._seen = results.table(name, bucket_by=["slot"])
+        self._id = id_column
+        self._slot = times.slot(F.col(time_column), ID_SLOT).alias("slot")
+
+    def of(self, batch: DataFrame, batch_id: int | None) -> DataFrame:
+        """One row for each id that no earlier batch had, stored for repeated reading."""
+        known = self._seen.lookup(batch.select(self._id, self._slot), batch_id)
+        once = latest(batch, [self._id], [self._id], batch.drop(self._id).columns)
+        fresh = materialize(once.join(known, self._id, "left_anti")[batch.columns])
+        self._seen.append(fresh.select(self._id, self._slot), batch_id)
+        return fresh

@@ -326,6 +326,7 @@ class OddFleet:
                     "text": self.yaml_text(tree),
                 }
             )
+        files.append({"file_path": "inv/cut/hosts.yaml", "modified_at": at(), "text": "r1: ["})
         return {"inventory_hosts": hosts, "inventory_groups": groups, "inventory_files": files}
 
     def intent_files(self) -> list[dict]:

@@ -19,6 +19,7 @@ from netsieve.sources.folders import read_text_files
 from netsieve.sources.reports import FORMAT_OPTIONS, Report
 from netsieve.sources.results import ResultTable, Results
 from netsieve.sources.snapshots import SnapshotStore
+from tests.support.examples import config, reading
 from tests.support.tables import (
     assert_same_rows,
     at,
@@ -63,7 +64,7 @@ def test_replayed_batch_counts_once(spark, tmp_path):
 
 
 def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(results_module, "MAX_LIVE_VERSIONS", 2)
+    monkeypatch.setattr(results_module, "PARTS_PER_TIER", 3)
     table = Results(spark, tmp_path).table("t", ["key"])
     table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 1)))
     table.upsert(pairs(spark, ("a", 3), ("c", 1)))
@@ -71,7 +72,27 @@ def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, tmp_path, mo
     assert_same_rows(Results(spark, tmp_path).table("t").read(), table.read())
     table.upsert(pairs(spark, ("c", 2), ("c", 3)))
     assert_same_rows(table.read(), [("a", 3), ("b", 1), ("c", 2), ("c", 3)])
-    assert len(table.live_versions()) == 1
+    assert len(table.latest_commit().parts) == 1
+
+
+def test_appends_are_merged_in_tiers_and_a_replay_undoes_its_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(results_module, "PARTS_PER_TIER", 2)
+    table = Results(spark, tmp_path).table("t")
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.append(pairs(spark, ("a", batch_id)), batch_id)
+    assert [part.tier for part in table.latest_commit().parts] == [2, 1, 0]
+    assert_same_rows(table.read(), [("a", number) for number in range(7)])
+
+
+def test_lookup_of_one_key_opens_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(results_module, "ROWS_PER_BUCKET", 10)
+    table = Results(spark, tmp_path).table("t", ["key"], bucket_by=["key"])
+    table.upsert(pairs(spark, *[(f"r{n}", n) for n in range(100)]))
+    found = table.lookup(pairs(spark, ("r7", None)))
+    assert rows_of(found) == [("r7", 7)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 16)
+    table.upsert(pairs(spark, ("r7", 0)))
+    assert_same_rows(table.lookup(pairs(spark, ("r7", 1), ("r8", 1))), [("r7", 0), ("r8", 8)])
 
 
 def test_every_form_of_the_verdict_report_reads_back_the_same(
@@ -156,6 +177,30 @@ def test_history_takes_late_repeated_and_interrupted_batches(
     assert_same_rows(audit.interface_history(spark, first, out), expected)
 
 
+def test_history_loses_nothing_if_another_batch_follows_a_stop(spark, tmp_path, monkeypatch):
+    def load(*hosts: str):
+        readings = [reading(host, "Vlan1") for host in hosts]
+        source = write_tables(tmp_path / hosts[0], interface_readings=readings)
+        return audit.interface_history(spark, source, tmp_path / "out")
+
+    monkeypatch.setattr(results_module, "ROWS_PER_BUCKET", 1)
+    load("r1", "r3")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ResultTable, "upsert", stop)
+        load("r2", "r1")
+    assert_same_rows(load("r3").select("host", "n_readings"), [("r1", 2), ("r2", 1), ("r3", 2)])
+
+
+def test_reading_one_snapshot_prunes_the_other_loads(spark, tmp_path, capsys):
+    for name in ("old", "new"):
+        source = write_tables(tmp_path / name, config_files=[config(name, "", snapshot=name)])
+        snapshots.snapshot_store(spark, source, tmp_path / "out")
+    one = SnapshotStore(spark, f"{tmp_path}/out/snapshots").read("lab", "old")
+    one.explain()
+    assert "dynamicpruningexpression(load" in capsys.readouterr().out
+    assert rows_of(one.select("file_name")) == [("old.cfg",)]
+
+
 def test_no_credential_reaches_an_inventory_table(spark, odd_fleet, tmp_path):
     inventory.inventory_scan(spark, odd_fleet, tmp_path)
     inventory.inventory_upsert(spark, odd_fleet, tmp_path)

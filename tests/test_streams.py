@@ -10,6 +10,7 @@ from netsieve.sources.results import Results, VersionedFolder
 from netsieve.streaming import changes, readings
 from netsieve.streaming.runner import StreamOptions
 from tests.support import plain_documents
+from tests.support.examples import submission
 from tests.support.expected import expected_rows, name_of
 from tests.support.tables import add_file, assert_same_rows, at, read_rows, rows_of, write_tables
 
@@ -28,21 +29,21 @@ STREAMS = [
 @pytest.mark.parametrize("job", STREAMS, ids=name_of)
 def test_restart_after_a_failed_batch(spark, job, odd_fleet, tmp_path, monkeypatch):
     source, out = tmp_path / "in", tmp_path / "out"
-    publish = VersionedFolder.publish
+    commit = VersionedFolder.commit
 
     def deliver(part: int) -> None:
         for name in GROWING:
             add_file(source, name, read_rows(odd_fleet, name)[part::3])
 
-    def publish_and_fail(*args):
-        publish(*args)
-        raise InterruptedError("stopped before the batch was committed")
+    def commit_and_fail(*args):
+        commit(*args)
+        raise InterruptedError("stopped after the first table of the batch")
 
     for name in FIXED:
         add_file(source, name, read_rows(odd_fleet, name))
     deliver(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedFolder, "publish", publish_and_fail)
+        patch.setattr(VersionedFolder, "commit", commit_and_fail)
         job(spark, source, out)
     deliver(1)
     deliver(2)
@@ -52,9 +53,19 @@ def test_restart_after_a_failed_batch(spark, job, odd_fleet, tmp_path, monkeypat
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=name_of)
-def test_horizon_changes_nothing_for_a_feed_within_it(spark, job, odd_fleet):
-    result = job(spark, odd_fleet, options=StreamOptions(horizon="7 days"))
-    assert_same_rows(result, expected_rows(job, odd_fleet))
+def test_source_without_files_gives_an_empty_result(spark, job, odd_fleet, tmp_path, side_by_side):
+    for name in FIXED:
+        add_file(tmp_path, name, read_rows(odd_fleet, name))
+    assert side_by_side(lambda each: rows_of(each(spark, tmp_path))) == []
+
+
+def test_very_late_submission_gets_one_verdict(spark, rule_tables, tmp_path):
+    late, recent = submission(1, "{}"), submission(1000, "{}")
+    source = write_tables(tmp_path, **rule_tables, section_docs=[recent])
+    add_file(source, "section_docs", [late, late, recent])
+    options = StreamOptions(files_per_batch=1)
+    verdicts = changes.stream_validate_submissions(spark, source, options=options)
+    assert_same_rows(verdicts.select("submission_id", "status"), [(1, "PASSED"), (1000, "PASSED")])
 
 
 def test_side_tables(spark, odd_fleet, tmp_path):
