@@ -10,13 +10,17 @@ from netsieve.operators import audit, config_checks, configs, drift, inventory
 from netsieve.operators.config_checks import RequiredLine
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
-from netsieve.sources.snapshots import SnapshotStore
+from netsieve.sources.snapshots import SnapshotStore, is_at
 
 
-def _updated_store(fleet: Fleet, results: Results) -> SnapshotStore:
+def _stored(
+    fleet: Fleet, results: Results, network: str | None = None, snapshot: str | None = None
+) -> DataFrame:
+    """Store the selected uploads, and read the selected snapshots back."""
     store = SnapshotStore(fleet.spark, f"{results.folder}/snapshots")
-    store.save(fleet.config_files, fleet.announced_upload)
-    return store
+    wanted, announced = is_at(network, snapshot), fleet.announced_upload
+    store.save(fleet.config_files.where(wanted), announced and announced.where(wanted))
+    return store.read(network, snapshot)
 
 
 def snapshot_store(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -24,7 +28,7 @@ def snapshot_store(spark: SparkSession, source: Source, out_dir: str | None = No
 
     Returns every file of the store, as read back from it.
     """
-    stored = _updated_store(Fleet(spark, source), Results(spark, out_dir)).read()
+    stored = _stored(Fleet(spark, source), Results(spark, out_dir))
     n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
     return configs.with_host(stored).withColumn("n_chars", n_chars).drop("text")
 
@@ -45,7 +49,7 @@ def l3_analysis(
     replaces the tables ``l3_interfaces`` and ``l3_offenders``, the latter partitioned by prefix.
     """
     results, policy_table = Results(spark, out_dir), audit.policy_table(spark, policies)
-    stored = _updated_store(Fleet(spark, source), results).read(network, snapshot)
+    stored = _stored(Fleet(spark, source), results, network, snapshot)
     file_key = ["config_id", "network", "snapshot", "host"]
     files = configs.with_host(stored).where(selected(F.col("host"), devices))
     table = results.table("l3_interfaces").replace(

@@ -3,13 +3,13 @@
 import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsieve.operators import skew
 from netsieve.schemas import SCHEMAS
 from netsieve.session import materialize
-from netsieve.small_tables import collect_small, small_frame
+from netsieve.small_tables import small_frame
 from netsieve.sources.filesystem import glob_escaped
 from netsieve.sources.results import ResultTable
 
@@ -19,6 +19,15 @@ _MAX_SHARDS = 256
 _FILE_SCHEMA = f"{SCHEMAS['config_files']}, load string, shard int"
 
 
+def is_at(network: str | None, snapshot: str | None) -> Column:
+    """Whether a row has the given network and snapshot name. None stands for any."""
+    wanted = F.lit(True)
+    for column, value in zip(ADDRESS, (network, snapshot), strict=True):
+        if value is not None:
+            wanted &= F.col(column) == value
+    return wanted
+
+
 class SnapshotStore:
     """Config texts in Parquet, and a catalog that says which load holds each snapshot.
 
@@ -38,13 +47,14 @@ class SnapshotStore:
         ``announced`` lists uploads (network, snapshot, uploaded_at) that count even without files.
         """
         newer = materialize(self._newer_uploads(files, announced))
-        n_uploads, n_files = newer.agg(F.count("*"), F.sum("n_files")).first()
-        if not n_uploads:
+        n_bytes, n_files = newer.agg(skew.total_bytes(), F.sum("n_files")).first()
+        if not n_bytes:
             return
         load = uuid.uuid4().hex
         n_shards = min(_MAX_SHARDS, math.ceil((n_files or 1) / skew.ROWS_PER_TASK))
         placed = newer.withColumn("shard", F.pmod(F.hash("network"), F.lit(n_shards)))
-        texts = skew.join_lookup(files, placed.drop("n_files"), [*ADDRESS, "uploaded_at"])
+        upload = [*ADDRESS, "uploaded_at"]
+        texts = skew.join_lookup(files, placed.drop("n_files"), upload, n_bytes=n_bytes)
         if n_shards > 1:
             texts = texts.hint("rebalance", "shard")
         texts.sortWithinPartitions("shard", *ADDRESS).write.parquet(
@@ -54,22 +64,17 @@ class SnapshotStore:
 
     def read(self, network: str | None = None, snapshot: str | None = None) -> DataFrame:
         """The stored files: all of them, or those of one network, one snapshot name, or both."""
-        wanted = F.lit(True)
-        for column, value in zip(ADDRESS, (network, snapshot), strict=True):
-            if value is not None:
-                wanted &= F.col(column) == value
-        files = small_frame(self.spark, [], _FILE_SCHEMA)
-        columns = files.drop("load", "shard").columns
+        wanted = is_at(network, snapshot)
+        nothing = small_frame(self.spark, [], SCHEMAS["config_files"])
         if not self.catalog.exists():
-            return files[columns]
+            return nothing
         entries = self.catalog.read().where(wanted & (F.col("n_files") > 0))
-        shards = collect_small(entries.select("load", "shard").distinct(), "live shards")
-        if shards:
-            root = glob_escaped(self._texts)
-            paths = [f"{root}/load={load}/shard={shard}" for load, shard in shards]
-            files = self.spark.read.load(paths, "parquet", _FILE_SCHEMA, basePath=self._texts)
-        current = entries.select(*ADDRESS, "load")
-        return skew.join_lookup(files.where(wanted), current, current.columns, "left_semi")[columns]
+        current = entries.select(*ADDRESS, "load", "shard")
+        # The join is on the partition columns, so Spark opens only the shards that it names.
+        files = self.spark.read.schema(_FILE_SCHEMA).parquet(glob_escaped(self._texts))
+        n_bytes = current.agg(skew.total_bytes()).first()[0]
+        live = skew.join_lookup(files.where(wanted), current, current.columns, "left_semi", n_bytes)
+        return live[nothing.columns]
 
     def _newer_uploads(self, files: DataFrame, announced: DataFrame | None) -> DataFrame:
         rows = files.select(*ADDRESS, "uploaded_at", "config_id")
