@@ -3,7 +3,8 @@
 A trait is a line in its block. Its values are blanked out, so that an address of its own does not
 make a device unusual, unless the fleet has settled on one wording, as with ``ip ssh version 2``.
 The model is each trait's share of a role's devices. A device scores the surprisal, in bits, of
-every rare trait that it has and of every usual one that it lacks.
+every rare trait that it has and of every usual one that it lacks. It is judged by the other devices
+of its role, with the rest of the fleet as one more peer, so that small roles are scored too.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from netsieve.operators.ordered import Ordering
 from netsieve.operators.skew import join_lookup
 from netsieve.session import materialize
 
-# Having or lacking a trait is unusual if at most this share of the role's devices do the same.
+# Having or lacking a trait is unusual if at most this share of a device's peers do the same.
 MAX_UNUSUAL_SHARE = 0.1
 
 # A line is settled if one wording has this share of its uses, and at least this many.
@@ -75,21 +76,45 @@ def device_traits(files: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def trait_shares(devices: DataFrame) -> DataFrame:
-    """The model: the ``share`` of each role's devices that have each ``trait``."""
-    counts = devices.select("device_role", F.explode("traits").alias("trait"))
-    counts = counts.groupBy("device_role", "trait").count()
-    sizes = devices.groupBy("device_role").agg(F.count("*").alias("n_peers"))
-    return join_lookup(counts, sizes, ["device_role"]).select(
-        "device_role", "trait", (F.col("count") / F.col("n_peers")).alias("share")
+    """The model: the ``share`` of each role's devices that have each ``trait``.
+
+    For a device that has the trait, ``alike_if_present`` is the share of its peers that do too, and
+    ``alike_if_absent`` is the same for lacking it. Every role has the fleet's usual traits.
+    """
+    key, n_having = ["device_role", "trait"], F.col("n_having")
+    counts = devices.select("device_role", F.explode("traits").alias("trait")).groupBy(key).count()
+    counts, n_devices = materialize(counts), devices.count()
+    in_fleet = counts.groupBy("trait").agg(F.sum("count").alias("n_having"))
+
+    def among_fleet(n_alike: Column) -> Column:
+        return F.greatest(n_alike - 0.5, F.lit(0.5)) / max(n_devices, 1)
+
+    def among_peers(n_in_role: Column, n_in_fleet: Column) -> Column:
+        return (F.greatest(n_in_role - 1, F.lit(0)) + among_fleet(n_in_fleet)) / F.col("n_peers")
+
+    # The fleet has hardly more usual traits than its average config has lines.
+    usual = in_fleet.where(among_fleet(n_devices - n_having) <= MAX_UNUSUAL_SHARE)
+    sizes = counts.where(F.col("trait") == _ANY_DEVICE).select(
+        "device_role", F.col("count").alias("n_peers")
+    )
+    unseen = sizes.withColumn("usual", usual.agg(F.collect_list("trait")).scalar()).select(
+        "device_role", F.explode("usual").alias("trait"), F.lit(0).alias("count")
+    )
+    rows = materialize(counts.unionByName(unseen).groupBy(key).agg(F.sum("count").alias("n")))
+    n, n_peers = F.col("n"), F.col("n_peers")
+    return join_lookup(join_lookup(rows, sizes, ["device_role"]), in_fleet, ["trait"]).select(
+        *key,
+        (n / n_peers).alias("share"),
+        among_peers(n, n_having).alias("alike_if_present"),
+        among_peers(n_peers - n, n_devices - n_having).alias("alike_if_absent"),
     )
 
 
 def score(devices: DataFrame, shares: DataFrame) -> DataFrame:
     """Rank devices by ``score``, naming their unusual and missing lines, most surprising first."""
-    share, key = F.col("share"), ["device_role", "trait"]
-    # A role has hardly more usual traits than its average config has lines.
+    key = ["device_role", "trait"]
     usual = (
-        shares.where(share >= 1 - MAX_UNUSUAL_SHARE)
+        shares.where(F.col("alike_if_absent") <= MAX_UNUSUAL_SHARE)
         .groupBy("device_role")
         .agg(F.collect_list("trait").alias("usual"))
     )
@@ -97,12 +122,12 @@ def score(devices: DataFrame, shares: DataFrame) -> DataFrame:
         F.lit(True), "traits", F.lit(False), F.array_except("usual", "traits")
     )
     observed = (
-        join_lookup(devices, usual, ["device_role"])
+        join_lookup(devices, usual, ["device_role"], "left")
         .select(*DEVICE, "device_role", F.explode(by_presence).alias("is_present", "listed"))
         .select(*DEVICE, "device_role", "is_present", F.explode("listed").alias("trait"))
     )
-    alike = F.when(F.col("is_present"), share).otherwise(1 - share)
-    is_evidence = ~F.col("is_present") | (share <= MAX_UNUSUAL_SHARE)
+    alike = F.expr("if(is_present, alike_if_present, alike_if_absent)")
+    is_evidence = alike <= MAX_UNUSUAL_SHARE
 
     def evidence(is_present: bool) -> Column:
         entry = F.when(is_evidence & (F.col("is_present") == is_present), F.struct(alike, "trait"))

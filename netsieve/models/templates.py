@@ -9,12 +9,11 @@ disagrees with a folded value gets that line as an override.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netsieve.functions import config_text
-from netsieve.operators.configs import DEVICE, SECRET_KEYWORDS, current_configs
+from netsieve.functions import config_text, secrets
+from netsieve.operators.configs import DEVICE, current_configs
 from netsieve.operators.skew import join_lookup
 
 SLOT = "{}"
-SECRET = "<secret>"
 
 # What can vary: the rest of a line that starts with one of these, the word after one of these, and
 # any word with a digit or a brace.
@@ -29,7 +28,6 @@ _LAST_LETTERS = "".join(sorted({keyword[-1] for keyword in _BEFORE_FREE_TEXT + _
 _VALUE = rf"([ \n])((?<=[{_LAST_LETTERS}] )(?:{_AFTER_KEYWORD})|[^ \n0-9{{]*+[0-9{{][^ \n]*+)"
 _EMPTY_LINE = r"\n *+(?:![^\n]*+)?(?![^\n])"
 _SPARE_SPACES = r" (?![^ \n])(?<=[^ \n] )(?: *+(?![^\n])| *(?= ))"
-_SECRETS = rf"([ \n](?:{'|'.join(SECRET_KEYWORDS)}|secret|password|community) )[^\n]++"
 _LINE_KEY = ["template", "shape"]
 
 # Up to this share of deviations leaves a line fixed and a value shared.
@@ -48,7 +46,7 @@ def comparable_text(text: Column) -> Column:
         F.regexp_replace(config_text.marked(text), _EMPTY_LINE, ""), _SPARE_SPACES, ""
     )
     spaced = F.regexp_replace(tidy, r"(interface [A-Za-z-]++)(?=[0-9])", "$1 ")
-    return F.regexp_replace(spaced, _SECRETS, f"$1{SECRET}")
+    return secrets.masked(spaced)
 
 
 def with_slots(comparable: Column) -> Column:
