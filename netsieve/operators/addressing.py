@@ -166,6 +166,29 @@ def free_ranges(table: DataFrame, supernet: str) -> DataFrame:
     )
 
 
+def designed_prefixes(designs: DataFrame) -> DataFrame:
+    """Each design's network and ``all_prefixes``. An address without a netmask stands alone."""
+
+    def prefix(interface: Column) -> Column:
+        address = interface["ipv4"]
+        return F.coalesce(ipv4.to_cidr(address, interface["mask"]), _host_route(address))
+
+    return designs.select("network", F.transform("interfaces", prefix).alias("all_prefixes"))
+
+
+def assignable_ranges(table: DataFrame, supernet: str) -> DataFrame:
+    """``free_ranges`` without the supernet's ends and the own addresses of wider prefixes."""
+    space = ipv4.checked_network(supernet)
+    prefixes = F.coalesce("all_prefixes", F.array())
+    ends = F.lit([f"{space[0]}/32", f"{space[-1]}/32"])
+    taken = F.concat(prefixes, F.transform(prefixes, _host_route), ends)
+    return free_ranges(table.withColumn("all_prefixes", F.array_distinct(taken)), supernet)
+
+
+def _host_route(prefix: Column) -> Column:
+    return F.concat(ipv4.address_part(prefix), F.lit("/32"))
+
+
 def allocate(requests: DataFrame, free: DataFrame) -> DataFrame:
     """Give each network's requests its lowest ``free_ranges`` addresses, by host and interface.
 

@@ -101,7 +101,9 @@ def broken_references(files: DataFrame) -> DataFrame:
 def dead_static_routes(files: DataFrame) -> DataFrame:
     """The static routes whose next hop is not on an enabled subnet of their own device."""
     text = F.col("text")
-    route = rf"\nip +route +({ipv4.ADDRESS} +{ipv4.NETMASK} +{ipv4.ADDRESS})(?![^ \n])"
+    # An outgoing interface may stand before the next hop, with or without a space in its name.
+    interface = r"(?:[A-Za-z][^ \n]*+ +(?:[0-9][^ \n]*+ +)??)?"
+    route = rf"\nip +route +({ipv4.ADDRESS} +{ipv4.NETMASK} +{interface}{ipv4.ADDRESS})(?![^ \n])"
     routes = config_text.all_matches(config_text.marked(text), route).alias("routes")
     configs = current_configs(files, routes, interface_blocks(text).alias("blocks"))
     devices = materialize(configs.where(F.size("routes") > 0))
@@ -123,7 +125,7 @@ def dead_static_routes(files: DataFrame) -> DataFrame:
         .select(
             *DEVICE,
             ipv4.to_cidr(words[0], words[1]).alias("destination"),
-            words[2].alias("next_hop"),
+            F.element_at(words, -1).alias("next_hop"),
         )
         .join(lengths, DEVICE, "left")
         .withColumn("base", Subnet.around(ipv4.to_number(F.col("next_hop")), F.col("length")).base)

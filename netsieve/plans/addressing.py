@@ -45,11 +45,21 @@ def free_address_ranges(
 def loopback_renumbering(
     spark: SparkSession, source: Source, *, supernet: str = LOOPBACK_SUPERNET
 ) -> DataFrame:
-    """Propose a free host address in the supernet for each loopback that lies outside it."""
-    state = materialize(Fleet(spark, source).interface_state(*POLICY_PROPERTIES))
+    """Propose a free host address in the supernet for each loopback that lies outside it.
+
+    No proposal is an end of the supernet, or is held by or designed for a device of the network.
+    Without a table folder there are no designs to heed.
+    """
+    fleet = Fleet(spark, source)
+    state = materialize(fleet.interface_state("primary_address", *POLICY_PROPERTIES))
     misplaced = offenders(state, LOOPBACK_PREFIX, supernet).where(~F.col("in_supernet"))
-    requests = misplaced.select(*INTERFACE, "primary_network")
-    return addressing.allocate(requests, addressing.free_ranges(state, supernet))
+    primary = F.array("primary_address", "primary_network")
+    held = F.concat(F.coalesce("all_prefixes", F.array()), primary)
+    claims = state.select("network", held.alias("all_prefixes"))
+    if fleet.locations.tables:
+        claims = claims.union(addressing.designed_prefixes(fleet.designs))
+    free = addressing.assignable_ranges(claims, supernet)
+    return addressing.allocate(misplaced.select(*INTERFACE, "primary_network"), free)
 
 
 def management_subnet_lookup(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,6 +9,7 @@ from netsieve.plans.common_sql import (
     cidr_base,
     cidr_length,
     dotted,
+    mask_length,
     number,
 )
 
@@ -88,13 +89,29 @@ GROUP BY network, run
 """
 
 LOOPBACK_RENUMBERING = f"""
-WITH {_UNUSED}
+WITH {_UNUSED},
+claims AS (
+    SELECT network, unnest(list_concat(all_prefixes, [primary_address, primary_network])) AS prefix
+    FROM state
+    UNION
+    SELECT network, it.ipv4 || '/' || coalesce({mask_length("it.mask")}, 32)
+    FROM (SELECT network, unnest(interfaces) AS it FROM device_intent)
+),
+assignable AS (
+    SELECT * FROM unused WHERE address % 65536 NOT IN (0, 65535)
+    EXCEPT
+    SELECT network, {number("split_part(prefix, '/', 1)")} FROM claims
+    EXCEPT
+    SELECT network, unnest(range(base, base + {block_size("length")}))
+    FROM (SELECT *, {cidr_base("prefix")} AS base, {cidr_length("prefix")} AS length FROM claims)
+    WHERE {IN_LOOPBACK_SUPERNET}
+)
 SELECT network, host, interface, primary_network, {dotted("address")} || '/32' AS proposed_address
 FROM (
     SELECT *, row_number() OVER (PARTITION BY network ORDER BY host, interface) AS turn FROM state
     WHERE starts_with(interface, 'Loopback') AND n_prefixes <= 1 AND NOT {IN_LOOPBACK_SUPERNET}
 ) LEFT JOIN (
-    SELECT *, row_number() OVER (PARTITION BY network ORDER BY address) AS turn FROM unused
+    SELECT *, row_number() OVER (PARTITION BY network ORDER BY address) AS turn FROM assignable
 ) USING (network, turn)
 """
 

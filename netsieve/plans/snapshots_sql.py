@@ -122,7 +122,10 @@ STATIC_ROUTE_CHECK = f"""
 WITH {CONFIGURED_INTERFACES},
 routes AS (
     SELECT config_id, network, host, words[3] || '/' || {mask_length("words[4]")} AS destination,
-        words[5] AS next_hop, {number("words[5]")} AS hop
+        CASE WHEN NOT regexp_matches(words[5], '^[A-Za-z]') THEN words[5]
+            WHEN {number("words[6]")} IS NOT NULL THEN words[6]
+            WHEN regexp_matches(words[6], '^[0-9]') THEN words[7] END AS next_hop,
+        {number("next_hop")} AS hop
     FROM current_configs JOIN lines USING (config_id)
     WHERE NOT indented AND words[:2] = ['ip', 'route'] AND {number("words[3]")} IS NOT NULL
         AND destination IS NOT NULL AND hop IS NOT NULL
