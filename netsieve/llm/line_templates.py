@@ -71,19 +71,9 @@ class TemplateTree:
 
         A use also tells the template's ``n_documents`` and the key of the ``first`` of them.
         """
-        lines = docs.select(
-            document_key().alias("key"),
-            F.posexplode(F.split("text", "\n")).alias("line_number", "line"),
-        ).where(F.col("line").rlike(r"\S"))
-        uses = Step(
-            lines.select(
-                "key",
-                "line_number",
-                F.struct(self._leaf(F.col("line")), F.xxhash64("line").alias("hash")).alias("line"),
-            )
-        )
-        templates = Step(self._templates(save(self._lines_in_busy_leaves(docs, uses.rows))))
-        named = templates.rows.select("line", F.md5("template").alias("template_id"))
+        uses = self._uses_in_busy_leaves(docs)
+        templates = save(self._templates(save(_distinct_lines(docs, uses.rows))))
+        named = templates.select("line", F.md5("template").alias("template_id"))
         matched = save(salted_join(uses.rows, named, "line", spread_by="key").drop("line"))
         uses.discard()
 
@@ -94,9 +84,7 @@ class TemplateTree:
             )
             .where(F.col("n_documents") >= self.min_documents)
         )
-        texts = templates.rows.groupBy(F.md5("template").alias("template_id")).agg(
-            F.min("template").alias("template")
-        )
+        texts = templates.select(F.md5("template").alias("template_id"), "template").distinct()
         described = recurring.join(texts, "template_id", "left")
         return salted_join(matched, described, "template_id", spread_by="key").drop("template_id")
 
@@ -105,28 +93,22 @@ class TemplateTree:
         leading = _tokens(F.regexp_replace(head, _TOKEN_WITH_DIGIT, NUMBER))
         return F.xxhash64(F.regexp_count(line, F.lit(_TOKEN)), leading).alias("leaf")
 
-    def _lines_in_busy_leaves(self, docs: DataFrame, uses: DataFrame) -> DataFrame:
-        """Each distinct ``line`` whose leaf could hold a recurring template, with its ``text``."""
-        lines = uses.groupBy("line").agg(
-            F.count_distinct("key.text_hash").alias("n_texts"),
-            F.min(F.struct("key", "line_number")).alias("example"),
-        )
-        lines = save(lines.select("line", "line.leaf", "n_texts", "example.*"))
-        busy = lines.groupBy("leaf").agg(F.sum("n_texts").alias("n_uses"))
-        busy = busy.where(F.col("n_uses") >= self.min_documents).select("leaf")
-        wanted = (
-            salted_join(lines, busy, "leaf", spread_by="line")
-            .groupBy("key")
-            .agg(F.collect_list(F.struct("line", "n_texts", "line_number")).alias("wanted"))
+    def _uses_in_busy_leaves(self, docs: DataFrame) -> Step:
+        """The uses of each ``line``, a leaf and a hash, whose leaf could hold a recurring one."""
+        line, numbered_lines = F.col("line"), F.posexplode(F.split("text", "\n"))
+        uses = Step(
+            docs.select(document_key().alias("key"), numbered_lines.alias("line_number", "line"))
+            .where(line.rlike(r"\S"))
+            .select("key", "line_number", self._leaf(line), F.xxhash64(line).alias("hash"))
         )
-        texts = docs.select(document_key().alias("key"), "text")
-        return (
-            texts.join(wanted, "key")
-            .dropDuplicates(["key"])
-            .select(F.split("text", "\n").alias("lines"), "wanted")
-            .select("lines", F.inline("wanted"))
-            .select("line", "n_texts", F.col("lines")[F.col("line_number")].alias("text"))
+        busy = uses.rows.groupBy("leaf").count().where(F.col("count") >= self.min_documents)
+        kept = Step(
+            salted_join(uses.rows, busy.select("leaf"), "leaf", spread_by="key").select(
+                "key", "line_number", F.struct("leaf", "hash").alias("line")
+            )
         )
+        uses.discard()
+        return kept
 
     def _templates(self, lines: DataFrame) -> DataFrame:
         """The ``template`` of each line that shares enough tokens with enough of its leaf."""
@@ -159,6 +141,27 @@ class TemplateTree:
         )
 
 
+def _distinct_lines(docs: DataFrame, uses: DataFrame) -> DataFrame:
+    """Each used ``line`` once, with the ``n_texts`` that use it and its own ``text``."""
+    wanted = (
+        uses.groupBy("line")
+        .agg(
+            F.count_distinct("key.text_hash").alias("n_texts"),
+            F.min(F.struct("key", "line_number")).alias("example"),
+        )
+        .groupBy("example.key")
+        .agg(F.collect_list(F.struct("line", "n_texts", "example.line_number")).alias("wanted"))
+    )
+    return (
+        docs.select(document_key().alias("key"), "text")
+        .join(wanted, "key")
+        .dropDuplicates(["key"])
+        .select(F.split("text", "\n").alias("lines"), "wanted")
+        .select("lines", F.inline("wanted"))
+        .select("line", "n_texts", F.col("lines")[F.col("line_number")].alias("text"))
+    )
+
+
 def _tokens(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(_TOKEN), 0)
 

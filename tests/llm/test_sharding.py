@@ -64,6 +64,6 @@ def test_empty_table(spark):
 def test_query_describes_every_document(spark, small_fleet):
     result = queries.hilbert_sharding(spark, small_fleet).collect()
     texts = {doc["doc_id"]: doc["text"].encode() for doc in read_rows(small_fleet, "documents")}
-    expected = [(doc_id, len(text) + 16, zlib.crc32(text), "rows") for doc_id, text in texts.items()]
+    expected = [(key, len(text) + 16, zlib.crc32(text), "rows") for key, text in texts.items()]
     assert sorted(row[:4] for row in result) == sorted(expected)
     assert_even_runs(result, 40)
