@@ -59,6 +59,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 _GATES = {
     validation.check_section: ("NOT is_valid", FAILURE_EXIT_CODE),
     validation.fleet_gate: ("scope = 'fleet' AND NOT passed", FAILURE_EXIT_CODE),
+    validation.check_devices: ("status = 'FAILED'", FAILURE_EXIT_CODE),
     ingestion.lint_intent_files: ("level = 'error'", LINT_EXIT_CODE),
 }
 
@@ -77,6 +78,7 @@ class _PairsAction(argparse.Action):
 _OPTIONS = {
     str: {},
     str | None: {},
+    rendering.Overrides: {"metavar": "PARQUET"},
     int: {"type": int},
     float: {"type": float},
     Sequence[str]: {"nargs": "*"},
@@ -90,7 +92,11 @@ _OPTIONS = {
 def _add_input_options(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("inputs")
     group.add_argument("--tables", metavar="DIR", help="folder of the fleet's Parquet tables")
-    group.add_argument("--intent", metavar="DIR", help="folder of HOST/HOST_SECTION.yml files")
+    group.add_argument(
+        "--intent",
+        metavar="DIR",
+        help="folder of HOST/HOST_SECTION.yml files, one HOST folder, or a pattern of those",
+    )
     group.add_argument("--inventory", metavar="DIR", help="folder of YAML inventory files")
     group.add_argument("--rules", metavar="DIR", help="folder of YAML schemas and vocabularies")
     group.add_argument(
@@ -119,7 +125,6 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
     for parameter in inspect.signature(job).parameters.values():
         if parameter.annotation is StreamOptions:
             command.add_argument("--files-per-batch", type=int, metavar="N")
-            command.add_argument("--horizon", help="how long to remember ids, like '7 days'")
             command.add_argument("--every", help="keep running at this pace, like '1 minute'")
         elif parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTIONS:
             command.add_argument(
@@ -158,7 +163,7 @@ def _run_job(job: Callable[..., DataFrame], args: argparse.Namespace, out: Resul
     parameters = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in parameters if name in args}
     if "options" in parameters:
-        options["options"] = StreamOptions(args.files_per_batch, args.horizon, args.every)
+        options["options"] = StreamOptions(args.files_per_batch, args.every)
     if "out_dir" in parameters:
         print(f"results go to {out.folder}", file=sys.stderr)
         return job(out.spark, source, out.folder, **options)

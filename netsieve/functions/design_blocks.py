@@ -1,16 +1,16 @@
 """Typed design sections from configuration text: the inverse of ``render``.
 
-Values are taken as written, so that validation can judge them. The last line of a kind wins, and
-lines that no design field stands for are skipped.
+Values are taken as written, so that validation can judge them. The last line of a kind wins.
+``lines_left_out`` tells which lines no design field stands for.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from netsieve.functions import config_text
+from netsieve.functions import config_text, ipv4, render
 from netsieve.functions.arrays import let
 from netsieve.functions.config_text import LINE_END, WORD, words_pattern
-from netsieve.functions.interface_blocks import interface_blocks
+from netsieve.functions.interface_blocks import INTERFACE_HEAD, interface_blocks, name_of
 from netsieve.functions.render import OSPF_HEAD
 
 _REST = r"[^ \n](?:[^\n]*[^ \n])?"
@@ -63,25 +63,69 @@ def interfaces_section(text: Column) -> Column:
     return F.transform(interface_blocks(text), _interface)
 
 
-def _ospf(block: Column) -> Column:
-    def net(words: Column) -> Column:
+def _ranges(block: Column) -> Column:
+    """The network statements that cover more than one address, narrowest first."""
+
+    def parsed(statement: Column) -> Column:
+        words = F.split(statement, " +")
+        return _record(
+            wildcard=ipv4.to_number(words[1]),
+            address=ipv4.to_number(words[0]),
+            area=words[3],
+            line=F.concat(F.lit("network "), F.array_join(words, " ")),
+        )
+
+    wide = rf"{ipv4.ADDRESS} +(?!0\.0\.0\.0 ){ipv4.ADDRESS} +area +{WORD}"
+    return F.sort_array(F.transform(config_text.all_matches(block, _line("network", wide)), parsed))
+
+
+def _covers(statement: Column, address: Column) -> Column:
+    differing = ipv4.to_number(address).bitwiseXOR(statement["address"])
+    return differing.bitwiseOR(statement["wildcard"]) == statement["wildcard"]
+
+
+def _nets(block: Column, addresses: Column) -> Column:
+    """The single addresses that a block names, then the other ``addresses`` in its ranges."""
+
+    def named(words: Column) -> Column:
         return _record(ip=F.substring_index(words, " ", 1), area=F.substring_index(words, " ", -1))
 
-    talking = config_text.all_matches(block, _line("no passive-interface"))
+    def in_ranges(singles: Column, ranges: Column) -> Column:
+        def net(address: Column) -> Column:
+            narrowest = F.get(F.filter(ranges, lambda it: _covers(it, address)), 0)
+            return _record(ip=address, area=narrowest["area"])
+
+        nets = F.transform(F.array_except(addresses, singles["ip"]), net)
+        covered = F.filter(nets, lambda it: it["area"].isNotNull())
+        return F.when(F.size(ranges) > 0, F.concat(singles, covered)).otherwise(singles)
+
     single_address = f"{WORD} +{words_pattern('0.0.0.0 area')} +{WORD}"
-    section = _record(
-        rid=_text(block, "router-id"),
-        ref_band=_number(block, "auto-cost reference-bandwidth"),
-        no_passives=F.transform(talking, lambda name: _record(name=name)),
-        ttl_sec_all=block.rlike(_line("ttl-security", "all-interfaces")),
-        nets=F.transform(config_text.all_matches(block, _line("network", single_address)), net),
-    )
-    return F.when(block != "", section)
+    found = F.transform(config_text.all_matches(block, _line("network", single_address)), named)
+    return let(found, lambda singles: let(_ranges(block), lambda it: in_ranges(singles, it)))
+
+
+def _ospf_block(text: Column) -> Column:
+    return F.array_join(config_text.blocks(text, words_pattern(OSPF_HEAD)), "")
 
 
 def ospf_section(text: Column) -> Column:
-    """The OSPF process; null if the text has none."""
-    return let(F.array_join(config_text.blocks(text, words_pattern(OSPF_HEAD)), ""), _ospf)
+    """The OSPF process; null if the text has none.
+
+    A design names single addresses, so a wider network statement becomes those of its interfaces.
+    """
+
+    def read(block: Column) -> Column:
+        talking = config_text.all_matches(block, _line("no passive-interface"))
+        section = _record(
+            rid=_text(block, "router-id"),
+            ref_band=_number(block, "auto-cost reference-bandwidth"),
+            no_passives=F.transform(talking, lambda name: _record(name=name)),
+            ttl_sec_all=block.rlike(_line("ttl-security", "all-interfaces")),
+            nets=_nets(block, interfaces_section(text)["ipv4"]),
+        )
+        return F.when(block != "", section)
+
+    return let(_ospf_block(text), read)
 
 
 def _key(lines: Column) -> Column:
@@ -105,3 +149,42 @@ def keychains_section(text: Column) -> Column:
     """One element per key chain block; null if the text has none."""
     blocks = config_text.blocks(text, f"key +chain +{_REST}")
     return let(blocks, lambda found: F.when(F.size(found) > 0, F.transform(found, _chain)))
+
+
+def _design_lines(text: Column) -> Column:
+    """The heads of all interface, OSPF and key chain blocks, and their lines as 'HEAD > LINE'."""
+
+    def below_head(block: Column) -> Column:
+        lines = F.array_remove(F.split(config_text.normalized(block), "\n"), "")
+        interface_head = F.concat(F.lit("interface "), name_of(block))
+        head = F.when(block.startswith("\ninterface"), interface_head).otherwise(lines[0])
+
+        def prefixed(start: Column) -> Column:
+            return F.transform(lines, lambda it, n: F.concat_ws(" > ", start, F.when(n > 0, it)))
+
+        return let(head, prefixed)
+
+    heads = rf"(?:{INTERFACE_HEAD}|(?:router +ospf|key +chain) +[^ \n][^\n]*+)"
+    uncommented = F.regexp_replace(text, r"\n +![^\n]*+", "")
+    return F.flatten(F.transform(config_text.blocks(uncommented, heads), below_head))
+
+
+def lines_left_out(text: Column) -> Column:
+    """The interface, OSPF and key chain lines of a text that its design would not render again.
+
+    The design is in the columns interfaces, ospf and keychains. A wide network statement counts as
+    kept if it has become the entry of an interface.
+    """
+    rendered = F.concat_ws(
+        "\n",
+        render.interfaces_text(F.col("interfaces")),
+        render.ospf_text(F.col("ospf")),
+        render.keychains_text(F.col("keychains")),
+    )
+
+    def is_resolved(it: Column) -> Column:
+        return F.exists("ospf.nets", lambda net: _covers(it, net.ip) & (net.area == it.area))
+
+    resolved = F.filter(_ranges(_ospf_block(text)), is_resolved)["line"]
+    kept = F.transform(resolved, lambda line: F.concat(F.lit(f"{OSPF_HEAD} > "), line))
+    return F.array_except(_design_lines(text), F.concat(_design_lines(rendered), kept))

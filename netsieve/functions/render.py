@@ -3,7 +3,7 @@
 Values are printed as written. A line that needs a null value is left out.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -104,14 +104,20 @@ def keychains_text(keychains: Column) -> Column:
     return F.when(keychains.isNotNull(), _lines("!", F.transform(keychains, _chain))).otherwise("")
 
 
-def device_config(blocks: Mapping[str, Text] | None = None) -> Column:
+def check_block_names(names: Iterable[str]) -> None:
+    """Raise ValueError unless all are ``REPLACEABLE_BLOCKS``."""
+    if unknown := [name for name in names if name not in REPLACEABLE_BLOCKS]:
+        raise ValueError(f"unknown blocks {unknown}; choose from {REPLACEABLE_BLOCKS}")
+
+
+def device_config(blocks: Mapping[str, Text] | None = None, own: Column | None = None) -> Column:
     """A whole configuration from the columns host, domain, interfaces, ospf and keychains.
 
     ``blocks`` replaces any of ``REPLACEABLE_BLOCKS`` with fixed text or a string column. The
-    login, bgp and alias blocks are empty by default, so no credentials are built in.
+    login, bgp and alias blocks are empty by default, so no credentials are built in. ``own`` is a
+    map of each device's own texts by block, which take precedence.
     """
-    if unknown := sorted(set(blocks or ()) - set(REPLACEABLE_BLOCKS)):
-        raise ValueError(f"unknown blocks {unknown}; choose from {REPLACEABLE_BLOCKS}")
+    check_block_names(blocks or ())
     block = {
         "services": SERVICES,
         "login": "",
@@ -122,6 +128,8 @@ def device_config(blocks: Mapping[str, Text] | None = None) -> Column:
         "alias": "",
         **(blocks or {}),
     }
+    if own is not None:
+        block = {name: F.coalesce(own[name], F.lit(text)) for name, text in block.items()}
     groups = [
         F.concat(F.lit("hostname "), "host"),
         block["services"],

@@ -1,10 +1,12 @@
 """Running configurations: which file is current, what it sets, and how that changes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.functions import config_text, design_blocks
-from netsieve.functions.arrays import names_where
+from netsieve.functions.arrays import names_where, once
 from netsieve.functions.interface_blocks import interface_blocks
 from netsieve.operators.interface_table import read_blocks
 from netsieve.operators.ordered import Ordering
@@ -16,6 +18,14 @@ DEVICE = ["network", "host"]
 # The first words of the lines that hold credentials.
 SECRET_KEYWORDS = ("username", "key-string")
 
+# The first words of the config blocks that belong to each replaceable block of the layout.
+BLOCK_HEADS = {
+    "services": ["service"],
+    "login": ["username"],
+    "bgp": ["router bgp"],
+    "alias": ["alias", "access-list", "ip access-list", "ip prefix-list", "route-map", "ip route"],
+}
+
 COMPARED_PROPERTIES = (
     "admin_up",
     "all_prefixes",
@@ -83,7 +93,7 @@ def extract_interfaces(configs: DataFrame) -> DataFrame:
 
 
 def running_designs(files: DataFrame) -> DataFrame:
-    """Each current config as a design, with the columns of the table of approved designs."""
+    """Each current config as a design like the approved ones, and its ``lines_left_out``."""
     text = F.col("text")
     read = {
         "interfaces": design_blocks.interfaces_section,
@@ -91,7 +101,21 @@ def running_designs(files: DataFrame) -> DataFrame:
         "keychains": design_blocks.keychains_section,
     }
     sections = [read[name](text).cast(ddl).alias(name) for name, ddl in SECTION_TYPES.items()]
-    return current_configs(files, *sections).select("host", "network", *SECTION_TYPES)
+    designs = current_configs(files, "text").select("host", "network", "text", once(*sections))
+    return designs.withColumn("lines_left_out", design_blocks.lines_left_out(text)).drop("text")
+
+
+def template_blocks(files: DataFrame) -> DataFrame:
+    """Per device and ``block`` of the layout, the ``text`` that its current config has for it."""
+
+    def text_of(starts: Sequence[str]) -> Column:
+        heads = rf"(?:{'|'.join(map(config_text.words_pattern, starts))})(?: [^\n]*+)?"
+        lines = F.split(F.array_join(config_text.blocks(F.col("text"), heads), ""), "\n")
+        return F.array_join(F.array_remove(F.transform(lines, lambda it: F.rtrim(it)), ""), "\n")
+
+    texts = [text_of(starts).alias(block) for block, starts in BLOCK_HEADS.items()]
+    blocks = current_configs(files, *texts).unpivot(DEVICE, list(BLOCK_HEADS), "block", "text")
+    return blocks.where(F.col("text") != "")
 
 
 def _comparison_sides(files: DataFrame) -> DataFrame:

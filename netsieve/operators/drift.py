@@ -161,10 +161,10 @@ def remediation(designs: DataFrame, files: DataFrame) -> DataFrame:
     )
     return (
         wanted.join(present, DEVICE)
-        .select("host", F.explode(edits).alias("action", "lines"))
-        .select("host", "action", F.explode("lines").alias("keyed"))
+        .select(*DEVICE, F.explode(edits).alias("action", "lines"))
+        .select(*DEVICE, "action", F.explode("lines").alias("keyed"))
         .select(
-            "host",
+            *DEVICE,
             F.substring_index("keyed", "\n", 1).alias("block"),
             F.substring_index("keyed", "\n", -1).alias("line"),
             "action",

@@ -1,15 +1,10 @@
 """What a task does with one graph that has been counted and found small."""
 
 import heapq
-import sys
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Hashable, Iterator
 
-from pyspark import cloudpickle
-
-# This module travels with the tasks, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 Membership = tuple[str, Hashable | None]
 
 # A vertex is its kind and its name, since a host and a segment may be named alike.
@@ -107,3 +102,35 @@ def least_costs(ports: list[tuple[str, str | None, int | None]]) -> Iterator[tup
             arcs.append(((_HOST, host), (_SEGMENT, segment), cost, 1))
             arcs.append(((_SEGMENT, segment), (_HOST, host), 0, 0))
     return ((name, *path) for (kind, name), *path in shortest_paths(arcs) if kind == _HOST)
+
+
+def least_free_colours(members: list[tuple[str | None, str, int | None]]) -> Iterator[tuple]:
+    """Give each host of (host, segment, null) the least colour that its segments do not use.
+
+    Rows (null, segment, edge) tell the colours in use already: runs of them start at one edge and
+    end before the next. Hosts on many segments choose first, which tends to save colours.
+    """
+    segments_of, edges_of = defaultdict(list), defaultdict(list)
+
+    def toggle(edges: list[int], edge: int) -> None:
+        place = bisect_left(edges, edge)
+        is_there = edges[place : place + 1] == [edge]
+        edges[place : place + is_there] = [] if is_there else [edge]
+
+    def next_free(edges: list[int], colour: int) -> int:
+        place = bisect_right(edges, colour)
+        return edges[place] if place % 2 else colour
+
+    for host, segment, edge in members:
+        if host is None:
+            toggle(edges_of[segment], edge)
+        else:
+            segments_of[host].append(edges_of[segment])
+    for host, segments in sorted(segments_of.items(), key=lambda it: (-len(it[1]), it[0])):
+        colour = 1
+        while (free := max(next_free(edges, colour) for edges in segments)) > colour:
+            colour = free
+        for edges in segments:
+            toggle(edges, colour)
+            toggle(edges, colour + 1)
+        yield host, colour

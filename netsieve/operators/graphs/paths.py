@@ -6,6 +6,7 @@ in a logarithmic number of steps, so long paths do not mean as many Spark jobs.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ _MAX_BYPASSED_DEGREE = 3
 # Shrinking stops once a step leaves more than this share of the arcs.
 _MAX_REMAINING_SHARE = 0.97
 
+# The frontiers of a search are merged into one table when there are more than this.
+_MAX_FRONTIERS = 32
+
 
 def least_costs(ports: DataFrame, roots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``total_cost`` and ``hops`` of each host that its graph's ``root`` can reach.
@@ -124,16 +128,19 @@ def _search_in_task(arcs: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _relax(arcs: DataFrame, roots: DataFrame) -> DataFrame:
-    """Bellman-Ford for a large, dense core. Only the vertices that just improved make offers."""
-    best = roots.withColumn("improved", F.lit(True))
-    while not (frontier := best.where("improved")).isEmpty():
-        offers = _offers(arcs, frontier).withColumn("improved", F.lit(True))
-        # At equal paths the one already known sorts first, so it does not count as improved.
-        best = save_step(
-            best.withColumn("improved", F.lit(False))
-            .unionByName(offers)
-            .groupBy("vertex")
-            .agg(F.min(F.struct("path", "improved")).alias("winner"))
-            .select("vertex", "winner.*")
-        )
-    return best.drop("improved")
+    """Bellman-Ford for a large, dense core. A step writes only the vertices that it improves."""
+
+    def best_of(paths: DataFrame) -> DataFrame:
+        return paths.groupBy("vertex").agg(F.min("path").alias("path"))
+
+    frontier, found = roots, [roots]
+    while not frontier.isEmpty():
+        offers = save_step(_offers(arcs, frontier))
+        rivals = join_lookup(reduce(DataFrame.union, found), offers[["vertex"]], ["vertex"])
+        known = best_of(rivals).withColumnRenamed("path", "known")
+        improves = F.isnull("known") | (F.col("path") < F.col("known"))
+        frontier = save_step(offers.join(known, "vertex", "left").where(improves).drop("known"))
+        found.append(frontier)
+        if len(found) > _MAX_FRONTIERS:
+            found = [save_step(best_of(reduce(DataFrame.union, found)))]
+    return best_of(reduce(DataFrame.union, found))

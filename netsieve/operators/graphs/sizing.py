@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from netsieve.operators.skew import join_lookup
-from netsieve.session import save_step
+from netsieve.session import save_step, ship_package
 
 # The most rows that one task gets as one graph. They take it a few seconds and about 200 MB.
 MAX_TASK_EDGES = 250_000
@@ -17,8 +17,9 @@ MAX_TASK_EDGES = 250_000
 Solver = Callable[[list[tuple]], Iterable[tuple]]
 
 
-def _solve_in_tasks(rows: DataFrame, keys: Sequence[str], solver: Solver, result: str) -> DataFrame:
+def solve_in_tasks(rows: DataFrame, keys: Sequence[str], solver: Solver, result: str) -> DataFrame:
     """Give each graph's rows, without the keys, to ``solver``. Callers bound the graphs' size."""
+    ship_package(rows.sparkSession)
     key_fields = rows.select(*keys).schema.fields
     schema = StructType([*key_fields, *StructType.fromDDL(result)]).toNullable()
     arrow_schema, inputs = to_arrow_schema(schema), rows.drop(*keys).columns
@@ -34,7 +35,7 @@ def _solve_in_tasks(rows: DataFrame, keys: Sequence[str], solver: Solver, result
 
 def solve_in_one_task(rows: DataFrame, solver: Solver, result: str) -> DataFrame:
     """Solve what is left of the large graphs once a count shows that it fits one task."""
-    solved = _solve_in_tasks(rows.withColumn("_graph", F.lit("rest")), ["_graph"], solver, result)
+    solved = solve_in_tasks(rows.withColumn("_graph", F.lit("rest")), ["_graph"], solver, result)
     return save_step(solved.drop("_graph"))
 
 
@@ -52,8 +53,8 @@ def solve_by_size(
     keys = list(keys)
     large = rows.groupBy(keys).count().where(F.col("count") > MAX_TASK_EDGES).drop("count")
     if large.isEmpty():
-        return _solve_in_tasks(rows, keys, in_task, result)
+        return solve_in_tasks(rows, keys, in_task, result)
     large = save_step(large)
     small_rows = join_lookup(rows, large, keys, "left_anti")
     large_rows = save_step(join_lookup(rows, large, keys, "left_semi"))
-    return _solve_in_tasks(small_rows, keys, in_task, result).unionByName(by_joins(large_rows))
+    return solve_in_tasks(small_rows, keys, in_task, result).unionByName(by_joins(large_rows))

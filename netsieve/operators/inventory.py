@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.functions import json_text, yaml_text
-from netsieve.functions.arrays import length_of
+from netsieve.functions.arrays import length_of, names_where
 from netsieve.operators.graphs.ancestry import ancestry
 from netsieve.operators.ordered import Ordering
 from netsieve.operators.skew import join_lookup, latest
+from netsieve.session import materialize
 
 DEFAULTS = "defaults"
 
@@ -35,16 +36,24 @@ HOST_FIELDS = (
     "device_type",
 )
 
-# The keys under ``data`` that are not variables: those with a column, and likely credentials.
-_NOT_A_VARIABLE = r"\A(?:site|role|type)\z|(?i:user|pass|secret|token|key|community)"
+# What a host takes from its groups or the defaults if it does not set it.
+INHERITED_FIELDS = tuple(name for name in ENTRY_FIELDS if name != "group_names")
+
+# The keys under ``data`` that are not variables: those with a column, and those whose name ends
+# with the name of a credential.
+_CREDENTIALS = (
+    "user(?:_?name)?|pass(?:word|wd|phrase)?|secret|token|key|key[_-]string|api_?key|psk"
+    "|snmp.*community"
+)
+_NOT_A_VARIABLE = rf"\A(?:site|role|type|(?i:community|(?:.*[_.-])?(?:{_CREDENTIALS})))\z"
 
 _KINDS_BY_FILE = {"/hosts.yaml": "host", "/groups.yaml": "group", "/defaults.yaml": DEFAULTS}
 
 
 def _variables(entry: Column) -> Column:
     data = json_text.as_mapping(json_text.child(entry, "data"))
-    strings = F.transform_values(data, lambda key, value: json_text.as_string(value))
-    return F.map_filter(strings, lambda key, value: value.isNotNull() & ~key.rlike(_NOT_A_VARIABLE))
+    texts = F.transform_values(data, lambda key, value: json_text.as_scalar_text(value))
+    return F.map_filter(texts, lambda key, value: value.isNotNull() & ~key.rlike(_NOT_A_VARIABLE))
 
 
 def scan_entries(files: DataFrame) -> DataFrame:
@@ -84,8 +93,8 @@ def _newest_entries(entries: DataFrame, *kinds: str) -> DataFrame:
     return latest(
         entries.where(F.col("kind").isin(*kinds)),
         ["name"],
-        ["modified_at", "file_path"],
-        ["file_path", "entry_pos", *HOST_FIELDS, "vars"],
+        ["modified_at", "file_path", "entry_pos"],
+        ["file_path", "entry_pos", *ENTRY_FIELDS, "vars"],
     )
 
 
@@ -95,9 +104,46 @@ def _in_file_order(entries: DataFrame) -> DataFrame:
     return Ordering([], order).numbered(entries.select("name", *order), "number").drop(*order)
 
 
+def completed_hosts(entries: DataFrame) -> DataFrame:
+    """Each host's newest entry, with unset fields taken from its groups, else from the defaults.
+
+    Groups are searched in list order and depth first. ``inherited`` names the fields so filled.
+    """
+
+    def first_set(order: str) -> list[Column]:
+        return [
+            F.min_by(name, F.when(F.isnotnull(name), F.col(order))).alias(name)
+            for name in INHERITED_FIELDS
+        ]
+
+    hosts, groups = _newest_entries(entries, "host"), _newest_entries(entries, "group")
+    offers = (
+        ancestry(groups.withColumnsRenamed({"name": "group_name", "group_names": "parents"}))
+        .join(groups.withColumnRenamed("name", "ancestor"), "ancestor")
+        .groupBy("group_name")
+        .agg(*first_set("turn"))
+    )
+    asks = hosts.select("name", F.posexplode("group_names").alias("pos", "group_name"))
+    from_groups = (
+        join_lookup(asks, offers, ["group_name"])
+        .groupBy("name")
+        .agg(F.struct(*first_set("pos")).alias("of_groups"))
+    )
+    defaults = _newest_entries(entries, DEFAULTS).select(F.struct(*INHERITED_FIELDS)).scalar()
+    fallbacks = {it: F.coalesce(f"of_groups.{it}", f"defaults.{it}") for it in INHERITED_FIELDS}
+    is_inherited = {it: F.isnull(it) & value.isNotNull() for it, value in fallbacks.items()}
+    return (
+        hosts.join(from_groups, "name", "left")
+        .withColumn("defaults", defaults)
+        .withColumn("inherited", names_where(**is_inherited))
+        .withColumns({name: F.coalesce(name, value) for name, value in fallbacks.items()})
+        .drop("of_groups", "defaults")
+    )
+
+
 def hosts_of(entries: DataFrame) -> DataFrame:
-    """The host table that scanned entries describe. Files name no networks."""
-    hosts = _newest_entries(entries, "host")
+    """The host table that scanned entries describe, inherited fields included, without networks."""
+    hosts = materialize(completed_hosts(entries))
     return hosts.join(_in_file_order(hosts), "name").select(
         F.col("name").alias("host"),
         (F.col("number") - 1).alias("host_pos"),

@@ -18,6 +18,11 @@ def in_host_folders(files: DataFrame, file_pattern: str) -> DataFrame:
     return files.where((name != "") & name.rlike(rf"\A{fnmatch.translate(file_pattern)}"))
 
 
+def host_folder() -> Column:
+    """The name of the folder that holds a file of ``in_host_folders``."""
+    return F.split_part("file_path", F.lit("/"), F.lit(2))
+
+
 def _lines_where(test: Callable[[Column], Column]) -> Column:
     return F.array_compact(F.transform("lines", lambda line, pos: F.when(test(line), pos + 1)))
 

@@ -7,6 +7,7 @@ The window runs within each slice, and one summary row per slice carries the res
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,17 @@ def _add(carried: Column, local: Column) -> Column:
     return F.coalesce(carried + local, carried, local)
 
 
+def sorted_and_numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Sort ``rows`` once and number them from 1. The result is in that order."""
+    ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    # Such an id is its partition's number, followed by its place there in 33 bits.
+    partition, shifts, n_before = F.shiftright(name, 33).cast("int"), [0], 0
+    for number, size in sorted(ordered.groupBy(partition).count().collect()):
+        shifts += [0] * (number + 1 - len(shifts))
+        shifts[number], n_before = n_before + 1 - (number << 33), n_before + size
+    return ordered.withColumn(name, F.col(name) + F.lit(np.array(shifts))[partition])
+
+
 @dataclass(frozen=True)
 class Ordering:
     """Groups of rows with equal, non-null ``keys``, each sorted by ``order``.

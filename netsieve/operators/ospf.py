@@ -10,6 +10,7 @@ from netsieve.functions.arrays import index_by, let, look_up, look_up_all, once
 from netsieve.functions.config_text import without_spaces
 from netsieve.functions.interfaces import DEFAULT_MTU
 from netsieve.functions.ipv4 import Subnet
+from netsieve.operators.audit import INTERFACE, current_state
 from netsieve.operators.designs import subnet_of
 from netsieve.operators.graphs.components import islands
 from netsieve.operators.graphs.paths import least_costs
@@ -19,6 +20,11 @@ from netsieve.session import materialize
 BACKBONE = "0.0.0.0"
 DEFAULT_NET_TYPE = "broadcast"
 MIN_COST = 1
+DEFAULT_PRIORITY = 1
+MAX_PRIORITY = 255
+
+# The network types on which routers elect a designated router.
+ELECTING_NET_TYPES = ("broadcast", "non broadcast")
 
 
 def _name(element: Column) -> Column:
@@ -27,7 +33,10 @@ def _name(element: Column) -> Column:
 
 def effective_interfaces(designs: DataFrame) -> DataFrame:
     """The designed interfaces that take part in OSPF, with both sections and defaults applied."""
+    return _ports(designs).drop("priority", "router_id")
+
 
+def _ports(designs: DataFrame) -> DataFrame:
     def area_of_net(net: Column, pos: Column) -> Column:
         area = ipv4.id_to_number(net["area"])
         return let(area, lambda it: F.struct(it.isNull(), pos, it.alias("area")))
@@ -50,7 +59,8 @@ def effective_interfaces(designs: DataFrame) -> DataFrame:
     it = F.col("col.it")
     settings = it["ospf_config"]
     return (
-        designs.select("network", "host", F.posexplode(candidates))
+        designs.withColumn("router_id", ipv4.id_to_number(F.col("ospf.rid")))
+        .select("network", "host", "router_id", F.posexplode(candidates))
         .where(it["enabled"] & F.isnotnull("col.area"))
         .select("*", once(*subnet_of(it).columns()))
         .where(F.isnotnull("base"))
@@ -66,6 +76,8 @@ def effective_interfaces(designs: DataFrame) -> DataFrame:
             F.greatest(settings["cost"], F.lit(MIN_COST)).alias("cost"),
             "col.passive",
             settings["key_chain"].alias("key_chain"),
+            F.coalesce(settings["priority"], F.lit(DEFAULT_PRIORITY)).alias("priority"),
+            "router_id",
         )
     )
 
@@ -92,6 +104,65 @@ def segment_mismatches(ports: DataFrame) -> DataFrame:
     )
 
 
+def designated_routers(designs: DataFrame) -> DataFrame:
+    """Per shared segment, the routers that would be elected if all started together."""
+    segment = ["network", "subnet", "area"]
+    ports = _ports(designs).where(
+        ~F.col("passive")
+        & F.col("net_type").isin(*ELECTING_NET_TYPES)
+        & ~F.col("subnet").endswith("/32")
+    )
+    priority = F.min_by("priority", "pos").alias("priority")
+    routers = materialize(ports.groupBy(*segment, "host", "router_id").agg(priority))
+    is_eligible = F.col("priority").between(1, MAX_PRIORITY) & F.isnotnull("router_id")
+    standing = F.when(is_eligible, F.struct(-F.col("priority"), -F.col("router_id"), "host"))
+    elections = routers.groupBy(segment).agg(
+        F.count("*").alias("n_hosts"),
+        F.count(standing).alias("n_eligible"),
+        F.min(standing)["host"].alias("designated"),
+    )
+    return (
+        join_lookup(routers, elections.where(F.col("n_hosts") > 1), segment)
+        .groupBy(elections.columns)
+        .agg(F.min(F.when(F.col("host") != F.col("designated"), standing))["host"].alias("backup"))
+    )
+
+
+def unconfirmed_ends(designs: DataFrame, readings: DataFrame) -> DataFrame:
+    """The ends of shared segments that their latest reading does not show working as designed."""
+    device, segment = ["network", "host"], ["network", "subnet"]
+    unspaced = readings.withColumn("interface", without_spaces(F.col("interface")))
+    live = current_state(unspaced, "reading_id", "admin_up", "active", "primary_network")
+    reporting = readings.select(*device, F.lit(True).alias("reports")).distinct()
+    live_subnet = Subnet.parse(F.col("primary_network")).text
+    problem = (
+        F.when(F.isnull("reports"), "host_missing")
+        .when(F.isnull("reading_id"), "interface_missing")
+        .when(~F.col("admin_up"), "shutdown")
+        .when(~F.col("active"), "down")
+        .when(F.isnull("admin_up") | F.isnull("active"), "unknown")
+        .when(~live_subnet.eqNullSafe(F.col("subnet")), "wrong_subnet")
+    )
+    designed = materialize(
+        effective_interfaces(designs)
+        .where(~F.col("subnet").endswith("/32"))
+        .select(*segment, "host", "pos", "name", without_spaces(F.col("name")).alias("interface"))
+    )
+    ends = materialize(
+        join_lookup(designed, reporting, device, "left")
+        .join(live, INTERFACE, "left")
+        .select(*segment, "host", "pos", "name", problem.alias("problem"), "reading_id")
+    )
+    counts = (
+        ends.groupBy(*segment, "host")
+        .agg(F.bool_or(F.isnull("problem")).alias("is_confirmed"))
+        .groupBy(segment)
+        .agg(F.count("*").alias("n_hosts"), F.count_if("is_confirmed").alias("n_confirmed"))
+        .where(F.col("n_hosts") > 1)
+    )
+    return join_lookup(ends.where(F.isnotnull("problem")), counts, segment)
+
+
 def key_mismatches(designs: DataFrame) -> DataFrame:
     """The subnets on which no key is held by all ``n_hosts`` routers that authenticate there.
 
@@ -224,24 +295,47 @@ def area_pieces(ports: DataFrame) -> DataFrame:
     )
 
 
+def _talking_ports(designs: DataFrame) -> DataFrame:
+    segment = F.concat_ws(" ", "area", "subnet").alias("segment")
+    ports = effective_interfaces(designs).where(~F.col("passive"))
+    return materialize(ports.select("network", "host", "area", segment, "cost"))
+
+
+def _roots(ports: DataFrame) -> DataFrame:
+    backbone = ports.where(F.col("area") == BACKBONE)
+    return backbone.groupBy("network").agg(F.min("host").alias("root"))
+
+
 def path_costs(designs: DataFrame) -> DataFrame:
     """Each device's least cost, and fewest hops at that cost, from its network's root.
 
     The root is the first router by name that may have neighbours in the backbone.
     """
-    ports = materialize(
-        effective_interfaces(designs)
-        .where(~F.col("passive"))
-        .select(
-            "network", "host", "area", F.concat_ws(" ", "area", "subnet").alias("segment"), "cost"
-        )
-    )
-    roots = (
-        ports.where(F.col("area") == BACKBONE).groupBy("network").agg(F.min("host").alias("root"))
-    )
-    reached = least_costs(ports.drop("area"), roots, ["network"])
+    ports = _talking_ports(designs)
+    roots = _roots(ports)
     return (
         join_lookup(designs.select("network", "host"), roots, ["network"], "left")
-        .join(reached, ["network", "host"], "left")
+        .join(least_costs(ports, roots, ["network"]), ["network", "host"], "left")
         .select("network", "host", "root", "total_cost", "hops")
     )
+
+
+def path_changes(designs: DataFrame, changed: DataFrame) -> DataFrame:
+    """Each device's least cost from its present ``root``, before and after a change of designs."""
+    before = materialize(path_costs(designs))
+    roots = before.where(F.col("host") == F.col("root")).select("network", "root")
+    after = least_costs(_talking_ports(changed), roots, ["network"])
+    old, new = F.col("cost_before"), F.col("cost_after")
+    effect = (
+        F.when(old.isNull() & new.isNull(), "unreachable")
+        .when(new.isNull(), "lost")
+        .when(old.isNull(), "gained")
+        .when(new > old, "dearer")
+        .when(new < old, "cheaper")
+        .otherwise("same")
+    )
+    return (
+        before.withColumnRenamed("total_cost", "cost_before")
+        .join(after.withColumnRenamed("total_cost", "cost_after"), ["network", "host"], "left")
+        .select("network", "host", "root", old, new, effect.alias("effect"))
+    )

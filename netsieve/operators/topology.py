@@ -7,6 +7,7 @@ from netsieve.functions import interfaces
 from netsieve.functions.ipv4 import Subnet
 from netsieve.operators import skew
 from netsieve.operators.graphs import components
+from netsieve.operators.graphs.colouring import greedy_colours
 from netsieve.operators.graphs.cut_points import cut_points
 from netsieve.session import materialize
 
@@ -97,3 +98,12 @@ def critical_subnets(members: DataFrame) -> DataFrame:
     """The subnets whose failure would split their island."""
     critical = cut_points(_linking(members), ["network"], of="segment")
     return critical.withColumnRenamed("segment", "subnet")
+
+
+def waves(devices: DataFrame, members: DataFrame) -> DataFrame:
+    """Add each device's ``wave``: the first that no other of ``devices`` on its subnets is in."""
+    device = ["network", "host"]
+    among = skew.join_lookup(members.dropna(), devices.select(device), device, "left_semi")
+    colours = materialize(greedy_colours(_linking(among), ["network"]))
+    placed = devices.join(colours.withColumnRenamed("colour", "wave"), device, "left")
+    return placed.fillna(1, "wave")

@@ -33,3 +33,15 @@ def cube(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """Aggregate by each subset of ``keys``, null meaning all. The measures must ignore nulls."""
     totals = _padded(rows).cube(*keys).agg(_is_wanted(keys), *measures)
     return totals.where("_wanted").drop("_wanted")
+
+
+def counts_per_key(keys: DataFrame, **counted: DataFrame) -> DataFrame:
+    """For each of ``keys``, its rows in each named table. One aggregate replaces the outer joins.
+
+    The tables must hold no other keys.
+    """
+    rows = keys.withColumn("_table", F.lit(None).cast("string"))
+    for name, table in counted.items():
+        rows = rows.union(table.select(*keys.columns, F.lit(name)))
+    counts = [F.count_if(F.col("_table") == name).alias(name) for name in counted]
+    return rows.groupBy(keys.columns).agg(*counts)

@@ -46,6 +46,17 @@ def ospf_segment_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     return ospf.segment_mismatches(ospf_interfaces(spark, source))
 
 
+def ospf_designated_routers(spark: SparkSession, source: Source) -> DataFrame:
+    """Work out each shared segment's designated and backup router, and where none can be."""
+    return ospf.designated_routers(Fleet(spark, source).designs)
+
+
+def designed_links_down(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the ends of designed OSPF segments that the live state does not confirm, and why."""
+    fleet = Fleet(spark, source)
+    return ospf.unconfirmed_ends(fleet.designs, fleet.readings)
+
+
 def ospf_key_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Find subnets whose authenticating routers share no key, so not all can become neighbours."""
     return ospf.key_mismatches(Fleet(spark, source).designs)

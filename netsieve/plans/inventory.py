@@ -40,6 +40,20 @@ def inventory_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     return inventory.conflicts(Fleet(spark, source).inventory_entries)
 
 
+def inherit_host_fields(spark: SparkSession, source: Source) -> DataFrame:
+    """Complete each host of the inventory files from its groups and the defaults.
+
+    Given an inventory folder, every other job sees the hosts in this form, so the sections that a
+    host inherits are checked too.
+    """
+    return inventory.completed_hosts(Fleet(spark, source).inventory_entries).select(
+        F.col("name").alias("host"),
+        F.col("file_path").alias("source_file"),
+        *inventory.INHERITED_FIELDS,
+        "inherited",
+    )
+
+
 def resolve_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Give each host its effective variables, with the group that each one comes from."""
     fleet = Fleet(spark, source)

@@ -6,25 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsieve.functions import render
-from netsieve.operators import configs, drift, intent_files, inventory, submissions
+from netsieve.operators import configs, drift, intent_files, inventory, submissions, topology
 from netsieve.operators.audit import LOOPBACK_PREFIX, LOOPBACK_SUPERNET
 from netsieve.session import materialize
+from netsieve.small_tables import collect_small
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
 
 Blocks = Mapping[str, render.Text] | None
+Overrides = DataFrame | str | None
 
 
 def _texts(spark: SparkSession, source: Source, text: Column) -> DataFrame:
     return Fleet(spark, source).designs.select("host", text.alias("text"))
 
 
-def _configs(fleet: Fleet, designs: DataFrame, blocks: Blocks) -> DataFrame:
+def _configs(fleet: Fleet, designs: DataFrame, config: Column, *columns: Column) -> DataFrame:
     """Whole configs, sorted within each file so that a lookup by host skips most of it."""
     return (
         designs.join(inventory.domains(fleet.hosts, fleet.groups), "host", "left")
         .sortWithinPartitions("host")
-        .select("host", render.device_config(blocks).alias("config"))
+        .select("host", *columns, config.alias("config"))
     )
 
 
@@ -51,7 +53,49 @@ def render_device_config(
     Replaces the table ``configs``. ``blocks`` replaces parts of the layout, such as the login.
     """
     fleet = Fleet(spark, source)
-    return Results(spark, out_dir).table("configs").replace(_configs(fleet, fleet.designs, blocks))
+    rendered = _configs(fleet, fleet.designs, render.device_config(blocks))
+    return Results(spark, out_dir).table("configs").replace(rendered)
+
+
+def render_host_layouts(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    overrides: Overrides = None,
+    blocks: Blocks = None,
+) -> DataFrame:
+    """Render whole configurations in which each device keeps template blocks of its own.
+
+    ``overrides`` is a table of host, block and text, or the path of one. Several texts for one
+    block are joined in sorted order. By default a device keeps the services, logins, BGP, routes
+    and access lists of its current config. Replaces the table ``host_layouts``.
+    """
+    fleet = Fleet(spark, source)
+    texts = _override_texts(fleet, overrides)
+    device = texts.drop("block", "text").columns
+    by_device = (
+        texts.groupBy(*device, "block")
+        .agg(F.array_join(F.sort_array(F.collect_set("text")), "\n").alias("text"))
+        .groupBy(device)
+        .agg(F.map_from_entries(F.collect_list(F.struct("block", "text"))).alias("own"))
+    )
+    layouts = _configs(
+        fleet,
+        fleet.designs.join(by_device, device, "left"),
+        render.device_config(blocks, F.col("own")),
+        F.sort_array(F.coalesce(F.map_keys("own"), F.array())).alias("overridden"),
+    )
+    return Results(spark, out_dir).table("host_layouts").replace(layouts)
+
+
+def _override_texts(fleet: Fleet, overrides: Overrides) -> DataFrame:
+    if overrides is None:
+        return configs.template_blocks(fleet.config_files)
+    table = fleet.spark.read.parquet(overrides) if isinstance(overrides, str) else overrides
+    names = collect_small(table.select("block").distinct(), "block names")
+    render.check_block_names(name for (name,) in names)
+    return table.select("host", "block", "text").where(F.isnotnull("text"))
 
 
 def build_fleet_configs(
@@ -74,7 +118,8 @@ def build_fleet_configs(
         intent_files.declared_sections(cleared), intent_files.CHECK_KEY, "left_semi"
     )
     designs = cleared.select("host").join(submissions.assemble(declared), "host", "left")
-    rendered = results.table("deployable_configs").replace(_configs(fleet, designs, blocks))
+    deployable = _configs(fleet, designs, render.device_config(blocks))
+    rendered = results.table("deployable_configs").replace(deployable)
     return rendered.unionByName(blocked, allowMissingColumns=True).select(
         "host",
         F.when(F.isnull("n_findings"), "rendered").otherwise("blocked").alias("status"),
@@ -86,7 +131,8 @@ def build_fleet_configs(
 def designs_from_configs(spark: SparkSession, source: Source) -> DataFrame:
     """Read a typed design out of every current config, to adopt devices that were set up by hand.
 
-    Rendering such a design gives the config's interface, OSPF and key chain settings back.
+    Rendering such a design gives the config's interface, OSPF and key chain lines back, except for
+    those in ``lines_left_out``, such as secondary addresses and further OSPF processes.
     """
     return configs.running_designs(Fleet(spark, source).config_files)
 
@@ -106,7 +152,25 @@ def predeploy_audit(
 def remediation_lines(spark: SparkSession, source: Source) -> DataFrame:
     """List the lines to add and remove so that interface and OSPF blocks match the design."""
     fleet = Fleet(spark, source)
-    return drift.remediation(fleet.designs, fleet.config_files)
+    return drift.remediation(fleet.designs, fleet.config_files).drop("network")
+
+
+def rollout_waves(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """Order the devices with pending remediation into waves in which no two neighbours change.
+
+    A device is in the first wave that none of its neighbours is in. Replaces the table
+    ``rollout_waves``, which is sorted by network and wave.
+    """
+    fleet, action = Fleet(spark, source), F.col("action")
+    pending = materialize(
+        drift.remediation(fleet.designs, fleet.config_files)
+        .groupBy(configs.DEVICE)
+        .agg(*[F.count_if(action == it).alias(f"n_{it}") for it in ("add", "remove")])
+    )
+    state = fleet.interface_state("active", "admin_up", "primary_network")
+    plan = topology.waves(pending, topology.memberships(state)).orderBy("network", "wave", "host")
+    table = Results(spark, out_dir).table("rollout_waves")
+    return table.replace(plan.select("network", "host", "wave", "n_add", "n_remove"))
 
 
 def intent_snapshot_drift(spark: SparkSession, source: Source) -> DataFrame:

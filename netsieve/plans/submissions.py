@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsieve.functions.arrays import length_of
-from netsieve.operators import submissions, validation
+from netsieve.operators import ospf, submissions, validation
 from netsieve.session import materialize
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.reports import Report
@@ -75,6 +75,18 @@ def promote_submissions(
     )
 
 
+def promotion_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """Show whose OSPF path from the backbone would change if valid submissions were promoted.
+
+    Devices without a submission of their own are included. Nothing is promoted.
+    """
+    designs = Fleet(spark, source).designs
+    merged = submissions.promote(designs, assemble_device_intent(spark, source))
+    after = materialize(merged.where(F.col("action") != "inserted").drop("keychains"))
+    submitted = after.select("network", "host", (F.col("action") == "updated").alias("submitted"))
+    return submitted.join(ospf.path_changes(designs, after), ["network", "host"])
+
+
 def field_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile the fields and types that submissions really hold, as a basis for writing rules."""
     fleet = Fleet(spark, source)

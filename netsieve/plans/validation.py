@@ -6,9 +6,13 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsieve.operators import audit, intent_files, inventory, rules, validation
-from netsieve.operators.ordered import Ordering
+from netsieve.functions import interfaces
+from netsieve.functions.interfaces import Selector, selected
+from netsieve.operators import audit, intent_files, inventory, lint, rules, totals, validation
+from netsieve.operators.audit import INTERFACE, OFFENCE
+from netsieve.operators.ordered import sorted_and_numbered
 from netsieve.operators.rules import RuleBook, TypeCheck
+from netsieve.operators.skew import join_lookup
 from netsieve.session import materialize
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
@@ -26,21 +30,21 @@ def check_section(
     Replaces the table ``section_reports/SECTION``. A section without rules raises ValueError.
     """
     fleet = Fleet(spark, source)
-    checks = _checks(fleet, fleet.rule_book().only(section))
-    order = ["host_pos", "host"]
-    hosts = inventory.with_section(fleet.hosts, section).select(order)
+    book = fleet.rule_book().only(section)
+    hosts = inventory.with_section(fleet.hosts, section)
+    checks = intent_files.check_declared(hosts, fleet.intent_documents(book), book, "host_pos")
     errors = F.transform(
         "findings", lambda it: F.concat_ws(": ", F.when(it.path != "", it.path), it.message)
     )
-    report = checks.join(Ordering([], order).numbered(hosts, "report_pos"), "host").select(
+    report = sorted_and_numbered(checks, ["host_pos", "host"], "report_pos").select(
         "host",
         "report_pos",
         (F.size("findings") == 0).alias("is_valid"),
         F.sort_array(errors).alias("validation_errors"),
         validation.status_of(F.col("findings")).alias("status"),
     )
-    table = Results(spark, out_dir).table(f"section_reports/{quote(section, safe='')}")
-    return table.replace(report.orderBy("report_pos")).orderBy("report_pos")
+    Results(spark, out_dir).table(f"section_reports/{quote(section, safe='')}").replace(report)
+    return report
 
 
 def validate_fleet(
@@ -80,15 +84,17 @@ def violation_hotspots(spark: SparkSession, source: Source) -> DataFrame:
 def schema_change_impact(
     spark: SparkSession, source: Source, *, revision: str = "strict"
 ) -> DataFrame:
-    """Try a proposed revision of the rules, and show which checks it would break or fix."""
+    """Try a proposed revision of the rules, and show which checks it would break or fix.
+
+    A revision that has no schema or vocabulary file raises ValueError.
+    """
     fleet = Fleet(spark, source)
-    proposal = fleet.table("schema_files").where(
-        F.col("file_path").startswith(f"schema/{revision}/")
-    )
+    schemas = rules.decode_schema_files(fleet.table("schema_files"))
+    proposal = materialize(schemas.where(F.col("revision") == revision))
+    if proposal.isEmpty():
+        raise ValueError(f"there is no revision {revision!r}")
     in_force = fleet.rule_book()
-    proposed = in_force.revised(
-        rules.revision_rule_book(materialize(rules.decode_schema_files(proposal)))
-    )
+    proposed = in_force.revised(rules.revision_rule_book(proposal))
     docs = materialize(fleet.intent_documents(in_force))
     return intent_files.rule_change_impact(
         intent_files.check_declared(fleet.hosts, docs, in_force),
@@ -103,3 +109,52 @@ def compliance_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     state = fleet.interface_state(*audit.POLICY_PROPERTIES)
     offending = audit.offenders(state, audit.LOOPBACK_PREFIX, audit.LOOPBACK_SUPERNET)
     return audit.scorecard(fleet.hosts, invalid, offending)
+
+
+def check_devices(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    devices: Selector = ".*[-_](r|hub)[0-9]+",
+    names: Selector = "(loop|giga|tengig).*",
+) -> DataFrame:
+    """Lint, validate and audit chosen devices, and give each of them one verdict.
+
+    ``devices`` selects hosts and ``names`` their interfaces, as in ``select_interfaces``. Only lint
+    errors and violations fail a host. Replaces the table ``device_checks/verdicts``, and beside it
+    ``lint_findings``, ``violations``, ``design_offenders`` and ``policy_offenders``.
+    """
+    fleet, results = Fleet(spark, source), Results(spark, out_dir)
+    is_selected, book = selected(F.col("host"), devices), fleet.rule_book()
+    hosts = fleet.hosts.where(is_selected)
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        return results.table(f"device_checks/{name}").replace(rows)
+
+    files = lint.in_host_folders(fleet.intent_files, "*.yml")
+    faults = lint.lint(files.where(selected(lint.host_folder(), devices)))
+    faults = faults.withColumn("host", lint.host_folder()).join(hosts, "host", "left_semi")
+    faults = stored("lint_findings", faults)
+    docs = fleet.intent_documents(book).where(is_selected)
+    checks = intent_files.check_declared(hosts, docs, book)
+    live = fleet.interface_state("primary_address", *audit.POLICY_PROPERTIES)
+    state = join_lookup(audit.matching(live, devices, names), hosts.select("host"), ["host"])
+    state = materialize(state)
+    by_design = audit.offenders(state, audit.LOOPBACK_PREFIX, audit.LOOPBACK_SUPERNET)
+    by_policy = audit.policy_offenders(state, fleet.policies)
+    counts = totals.counts_per_key(
+        hosts.select("host"),
+        n_lint_errors=faults.where(F.col("level") == "error"),
+        n_lint_warnings=faults.where(F.col("level") == "warning"),
+        n_findings=stored("violations", intent_files.violations(checks)),
+        n_interfaces=state,
+        n_design_offences=stored("design_offenders", by_design.select(*INTERFACE, *OFFENCE)),
+        n_policy_offences=stored(
+            "policy_offenders", by_policy.select("policy_id", *INTERFACE, *OFFENCE)
+        ),
+        n_public=state.where(interfaces.has_public_address()),
+    )
+    has_failed = F.col("n_lint_errors") + F.col("n_findings") > 0
+    status = F.when(has_failed, "FAILED").otherwise("PASSED")
+    return stored("verdicts", counts.withColumn("status", status))

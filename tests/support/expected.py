@@ -48,12 +48,14 @@ PLAIN_PYTHON = {
     validation.fleet_gate: plain_documents.fleet_gate,
     validation.violation_hotspots: plain_documents.violation_hotspots,
     validation.schema_change_impact: plain_documents.schema_change_impact,
+    validation.check_devices: plain_documents.check_devices,
     ingestion.lint_intent_files: plain_documents.lint_intent_files,
     ingestion.combined_document_drift: plain_documents.combined_document_drift,
     ingestion.rule_scan: plain_documents.rule_scan,
     ingestion.allowed_values_scan: plain_documents.allowed_values_scan,
     inventory.inventory_scan: plain_documents.inventory_scan,
     inventory.inventory_upsert: plain_documents.inventory_upsert,
+    inventory.inherit_host_fields: plain_documents.inherit_host_fields,
     inventory.inventory_conflicts: plain_documents.inventory_conflicts,
     submissions.check_structure: plain_documents.check_structure,
     submissions.check_types: plain_documents.check_types,
@@ -67,6 +69,8 @@ PLAIN_PYTHON = {
     designs.validate_designs: plain_documents.validate_designs,
     designs.area_route_summaries: plain_graphs.area_route_summaries,
     designs.ospf_area_partitions: plain_graphs.ospf_area_partitions,
+    designs.ospf_designated_routers: plain_graphs.ospf_designated_routers,
+    designs.designed_links_down: plain_graphs.designed_links_down,
     designs.ospf_path_costs: plain_graphs.ospf_path_costs,
     topology.single_points_of_failure: plain_graphs.single_points_of_failure,
     topology.critical_links: plain_graphs.critical_links,

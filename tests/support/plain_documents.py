@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 import yaml
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructType
 
-from netsieve.operators.inventory import HOST_FIELDS
+from netsieve.operators.inventory import HOST_FIELDS, INHERITED_FIELDS
+from netsieve.plans import audit_sql
 from netsieve.schemas import SECTION_TYPES
-from tests.support.tables import read_rows
+from tests.support.tables import read_rows, run_sql
 
 KINDS = {str: "string", int: "integer", float: "float", bool: "boolean", list: "list", dict: "dict"}
 LIMITS = {
@@ -54,10 +55,15 @@ def _yaml_value(node):
     return text
 
 
+def _yaml_documents(text: str) -> list:
+    """The node trees of a text, whose blank lines may hold tabs as in YAML 1.2."""
+    return list(yaml.compose_all(re.sub(r"(?m)^\t+$", "", text), yaml.CBaseLoader))
+
+
 def load_yaml(text) -> dict | None:
     """The document if the text is readable."""
     try:
-        (node,) = yaml.compose_all(text or "", yaml.CBaseLoader)
+        (node,) = _yaml_documents(text or "")
         return _yaml_value(node) if isinstance(node, yaml.MappingNode) else None
     except (yaml.YAMLError, ValueError):
         return None
@@ -279,7 +285,7 @@ def lint_intent_files(folder: str):
         content = [(n, line) for n, line in lines if line.strip(" \t")[:1] not in ("", "#")]
         faults |= {(n, "document-start") for n, line in content[:1] if not line.startswith("---")}
         try:
-            nodes = list(yaml.compose_all(text, yaml.CBaseLoader))
+            nodes = _yaml_documents(text)
             faults |= {(n, "key-duplicates") for node in nodes for n in repeats(node)}
         except yaml.YAMLError:
             faults.add((0, "syntax"))
@@ -372,6 +378,52 @@ def inventory_upsert(folder: str):
         yield host, action, row.get("file_path"), network, *[row[name] for name in HOST_FIELDS]
 
 
+def inherit_host_fields(folder: str):
+    times = {row["file_path"]: row["modified_at"] for row in read_rows(folder, "inventory_files")}
+    entries = sorted(
+        inventory_scan(folder), key=lambda it: (times[it["file_path"]], it["file_path"])
+    )
+    winners = {(entry["kind"], entry["name"]): entry for entry in entries}
+
+    def searched(entry: dict, visited: set):
+        yield entry
+        for name in entry["group_names"] or ():
+            if ("group", name) in winners and name not in visited:
+                visited.add(name)
+                yield from searched(winners["group", name], visited)
+
+    for (kind, host), own in winners.items():
+        if kind == "host":
+            layers = [*searched(own, set()), winners.get(("defaults", "defaults"), {})]
+            values = {
+                name: next((it[name] for it in layers if it.get(name) is not None), None)
+                for name in INHERITED_FIELDS
+            }
+            inherited = sorted(name for name, value in values.items() if value != own[name])
+            yield host, own["file_path"], *values.values(), inherited
+
+
+def check_devices(folder: str):
+    def per_host(sql: str) -> Counter:
+        rows = run_sql(folder, sql).to_pylist()
+        return Counter(it["host"] for it in rows if re.fullmatch(names, it["interface"]))
+
+    devices, names = "(?i).*[-_](r|hub)[0-9]+", "(?i)(loop|giga|tengig).*"
+    faults = [(path.split("/")[1], level) for path, _, _, level in lint_intent_files(folder)]
+    counts = [
+        *(Counter(host for host, own in faults if own == level) for level in ("error", "warning")),
+        Counter(finding[0] for finding in validate_fleet(folder)),
+        per_host("SELECT DISTINCT network, host, interface FROM interface_readings"),
+        per_host(audit_sql.L3_DESIGN_CHECK),
+        per_host(audit_sql.AUDIT_POLICIES),
+        per_host(audit_sql.PUBLIC_IPV4_INTERFACES),
+    ]
+    for host in (row["host"] for row in read_rows(folder, "inventory_hosts")):
+        if re.fullmatch(devices, host):
+            own = [count[host] for count in counts]
+            yield host, *own, "FAILED" if own[0] or own[2] else "PASSED"
+
+
 def inventory_conflicts(folder: str):
     entries = defaultdict(list)
     for entry in inventory_scan(folder):

@@ -1,6 +1,7 @@
 """The graph jobs by brute force, on every pair of neighbours."""
 
 import ipaddress
+import re
 from collections import defaultdict
 from itertools import product
 
@@ -111,3 +112,67 @@ def area_route_summaries(folder: str):
         for summary in ipaddress.collapse_addresses(subnets):
             n_inside = sum(subnet.subnet_of(summary) for subnet in subnets)
             yield *area, str(summary), n_inside, summary.num_addresses
+
+
+def _router_id(design: dict) -> int | None:
+    text = (design["ospf"] or {}).get("rid") or ""
+    try:
+        return int(ipaddress.IPv4Address(int(text) if re.fullmatch("[0-9]+", text) else text))
+    except ValueError:
+        return None
+
+
+def ospf_designated_routers(folder: str):
+    designs = {row["host"]: row for row in read_rows(folder, "device_intent")}
+    ports = [
+        port
+        for port in _ports(folder)
+        if not (port["passive"] or port["subnet"].endswith("/32"))
+        and port["net_type"] in ("broadcast", "non broadcast")
+    ]
+    for segment, rows in grouped(ports, "network", "subnet", "area").items():
+        hosts, candidates = grouped(rows, "host"), []
+        for (host,), own in hosts.items():
+            interface = designs[host]["interfaces"][min(port["pos"] for port in own)]
+            priority = (interface["ospf_config"] or {}).get("priority")
+            rid = _router_id(designs[host])
+            if rid is not None and priority in (None, *range(1, 256)):
+                candidates.append((-(priority or 1), -rid, host))
+        elected = [host for _, _, host in sorted(candidates)] + [None, None]
+        if len(hosts) > 1:
+            yield *segment, len(hosts), len(candidates), *elected[:2]
+
+
+def _problem(end: dict, reading: dict | None) -> str | None:
+    if reading is None:
+        return "interface_missing"
+    for name, problem in (("admin_up", "shutdown"), ("active", "down")):
+        if reading[name] is False:
+            return problem
+    if None in (reading["admin_up"], reading["active"]):
+        return "unknown"
+    subnet = ipaddress.IPv4Network(end["subnet"])
+    address, _, length = (reading["primary_network"] or "").partition("/")
+    try:
+        is_same = ipaddress.IPv4Address(address) in subnet and length == str(subnet.prefixlen)
+    except ValueError:
+        is_same = False
+    return None if is_same else "wrong_subnet"
+
+
+def designed_links_down(folder: str):
+    live = defaultdict(dict)
+    readings = read_rows(folder, "interface_readings")
+    for row in sorted(readings, key=lambda it: (it["polled_at"], it["reading_id"])):
+        live[row["network"], row["host"]][row["interface"].replace(" ", "")] = row
+    for (network, subnet), ends in grouped(_ports(folder), "network", "subnet").items():
+        found = []
+        for end in ends:
+            reported = live[network, end["host"]]
+            reading = reported.get(end["name"] and end["name"].replace(" ", ""))
+            problem = _problem(end, reading) if reported else "host_missing"
+            reading_id = reading and reading["reading_id"]
+            found.append((end["host"], end["pos"], end["name"], problem, reading_id))
+        counts = len({end[0] for end in found}), len({end[0] for end in found if not end[3]})
+        if counts[0] > 1 and not subnet.endswith("/32"):
+            yield from ((network, subnet, *end, *counts) for end in found if end[3])

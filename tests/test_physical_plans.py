@@ -81,6 +81,13 @@ def test_design_check_pushes_its_prefix_and_columns_to_the_scan(plan_of):
     assert "description" not in re.search("ReadSchema: .*", plan)[0]
 
 
+@pytest.mark.parametrize("job", [audit.l3_design_check, audit.one_public_ipv4], ids=name_of)
+def test_selectors_of_an_audit_reach_the_scan(spark, small_fleet, capsys, job):
+    job(spark, small_fleet, devices=["r1"], names="lo.*").explain()
+    below_shuffles = capsys.readouterr().out.rpartition("WindowGroupLimit")[2]
+    assert "lower(host" in below_shuffles and "RLIKE(interface" in below_shuffles
+
+
 @pytest.mark.parametrize(
     "job", [audit.l3_design_check, audit.mtu_audit, snapshots.baseline_compliance], ids=name_of
 )

@@ -33,9 +33,13 @@ interface Vlan1
  no shutdown
  ip ospf cost -1
  interface Vlan9
+interface Vlan2
+ ip address 10.0.2.1 255.255.255.0
 router ospf 1
- network 10.0.0.0 0.0.0.255 area 1
+ network 10.0.0.0 0.255.255.255 area 2
+ network 10.0.0.0 0.0.255.255 area 1
  network 10.0.0.1 0.0.0.0 area 0
+ ! a comment
 key chain empty
 key chain two
  key 1
@@ -71,10 +75,21 @@ def test_design_of_a_hand_made_config(spark, tmp_path):
     designs = rendering.designs_from_configs(spark, write_tables(tmp_path, config_files=files))
     settings = (None, None, -1, None, None)
     interfaces = [("Vlan 1", "10.0.0.1", "255.255.255.0", None, "mtu 9", True, settings)]
-    ospf = (None, None, [], False, [("10.0.0.1", "0")])
+    interfaces.append(("Vlan2", "10.0.2.1", "255.255.255.0", None, None, True, None))
+    ospf = (None, None, [], False, [("10.0.0.1", "0"), ("10.0.2.1", "1")])
     keychains = [("empty", None, []), ("two", None, [(1, None, None), (2, "made up", None)])]
+    left_out = [
+        "interface Vlan1 > ip address 10.0.1.1 255.255.255.0 secondary",
+        "interface Vlan1 > mtu 99999999999999999999",
+        "interface Vlan1 > shutdown",
+        "router ospf 10",
+        "router ospf 10 > router-id 10.0.0.10",
+        "interface Vlan1 > interface Vlan9",
+        "router ospf 1 > network 10.0.0.0 0.255.255.255 area 2",
+    ]
     assert_same_rows(
-        designs, [("r1", "lab", interfaces, ospf, keychains), ("r2", "lab", [], None, None)]
+        designs,
+        [("r1", "lab", interfaces, ospf, keychains, left_out), ("r2", "lab", [], None, None, [])],
     )
 
 
