@@ -30,6 +30,8 @@ _BENEFIT_OF_DOUBT = 24
 # A model must tell its own text from foreign text by this many bits a symbol to reject anything.
 _MIN_GAP_BITS = 0.5
 _SCORE_STEEPNESS = 10.0
+# A held-back text with fewer characters than this counts in proportion.
+_FULL_WEIGHT_CHARS = 500
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,8 @@ class LanguageIdentifier:
         """Learn from the whole ``text`` of every document whose ``lang`` is not null.
 
         ``max_ngrams`` bounds what is broadcast. Texts without a letter teach nothing, and repeated
-        rows count as often as they occur. A language with no held-back text is calibrated like the
-        mean of the others; if none has any, nothing with a letter is rejected.
+        rows count as often as they occur. A language with little held-back text is calibrated much
+        like the others; if none has any, nothing with a letter is rejected.
         """
         if order < 1:
             raise ValueError("the order must be positive")
@@ -61,10 +63,7 @@ class LanguageIdentifier:
         models = kneser_ney.estimate(counts.rows, order, max_ngrams)
         blind = kneser_ney.estimate(counts.rows.where(~F.col("held_back")), order, max_ngrams)
         counts.discard()
-        measured = _calibrate(blind, labelled.where("held_back"))
-        usual = np.mean(list(measured.values()), axis=0) if measured else (0.0, 0.0)
-        bits = np.array([measured.get(lang, usual) for lang in models]).reshape(-1, 2)
-        return cls(models, *bits.T)
+        return cls(models, *_calibrate(list(models), blind, labelled.where("held_back")))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its ``cross_entropy`` in bits a symbol, ``score`` and ``rejected``.
@@ -116,9 +115,12 @@ def _verdicts(
 
 
 def _calibrate(
-    models: dict[str, CharacterModel], unseen: DataFrame
-) -> dict[str, tuple[float, float]]:
-    """Per language, the mean bits a symbol of its unseen texts, read forwards and backwards."""
+    langs: list[str], models: dict[str, CharacterModel], unseen: DataFrame
+) -> np.ndarray:
+    """The mean bits a symbol of each language's unseen texts, read forwards and backwards.
+
+    The mean of all languages counts as one more text of each.
+    """
     shared = unseen.sparkSession.sparkContext.broadcast(list(models.values()))
 
     @F.arrow_udf("array<double>")
@@ -127,16 +129,21 @@ def _calibrate(
             bits, _ = kneser_ney.cross_entropies(shared.value, texts)
             yield pa.array(bits.tolist(), pa.list_(pa.float64()))
 
-    def mean_bits(text: Column) -> Column:
+    def total_bits(text: Column) -> Column:
         own_model = F.array_position(F.lit(list(models)), F.col("lang")).cast("int")
-        # Rounding hides the order in which the partial sums were added.
-        return F.round(F.avg(F.element_at(entropies(text), own_model)), 6)
+        return F.sum(weight * F.element_at(entropies(text), own_model))
 
     if not models:
-        return {}
-    means = (
+        return np.zeros((2, len(langs)))
+    weight = F.least(F.length("text") / _FULL_WEIGHT_CHARS, F.lit(1.0))
+    measured = (
         unseen.where(F.col("lang").isin(list(models)) & F.col("text").rlike(r"\p{L}"))
         .groupBy("lang")
-        .agg(mean_bits(F.col("text")), mean_bits(F.reverse("text")))
+        .agg(total_bits(F.col("text")), total_bits(F.reverse("text")), F.sum(weight))
     )
-    return {lang: (own, foreign) for lang, own, foreign in sorted(means.collect())}
+    totals = np.zeros((3, len(langs)))
+    for lang, *sums in measured.collect():
+        totals[:, langs.index(lang)] = sums
+    usual = totals[:2].sum(axis=1, keepdims=True) / (totals[2].sum() or 1)
+    # Rounding hides the order in which the partial sums were added.
+    return ((totals[:2] + usual) / (totals[2] + 1)).round(6)
