@@ -11,7 +11,6 @@ of its distinct pairs once, so a frequent pair costs one record a chunk and not
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,19 +20,20 @@ from pyspark.sql import functions as F
 
 from netsieve.llm.batches import eight_bytes, mixed, offsets_of, ranges, text_blocks, text_bytes
 from netsieve.llm.frames import shuffle_partitions
+from netsieve.llm.parcels import PARCELS, Route
 from netsieve.llm.steps import Step
 from netsieve.session import ship_package
 
 CHUNK_BYTES = 2**19
 # Pairs are dealt into buckets that hold at most about this many, each sorted in one piece.
 BUCKET_PAIRS = 2_000_000
+# A chunk or bucket packs its records for at most about this many receivers.
+MAX_RECEIVERS = 1024
 
 _SEED_BYTES = 7
 _UNIQUE = -1
 _SEEDS = "chunk long, starts array<long>, sizes array<long>, text binary, seed_bytes long"
 _CHUNKS = "chunk long, starts array<long>, sizes array<long>, ranks binary"
-# Records travel in compressed parcels, one for each sender and receiver.
-_PARCELS = "receiver long, sender long, n_records long, records binary"
 
 
 class _Chunk(NamedTuple):
@@ -81,31 +81,35 @@ def repeated_starts(passages: DataFrame, length: int) -> DataFrame:
     first byte; positions of different passages must not touch. Passages of equal ``affinity`` share
     chunks, which saves records if they are alike and changes no result.
     """
-    ship_package(passages.sparkSession)
+    ship_package(spark := passages.sparkSession)
     n_bytes = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(2 * shuffle_partitions(passages), n_bytes // BUCKET_PAIRS)
+    n_chunks, n_cores = n_bytes // CHUNK_BYTES + 1, spark.sparkContext.defaultParallelism
+    n_buckets = max(min(n_chunks, 4 * n_cores), n_bytes // BUCKET_PAIRS)
+    to_buckets, to_chunks = Route(4, n_buckets, MAX_RECEIVERS), Route(2, n_chunks, MAX_RECEIVERS)
     ranked = min(_SEED_BYTES, length - 1)
     order = ["affinity", "position"]
     clustered = passages.repartitionByRange(*order).sortWithinPartitions(*order)
     chunks = Step(clustered.mapInArrow(partial(_seed_chunks, n_bytes=ranked), _SEEDS))
     while ranked < length:
         offset = min(ranked, length - ranked)
-        previous, chunks = chunks, Step(_doubled(chunks.rows, offset, n_buckets))
+        previous, chunks = chunks, Step(_doubled(chunks.rows, offset, to_buckets, to_chunks))
         previous.discard()
         ranked += offset
     return chunks.rows.mapInArrow(_repeats, "position long, n long")
 
 
-def _doubled(chunks: DataFrame, offset: int, n_buckets: int) -> DataFrame:
+def _doubled(chunks: DataFrame, offset: int, to_buckets: Route, to_chunks: Route) -> DataFrame:
+    def answer(bucket: pa.Table) -> pa.Table:
+        return to_chunks.pack(*_shared_ranks(*to_buckets.unpack(bucket)))
+
+    def rerank(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        return _reranked(*_Chunk.all_in(stored), offset, *to_chunks.unpack(answers)).as_table()
+
     # Stored chunks are tiny for the work they hold, so their size must not set the task count.
     chunks = chunks.repartition(shuffle_partitions(chunks), "chunk")
-    deal = partial(_deal_pairs, offset=offset, n_buckets=n_buckets)
-    answers = chunks.mapInArrow(deal, _PARCELS).groupBy("receiver").applyInArrow(_rank, _PARCELS)
-    return (
-        chunks.groupBy("chunk")
-        .cogroup(answers.groupBy("receiver"))
-        .applyInArrow(lambda chunk, parcels: _reranked(chunk, parcels, offset), _CHUNKS)
-    )
+    pairs = chunks.mapInArrow(partial(_deal_pairs, offset=offset, route=to_buckets), PARCELS)
+    answers = to_chunks.delivered(to_buckets.delivered(pairs).applyInArrow(answer, PARCELS))
+    return chunks.groupBy("chunk").cogroup(answers).applyInArrow(rerank, _CHUNKS)
 
 
 def _seed_chunks(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -118,7 +122,7 @@ def _seed_chunks(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa
 
 
 def _deal_pairs(
-    batches: Iterator[pa.RecordBatch], offset: int, n_buckets: int
+    batches: Iterator[pa.RecordBatch], offset: int, route: Route
 ) -> Iterator[pa.RecordBatch]:
     """Send each chunk's distinct pairs, with their least positions, to their buckets."""
     for batch in batches:
@@ -128,36 +132,35 @@ def _deal_pairs(
             firsts = np.sort(order[runs[:-1]])
             left, right = left[firsts], right[firsts]
             position = chunk.positions(offset)[live[firsts]]
-            bucket = (_hashed(left, right) % np.uint64(n_buckets)).astype(np.int64)
-            records = [position, _relative(left, position), _relative(right, position)]
-            yield _parcels(bucket, chunk.starts[0], records)
+            bucket = _hashed(left, right).view(np.int64) % route.n_destinations
+            sender = np.full(len(position), chunk.starts[0])
+            records = [position, _relative(left, position), _relative(right, position), sender]
+            yield from route.pack(bucket, records).to_batches()
 
 
-def _rank(bucket: pa.Table) -> pa.Table:
-    """Sort a bucket, and tell each chunk the rank of the pairs that another chunk has too."""
-    position, left, right = _records(bucket, n_fields=3)
+def _shared_ranks(
+    position: np.ndarray, left: np.ndarray, right: np.ndarray, sender: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Sort a bucket, and tell each sender of a shared pair how far back it first occurs."""
     order, runs = _sorted_pairs(_absolute(left, position), _absolute(right, position))
     sizes = np.diff(runs)
     rank = np.repeat(np.minimum.reduceat(position[order], runs[:-1]), sizes * (sizes > 1))
     shared = order[np.repeat(sizes > 1, sizes)]
-    chunk = np.repeat(bucket["sender"].to_numpy(), bucket["n_records"].to_numpy())[shared]
-    return pa.table(_parcels(chunk, 0, [position[shared], position[shared] - rank]))
+    return sender[shared], [position[shared], position[shared] - rank]
 
 
-def _reranked(stored: pa.Table, answers: pa.Table, offset: int) -> pa.Table:
-    (chunk,) = _Chunk.all_in(stored)
+def _reranked(chunk: _Chunk, offset: int, answered: np.ndarray, distance: np.ndarray) -> _Chunk:
     live, left, right = chunk.pairs(offset)
     order, runs = _sorted_pairs(left, right)
     places, sizes, positions = live[order], np.diff(runs), chunk.positions(offset)
     firsts = places[runs[:-1]]
     ranks = np.full(len(positions), _UNIQUE)
     ranks[firsts] = np.where(sizes > 1, positions[firsts], _UNIQUE)
-    answered, distance = _records(answers, n_fields=2)
     passage = np.searchsorted(chunk.starts, answered, "right") - 1
     shift = offsets_of(chunk.sizes - offset)[:-1] - chunk.starts
     ranks[answered + shift[passage]] = answered - distance
     ranks[places] = np.repeat(ranks[firsts], sizes)
-    return _Chunk(chunk.starts, chunk.sizes - offset, ranks).as_table()
+    return _Chunk(chunk.starts, chunk.sizes - offset, ranks)
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,29 +204,3 @@ def _relative(ranks: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 def _absolute(relative: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return np.where(relative < 0, positions + ~relative, relative)
-
-
-def _parcels(receivers: np.ndarray, sender: int, fields: list[np.ndarray]) -> pa.RecordBatch:
-    """Pack records by receiver. Bytes of equal significance are compressed side by side."""
-    order, runs = _sorted_pairs(receivers, receivers)
-    planes = np.stack([field[order] for field in fields], axis=1).view(np.uint8).T
-    codec = pa.Codec("zstd")
-    packed = [codec.compress(planes[:, a:b].tobytes(), asbytes=True) for a, b in pairwise(runs)]
-    return pa.record_batch(
-        {
-            "receiver": receivers[order[runs[:-1]]],
-            "sender": np.full(len(packed), sender),
-            "n_records": np.diff(runs),
-            "records": pa.array(packed, pa.binary()),
-        }
-    )
-
-
-def _records(parcels: pa.Table, n_fields: int) -> np.ndarray:
-    """The fields of all records in the parcels."""
-    offsets, codec = offsets_of(parcels["n_records"].to_numpy()), pa.Codec("zstd")
-    records = np.empty((offsets[-1], 8 * n_fields), np.uint8)
-    for (a, b), packed in zip(pairwise(offsets), parcels["records"], strict=True):
-        planes = codec.decompress(packed.as_buffer(), records[a:b].size)
-        records[a:b] = np.frombuffer(planes, np.uint8).reshape(-1, b - a).T
-    return records.view(np.int64).T.copy()

@@ -70,6 +70,14 @@ def test_chance_repeats_in_two_letter_texts_match_brute_force(spark, length):
     assert computed(spark, rows, length) == brute_force(rows, length)
 
 
+def test_many_chunks_that_are_reached_in_several_hops_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(prefix_doubling, "CHUNK_BYTES", 1000)
+    monkeypatch.setattr(prefix_doubling, "MAX_RECEIVERS", 3)
+    rng = random.Random(0)
+    rows = [(n, "".join(rng.choices("ab", k=200))) for n in range(60)]
+    assert computed(spark, rows, 14) == brute_force(rows, 14)
+
+
 def test_pairs_are_told_apart_even_if_all_hashes_collide(monkeypatch):
     monkeypatch.setattr(prefix_doubling, "_hashed", lambda left, right: np.zeros_like(left))
     order, runs = prefix_doubling._sorted_pairs(np.array([2, 1, 2, 2]), np.array([5, 5, 6, 5]))
