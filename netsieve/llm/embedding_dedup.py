@@ -33,8 +33,8 @@ def embedding_groups(
     """One row per row of (``vec_id``, ``embedding``, ``label``), with its links and its group.
 
     Vectors of equal length and label link if they share a filter and their cosine, in double
-    precision, is at least ``min_cosine``. The default filters find over 99% of the pairs at a
-    cosine of 0.98 and more above it; a lower ``min_cosine`` needs more of them.
+    precision, is at least ``min_cosine``. The default filters suit the table's size and find over
+    99% of the pairs at a cosine of 0.98, and more above it. A lower cosine needs more codes.
 
     ``n_links`` counts the other rows linked directly, ``component_id`` is the least ``vec_id`` that
     links reach, and ``kept`` tells whether that is the row's own. A row links with nothing if its
@@ -51,7 +51,8 @@ def embedding_groups(
         .agg(F.count("*").alias("n_copies"), F.min("vec_id").alias("first_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    found = save(_verified(nodes, _shared_filters(nodes, filters or CapFilters()), min_cosine))
+    candidates = _shared_filters(nodes, filters or CapFilters.for_size(nodes.count()))
+    found = save(_verified(nodes, candidates, min_cosine))
     roots = component_roots(found.select(F.col("node").alias("a"), F.col("partner").alias("b")))
     linked = (
         nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")

@@ -86,13 +86,13 @@ def estimate(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, Charac
         .select("lang", "size", "discounted", *symbols)
         .toArrow()
     )
-    return {
-        lang: [
-            _stored(kept.filter((pc.field("lang") == lang) & (pc.field("size") == size)), size)
-            for size in range(1, order + 1)
+    models = {}
+    for lang in sorted(kept["lang"].unique().to_pylist()):
+        own = kept.filter(pc.equal(kept["lang"], lang))
+        models[lang] = [
+            _stored(own.filter(pc.equal(own["size"], size)), size) for size in range(1, order + 1)
         ]
-        for lang in sorted(kept["lang"].unique().to_pylist())
-    }
+    return models
 
 
 def cross_entropies(

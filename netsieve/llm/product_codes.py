@@ -5,6 +5,7 @@ direction joins one random subcodeword from each of a few orthogonal blocks. The
 then a sum over the blocks, so the filters that a vector passes can be listed without trying all.
 """
 
+import math
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -36,6 +37,15 @@ class CapFilters:
         if self.n_codes * self.n_subcodewords**self.n_blocks >= 2**63:
             raise ValueError("too many filters to number")
 
+    @classmethod
+    def for_size(cls, n_vectors: int) -> "CapFilters":
+        """Codes so large that unrelated vectors rarely meet, and enough of them to keep the recall.
+
+        Two vectors with a cosine of 0.98 then share a filter over 99 times in 100.
+        """
+        n_blocks = min(max(math.ceil(math.log(64 * n_vectors + 1, cls.n_subcodewords)), 3), 7)
+        return cls(n_codes=n_blocks + 1, n_blocks=n_blocks)
+
     def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For unit vectors, the pairs (row, filter) that pass, ordered by row."""
         rows, filters = [], []

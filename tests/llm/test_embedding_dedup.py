@@ -2,6 +2,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pytest
 
 from netsieve.llm import embedding_dedup, product_codes
 from netsieve.llm.embedding_dedup import embedding_groups
@@ -40,12 +41,13 @@ def test_list_decoding_finds_exactly_the_filters_that_a_vector_exceeds():
     assert sorted(zip(*filters.decode(vectors), strict=True)) == list(map(tuple, expected))
 
 
-def test_pairs_at_the_threshold_share_a_filter_and_unrelated_ones_do_not():
-    rng = np.random.default_rng(1)
+@pytest.mark.parametrize("n_vectors", [0, 10**10])
+def test_pairs_at_the_threshold_share_a_filter_and_unrelated_ones_do_not(n_vectors):
+    rng, filters = np.random.default_rng(1), CapFilters.for_size(n_vectors)
     vectors = units(rng, 3000)
 
     def share_with(others: np.ndarray) -> float:
-        own, theirs = (set(zip(*CapFilters().decode(it), strict=True)) for it in (vectors, others))
+        own, theirs = (set(zip(*filters.decode(it), strict=True)) for it in (vectors, others))
         return len({row for row, _ in own & theirs}) / len(vectors)
 
     assert share_with(turned(rng, vectors, 0.98)) > 0.99
