@@ -92,7 +92,7 @@ def nested_subnets(table: DataFrame) -> DataFrame:
         with_enclosing(subnets, ["network"])
         .where(F.col("enclosing") > 0)
         .select("*", *_nearest_enclosing().columns("parent_"))
-        .join(parents, ["network", "parent_base", "parent_length"])
+        .transform(join_lookup, parents, ["network", "parent_base", "parent_length"])
         .select(
             "network",
             Subnet.from_columns().text.alias("subnet"),

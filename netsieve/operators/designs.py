@@ -12,6 +12,7 @@ from netsieve.operators import validation
 from netsieve.operators.rules import RuleBook
 from netsieve.operators.skew import join_lookup
 from netsieve.schemas import SECTION_TYPES
+from netsieve.session import materialize
 
 WEAK_ALGORITHMS = ("md5", "hmac-sha-1")
 
@@ -69,8 +70,9 @@ def named_peers(designs: DataFrame) -> DataFrame:
     )
     return (
         claims.withColumn("key", Subnet.from_columns().key)
-        .join(attached, ["network", "peer", "key"], "left")
-        .join(known, ["network", "peer"], "left")
+        .transform(materialize)
+        .transform(join_lookup, attached, ["network", "peer", "key"], "left")
+        .transform(join_lookup, known, ["network", "peer"], "left")
         .select(
             "host",
             "pos",

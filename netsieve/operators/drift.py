@@ -15,6 +15,7 @@ from netsieve.functions.render import OSPF_HEAD
 from netsieve.operators.audit import INTERFACE
 from netsieve.operators.configs import DEVICE, current_configs
 from netsieve.operators.interface_table import read_blocks
+from netsieve.operators.skew import join_lookup
 from netsieve.session import materialize
 
 COMPARED_FIELDS = ("primary_address", "mtu", "admin_up", "description")
@@ -94,7 +95,8 @@ def live_drift(files: DataFrame, table: DataFrame) -> DataFrame:
         .transform(read_blocks)
         .select(*INTERFACE, _own_texts().alias("configured"))
     )
-    paired = configured.join(reported.join(configs, DEVICE, "left_semi"), INTERFACE, "full")
+    comparable = join_lookup(reported, configs.select(DEVICE), DEVICE, "left_semi")
+    paired = configured.join(comparable, INTERFACE, "full")
     return _differences(paired, "configured", "reported")
 
 

@@ -13,9 +13,6 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_TASKS = 100_000
 ROWS_PER_TASK = 1_000_000
 
-# Keys beyond this many of the heaviest hold under a thousandth of the rows each.
-_SALTED_KEYS = 1000
-
 
 def latest(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Iterable[str | Column]
@@ -69,16 +66,19 @@ def join_lookup(
     if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
 
+    # A key beyond the MAX_TASKS heaviest holds less than one task's share of the rows.
     heavy = rows.groupBy(on).count().where(F.col("count") > ROWS_PER_TASK)
     hot_keys = F.broadcast(
         heavy.orderBy(F.desc("count"), *on)
-        .limit(_SALTED_KEYS)
+        .limit(MAX_TASKS)
         .select(*on, F.ceil(F.col("count") / ROWS_PER_TASK).alias("_ways"))
     )
     ways = F.coalesce("_ways", F.lit(1))
-    # The salt comes from the row itself, so a retried task sends it to the same place.
+    # The salt comes from the row and its partition. So a retried task sends it to the same place,
+    # and copies from different partitions stay apart.
     scalars = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    salted = rows.join(hot_keys, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*scalars), ways))
+    salt = F.pmod(F.xxhash64(*scalars, F.spark_partition_id()), ways)
+    salted = rows.join(hot_keys, on, "left").withColumn("_salt", salt)
     copies = lookup.join(hot_keys, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
     )

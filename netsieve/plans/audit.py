@@ -9,6 +9,7 @@ from netsieve.functions import interfaces, ipv4
 from netsieve.functions.interfaces import Selector
 from netsieve.operators import audit, history
 from netsieve.operators.audit import INTERFACE, LOOPBACK_PREFIX, LOOPBACK_SUPERNET, OFFENCE
+from netsieve.operators.skew import join_lookup
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
 
@@ -115,12 +116,10 @@ def public_ipv4_interfaces(spark: SparkSession, source: Source) -> DataFrame:
     """List the interfaces with a globally routable primary address, with role and site."""
     fleet = Fleet(spark, source)
     address = ipv4.address_part(F.col("primary_address")).alias("address")
-    return (
-        fleet.interface_state("primary_address")
-        .where(interfaces.has_public_address())
-        .join(fleet.hosts.select("host", "device_role", "site"), "host", "left")
-        .select(*INTERFACE, address, "device_role", "site")
-    )
+    public = fleet.interface_state("primary_address").where(interfaces.has_public_address())
+    places = fleet.hosts.select("host", "device_role", "site")
+    located = join_lookup(public, places, ["host"], "left")
+    return located.select(*INTERFACE, address, "device_role", "site")
 
 
 def one_public_ipv4(
