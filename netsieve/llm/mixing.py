@@ -158,7 +158,7 @@ def _last_draws(sizes: DataFrame, quotas: DataFrame, draw: Column) -> DataFrame:
     """Per leaf, the draw at which the prefix of its unfinished epoch ends."""
     drawn = salted_join(sizes, quotas.where(F.col("rest") > 0), "path", spread_by="identity")
     drawn = drawn.select(F.struct("path", "rest").alias("leaf"), draw.alias("draw"), "n_tokens")
-    band = F.shiftright("draw", 62 - shuffle_partitions(sizes).bit_length())
+    band = F.shiftright("draw", 64 - shuffle_partitions(sizes).bit_length())
     return (
         sums_before(drawn, "leaf", "draw", band, ["n_tokens"])
         .where(2 * F.col("n_tokens_before") + F.col("n_tokens") <= 2 * F.col("leaf.rest"))
