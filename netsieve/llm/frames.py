@@ -60,8 +60,9 @@ def salted_join(
     repeated only for the salts that occur. ``rows`` is read twice.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
-    copies = salted.select(on, "_salt").distinct().join(lookup, on)
-    return salted.join(copies, [on, "_salt"], how).drop("_salt")
+    # Both sides are shuffled before their size is known, so a broadcast would only cost memory.
+    copies = salted.select(on, "_salt").distinct().join(lookup.hint("merge"), on)
+    return salted.join(copies.hint("merge"), [on, "_salt"], how).drop("_salt")
 
 
 def numbered(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
