@@ -1,12 +1,25 @@
 """Numpy views of Arrow batches, for the work that operators do inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def releasing_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a task hand its freed memory back when it ends, since its worker process lives on."""
+
+    @wraps(task)
+    def run(*args, **kwargs) -> Iterator:
+        yield from task(*args, **kwargs)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], max_bytes: int, max_rows: int = 4096
 ) -> Iterator[pa.RecordBatch]:
@@ -15,6 +28,7 @@ def text_blocks(
         yield from (batch[part] for part in _parts(batch["text"], max_bytes, max_rows))
 
 
+@releasing_memory
 def text_slices(
     batches: Iterable[pa.Array], max_bytes: int, max_rows: int = 4096
 ) -> Iterator[pa.Array]:

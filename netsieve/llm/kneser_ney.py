@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netsieve.llm.batches import distinct, mixed, run_sums, text_blocks, text_bytes
+from netsieve.llm.batches import (
+    distinct,
+    mixed,
+    releasing_memory,
+    run_sums,
+    text_blocks,
+    text_bytes,
+)
 from netsieve.session import ship_package
 
 BLOCK_BYTES = 2**20
@@ -158,6 +165,7 @@ def _hashed(columns: Sequence[np.ndarray], n_rows: int) -> np.ndarray:
     return hashes
 
 
+@releasing_memory
 def _count_in_task(
     batches: Iterator[pa.RecordBatch], keys: list[str], order: int
 ) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.llm import kneser_ney
@@ -129,21 +129,21 @@ def _calibrate(
             bits, _ = kneser_ney.cross_entropies(shared.value, texts)
             yield pa.array(bits.tolist(), pa.list_(pa.float64()))
 
-    def total_bits(text: Column) -> Column:
-        own_model = F.array_position(F.lit(list(models)), F.col("lang")).cast("int")
-        return F.sum(weight * F.element_at(entropies(text), own_model))
-
     if not models:
         return np.zeros((2, len(langs)))
     weight = F.least(F.length("text") / _FULL_WEIGHT_CHARS, F.lit(1.0))
+    own_model = F.array_position(F.lit(list(models)), F.col("lang")).cast("int")
+    # Both directions go through one function call, which needs only one worker process a task.
+    both_ways = F.posexplode(F.array("text", F.reverse("text"))).alias("direction", "text")
     measured = (
         unseen.where(F.col("lang").isin(list(models)) & F.col("text").rlike(r"\p{L}"))
-        .groupBy("lang")
-        .agg(total_bits(F.col("text")), total_bits(F.reverse("text")), F.sum(weight))
+        .select("lang", both_ways)
+        .groupBy("lang", "direction")
+        .agg(F.sum(weight * F.element_at(entropies("text"), own_model)), F.sum(weight))
     )
     totals = np.zeros((3, len(langs)))
-    for lang, *sums in measured.collect():
-        totals[:, langs.index(lang)] = sums
+    for lang, direction, *sums in measured.collect():
+        totals[[direction, 2], langs.index(lang)] = sums
     usual = totals[:2].sum(axis=1, keepdims=True) / (totals[2].sum() or 1)
     # Rounding hides the order in which the partial sums were added.
     return ((totals[:2] + usual) / (totals[2] + 1)).round(6)

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from netsieve.session import new_work_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Shuffle files go when the write ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts reach Python in small batches, which are held outside the heap on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 class Step:
@@ -16,7 +21,7 @@ class Step:
     def __init__(self, rows: DataFrame):
         self._spark = rows.sparkSession
         self._folder = new_work_folder(self._spark)
-        with _releasing_shuffles(self._spark):
+        with _step_settings(self._spark):
             rows.write.parquet(self._folder, compression="zstd")
         self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
 
@@ -32,11 +37,12 @@ def save(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free a write's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from netsieve.llm.batches import binary_array, offsets_of, owners, ranges, text_blocks, text_bytes
+from netsieve.llm.batches import (
+    binary_array,
+    offsets_of,
+    owners,
+    ranges,
+    releasing_memory,
+    text_blocks,
+    text_bytes,
+)
 from netsieve.llm.frames import valid_text
 from netsieve.session import ship_package
 from netsieve.sources.filesystem import FileSystem
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 # A task starts its memory of encoded words afresh when their ids take more than this.
 MAX_REMEMBERED_BYTES = 24 * 2**20
 
@@ -55,6 +63,7 @@ def token_pieces(
     return texts.mapInArrow(cut, _PIECES)
 
 
+@releasing_memory
 def _cut(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, max_length: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
