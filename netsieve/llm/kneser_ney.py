@@ -23,6 +23,7 @@ from netsieve.llm.batches import (
     text_blocks,
     text_bytes,
 )
+from netsieve.llm.steps import Step
 from netsieve.session import ship_package
 
 BLOCK_BYTES = 2**20
@@ -84,15 +85,16 @@ def estimate(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, Charac
         share = (F.col("n") - DISCOUNT) / in_context
         levels.append(counts.withColumns({"size": F.lit(size), "discounted": share}))
         counts = counts.groupBy("lang", *symbols[: size - 1]).agg(F.count("*").alias("n"))
-    entries = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
-    totals = entries.groupBy("lang", "size").agg(F.sum("n").alias("total"))
+    entries = Step(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels))
+    totals = entries.rows.groupBy("lang", "size").agg(F.sum("n").alias("total"))
     kept = (
-        entries.join(totals, ["lang", "size"])
+        entries.rows.join(totals, ["lang", "size"])
         .orderBy((F.col("n") / F.col("total")).desc(), "lang", *symbols)
         .limit(max_ngrams)
         .select("lang", "size", "discounted", *symbols)
         .toArrow()
     )
+    entries.discard()
     models = {}
     for lang in sorted(kept["lang"].unique().to_pylist()):
         own = kept.filter(pc.equal(kept["lang"], lang))
