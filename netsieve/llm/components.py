@@ -18,8 +18,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     step = Step(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(step.rows):
-        previous, step = step, Step(_small_star(_large_star(step.rows)))
-        previous.discard()
+        # A move reads its edges three times, so each is stored rather than nested in the next.
+        for move in (_large_star, _small_star):
+            previous, step = step, Step(move(step.rows))
+            previous.discard()
     return step.rows
 
 

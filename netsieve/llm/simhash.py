@@ -40,9 +40,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
     least ``doc_id`` that links reach, and null only if all those ids are. Null and blank texts have
     the fingerprint zero, which links like any other. Repeated rows each get the same result.
     """
-    return _grouped(docs, shingle_words, radius).select(
-        "key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")
-    )
+    prints = _fingerprinted(docs, shingle_words)
+    nodes = save(_rooted(prints, radius))
+    firsts = nodes.groupBy("root").agg(F.min("key.doc_id").alias("component_id"))
+    named = salted_join(nodes, firsts, "root", spread_by="fingerprint").drop("root", "key")
+    grouped = salted_join(prints, named, "fingerprint", spread_by="key")
+    return grouped.select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
@@ -51,9 +54,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     That is the row with the least ``doc_id``. Null ids come last, and a hash of the row's content
     settles ties.
     """
-    groups = _grouped(docs, shingle_words, radius)
-    keepers = groups.where(F.col("key") == F.col("first")).select("key").distinct()
-    rows = docs.select(document_key().alias("key"), whole_row(docs))
+    nodes = _rooted(_fingerprinted(docs, shingle_words), radius)
+    keepers = nodes.groupBy("root").agg(F.min("key").alias("key"))
+    # With exactly the type of the stored keys, the texts are shuffled only once.
+    key = document_key().cast(keepers.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), whole_row(docs))
     rows = rows.withColumn("tie", F.xxhash64(F.col("row").dropFields("text").cast("string")))
     return unpacked(latest(rows, ["key"], ["tie"], ["row"]).join(keepers, "key", "left_semi"))
 
@@ -76,11 +81,13 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def close_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) that connect all distinct ``fingerprint`` values within ``radius`` bits."""
+    if not 0 <= radius <= 64:
+        raise ValueError("the radius must be 0 to 64")
     ship_package(prints.sparkSession)
     widths = _part_widths(prints.count(), radius)
     cells = prints.select("fingerprint", _cell(F.col("fingerprint"), widths).alias("cell"))
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias("n_tiles"))
-    tiles = (
+    tiles = save(
         salted_join(cells, sizes, "cell", spread_by="fingerprint")
         .groupBy("cell", F.pmod(F.hash("fingerprint"), F.col("n_tiles")).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
@@ -102,10 +109,10 @@ def close_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     return meetings.select("visitors", "members").mapInArrow(compare, "a long, b long")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """Each document's ``key`` and ``fingerprint``, and the ``first`` key of its group."""
-    if shingle_words < 1 or not 0 <= radius <= 64:
-        raise ValueError("a shingle needs a word, and the radius must be 0 to 64")
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Each document's ``key`` and ``fingerprint``, stored."""
+    if shingle_words < 1:
+        raise ValueError("a shingle needs a word")
     ship_package(docs.sparkSession)
 
     @F.arrow_udf("long")
@@ -113,14 +120,15 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     hashed = fingerprints(text_or_empty().cast("binary")).alias("fingerprint")
-    prints = save(docs.select(document_key().alias("key"), hashed))
+    return save(docs.select(document_key().alias("key"), hashed))
+
+
+def _rooted(prints: DataFrame, radius: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its least ``key`` and the ``root`` of its group."""
     nodes = save(prints.groupBy("fingerprint").agg(F.min("key").alias("key")))
     roots = component_roots(close_fingerprints(nodes, radius))
     rooted = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = rooted.groupBy("root").agg(F.min("key").alias("first"))
-    named = salted_join(rooted, firsts, "root", spread_by="fingerprint")
-    return salted_join(prints, named.select("fingerprint", "first"), "fingerprint", spread_by="key")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _part_widths(n_prints: int, radius: int) -> list[int]:
