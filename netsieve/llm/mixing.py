@@ -9,7 +9,7 @@ from functools import reduce
 from itertools import chain
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsieve.llm.frames import (
@@ -23,6 +23,9 @@ from netsieve.llm.frames import (
 from netsieve.llm.steps import save
 from netsieve.operators.skew import join_lookup
 
+# In a tree with at most this many leaves, one task may hold all children of a node.
+MAX_TASK_LEAVES = 100_000
+
 
 @dataclass(frozen=True)
 class Level:
@@ -85,6 +88,7 @@ def mix(
         F.expr("budget div n_tokens").cast("int").alias("whole_epochs"),
         (F.col("budget") % F.col("n_tokens")).alias("rest"),
     )
+    quotas = save(quotas)
     draw = F.xxhash64(F.lit(seed), "whole_epochs", "identity")
     plan = quotas.join(_last_draws(sizes, quotas, draw), "path", "left").drop("rest")
 
@@ -109,6 +113,7 @@ def token_budgets(
     def ancestor(depth: int) -> Column:
         return F.slice("path", 1, depth)
 
+    is_small = leaves.count() <= MAX_TASK_LEAVES
     wanted = [level.weight_of(ancestor(depth)) > 0 for depth, level in enumerate(levels, 1)]
     supply = F.when(reduce(and_, wanted), F.col("n_tokens") * max_epochs).otherwise(0)
     capacity = F.sum(supply).alias("capacity")
@@ -122,17 +127,28 @@ def token_budgets(
             .where(F.col("capacity") > 0)
             .withColumns({"parent": ancestor(depth - 1), "weight": level.weight_of(F.col("path"))})
         )
-        nodes = save(_shared_out(nodes, children))
+        spare = nodes.selectExpr("path AS parent", "capacity - budget AS spare")
+        filled = (_filled_in_windows if is_small else _filled_in_bands)(children, spare)
+        nodes = filled.selectExpr("path", "capacity", "least(capacity, level * weight) AS budget")
     budget = F.coalesce(F.round("budget").cast("long"), F.lit(0))
     return leaves.join(nodes.select("path", "budget"), "path", "left").withColumn("budget", budget)
 
 
-def _shared_out(parents: DataFrame, children: DataFrame) -> DataFrame:
-    """Fill all children to one level of tokens per weight, or to their capacity if that is less.
+def _filled_in_windows(children: DataFrame, spare: DataFrame) -> DataFrame:
+    """Add the ``level`` of tokens per weight to which siblings are filled, if they have the room.
 
     Let the roomiest children alone leave the parent's spare capacity unused. That level is too low
     for any set but the true one, so the true level is the highest over all such sets.
     """
+    siblings = Window.partitionBy("parent")
+    roomiest = siblings.orderBy((F.col("capacity") / F.col("weight")).desc())
+    level = (F.sum("capacity").over(roomiest) - F.col("spare")) / F.sum("weight").over(roomiest)
+    tried = children.join(spare.hint("merge"), "parent").withColumn("level", level)
+    return tried.withColumn("level", F.max("level").over(siblings))
+
+
+def _filled_in_bands(children: DataFrame, spare: DataFrame) -> DataFrame:
+    """The same as ``_filled_in_windows`` for any number of siblings, stored."""
     tightness = -F.log(F.col("capacity") / F.col("weight"))
     roomiest = sums_before(
         children.withColumn("tightness", tightness),
@@ -141,22 +157,18 @@ def _shared_out(parents: DataFrame, children: DataFrame) -> DataFrame:
         F.floor(F.col("tightness") * 64),
         ["capacity", "weight"],
     )
-    spare = parents.select(
-        F.col("path").alias("parent"), (F.col("capacity") - F.col("budget")).alias("spare")
-    )
     level = F.expr("(capacity_before + capacity - spare) / (weight_before + weight)")
     levels = (
-        salted_join(roomiest, spare, "parent", spread_by="tightness")
+        salted_join(save(roomiest), spare, "parent", spread_by="tightness")
         .groupBy("parent")
         .agg(F.max(level).alias("level"))
     )
-    budget = F.least("capacity", F.col("level") * F.col("weight")).alias("budget")
-    return salted_join(children, levels, "parent", "path").select("path", "capacity", budget)
+    return save(salted_join(children, levels, "parent", spread_by="path"))
 
 
 def _last_draws(sizes: DataFrame, quotas: DataFrame, draw: Column) -> DataFrame:
     """Per leaf, the draw at which the prefix of its unfinished epoch ends."""
-    drawn = salted_join(sizes, quotas.where(F.col("rest") > 0), "path", spread_by="identity")
+    drawn = join_lookup(sizes, quotas.where(F.col("rest") > 0), ["path"])
     drawn = drawn.select(F.struct("path", "rest").alias("leaf"), draw.alias("draw"), "n_tokens")
     band = F.shiftright("draw", 64 - shuffle_partitions(sizes).bit_length())
     return (

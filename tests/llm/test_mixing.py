@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from netsieve.llm import queries
+from netsieve.llm import mixing, queries
 from netsieve.llm.mixing import Level, mix, token_budgets
 from netsieve.small_tables import small_frame
 from tests.llm.corpus import documents, odd_rows, runs_python
@@ -12,6 +12,11 @@ from tests.llm.corpus import documents, odd_rows, runs_python
 LEAVES = "path array<string>, n_tokens long"
 
 
+@pytest.fixture(params=[mixing.MAX_TASK_LEAVES, 0], ids=["small_tree", "large_tree"])
+def any_tree_size(request, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_TASK_LEAVES", request.param)
+
+
 def budgets(spark, sizes: dict[tuple, int], levels: list[Level], total: float, max_epochs: int):
     leaves = small_frame(spark, sizes.items(), LEAVES)
     found = token_budgets(leaves, levels, total / sum(sizes.values()), max_epochs).collect()
@@ -34,7 +39,7 @@ def handed_down(capacities: dict[tuple, int], weights: dict, budget: float, dept
     return result
 
 
-def test_a_shortage_goes_to_siblings_before_cousins(spark):
+def test_a_shortage_goes_to_siblings_before_cousins(spark, any_tree_size):
     sizes = {("a", "x"): 10, ("a", "y"): 900, ("b", "x"): 900, ("b", "y"): 900}
     sizes |= {("b", "off"): 900, (None, None): 20}
     levels = [Level("lang"), Level("source", {"b/x": 3, "off": 0})]
@@ -48,7 +53,7 @@ def test_a_shortage_goes_to_siblings_before_cousins(spark):
     }
 
 
-def test_budgets_of_a_random_tree_match_plain_recursion(spark):
+def test_budgets_of_a_random_tree_match_plain_recursion(spark, any_tree_size):
     rng = random.Random(0)
     weights = {name: rng.choice([0.5, 1, 1, 4]) for name in "abcdef"}
     sizes = {tuple(rng.choices("abcdef", k=3)): 10 ** rng.randint(1, 5) for _ in range(80)}
