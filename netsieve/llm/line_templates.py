@@ -10,10 +10,10 @@ Only built-in DataFrame functions are used.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netsieve.llm.frames import document_key, salted_join, unpacked, whole_row
+from netsieve.llm.frames import document_key, salted_join, shuffle_partitions, unpacked, whole_row
 from netsieve.llm.steps import Step, save
 
 WILDCARD = "<*>"
@@ -23,14 +23,22 @@ _TOKEN = r"\S+"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 _TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s\d]++(?!\S)"
 
+# Two texts hardly share a line of this many fixed tokens by chance, nor three texts one of one less.
+_TELLING_TOKENS = 4
+# A leaf is dealt into hands of about this many lines, so that a crowded one spreads over all tasks.
+_LINES_PER_HAND = 256
+
 
 @dataclass(frozen=True)
 class TemplateTree:
     """When lines count as one template, and when a template counts as boilerplate.
 
     The first ``leading_tokens`` choose the leaf, and of the remaining tokens a template must fix
-    the share ``similarity``. It recurs if ``min_documents`` different texts use it. Exact copies of
-    a document count once, because they show nothing about boilerplate.
+    the share ``similarity``. It recurs from two different texts if it fixes four tokens or more,
+    from three if it fixes three or its lines match only through a wildcard, and from
+    ``min_documents`` however short it is. Masked numbers count as fixed only where a line recurs
+    with the very same numbers. Exact copies of a document count once, because they show nothing
+    about boilerplate.
     """
 
     leading_tokens: int = 2
@@ -44,14 +52,14 @@ class TemplateTree:
     def drop_recurring(self, docs: DataFrame, keep_first: bool = False) -> DataFrame:
         """Remove recurring lines from ``text``, and add ``n_lines`` and ``n_dropped``.
 
-        With ``keep_first``, the first document (by id, null last) to use a template keeps it, so a
-        text with many near copies survives once. Lines end at line feeds. Blank lines stay, as do
+        The first document (by id, null last) to use a template keeps it if fewer than
+        ``min_documents`` texts use it, so a text with near copies survives once. With
+        ``keep_first`` it does so at any count. Lines end at line feeds. Blank lines stay, as do
         lines that recur only within one text. A null text stays null with no lines. Every row is
         returned, also if its text is now empty, and repeated rows are treated alike.
         """
-        uses = self.recurring_lines(docs)
-        if keep_first:
-            uses = uses.where(F.col("key") != F.col("first"))
+        stays_once = F.lit(keep_first) | (F.col("n_documents") < self.min_documents)
+        uses = self.recurring_lines(docs).where(~stays_once | (F.col("key") != F.col("first")))
         dropped = uses.groupBy("key").agg(F.collect_set("line_number").alias("dropped"))
         rows = docs.select(document_key().alias("key"), whole_row(docs))
         rows = rows.join(dropped, "key", "left").withColumn("lines", F.split("row.text", "\n"))
@@ -82,65 +90,134 @@ class TemplateTree:
             .agg(
                 F.count_distinct("key.text_hash").alias("n_documents"), F.min("key").alias("first")
             )
-            .where(F.col("n_documents") >= self.min_documents)
+            .where(F.col("n_documents") > 1)
+        )
+        texts = templates.groupBy(F.md5("template").alias("template_id"), "template").agg(
+            F.min("needed").alias("needed")
+        )
+        described = (
+            recurring.join(texts, "template_id")
+            .where(F.col("n_documents") >= F.col("needed"))
+            .drop("needed")
         )
-        texts = templates.select(F.md5("template").alias("template_id"), "template").distinct()
-        described = recurring.join(texts, "template_id", "left")
         return salted_join(matched, described, "template_id", spread_by="key").drop("template_id")
 
+    def _texts_needed(self, n_fixed: Column) -> Column:
+        """From how many texts a template recurs. For a line's length, the least of any template."""
+        return (
+            F.when(n_fixed >= _TELLING_TOKENS, 2)
+            .when(n_fixed == _TELLING_TOKENS - 1, min(3, self.min_documents))
+            .otherwise(self.min_documents)
+        )
+
     def _leaf(self, line: Column) -> Column:
         head = F.regexp_extract(line, rf"\A(?:\s*+\S++){{1,{self.leading_tokens}}}", 0)
         leading = _tokens(F.regexp_replace(head, _TOKEN_WITH_DIGIT, NUMBER))
         return F.xxhash64(F.regexp_count(line, F.lit(_TOKEN)), leading).alias("leaf")
 
     def _uses_in_busy_leaves(self, docs: DataFrame) -> Step:
-        """The uses of each ``line``, a leaf and a hash, whose leaf could hold a recurring one."""
+        """The uses of each ``line`` whose leaf could hold a recurring one.
+
+        A line is given as its leaf, its hash and the number of hands that the leaf is dealt into.
+        """
         line, numbered_lines = F.col("line"), F.posexplode(F.split("text", "\n"))
+        n_tokens = F.regexp_count(line, F.lit(_TOKEN)).alias("n_tokens")
+        line_hash = F.xxhash64(line).alias("hash")
         uses = Step(
             docs.select(document_key().alias("key"), numbered_lines.alias("line_number", "line"))
             .where(line.rlike(r"\S"))
-            .select("key", "line_number", self._leaf(line), F.xxhash64(line).alias("hash"))
+            .select("key", "line_number", self._leaf(line), line_hash, n_tokens)
         )
-        busy = uses.rows.groupBy("leaf").count().where(F.col("count") >= self.min_documents)
+        n_hands = F.least(F.ceil(F.count("*") / _LINES_PER_HAND), F.lit(shuffle_partitions(docs)))
+        is_shared = F.min("key.text_hash") != F.max("key.text_hash")
+        is_busy = is_shared & (F.count("*") >= self._texts_needed(F.max("n_tokens")))
+        leaves = uses.rows.groupBy("leaf").agg(n_hands.alias("n_hands"), is_busy.alias("is_busy"))
+        busy = leaves.where("is_busy").drop("is_busy")
         kept = Step(
-            salted_join(uses.rows, busy.select("leaf"), "leaf", spread_by="key").select(
-                "key", "line_number", F.struct("leaf", "hash").alias("line")
+            salted_join(uses.rows, busy, "leaf", spread_by="key").select(
+                "key", "line_number", F.struct("leaf", "hash", "n_hands").alias("line")
             )
         )
         uses.discard()
         return kept
 
     def _templates(self, lines: DataFrame) -> DataFrame:
-        """The ``template`` of each line that shares enough tokens with enough of its leaf."""
-        # A line of numbers alone is not masked, or it would match every other such line.
-        masked = F.when(
-            F.col("text").rlike(_TOKEN_WITHOUT_DIGIT),
-            F.regexp_replace("text", _TOKEN_WITH_DIGIT, NUMBER),
-        ).otherwise(F.col("text"))
-        fields = (
-            lines.select("line", "n_texts", _tokens(masked).alias("tokens"))
-            .select("*", F.size("tokens").alias("n_tokens"))
-            .select("line", "n_texts", "n_tokens", F.posexplode("tokens").alias("place", "token"))
-            .withColumn("field", F.xxhash64("line.leaf", "place", "token"))
-        )
-        common = fields.groupBy("field").agg(F.sum("n_texts").alias("support"))
-        common = common.where(F.col("support") >= self.min_documents)
+        """The ``template`` of each line that shares enough tokens with enough of its leaf.
 
-        n_leading = F.least("n_tokens", F.lit(self.leading_tokens))
-        n_fixed = n_leading + F.ceil((F.col("n_tokens") - n_leading) * self.similarity - 1e-9)
+        With it come the texts ``needed`` for that template to recur.
+        """
+        n_tokens = F.col("n_tokens")
+        least_needed = self._texts_needed(n_tokens)
+        n_leading = F.least(n_tokens, F.lit(self.leading_tokens))
+        n_fixed = n_leading + F.ceil((n_tokens - n_leading) * self.similarity - 1e-9)
         # The best supported tokens that make up the needed share tell how many peers a line has.
         n_peers = F.get(F.sort_array("votes.support", asc=False), (n_fixed - 1).cast("int"))
-        fixed = F.filter("votes", lambda vote: 2 * vote["support"] > F.col("n_peers"))
+        # A few peers must all agree, or a value that some of them share would split their template.
+        quorum = F.greatest(
+            F.floor(F.col("n_peers") / 2) + 1, F.least("n_peers", F.lit(self.min_documents))
+        )
+        n_words = F.size(F.array_remove("fixed.token", NUMBER))
+        # Two lines that differ in a word are a text and its edit. It takes a third to show a field.
+        n_telling = (
+            F.when(F.col("n_texts") >= least_needed, n_tokens)
+            .when(F.size("fixed") == n_tokens, n_words)
+            .otherwise(F.least(n_words, F.lit(_TELLING_TOKENS - 1)))
+        )
         return (
-            salted_join(fields.drop("n_texts"), common, "field", spread_by="line")
-            .groupBy("line", "n_tokens")
+            _supported_tokens(lines)
+            .where(F.col("support") >= least_needed)
+            .groupBy("hand", "line", "n_texts", "n_tokens")
             .agg(F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("votes"))
             .select("*", F.explode(F.array_compact(F.array(n_peers))).alias("n_peers"))
-            .withColumn("fixed", fixed)
-            .select("line", _with_wildcards(F.col("fixed"), F.col("n_tokens")).alias("template"))
+            .withColumn("fixed", F.filter("votes", lambda vote: vote["support"] >= quorum))
+            .select(
+                "line",
+                _with_wildcards(F.col("fixed"), n_tokens).alias("template"),
+                self._texts_needed(n_telling).alias("needed"),
+            )
         )
 
 
+def _supported_tokens(lines: DataFrame) -> DataFrame:
+    """Each ``token`` of each line, with the ``support`` that it has at its ``place`` in the leaf.
+
+    Lines move whole to the task of their ``hand``, where their tokens are counted. What the leaf's
+    other hands count comes along in rows of one token and no line.
+    """
+    # A line of numbers alone is not masked, or it would match every other such line.
+    masked = F.when(
+        F.col("text").rlike(_TOKEN_WITHOUT_DIGIT),
+        F.regexp_replace("text", _TOKEN_WITH_DIGIT, NUMBER),
+    ).otherwise(F.col("text"))
+    hand = F.xxhash64("line.leaf", F.pmod("line.hash", "line.n_hands"))
+    dealt = lines.withColumns(
+        {"text": masked, "leaf": F.col("line.leaf"), "hand": hand, "start": F.lit(0)}
+    )
+    in_leaf = F.sum("n_texts").over(Window.partitionBy("leaf", "start", "text"))
+    from_other_hands = (
+        dealt.where(F.col("line.n_hands") > 1)
+        .select(
+            "leaf", "hand", "n_texts", F.posexplode(_tokens(F.col("text"))).alias("start", "text")
+        )
+        .groupBy("leaf", "hand", "start", "text")
+        .agg(F.sum("n_texts").alias("n_texts"))
+        .withColumn("n_texts", in_leaf - F.col("n_texts"))
+        .where(F.col("n_texts") > 0)
+    )
+    return (
+        dealt.unionByName(from_other_hands, allowMissingColumns=True)
+        .repartition("hand")
+        .withColumn("tokens", _tokens(F.col("text")))
+        .withColumn("n_tokens", F.size("tokens"))
+        .select("*", F.posexplode_outer("tokens").alias("place", "token"))
+        .withColumn("place", F.col("start") + F.col("place"))
+        .withColumn("field", F.xxhash64("leaf", "place", "token"))
+        .withColumn("support", F.sum("n_texts").over(Window.partitionBy("field", "hand")))
+        .where(F.isnotnull("line"))
+        .select("hand", "line", "n_texts", "n_tokens", "place", "token", "support")
+    )
+
+
 def _distinct_lines(docs: DataFrame, uses: DataFrame) -> DataFrame:
     """Each used ``line`` once, with the ``n_texts`` that use it and its own ``text``."""
     wanted = (
