@@ -2,17 +2,19 @@
 
 A text is read as its lower-cased letters, with one boundary symbol after each run of letters.
 Spark counts and smooths the n-grams of all texts. A model is then a few sorted arrays of hashes.
+Models too large to broadcast stay in a table, which is joined to the n-grams of the texts.
 """
 
 import sys
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsieve.llm.batches import (
@@ -23,7 +25,8 @@ from netsieve.llm.batches import (
     text_blocks,
     text_bytes,
 )
-from netsieve.llm.steps import Step
+from netsieve.llm.frames import salted_join
+from netsieve.llm.steps import Step, save
 from netsieve.session import ship_package
 
 BLOCK_BYTES = 2**20
@@ -59,6 +62,69 @@ class Order(NamedTuple):
 CharacterModel = list[Order]
 
 
+@dataclass(frozen=True)
+class ModelTable:
+    """The models of ``langs`` as a stored table. Like a dict of models, it iterates over those."""
+
+    langs: list[str]
+    order: int
+    entries: DataFrame
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.langs)
+
+    def with_cross_entropies(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Add ``bits`` and ``n_symbols`` as in ``cross_entropies``. ``rows`` is read twice."""
+        keyed = rows.withColumn("digest", F.unhex(F.md5(text)))
+        texts = keyed.select("digest", text.alias("text")).dropDuplicates(["digest"])
+        gram = F.struct(*_symbol_columns(self.order)).alias("gram")
+        counts = Step(count_ngrams(texts, ["digest"], self.order).select("digest", gram, "n"))
+        surprises = Step(self._surprises(counts.rows.select("gram.*").distinct()))
+        totals = [F.sum(F.col("n") * F.col("surprises")[it]) for it in range(len(self.langs))]
+        bits = F.array(*(total / F.sum("n") for total in totals))
+        measured = save(
+            salted_join(counts.rows, surprises.rows, "gram", spread_by="digest")
+            .groupBy("digest")
+            .agg(bits.alias("bits"), F.sum("n").alias("n_symbols"))
+        )
+        counts.discard()
+        surprises.discard()
+        return (
+            keyed.join(measured, "digest", "left")
+            .withColumn("bits", F.coalesce("bits", F.lit([0.0] * len(self.langs))))
+            .withColumn("n_symbols", F.coalesce("n_symbols", F.lit(0)))
+            .drop("digest")
+        )
+
+    def _surprises(self, grams: DataFrame) -> DataFrame:
+        """Each ``gram`` with its ``surprises``: the bits that it costs in each of ``langs``."""
+        symbols, known = _symbol_columns(self.order), None
+        # Size by size, so that no key of a join has more rows than the alphabet has symbols.
+        for size in range(1, self.order + 1):
+            end, context = ["lang", *symbols[:size]], ["lang", *symbols[1:size]]
+            entries = self.entries.where(F.col("size") == size).select(*end, "discounted")
+            contexts = entries.groupBy(context).agg((1 - F.sum("discounted")).alias("left_over"))
+            ends = grams[symbols[:size]].distinct().withColumn("lang", F.explode(F.lit(self.langs)))
+            if known is None:
+                shorter = ends.withColumn("probability", F.lit(1 / _ALPHABET_SIZE))
+            else:
+                shorter = ends.join(known, end[:-1])
+            inherited = F.col("probability") * F.coalesce("left_over", F.lit(1.0))
+            probability = inherited + F.coalesce("discounted", F.lit(0.0))
+            known = (
+                shorter.join(contexts, context, "left")
+                .join(entries, end, "left")
+                .select(*end, probability.alias("probability"))
+            )
+        costs = F.collect_list(F.struct("lang", (-F.log2("probability")).alias("bits")))
+        return known.groupBy(F.struct(*symbols).alias("gram")).agg(
+            F.sort_array(costs)["bits"].alias("surprises")
+        )
+
+
+Models = dict[str, CharacterModel] | ModelTable
+
+
 def count_ngrams(texts: DataFrame, keys: Sequence[str], order: int) -> DataFrame:
     """Per value of ``keys``: how often (``n``) symbol c0 follows c1, which follows c2 and so on."""
     ship_package(texts.sparkSession)
@@ -69,12 +135,11 @@ def count_ngrams(texts: DataFrame, keys: Sequence[str], order: int) -> DataFrame
     return counts.groupBy(*keys, *symbols).agg(F.sum("n").alias("n"))
 
 
-def estimate(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, CharacterModel]:
+def estimate(counts: DataFrame, order: int, max_ngrams: int) -> Models:
     """One model for each ``lang`` of the counts.
 
-    All counts shape the probabilities, but only the ``max_ngrams`` entries that matter most to
-    their language are fetched, which bounds the models at 32 bytes each. The mass of any others
-    goes to the shorter contexts, so every distribution still sums to one.
+    Every n-gram is kept. Models of up to ``max_ngrams`` entries in all are fetched, at 32 bytes an
+    entry. Larger ones stay in a table, which gives the same probabilities.
     """
     symbols = _symbol_columns(order)
     counts = counts.groupBy("lang", *symbols).agg(F.sum("n").alias("n"))
@@ -86,14 +151,10 @@ def estimate(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, Charac
         levels.append(counts.withColumns({"size": F.lit(size), "discounted": share}))
         counts = counts.groupBy("lang", *symbols[: size - 1]).agg(F.count("*").alias("n"))
     entries = Step(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels))
-    totals = entries.rows.groupBy("lang", "size").agg(F.sum("n").alias("total"))
-    kept = (
-        entries.rows.join(totals, ["lang", "size"])
-        .orderBy((F.col("n") / F.col("total")).desc(), "lang", *symbols)
-        .limit(max_ngrams)
-        .select("lang", "size", "discounted", *symbols)
-        .toArrow()
-    )
+    if entries.rows.count() > max_ngrams:
+        langs = sorted(lang for (lang,) in entries.rows.select("lang").distinct().collect())
+        return ModelTable(langs, order, entries.rows)
+    kept = entries.rows.select("lang", "size", "discounted", *symbols).toArrow()
     entries.discard()
     models = {}
     for lang in sorted(kept["lang"].unique().to_pylist()):

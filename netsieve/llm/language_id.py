@@ -10,13 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsieve.llm import kneser_ney
 from netsieve.llm.batches import text_slices
 from netsieve.llm.frames import unpacked, valid_text, whole_row
-from netsieve.llm.kneser_ney import BLOCK_BYTES, CharacterModel
+from netsieve.llm.kneser_ney import BLOCK_BYTES, Models, ModelTable
 from netsieve.llm.steps import Step
 from netsieve.session import ship_package
 
@@ -32,13 +32,14 @@ _MIN_GAP_BITS = 0.5
 _SCORE_STEEPNESS = 10.0
 # A held-back text with fewer characters than this counts in proportion.
 _FULL_WEIGHT_CHARS = 500
+_VERDICT = "lang_pred string, cross_entropy double, score double, rejected boolean"
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A model per language, with the bits a symbol that its own and foreign texts cost."""
 
-    models: dict[str, CharacterModel]
+    models: Models
     own_bits: np.ndarray
     foreign_bits: np.ndarray
 
@@ -48,9 +49,10 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Learn from the whole ``text`` of every document whose ``lang`` is not null.
 
-        ``max_ngrams`` bounds what is broadcast. Texts without a letter teach nothing, and repeated
-        rows count as often as they occur. A language with little held-back text is calibrated much
-        like the others; if none has any, nothing with a letter is rejected.
+        ``max_ngrams`` bounds what is broadcast, not what is learned: larger models are applied by
+        joins, which is slower. Texts without a letter teach nothing, and repeated rows count as
+        often as they occur. A language with little held-back text is calibrated much like the
+        others; if none has any, nothing with a letter is rejected.
         """
         if order < 1:
             raise ValueError("the order must be positive")
@@ -74,35 +76,63 @@ class LanguageIdentifier:
         letter, and any text if no language was learned, is 'und' with score 0 and is rejected.
         """
         ship_package(docs.sparkSession)
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        added = "lang_pred string, cross_entropy double, score double, rejected boolean"
+        rows = docs.select(whole_row(docs), valid_text().alias("text"))
+        if isinstance(self.models, ModelTable):
+            rows = self.models.with_cross_entropies(rows, F.col("text"))
+            verdict = self._verdict_on_bits()
+        else:
+            verdict = self._verdict_on_text(docs.sparkSession)
+        # Behind a generator, the verdict is not computed a second time for a filter on it.
+        judged = rows.select("row", F.inline(F.array(verdict)))
+        return unpacked(judged, *judged.columns[1:])
+
+    def _verdict_on_text(self, spark: SparkSession) -> Column:
+        shared = spark.sparkContext.broadcast(self)
 
-        @F.arrow_udf(added)
+        @F.arrow_udf(_VERDICT)
         def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in text_slices(batches, BLOCK_BYTES):
                 yield shared.value._judge(texts)
 
-        # Behind a generator, the verdict is not computed a second time for a filter on it.
-        judged = docs.select(whole_row(docs), F.inline(F.array(verdicts(valid_text()))))
-        return unpacked(judged, *judged.columns[1:])
+        return verdicts("text")
+
+    def _verdict_on_bits(self) -> Column:
+        langs, own_bits, foreign_bits = list(self.models), self.own_bits, self.foreign_bits
+
+        @F.arrow_udf(_VERDICT)
+        def verdicts(bits: pa.Array, n_symbols: pa.Array) -> pa.Array:
+            table = bits.flatten().to_numpy().reshape(-1, len(langs))
+            return _decide(langs, own_bits, foreign_bits, table, n_symbols.to_numpy())
+
+        return verdicts("bits", "n_symbols")
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         if not self.models:
             return _verdicts([UNDETERMINED] * len(texts), *np.zeros((2, len(texts))), True)
         bits, n_symbols = kneser_ney.cross_entropies(list(self.models.values()), texts)
-        best, least = bits.argmin(axis=1), bits.min(axis=1)
-        among_learned = 1 / np.exp2((least[:, None] - bits) * n_symbols[:, None]).sum(axis=1)
-        gap = (self.foreign_bits - self.own_bits)[best]
-        excess = (least - self.own_bits[best]) * n_symbols / (n_symbols + _BENEFIT_OF_DOUBT)
-        foreignness = excess / np.where(gap >= _MIN_GAP_BITS, gap, np.inf)
-        is_learned = (1 + np.tanh(_SCORE_STEEPNESS * (0.5 - foreignness) / 2)) / 2
-        has_letter = n_symbols > 0
-        return _verdicts(
-            np.where(has_letter, np.array(list(self.models), object)[best], UNDETERMINED),
-            least,
-            among_learned * is_learned * has_letter,
-            (foreignness > 0.5) | ~has_letter,
-        )
+        return _decide(list(self.models), self.own_bits, self.foreign_bits, bits, n_symbols)
+
+
+def _decide(
+    langs: list[str],
+    own_bits: np.ndarray,
+    foreign_bits: np.ndarray,
+    bits: np.ndarray,
+    n_symbols: np.ndarray,
+) -> pa.StructArray:
+    best, least = bits.argmin(axis=1), bits.min(axis=1)
+    among_learned = 1 / np.exp2((least[:, None] - bits) * n_symbols[:, None]).sum(axis=1)
+    gap = (foreign_bits - own_bits)[best]
+    excess = (least - own_bits[best]) * n_symbols / (n_symbols + _BENEFIT_OF_DOUBT)
+    foreignness = excess / np.where(gap >= _MIN_GAP_BITS, gap, np.inf)
+    is_learned = (1 + np.tanh(_SCORE_STEEPNESS * (0.5 - foreignness) / 2)) / 2
+    has_letter = n_symbols > 0
+    return _verdicts(
+        np.where(has_letter, np.array(langs, object)[best], UNDETERMINED),
+        least,
+        among_learned * is_learned * has_letter,
+        (foreignness > 0.5) | ~has_letter,
+    )
 
 
 def _verdicts(
@@ -114,14 +144,11 @@ def _verdicts(
     )
 
 
-def _calibrate(
-    langs: list[str], models: dict[str, CharacterModel], unseen: DataFrame
-) -> np.ndarray:
-    """The mean bits a symbol of each language's unseen texts, read forwards and backwards.
-
-    The mean of all languages counts as one more text of each.
-    """
-    shared = unseen.sparkSession.sparkContext.broadcast(list(models.values()))
+def _with_bits(texts: DataFrame, models: Models) -> DataFrame:
+    """Add the ``bits`` a symbol that each ``text`` costs under each model."""
+    if isinstance(models, ModelTable):
+        return models.with_cross_entropies(texts, F.col("text"))
+    shared = texts.sparkSession.sparkContext.broadcast(list(models.values()))
 
     @F.arrow_udf("array<double>")
     def entropies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -129,17 +156,25 @@ def _calibrate(
             bits, _ = kneser_ney.cross_entropies(shared.value, texts)
             yield pa.array(bits.tolist(), pa.list_(pa.float64()))
 
+    return texts.withColumn("bits", entropies("text"))
+
+
+def _calibrate(langs: list[str], models: Models, unseen: DataFrame) -> np.ndarray:
+    """The mean bits a symbol of each language's unseen texts, read forwards and backwards.
+
+    The mean of all languages counts as one more text of each.
+    """
     if not models:
         return np.zeros((2, len(langs)))
     weight = F.least(F.length("text") / _FULL_WEIGHT_CHARS, F.lit(1.0))
     own_model = F.array_position(F.lit(list(models)), F.col("lang")).cast("int")
     # Both directions go through one function call, which needs only one worker process a task.
     both_ways = F.posexplode(F.array("text", F.reverse("text"))).alias("direction", "text")
+    usable = unseen.where(F.col("lang").isin(list(models)) & F.col("text").rlike(r"\p{L}"))
     measured = (
-        unseen.where(F.col("lang").isin(list(models)) & F.col("text").rlike(r"\p{L}"))
-        .select("lang", both_ways)
+        _with_bits(usable.select("lang", both_ways), models)
         .groupBy("lang", "direction")
-        .agg(F.sum(weight * F.element_at(entropies("text"), own_model)), F.sum(weight))
+        .agg(F.sum(weight * F.element_at("bits", own_model)), F.sum(weight))
     )
     totals = np.zeros((3, len(langs)))
     for lang, direction, *sums in measured.collect():

@@ -51,8 +51,24 @@ def test_cross_entropy_equals_the_textbook_recursion(spark):
             costs = [-math.log2(textbook_probability(gram, seen)) for gram in ngrams(text, 3)]
             assert value == pytest.approx(np.mean(costs or 0))
 
-    pruned = kneser_ney.estimate(counts, 3, max_ngrams=50)
-    assert sum(len(order.discounted.hashes) for it in pruned.values() for order in it) == 50
+    stored = kneser_ney.estimate(counts, 3, max_ngrams=50)
+    assert isinstance(stored, kneser_ney.ModelTable)
+    n_entries = sum(len(order.discounted.hashes) for it in models.values() for order in it)
+    assert stored.entries.count() == n_entries > 50
+
+
+def test_models_too_large_to_broadcast_give_the_same_verdicts(spark, identifier):
+    training = documents(spark, language_rows(0, 300) + odd_rows())
+    joined = LanguageIdentifier.fit(training, max_ngrams=50)
+    assert joined.own_bits == pytest.approx(identifier.own_bits)
+    assert joined.foreign_bits == pytest.approx(identifier.foreign_bits)
+
+    docs = documents(spark, [*language_rows(2, 9), (99, "the quick brown fox " * 9), *odd_rows()])
+    found, expected = (
+        it.identify(docs).orderBy("doc_id", "text").collect() for it in (joined, identifier)
+    )
+    for row, other in zip(found, expected, strict=True):
+        assert row.asDict() == pytest.approx(other.asDict())
 
 
 def test_unseen_texts_are_recognised_and_kept(spark, identifier):
