@@ -11,11 +11,13 @@ from netsieve.llm.language_id import LanguageIdentifier
 from netsieve.llm.line_templates import TemplateTree
 from netsieve.llm.quality import QualityClassifier
 from netsieve.llm.steps import save
+from netsieve.llm.sum_of_squares import pack_whole_pieces
 from netsieve.sources.filesystem import glob_escaped
 from netsieve.sources.tables import across_cores
 
 N_SHARDS = 40
 SEQUENCE_LENGTH = 1024
+LONG_SEQUENCE_LENGTH = 2048
 MIN_QUALITY_SCORE = 0.3
 
 # The training mix. Sources that no domain lists are web text.
@@ -146,6 +148,21 @@ def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def sum_of_squares_packing(
+    spark: SparkSession, folder: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Where each document lies in the long sequences. Only those that exceed one are cut."""
+    pieces = tokens.token_pieces(
+        across_cores(read_corpus_table(spark, folder)),
+        tokenizer_file or default_tokenizer_file(),
+        LONG_SEQUENCE_LENGTH,
+        remainder_first=True,
+    )
+    piece = F.ceil(F.col("start") / LONG_SEQUENCE_LENGTH).cast("int").alias("piece")
+    digests = pieces.select("doc_id", piece, "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_whole_pieces(digests, LONG_SEQUENCE_LENGTH)
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether the checksum of ``doc_id`` falls into this fold. A null id is in none."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))

@@ -38,9 +38,15 @@ _ENDS_LETTERS = (np.arange(256) < 0x80) & ~_IS_ASCII_LETTER
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str,
+    max_length: int,
+    end_id: int = 0,
+    remainder_first: bool = False,
 ) -> DataFrame:
-    """Tokenise each text, append ``end_id``, and cut after every ``max_length`` ids.
+    """Tokenise each text, append ``end_id``, and cut it into pieces of ``max_length`` ids.
+
+    What is left over is a document's last piece, or with ``remainder_first`` its first.
 
     A piece has its ``doc_id``, its ``start`` among the document's ``doc_tokens`` ids, its
     ``length`` and its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the
@@ -58,6 +64,7 @@ def token_pieces(
         definition=spark.sparkContext.broadcast(definition),
         max_length=max_length,
         end_id=end_id,
+        remainder_first=remainder_first,
     )
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     return texts.mapInArrow(cut, _PIECES)
@@ -65,7 +72,11 @@ def token_pieces(
 
 @releasing_memory
 def _cut(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, max_length: int, end_id: int
+    batches: Iterator[pa.RecordBatch],
+    definition: Broadcast,
+    max_length: int,
+    end_id: int,
+    remainder_first: bool,
 ) -> Iterator[pa.RecordBatch]:
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -79,8 +90,11 @@ def _cut(
         doc_tokens = np.diff(offsets) + 1
         n_pieces = -(-doc_tokens // max_length)
         doc = owners(offsets_of(n_pieces))
-        start = ranges(np.zeros_like(n_pieces), n_pieces) * max_length
-        length = np.minimum(doc_tokens[doc] - start, max_length)
+        cut = ranges(np.zeros_like(n_pieces), n_pieces) * max_length
+        if remainder_first:
+            cut -= -doc_tokens[doc] % max_length
+        start = np.maximum(cut, 0)
+        length = np.minimum(cut + max_length, doc_tokens[doc]) - start
         ended = np.insert(ids.astype("<u4", copy=False), offsets[1:], end_id)
         yield pa.record_batch(
             {
