@@ -1,8 +1,8 @@
 """YAML to JSON text, the one step of ingestion that Spark has no function for.
 
 PyYAML reads the syntax. It follows YAML 1.1, where ``yes`` is a boolean and ``010`` is eight, so
-its events are typed here by the YAML 1.2 core schema instead. Where it stops at a form that only
-1.2 allows, that spot is respelled and the text is read again.
+its events are typed here by the YAML 1.2 core schema instead. Forms that only 1.2 allows are
+respelled for it, and no text is read more than twice.
 """
 
 import hashlib
@@ -11,7 +11,8 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from decimal import Decimal
-from functools import lru_cache
+from enum import Enum, auto
+from functools import lru_cache, partial
 from itertools import accumulate
 from json.encoder import encode_basestring
 
@@ -20,13 +21,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from netsieve.functions import yaml_spelling
+from netsieve.functions.yaml_spelling import LINE_BREAK, yaml
 from netsieve.session import ship_package
 
-try:
-    import yaml
-except ImportError:
-    yaml = None
-
 # Aliases can blow a few lines up to gigabytes. A text that gains more characters by them than this
 # session setting allows is unreadable.
 ALIAS_LIMIT_SETTING = "spark.netsieve.maxAliasChars"
@@ -40,6 +38,9 @@ _DECODED = pa.struct(
         ("repeated_key_lines", pa.list_(pa.int64())),
     ]
 )
+_MEMBER = pa.struct(
+    [*((name, pa.string()) for name in ("name", "json", "identity")), ("has_string_key", pa.bool_())]
+)
 
 # Unquoted scalars that the core schema does not read as strings. JSON has no words for
 # infinity and not-a-number, so those become floats beyond the range of a double.
@@ -56,18 +57,9 @@ _NUMBER = re.compile(
     r"|[-+]?(?:\.[0-9]+|[0-9]+(?:\.[0-9]*)?)(?:[eE][-+]?[0-9]+)?"
 )
 
-# PyYAML also breaks lines at the first three characters, and takes the last two for indicators
-# where they start a word. Noncharacters stand in for them while it reads.
-_STAND_INS = {0x85: 0xFDD0, 0x2028: 0xFDD1, 0x2029: 0xFDD2, ord(":"): 0xFDD3, ord("?"): 0xFDD4}
-_HIDE_BREAKS = {code: stand_in for code, stand_in in _STAND_INS.items() if code > 0x7F}
-_RESTORE = {stand_in: code for code, stand_in in _STAND_INS.items()}
-
 _FLOAT_TAG = "tag:yaml.org,2002:float"
 _TYPED_TAGS = {f"tag:yaml.org,2002:{name}" for name in ("null", "bool", "int", "float")}
 
-_LINE_BREAK = re.compile(r"\r\n?|\n")
-_ANCHOR_NAME = re.compile(r"[^\s,\[\]{}]+")
-
 
 def _typed_json(text: str, is_float: bool = False) -> str:
     if text in _WORDS:
@@ -89,19 +81,29 @@ def _scalar_json(text: str, tag: str | None, style: str | None) -> str:
     return encode_basestring(text)
 
 
+class _Form(Enum):
+    """How a mapping is spelled: as JSON, or as a digest in which its keys keep their types."""
+
+    AS_WRITTEN = auto()
+    SORTED = auto()
+    DIGEST = auto()
+
+
+class _Mapping(str):
+    """A spelled mapping, with its ``entries`` under their keys as JSON, and those keys' names."""
+
+    entries: dict[str, str]
+    names: list[str]
+
+
 @dataclass
 class _Reading:
-    """The documents of a text as JSON, with what is wrong with them. Depth is not limited.
-
-    With ``as_digests`` a mapping is spelled as a digest of its sorted entries, whose keys keep
-    their types. ``top`` holds the entries of the last document's mapping.
-    """
+    """The documents of a text as JSON, with what is wrong with them. Depth is not limited."""
 
     max_alias_chars: int
-    as_digests: bool
+    form: _Form
     has_stand_ins: bool
     documents: list[str] = field(default_factory=list)
-    top: dict[str, str] = field(default_factory=dict)
     repeated_key_lines: list[int] = field(default_factory=list)
     alias_chars: int = 0
     is_expandable: bool = True
@@ -110,11 +112,11 @@ class _Reading:
         anchors: dict[str, str | None] = {}
         # The nodes of the open container so far and their first events, and the same further out.
         nodes, starts, outer = self.documents, [], []
-        for event in iter(getattr(yaml, "CBaseLoader", yaml.BaseLoader)(text).get_event, None):
+        for event in iter(yaml_spelling.loader(text).get_event, None):
             kind = type(event)
             if kind is yaml.ScalarEvent:
                 if self.has_stand_ins:
-                    event.value = event.value.translate(_RESTORE)
+                    event.value = yaml_spelling.restored(event.value)
                 node = _scalar_json(event.value, event.tag, event.style)
             elif kind is yaml.MappingStartEvent or kind is yaml.SequenceStartEvent:
                 anchors[event.anchor] = None
@@ -147,18 +149,31 @@ class _Reading:
 
     def _mapping(self, nodes: list[str], starts: list) -> str:
         keys, values = nodes[::2], nodes[1::2]
-        self.top = dict(zip(keys, values, strict=True))
-        if len(self.top) < len(keys):
+        taken = set(keys)
+        if len(taken) < len(keys):
             firsts = dict(zip(keys[::-1], starts[-2::-2], strict=True))
             repeats = set(starts[::2]) - set(firsts.values())
             self.repeated_key_lines += [start.start_mark.line for start in repeats]
-        if self.as_digests:
-            return f"{{{_digest(json.dumps(sorted(self.top.items())))}}}"
-        taken = set(keys)
+        names = keys.copy()
         for place, key in enumerate(keys):
-            if key[0] != '"':
-                keys[place] = _unused_name(getattr(starts[2 * place], "value", key), taken)
-        return "{" + ",".join(map(":".join, zip(keys, values, strict=True))) + "}"
+            if key[0] != '"' and not self.repeated_key_lines:
+                names[place] = _unused_name(getattr(starts[2 * place], "value", key), taken)
+        pairs = zip(names, values, strict=True)
+        if self.form is _Form.AS_WRITTEN:
+            return "{" + ",".join(map(":".join, pairs)) + "}"
+
+        entries = dict(zip(keys, values, strict=True))
+        if self.form is _Form.DIGEST:
+            content = _digest(json.dumps(sorted(entries.items())))
+        else:
+            content = ",".join(map(":".join, sorted(pairs, key=lambda it: _unquoted(it[0]))))
+        mapping = _Mapping(f"{{{content}}}")
+        mapping.entries, mapping.names = entries, names
+        return mapping
+
+
+def _unquoted(name: str) -> str:
+    return json.loads(name) if name[0] == '"' else name
 
 
 def _digest(text: str) -> str:
@@ -173,52 +188,28 @@ def _unused_name(written: str, taken: set[str]) -> str:
     return name
 
 
-def _respelled(text: str, error) -> str | None:
-    """The text with the YAML 1.2 form that caused ``error`` in an older spelling, if it is one."""
-    starts = [int(text.startswith("\N{BOM}")), *(end.end() for end in _LINE_BREAK.finditer(text))]
-
-    def place(mark) -> int:
-        return starts[mark.line] + mark.column if mark.line < len(starts) else len(text)
-
-    at = place(error.problem_mark)
-    before, after = text[at - error.problem_mark.column : at], text[at:]
-    if error.context in ("while scanning an anchor", "while scanning an alias"):
-        name = _ANCHOR_NAME.match(text, place(error.context_mark) + 1)
-        if name and name.end() > at:
-            return f"{text[: name.start()]}--{name[0].encode().hex()}{text[name.end() :]}"
-    elif blank := re.match(r"\t[ \t]*+", after):
-        # A tab may separate, but it may not indent a line or a nested entry.
-        is_last = re.match(r"[#\r\n]|\Z", after[blank.end() :])
-        opens_entry = re.match(r"[-?]\s|[^\[{\r\n][^\r\n#]*?:\s", f"{after[blank.end() :]}\n")
-        if is_last or (before.strip() and not opens_entry):
-            return f"{text[:at]} {after[blank.end() :]}"
-    elif re.match(r":[,\]}]", after):
-        return f"{text[:at]}: {after[1:]}"
-    elif re.match(r"[:?][^\s,\[\]{}]", after):
-        return text[:at] + after[0].translate(_STAND_INS) + after[1:]
-    return None
-
-
 def _line_numbers(text: str, indexes: list[int]) -> list[int]:
     """PyYAML's line indexes as numbers from 1, in which a lone carriage return ends no line."""
     if not indexes:
         return []
-    numbers = list(accumulate((end != "\r" for end in _LINE_BREAK.findall(text)), initial=1))
+    numbers = list(accumulate((end != "\r" for end in LINE_BREAK.findall(text)), initial=1))
     return sorted({numbers[min(index, len(numbers) - 1)] for index in indexes})
 
 
-def _read(text: str, max_alias_chars: int, as_digests: bool) -> tuple[_Reading | None, str | None]:
+def _read(text: str, max_alias_chars: int, form: _Form) -> tuple[_Reading | None, str | None]:
     """A text's reading, unless it is malformed, and the reason if it is not readable."""
-    spelled = text if text.isascii() else text.translate(_HIDE_BREAKS)
-    while True:
+    spelled = yaml_spelling.with_stand_ins(text)
+    new_reading = partial(_Reading, max_alias_chars, form, has_stand_ins=spelled != text)
+    try:
         try:
-            reading = _Reading(max_alias_chars, as_digests, has_stand_ins=spelled != text)
-            reading.read(spelled)
-            break
-        except yaml.YAMLError as error:
-            mark = getattr(error, "problem_mark", None)
-            if not mark or (spelled := _respelled(spelled, error)) is None:
-                return None, "malformed YAML" + (f" at line {mark.line + 1}" if mark else "")
+            (reading := new_reading()).read(spelled)
+        except yaml.YAMLError:
+            if (spaced := yaml_spelling.with_spaces(spelled)) == spelled:
+                raise
+            (reading := new_reading()).read(spaced)
+    except yaml.YAMLError as error:
+        mark = getattr(error, "problem_mark", None)
+        return None, "malformed YAML" + (f" at line {mark.line + 1}" if mark else "")
 
     repeats = reading.repeated_key_lines = _line_numbers(text, reading.repeated_key_lines)
     if len(reading.documents) != 1:
@@ -234,29 +225,53 @@ def decode_text(
     text: str, max_alias_chars: int = MAX_ALIAS_CHARS
 ) -> tuple[str | None, str | None, bool, list[int]]:
     """Decode a text into the fields that ``decode`` describes."""
-    reading, reason = _read(text, max_alias_chars, as_digests=False)
+    reading, reason = _read(text, max_alias_chars, _Form.AS_WRITTEN)
     if reading is None:
         return None, reason, False, []
     return None if reason else reading.documents[0], reason, True, reading.repeated_key_lines
 
 
 def _digests_of_text(text: str, max_alias_chars: int) -> list[tuple[str, str]] | None:
-    reading, reason = _read(text, max_alias_chars, as_digests=True)
+    reading, reason = _read(text, max_alias_chars, _Form.DIGEST)
     if reason:
         return None
-    return [(json.loads(key), _digest(node)) for key, node in reading.top.items() if key[0] == '"']
+    entries = reading.documents[0].entries.items()
+    return [(json.loads(key), _digest(node)) for key, node in entries if key[0] == '"']
+
+
+def _members_of_text(
+    text: str, max_alias_chars: int, is_one_entry: bool, key: str
+) -> list[list[tuple]] | None:
+    def holders(form: _Form) -> list[str | None] | None:
+        reading, reason = _read(text, max_alias_chars, form)
+        if reason:
+            return None
+        entries = reading.documents if is_one_entry else reading.documents[0].entries.values()
+        return [getattr(entry, "entries", {}).get(encode_basestring(key)) for entry in entries]
 
+    def members(shown: str | None, compared: str | None) -> list[tuple]:
+        if not isinstance(shown, _Mapping):
+            return []
+        return [
+            (json.loads(name), value, compared.entries[typed], typed[0] == '"')
+            for name, (typed, value) in zip(shown.names, shown.entries.items(), strict=True)
+        ]
 
-def _applied(read: Callable, result: pa.DataType, text: Column) -> Column:
+    shown = holders(_Form.SORTED)
+    return shown and list(map(members, shown, holders(_Form.DIGEST)))
+
+
+def _applied(read: Callable, result: pa.DataType, text: Column, *options: Column) -> Column:
     if yaml is None:
         raise ImportError("reading YAML files needs the PyYAML package")
     ship_package(spark := SparkSession.active())
     limit = int(spark.conf.get(ALIAS_LIMIT_SETTING, str(MAX_ALIAS_CHARS)))
 
-    def read_yaml(texts: pa.Array) -> pa.Array:
-        return pa.array([read(each or "", limit) for each in texts.to_pylist()], result)
+    def read_yaml(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in columns), strict=True)
+        return pa.array([read(each or "", limit, *others) for each, *others in rows], result)
 
-    return F.arrow_udf(read_yaml, from_arrow_type(result))(text)
+    return F.arrow_udf(read_yaml, from_arrow_type(result))(text, *options)
 
 
 def decode(text: Column) -> Column:
@@ -275,3 +290,14 @@ def value_digests(text: Column) -> Column:
     Digests are equal if structure, types and scalars are, whatever the key order and layout.
     """
     return _applied(_digests_of_text, pa.map_(pa.string(), pa.string()), text)
+
+
+def members_under(text: Column, key: str, is_one_entry: Column) -> Column:
+    """For each top-level entry in turn, the members of its mapping ``key``; null if unreadable.
+
+    A member has a ``name``, which ``has_string_key`` or not, its value as compact ``json`` with
+    sorted keys, and an ``identity`` that is equal if structure, types and scalars are. A value
+    without mappings is its own identity. With ``is_one_entry``, the document itself is the entry.
+    """
+    read = partial(_members_of_text, key=key)
+    return _applied(read, pa.list_(pa.list_(_MEMBER)), text, is_one_entry)
