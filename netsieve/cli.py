@@ -25,6 +25,7 @@ from netsieve.plans import (
 )
 from netsieve.session import build_session
 from netsieve.sources.fleet import Locations, SnapshotFolder
+from netsieve.sources.folders import HostFolder, WorkingCopy
 from netsieve.sources.reports import Report
 from netsieve.sources.results import Results
 from netsieve.streaming import changes, readings
@@ -79,6 +80,7 @@ _OPTIONS = {
     str: {},
     str | None: {},
     rendering.Overrides: {"metavar": "PARQUET"},
+    bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
     Sequence[str]: {"nargs": "*"},
@@ -92,10 +94,11 @@ _OPTIONS = {
 def _add_input_options(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("inputs")
     group.add_argument("--tables", metavar="DIR", help="folder of the fleet's Parquet tables")
+    intent = group.add_mutually_exclusive_group()
+    intent.add_argument("--intent", metavar="DIR", help="working copy of HOST/HOST_SECTION.yml")
+    intent.add_argument("--host-folder", metavar="DIR", help="intent files of the host so named")
     group.add_argument(
-        "--intent",
-        metavar="DIR",
-        help="folder of HOST/HOST_SECTION.yml files, one HOST folder, or a pattern of those",
+        "--intent-hosts", default="*", metavar="PATTERN", help="which folders of --intent to read"
     )
     group.add_argument("--inventory", metavar="DIR", help="folder of YAML inventory files")
     group.add_argument("--rules", metavar="DIR", help="folder of YAML schemas and vocabularies")
@@ -147,13 +150,20 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("read", help="Print a result table that a job has stored.")
     command.add_argument("table", help="its name, such as configs")
     _add_common_options(command)
+    command = commands.add_parser("locate", help="Print the folder of a result's latest version.")
+    command.add_argument("name", help="its name, such as working_copy")
+    command.add_argument("--out", required=True, metavar="DIR", help="folder of the results")
+    command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser
 
 
 def _run_job(job: Callable[..., DataFrame], args: argparse.Namespace, out: Results) -> DataFrame:
+    if args.intent_hosts != "*" and not args.intent:
+        raise ValueError("--intent-hosts chooses among the folders of --intent")
+    working_copy = args.intent and WorkingCopy(args.intent, args.intent_hosts)
     source = Locations(
         tables=args.tables,
-        intent=args.intent,
+        intent=HostFolder(args.host_folder) if args.host_folder else working_copy,
         inventory=args.inventory,
         rules=args.rules,
         snapshot=SnapshotFolder(*args.upload) if args.upload else None,
@@ -181,6 +191,9 @@ def _print(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _run(args: argparse.Namespace) -> int:
+    if args.command == "locate":
+        print(Results(build_session(args.master), args.out).versions(args.name).latest_folder())
+        return 0
     job = JOBS.get(args.command)
     if not args.out and (args.report or not job):
         raise ValueError("name the folder of the results with --out")

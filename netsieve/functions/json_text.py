@@ -31,6 +31,9 @@ MAX_PARSED_DEPTH = 900
 # The kind of value that each variant type stands for, by the first letters of the type's name.
 _KINDS = "STR:string,BIG:integer,DEC:integer,DOU:float,BOO:boolean,VOI:null,ARR:list,OBJ:dict"
 
+# The characters that JSON escapes by a backslash and one letter, and those letters.
+_SHORT_ESCAPES = '"\\\b\f\n\r\t', '"\\bfnrt'
+
 
 def is_readable(text: Column) -> Column:
     """Whether a text is exactly one JSON mapping, with no key twice at any depth."""
@@ -124,11 +127,6 @@ def as_string(value: Column) -> Column:
     return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_HUGE_MARK), text)
 
 
-def as_scalar_text(value: Column) -> Column:
-    """A string, number or boolean as text; null for anything else."""
-    return F.when(as_mapping(value).isNull() & as_list(value).isNull(), text_of(printed(value)))
-
-
 def as_integer(value: Column) -> Column:
     """The value if it is a 64-bit integer, else null. Nothing is coerced."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
@@ -140,6 +138,39 @@ def as_strings(value: Column) -> Column:
     return F.when(F.forall(strings, F.isnotnull), strings)
 
 
+def quoted(text: Column, also_escaped: str = "") -> Column:
+    """A string as JSON, escaping only what must be, and the character ranges ``also_escaped``."""
+    special = rf'"\\\x00-\x1f{also_escaped}'
+
+    def escaped(piece: Column) -> Column:
+        letter = F.when(piece.isin(*_SHORT_ESCAPES[0]), F.translate(piece, *_SHORT_ESCAPES))
+        escape = F.concat(F.lit("\\"), F.coalesce(letter, F.format_string("u%04x", F.ascii(piece))))
+        return F.when(piece.rlike(f"[{special}]"), escape).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{special}]++|[{special}]"), 0)
+    content = F.when(text.rlike(f"[{special}]"), F.array_join(F.transform(pieces, escaped), ""))
+    return F.concat(F.lit('"'), content.otherwise(text), F.lit('"'))
+
+
+def quoted_list(texts: Column) -> Column:
+    """A list of strings and nulls as compact JSON."""
+    elements = F.array_join(F.transform(texts, lambda it: quoted(it)), ",", "null")
+    return F.concat(F.lit("["), elements, F.lit("]"))
+
+
+def unquoted(text: Column) -> Column:
+    """The string that JSON text stands for. The text of any other value stays as it is."""
+    in_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.when(text.startswith('"'), F.get(in_list, 0)).otherwise(text)
+
+
+def keys_within(text: Column) -> Column:
+    """The keys at any depth of compact JSON text."""
+    strings = F.regexp_extract_all(text, F.lit(f"{_STRING}:?"), 0)
+    keys = F.filter(strings, lambda it: it.endswith(":"))
+    return F.transform(keys, lambda it: unquoted(F.left(it, F.length(it) - 1)))
+
+
 def skeleton(text: Column) -> Column:
     """JSON text with every string, keys included, shrunk to one quotation mark."""
     return F.regexp_replace(text, _STRING, '"')

@@ -1,10 +1,42 @@
-"""Hiding the credentials in IOS-style configuration text."""
+"""Telling credentials by their names, and hiding them in IOS-style configuration text."""
+
+import operator
+import os
+import re
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECRET = "<secret>"
 
+# The words, or runs of words, that mark a key or a config word as sensitive in a scan.
+MARKERS = ("password", "secret", "key string")
+
+# Loading is more wary than a scan. A name may stand for a credential if it has one of these words,
+# or if it ends in "key" or "community" and no harmless word comes just before.
+_CREDENTIAL_WORDS = (
+    "[a-z]*(?:password|passwd|passphrase|username)[a-z]*",
+    "[a-z]*secret",
+    "pass",
+    "pwd?",
+    "user",
+    "login",
+    "token",
+    "cred(?:ential)?",
+    "psk",
+    "key ?string",
+    "(?:api|auth|priv|private|shared) ?key",
+    "snmp (?:[a-z]+ )*communit(?:y|ie)",
+    "community string",
+)
+_HARMLESS_BEFORE = ("gre", "tunnel", "sort", "partition", "public", "bgp")
+
+_WORD_BREAK = "[^A-Za-z]++|(?<=[a-z])(?=[A-Z])"
+_URL_PASSWORD = "://[^ /][^ /:]*+:([^ /][^ /@]*+)@"
+_URL_LOGIN = r"(://)[^ /\n]+(?=@)"
+
 # Words after which the rest of any line is secret.
 _ANYWHERE = ("username", "key-string", "secret", "password", "community")
 
@@ -30,6 +62,7 @@ _FREE_TEXT = ("description", "remark", "banner", "hostname")
 _SERVER_HEADS = ("tacacs", "radius", "aaa", "crypto")
 
 _PATTERNS = (
+    _URL_LOGIN,
     rf"([ \n](?:{'|'.join(_ANYWHERE)}) )[^\n]++",
     rf"(\n(?! *+(?:{'|'.join(_FREE_TEXT)}) )[^\n]*?"
     rf"(?<![^ \n])(?:{'|'.join(_IN_COMMANDS)}) )[^\n]++",
@@ -42,3 +75,56 @@ def masked(config: Column) -> Column:
     for pattern in _PATTERNS:
         config = F.regexp_replace(config, pattern, f"$1{SECRET}")
     return config
+
+
+def _words(name: Column) -> Column:
+    """A name's words in lower case, between spaces: ``enablePassword2`` has two."""
+    return F.lower(F.regexp_replace(F.concat(F.lit(" "), name, F.lit(" ")), _WORD_BREAK, " "))
+
+
+def _marker_words(markers: Sequence[str]) -> list[list[str]]:
+    words = [re.sub(_WORD_BREAK, " ", marker).lower().split() for marker in markers]
+    if isinstance(markers, str) or not all(words):
+        raise ValueError("markers must be a list of texts that each have a letter")
+    return words
+
+
+def is_sensitive(name: Column, markers: Sequence[str] = MARKERS) -> Column:
+    """Whether consecutive words of a name are those of a marker, in any case.
+
+    Words are runs of ASCII letters, which also end where a capital follows a small letter.
+    """
+    phrases = "|".join(" ".join(words) for words in _marker_words(markers))
+    return _words(name).rlike(f" (?:{phrases}) ") if markers else F.lit(False)
+
+
+def may_hold_credential(text: Column, markers: Sequence[str] = MARKERS) -> Column:
+    """A cheap test that is true of every text with a sensitive name or a URL."""
+    has_words = (
+        reduce(operator.and_, (text.rlike(f"(?i){word}") for word in words))
+        for words in _marker_words(markers)
+    )
+    return reduce(operator.or_, has_words, text.contains("://"))
+
+
+def may_name_credential(name: Column) -> Column:
+    """Whether a variable's name could stand for a user name, password, token or key."""
+    anywhere = f" (?:{'|'.join(_CREDENTIAL_WORDS)})s? "
+    at_end = rf"(?<!{'|'.join(f' {it}' for it in _HARMLESS_BEFORE)}) (?:keys?|community) \z"
+    return _words(name).rlike(f"{anywhere}|{at_end}")
+
+
+def url_password(text: Column) -> Column:
+    """PASSWORD in the first and shortest ``://USER:PASSWORD@``; empty if there is none."""
+    return F.regexp_extract(text, _URL_PASSWORD, 1)
+
+
+def has_url_login(text: Column) -> Column:
+    """Whether a text has a URL with a user name, a password or both."""
+    return text.rlike(_URL_LOGIN)
+
+
+def new_seal() -> Callable[[Column], Column]:
+    """A digest under a random key that no table holds. It tells equal texts, and nothing else."""
+    key = F.lit(os.urandom(16).hex())
+    return lambda text: F.unhex(F.sha2(F.concat(key, text), 256))

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netsieve.functions import json_text, yaml_text
+from netsieve.functions import json_text, yaml_text, yaml_writing
 from netsieve.operators import validation
 from netsieve.operators.rules import RuleBook
 from netsieve.operators.totals import LEVEL, rollup
@@ -13,10 +13,14 @@ from netsieve.schemas import SECTION_TYPES
 
 FAILURE_EXIT_CODE = 123
 CHECK_KEY = ["host", "section"]
+MAX_FILE_NAME_BYTES = 255
 
 # yml/HOST/HOST_SECTION.yml holds one section, and yml/HOST/HOST.yml all of them combined by hand.
 _FILE_PATH = r"\Ayml/([^/]+)/\1(?:_([^/]+))?\.yml\z"
 
+# The fields of a design that hold an address, which may also be written as one number.
+_ADDRESS_FIELDS = ("area", "rid", "ip", "ipv4")
+
 
 def _path_of(host: Column, section: Column) -> Column:
     name = F.concat_ws("_", host, section)
@@ -62,6 +66,57 @@ def describe(docs: DataFrame) -> DataFrame:
     )
 
 
+def _path_fault() -> Column:
+    host = F.col("host")
+    return (
+        F.when(host.isNull() | (host == ""), "the name is empty")
+        .when(host.isin(".", ".."), "the name stands for another folder")
+        .when(host.contains("/"), "the name holds a slash")
+    )
+
+
+def _file_system_fault() -> Column:
+    longest_ending = len(f"_{max(SECTION_TYPES, key=len)}.yml")
+    is_too_long = F.octet_length("host") + longest_ending > MAX_FILE_NAME_BYTES
+    return F.when(F.col("host").contains("\0"), "the name holds a null character").when(
+        is_too_long, "the name is too long for a file system"
+    )
+
+
+def unfit_hosts(designs: DataFrame, on_disk: bool) -> DataFrame:
+    """The hosts whose name fits no path or, with ``on_disk``, no file, with the ``reason``."""
+    reason = F.coalesce(_path_fault(), F.when(F.lit(on_disk), _file_system_fault()))
+    return designs.select("host", reason.alias("reason")).where(F.isnotnull("reason"))
+
+
+def fit_for_disk(files: DataFrame) -> DataFrame:
+    """Those of the exported files whose names a file system takes."""
+    return files.where(_file_system_fault().isNull())
+
+
+def export(designs: DataFrame) -> DataFrame:
+    """Each design as a file per section that it has and a combined file, without a shuffle."""
+
+    def file(section: str | None) -> Column:
+        fields = [designs.schema[name] for name in ([section] if section else SECTION_TYPES)]
+        text = yaml_writing.document(fields, _ADDRESS_FIELDS)
+        named = F.struct(F.lit(section).cast("string").alias("section"), text.alias("text"))
+        return F.when(F.isnotnull(section), named) if section else named
+
+    return (
+        designs.where(_path_fault().isNull())
+        .select("host", F.inline(F.array(*map(file, [*SECTION_TYPES, None]))))
+        .where(F.isnotnull("text"))
+        .select(_path_of(F.col("host"), F.col("section")).alias("file_path"), "text")
+    )
+
+
+def describe_exported(files: DataFrame) -> DataFrame:
+    """Add host, section and the numbers of scalars and of strings, without decoding the files."""
+    counts = {"n_values": yaml_writing.count_scalars, "n_strings": yaml_writing.count_strings}
+    return identify(files).withColumns({name: it(F.col("text")) for name, it in counts.items()})
+
+
 def declared_sections(hosts: DataFrame, *columns: str) -> DataFrame:
     """One row per host and distinct non-null section that it declares."""
     sections = F.explode(F.array_distinct("conf_sections")).alias("section")

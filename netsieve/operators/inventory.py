@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from netsieve.functions import json_text, yaml_text
 from netsieve.functions.arrays import length_of, names_where
+from netsieve.operators import variables
 from netsieve.operators.graphs.ancestry import ancestry
 from netsieve.operators.ordered import Ordering
 from netsieve.operators.skew import join_lookup, latest
@@ -39,30 +40,25 @@ HOST_FIELDS = (
 # What a host takes from its groups or the defaults if it does not set it.
 INHERITED_FIELDS = tuple(name for name in ENTRY_FIELDS if name != "group_names")
 
-# The keys under ``data`` that are not variables: those with a column, and those whose name ends
-# with the name of a credential.
-_CREDENTIALS = (
-    "user(?:_?name)?|pass(?:word|wd|phrase)?|secret|token|key|key[_-]string|api_?key|psk"
-    "|snmp.*community"
-)
-_NOT_A_VARIABLE = rf"\A(?:site|role|type|(?i:community|(?:.*[_.-])?(?:{_CREDENTIALS})))\z"
+# Of several entries with one kind and name, the last in this order wins.
+ENTRY_ORDER = ["modified_at", "file_path", "entry_pos"]
 
+_READ_KEYS = sorted({path.partition(".")[0] for path, _ in ENTRY_FIELDS.values()})
 _KINDS_BY_FILE = {"/hosts.yaml": "host", "/groups.yaml": "group", "/defaults.yaml": DEFAULTS}
 
 
-def _variables(entry: Column) -> Column:
-    data = json_text.as_mapping(json_text.child(entry, "data"))
-    texts = F.transform_values(data, lambda key, value: json_text.as_scalar_text(value))
-    return F.map_filter(texts, lambda key, value: value.isNotNull() & ~key.rlike(_NOT_A_VARIABLE))
-
+def decode_entries(files: DataFrame) -> DataFrame:
+    """One row per host, group and set of defaults, and one of kind 'error' per unreadable file.
 
-def scan_entries(files: DataFrame) -> DataFrame:
-    """One row per host, group and set of defaults, and one of kind 'error' per unreadable file."""
+    The ``members`` of an entry's data may be credentials, so these rows must not be stored.
+    """
     path, doc = F.col("file_path"), F.col("decoded.doc")
     kind = F.coalesce(*[F.when(path.endswith(end), kind) for end, kind in _KINDS_BY_FILE.items()])
     named = F.when(F.col("kind") == DEFAULTS, F.concat(F.lit(f'{{"{DEFAULTS}":'), doc, F.lit("}")))
     # A variant sorts its keys, so the top level is read as a map, which keeps the file's order.
     entries = F.from_json(named.otherwise(doc), "map<string, variant>")
+    members = yaml_text.members_under(F.col("text"), "data", F.col("kind") == DEFAULTS)
+    zipped = F.arrays_zip(F.map_entries(entries).alias("named"), members.alias("members"))
     is_unreadable = F.col("parse_error").isNotNull()
     return (
         files.withColumn("kind", kind)
@@ -70,7 +66,8 @@ def scan_entries(files: DataFrame) -> DataFrame:
         .withColumn("decoded", yaml_text.decode(F.col("text")))
         # Taken out of its struct only while exploding, the error would copy the file to each entry.
         .withColumn("parse_error", F.col("decoded.parse_error"))
-        .select("*", F.posexplode_outer(entries).alias("entry_pos", "name", "entry"))
+        .select("*", F.posexplode_outer(zipped).alias("entry_pos", "it"))
+        .withColumns({"name": F.col("it.named.key"), "entry": F.col("it.named.value")})
         .where(is_unreadable | F.col("name").isNotNull())
         .select(
             "file_path",
@@ -81,19 +78,37 @@ def scan_entries(files: DataFrame) -> DataFrame:
                 read(json_text.child(F.col("entry"), key)).alias(column)
                 for column, (key, read) in ENTRY_FIELDS.items()
             ],
-            _variables(F.col("entry")).alias("vars"),
+            "it.members",
+            F.map_keys(json_text.as_mapping(F.col("entry"))).alias("keys"),
             "modified_at",
             "parse_error",
         )
     )
 
 
-def _newest_entries(entries: DataFrame, *kinds: str) -> DataFrame:
+def scan_entries(files: DataFrame) -> DataFrame:
+    """The entries of the files without credentials: with ``vars``, and what is ``withheld``."""
+    members, other_keys = F.col("members"), F.array_except("keys", F.lit(_READ_KEYS))
+    safe = {"vars": variables.loaded(members), "withheld": variables.withheld(members, other_keys)}
+    return decode_entries(files).withColumns(safe).drop("members", "keys")
+
+
+def withheld_keys(entries: DataFrame) -> DataFrame:
+    """One row per scanned entry and ``key`` whose value was not loaded, with the ``reason``."""
+    return entries.select("file_path", "entry_pos", "kind", "name", F.inline("withheld"))
+
+
+def unreadable_files(entries: DataFrame) -> DataFrame:
+    """The files that gave no entries because they are not readable, with the ``reason``."""
+    return entries.select("file_path", F.col("parse_error").alias("reason")).dropna()
+
+
+def _newest_entries(entries: DataFrame, kind: str) -> DataFrame:
     """Per name, the entry of the most recently modified file."""
     return latest(
-        entries.where(F.col("kind").isin(*kinds)),
+        entries.where(F.col("kind") == kind),
         ["name"],
-        ["modified_at", "file_path", "entry_pos"],
+        ENTRY_ORDER,
         ["file_path", "entry_pos", *ENTRY_FIELDS, "vars"],
     )
 
@@ -154,10 +169,11 @@ def hosts_of(entries: DataFrame) -> DataFrame:
 
 
 def groups_of(entries: DataFrame) -> DataFrame:
-    """The group table that scanned entries describe, with the defaults as one more group."""
-    return _newest_entries(entries, "group", DEFAULTS).select(
-        F.col("name").alias("group_name"), F.col("group_names").alias("parents"), "vars"
-    )
+    """The group table that scanned entries describe. The defaults replace a group of their name."""
+    groups = entries.where(F.col("kind").isin("group", DEFAULTS))
+    ranked = groups.withColumn("is_defaults", F.col("kind") == DEFAULTS)
+    winners = latest(ranked, ["name"], ["is_defaults", *ENTRY_ORDER], ["group_names", "vars"])
+    return winners.toDF("group_name", "parents", "vars")
 
 
 def upsert_hosts(stored: DataFrame, entries: DataFrame) -> DataFrame:
@@ -165,7 +181,8 @@ def upsert_hosts(stored: DataFrame, entries: DataFrame) -> DataFrame:
 
     Stored hosts keep their position, network and variables. New ones go to the end.
     """
-    offered = _newest_entries(entries, "host")
+    without_column = F.map_filter("vars", lambda name, _: ~name.isin(*variables.COLUMNS))
+    offered = _newest_entries(entries, "host").withColumn("vars", without_column)
     newcomers = offered.join(stored.select(F.col("host").alias("name")), "name", "left_anti")
     last_pos = stored.agg(F.coalesce(F.max("host_pos"), F.lit(-1))).scalar()
     new = offered.join(_in_file_order(newcomers), "name", "left").select(
@@ -233,9 +250,9 @@ def effective_vars(hosts: DataFrame, groups: DataFrame) -> DataFrame:
     A search that skips visited groups meets the others in the same order as a fresh search from
     each group would. So groups are searched once, and not once per host.
     """
-    variables = F.explode("vars").alias("var_name", "var_value")
+    each_var = F.explode("vars").alias("var_name", "var_value")
     has_value = F.col("var_value").isNotNull()
-    set_by = groups.select(F.col("group_name").alias("source_group"), variables).where(has_value)
+    set_by = groups.select(F.col("group_name").alias("source_group"), each_var).where(has_value)
     inherited = ancestry(groups).select(
         "group_name",
         F.lit(False).alias("is_fallback"),
@@ -253,7 +270,7 @@ def effective_vars(hosts: DataFrame, groups: DataFrame) -> DataFrame:
         .select("host", "n_groups", F.posexplode(searched).alias("pos", "group_name"))
         .withColumn("is_fallback", F.col("pos") == F.col("n_groups"))
     )
-    own = hosts.select("host", F.lit(-1).alias("pos"), variables).where(has_value)
+    own = hosts.select("host", F.lit(-1).alias("pos"), each_var).where(has_value)
     first = F.min_by(F.struct("var_value", "source_group"), F.struct("pos", "turn"))
     return (
         join_lookup(asks, offers, ["group_name", "is_fallback"])
@@ -266,8 +283,8 @@ def effective_vars(hosts: DataFrame, groups: DataFrame) -> DataFrame:
 
 def domains(hosts: DataFrame, groups: DataFrame) -> DataFrame:
     """The effective ``domain`` of each host that has one."""
-    variables = effective_vars(hosts, groups).where(F.col("var_name") == "domain")
-    return variables.select("host", F.col("var_value").alias("domain"))
+    found = effective_vars(hosts, groups).where(F.col("var_name") == "domain")
+    return found.select("host", F.col("var_value").alias("domain"))
 
 
 def with_role(rows: DataFrame, hosts: DataFrame) -> DataFrame:

@@ -11,11 +11,23 @@ from netsieve.functions import config_text, yaml_text
 MAX_LINE_LENGTH = 80
 WARNING_RULES = ("document-start",)
 
+_IN_HOST_FOLDER = r"\Ayml/[^/]+/[^/]+\z"
+
+
+def _named(files: DataFrame, file_pattern: str) -> DataFrame:
+    name = F.substring_index("file_path", "/", -1)
+    return files.where(name.rlike(rf"\A{fnmatch.translate(file_pattern)}"))
+
 
 def in_host_folders(files: DataFrame, file_pattern: str) -> DataFrame:
     """The files directly inside a host's folder whose name matches a shell pattern."""
-    name = F.regexp_extract("file_path", r"\Ayml/[^/]+/([^/]+)\z", 1)
-    return files.where((name != "") & name.rlike(rf"\A{fnmatch.translate(file_pattern)}"))
+    return _named(files, file_pattern).where(F.col("file_path").rlike(_IN_HOST_FOLDER))
+
+
+def outside_host_folders(files: DataFrame, file_pattern: str) -> DataFrame:
+    """The paths of the other files with such a name."""
+    paths = _named(files, file_pattern).select("file_path")
+    return paths.where(~F.col("file_path").rlike(_IN_HOST_FOLDER))
 
 
 def host_folder() -> Column:

@@ -1,11 +1,16 @@
-"""Load, lint and cross-check the raw YAML of intent and of proposed rules."""
+"""Load, lint, cross-check and export the raw YAML of intent and of proposed rules."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsieve.operators import intent_files, lint, rules
+from netsieve.functions import secrets
+from netsieve.operators import credentials, intent_files, lint, rules
 from netsieve.session import materialize
 from netsieve.sources.fleet import Fleet, Source
+from netsieve.sources.folders import INTENT_ROOT, write_text_files
 from netsieve.sources.results import Results
 
 
@@ -24,10 +29,61 @@ def lint_intent_files(
 ) -> DataFrame:
     """Find YAML syntax errors, repeated keys and layout faults in the hosts' intent files.
 
-    Replaces the table ``lint_findings``.
+    Replaces the table ``lint_findings``. Given a folder, it also lists in ``unlinted_files`` the
+    matching files outside the hosts' folders, and refuses a folder that has only such files.
+    """
+    fleet, results = Fleet(spark, source), Results(spark, out_dir)
+    files = lint.in_host_folders(fleet.intent_files, file_pattern)
+    if fleet.locations.intent:
+        strays = lint.outside_host_folders(fleet.intent_files, file_pattern)
+        if files.isEmpty() and not strays.isEmpty():
+            raise ValueError("no matching file lies in a host's folder: is the layout as declared?")
+        results.table("unlinted_files").replace(strays)
+    return results.table("lint_findings").replace(lint.lint(files))
+
+
+def export_intent_files(
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, as_tree: bool = False
+) -> DataFrame:
+    """Write the approved designs out as YAML section files and combined files.
+
+    Replaces the table ``intent_files``, and ``unexported_hosts``, whose names cannot be a folder.
+    With ``as_tree`` the files also become the latest version of the folder ``working_copy``. Each
+    version is a new folder, so it holds no file of a removed host or section.
+    """
+    designs, results = Fleet(spark, source).designs, Results(spark, out_dir)
+    results.table("unexported_hosts").replace(intent_files.unfit_hosts(designs, on_disk=as_tree))
+    stored = results.table("intent_files").replace(intent_files.export(designs))
+    files = intent_files.describe_exported(stored)
+    if as_tree:
+        below_root = F.substr("file_path", F.lit(len(INTENT_ROOT) + 1))
+        tree = intent_files.fit_for_disk(files).withColumn("file_path", below_root)
+        results.versions("working_copy").publish(lambda folder: write_text_files(tree, folder))
+    return files
+
+
+def credential_scan(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    markers: Sequence[str] = secrets.MARKERS,
+) -> DataFrame:
+    """Find where credentials lie in inventory, intent and config files, without showing any.
+
+    A key or config word is sensitive if it has the words of one of the ``markers``. ``n_files``
+    tells how many files hold the same credential, and YAML that cannot be read is 'unscanned'.
+    Without tables, only the given folders are scanned. Replaces the table ``credential_findings``.
     """
-    files = lint.in_host_folders(Fleet(spark, source).intent_files, file_pattern)
-    return Results(spark, out_dir).table("lint_findings").replace(lint.lint(files))
+    found = []
+    for name, files in Fleet(spark, source).raw_files().items():
+        is_yaml = name != "config_files"
+        file = F.col("file_path" if is_yaml else "config_id").cast("string")
+        texts = files.select(F.lit(name).alias("source"), file.alias("file"), "text")
+        scan = credentials.in_yaml_files if is_yaml else credentials.in_configs
+        found.append(scan(texts, markers))
+    findings = credentials.with_file_counts(reduce(DataFrame.unionByName, found))
+    return Results(spark, out_dir).table("credential_findings").replace(findings)
 
 
 def match_host_documents(spark: SparkSession, source: Source) -> DataFrame:

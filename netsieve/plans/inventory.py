@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsieve.operators import configs, inventory
+from netsieve.operators import configs, inventory, inventory_changes
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
 
@@ -11,16 +11,17 @@ from netsieve.sources.results import Results
 def inventory_scan(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Load raw inventory files into entries, leaving user names and passwords behind.
 
-    Replaces the tables ``hosts``, ``groups``, ``defaults`` and ``unreadable_inventory_files``.
+    Replaces the tables ``hosts``, ``groups`` and ``defaults``, which also hold the variables,
+    ``unreadable_inventory_files``, and ``withheld_inventory_keys``, which names all that was left.
     """
     results = Results(spark, out_dir)
     scanned = Fleet(spark, source).inventory_entries
-    entries = scanned.drop("vars", "modified_at", "parse_error")
+    entries = scanned.drop("withheld", "modified_at", "parse_error")
     for kind, table in (("host", "hosts"), ("group", "groups"), ("defaults", "defaults")):
         results.table(table).replace(entries.where(F.col("kind") == kind).drop("kind"))
-    unreadable = scanned.select("file_path", F.col("parse_error").alias("reason")).dropna()
-    results.table("unreadable_inventory_files").replace(unreadable)
-    return entries
+    results.table("unreadable_inventory_files").replace(inventory.unreadable_files(scanned))
+    results.table("withheld_inventory_keys").replace(inventory.withheld_keys(scanned))
+    return entries.drop("vars")
 
 
 def inventory_upsert(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
@@ -55,11 +56,33 @@ def inherit_host_fields(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def resolve_inventory(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each host its effective variables, with the group that each one comes from."""
+    """Give each host its effective variables, with the group that each one comes from.
+
+    From an inventory folder, lists and mappings are inherited whole as JSON text, and a variable
+    that may hold a credential has the value ``<secret>``.
+    """
     fleet = Fleet(spark, source)
     return inventory.effective_vars(fleet.hosts, fleet.groups)
 
 
+def inventory_change_impact(
+    spark: SparkSession, source: Source, out_dir: str | None = None
+) -> DataFrame:
+    """Show which effective variables of the stored hosts the inventory files would change.
+
+    A file's entry replaces the stored host, group or defaults of its name whole. Values are JSON
+    text, and are withheld if they hold a credential. Replaces the tables ``variable_changes`` and
+    ``unreadable_inventory_files``; the stored inventory is not changed.
+    """
+    fleet, results = Fleet(spark, source), Results(spark, out_dir)
+    unreadable = inventory.unreadable_files(inventory.decode_entries(fleet.inventory_files))
+    results.table("unreadable_inventory_files").replace(unreadable)
+    changes = inventory_changes.variable_changes(
+        fleet.table("inventory_hosts"), fleet.table("inventory_groups"), fleet.inventory_files
+    )
+    return results.table("variable_changes").replace(changes)
+
+
 def group_members(spark: SparkSession, source: Source) -> DataFrame:
     """Expand nested groups, so that jobs can select all hosts of a group."""
     fleet = Fleet(spark, source)

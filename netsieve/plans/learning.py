@@ -35,7 +35,7 @@ def role_classifier(spark: SparkSession, source: Source, out_dir: str | None = N
         return roles.without_prediction(hosts)
     else:
         model = roles.train(training)
-        results.model("role_model").publish(model.save)
+        results.versions("role_model").publish(model.save)
     predicted = roles.predict(model, hosts)
     is_right = (F.col("predicted_role") == F.col("device_role")).cast("double")
     accuracy = predicted.where(F.col("split") == "test").agg(
@@ -60,7 +60,7 @@ def link_outage_forecast(
         model = LogisticRegressionModel.load(saved)
     else:
         model = outages.train(past_week)
-        results.model("outage_model").publish(model.save)
+        results.versions("outage_model").publish(model.save)
     forecast = results.table("outage_forecast").replace(outages.predict(model, last_week))
     results.table("outage_auc").replace(outages.area_under_curve(forecast))
     return forecast

@@ -48,6 +48,10 @@ class FileSystem:
         finally:
             stream.close()
 
+    def create_folder(self, path: str) -> None:
+        if self.exists(path) or not self._hadoop.mkdirs(self._path(path)):
+            raise FileExistsError(f"{path} exists already")
+
     def create(self, path: str, content: str | bytes = "") -> None:
         """Create a new file, which others see whole or not at all."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")

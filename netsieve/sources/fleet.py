@@ -16,7 +16,7 @@ from netsieve.schemas import SCHEMAS
 from netsieve.session import materialize
 from netsieve.sources import tables
 from netsieve.sources.filesystem import FileSystem
-from netsieve.sources.folders import read_intent_folder, read_text_files
+from netsieve.sources.folders import HostFolder, WorkingCopy, read_text_files
 from netsieve.sources.results import Results
 
 
@@ -34,10 +34,10 @@ class SnapshotFolder:
 class Locations:
     """Where the inputs lie. Each raw folder that is given replaces the tables it stands for.
 
-    ``tables`` holds ``NAME.parquet``. ``intent`` holds ``HOST/HOST_SECTION.yml``, or is one such
-    HOST folder or a pattern of them. ``inventory`` holds ``hosts.yaml``, ``groups.yaml`` and
-    ``defaults.yaml`` at any depth. ``rules`` holds ``SECTION_schema.yml`` at any depth, and its
-    other YAML files are vocabularies.
+    ``tables`` holds ``NAME.parquet``. ``intent`` is a ``WorkingCopy``, the path of one, or a
+    ``HostFolder``. ``inventory`` holds ``hosts.yaml``, ``groups.yaml`` and ``defaults.yaml`` at any
+    depth. ``rules`` holds ``SECTION_schema.yml`` at any depth, and its other YAML files are
+    vocabularies.
 
     ``earlier`` chains jobs. It is the result folder of earlier ones, whose merged inventory,
     promoted designs, decoded intent documents and models are used in place of the originals.
@@ -47,7 +47,7 @@ class Locations:
     """
 
     tables: str | None = None
-    intent: str | None = None
+    intent: str | WorkingCopy | HostFolder | None = None
     inventory: str | None = None
     rules: str | None = None
     snapshot: SnapshotFolder | None = None
@@ -85,20 +85,35 @@ class Fleet:
             return inventory.groups_of(self.inventory_entries)
         return self.table("inventory_groups")
 
+    @cached_property
+    def inventory_files(self) -> DataFrame:
+        if self.locations.inventory:
+            return read_text_files(self.spark, self.locations.inventory, "inv/")
+        return tables.across_cores(self.table("inventory_files"), "file_path")
+
     @cached_property
     def inventory_entries(self) -> DataFrame:
         """The entries of the raw inventory files, decoded once."""
-        if self.locations.inventory:
-            files = read_text_files(self.spark, self.locations.inventory, "inv/")
-        else:
-            files = tables.across_cores(self.table("inventory_files"), "file_path")
-        return materialize(inventory.scan_entries(files))
+        return materialize(inventory.scan_entries(self.inventory_files))
 
     @cached_property
     def intent_files(self) -> DataFrame:
-        if self.locations.intent:
-            return read_intent_folder(self.spark, self.locations.intent)
-        return tables.across_cores(self.table("intent_files"), "file_path")
+        if not (folder := self.locations.intent):
+            return tables.across_cores(self.table("intent_files"), "file_path")
+        is_declared = isinstance(folder, WorkingCopy | HostFolder)
+        return (folder if is_declared else WorkingCopy(str(folder))).read(self.spark)
+
+    def raw_files(self) -> dict[str, DataFrame]:
+        """The inventory, intent and config files by table name, as far as they have a location."""
+        folders = {
+            "inventory_files": self.locations.inventory,
+            "intent_files": self.locations.intent,
+            "config_files": self.locations.snapshot,
+        }
+        given = [name for name, folder in folders.items() if folder or self.locations.tables]
+        if not given:
+            raise ValueError("this job reads raw files, but no folder was given")
+        return {name: getattr(self, name) for name in given}
 
     def intent_documents(self, book: RuleBook) -> DataFrame:
         """The section files that have rules as JSON documents, decoded now or by an earlier job."""
@@ -174,7 +189,7 @@ class Fleet:
 
     def earlier_model(self, name: str) -> str | None:
         """The folder of a model that an earlier job saved, if there is one."""
-        model = self._earlier and self._earlier.model(name)
+        model = self._earlier and self._earlier.versions(name)
         return model.latest_folder() if model and model.exists() else None
 
     def _earlier_result(self, name: str) -> DataFrame | None:

@@ -1,4 +1,4 @@
-"""Folder trees of raw text files as tables.
+"""Folder trees of raw text files as tables, and back.
 
 Spark's own readers list files in one process, and skip empty ones and all names that start with a
 dot or an underscore. So executors list and read the files here, through PyArrow's file systems.
@@ -6,8 +6,10 @@ Opening millions of small files is still slow. Ingest a large tree once, and run
 """
 
 import fnmatch
+import posixpath
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -21,6 +23,7 @@ from netsieve.small_tables import small_frame
 from netsieve.sources.filesystem import FileSystem
 
 PATHS_PER_TASK = 2000
+INTENT_ROOT = "yml/"
 
 _ENTRIES = "file_path string, is_folder boolean, modified_us long"
 
@@ -63,22 +66,46 @@ def read_text_files(
     )
 
 
-def read_intent_folder(spark: SparkSession, location: str) -> DataFrame:
-    """The files ``yml/HOST/NAME`` of a working copy, or of some of its hosts' folders.
+def write_text_files(files: DataFrame, folder: str) -> None:
+    """Write each ``text`` to its relative ``file_path`` below a folder that must be new.
 
-    ``location`` is the working copy, a shell pattern of folders in it, or one host's folder. That
-    is known by having no folders with files in it, or a file that is named after it.
+    The executors write, and a retried task writes the same files again.
     """
-    files, location = FileSystem(spark, location), location.rstrip("/")
-    parent, _, names = location.rpartition("/")
-    if re.search(r"[*?\[]", names) and not files.is_folder(location):
-        return read_text_files(spark, parent or ".", "yml/", names)
-    found, host = read_text_files(spark, location), files.absolute(location).rpartition("/")[2]
-    path = F.col("file_path")
-    is_own_file = path.rlike(rf"\A{re.escape(host)}(?:_[^/]+)?\.yml\z")
-    is_one_host = found.agg(F.bool_or(is_own_file) | ~F.bool_or(path.contains("/"))).first()[0]
-    prefix = f"yml/{host}/" if is_one_host else "yml/"
-    return found.withColumn("file_path", F.concat(F.lit(prefix), path))
+    spark = files.sparkSession
+    target = FileSystem(spark, folder)
+    target.create_folder(folder)
+    ship_package(spark)
+    write = partial(_write, tree=_Tree(target.root(), target.absolute(folder)))
+    written = files.select("file_path", F.col("text").cast("binary")).mapInArrow(write, "n long")
+    written.agg(F.sum("n")).first()
+
+
+@dataclass(frozen=True)
+class WorkingCopy:
+    """A folder of intent with one folder per host, of which those that match ``hosts`` are read.
+
+    The layout is what the caller says, so no file can change how its neighbours are read.
+    """
+
+    path: str
+    hosts: str = "*"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All files, with paths like ``yml/HOST/NAME``."""
+        return read_text_files(spark, self.path, INTENT_ROOT, self.hosts)
+
+
+@dataclass(frozen=True)
+class HostFolder:
+    """A folder with the intent files of one ``host``, which by default is named like the folder."""
+
+    path: str
+    host: str | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All files, with the paths that they would have in a working copy."""
+        host = self.host or posixpath.basename(FileSystem(spark, self.path).absolute(self.path))
+        return read_text_files(spark, self.path, f"{INTENT_ROOT}{host}/")
 
 
 def _listing(spark: SparkSession, tree: _Tree, top_names: str) -> DataFrame:
@@ -122,3 +149,15 @@ def _micros(entry: fs.FileInfo) -> int:
 def _read(files: fs.FileSystem, path: str) -> bytes:
     with files.open_input_stream(path, compression=None) as stream:
         return stream.readall()
+
+
+def _write(batches: Iterator[pa.RecordBatch], tree: _Tree) -> Iterator[pa.RecordBatch]:
+    files = tree.opened()
+    for batch in batches:
+        for path, text in zip(batch["file_path"].to_pylist(), batch["text"], strict=True):
+            if {"", ".", ".."} & set(path.split("/")):
+                raise ValueError(f"{path!r} is no plain relative path")
+            files.create_dir(posixpath.dirname(path) or ".")
+            with files.open_output_stream(path, compression=None) as stream:
+                stream.write(text.as_py() or b"")
+        yield pa.record_batch({"n": [len(batch)]})

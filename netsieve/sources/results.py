@@ -253,7 +253,7 @@ class Results:
     ) -> ResultTable:
         return ResultTable(self.spark, f"{self.folder}/{name}", keys, bucket_by=bucket_by)
 
-    def model(self, name: str) -> VersionedFolder:
+    def versions(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.folder}/{name}")
 
     def checkpoint(self, name: str) -> str:

@@ -21,7 +21,7 @@ from netsieve.plans import (
     validation,
 )
 from netsieve.streaming import changes, changes_sql, readings, readings_sql
-from tests.support import plain_documents, plain_graphs
+from tests.support import plain_credentials, plain_documents, plain_graphs
 from tests.support.tables import run_sql
 
 SQL_MODULES = {
@@ -57,6 +57,8 @@ PLAIN_PYTHON = {
     inventory.inventory_upsert: plain_documents.inventory_upsert,
     inventory.inherit_host_fields: plain_documents.inherit_host_fields,
     inventory.inventory_conflicts: plain_documents.inventory_conflicts,
+    inventory.inventory_change_impact: plain_credentials.inventory_change_impact,
+    ingestion.credential_scan: plain_credentials.credential_scan,
     submissions.check_structure: plain_documents.check_structure,
     submissions.check_types: plain_documents.check_types,
     submissions.check_limits: plain_documents.check_limits,

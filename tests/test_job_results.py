@@ -36,7 +36,9 @@ SIZE_AWARE = [
     designs.key_hygiene,
     designs.ospf_area_partitions,
     designs.ospf_path_costs,
+    ingestion.credential_scan,
     inventory.group_members,
+    inventory.inventory_change_impact,
     inventory.resolve_inventory,
     snapshots.snapshot_diff,
     snapshots.snapshot_scan,

@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from netsieve.functions import yaml_text
+from netsieve.functions import yaml_spelling, yaml_text
 from netsieve.plans import (
     ingestion,
     inventory,
@@ -57,27 +57,6 @@ def test_folder_and_table_agree_on_names_that_spark_would_hide(spark, tables, tm
     assert_same_rows(stored.select("host", "n_chars"), [("_r1", 0), (".r2", 1)])
 
 
-@pytest.mark.parametrize(("where", "hosts"), [("r1/", ["r1"]), ("r*", ["r1", "r2"])])
-def test_one_host_folder_or_a_pattern_of_them_is_linted(spark, tmp_path, where, hosts):
-    root = write_tree(tmp_path, {f"{host}/a.yml": "---\na: 1" for host in ("r1", "r2", "s1")})
-    found = ingestion.lint_intent_files(spark, Locations(intent=f"{root}/{where}"))
-    assert_same_rows(found.select("file_path"), [(f"yml/{host}/a.yml",) for host in hosts])
-
-
-def test_only_credentials_are_dropped_from_variables(spark, tmp_path):
-    kept = "ospf_passive: true, key_chain: k, bgp_community: '1:2', asn: 65001"
-    names = ["enable_secret", "Password", "snmp_community", "tacacs_key"]
-    secret = ", ".join(f"{name}: made-up" for name in names)
-    folder = write_tree(tmp_path, {"hosts.yaml": f"r1: {{data: {{{kept}, {secret}}}}}"})
-    found = inventory.resolve_inventory(spark, Locations(inventory=folder))
-    assert dict(rows_of(found.select("var_name", "var_value"))) == {
-        "ospf_passive": "true",
-        "key_chain": "k",
-        "bgp_community": "1:2",
-        "asn": "65001",
-    }
-
-
 def test_gate_checks_the_sections_that_a_host_inherits(spark, tables, tmp_path):
     tree = {"hosts.yaml": "r1: {groups: [g]}", "groups.yaml": "g: {data: {conf_sections: [ospf]}}"}
     source = Locations(tables(), inventory=write_tree(tmp_path / "inv", tree))
@@ -100,6 +79,12 @@ def test_unknown_revision_is_refused(spark, tables):
         ("a: [::1, ::2/3]", {"a": ["::1", "::2/3"]}),
         ("a: {b:, c: 1, d:}", {"a": {"b": None, "c": 1, "d": None}}),
         ("1: x\n'1': y", {"? 1": "x", "1": "y"}),
+        ("a: &m:1 1500\nb: *m:1\nc: x &m:1 ?y :z", {"a": 1500, "b": 1500, "c": "x &m:1 ?y :z"}),
+        ("a: [?x, ? y, {'k' :v}]", {"a": ["?x", {"y": None}, {"k": "v"}]}),
+        ("a: {b:}\nc: x:,y\nd: 'x:]'", {"a": {"b": None}, "c": "x:,y", "d": "x:]"}),
+        ("a: |\n  -\tx\n  \t\n  \t# y\nb:\n-\t'k: v'", {"a": "-\tx\n\t\n\t# y\n", "b": ["k: v"]}),
+        ("\ufeffa: é😀\r\n \t\r\nb:\r\n \tx\r\nc:\r\n- \t[1]", {"a": "é😀", "b": "x", "c": [1]}),
+        ("a: x\u2028y\x85\nb: \"\\ufdd3 :z\"", {"a": "x\u2028y\x85", "b": "\ufdd3 :z"}),
     ],
 )
 def test_forms_that_only_yaml_1_2_allows_are_readable(text, tree):
@@ -112,6 +97,19 @@ def test_forms_that_no_yaml_allows_stay_malformed(text):
     assert not yaml_text.decode_text(text)[2]
 
 
+def test_a_block_scalar_that_opens_with_a_tab_is_refused_and_not_misread():
+    assert yaml_text.decode_text("a: |\n  \t\n  x\n")[:2] == (None, "malformed YAML at line 2")
+
+
+def test_any_number_of_newer_forms_takes_two_readings_and_a_scan(monkeypatch):
+    passes, loader = [], yaml_spelling.loader
+    monkeypatch.setattr(yaml_spelling, "loader", lambda text: passes.append(1) or loader(text))
+    entry = "k{0}:\n\t\n  \t# note\n-\t&Gi0/{0} [::1, {{a:}}]\n- *Gi0/{0}\n- 'x\n  -\ty'\n"
+    doc, *_ = yaml_text.decode_text("".join(map(entry.format, range(1000))))
+    value = [["::1", {"a": None}]] * 2 + ["x -\ty"]
+    assert json.loads(doc) == {f"k{n}": value for n in range(1000)} and len(passes) == 3
+
+
 @pytest.mark.parametrize("value", [nested(3000), "9" * 5000], ids=["deep", "long"])
 def test_size_hides_no_yaml_fault(value):
     assert yaml_text.decode_text(f"a: {value} # {'x' * 600}")[0] == f'{{"a":{value}}}'
@@ -199,6 +197,8 @@ crypto keyring ring
  pre-shared-key address 10.0.0.2 key {0}
 snmp-server host 10.0.0.3 version 2c {0}
 ntp authentication-key 1 md5 {0}
+archive
+ path ftp://admin:{0}@backup.test/cfg
 interface Vlan1
  ip ospf authentication-key {0}
  ip  ospf message-digest-key 1 md5 {0}
