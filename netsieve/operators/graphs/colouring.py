@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.operators.graphs import in_task, sizing
+from netsieve.operators.ordered import Ordering
 from netsieve.operators.skew import join_lookup
 from netsieve.session import save_step
 
@@ -20,25 +21,41 @@ def greedy_colours(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each ``host`` of each graph with its ``colour``, from 1.
 
     ``members`` has distinct rows of the keys, ``host`` and ``segment``, and is read several times.
+    Hosts choose in an order that only their own segments decide. So a colour is the same in a small
+    and in a large graph, and does not change when an unconnected part of the graph does.
     """
-    rows = members.select(*keys, "host", "segment", F.lit(None).cast("long").alias("edge"))
+    rows = save_step(_with_turns(members, keys).withColumn("edge", F.lit(None).cast("long")))
     return sizing.solve_by_size(
         rows, keys, in_task.least_free_colours, lambda large: _by_joins(large, keys), _RESULT
     )
 
 
+def _with_turns(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each host's ``turn``, by its team's size and lot and then by its number of segments.
+
+    A host's team is its most crowded segment. Large teams and hosts on many segments choose first,
+    which tends to save colours. Lots keep the chains of teams that wait for each other short.
+    """
+    host, segment = [*keys, "host"], [*keys, "segment"]
+    teams = members.groupBy(segment).agg(F.array(-F.count("*"), F.xxhash64(*segment)).alias("team"))
+    turn = F.array_append(F.min("team"), -F.count("*")).alias("turn")
+    turns = join_lookup(members, teams, segment).groupBy(host).agg(turn)
+    return join_lookup(members, turns, host).select(*keys, "host", "turn", "segment")
+
+
 def _by_joins(waiting: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Colour a large graph in steps, in each of which many teams of hosts choose independently."""
     host, segment = [*keys, "host"], [*keys, "segment"]
     edges, coloured = waiting.select(*segment, "edge").limit(0), []
+    waiting = save_step(_in_bounded_teams(waiting, keys))
     while n_waiting := waiting.count():
         n_bundles = 2 * n_waiting // sizing.MAX_TASK_EDGES + 1
-        teams = _unhindered_teams(waiting, keys, seed=len(coloured))
-        active = save_step(teams.withColumn("bundle", F.pmod("team.draw", n_bundles)).drop("team"))
+        bundle = F.pmod(F.xxhash64("team"), n_bundles)
+        active = save_step(_unhindered(waiting, keys).withColumn("bundle", bundle))
         in_use = join_lookup(edges, active.select(*segment, "bundle").distinct(), segment)
         rows = active.unionByName(in_use, allowMissingColumns=True)
         chosen = sizing.solve_in_tasks(
-            rows.select(*keys, "bundle", "host", "segment", "edge"),
+            rows.select(*keys, "bundle", "host", "turn", "segment", "edge"),
             [*keys, "bundle"],
             in_task.least_free_colours,
             _RESULT,
@@ -53,20 +70,18 @@ def _by_joins(waiting: DataFrame, keys: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, coloured)
 
 
-def _unhindered_teams(waiting: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-    """The rows of those hosts that have no neighbour in a stronger ``team``.
+def _in_bounded_teams(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each host's ``team``. One too large for a task is cut into runs of its hosts."""
+    host, in_turn = [*keys, "host"], Ordering(["team"], ["turn", "host"])
+    hosts = in_turn.prepare(rows.select(*host, "turn", F.slice("turn", 1, 2).alias("team")))
+    counted = in_turn.sum_before(hosts, "n_rows", -F.col("turn")[2])
+    team = F.array_append("team", F.floor(F.col("n_rows") / sizing.MAX_TASK_EDGES))
+    return join_lookup(rows, counted.select(*host, team.alias("team")), host)
 
-    A host's team is its most crowded segment, so a whole LAN can be coloured in one step. A team
-    too large for a task sends a random share of its hosts.
-    """
-    host, segment = [*keys, "host"], [*keys, "segment"]
-    strength = F.struct(F.count("*").alias("size"), F.xxhash64(*segment, F.lit(seed)).alias("draw"))
-    offers = join_lookup(waiting, waiting.groupBy(segment).agg(strength.alias("team")), segment)
-    choices = offers.groupBy(host).agg(F.max("team").alias("team"))
-    seats = save_step(join_lookup(waiting, choices, host))
-    strongest = seats.groupBy(segment).agg(F.max("team").alias("strongest"))
-    hindered = join_lookup(seats, strongest, segment).where(F.col("team") < F.col("strongest"))
-    free = save_step(join_lookup(seats, hindered.select(host).distinct(), host, "left_anti"))
-    shares = free.groupBy("team").agg(F.ceil(F.count("*") / sizing.MAX_TASK_EDGES).alias("shares"))
-    is_sent = F.pmod(F.xxhash64(*host, F.lit(seed)), F.col("shares")) == 0
-    return join_lookup(free, shares, ["team"]).where(is_sent).drop("shares")
+
+def _unhindered(waiting: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the teams in which no host has a neighbour in an earlier team."""
+    segment = [*keys, "segment"]
+    firsts = waiting.groupBy(segment).agg(F.min("team").alias("first"))
+    hindered = join_lookup(waiting, firsts, segment).where(F.col("team") > F.col("first"))
+    return join_lookup(waiting, hindered.select("team").distinct(), ["team"], "left_anti")

@@ -104,11 +104,11 @@ def least_costs(ports: list[tuple[str, str | None, int | None]]) -> Iterator[tup
     return ((name, *path) for (kind, name), *path in shortest_paths(arcs) if kind == _HOST)
 
 
-def least_free_colours(members: list[tuple[str | None, str, int | None]]) -> Iterator[tuple]:
-    """Give each host of (host, segment, null) the least colour that its segments do not use.
+def least_free_colours(members: list[tuple]) -> Iterator[tuple]:
+    """Give each host of (host, turn, segment, null) the least colour that its segments do not use.
 
-    Rows (null, segment, edge) tell the colours in use already: runs of them start at one edge and
-    end before the next. Hosts on many segments choose first, which tends to save colours.
+    Hosts choose by turn and then by name. Rows (null, null, segment, edge) tell the colours in use
+    already: runs of them start at one edge and end before the next.
     """
     segments_of, edges_of = defaultdict(list), defaultdict(list)
 
@@ -121,12 +121,12 @@ def least_free_colours(members: list[tuple[str | None, str, int | None]]) -> Ite
         place = bisect_right(edges, colour)
         return edges[place] if place % 2 else colour
 
-    for host, segment, edge in members:
+    for host, turn, segment, edge in members:
         if host is None:
             toggle(edges_of[segment], edge)
         else:
-            segments_of[host].append(edges_of[segment])
-    for host, segments in sorted(segments_of.items(), key=lambda it: (-len(it[1]), it[0])):
+            segments_of[*turn, host].append(edges_of[segment])
+    for (*_, host), segments in sorted(segments_of.items()):
         colour = 1
         while (free := max(next_free(edges, colour) for edges in segments)) > colour:
             colour = free
