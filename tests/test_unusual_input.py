@@ -83,7 +83,7 @@ def test_unknown_revision_is_refused(spark, tables):
         ("a: [?x, ? y, {'k' :v}]", {"a": ["?x", {"y": None}, {"k": "v"}]}),
         ("a: {b:}\nc: x:,y\nd: 'x:]'", {"a": {"b": None}, "c": "x:,y", "d": "x:]"}),
         ("a: |\n  -\tx\n  \t\n  \t# y\nb:\n-\t'k: v'", {"a": "-\tx\n\t\n\t# y\n", "b": ["k: v"]}),
-        ("\ufeffa: é😀\r\n \t\r\nb:\r\n \tx\r\nc:\r\n- \t[1]", {"a": "é😀", "b": "x", "c": [1]}),
+        ("\ufeffa: é😀\r\n \t\r\nb:\r\n \tx\r\nc:\r\n- \t[1]", {"a": "é😀", "b": "x", "c": [[1]]}),
         ("a: x\u2028y\x85\nb: \"\\ufdd3 :z\"", {"a": "x\u2028y\x85", "b": "\ufdd3 :z"}),
     ],
 )

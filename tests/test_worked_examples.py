@@ -22,6 +22,8 @@ from tests.support.examples import config, design, device, files, port, reading,
 from tests.support.tables import assert_same_rows, at, write_tables
 
 HOST_MASK = "255.255.255.255"
+# This key, like all credentials here, is made up for the tests.
+KEY = {"keyid": 0, "key_string": "made-up", "crypto_algorithm": "MD5"}
 
 
 class Example(NamedTuple):
@@ -331,6 +333,197 @@ CONFIGS = [
         device_intent=[design("r1", port("Loopback 0", "10.0.0.1"))],
         config_files=[config("r1", "interface Loopback1\n")],
     ),
+    example(
+        designs.check_private_address,
+        "pos reason",
+        (1, "not_private"),
+        (2, "not_private"),
+        (3, "malformed"),
+        device_intent=[
+            design("r1", *(port("a", it) for it in ("192.0.0.8", "192.0.0.9", "100.64.0.1", "::1")))
+        ],
+    ),
+    example(
+        designs.description_peer_check,
+        "pos subnet status",
+        (0, "10.0.0.0/24", "confirmed"),
+        (1, "10.0.1.0/24", "not_shared"),
+        (2, None, "no_address"),
+        (3, None, "self"),
+        (4, None, "unknown_peer"),
+        device_intent=[
+            design(
+                "r1",
+                port("a", "10.0.0.1") | {"description": " link  to r2"},
+                port("b", "10.0.1.1") | {"description": "link to r2"},
+                *(port("c", None) | {"description": f"link to r{n}"} for n in (2, 1, 3)),
+                port("d", None) | {"description": "Link to r2"},
+            ),
+            design("r2", port("a", "10.0.0.2"), port("b", "10.0.1.2", "255.255.255.128")),
+            design("r3", network="elsewhere"),
+        ],
+    ),
+    example(
+        snapshots.frequent_config_lines,
+        "line n_configs",
+        ("ip cef", 2),
+        ("IP cef", 1),
+        config_files=[
+            config("r1", "outdated"),
+            config("r1", "ip cef\n  ip  cef\n! note\nusername made-up", day=1),
+            config("r2", "ip cef \r\nIP cef\n\n key-string made-up", day=1),
+        ],
+    ),
+    example(
+        audit.interface_availability,
+        "up_seconds down_seconds n_outages longest_outage_seconds availability",
+        (60, 20, 2, 15, 0.75),
+        interface_readings=[
+            reading("r1", "Vlan1", polled_at=at(seconds=second), active=active, admin_up=enabled)
+            for second, active, enabled in [
+                (0, True, True),
+                (60, False, True),
+                (65, False, False),
+                (100, False, True),
+                (115, True, True),
+            ]
+        ],
+    ),
+    example(
+        audit.interface_conditions,
+        "has_prefix is_up in_supernet has_mtu has_single_prefix has_public_address",
+        (True, True, True, True, True, False),
+        (False, False, False, False, False, True),
+        interface_readings=[
+            reading("r1", "Loopback0", "172.16.0.1/32", mtu=1500),
+            reading("r1", "loopback1", "224.0.0.1/4", None, active=None),
+        ],
+    ),
+    example(
+        inventory.inventory_coverage,
+        "host has_design has_config last_polled_at status",
+        ("r1", True, True, at(days=2), "complete"),
+        ("r2", False, False, None, "incomplete"),
+        ("R1", True, False, None, "unmanaged"),
+        inventory_hosts=[device("r1"), device("r2")],
+        device_intent=[design("r1"), design("R1")],
+        config_files=[config("r2", ""), config("R1", "", day=1)],
+        interface_readings=[reading("r1", "a", polled_at=at(days=day)) for day in (2, 1)],
+    ),
+    example(
+        topology.l3_segments,
+        "subnet host n_hosts",
+        ("10.0.0.0/24", "r1", 2),
+        ("10.0.0.0/24", "r2", 2),
+        interface_readings=[
+            *(reading(host, name, "10.0.0.0/24") for host in ("r1", "r2") for name in "ab"),
+            reading("r3", "a", "10.0.0.0/24", active=False),
+            reading("r4", "a", "10.0.0.0/24", network="elsewhere"),
+        ],
+    ),
+    example(
+        snapshots.live_state_drift,
+        "interface field configured reported",
+        ("Vlan1", "mtu", "1500", "9000"),
+        ("Vlan2", "presence", "present", "absent"),
+        config_files=[config(host, "interface Vlan 1\ninterface Vlan2\n") for host in ("r1", "r2")],
+        interface_readings=[reading("r1", "Vlan1", mtu=9000), reading("r3", "Vlan1")],
+    ),
+    example(
+        designs.ospf_area_conflicts,
+        "pos net_pos interface_area net_area",
+        (0, 1, "0.0.0.0", "0.0.1.0"),
+        device_intent=[
+            design(
+                "r1",
+                port("a", "10.0.0.1", area="0"),
+                ospf={"nets": [{"ip": "10.0.0.1", "area": it} for it in ("0.0.0.0", "256", "x")]},
+            )
+        ],
+    ),
+    example(
+        designs.ospf_dangling_references,
+        "kind pos target problem",
+        ("no_passive", 2, "vlan1", "missing"),
+        ("net", 0, "10.0.0.2", "disabled"),
+        device_intent=[
+            design(
+                "r1",
+                port("Vlan 1", "10.0.0.1") | {"enabled": None},
+                port("Vlan2", "10.0.0.2") | {"enabled": False},
+                ospf={
+                    "no_passives": [{"name": "Vlan1"}, None, {"name": "vlan1"}],
+                    "nets": [{"ip": "10.0.0.2"}, {"ip": "10.0.0.1"}],
+                },
+            )
+        ],
+    ),
+    example(
+        designs.ospf_key_mismatches,
+        "subnet n_hosts n_agreeing",
+        ("10.0.0.0/24", 3, 2),
+        device_intent=[
+            design(
+                f"r{n}",
+                port("a", f"10.0.0.{n}", area="0", key_chain="k"),
+                keychains=[{"chainname": "k", "keys": [{"keyid": n // 3, "key_string": "made-up"}]}],
+            )
+            for n in (1, 2, 3)
+        ],
+    ),
+    example(
+        designs.ospf_segment_mismatches,
+        "attribute found n_hosts",
+        ("mtu", ("10000", "1500"), 2),
+        ("authenticated", ("false", "true"), 2),
+        device_intent=[
+            design("r1", port("a", "10.0.0.1", area="0", net_type="BroadCast") | {"mtu": 10000}),
+            design("r2", port("a", "10.0.0.2", area="0.0.0.0", key_chain="k")),
+            design("r3", port("a", "10.0.0.3", area="1"), network="elsewhere"),
+        ],
+    ),
+    example(
+        audit.public_ipv4_interfaces,
+        "host address site",
+        ("r1", "192.0.0.9", "North"),
+        ("r2", "224.0.0.1", None),
+        inventory_hosts=[device("r1", site="North")],
+        interface_readings=[
+            reading("r1", "a", "192.0.0.9/8", active=False),
+            *(reading("r1", "b", it) for it in ("224.0.0.2/4", "100.64.0.1/10")),
+            reading("r2", "a", "224.0.0.1/4"),
+            reading("r2", "b", "224.0.0.1"),
+        ],
+    ),
+    example(
+        rendering.render_keychains,
+        "host text",
+        ("r1", "!\nkey chain k\n key 0\n  key-string made-up\n    cryptographic-algorithm MD5\n!"),
+        ("r2", "!\nkey chain k\n description d\n!"),
+        ("r3", "!"),
+        ("r4", ""),
+        device_intent=[
+            design("r1", keychains=[{"chainname": "k", "keys": [{"key_string": "x"}, KEY]}]),
+            design("r2", keychains=[{"chainname": "k", "description": "d "}]),
+            design("r3", keychains=[None, {"keys": [KEY]}]),
+            design("r4"),
+        ],
+    ),
+    example(
+        designs.undefined_key_chains,
+        "host key_chain problem",
+        ("r1", "K", "undefined"),
+        ("r1", "bare", "no_keys"),
+        ("r2", "k", "undefined"),
+        device_intent=[
+            design(
+                "r1",
+                *(port("a", None, key_chain=name) for name in ("k", "K", "bare")),
+                keychains=[{"chainname": "k", "keys": [KEY]}, {"chainname": "bare", "keys": [{}]}],
+            ),
+            design("r2", port("a", None, key_chain="k")),
+        ],
+    ),
     example(
         rendering.rollout_waves,
         "host wave n_add n_remove",
