@@ -8,8 +8,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from netsieve.functions.interfaces import Selector
 from netsieve.operators.intent_files import FAILURE_EXIT_CODE
+from netsieve.operators.selection import Selector
 from netsieve.plans import (
     addressing,
     audit,
@@ -130,12 +130,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
             command.add_argument("--files-per-batch", type=int, metavar="N")
             command.add_argument("--every", help="keep running at this pace, like '1 minute'")
         elif parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTIONS:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                default=parameter.default,
-                help="default: %(default)s",
-                **_OPTIONS[parameter.annotation],
-            )
+            flag = f"--{parameter.name.replace('_', '-')}"
+            ways = command.add_mutually_exclusive_group()
+            reading = _OPTIONS[parameter.annotation]
+            ways.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+            if parameter.annotation == Selector:
+                ways.add_argument(f"{flag}-table", metavar="PARQUET", help="the same as a table")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -172,6 +172,9 @@ def _run_job(job: Callable[..., DataFrame], args: argparse.Namespace, out: Resul
     )
     parameters = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in parameters if name in args}
+    for name in options:
+        if path := getattr(args, f"{name}_table", None):
+            options[name] = out.spark.read.parquet(path)
     if "options" in parameters:
         options["options"] = StreamOptions(args.files_per_batch, args.every)
     if "out_dir" in parameters:
@@ -198,7 +201,7 @@ def _run(args: argparse.Namespace) -> int:
     if not args.out and (args.report or not job):
         raise ValueError("name the folder of the results with --out")
     out = Results(build_session(args.master), args.out)
-    result = _run_job(job, args, out) if job else out.table(args.table).read()
+    result = _run_job(job, args, out) if job else out.read(args.table)
     if args.report:
         Report(out, args.report).replace(result)
     _print(result, args)

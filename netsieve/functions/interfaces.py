@@ -1,7 +1,5 @@
 """Predicates on a table of interfaces, whether it comes from readings or from config text."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,20 +22,6 @@ PROPERTIES = (
 TYPES = ("Loopback", "FastEthernet", "GigabitEthernet", "TenGigabitEthernet", "Tunnel")
 DEFAULT_MTU = 1500
 
-Selector = str | Sequence[str] | None
-
-
-def selected(name: Column, selector: Selector) -> Column:
-    """Whether a name matches a pattern as a whole, or is in a list. Case does not matter.
-
-    An empty selector selects every name.
-    """
-    if not selector:
-        return F.lit(True)
-    if isinstance(selector, str):
-        return name.rlike(rf"(?di)\A(?:{selector})\z")
-    return F.lower(name).isin([each.lower() for each in selector])
-
 
 def has_prefix(prefix: str | Column) -> Column:
     """Whether the interface's name starts with a literal, case-sensitive prefix."""

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from netsieve.functions import interfaces, ipv4
 from netsieve.functions.arrays import length_of, once
-from netsieve.functions.interfaces import Selector
 from netsieve.functions.ipv4 import Subnet
 from netsieve.operators import inventory, totals
+from netsieve.operators.selection import Selector, selected
 from netsieve.operators.skew import latest
-from netsieve.small_tables import broadcast_small, small_frame
+from netsieve.small_tables import collect_small, small_frame
 
 INTERFACE = ["network", "host", "interface"]
 READING_ORDER = ["polled_at", "reading_id"]
@@ -48,9 +48,7 @@ def chosen_properties(properties: Sequence[str] | None) -> list[str]:
 
 def matching(table: DataFrame, devices: Selector = None, names: Selector = None) -> DataFrame:
     """The interfaces whose host and name match the selectors."""
-    return table.where(
-        interfaces.selected(F.col("host"), devices) & interfaces.selected(F.col("interface"), names)
-    )
+    return selected(selected(table, "interface", names), "host", devices)
 
 
 def _offenders(covered: DataFrame) -> DataFrame:
@@ -88,21 +86,22 @@ def invalid_policies(policies: DataFrame) -> DataFrame:
 def with_policies(table: DataFrame, policies: DataFrame) -> DataFrame:
     """Pair each interface with every valid policy whose prefix starts its name.
 
-    Adds ``in_supernet``. Joining on the first letter, and on '' for the empty prefix, makes this a
-    broadcast hash join, so ``table`` is not shuffled and may be a stream.
+    Adds ``in_supernet``. A name is cut to each length that a prefix has, and the cuts are looked up
+    in a broadcast hash join. So only matching pairs are formed, and ``table`` is not shuffled.
     """
     valid = policies.where(_policy_fault().isNull()).select(
-        "*",
-        F.left("prefix", F.lit(1)).alias("_initial"),
-        *Subnet.of_cidr(F.col("supernet")).columns("_policy_"),
+        "*", *Subnet.of_cidr(F.col("supernet")).columns("_policy_")
     )
+    rows = collect_small(valid, "policies")
+    lengths = F.lit(sorted({len(row.prefix) for row in rows})).cast("array<int>")
+    length, name = F.col("_length"), F.col("interface")
     is_inside = Subnet.from_columns("_own_").within(Subnet.from_columns("_policy_"))
-    initials = F.array_distinct(F.array(F.left("interface", F.lit(1)), F.lit("")))
     return (
         table.select("*", once(*Subnet.parse(F.col("primary_network")).columns("_own_")))
-        .withColumn("_initial", F.explode(initials))
-        .join(broadcast_small(valid, "policies"), "_initial")
-        .where(interfaces.has_prefix(F.col("prefix")))
+        .withColumn("_length", F.explode(lengths))
+        .where(length <= F.length(name))
+        .withColumn("prefix", F.left(name, length))
+        .join(F.broadcast(small_frame(policies.sparkSession, rows, valid.schema)), "prefix")
         .select(*table.columns, *policies.columns, is_inside.alias("in_supernet"))
     )
 

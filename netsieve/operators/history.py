@@ -14,17 +14,18 @@ READINGS = Ordering(INTERFACE, READING_ORDER)
 UPLOADS = Ordering(DEVICE, ["uploaded_at", "config_id"])
 SETTINGS = ("admin_up", "primary_address", "mtu", "description")
 
+# A version is a run of readings with equal settings, and is valid until the next one starts.
+VERSION_COLUMNS = {
+    "run_no": "version",
+    "run_start": "valid_from",
+    "run_end": "valid_to",
+    "n_rows": "n_readings",
+}
+
 
 def versions(readings: DataFrame) -> DataFrame:
-    """One row per run of readings with equal settings, valid until the next run starts."""
-    return READINGS.runs(readings, SETTINGS).select(
-        *INTERFACE,
-        F.col("run_no").alias("version"),
-        F.col("run_start").alias("valid_from"),
-        F.col("run_end").alias("valid_to"),
-        *SETTINGS,
-        F.col("n_rows").alias("n_readings"),
-    )
+    """The versions of each interface, worked out from all its readings at once."""
+    return READINGS.runs(readings, SETTINGS).withColumnsRenamed(VERSION_COLUMNS)
 
 
 def as_of(stored_versions: DataFrame, time: datetime) -> DataFrame:
@@ -76,17 +77,17 @@ def availability(readings: DataFrame) -> DataFrame:
     )
 
 
-def config_changes(digests: DataFrame) -> DataFrame:
-    """Per device, its files, their distinct contents, and how often and when those changed."""
-    is_change = F.col("before") != F.col("digest")
-    return (
-        UPLOADS.previous(UPLOADS.prepare(digests), "before", F.col("digest"))
-        .groupBy(DEVICE)
-        .agg(
-            F.count("*").alias("n_files"),
-            F.count_distinct("digest").alias("n_versions"),
-            F.count_if(is_change).alias("n_changes"),
-            F.max(F.when(is_change, F.col("uploaded_at"))).alias("last_changed_at"),
-            F.max_by("config_id", F.struct(*UPLOADS.order)).alias("last_config_id"),
-        )
+def config_changes(runs: DataFrame, last_files: DataFrame) -> DataFrame:
+    """Per device of ``last_files``: its files, their distinct contents, and their changes.
+
+    ``runs`` are the runs of files with one ``digest``, and ``last_files`` include a device's last.
+    """
+    is_change = F.col("run_no") > 1
+    totals = runs.groupBy(DEVICE).agg(
+        F.sum("n_rows").alias("n_files"),
+        F.count_distinct("digest").alias("n_versions"),
+        F.count_if(is_change).alias("n_changes"),
+        F.max(F.when(is_change, F.col("run_start"))).alias("last_changed_at"),
     )
+    last = F.max_by("config_id", F.struct(*UPLOADS.order)).alias("last_config_id")
+    return totals.join(last_files.groupBy(DEVICE).agg(last), DEVICE)

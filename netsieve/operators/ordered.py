@@ -130,6 +130,41 @@ class Ordering:
             )
         )
 
+    def extended_runs(
+        self, runs: DataFrame, recent: DataFrame, fresh: DataFrame, values: Sequence[str]
+    ) -> DataFrame:
+        """Earlier ``runs`` after distinct ``fresh`` rows, of any age, have joined their rows.
+
+        A group is rebuilt only from its earliest fresh row on, so ``recent`` need not hold any older
+        rows. One row stands in for those of the run that is cut there. All inputs are read twice.
+        """
+        keys, time, cut = list(self.keys), self.order[0], F.col("_cut")
+        cuts = materialize(fresh.groupBy(keys).agg(F.min(time).alias("_cut")))
+        n_bytes = cuts.agg(skew.total_bytes()).first()[0]
+        again = skew.join_lookup(recent, cuts, keys, n_bytes=n_bytes).where(F.col(time) >= cut)
+        marked = skew.join_lookup(runs, cuts, keys, "left", n_bytes)
+        is_reopened = cut.isNotNull() & (F.coalesce("run_end", cut) >= cut)
+        first = F.struct("run_no", F.col("run_start").alias(time), *values).alias("_first")
+        stumps = materialize(
+            marked.where(is_reopened)
+            .select(*keys, "n_rows", first)
+            .unionByName(again.select(*keys, F.lit(-1).alias("n_rows")), allowMissingColumns=True)
+            .groupBy(keys)
+            .agg(F.min("_first").alias("_first"), F.sum("n_rows").alias("_n_before"))
+            .where(F.col("_n_before") > 0)
+        )
+        rows = fresh.unionByName(again.drop("_cut")).unionByName(
+            stumps.select(*keys, "_first.*"), allowMissingColumns=True
+        )
+        unseen = F.when(F.col("run_no") == 1, F.col("_n_before") - 1)
+        rebuilt = skew.join_lookup(self.runs(rows, values), stumps, keys, "left").withColumns(
+            {
+                "run_no": F.col("run_no") + F.coalesce(F.col("_first.run_no") - 1, F.lit(0)),
+                "n_rows": F.col("n_rows") + F.coalesce(unseen, F.lit(0)),
+            }
+        )
+        return marked.where(~is_reopened)[runs.columns].unionByName(rebuilt[runs.columns])
+
     def _before(
         self,
         rows: DataFrame,

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsieve.functions import interfaces, ipv4
-from netsieve.functions.interfaces import Selector
-from netsieve.operators import audit, history
+from netsieve.operators import audit, history, inventory
 from netsieve.operators.audit import INTERFACE, LOOPBACK_PREFIX, LOOPBACK_SUPERNET, OFFENCE
+from netsieve.operators.selection import Selector
 from netsieve.operators.skew import join_lookup
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
+from netsieve.sources.run_history import RunHistory
 
 
-def _state(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
-    return Fleet(spark, source).interface_state(*columns)
+def _state(spark: SparkSession, source: Source, *columns: str, **selectors: Selector) -> DataFrame:
+    return Fleet(spark, source).interface_state(*columns, **selectors)
 
 
 def l3_design_check(
@@ -32,9 +33,9 @@ def l3_design_check(
     ``devices`` and ``names`` narrow the audit as in ``select_interfaces``.
     A supernet that is malformed or has host bits set raises ValueError.
     """
-    state = _state(spark, source, "reading_id", *audit.POLICY_PROPERTIES)
-    offenders = audit.offenders(audit.matching(state, devices, names), prefix, supernet)
-    return offenders.select(*INTERFACE, "reading_id", *OFFENCE)
+    columns = "reading_id", *audit.POLICY_PROPERTIES
+    state = _state(spark, source, *columns, devices=devices, names=names)
+    return audit.offenders(state, prefix, supernet).select(*INTERFACE, "reading_id", *OFFENCE)
 
 
 def interface_conditions(
@@ -73,7 +74,7 @@ def audit_policies(
     """
     fleet, results = Fleet(spark, source), Results(spark, out_dir)
     results.table("invalid_policies").replace(audit.invalid_policies(fleet.policies))
-    state = audit.matching(fleet.interface_state(*audit.POLICY_PROPERTIES), devices, names)
+    state = fleet.interface_state(*audit.POLICY_PROPERTIES, devices=devices, names=names)
     offenders = audit.policy_offenders(state, fleet.policies).select(
         "policy_id", *INTERFACE, *OFFENCE
     )
@@ -83,6 +84,17 @@ def audit_policies(
     return stored.fillna("", "policy_id")
 
 
+def group_policy_audit(spark: SparkSession, source: Source, *, group: str = "managed") -> DataFrame:
+    """Check the hosts of one inventory group, its subgroups included, against all policies.
+
+    The members select the interfaces as a table, so a group may be of any size.
+    """
+    fleet = Fleet(spark, source)
+    members = inventory.memberships(fleet.hosts, fleet.groups).where(F.col("group_name") == group)
+    state = fleet.interface_state(*audit.POLICY_PROPERTIES, devices=members)
+    return audit.policy_offenders(state, fleet.policies).select("policy_id", *INTERFACE, *OFFENCE)
+
+
 def select_interfaces(
     spark: SparkSession,
     source: Source,
@@ -93,10 +105,10 @@ def select_interfaces(
 ) -> DataFrame:
     """Show chosen properties of the interfaces that match a device and a name selector.
 
-    A selector is a pattern or a list of names, and an empty one selects all.
+    A selector is a pattern or a list of names, and an empty one selects all. It may also be a table
+    with the column ``host`` or ``interface``, which selects exactly the names in it.
     """
-    state = _state(spark, source, *audit.chosen_properties(properties))
-    return audit.matching(state, devices, names)
+    return _state(spark, source, *audit.chosen_properties(properties), devices=devices, names=names)
 
 
 def mtu_audit(
@@ -135,7 +147,7 @@ def one_public_ipv4(
     An empty ``by`` gives one answer for the whole fleet. ``devices`` and ``names`` narrow the audit
     as in ``select_interfaces``.
     """
-    state = audit.matching(_state(spark, source, "primary_address"), devices, names)
+    state = _state(spark, source, "primary_address", devices=devices, names=names)
     return audit.count_public(state, by or ())
 
 
@@ -168,21 +180,17 @@ def interface_availability(spark: SparkSession, source: Source) -> DataFrame:
 def interface_history(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Merge readings into a versioned history of each interface's settings, and return it.
 
-    A late reading can split a stored version, so the settings of all readings are kept in
-    ``settings_log``. Only the interfaces with new readings are rebuilt in ``interface_history``,
-    and only their buckets of the log are read.
+    A late reading can split a stored version, so the settings of all readings are kept by day in
+    ``settings_log``. In ``interface_history``, an interface is rebuilt from its earliest new reading
+    on, and no earlier day of the log is read.
     """
-    results = Results(spark, out_dir)
-    log = results.table("settings_log", bucket_by=INTERFACE)
-    versions = results.table("interface_history", INTERFACE)
-    batch = Fleet(spark, source).readings.select(
-        *INTERFACE, *audit.READING_ORDER, *history.SETTINGS
-    )
-    # A run that stopped between its two writes is replayed, together with this run's readings.
-    run = versions.latest_commit().number + 1
-    if log.latest_commit().batch_id == run:
-        batch = batch.unionByName(log.latest_change())
-    known = log.lookup(batch, run)
-    fresh = batch.distinct().join(known, "reading_id", "left_anti")[batch.columns]
-    versions.upsert(history.versions(known.unionByName(log.append(fresh, run))), run)
-    return versions.read()
+    versions = RunHistory(
+        Results(spark, out_dir),
+        "interface_history",
+        "settings_log",
+        history.READINGS,
+        history.SETTINGS,
+        history.VERSION_COLUMNS,
+    ).merge(Fleet(spark, source).readings)
+    period = ["version", "valid_from", "valid_to"]
+    return versions.select(*INTERFACE, *period, *history.SETTINGS, "n_readings")

@@ -9,6 +9,7 @@ from netsieve.plans.common_sql import (
     VALID_POLICIES,
     lies_within,
 )
+from netsieve.plans.inventory_sql import GROUP_MEMBERS
 
 L3_DESIGN_CHECK = f"""
 WITH {CURRENT_STATE}
@@ -34,6 +35,11 @@ FROM state JOIN policies ON starts_with(interface, prefix)
 WHERE n_prefixes <= 1 AND NOT (in_supernet AND is_up)
 """
 
+GROUP_POLICY_AUDIT = f"""
+SELECT * FROM ({AUDIT_POLICIES})
+WHERE lower(host) IN (SELECT lower(host) FROM ({GROUP_MEMBERS}) WHERE group_name = 'managed')
+"""
+
 SELECT_INTERFACES = f"""
 WITH {CURRENT_STATE}
 SELECT network, host, interface, active, mtu, primary_address, description

@@ -22,10 +22,13 @@ def _texts(spark: SparkSession, source: Source, text: Column) -> DataFrame:
 
 
 def _configs(fleet: Fleet, designs: DataFrame, config: Column, *columns: Column) -> DataFrame:
-    """Whole configs, sorted within each file so that a lookup by host skips most of it."""
+    """Whole configs in ranges of hosts, so that a lookup by host skips all files but one.
+
+    The designs are sorted, which are much smaller than their configs.
+    """
     return (
         designs.join(inventory.domains(fleet.hosts, fleet.groups), "host", "left")
-        .sortWithinPartitions("host")
+        .orderBy("host")
         .select("host", *columns, config.alias("config"))
     )
 

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netsieve.functions.interfaces import Selector, selected
 from netsieve.operators import audit, config_checks, configs, drift, inventory
 from netsieve.operators.config_checks import RequiredLine
+from netsieve.operators.selection import Selector, selected
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
 from netsieve.sources.snapshots import SnapshotStore, is_at
@@ -51,7 +51,7 @@ def l3_analysis(
     results, policy_table = Results(spark, out_dir), audit.policy_table(spark, policies)
     stored = _stored(Fleet(spark, source), results, network, snapshot)
     file_key = ["config_id", "network", "snapshot", "host"]
-    files = configs.with_host(stored).where(selected(F.col("host"), devices))
+    files = selected(configs.with_host(stored), "host", devices)
     table = results.table("l3_interfaces").replace(
         configs.extract_interfaces(files.select(*file_key, "text"))
     )

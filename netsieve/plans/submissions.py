@@ -36,12 +36,12 @@ def check_limits(spark: SparkSession, source: Source) -> DataFrame:
 def host_verdicts(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Publish the verdict on each host's latest submissions, with the last one that passed.
 
-    Replaces the report ``host_verdicts`` in Parquet, JSON and CSV.
+    Replaces the report ``host_verdicts`` in Parquet, JSON and CSV, with a range of hosts per file.
     """
     fleet = Fleet(spark, source)
     verdicts = submissions.judge(fleet.submissions, fleet.rule_book())
     report = Report(Results(spark, out_dir), "host_verdicts")
-    return report.replace(submissions.current_verdicts(verdicts))
+    return report.replace(submissions.current_verdicts(verdicts).orderBy("host", "section"))
 
 
 def assemble_device_intent(spark: SparkSession, source: Source) -> DataFrame:

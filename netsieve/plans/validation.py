@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netsieve.functions import interfaces
-from netsieve.functions.interfaces import Selector, selected
 from netsieve.operators import audit, intent_files, inventory, lint, rules, totals, validation
 from netsieve.operators.audit import INTERFACE, OFFENCE
 from netsieve.operators.ordered import sorted_and_numbered
 from netsieve.operators.rules import RuleBook, TypeCheck
+from netsieve.operators.selection import Selector, selected
 from netsieve.operators.skew import join_lookup
 from netsieve.session import materialize
 from netsieve.sources.fleet import Fleet, Source
@@ -126,21 +126,20 @@ def check_devices(
     ``lint_findings``, ``violations``, ``design_offenders`` and ``policy_offenders``.
     """
     fleet, results = Fleet(spark, source), Results(spark, out_dir)
-    is_selected, book = selected(F.col("host"), devices), fleet.rule_book()
-    hosts = fleet.hosts.where(is_selected)
+    hosts, book = selected(fleet.hosts, "host", devices), fleet.rule_book()
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
         return results.table(f"device_checks/{name}").replace(rows)
 
-    files = lint.in_host_folders(fleet.intent_files, "*.yml")
-    faults = lint.lint(files.where(selected(lint.host_folder(), devices)))
+    files = lint.in_host_folders(fleet.intent_files, "*.yml").withColumn("host", lint.host_folder())
+    faults = lint.lint(selected(files, "host", devices))
     faults = faults.withColumn("host", lint.host_folder()).join(hosts, "host", "left_semi")
     faults = stored("lint_findings", faults)
-    docs = fleet.intent_documents(book).where(is_selected)
+    docs = selected(fleet.intent_documents(book), "host", devices)
     checks = intent_files.check_declared(hosts, docs, book)
-    live = fleet.interface_state("primary_address", *audit.POLICY_PROPERTIES)
-    state = join_lookup(audit.matching(live, devices, names), hosts.select("host"), ["host"])
-    state = materialize(state)
+    columns = "primary_address", *audit.POLICY_PROPERTIES
+    live = fleet.interface_state(*columns, devices=devices, names=names)
+    state = materialize(join_lookup(live, hosts.select("host"), ["host"]))
     by_design = audit.offenders(state, audit.LOOPBACK_PREFIX, audit.LOOPBACK_SUPERNET)
     by_policy = audit.policy_offenders(state, fleet.policies)
     counts = totals.counts_per_key(

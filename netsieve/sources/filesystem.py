@@ -13,7 +13,7 @@ def glob_escaped(path: str) -> str:
 
 
 class FileSystem:
-    """Lists paths and reads or creates small files. It cannot delete or overwrite."""
+    """Inspects paths and reads or creates small files. It cannot delete or overwrite."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -37,10 +37,6 @@ class FileSystem:
         """The scheme and authority of the file system, like ``hdfs://cluster``."""
         return self._hadoop.getUri().toString()
 
-    def glob(self, pattern: str) -> list[str]:
-        matches = self._hadoop.globStatus(self._path(pattern)) or ()
-        return [match.getPath().toString() for match in matches]
-
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
@@ -54,11 +50,15 @@ class FileSystem:
 
     def create(self, path: str, content: str | bytes = "") -> None:
         """Create a new file, which others see whole or not at all."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._hadoop.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
-        if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
+        self.publish(draft, path)
+
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its name, which must be unused."""
+        if self.exists(path) or not self._hadoop.rename(self._path(draft), self._path(path)):
             raise FileExistsError(f"{path} has been written by someone else")

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from netsieve.operators import audit, configs, intent_files, inventory, rules
 from netsieve.operators.rules import RuleBook, TypeCheck
+from netsieve.operators.selection import Selector
 from netsieve.schemas import SCHEMAS
 from netsieve.session import materialize
 from netsieve.sources import tables
@@ -134,16 +135,19 @@ class Fleet:
     def readings(self) -> DataFrame:
         return self.table("interface_readings")
 
-    def interface_state(self, *columns: str) -> DataFrame:
-        """Each interface with ``columns`` of its latest reading, or of its current config.
+    def interface_state(
+        self, *columns: str, devices: Selector = None, names: Selector = None
+    ) -> DataFrame:
+        """Each selected interface with ``columns`` of its latest reading, or of its current config.
 
         A config's id stands in for ``reading_id``.
         """
         if not (self.locations.from_configs or self.locations.snapshot):
-            return audit.current_state(self.readings, *columns)
+            return audit.current_state(audit.matching(self.readings, devices, names), *columns)
         as_reading = F.col("config_id").alias("reading_id")
         current = configs.current_configs(self.config_files, as_reading, "text")
-        return configs.extract_interfaces(current).select(*audit.INTERFACE, *columns)
+        table = audit.matching(configs.extract_interfaces(current), devices, names)
+        return table.select(*audit.INTERFACE, *columns)
 
     @cached_property
     def policies(self) -> DataFrame:

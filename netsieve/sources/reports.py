@@ -31,7 +31,7 @@ class Report:
 
     def __init__(self, results: Results, name: str):
         self.tables = {
-            form: ResultTable(results.spark, f"{results.folder}/{name}/{form}", (), form, options)
+            form: ResultTable(results.spark, f"{results.folder}/{name}/{form}", form, options)
             for form, options in FORMAT_OPTIONS.items()
         }
 

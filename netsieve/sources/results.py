@@ -1,55 +1,30 @@
-"""Result tables that change all at once or not at all.
+"""Results that are replaced all at once or not at all.
 
-Every write goes to a new folder inside the table's folder. A numbered commit, written last, then
-lists the folders that make up the table, so a job that stops halfway leaves the previous result in
-place. Nothing is overwritten or deleted, which also makes this safe on object stores. A table has
-one writer at a time.
+Each version is a new folder of plain files. A small numbered pointer, written last, names it, so a
+job that stops halfway leaves the previous result in place. Nothing is overwritten or deleted. A
+result has one writer at a time.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from netsieve.operators.skew import join_lookup
 from netsieve.session import new_work_folder
-from netsieve.small_tables import small_frame
 from netsieve.sources.filesystem import FileSystem, glob_escaped
+from netsieve.sources.logs import BatchLog
 
-# This many parts of one tier are merged into one of the next. So a row is rewritten only
-# logarithmically often, and a reader opens only logarithmically many parts.
-PARTS_PER_TIER = 8
 
-# A part of a bucketed table is divided until its buckets hold about this many rows.
-ROWS_PER_BUCKET = 250_000
-MAX_BUCKETS = 4096
+class Version(NamedTuple):
+    """A version's folder. A table also has a ``schema``, and may hold a log up to ``batch_id``."""
 
-
-class Part(NamedTuple):
-    """A folder of rows, and which of its ``n_buckets`` buckets are ``filled``."""
-
-    name: str
-    tier: int = 0
-    n_buckets: int = 1
-    filled: Sequence[int] = (0,)
-
-
-class Commit(NamedTuple):
-    """A table's ``parts``, oldest first, once the folder ``change`` has joined ``parent``."""
-
-    number: int = -1
-    parent: int = -1
-    batch_id: int | None = None
-    change: str | None = None
-    parts: Sequence[Part] = ()
+    folder: str
     schema: dict | None = None
-    keys: Sequence[str] = ()
+    batch_id: int | None = None
 
 
 class VersionedFolder:
@@ -63,198 +38,87 @@ class VersionedFolder:
     def exists(self) -> bool:
         return not self._is_unused(0)
 
-    def latest_commit(self) -> Commit:
-        """Commits are numbered without gaps, so the last is found by bisection, not by listing."""
-        beyond = 1
-        while not self._is_unused(beyond):
-            beyond *= 2
-        return self._load(bisect_left(range(beyond), True, key=self._is_unused) - 1)
+    def latest_version(self) -> Version:
+        if not (n_versions := self._n_versions()):
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return Version(**json.loads(self._files.read_text(self._pointer(n_versions - 1))))
 
     def latest_folder(self) -> str:
         """Where the latest version lies, for tools that read plain files."""
-        return f"{self.path}/{self._written().change}"
+        return f"{self.path}/{self.latest_version().folder}"
 
-    def publish(self, write: Callable[[str], None]) -> None:
+    def publish(
+        self, write: Callable[[str], None], schema: dict | None = None, batch_id: int | None = None
+    ) -> None:
         """Let ``write`` fill a new folder, and make that the latest version."""
-        number = self.latest_commit().number + 1
-        write(f"{self.path}/{(name := _folder_name(number))}")
-        self.commit(Commit(number, change=name))
-
-    def commit(self, commit: Commit) -> None:
-        self._files.create(self._commit_file(commit.number), json.dumps(commit._asdict()))
+        number = self._n_versions()
+        version = Version(f"v{number:08d}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}", schema, batch_id)
+        write(f"{self.path}/{version.folder}")
+        self._files.create(self._pointer(number), json.dumps(version._asdict()))
 
-    def _written(self) -> Commit:
-        if (commit := self.latest_commit()).number < 0:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return commit
-
-    def _load(self, number: int) -> Commit:
-        if number < 0:
-            return Commit()
-        commit = Commit(**json.loads(self._files.read_text(self._commit_file(number))))
-        return commit._replace(parts=[Part(*part) for part in commit.parts])
+    def _n_versions(self) -> int:
+        """Pointers are numbered without gaps, so they are counted by bisection, not by listing."""
+        beyond = 1
+        while not self._is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=self._is_unused)
 
     def _is_unused(self, number: int) -> bool:
-        return not self._files.exists(self._commit_file(number))
+        return not self._files.exists(self._pointer(number))
 
-    def _commit_file(self, number: int) -> str:
-        return f"{self.path}/_commits/{number:08d}.json"
+    def _pointer(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:08d}.json"
 
 
 class ResultTable(VersionedFolder):
-    """A table that is replaced, appended to or, if it has ``keys``, upserted into.
-
-    A table with ``bucket_by`` is stored by a hash of those columns, so that ``lookup`` opens only
-    the buckets that it needs. Only writers need the keys; commits record them for readers.
-
-    A stream passes its ``batch_id``. A replayed batch sees the table as it was before its first
-    attempt, and takes the place of that attempt.
-    """
+    """A table that is replaced whole."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        keys: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
-        bucket_by: Sequence[str] = (),
     ):
         super().__init__(spark, path)
-        self.keys = list(keys)
-        self.bucket_by = list(bucket_by)
         self._format = file_format
         self._options = dict(options or {})
 
     def read(self) -> DataFrame:
-        """The table's current rows."""
-        return self._merged(self._written())
+        version = self.latest_version()
+        schema = StructType.fromJson(version.schema)
+        folder = glob_escaped(f"{self.path}/{version.folder}")
+        return self.spark.read.load(folder, self._format, schema, **self._options)[schema.names]
 
-    def latest_change(self) -> DataFrame:
-        """The rows that were written last."""
-        commit = self._written()
-        return self._scan(commit, [Part(commit.change)])
-
-    def lookup(self, wanted: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """The rows that agree with a row of ``wanted`` in the ``bucket_by`` columns.
-
-        ``wanted`` is read twice. While there is no table, the result has the columns of ``wanted``.
-        """
-        commit = self._before(batch_id)
-        if not commit.parts:
-            return wanted.limit(0)
-        keys, buckets = wanted.select(self.bucket_by).distinct(), None
-        if any(part.n_buckets > 1 for part in commit.parts):
-            buckets = [it for (it,) in keys.select(self._bucket(MAX_BUCKETS)).distinct().collect()]
-        rows = self._merged(commit, buckets)
-        return join_lookup(rows, keys, self.bucket_by, "left_semi")[rows.columns]
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._add(rows, Commit(), None, partition_by)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add ``rows``, and return them as stored."""
-        return self._add(rows, self._before(batch_id), batch_id)
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Replace all stored rows of each key in ``rows``, and return the new rows as stored."""
-        if not self.keys:
-            raise ValueError(f"{self.path} has no keys")
-        return self._add(rows, self._before(batch_id), batch_id)
-
-    def _before(self, batch_id: int | None) -> Commit:
-        latest = self.latest_commit()
-        if batch_id is None or latest.batch_id is None or latest.batch_id < batch_id:
-            return latest
-        if latest.batch_id > batch_id:
-            raise ValueError(f"{self.path} is ahead of batch {batch_id}: wrong stream checkpoint?")
-        return self._load(latest.parent)
-
-    def _add(
-        self, rows: DataFrame, base: Commit, batch_id: int | None, partition_by: Sequence[str] = ()
+    def replace(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), batch_id: int | None = None
     ) -> DataFrame:
-        number = self.latest_commit().number + 1
-        change = Part(self._write(rows, number, partition_by))
-        parts, schema = [*base.parts, change], rows.schema.jsonValue()
-        commit = Commit(number, base.number, batch_id, change.name, parts, schema, self.keys)
-        self.commit(commit._replace(parts=self._compacted(commit)))
-        return self._scan(commit, [change])
-
-    def _compacted(self, commit: Commit) -> list[Part]:
-        """The parts after merging the newest into any full tiers, and bucketing it if large."""
-        older, tier = list(commit.parts[:-1]), 0
-        while [part.tier for part in older].count(tier) >= PARTS_PER_TIER - 1:
-            older, tier = [part for part in older if part.tier > tier], tier + 1
-        newest = commit.parts[len(older) :]
-        n_rows = self._scan(commit, newest).count() if self.bucket_by else 0
-        n_buckets = min(1 << (n_rows // ROWS_PER_BUCKET).bit_length(), MAX_BUCKETS)
-        if len(newest) == n_buckets == 1:
-            return list(commit.parts)
-        rows = self._merged(commit._replace(parts=newest))
-        if n_buckets == 1:
-            return [*older, Part(self._write(rows.hint("rebalance"), commit.number), tier)]
-        dealt = rows.withColumn("_bucket", self._bucket(n_buckets)).hint("rebalance", "_bucket")
-        name = self._write(dealt, commit.number, ["_bucket"])
-        folders = self._files.glob(f"{glob_escaped(self.path)}/{name}/_bucket=*")
-        return [*older, Part(name, tier, n_buckets, [int(it.split("=")[-1]) for it in folders])]
-
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(n_buckets))
-
-    def _write(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> str:
-        name = _folder_name(number)
+        """Make ``rows`` the whole table, and return them as stored."""
         writer = rows.write.format(self._format).options(**self._options)
-        writer.save(f"{self.path}/{name}", partitionBy=list(partition_by))
-        return name
-
-    def _scan(
-        self, commit: Commit, parts: Sequence[Part], buckets: Sequence[int] | None = None
-    ) -> DataFrame:
-        """The rows of some parts, from the given ones of the ``MAX_BUCKETS`` finest buckets."""
-        schema, paths = StructType.fromJson(commit.schema), []
-        for part in parts:
-            folder = glob_escaped(f"{self.path}/{part.name}")
-            wanted = part.filled if buckets is None else {it % part.n_buckets for it in buckets}
-            for bucket in sorted(set(part.filled) & set(wanted)):
-                paths.append(f"{folder}/_bucket={bucket}" if part.n_buckets > 1 else folder)
-        if not paths:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.load(paths, self._format, schema, **self._options)[schema.names]
-
-    def _merged(self, commit: Commit, buckets: Sequence[int] | None = None) -> DataFrame:
-        if len(commit.parts) == 1 or not (keys := list(commit.keys)):
-            return self._scan(commit, commit.parts, buckets)
-        scans = [
-            self._scan(commit, [part], buckets).withColumn("_age", F.lit(age))
-            for age, part in enumerate(reversed(commit.parts))
-        ]
-        # Only the keys of later parts are looked up, so the large first one need not move.
-        changes = reduce(DataFrame.union, scans[:-1])
-        newest = changes.groupBy(keys).agg(F.min("_age").alias("_newest"))
-        rows = join_lookup(changes.union(scans[-1]), newest, keys, "left")
-        current = rows.where(F.coalesce("_newest", "_age") == F.col("_age"))
-        return current[changes.drop("_age").columns]
-
-
-def _folder_name(number: int) -> str:
-    return f"v{number:08d}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        self.publish(writer.partitionBy(*partition_by).save, rows.schema.jsonValue(), batch_id)
+        return self.read()
 
 
 class Results:
-    """The folder in which a job keeps its tables, models and stream checkpoints."""
+    """The folder in which a job keeps its tables, logs, models and stream checkpoints."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_work_folder(spark)
 
-    def table(
-        self, name: str, keys: Sequence[str] = (), bucket_by: Sequence[str] = ()
-    ) -> ResultTable:
-        return ResultTable(self.spark, f"{self.folder}/{name}", keys, bucket_by=bucket_by)
+    def table(self, name: str) -> ResultTable:
+        return ResultTable(self.spark, f"{self.folder}/{name}")
+
+    def log(self, name: str, keys: Sequence[str] = (), day: Column | None = None) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{name}", keys, day)
 
     def versions(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.folder}/{name}")
 
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a table or of a log."""
+        log = self.log(name)
+        return log.read() if log.exists() else self.table(name).read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from netsieve.operators import skew
 from netsieve.schemas import SCHEMAS
 from netsieve.session import materialize
-from netsieve.small_tables import small_frame
+from netsieve.small_tables import collect_small, small_frame
 from netsieve.sources.filesystem import glob_escaped
 from netsieve.sources.results import ResultTable
 
@@ -38,7 +38,7 @@ class SnapshotStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.catalog = ResultTable(spark, f"{folder}/catalog", keys=ADDRESS)
+        self.catalog = ResultTable(spark, f"{folder}/catalog")
         self._texts = f"{folder}/texts"
 
     def save(self, files: DataFrame, announced: DataFrame | None = None) -> None:
@@ -60,18 +60,31 @@ class SnapshotStore:
         texts.sortWithinPartitions("shard", *ADDRESS).write.parquet(
             f"{self._texts}/load={load}", partitionBy="shard"
         )
-        self.catalog.upsert(placed.withColumn("load", F.lit(load)))
+        entries = placed.withColumn("load", F.lit(load))
+        if self.catalog.exists():
+            entries = entries.unionByName(self.catalog.read().join(newer, ADDRESS, "left_anti"))
+        self.catalog.replace(entries)
 
     def read(self, network: str | None = None, snapshot: str | None = None) -> DataFrame:
-        """The stored files: all of them, or those of one network, one snapshot name, or both."""
+        """The stored files: all of them, or those of one network, one snapshot name, or both.
+
+        Given a network, only the folders of its shards are listed, however many loads there are.
+        """
         wanted = is_at(network, snapshot)
         nothing = small_frame(self.spark, [], SCHEMAS["config_files"])
         if not self.catalog.exists():
             return nothing
         entries = self.catalog.read().where(wanted & (F.col("n_files") > 0))
         current = entries.select(*ADDRESS, "load", "shard")
+        folders = [self._texts]
+        if network is not None:
+            shards = collect_small(current.select("load", "shard").distinct(), "loads of a network")
+            folders = [f"{self._texts}/load={load}/shard={shard}" for load, shard in shards]
+        if not folders:
+            return nothing
+        reader = self.spark.read.schema(_FILE_SCHEMA).option("basePath", self._texts)
+        files = reader.parquet(*map(glob_escaped, folders))
         # The join is on the partition columns, so Spark opens only the shards that it names.
-        files = self.spark.read.schema(_FILE_SCHEMA).parquet(glob_escaped(self._texts))
         n_bytes = current.agg(skew.total_bytes()).first()[0]
         live = skew.join_lookup(files.where(wanted), current, current.columns, "left_semi", n_bytes)
         return live[nothing.columns]

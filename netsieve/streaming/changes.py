@@ -12,7 +12,9 @@ from netsieve.operators.configs import DEVICE
 from netsieve.operators.skew import join_lookup
 from netsieve.session import materialize
 from netsieve.sources.fleet import Fleet, Source
-from netsieve.sources.results import Results, ResultTable
+from netsieve.sources.logs import BatchLog
+from netsieve.sources.results import Results
+from netsieve.sources.run_history import RunHistory
 from netsieve.streaming.runner import DEFAULT_OPTIONS, FirstArrivals, StreamOptions
 
 OUTAGE_WINDOW = timedelta(minutes=30)
@@ -31,13 +33,13 @@ def stream_validate_submissions(
     findings, but without their text, which may hold secrets.
     """
     fleet, results = Fleet(spark, source), Results(spark, out_dir)
-    table, quarantine = results.table("submission_verdicts"), results.table("failed_submissions")
+    table, quarantine = results.log("submission_verdicts"), results.log("failed_submissions")
     book = fleet.rule_book()
     arriving = fleet.stream("section_docs", options.files_per_batch)
     arrivals = FirstArrivals(results, "judged_submission_ids", "submission_id", "submitted_at")
     found = F.col("findings")
 
-    def judge(batch: DataFrame, batch_id: int | None) -> None:
+    def judge(batch: DataFrame, batch_id: int) -> None:
         fresh = arrivals.of(batch, batch_id)
         verdicts = submissions.judge(fresh, book, keep_unruled=True).withColumns(
             {
@@ -62,17 +64,19 @@ def stream_config_changes(
     """Track in ``device_changes`` when each device's config really changed.
 
     Comments and line endings are no change. A late file can fall between two earlier ones, so a
-    digest of every file is kept in ``config_digests``, and the devices of a batch are recounted.
+    digest of every file is logged in ``config_digests``. The devices of a batch are recounted from
+    ``config_runs``, which has one row for each stretch without a change.
     """
     results = Results(spark, out_dir)
-    log = results.table("config_digests", bucket_by=DEVICE)
-    devices = results.table("device_changes", DEVICE)
+    contents = RunHistory(results, "config_runs", "config_digests", history.UPLOADS, ["digest"])
     files = configs.with_host(Fleet(spark, source).stream("config_files", options.files_per_batch))
     digest = config_text.content_digest(F.col("text")).alias("digest")
 
-    def update(batch: DataFrame, batch_id: int | None) -> None:
-        added = log.append(batch, batch_id)
-        devices.upsert(history.config_changes(log.lookup(added)), batch_id)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch)
+        runs = join_lookup(contents.merge(rows), rows.select(DEVICE).distinct(), DEVICE, "left_semi")
+        devices = history.config_changes(runs, contents.rows_since(rows))
+        results.log("device_changes", DEVICE).append(devices, batch_id)
 
     digests = files.select(*DEVICE, "uploaded_at", "config_id", digest)
     return options.run(digests, update, results, "device_changes")
@@ -92,8 +96,8 @@ def stream_change_outages(
     in one task: its changes are repeated to where they lie.
     """
     fleet, results = Fleet(spark, source), Results(spark, out_dir)
-    change_log = results.table("change_log", bucket_by=["slot"])
-    outage_log = results.table("outage_log", bucket_by=["slot"])
+    day = times.utc_date(F.timestamp_micros(F.col("slot") * times.micros(OUTAGE_WINDOW)))
+    change_log, outage_log = results.log("change_log", day=day), results.log("outage_log", day=day)
     first_slot = times.slot(F.col("submitted_at"), OUTAGE_WINDOW)
     changes = (
         fleet.stream("section_docs", options.files_per_batch)
@@ -107,20 +111,20 @@ def stream_change_outages(
         .withColumn("slot", times.slot(F.col("polled_at"), OUTAGE_WINDOW))
     )
 
-    def match(batch: DataFrame, batch_id: int | None) -> None:
+    def match(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch.distinct())
 
-        def logged(log: ResultTable, columns: list[str]) -> DataFrame:
+        def logged(log: BatchLog, columns: list[str]) -> DataFrame:
             side = rows.select(columns).dropna(subset=columns[0])
-            fresh = side.join(log.lookup(side, batch_id), [columns[0], "slot"], "left_anti")
+            fresh = side.join(log.on_days_of(side, batch_id), [columns[0], "slot"], "left_anti")
             return log.append(fresh, batch_id)
 
         new_changes = logged(change_log, changes.columns)
         new_outages = logged(outage_log, outages.columns)
-        old_changes = change_log.lookup(new_outages).join(new_changes, "submission_id", "left_anti")
-        matches = _following(new_changes, outage_log.lookup(new_changes))
-        matches = matches.unionByName(_following(old_changes, new_outages))
-        results.table("change_outages").append(matches, batch_id)
+        old_changes = change_log.on_days_of(new_outages, before=batch_id)
+        all_outages = outage_log.on_days_of(new_changes, before=batch_id + 1)
+        matches = _following(new_changes, all_outages).union(_following(old_changes, new_outages))
+        results.log("change_outages").append(matches, batch_id)
 
     both = changes.unionByName(outages, allowMissingColumns=True)
     return options.run(both, match, results, "change_outages")

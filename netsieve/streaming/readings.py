@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from netsieve.functions import interfaces, times
 from netsieve.operators import audit
 from netsieve.operators.audit import INTERFACE, READING_ORDER
+from netsieve.operators.skew import join_lookup
 from netsieve.session import materialize
 from netsieve.sources.fleet import Fleet, Source
 from netsieve.sources.results import Results
@@ -38,7 +39,7 @@ def stream_interface_state(
     The state is one row per interface. Copies and late readings cannot move it backwards.
     """
     results = Results(spark, out_dir)
-    table = results.table("interface_state", INTERFACE)
+    table = results.log("interface_state", INTERFACE)
     reading = F.struct("reading_id", "polled_at", "active", "admin_up", "primary_address", "mtu")
     state = (
         _readings(spark, source, options)
@@ -50,7 +51,14 @@ def stream_interface_state(
         )
         .select(*INTERFACE, "latest.*", "first_polled_at", "last_up_at")
     )
-    return options.run(state, table.upsert, results, "interface_state", mode="update")
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # Spark saves the state of a batch only if all its rows are computed.
+            changed.write.format("noop").mode("append").save()
+        table.append(changed, batch_id)
+
+    return options.run(state, upsert, results, "interface_state", mode="update")
 
 
 def stream_policy_audit(
@@ -67,7 +75,7 @@ def stream_policy_audit(
     """
     results = Results(spark, out_dir)
     key = ["day", "network", "policy_id"]
-    table = results.table("daily_policy_counts", key, bucket_by=["day"])
+    table = results.log("daily_policy_counts", key, F.col("day"))
     arrivals = FirstArrivals(results, "audited_reading_ids", "reading_id", "polled_at")
     offends = interfaces.offends(F.col("in_supernet"))
     counted = {
@@ -76,28 +84,22 @@ def stream_policy_audit(
         "n_not_up": offends & ~interfaces.is_up(),
     }
 
-    def update(batch: DataFrame, batch_id: int | None) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         fresh = arrivals.of(batch, batch_id)
-        results.table("late_readings").append(fresh.where(_is_too_late()), batch_id)
+        results.log("late_readings").append(fresh.where(_is_too_late()), batch_id)
         counts = materialize(
             audit.with_policies(fresh.where(~_is_too_late()), Fleet(spark, source).policies)
             .withColumn("day", times.utc_date(F.col("polled_at")))
             .groupBy(key)
             .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
         )
-        earlier = table.lookup(counts, batch_id).join(counts.select(key), key, "left_semi")
+        earlier = table.on_days_of(counts, batch_id).join(counts.select(key), key, "left_semi")
         totals = [F.sum(name).alias(name) for name in counted]
-        table.upsert(counts.unionByName(earlier).groupBy(key).agg(*totals), batch_id)
+        table.append(counts.unionByName(earlier).groupBy(key).agg(*totals), batch_id)
 
     return options.run(_readings(spark, source, options), update, results, "daily_policy_counts")
 
 
-def _in_slots(spans: DataFrame) -> DataFrame:
-    """Merge spans of down readings that start in one slot, which is as wide as the gap."""
-    slot = times.slot(F.col("started_at"), FLAP_GAP).alias("slot")
-    return spans.groupBy(*INTERFACE, slot).agg(*_span_totals())
-
-
 def _span_totals() -> list[Column]:
     return [
         F.min("started_at").alias("started_at"),
@@ -106,16 +108,22 @@ def _span_totals() -> list[Column]:
     ]
 
 
-def _bursts(slots: DataFrame) -> DataFrame:
-    """Chain an interface's slots, of which it has at most 72 a day, into bursts."""
+def _bursts(spans: DataFrame) -> DataFrame:
+    """Chain spans of down readings that overlap or lie within the gap of each other.
+
+    Spans that start in one slot as wide as the gap are merged first, which leaves at most 72 a day.
+    """
+    slot = times.slot(F.col("started_at"), FLAP_GAP).alias("slot")
     in_time = Window.partitionBy(INTERFACE).orderBy("slot")
-    pause = times.micros_between(F.lag("ended_at").over(in_time), F.col("started_at"))
+    reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pause = times.micros_between(reached, F.col("started_at"))
     return (
-        slots.withColumn("is_new", pause > times.micros(FLAP_GAP))
+        spans.groupBy(*INTERFACE, slot)
+        .agg(*_span_totals())
+        .withColumn("is_new", pause > times.micros(FLAP_GAP))
         .withColumn("burst", F.count_if("is_new").over(in_time))
         .groupBy(*INTERFACE, "burst")
         .agg(*_span_totals())
-        .where(F.col("n_down") >= MIN_FLAP_READINGS)
         .drop("burst")
     )
 
@@ -129,19 +137,28 @@ def stream_link_flaps(
 ) -> DataFrame:
     """Keep in ``link_flaps`` the bursts of 3 or more down readings at most 20 minutes apart.
 
-    A session window would hold a burst back until a watermark closes it. Instead the stream counts
-    down readings in slots as wide as the gap, whose readings all belong to one burst, and rebuilds
-    the bursts of the interfaces that changed. So open bursts show, and a late reading can join two.
+    A session window would hold a burst back until a watermark closes it. Instead bursts of any size
+    are logged in ``down_bursts`` by the day they end, and a batch extends those that it can reach.
+    So open bursts show, and a late reading can join two.
     """
-    results = Results(spark, out_dir)
-    slots = results.table("down_slots", bucket_by=INTERFACE)
-    bursts = results.table("link_flaps", INTERFACE)
+    results, key = Results(spark, out_dir), [*INTERFACE, "ended_at"]
+    bursts = results.log("down_bursts", key, times.utc_date(F.col("ended_at")))
+    flaps, is_flap = results.log("link_flaps", key), F.col("n_down") >= MIN_FLAP_READINGS
     arrivals = FirstArrivals(results, "down_reading_ids", "reading_id", "polled_at")
-    as_span = {"started_at": F.col("polled_at"), "ended_at": F.col("polled_at"), "n_down": F.lit(1)}
 
-    def update(batch: DataFrame, batch_id: int | None) -> None:
-        added = slots.append(_in_slots(arrivals.of(batch, batch_id).withColumns(as_span)), batch_id)
-        bursts.upsert(_bursts(_in_slots(slots.lookup(added))), batch_id)
+    def as_span(time: Column) -> list[Column]:
+        one = F.lit(1).cast("long")
+        return [time.alias("started_at"), time.alias("ended_at"), one.alias("n_down")]
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        fresh, polled_at = arrivals.of(batch, batch_id), F.col("polled_at")
+        reach = F.timestamp_micros(F.unix_micros(polled_at) - times.micros(FLAP_GAP))
+        recent = bursts.since_first_day_of(fresh.select(*INTERFACE, *as_span(reach)), batch_id)
+        old = join_lookup(recent, fresh.select(INTERFACE).distinct(), INTERFACE, "left_semi")
+        new = materialize(_bursts(old.unionByName(fresh.select(*INTERFACE, *as_span(polled_at)))))
+        changed, absorbed = new.subtract(old), old.join(new, key, "left_anti")
+        bursts.append(changed, batch_id, absorbed)
+        flaps.append(changed.where(is_flap), batch_id, absorbed.where(is_flap))
 
     down = _readings(spark, source, options).where(interfaces.is_down() & ~_is_too_late())
     return options.run(down.select(*INTERFACE, *READING_ORDER), update, results, "link_flaps")

@@ -1,12 +1,11 @@
 """What all streams share: options, removal of copies, and running to the end of the input.
 
 No stream has a watermark, so no row is dropped for being late. What a stream has to remember
-about single rows is kept in bucketed tables, of which a micro-batch opens only what it needs.
+about single rows is logged by day, and a micro-batch opens only the days that it needs.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +16,10 @@ from netsieve.session import materialize
 from netsieve.small_tables import small_frame
 from netsieve.sources.results import Results
 
-# Ids are filed under a time that their copies share, in slots of this length.
-ID_SLOT = timedelta(hours=1)
+# The id of an empty batch that creates the tables of a stream to which nothing has come.
+_BEFORE_FIRST_BATCH = -1
 
-BatchHandler = Callable[[DataFrame, int | None], object]
+BatchHandler = Callable[[DataFrame, int], object]
 
 
 @dataclass(frozen=True)
@@ -41,7 +40,7 @@ class StreamOptions:
         name: str,
         mode: str = "append",
     ) -> DataFrame:
-        """Give each micro-batch and its id to ``handle``, and return the table ``name`` it writes.
+        """Give each micro-batch and its id to ``handle``, and return the log ``name`` it writes.
 
         The stream resumes from its checkpoint. If nothing has ever arrived, its tables are empty.
         """
@@ -52,9 +51,9 @@ class StreamOptions:
             query.awaitTermination()
         finally:
             query.stop()
-        if not results.table(name).exists():
-            handle(small_frame(results.spark, [], stream.schema), None)
-        return results.table(name).read()
+        if not results.log(name).exists():
+            handle(small_frame(results.spark, [], stream.schema), _BEFORE_FIRST_BATCH)
+        return results.log(name).read()
 
 
 DEFAULT_OPTIONS = StreamOptions()
@@ -64,14 +63,13 @@ class FirstArrivals:
     """Lets each id through once. Copies of a row agree in ``time_column``."""
 
     def __init__(self, results: Results, name: str, id_column: str, time_column: str):
-        self._seen = results.table(name, bucket_by=["slot"])
-        self._id = id_column
-        self._slot = times.slot(F.col(time_column), ID_SLOT).alias("slot")
+        self._seen = results.log(name, day=times.utc_date(F.col(time_column)))
+        self._id, self._time = id_column, time_column
 
-    def of(self, batch: DataFrame, batch_id: int | None) -> DataFrame:
+    def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row for each id that no earlier batch had, stored for repeated reading."""
-        known = self._seen.lookup(batch.select(self._id, self._slot), batch_id)
+        known = self._seen.on_days_of(batch.select(self._id, self._time), batch_id)
         once = latest(batch, [self._id], [self._id], batch.drop(self._id).columns)
         fresh = materialize(once.join(known, self._id, "left_anti")[batch.columns])
-        self._seen.append(fresh.select(self._id, self._slot), batch_id)
+        self._seen.append(fresh.select(self._id, self._time), batch_id)
         return fresh

@@ -12,7 +12,7 @@ from tests.support.tables import at
 
 HOSTS = [f"site-r{n}" for n in range(22)] + ["a_r1", "a_r1_ospf", "Upper-R2", "zürich", "hub"]
 NETWORKS = ["north", "south", "007"]
-GROUPS = ["core", "edge", "lab", "loop-a", "loop-b", "root", "defaults"]
+GROUPS = ["core", "edge", "lab", "loop-a", "loop-b", "managed", "defaults"]
 SECTIONS = ["interfaces", "ospf", "keychains"]
 NAMES = [
     *["Loopback0", "Loopback 0", "Loopback1", "loopback2", "Tunnel0", "TUNNEL12", "Vlan1"],

@@ -27,6 +27,7 @@ from tests.support.tables import assert_same_rows, read_rows, rows_of, run_sql,
 SIZE_AWARE = [
     addressing.duplicate_addresses,
     addressing.loopback_renumbering,
+    audit.group_policy_audit,
     audit.interface_availability,
     audit.interface_history,
     audit.offender_episodes,

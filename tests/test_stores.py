@@ -1,5 +1,6 @@
 """Result tables, reports and the snapshot store, across reruns and stops."""
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,19 +9,23 @@ from netsieve.plans import (
     audit_sql,
     ingestion,
     inventory,
+    rendering,
     snapshots,
     snapshots_sql,
     submissions,
 )
 from netsieve.small_tables import small_frame
-from netsieve.sources import results as results_module
 from netsieve.sources.fleet import Locations, SnapshotFolder
 from netsieve.sources.folders import read_text_files
 from netsieve.sources.reports import FORMAT_OPTIONS, Report
 from netsieve.sources.results import ResultTable, Results
 from netsieve.sources.snapshots import SnapshotStore
-from tests.support.examples import config, reading
+from netsieve.streaming import changes
+from netsieve.streaming.readings import stream_link_flaps, stream_policy_audit
+from tests.support.examples import config, reading, submission
+from tests.support.expected import expected_rows, name_of
 from tests.support.tables import (
+    add_file,
     assert_same_rows,
     at,
     read_rows,
@@ -30,6 +35,16 @@ from tests.support.tables import (
     write_tree,
 )
 
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+LOGGING_JOBS = [
+    audit.interface_history,
+    changes.stream_change_outages,
+    changes.stream_config_changes,
+    changes.stream_validate_submissions,
+    stream_link_flaps,
+    stream_policy_audit,
+]
+
 
 def stop(*args, **kwargs):
     raise InterruptedError
@@ -55,7 +70,7 @@ def test_failed_write_leaves_the_previous_table(spark, tmp_path):
 
 
 def test_replayed_batch_counts_once(spark, tmp_path):
-    table = Results(spark, tmp_path).table("t")
+    table = Results(spark, tmp_path / "run [1] {a}").log("t")
     for batch_id in (0, 1, 1):
         table.append(pairs(spark, ("a", batch_id)), batch_id)
     assert_same_rows(table.read(), [("a", 0), ("a", 1)])
@@ -63,36 +78,65 @@ def test_replayed_batch_counts_once(spark, tmp_path):
         table.append(pairs(spark), 0)
 
 
-def test_upserts_replace_all_rows_of_a_key_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(results_module, "PARTS_PER_TIER", 3)
-    table = Results(spark, tmp_path).table("t", ["key"])
-    table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 1)))
-    table.upsert(pairs(spark, ("a", 3), ("c", 1)))
-    assert_same_rows(table.read(), [("a", 3), ("b", 1), ("c", 1)])
-    assert_same_rows(Results(spark, tmp_path).table("t").read(), table.read())
-    table.upsert(pairs(spark, ("c", 2), ("c", 3)))
-    assert_same_rows(table.read(), [("a", 3), ("b", 1), ("c", 2), ("c", 3)])
-    assert len(table.latest_commit().parts) == 1
-
-
-def test_appends_are_merged_in_tiers_and_a_replay_undoes_its_merge(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(results_module, "PARTS_PER_TIER", 2)
-    table = Results(spark, tmp_path).table("t")
-    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
-        table.append(pairs(spark, ("a", batch_id)), batch_id)
-    assert [part.tier for part in table.latest_commit().parts] == [2, 1, 0]
-    assert_same_rows(table.read(), [("a", number) for number in range(7)])
-
-
-def test_lookup_of_one_key_opens_only_its_bucket(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(results_module, "ROWS_PER_BUCKET", 10)
-    table = Results(spark, tmp_path).table("t", ["key"], bucket_by=["key"])
-    table.upsert(pairs(spark, *[(f"r{n}", n) for n in range(100)]))
-    found = table.lookup(pairs(spark, ("r7", None)))
-    assert rows_of(found) == [("r7", 7)]
-    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 16)
-    table.upsert(pairs(spark, ("r7", 0)))
-    assert_same_rows(table.lookup(pairs(spark, ("r7", 1), ("r8", 1))), [("r7", 0), ("r8", 8)])
+def test_a_keyed_log_shows_the_last_row_of_each_key_and_no_failed_batch(spark, tmp_path):
+    log = Results(spark, tmp_path).log("t", ["key"])
+    log.append(pairs(spark, ("a", 1), ("b", 1), ("c", 1)), 0)
+    with pytest.raises(Exception, match="halfway"):
+        log.append(pairs(spark, ("c", 9)).withColumn("value", F.raise_error("halfway") + 1), 1)
+    log.append(pairs(spark, ("a", 2), ("d", 2)), 1, removed=pairs(spark, ("b", 1)))
+    assert_same_rows(Results(spark, tmp_path).read("t"), [("a", 2), ("c", 1), ("d", 2)])
+
+
+@pytest.mark.parametrize("job", LOGGING_JOBS, ids=name_of)
+def test_fleet_wide_batch_opens_no_earlier_day(spark, job, rule_tables, tmp_path, side_by_side):
+    def rows_of_day(day: int) -> dict[str, list[dict]]:
+        noon = at(days=day, hours=12)
+        down = {"polled_at": noon, "received_at": noon, "active": False}
+        return {
+            "interface_readings": [reading(host, "Vlan1", **down) for host in ("r1", "r2") * 3],
+            "section_docs": [submission(24 * day + 12, "{}")],
+            "config_files": [config(host, f"{day // 2}", day=day) for host in ("r1", "r2")],
+        }
+
+    def check(each) -> None:
+        policy = {"policy_id": "all", "prefix": "", "supernet": "10.0.0.0/8"}
+        fixed, folder = {**rule_tables, "address_policies": [policy]}, tmp_path / name_of(each)
+        source = write_tables(folder / "in", **fixed, **rows_of_day(0))
+        each(spark, source, folder / "out")
+        old_files = list(folder.glob(f"out/*/*/event_day={at().date()}/*.parquet"))
+        # Deliberately corrupted, so that opening one fails. Daily counts are the result itself.
+        for file in old_files:
+            if "daily_policy_counts" not in file.parts:
+                file.write_bytes(b"made-up junk")
+        later = rows_of_day(2)
+        for name, rows in later.items():
+            add_file(source, name, rows)
+        is_stream = each is not audit.interface_history
+        result = each(spark, source if is_stream else write_tables(folder, **later), folder / "out")
+        assert_same_rows(result, expected_rows(each, source))
+        assert old_files
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (rendering.render_device_config, "configs"),
+        (submissions.host_verdicts, "host_verdicts/parquet"),
+    ],
+)
+def test_only_one_file_can_hold_a_host(spark, sample_fleet, tmp_path, job, table):
+    spark.conf.set(COALESCING, "false")
+    try:
+        job(spark, sample_fleet, tmp_path)
+    finally:
+        spark.conf.unset(COALESCING)
+    folder = ds.dataset(Results(spark, tmp_path).table(table).latest_folder())
+    hosts = sorted(set(folder.to_table(["host"])["host"].to_pylist()))
+    for host in hosts[::40]:
+        kept = [it.subset(ds.field("host") == host).num_row_groups for it in folder.get_fragments()]
+        assert sorted(kept) == [0] * 7 + [1]
 
 
 def test_every_form_of_the_verdict_report_reads_back_the_same(
@@ -151,7 +195,7 @@ def test_snapshot_is_replaced_whole_or_not_at_all(spark, tmp_path, monkeypatch):
     assert upload("first", 0) == set()
     upload("first", 1, "a.cfg", "b.cfg")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ResultTable, "upsert", stop)
+        patch.setattr(ResultTable, "replace", stop)
         upload("first", 2, "c.cfg")
     assert upload("second", 1, "a.cfg") == {("first", "a"), ("first", "b"), ("second", "a")}
     assert upload("first", 2, "c.cfg") == {("first", "c"), ("second", "a")}
@@ -170,7 +214,7 @@ def test_history_takes_late_repeated_and_interrupted_batches(
     audit.interface_history(spark, first, out)
     audit.interface_history(spark, third, out)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ResultTable, "upsert", stop)
+        patch.setattr(ResultTable, "replace", stop)
         audit.interface_history(spark, second, out)
     expected = run_sql(odd_fleet, audit_sql.INTERFACE_HISTORY)
     assert_same_rows(audit.interface_history(spark, second, out), expected)
@@ -183,10 +227,9 @@ def test_history_loses_nothing_if_another_batch_follows_a_stop(spark, tmp_path,
         source = write_tables(tmp_path / hosts[0], interface_readings=readings)
         return audit.interface_history(spark, source, tmp_path / "out")
 
-    monkeypatch.setattr(results_module, "ROWS_PER_BUCKET", 1)
     load("r1", "r3")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ResultTable, "upsert", stop)
+        patch.setattr(ResultTable, "replace", stop)
         load("r2", "r1")
     assert_same_rows(load("r3").select("host", "n_readings"), [("r1", 2), ("r2", 1), ("r3", 2)])
 
@@ -195,10 +238,13 @@ def test_reading_one_snapshot_prunes_the_other_loads(spark, tmp_path, capsys):
     for name in ("old", "new"):
         source = write_tables(tmp_path / name, config_files=[config(name, "", snapshot=name)])
         snapshots.snapshot_store(spark, source, tmp_path / "out")
-    one = SnapshotStore(spark, f"{tmp_path}/out/snapshots").read("lab", "old")
-    one.explain()
+    store = SnapshotStore(spark, f"{tmp_path}/out/snapshots")
+    by_name, one = store.read(snapshot="old"), store.read("lab", "old")
+    by_name.explain()
     assert "dynamicpruningexpression(load" in capsys.readouterr().out
-    assert rows_of(one.select("file_name")) == [("old.cfg",)]
+    assert rows_of(one.select("file_name")) == rows_of(by_name.select("file_name")) == [("old.cfg",)]
+    assert len([path for path in one.inputFiles() if "/texts/" in path]) == 1
+    assert store.read("elsewhere").isEmpty()
 
 
 def test_no_credential_reaches_an_inventory_table(spark, odd_fleet, tmp_path):

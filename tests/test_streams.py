@@ -6,7 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from netsieve.sources.results import Results, VersionedFolder
+from netsieve.sources.logs import BatchLog
+from netsieve.sources.results import Results
 from netsieve.streaming import changes, readings
 from netsieve.streaming.runner import StreamOptions
 from tests.support import plain_documents
@@ -29,21 +30,21 @@ STREAMS = [
 @pytest.mark.parametrize("job", STREAMS, ids=name_of)
 def test_restart_after_a_failed_batch(spark, job, odd_fleet, tmp_path, monkeypatch):
     source, out = tmp_path / "in", tmp_path / "out"
-    commit = VersionedFolder.commit
+    append = BatchLog.append
 
     def deliver(part: int) -> None:
         for name in GROWING:
             add_file(source, name, read_rows(odd_fleet, name)[part::3])
 
-    def commit_and_fail(*args):
-        commit(*args)
+    def append_and_fail(*args):
+        append(*args)
         raise InterruptedError("stopped after the first table of the batch")
 
     for name in FIXED:
         add_file(source, name, read_rows(odd_fleet, name))
     deliver(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedFolder, "commit", commit_and_fail)
+        patch.setattr(BatchLog, "append", append_and_fail)
         job(spark, source, out)
     deliver(1)
     deliver(2)
@@ -78,11 +79,11 @@ def test_side_tables(spark, odd_fleet, tmp_path):
         for row in read_rows(odd_fleet, "interface_readings")
     }
     late = [(number,) for number, delay in delays.items() if delay > readings.MAX_DELAY]
-    assert_same_rows(results.table("late_readings").read().select("reading_id"), late)
+    assert_same_rows(results.read("late_readings").select("reading_id"), late)
     failed = [
         row for row in plain_documents.stream_validate_submissions(odd_fleet) if "FAILED" in row
     ]
-    assert_same_rows(results.table("failed_submissions").read().drop("findings"), failed)
+    assert_same_rows(results.read("failed_submissions").drop("findings"), failed)
 
 
 def test_late_reading_joins_two_bursts(spark, tmp_path):
