@@ -27,17 +27,18 @@ _PLACES = "piece_key long, sequence_id long, offset long"
 _NO_SEQUENCE = np.iinfo(np.int64).max
 
 
-def place(lengths: Sequence[int], max_length: int) -> Iterator[tuple[int, int]]:
+def place(lengths: Sequence[int], max_length: int, eager: bool = True) -> Iterator[tuple[int, int]]:
     """For each length in turn: which length opened its sequence, and its offset there.
 
-    A new sequence competes with the open ones until there are as many as the tokens need in any
-    case. After that, one is opened only for a piece that fits nowhere. Ties go to the tightest fit.
+    If ``eager``, a new sequence competes with the open ones until there are as many as the tokens
+    need in any case. Otherwise, and after that, one is opened only for a piece that fits nowhere.
+    Ties go to the tightest fit.
     """
     n_open = np.zeros(max_length, np.int64)
     with_gap: dict[int, list[int]] = defaultdict(list)
     n_still_needed = -(-sum(lengths) // max_length)
     for number, length in enumerate(lengths):
-        gap = _best_gap(n_open, length, may_open=n_still_needed > 0)
+        gap = _best_gap(n_open, length, may_open=eager and n_still_needed > 0)
         if gap == max_length:
             opener = number
             n_still_needed -= 1
@@ -50,6 +51,12 @@ def place(lengths: Sequence[int], max_length: int) -> Iterator[tuple[int, int]]:
         yield opener, max_length - gap
 
 
+def place_in_fewest(lengths: Sequence[int], max_length: int) -> np.ndarray:
+    """The rows of ``place``, eager or not, whichever needs fewer sequences for these lengths."""
+    tries = (np.array(list(place(lengths, max_length, eager))) for eager in (True, False))
+    return min(tries, key=lambda places: np.count_nonzero(places[:, 1] == 0))
+
+
 def _best_gap(n_open: np.ndarray, length: int, may_open: bool) -> int:
     """The gap whose use raises the sum of squares least. A new sequence has the largest gap."""
     max_length = len(n_open)
@@ -92,7 +99,7 @@ def pack_whole_pieces(
 
     def pack_group(group: pa.Table) -> pa.Table:
         group = group.sort_by("rank")
-        openers, offsets = np.array(list(place(group["length"].to_pylist(), max_length))).T
+        openers, offsets = place_in_fewest(group["length"].to_pylist(), max_length).T
         columns = [group["piece_key"], group["rank"].take(openers), offsets]
         return pa.table(columns, names=["piece_key", "sequence_id", "offset"])
 

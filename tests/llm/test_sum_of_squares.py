@@ -24,7 +24,7 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def plain_places(lengths: list[int], max_length: int) -> list[tuple[int, int]]:
+def plain_places(lengths: list[int], max_length: int, eager: bool) -> list[tuple[int, int]]:
     """Try every sequence for every piece, and work out the whole sum of squares each time."""
     gaps, places = {}, []
     for number, length in enumerate(lengths):
@@ -35,7 +35,7 @@ def plain_places(lengths: list[int], max_length: int) -> list[tuple[int, int]]:
             return sum(count**2 for count in counts.values()), left
 
         options = [opener for opener in reversed(gaps) if gaps[opener] >= length]
-        if not options or len(gaps) * max_length < sum(lengths):
+        if not options or (eager and len(gaps) * max_length < sum(lengths)):
             options.append(number)
         opener = min(options, key=outcome)
         gap = gaps.pop(opener, max_length)
@@ -63,9 +63,9 @@ def sequence_sizes(packed: list, max_length: int) -> list[int]:
     return list(sizes.values())
 
 
-@given(st.lists(st.integers(1, 12), max_size=50))
-def test_each_piece_goes_where_the_sum_of_squares_is_least(lengths):
-    assert list(place(lengths, 12)) == plain_places(lengths, 12)
+@given(st.lists(st.integers(1, 12), max_size=50), st.booleans())
+def test_each_piece_goes_where_the_sum_of_squares_is_least(lengths, eager):
+    assert list(place(lengths, 12, eager)) == plain_places(lengths, 12, eager)
 
 
 def test_a_plentiful_gap_is_used_before_a_tighter_one():
