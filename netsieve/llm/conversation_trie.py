@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsieve.llm.batches import offsets_of, owners, ranges, text_bytes
@@ -29,7 +29,7 @@ from netsieve.llm.range_minimum import SparseTable
 from netsieve.llm.steps import Step, save
 from netsieve.session import ship_package
 
-# A block has at most this many conversations, and fewer if they could have more turns than this.
+# A block has at most this many conversations, and fewer than this many turns before its last one.
 CONVERSATIONS_PER_BLOCK = 2**15
 TURNS_PER_BLOCK = 2**20
 MIN_BLOCK = 16
@@ -81,18 +81,13 @@ def prefix_trie(chats: DataFrame) -> Trie:
     """
     ship_package(chats.sparkSession)
     paths = Step(_paths(chats))
-    n_convs, longest = paths.rows.agg(F.count("*"), F.max(F.size("sizes"))).first()
+    n_convs = paths.rows.count()
     ranked = numbered(paths.rows, ["turns", "conv_id"], "rank")
     paths.discard()
 
     per_task = -(-n_convs // shuffle_partitions(chats))
-    fitting = min(per_task, CONVERSATIONS_PER_BLOCK, TURNS_PER_BLOCK // (longest or 1))
-    intervals = save(
-        _in_blocks(ranked, max(fitting, MIN_BLOCK), n_convs)
-        .repartition(shuffle_partitions(chats), "block")
-        .groupBy("block")
-        .applyInArrow(_intervals, _INTERVALS)
-    )
+    blocks = _in_blocks(ranked, max(min(per_task, CONVERSATIONS_PER_BLOCK), MIN_BLOCK), n_convs)
+    intervals = save(blocks.groupBy("range", "block").applyInArrow(_intervals, _INTERVALS))
     members = ranked.select(
         "conv_id",
         F.size("sizes").cast("long").alias("depth"),
@@ -164,12 +159,25 @@ def _paths(chats: DataFrame) -> DataFrame:
 
 
 def _in_blocks(ranked: DataFrame, size: int, n_convs: int) -> DataFrame:
-    """Each conversation in its block, and as a neighbour in a block that it borders."""
+    """Each conversation in its ``block`` of its ``range``, and as a neighbour in those it borders.
+
+    Ranks are cut into ranges of one size, and each range into blocks by its turns. So a few very
+    long conversations leave the blocks of all others as large as they were.
+    """
     around = [F.expr(f"(rank + {step}) div {size}") for step in (-1, 0, 1)]
+    in_range, n_turns = Window.partitionBy("range").orderBy("rank"), F.size("sizes")
+    turns_before = F.sum(n_turns).over(in_range) - n_turns
+    home = F.when(F.col("range") == around[1], F.floor(turns_before / TURNS_PER_BLOCK))
+    nearby = F.array(F.lag("home").over(in_range), "home", F.lead("home").over(in_range))
     return (
-        ranked.withColumn("block", F.explode(F.array_distinct(F.array(*around))))
-        .where(F.col("block").between(0, (n_convs - 1) // size))
-        .withColumn("is_own", F.col("block") == around[1])
+        ranked.withColumn("range", F.explode(F.array_distinct(F.array(*around))))
+        .where(F.col("range").between(0, (n_convs - 1) // size))
+        .repartition(shuffle_partitions(ranked), "range")
+        .withColumn("home", home)
+        .withColumn("nearby", nearby)
+        .withColumn("block", F.explode(F.array_compact(F.array_distinct("nearby"))))
+        .withColumn("is_own", F.col("block").eqNullSafe(F.col("home")))
+        .drop("home", "nearby")
     )
 
 

@@ -75,6 +75,13 @@ def test_blocks_of_any_size_give_the_same_trie(spark, monkeypatch, block):
     assert_same_rows(nodes_of(spark, chats), plain_nodes(chats))
 
 
+@pytest.mark.parametrize("n_turns", [1, 10])
+def test_blocks_that_are_cut_by_their_turns_give_the_same_trie(spark, monkeypatch, n_turns):
+    monkeypatch.setattr(conversation_trie, "TURNS_PER_BLOCK", n_turns)
+    chats = [*random_chats(150), (2000, [HELLO] * 500), (2001, [HELLO] * 400 + [BYE])]
+    assert_same_rows(nodes_of(spark, chats), plain_nodes(chats))
+
+
 def test_the_interval_of_a_node_lists_its_members(spark):
     chats = dict(random_chats(90))
     trie = trie_of(spark, [*chats.items()])
