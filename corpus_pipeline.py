@@ -14,6 +14,8 @@ from netsieve.llm.line_templates import TemplateTree
 from netsieve.llm.steps import Step
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# A document that loses more than this, and more than it keeps, was mostly a copy of earlier text.
+MAX_BOILERPLATE_CHARS = 300
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,11 +26,17 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each recurring line only in its first document. One that had nothing else goes."""
-    cleaned = TemplateTree().drop_recurring(docs.select(DOCUMENT_COLUMNS), keep_first=True)
-    changed = F.col("n_dropped") > 0
+    """Keep each line that recurs, in any case, only in its first text.
+
+    Copies of a text are cleaned alike, so that the next stage still finds them. A document goes if
+    it had nothing else, or if what is left is the remnant of a near copy.
+    """
+    measured = docs.select(*DOCUMENT_COLUMNS, F.length("text").alias("n_before"))
+    cleaned = TemplateTree(ignore_case=True).drop_recurring(measured, keep_first=True)
+    changed, n_lost = F.col("n_dropped") > 0, F.col("n_before") - F.length("text")
+    is_remnant = n_lost > F.greatest(F.length("text"), F.lit(MAX_BOILERPLATE_CHARS))
     return (
-        cleaned.where(~changed | F.col("text").rlike(r"\S"))
+        cleaned.where(~changed | (F.col("text").rlike(r"\S") & ~is_remnant))
         .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
         .select(DOCUMENT_COLUMNS)
     )

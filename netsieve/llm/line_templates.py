@@ -38,12 +38,13 @@ class TemplateTree:
     from three if it fixes three or its lines match only through a wildcard, and from
     ``min_documents`` however short it is. Masked numbers count as fixed only where a line recurs
     with the very same numbers. Exact copies of a document count once, because they show nothing
-    about boilerplate.
+    about boilerplate. With ``ignore_case``, lines are compared in lower case.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
     min_documents: int = 10
+    ignore_case: bool = False
 
     def __post_init__(self):
         if self.leading_tokens < 1 or not 0 < self.similarity <= 1 or self.min_documents < 2:
@@ -54,12 +55,14 @@ class TemplateTree:
 
         The first document (by id, null last) to use a template keeps it if fewer than
         ``min_documents`` texts use it, so a text with near copies survives once. With
-        ``keep_first`` it does so at any count. Lines end at line feeds. Blank lines stay, as do
-        lines that recur only within one text. A null text stays null with no lines. Every row is
-        returned, also if its text is now empty, and repeated rows are treated alike.
+        ``keep_first`` it does so at any count. Exact copies of that document keep it too, so equal
+        texts stay equal. Lines end at line feeds. Blank lines stay, as do lines that recur only
+        within one text. A null text stays null with no lines. Every row is returned, also if its
+        text is now empty.
         """
         stays_once = F.lit(keep_first) | (F.col("n_documents") < self.min_documents)
-        uses = self.recurring_lines(docs).where(~stays_once | (F.col("key") != F.col("first")))
+        is_first = F.col("key.text_hash") == F.col("first.text_hash")
+        uses = self.recurring_lines(docs).where(~(stays_once & is_first))
         dropped = uses.groupBy("key").agg(F.collect_set("line_number").alias("dropped"))
         rows = docs.select(document_key().alias("key"), whole_row(docs))
         rows = rows.join(dropped, "key", "left").withColumn("lines", F.split("row.text", "\n"))
@@ -79,6 +82,8 @@ class TemplateTree:
 
         A use also tells the template's ``n_documents`` and the key of the ``first`` of them.
         """
+        compared = F.lower("text") if self.ignore_case else F.col("text")
+        docs = docs.select(document_key().alias("key"), compared.alias("text"))
         uses = self._uses_in_busy_leaves(docs)
         templates = save(self._templates(save(_distinct_lines(docs, uses.rows))))
         named = templates.select("line", F.md5("template").alias("template_id"))
@@ -124,7 +129,7 @@ class TemplateTree:
         n_tokens = F.regexp_count(line, F.lit(_TOKEN)).alias("n_tokens")
         line_hash = F.xxhash64(line).alias("hash")
         uses = Step(
-            docs.select(document_key().alias("key"), numbered_lines.alias("line_number", "line"))
+            docs.select("key", numbered_lines.alias("line_number", "line"))
             .where(line.rlike(r"\S"))
             .select("key", "line_number", self._leaf(line), line_hash, n_tokens)
         )
@@ -230,8 +235,7 @@ def _distinct_lines(docs: DataFrame, uses: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("line", "n_texts", "example.line_number")).alias("wanted"))
     )
     return (
-        docs.select(document_key().alias("key"), "text")
-        .join(wanted, "key")
+        docs.join(wanted, "key")
         .dropDuplicates(["key"])
         .select(F.split("text", "\n").alias("lines"), "wanted")
         .select("lines", F.inline("wanted"))

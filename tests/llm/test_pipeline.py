@@ -4,12 +4,13 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from netsieve.llm.queries import read_corpus_table
 from netsieve.llm.steps import save
 from tests.llm.corpus import documents, odd_rows, prose
 
 FOOTER = "kalo mitu nesa ripo"
 CLEAN = range(120)
-COPY, FOREIGN, ONLY_FOOTER = 500, 501, 502
+COPY, FOREIGN, ONLY_FOOTER, COPY_OF_FIRST, NEAR_COPY, SHORT = range(500, 506)
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +19,8 @@ def rows() -> list[tuple]:
     clean = [(n, f"{prose(rng, 90, langs[n])}\n{FOOTER}", langs[n], f"src{n % 12}") for n in CLEAN]
     foreign = "the quick brown fox jumps over the lazy dog " * 9
     planted = [(COPY, clean[3][1].upper()), (FOREIGN, foreign), (ONLY_FOOTER, FOOTER)]
+    planted += [(COPY_OF_FIRST, clean[0][1]), (NEAR_COPY, f"{prose(rng, 9)}\n{clean[2][1]}")]
+    planted += [(SHORT, f"sane mika\n{FOOTER}")]
     return [*clean, *((*row, None, "src0") for row in planted), *odd_rows()]
 
 
@@ -47,14 +50,26 @@ def test_boilerplate_stays_only_in_its_first_document(after, rows):
     texts = {row.doc_id: row.text for row in after["line_dedup"]}
     assert texts[0] == rows[0][1] and ONLY_FOOTER not in texts
     assert all(f"{texts[n]}\n{FOOTER}" == rows[n][1] for n in CLEAN[1:])
+    assert texts[COPY_OF_FIRST] == texts[0]
+    assert NEAR_COPY not in texts and texts[SHORT] == "sane mika"
 
 
 def test_one_document_of_each_group_stays(after):
     ids = Counter(row.doc_id for row in after["simhash_near_dedup"])
     assert all(ids[n] == 1 for n in CLEAN) and ids[1005] == 2 and ids[None] == 1
+    assert ids[COPY] == ids[COPY_OF_FIRST] == 0
     assert len({row.text for row in after["simhash_near_dedup"]}) == ids.total()
 
 
+def test_no_two_survivors_of_the_sample_had_equal_texts(spark, sample_fleet):
+    docs = read_corpus_table(spark, sample_fleet)
+    texts = dict(docs.select("doc_id", "text").collect())
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = save(stage(spark, docs, sample_fleet))
+    kept = [texts[row.doc_id] for row in docs.collect()]
+    assert 0.85 * len(texts) < len(set(kept)) == len(kept) < len(set(texts.values())) < len(texts)
+
+
 def test_mixing_repeats_scarce_sources_and_packing_places_each_repeat(after):
     mixed = Counter(row.doc_id for row in after["source_mixing"])
     assert mixed[10] == 2 and set(after["source_mixing"]) <= set(after["simhash_near_dedup"])
