@@ -42,7 +42,7 @@ class QualityClassifier:
         """Learn from the documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) marks.
 
         At most ``max_examples`` of them are used, drawn by a seeded hash of their ids. That bounds
-        what is fetched, at 3 KB each, and what is broadcast. Other labels than 0 and 1, null ids
+        what is fetched, at 4 KB each, and what is broadcast. Other labels than 0 and 1, null ids
         and labels without a document are ignored. Several labels for one id are averaged.
         """
         ship_package(docs.sparkSession)

@@ -1,22 +1,32 @@
 """Hashed term frequencies that describe both what a text says and how it is written."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from netsieve.llm.batches import eight_bytes, mixed, owners, text_bytes
+from netsieve.llm.batches import eight_bytes, mixed, offsets_of, owners, ranges, text_bytes
+
+# Terms are counted for this many bytes, or words, at a time.
+SLICE_SIZE = 2**18
 
 _WORD_BITS = 10
-_SHAPE_BITS = 9
+_GRAM_BITS = 9
 _N_LENGTHS = 32
 _N_DISTANCES = 16
 _PHRASE_WORDS = (1, 4)
+_GRAM_BYTES = 4
+_FAMILY_SIZES = (*[2**_GRAM_BITS] * 2, 2**_WORD_BITS, _N_LENGTHS, *[_N_DISTANCES] * 2)
+# A phrase whose last use lies this many words back counts as new.
+_MAX_DISTANCE = 2 ** (_N_DISTANCES - 1)
 
-N_TERMS = 2**_WORD_BITS + 2**_SHAPE_BITS + _N_LENGTHS + len(_PHRASE_WORDS) * _N_DISTANCES
+N_TERMS = sum(_FAMILY_SIZES)
 
 
 def _shape_of_byte() -> np.ndarray:
+    """Beyond ASCII, a character's first byte tells its script, and its others are like letters."""
     shapes = np.arange(256, dtype=np.uint32)
-    shapes[ord("a") : ord("z") + 1] = shapes[128:] = ord("a")
+    shapes[ord("a") : ord("z") + 1] = shapes[0x80:0xC0] = ord("a")
     shapes[ord("A") : ord("Z") + 1] = ord("A")
     shapes[ord("0") : ord("9") + 1] = ord("0")
     return shapes
@@ -28,50 +38,71 @@ _SHAPE_OF_BYTE = _shape_of_byte()
 def term_weights(texts: pa.Array) -> np.ndarray:
     """For each text, the square roots of the relative frequencies of its ``N_TERMS`` terms.
 
-    There are five families of terms, each of weight one: words, runs of three character classes,
-    word lengths, and the distances at which words and phrases recur.
+    There are six families of terms, each of weight one: runs of four bytes, which also describe
+    text without spaces, runs of three character classes, whole words, word lengths, and the
+    distances at which words and phrases recur.
     """
     data, offsets = text_bytes(texts)
-    # Two spaces after each text keep words and runs of classes from crossing into the next.
-    data = np.insert(data, np.repeat(offsets[1:], 2), ord(" "))
-    offsets = offsets + 2 * np.arange(len(offsets))
-    edges = np.flatnonzero(np.diff(data > ord(" "), prepend=False))
-    starts, ends = edges[::2], edges[1::2]
-    words = _word_hashes(data, starts, ends)
-    text_of_word = owners(np.searchsorted(starts, offsets))
-
-    def weights(text: np.ndarray, terms: np.ndarray, n_terms: int) -> np.ndarray:
-        cells = text * n_terms + terms.astype(np.int64)
-        counts = np.bincount(cells, minlength=len(texts) * n_terms).reshape(-1, n_terms)
-        return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    # Spaces after each text keep words and runs from crossing into the next.
+    gap = _GRAM_BYTES - 1
+    data = np.insert(data, np.repeat(offsets[1:], gap), ord(" "))
+    offsets = offsets + gap * np.arange(len(offsets))
+    counts = [np.zeros((len(texts), size), np.int64) for size in _FAMILY_SIZES]
 
-    families = [
-        weights(text_of_word, words >> np.uint64(64 - _WORD_BITS), 2**_WORD_BITS),
-        weights(owners(offsets), _shape_terms(data), 2**_SHAPE_BITS),
-        weights(text_of_word, np.minimum(ends - starts, _N_LENGTHS) - 1, _N_LENGTHS),
-    ]
-    for n_words in _PHRASE_WORDS:
-        distances = _recurrence_terms(words, text_of_word, n_words)
-        families.append(weights(text_of_word, distances, _N_DISTANCES))
-    return np.hstack(families)
+    def count(families: list[np.ndarray], text: np.ndarray, *all_terms: np.ndarray) -> None:
+        for family, terms in zip(families, all_terms, strict=True):
+            cells = text * family.shape[1] + terms[len(terms) - len(text) :].astype(np.int64)
+            family += np.bincount(cells, minlength=family.size).reshape(family.shape)
 
+    for part, text in _slices(offsets, gap):
+        grams = _run_terms(data[part].astype(np.uint32), _GRAM_BYTES)
+        count(counts[:2], text, grams, _run_terms(_SHAPE_OF_BYTE.take(data[part]), 3))
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each word's length and its first and last eight bytes."""
-    windows = eight_bytes(data)
-    beyond_word = (8 * np.maximum(8 - (ends - starts), 0)).astype(np.uint64)
-    head, tail = (windows[at] << beyond_word for at in (starts, np.maximum(ends - 8, starts)))
-    return mixed(mixed(mixed(head >> beyond_word) + tail) + (ends - starts).astype(np.uint64))
-
-
-def _shape_terms(data: np.ndarray) -> np.ndarray:
-    shapes = _SHAPE_OF_BYTE.take(data)
-    triples = shapes | np.roll(shapes, 1) << 8 | np.roll(shapes, 2) << 16
-    return triples * np.uint32(0x9E3779B1) >> (32 - _SHAPE_BITS)
+    edges = np.flatnonzero(np.diff(data > ord(" "), prepend=False))
+    word_offsets, windows = np.searchsorted(edges[::2], offsets), eight_bytes(data)
+    for part, text in _slices(word_offsets, _MAX_DISTANCE + max(_PHRASE_WORDS)):
+        starts, ends = edges[::2][part], edges[1::2][part]
+        words = _word_hashes(windows, starts, ends - starts)
+        text_of_word = owners(word_offsets.clip(part.start, part.stop))
+        count(
+            counts[2:],
+            text,
+            words >> np.uint64(64 - _WORD_BITS),
+            np.minimum(ends - starts, _N_LENGTHS) - 1,
+            *(_recurrence_terms(words, text_of_word, n_words) for n_words in _PHRASE_WORDS),
+        )
+    return np.sqrt(np.hstack([it / np.maximum(it.sum(axis=1, keepdims=True), 1) for it in counts]))
+
+
+def _slices(offsets: np.ndarray, lead: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Slices that start with ``lead`` earlier elements, and the text of each of the others."""
+    for start in range(0, offsets[-1], SLICE_SIZE):
+        end = start + SLICE_SIZE
+        yield slice(max(start - lead, 0), end), owners(offsets.clip(start, end))
+
+
+def _word_hashes(windows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of each word, taken eight at a time."""
+    n_chunks = -(-lengths // 8)
+    done = 8 * ranges(np.zeros_like(n_chunks), n_chunks)
+    left = np.repeat(lengths, n_chunks) - done
+    beyond_word = (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+    chunks = windows[np.repeat(starts, n_chunks) + done] << beyond_word >> beyond_word
+    placed = mixed(mixed(chunks) + left.view(np.uint64))
+    return mixed(np.add.reduceat(placed, offsets_of(n_chunks)[:-1]))
+
+
+def _run_terms(values: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the run of bytes that ends at each one. Spaces precede the first."""
+    runs = values.copy()
+    for back in range(1, width):
+        runs[:back] |= ord(" ") << 8 * back
+        runs[back:] |= values[:-back] << 8 * back
+    return runs * np.uint32(0x9E3779B1) >> (32 - _GRAM_BITS)
 
 
 def _recurrence_terms(words: np.ndarray, text_of_word: np.ndarray, n_words: int) -> np.ndarray:
-    """For the phrase at each word: the bit length of the distance to its last use, or 0 if new."""
+    """For the phrase ending at each word: the bit length of the distance to its last use, or 0."""
     n_phrases = max(len(words) - n_words + 1, 0)
     places = np.flatnonzero(text_of_word[:n_phrases] == text_of_word[n_words - 1 :])
     phrases = words[places]
@@ -79,7 +110,9 @@ def _recurrence_terms(words: np.ndarray, text_of_word: np.ndarray, n_words: int)
         phrases = mixed(phrases) + words[places + word]
     ordered = np.sort(phrases >> np.uint64(32) << np.uint64(32) | places.astype(np.uint64))
     phrase, place = ordered >> np.uint64(32), ordered.astype(np.uint32).astype(np.int64)
-    recurs = (np.diff(phrase) == 0) & (np.diff(text_of_word[place]) == 0)
+    distance = np.diff(place)
+    is_near = (np.diff(text_of_word[place]) == 0) & (distance < _MAX_DISTANCE)
+    recurs = is_near & (np.diff(phrase) == 0)
     terms = np.zeros(len(words), np.int64)
-    terms[place[1:][recurs]] = np.minimum(np.frexp(np.diff(place)[recurs])[1], _N_DISTANCES - 1)
+    terms[place[1:][recurs] + n_words - 1] = np.frexp(distance[recurs])[1]
     return terms

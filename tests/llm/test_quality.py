@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from netsieve.llm import queries
+from netsieve.llm import queries, style_terms
 from netsieve.llm.quality import QualityClassifier
 from netsieve.llm.style_terms import term_weights
 from netsieve.small_tables import small_frame
@@ -67,6 +67,28 @@ def test_terms_cover_the_whole_text_and_ignore_its_neighbours():
     assert not np.array_equal(together[-1:], term_weights(pa.array([texts[-1] + "!"])))
 
 
+def test_the_middle_of_a_text_without_spaces_changes_its_terms():
+    # The second text is made-up junk with the same ends and length.
+    texts = ["今天的天气很好我们去公园散步", "今天的啊啊啊啊啊啊啊啊园散步"]
+    sentence, junk = term_weights(pa.array(texts))
+    assert np.linalg.norm(sentence - junk) > 1.5
+
+
+@pytest.mark.parametrize("size", [997, 20_000])
+def test_slices_of_any_size_give_the_same_terms(monkeypatch, size):
+    texts = pa.array([row[1] or "" for row in odd_rows()] + ["中" * 3000])
+    whole = term_weights(texts)
+    monkeypatch.setattr(style_terms, "SLICE_SIZE", size)
+    assert np.array_equal(term_weights(texts), whole)
+
+
+def test_all_examples_that_tie_with_the_last_neighbour_vote(spark):
+    docs = documents(spark, [(n, "the same text") for n in range(4)])
+    marks = small_frame(spark, [(n, int(n == 3)) for n in range(4)], LABELS)
+    scored = QualityClassifier.fit(docs, marks).score(docs, n_neighbours=1)
+    assert scored.first().score == pytest.approx(0.25)
+
+
 def test_without_examples_every_score_is_undecided(spark):
     blank = QualityClassifier.fit(documents(spark, []), small_frame(spark, [], LABELS))
     assert [row.score for row in blank.score(documents(spark, [(1, "text")])).collect()] == [0.5]
