@@ -1,20 +1,21 @@
 """Character language models with interpolated Kneser-Ney smoothing.
 
 A text is read as its lower-cased letters, with one boundary symbol after each run of letters.
-Spark counts and smooths the n-grams of all texts. A model is then a few sorted arrays of hashes.
-Models too large to broadcast stay in a table, which is joined to the n-grams of the texts.
+Spark counts and smooths the n-grams of all texts. The models are then sorted arrays of hashes, of
+any size, in which tasks look up the n-grams of their texts.
 """
 
+import codecs
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial, reduce
-from typing import NamedTuple
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsieve.llm.batches import (
@@ -25,9 +26,10 @@ from netsieve.llm.batches import (
     text_blocks,
     text_bytes,
 )
-from netsieve.llm.frames import salted_join
-from netsieve.llm.steps import Step, save
+from netsieve.llm.hash_arrays import ENTRIES_PER_SHARD, HashArrays
+from netsieve.llm.steps import Step
 from netsieve.session import ship_package
+from netsieve.small_tables import collect_small
 
 BLOCK_BYTES = 2**20
 DISCOUNT = 0.75
@@ -37,92 +39,46 @@ _BOUNDARY = 0
 _ALPHABET_SIZE = 2**16
 # A task merges its counts when it holds this many, and hands them over if many remain.
 _PENDING_COUNTS = 1_000_000
-
-
-class HashTable(NamedTuple):
-    """Numbers under sorted 64-bit hashes."""
-
-    hashes: np.ndarray
-    values: np.ndarray
-
-    def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(wanted), default)
-        places = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        return np.where(self.hashes[places] == wanted, self.values[places], default)
-
-
-class Order(NamedTuple):
-    """The discounted probability of each n-gram, and what each context leaves to shorter ones."""
-
-    discounted: HashTable
-    left_over: HashTable
-
-
-CharacterModel = list[Order]
+# Up to this many languages are measured on whole blocks. With more, the blocks shrink.
+_LANGS_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
-class ModelTable:
-    """The models of ``langs`` as a stored table. Like a dict of models, it iterates over those."""
+class Models:
+    """One table of ``arrays`` for each of the ``langs``.
+
+    It holds each n-gram's discounted probability, and for each context the sum of those. The rest
+    of a context's probability goes to the next shorter one.
+    """
 
     langs: list[str]
     order: int
-    entries: DataFrame
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(self.langs)
-
-    def with_cross_entropies(self, rows: DataFrame, text: Column) -> DataFrame:
-        """Add ``bits`` and ``n_symbols`` as in ``cross_entropies``. ``rows`` is read twice."""
-        keyed = rows.withColumn("digest", F.unhex(F.md5(text)))
-        texts = keyed.select("digest", text.alias("text")).dropDuplicates(["digest"])
-        gram = F.struct(*_symbol_columns(self.order)).alias("gram")
-        counts = Step(count_ngrams(texts, ["digest"], self.order).select("digest", gram, "n"))
-        surprises = Step(self._surprises(counts.rows.select("gram.*").distinct()))
-        totals = [F.sum(F.col("n") * F.col("surprises")[it]) for it in range(len(self.langs))]
-        bits = F.array(*(total / F.sum("n") for total in totals))
-        measured = save(
-            salted_join(counts.rows, surprises.rows, "gram", spread_by="digest")
-            .groupBy("digest")
-            .agg(bits.alias("bits"), F.sum("n").alias("n_symbols"))
-        )
-        counts.discard()
-        surprises.discard()
-        return (
-            keyed.join(measured, "digest", "left")
-            .withColumn("bits", F.coalesce("bits", F.lit([0.0] * len(self.langs))))
-            .withColumn("n_symbols", F.coalesce("n_symbols", F.lit(0)))
-            .drop("digest")
-        )
-
-    def _surprises(self, grams: DataFrame) -> DataFrame:
-        """Each ``gram`` with its ``surprises``: the bits that it costs in each of ``langs``."""
-        symbols, known = _symbol_columns(self.order), None
-        # Size by size, so that no key of a join has more rows than the alphabet has symbols.
-        for size in range(1, self.order + 1):
-            end, context = ["lang", *symbols[:size]], ["lang", *symbols[1:size]]
-            entries = self.entries.where(F.col("size") == size).select(*end, "discounted")
-            contexts = entries.groupBy(context).agg((1 - F.sum("discounted")).alias("left_over"))
-            ends = grams[symbols[:size]].distinct().withColumn("lang", F.explode(F.lit(self.langs)))
-            if known is None:
-                shorter = ends.withColumn("probability", F.lit(1 / _ALPHABET_SIZE))
-            else:
-                shorter = ends.join(known, end[:-1])
-            inherited = F.col("probability") * F.coalesce("left_over", F.lit(1.0))
-            probability = inherited + F.coalesce("discounted", F.lit(0.0))
-            known = (
-                shorter.join(contexts, context, "left")
-                .join(entries, end, "left")
-                .select(*end, probability.alias("probability"))
-            )
-        costs = F.collect_list(F.struct("lang", (-F.log2("probability")).alias("bits")))
-        return known.groupBy(F.struct(*symbols).alias("gram")).agg(
-            F.sort_array(costs)["bits"].alias("surprises")
-        )
-
-
-Models = dict[str, CharacterModel] | ModelTable
+    arrays: HashArrays
+
+    @property
+    def block_bytes(self) -> int:
+        """How much text is measured at a time, so that memory does not grow with the languages."""
+        return BLOCK_BYTES * _LANGS_PER_BLOCK // max(len(self.langs), _LANGS_PER_BLOCK)
+
+    def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Bits per symbol for each text and model, and each text's symbols: 0 without a letter."""
+        bits, n_symbols = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts), np.int64)
+        for history, offsets in _histories(texts, self.order, self.block_bytes):
+            firsts, which = distinct(_hashed(history, len(history[0])))
+            probabilities = self._probabilities([column[firsts] for column in history])
+            for column, surprise in enumerate(-np.log2(probabilities)):
+                bits[:, column] += run_sums(surprise.take(which), offsets, np.float64)
+            n_symbols += np.diff(offsets)
+        return bits / np.maximum(n_symbols, 1)[:, None], n_symbols
+
+    def _probabilities(self, grams: list[np.ndarray]) -> np.ndarray:
+        hashes = np.array([_entry_hashes(grams[:size]) for size in range(1, self.order + 1)])
+        wanted, places = np.unique(hashes, return_inverse=True)
+        found = self.arrays.look_up(wanted)
+        probabilities = 1 / _ALPHABET_SIZE
+        for gram, context in places.reshape(hashes.shape):
+            probabilities = found[:, gram] + (1 - found[:, context]) * probabilities
+        return probabilities
 
 
 def count_ngrams(texts: DataFrame, keys: Sequence[str], order: int) -> DataFrame:
@@ -135,12 +91,9 @@ def count_ngrams(texts: DataFrame, keys: Sequence[str], order: int) -> DataFrame
     return counts.groupBy(*keys, *symbols).agg(F.sum("n").alias("n"))
 
 
-def estimate(counts: DataFrame, order: int, max_ngrams: int) -> Models:
-    """One model for each ``lang`` of the counts.
-
-    Every n-gram is kept. Models of up to ``max_ngrams`` entries in all are fetched, at 32 bytes an
-    entry. Larger ones stay in a table, which gives the same probabilities.
-    """
+def estimate(counts: DataFrame, order: int, entries_per_shard: int = ENTRIES_PER_SHARD) -> Models:
+    """One model for each ``lang`` of stored counts. Every n-gram is kept."""
+    langs = sorted(it for (it,) in collect_small(counts.select("lang").distinct(), "languages"))
     symbols = _symbol_columns(order)
     counts = counts.groupBy("lang", *symbols).agg(F.sum("n").alias("n"))
     levels = []
@@ -150,41 +103,34 @@ def estimate(counts: DataFrame, order: int, max_ngrams: int) -> Models:
         share = (F.col("n") - DISCOUNT) / in_context
         levels.append(counts.withColumns({"size": F.lit(size), "discounted": share}))
         counts = counts.groupBy("lang", *symbols[: size - 1]).agg(F.count("*").alias("n"))
-    entries = Step(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels))
-    if entries.rows.count() > max_ngrams:
-        langs = sorted(lang for (lang,) in entries.rows.select("lang").distinct().collect())
-        return ModelTable(langs, order, entries.rows)
-    kept = entries.rows.select("lang", "size", "discounted", *symbols).toArrow()
+    table = (F.array_position(F.lit(langs).cast("array<string>"), F.col("lang")) - 1).cast("int")
+    entries = Step(
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
+        .select(table.alias("table"), "size", "discounted", *symbols)
+        .mapInArrow(_hashed_entries, "hash long, table int, value double")
+        .groupBy("hash", "table")
+        .agg(F.sum("value").alias("value"))
+    )
+    arrays = HashArrays.store(entries.rows, len(langs), entries_per_shard)
     entries.discard()
-    models = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
-        models[lang] = [
-            _stored(own.filter(pc.equal(own["size"], size)), size) for size in range(1, order + 1)
-        ]
-    return models
-
-
-def cross_entropies(
-    models: Sequence[CharacterModel], texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per symbol for each text and model, and each text's symbols: none without a letter."""
-    symbols, offsets = _symbols(texts)
-    history = _history(symbols, offsets, max(map(len, models), default=1))
-    firsts, which = distinct(_hashed(history, len(symbols)))
-    grams = [column[firsts] for column in history]
-    probability = np.full((len(models), len(firsts)), 1 / _ALPHABET_SIZE)
-    for size in range(1, len(history) + 1):
-        ends, end_of = np.unique(_hashed(grams[:size], len(firsts)), return_inverse=True)
-        contexts, context_of = np.unique(_hashed(grams[1:size], len(firsts)), return_inverse=True)
-        for shorter, model in zip(probability, models, strict=True):
-            shorter *= model[size - 1].left_over.get(contexts, 1.0)[context_of]
-            shorter += model[size - 1].discounted.get(ends, 0.0)[end_of]
-    n_symbols = np.diff(offsets)
-    bits = np.zeros((len(texts), len(models)))
-    for column, surprise in enumerate(-np.log2(probability)):
-        bits[:, column] = run_sums(surprise.take(which), offsets, np.float64)
-    return bits / np.maximum(n_symbols, 1)[:, None], n_symbols
+    return Models(langs, order, arrays)
+
+
+def _hashed_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each n-gram's discounted probability, under its own hash and under that of its context."""
+    for batch in batches:
+        for size in batch["size"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["size"], size))
+            grams = [rows[name].to_numpy().astype(np.uint32) for name in _symbol_columns(size)]
+            for hashes in _entry_hashes(grams):
+                columns = [hashes, rows["table"], rows["discounted"]]
+                yield pa.record_batch(columns, names=["hash", "table", "value"])
+
+
+def _entry_hashes(grams: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The hashes of n-grams and of their contexts, which differ from those of shorter n-grams."""
+    own, context = _hashed(grams, len(grams[0])), ~_hashed(grams[1:], len(grams[0]))
+    return [own.view(np.int64), context.view(np.int64)]
 
 
 def _symbol_columns(order: int) -> list[str]:
@@ -220,6 +166,26 @@ def _history(symbols: np.ndarray, offsets: np.ndarray, order: int) -> list[np.nd
     return columns
 
 
+def _histories(
+    texts: pa.Array, order: int, max_bytes: int
+) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The ``_history`` of a block of texts with its offsets. One long text comes in slices."""
+    data, _ = text_bytes(texts)
+    if len(texts) > 1 or len(data) <= max_bytes:
+        symbols, offsets = _symbols(texts)
+        yield _history(symbols, offsets, order), offsets
+        return
+    parts = (data[start : start + max_bytes].tobytes() for start in range(0, len(data), max_bytes))
+    symbols = np.full(order, _BOUNDARY, np.uint32)
+    for part in chain(codecs.iterdecode(parts, "utf-8"), " "):
+        points = np.frombuffer(part.encode("utf-32-le"), "<u4")
+        symbols = np.concatenate([symbols[-order:], _symbol_of_code_point().take(points)])
+        is_repeated = (symbols[order:] == _BOUNDARY) & (symbols[order - 1 : -1] == _BOUNDARY)
+        symbols = np.delete(symbols, order + np.flatnonzero(is_repeated))
+        history = [symbols[order - lag : len(symbols) - lag] for lag in range(order)]
+        yield history, np.array([0, len(symbols) - order])
+
+
 def _hashed(columns: Sequence[np.ndarray], n_rows: int) -> np.ndarray:
     hashes = np.full(n_rows, 1, np.uint64)
     for column in columns:
@@ -239,8 +205,13 @@ def _count_in_task(
         return sums.rename_columns({"n_sum": "n"})
 
     pending: list[pa.Table] = []
-    for block in text_blocks(batches, BLOCK_BYTES):
-        pending.append(pa.table(_count_block(block, keys, order), names=[*names, "n"]))
+    counted = (
+        _count_block(block, keys, history, offsets)
+        for block in text_blocks(batches, BLOCK_BYTES)
+        for history, offsets in _histories(block["text"], order, BLOCK_BYTES)
+    )
+    for columns in counted:
+        pending.append(pa.table(columns, names=[*names, "n"]))
         if sum(map(len, pending)) > _PENDING_COUNTS:
             pending = [merged(pending)]
             if len(pending[0]) > _PENDING_COUNTS // 2:
@@ -249,27 +220,18 @@ def _count_in_task(
         yield from merged(pending).to_batches()
 
 
-def _count_block(block: pa.RecordBatch, keys: list[str], order: int) -> list:
+def _count_block(
+    block: pa.RecordBatch, keys: list[str], history: list[np.ndarray], offsets: np.ndarray
+) -> list:
     first_with_key: dict[tuple, int] = {}
     key_rows = [
         first_with_key.setdefault(tuple(key.values()), row)
         for row, key in enumerate(block.select(keys).to_pylist())
     ]
-    symbols, offsets = _symbols(block["text"])
     key_row = np.repeat(np.array(key_rows, np.uint32), np.diff(offsets))
-    history = _history(symbols, offsets, order)
-    firsts, which = distinct(_hashed([key_row, *history], len(symbols)))
+    firsts, which = distinct(_hashed([key_row, *history], len(key_row)))
     return [
         *block.select(keys).take(key_row[firsts]).columns,
         *(column[firsts].astype(np.int32) for column in history),
         np.bincount(which),
     ]
-
-
-def _stored(entries: pa.Table, size: int) -> Order:
-    grams = [entries[name].to_numpy().astype(np.uint32) for name in _symbol_columns(size)]
-    hashes, firsts = np.unique(_hashed(grams, len(entries)), return_index=True)
-    discounted = entries["discounted"].to_numpy()[firsts]
-    contexts, context_of = np.unique(_hashed(grams[1:], len(entries))[firsts], return_inverse=True)
-    left_over = 1 - np.bincount(context_of, discounted, len(contexts))
-    return Order(HashTable(hashes, discounted), HashTable(contexts, left_over))

@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.llm import kneser_ney
 from netsieve.llm.batches import text_slices
 from netsieve.llm.frames import unpacked, valid_text, whole_row
-from netsieve.llm.kneser_ney import BLOCK_BYTES, Models, ModelTable
+from netsieve.llm.hash_arrays import ENTRIES_PER_SHARD
+from netsieve.llm.kneser_ney import Models
 from netsieve.llm.steps import Step
 from netsieve.session import ship_package
 
@@ -45,14 +46,14 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 4, max_ngrams: int = 2_000_000
+        cls, docs: DataFrame, order: int = 4, entries_per_shard: int = ENTRIES_PER_SHARD
     ) -> "LanguageIdentifier":
         """Learn from the whole ``text`` of every document whose ``lang`` is not null.
 
-        ``max_ngrams`` bounds what is broadcast, not what is learned: larger models are applied by
-        joins, which is slower. Texts without a letter teach nothing, and repeated rows count as
-        often as they occur. A language with little held-back text is calibrated much like the
-        others; if none has any, nothing with a letter is rejected.
+        ``entries_per_shard`` bounds how much of the models a task loads at once, and changes no
+        verdict. Texts without a letter teach nothing, and repeated rows count as often as they
+        occur. A language with little held-back text is calibrated much like the others; if none has
+        any, nothing with a letter is rejected.
         """
         if order < 1:
             raise ValueError("the order must be positive")
@@ -62,10 +63,10 @@ class LanguageIdentifier:
             (F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0).alias("held_back"),
         )
         counts = Step(kneser_ney.count_ngrams(labelled, ["lang", "held_back"], order))
-        models = kneser_ney.estimate(counts.rows, order, max_ngrams)
-        blind = kneser_ney.estimate(counts.rows.where(~F.col("held_back")), order, max_ngrams)
+        models = kneser_ney.estimate(counts.rows, order, entries_per_shard)
+        blind = kneser_ney.estimate(counts.rows.where(~F.col("held_back")), order, entries_per_shard)
         counts.discard()
-        return cls(models, *_calibrate(list(models), blind, labelled.where("held_back")))
+        return cls(models, *_calibrate(models.langs, blind, labelled.where("held_back")))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its ``cross_entropy`` in bits a symbol, ``score`` and ``rejected``.
@@ -76,41 +77,21 @@ class LanguageIdentifier:
         letter, and any text if no language was learned, is 'und' with score 0 and is rejected.
         """
         ship_package(docs.sparkSession)
-        rows = docs.select(whole_row(docs), valid_text().alias("text"))
-        if isinstance(self.models, ModelTable):
-            rows = self.models.with_cross_entropies(rows, F.col("text"))
-            verdict = self._verdict_on_bits()
-        else:
-            verdict = self._verdict_on_text(docs.sparkSession)
-        # Behind a generator, the verdict is not computed a second time for a filter on it.
-        judged = rows.select("row", F.inline(F.array(verdict)))
-        return unpacked(judged, *judged.columns[1:])
-
-    def _verdict_on_text(self, spark: SparkSession) -> Column:
-        shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf(_VERDICT)
         def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in text_slices(batches, BLOCK_BYTES):
-                yield shared.value._judge(texts)
-
-        return verdicts("text")
-
-    def _verdict_on_bits(self) -> Column:
-        langs, own_bits, foreign_bits = list(self.models), self.own_bits, self.foreign_bits
+            yield from map(self._judge, text_slices(batches, self.models.block_bytes))
 
-        @F.arrow_udf(_VERDICT)
-        def verdicts(bits: pa.Array, n_symbols: pa.Array) -> pa.Array:
-            table = bits.flatten().to_numpy().reshape(-1, len(langs))
-            return _decide(langs, own_bits, foreign_bits, table, n_symbols.to_numpy())
-
-        return verdicts("bits", "n_symbols")
+        rows = docs.select(whole_row(docs), valid_text().alias("text"))
+        # Behind a generator, the verdict is not computed a second time for a filter on it.
+        judged = rows.select("row", F.inline(F.array(verdicts("text"))))
+        return unpacked(judged, *judged.columns[1:])
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
-        if not self.models:
+        if not self.models.langs:
             return _verdicts([UNDETERMINED] * len(texts), *np.zeros((2, len(texts))), True)
-        bits, n_symbols = kneser_ney.cross_entropies(list(self.models.values()), texts)
-        return _decide(list(self.models), self.own_bits, self.foreign_bits, bits, n_symbols)
+        bits, n_symbols = self.models.cross_entropies(texts)
+        return _decide(self.models.langs, self.own_bits, self.foreign_bits, bits, n_symbols)
 
 
 def _decide(
@@ -146,14 +127,11 @@ def _verdicts(
 
 def _with_bits(texts: DataFrame, models: Models) -> DataFrame:
     """Add the ``bits`` a symbol that each ``text`` costs under each model."""
-    if isinstance(models, ModelTable):
-        return models.with_cross_entropies(texts, F.col("text"))
-    shared = texts.sparkSession.sparkContext.broadcast(list(models.values()))
 
     @F.arrow_udf("array<double>")
     def entropies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches, BLOCK_BYTES):
-            bits, _ = kneser_ney.cross_entropies(shared.value, texts)
+        for texts in text_slices(batches, models.block_bytes):
+            bits, _ = models.cross_entropies(texts)
             yield pa.array(bits.tolist(), pa.list_(pa.float64()))
 
     return texts.withColumn("bits", entropies("text"))
@@ -164,13 +142,13 @@ def _calibrate(langs: list[str], models: Models, unseen: DataFrame) -> np.ndarra
 
     The mean of all languages counts as one more text of each.
     """
-    if not models:
+    if not models.langs:
         return np.zeros((2, len(langs)))
     weight = F.least(F.length("text") / _FULL_WEIGHT_CHARS, F.lit(1.0))
-    own_model = F.array_position(F.lit(list(models)), F.col("lang")).cast("int")
+    own_model = F.array_position(F.lit(models.langs), F.col("lang")).cast("int")
     # Both directions go through one function call, which needs only one worker process a task.
     both_ways = F.posexplode(F.array("text", F.reverse("text"))).alias("direction", "text")
-    usable = unseen.where(F.col("lang").isin(list(models)) & F.col("text").rlike(r"\p{L}"))
+    usable = unseen.where(F.col("lang").isin(models.langs) & F.col("text").rlike(r"\p{L}"))
     measured = (
         _with_bits(usable.select("lang", both_ways), models)
         .groupBy("lang", "direction")

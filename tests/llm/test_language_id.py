@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from netsieve.llm import kneser_ney, queries
+from netsieve.llm import hash_arrays, kneser_ney, queries
 from netsieve.llm.language_id import LanguageIdentifier
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
 from tests.support.tables import read_rows
@@ -39,33 +39,48 @@ def identifier(spark) -> LanguageIdentifier:
     return LanguageIdentifier.fit(documents(spark, language_rows(0, 300) + odd_rows()))
 
 
-def test_cross_entropy_equals_the_textbook_recursion(spark):
+@pytest.mark.parametrize("entries_per_shard", [10_000, 50])
+def test_cross_entropy_equals_the_textbook_recursion(spark, monkeypatch, entries_per_shard):
     rows = language_rows(1, 6, n_words=20)
     counts = kneser_ney.count_ngrams(documents(spark, rows), ["lang"], 3)
-    models = kneser_ney.estimate(counts, 3, max_ngrams=10_000)
+    models = kneser_ney.estimate(counts, 3, entries_per_shard)
     texts = ["Kalo, 12 MITU!", "", "schung qx даро", "x"]
-    bits, _ = kneser_ney.cross_entropies(list(models.values()), pa.array(texts))
-    for lang, column in zip(models, bits.T, strict=True):
+    bits, _ = models.cross_entropies(pa.array(texts))
+    for lang, column in zip(models.langs, bits.T, strict=True):
         seen = Counter(gram for row in rows if row[2] == lang for gram in ngrams(row[1], 3))
         for text, value in zip(texts, column, strict=True):
             costs = [-math.log2(textbook_probability(gram, seen)) for gram in ngrams(text, 3)]
             assert value == pytest.approx(np.mean(costs or 0))
 
-    stored = kneser_ney.estimate(counts, 3, max_ngrams=50)
-    assert isinstance(stored, kneser_ney.ModelTable)
-    n_entries = sum(len(order.discounted.hashes) for it in models.values() for order in it)
-    assert stored.entries.count() == n_entries > 50
+    monkeypatch.setattr(kneser_ney, "BLOCK_BYTES", 3)
+    in_slices = [models.cross_entropies(pa.array([text]))[0][0] for text in texts]
+    assert np.array(in_slices) == pytest.approx(bits)
 
 
-def test_models_too_large_to_broadcast_give_the_same_verdicts(spark, identifier):
+def test_a_text_of_several_slices_is_counted_whole(spark):
+    text = f"{prose(random.Random(6), 500, 'cc')} 12 " * 500
+    assert len(text.encode()) > 2 * kneser_ney.BLOCK_BYTES
+    counts = kneser_ney.count_ngrams(documents(spark, [(1, text)]), ["lang"], 3).collect()
+    found = {"".join(chr(it or 32) for it in row[3:0:-1]): row.n for row in counts}
+    assert found == Counter(ngrams(text, 3))
+
+
+def test_a_tie_goes_to_the_first_name(spark):
+    docs = documents(spark, [(1, "the same text", lang) for lang in ("zz", "mm", "nn")])
+    assert LanguageIdentifier.fit(docs).identify(docs).first().lang_pred == "mm"
+
+
+def test_models_too_large_for_a_task_give_the_same_verdicts(spark, identifier, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "MAX_KEPT_BYTES", 0)
     training = documents(spark, language_rows(0, 300) + odd_rows())
-    joined = LanguageIdentifier.fit(training, max_ngrams=50)
-    assert joined.own_bits == pytest.approx(identifier.own_bits)
-    assert joined.foreign_bits == pytest.approx(identifier.foreign_bits)
+    sharded = LanguageIdentifier.fit(training, entries_per_shard=300)
+    assert len(sharded.models.arrays.shards) > 5
+    assert sharded.own_bits == pytest.approx(identifier.own_bits)
+    assert sharded.foreign_bits == pytest.approx(identifier.foreign_bits)
 
     docs = documents(spark, [*language_rows(2, 9), (99, "the quick brown fox " * 9), *odd_rows()])
     found, expected = (
-        it.identify(docs).orderBy("doc_id", "text").collect() for it in (joined, identifier)
+        it.identify(docs).orderBy("doc_id", "text").collect() for it in (sharded, identifier)
     )
     for row, other in zip(found, expected, strict=True):
         assert row.asDict() == pytest.approx(other.asDict())
