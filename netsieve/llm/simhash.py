@@ -7,7 +7,8 @@ more parts, which keeps tiles small and changes no result.
 """
 
 import math
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import repeat
 
@@ -28,7 +29,10 @@ HASH_SEED = 42
 TILE_ROWS = 1024
 # Below this many fingerprints in a typical tile, pairing tiles costs more than comparing them.
 MIN_TYPICAL_TILE = 64
+# A text is split into words about this many bytes at a time.
+SLICE_BYTES = 2**20
 
+_WORD_END = re.compile(rb"\s|\Z")
 _MAX_NEIGHBOUR_CELLS = 1000
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
@@ -69,14 +73,31 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     Only A-Z is lower-cased, and only ASCII white space parts words. A text with too few words is
     one shingle.
     """
-    words = text.lower().split()
-    shingles = zip(*(words[i:] for i in range(min(shingle_words, len(words)))), strict=False)
-    hashes = np.fromiter(
-        map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8"
-    )
-    placed_bytes = hashes.view(np.uint8).reshape(-1, 8) + np.arange(0, 2048, 256)
-    votes = np.bincount(placed_bytes.ravel(), minlength=2048).reshape(8, 256) @ _BITS_OF_BYTE
-    return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<i8")[0])
+    byte_counts, n_hashes = 0, 0
+    for shingles in _shingles(text, shingle_words):
+        digests = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED))
+        hashes = np.fromiter(digests, "<u8")
+        placed_bytes = hashes.view(np.uint8).reshape(-1, 8) + np.arange(0, 2048, 256)
+        byte_counts += np.bincount(placed_bytes.ravel(), minlength=2048)
+        n_hashes += len(hashes)
+    if not n_hashes:
+        return 0
+    votes = byte_counts.reshape(8, 256) @ _BITS_OF_BYTE
+    return int(np.packbits(2 * votes > n_hashes, bitorder="little").view("<i8")[0])
+
+
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The shingles of one slice of the text after another. A slice goes on from the last words."""
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        end = _WORD_END.search(text, start + SLICE_BYTES).start()
+        words += text[start:end].lower().split()
+        if (n_shingles := len(words) - shingle_words + 1) > 0:
+            yield zip(*(words[i:] for i in range(shingle_words)), strict=False)
+            words, is_short = words[n_shingles:], False
+        start = end
+    if is_short and words:
+        yield [words]
 
 
 def close_fingerprints(prints: DataFrame, radius: int) -> DataFrame:

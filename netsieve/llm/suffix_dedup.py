@@ -116,8 +116,7 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
     The first run of an anchor in a block has ``echo`` 0. Every run that is seen to repeat within
     its block is also given with a positive ``echo``.
     """
-    for block in text_blocks(batches, BLOCK_BYTES):
-        data, offsets = text_bytes(block["text"])
+    for text_ids, data, offsets, skipped in _bounded_blocks(batches, length):
         hashes = _sliding_hashes(data, max(2 * length // 5, MIN_LENGTH))
         anchors = _sliding_minima(hashes, len(hashes) - (len(data) - length))
         is_cut = np.ones(len(anchors) + 1, bool)
@@ -133,18 +132,30 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         firsts, anchor_of = distinct(anchors[cuts[inside]])
         echoed = inside[np.bincount(anchor_of)[anchor_of] > 1]
         run = np.concatenate([inside[firsts], echoed])
-        text_id = block["text_id"].to_numpy()[text[run]]
+        text_id = text_ids[text[run]]
         yield pa.record_batch(
             {
                 "anchor": anchors[cuts[run]].view(np.int64),
                 "echo": np.where(np.arange(len(run)) < len(firsts), 0, text_id + 1),
                 "text_id": text_id,
-                "start": (cuts[run] - offsets[text[run]]).astype(np.int32),
+                "start": (skipped + cuts[run] - offsets[text[run]]).astype(np.int32),
                 "n_windows": np.diff(cuts)[run].astype(np.int32),
             }
         )
 
 
+def _bounded_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
+    """Blocks as text ids, bytes, offsets and the bytes of their one text that came before.
+
+    A long text makes several blocks, which overlap so that each window lies in exactly one.
+    """
+    for block in text_blocks(batches, BLOCK_BYTES):
+        text_ids, (data, offsets) = block["text_id"].to_numpy(), text_bytes(block["text"])
+        for skipped in range(0, len(data) - length + 1, BLOCK_BYTES):
+            part = data[skipped : skipped + BLOCK_BYTES + length - 1]
+            yield text_ids, part, np.minimum(offsets, len(part)), skipped
+
+
 def _sliding_hashes(data: np.ndarray, width: int) -> np.ndarray:
     hashes, reach = mixed(eight_bytes(data)[:-7]), 8
     while reach < width:

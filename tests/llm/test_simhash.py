@@ -47,6 +47,13 @@ def test_groups_match_brute_force(spark, corpus):
     assert Counter(found) == Counter(brute_force(corpus))
 
 
+@pytest.mark.parametrize("n_bytes", [1, 7, 1000])
+def test_slices_of_any_size_give_the_same_fingerprint(monkeypatch, corpus, n_bytes):
+    monkeypatch.setattr(simhash, "SLICE_BYTES", n_bytes)
+    for _, text, *_ in corpus[:15] + corpus[-16:-1]:
+        assert simhash.fingerprint((text or "").encode(), 3) % 2**64 == plain_fingerprint(text)
+
+
 def test_exactly_one_row_of_each_group_stays(spark, corpus):
     docs = documents(spark, corpus)
     kept = simhash.drop_near_duplicates(docs)

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from netsieve.llm import prefix_doubling, queries
-from netsieve.llm.suffix_dedup import remove_repeats
+from netsieve.llm.suffix_dedup import BLOCK_BYTES, remove_repeats
 from tests.llm.corpus import documents, id_order, odd_rows, prose
 from tests.support.tables import read_rows
 
@@ -70,6 +70,13 @@ def test_chance_repeats_in_two_letter_texts_match_brute_force(spark, length):
     assert computed(spark, rows, length) == brute_force(rows, length)
 
 
+def test_repeats_across_the_slices_of_a_long_text_match_brute_force(spark):
+    text = prose(random.Random(7), BLOCK_BYTES)[: 3 * BLOCK_BYTES + 100]
+    starts = [BLOCK_BYTES - 1, 2 * BLOCK_BYTES - 50, 3 * BLOCK_BYTES]
+    rows = [(2, text), *((n, text[it : it + 100]) for n, it in zip((0, 3, 1), starts, strict=True))]
+    assert computed(spark, rows, 100) == brute_force(rows, 100)
+
+
 def test_many_chunks_that_are_reached_in_several_hops_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(prefix_doubling, "CHUNK_BYTES", 1000)
     monkeypatch.setattr(prefix_doubling, "MAX_RECEIVERS", 3)
