@@ -2,6 +2,9 @@
 
 Equal vectors are merged first. The vectors of a filter are compared in tiles of bounded size, and a
 tile reports only link counts and a spanning forest, so a dense cluster never becomes all its pairs.
+
+A pair counts in the most crowded filter that it shares. A cluster mostly shares one such filter, its
+home, so in all its other filters it is compared only with the vectors that have another home.
 """
 
 from collections.abc import Iterator
@@ -9,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsieve.llm.batches import offsets_of
@@ -52,7 +55,7 @@ def embedding_groups(
         .withColumn("node", F.monotonically_increasing_id())
     )
     candidates = _shared_filters(nodes, filters or CapFilters.for_size(nodes.count()))
-    found = save(_verified(nodes, candidates, min_cosine))
+    found = save(_verified(nodes, _in_tiles(candidates), min_cosine))
     roots = component_roots(found.select(F.col("node").alias("a"), F.col("partner").alias("b")))
     linked = (
         nodes.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
@@ -91,7 +94,10 @@ def _content() -> Column:
 
 
 def _shared_filters(nodes: DataFrame, filters: CapFilters) -> DataFrame:
-    """Each ``node`` in each ``bucket``, a filter within a label, that has company."""
+    """Each ``node`` in each ``bucket``, a filter within a label, that has company.
+
+    Buckets sort by their size, the most crowded first.
+    """
 
     @F.arrow_udf("array<long>")
     def passed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -102,8 +108,39 @@ def _shared_filters(nodes: DataFrame, filters: CapFilters) -> DataFrame:
     listed = nodes.select("node", "label", F.explode(passed("embedding")).alias("filter"))
     entries = save(listed.select("node", F.xxhash64("label", "filter").alias("bucket")))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    sizes = shared.select("bucket", F.ceil(F.col("count") / TILE_ROWS).alias("n_tiles"))
-    return save(salted_join(entries, sizes, "bucket", spread_by="node"))
+    crowded_first = F.struct((-F.col("count")).alias("fewness"), F.col("bucket").alias("number"))
+    sized = salted_join(entries, shared, "bucket", spread_by="node")
+    return save(sized.select("node", crowded_first.alias("bucket")))
+
+
+def _in_tiles(entries: DataFrame) -> DataFrame:
+    """Add each entry's ``tile``, and ``n_met``: it meets the tiles below that number.
+
+    A node's home is its first bucket. In any later bucket the largest group with one home is
+    settled, since its pairs have been compared. Its tiles come last and do not meet each other.
+    """
+    home, bucket = F.col("home"), F.col("bucket")
+    housed = save(entries.withColumn("home", F.min("bucket").over(Window.partitionBy("node"))))
+    largest = (
+        housed.where(home != bucket)
+        .groupBy("bucket", "home")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "home")).alias("settled"))
+    )
+    n_settled = F.coalesce("settled.count", F.lit(0))
+    n_open_tiles = F.ceil((-bucket["fewness"] - n_settled) / TILE_ROWS)
+    n_settled_tiles, draw = F.ceil(n_settled / TILE_ROWS), F.xxhash64("node")
+    is_settled = home == F.col("settled.home")
+    tile = F.when(is_settled, n_open_tiles + F.pmod(draw, n_settled_tiles))
+    return save(
+        salted_join(housed, largest, "bucket", spread_by="node", how="left").select(
+            "node",
+            "bucket",
+            tile.otherwise(F.pmod(draw, n_open_tiles)).alias("tile"),
+            (n_open_tiles + F.when(is_settled, 0).otherwise(n_settled_tiles)).alias("n_met"),
+        )
+    )
 
 
 def _decode(filters: CapFilters, vectors: pa.Array) -> pa.Array:
@@ -124,14 +161,15 @@ def _units(vectors: pa.Array) -> np.ndarray:
 
 def _verified(nodes: DataFrame, entries: DataFrame, min_cosine: float) -> DataFrame:
     """Partial counts of each ``node``'s ``n_links``, each with a ``partner`` in its component."""
-    n_bundles = (entries.agg(F.sum("n_tiles")).first()[0] or 0) // BUNDLE_ROWS + 1
-    places = F.collect_list(F.struct("bucket", "n_tiles")).alias("places")
-    tile, other = F.pmod(F.xxhash64("node"), F.col("n_tiles")), F.col("other_tile")
+    n_bundles = (entries.agg(F.sum("n_met")).first()[0] or 0) // BUNDLE_ROWS + 1
+    places = F.collect_list(F.struct("bucket", "tile", "n_met")).alias("places")
+    tile, other = F.col("tile"), F.col("other_tile")
     meeting = F.xxhash64("bucket", F.least(tile, other), F.greatest(tile, other))
     seats = (
         nodes.join(entries.groupBy("node").agg(places), "node")
         .select("*", F.inline("places"))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        .where(F.col("n_met") > 0)
+        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
         .select(
             "node",
             "n_copies",
@@ -139,7 +177,7 @@ def _verified(nodes: DataFrame, entries: DataFrame, min_cosine: float) -> DataFr
             F.col("label").cast("string"),
             meeting.alias("meeting"),
             F.signum(tile - other).alias("side"),
-            F.filter("places.bucket", lambda bucket: bucket < F.col("bucket")).alias("earlier"),
+            F.filter("places.bucket", lambda it: it < F.col("bucket"))["number"].alias("earlier"),
             F.pmod(meeting, n_bundles).alias("bundle"),
             F.array_size("embedding").alias("length"),
         )

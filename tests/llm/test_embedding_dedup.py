@@ -4,7 +4,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from netsieve.llm import embedding_dedup, product_codes
+from netsieve.llm import embedding_dedup, product_codes, queries
 from netsieve.llm.embedding_dedup import embedding_groups
 from netsieve.llm.product_codes import CapFilters
 from netsieve.small_tables import small_frame
@@ -76,6 +76,23 @@ def test_clusters_chains_and_copies_match_brute_force(spark, monkeypatch):
     assert groups_of(spark, rows) == Counter(expected)
 
 
+def test_query_finds_planted_links_and_compares_a_cluster_about_once(spark, tmp_path, monkeypatch):
+    rng, tiled, in_tiles = np.random.default_rng(3), [], embedding_dedup._in_tiles
+
+    def recorded(entries):
+        tiled.append(in_tiles(entries))
+        return tiled[0]
+
+    monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 20)
+    monkeypatch.setattr(embedding_dedup, "_in_tiles", recorded)
+    cluster = turned(rng, np.repeat(units(rng, 1), 600, axis=0), 0.99999)
+    rows = [(n, it, 1, "") for n, it in enumerate(np.vstack([cluster, units(rng, 100)]).tolist())]
+    small_frame(spark, rows, SCHEMA).write.parquet(str(tmp_path / "embeddings.parquet"))
+    result = sorted(queries.spherical_cap_dedup(spark, str(tmp_path)).collect())
+    assert result == [(n, 599, 0, n == 0) if n < 600 else (n, 0, n, True) for n in range(700)]
+    assert sum(row.n_met for row in tiled[0].collect()) < 2 * 600 * 600 / 20
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     alone = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
