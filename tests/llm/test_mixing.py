@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from netsieve.llm import mixing, queries
+from netsieve.llm.frames import document_key
 from netsieve.llm.mixing import Level, mix, token_budgets
 from netsieve.small_tables import small_frame
 from tests.llm.corpus import documents, odd_rows, runs_python
@@ -77,6 +78,27 @@ def test_leaves_take_whole_epochs_and_then_a_seeded_prefix(spark):
     assert first == chosen(rows[::-1], seed=1) != chosen(rows, seed=2)
 
 
+def test_chosen_documents_match_a_plain_walk_through_the_epochs(spark):
+    rng, weights = random.Random(2), {"aa": 1, "bb": 3, "x": 1, "y": 2, "z": 5}
+    paths = [(rng.choice(["aa", "aa", "bb"]), rng.choice("xxxyyz")) for _ in range(300)]
+    docs = documents(spark, [(n, "w " * rng.randint(1, 40), *it) for n, it in enumerate(paths)])
+    draws = [F.xxhash64(F.lit(7), F.lit(epoch), F.xxhash64(document_key())) for epoch in range(3)]
+    leaves = defaultdict(list)
+    for doc_id, text, *drawn in docs.select("doc_id", "text", *draws).collect():
+        leaves[paths[doc_id]] += [(*turn, doc_id, len(text.split())) for turn in enumerate(drawn)]
+    capacities = {path: sum(it[-1] for it in turns) for path, turns in leaves.items()}
+
+    expected = []
+    for path, budget in handed_down(capacities, weights, sum(capacities.values()) / 3).items():
+        left = round(budget)
+        for epoch, _, doc_id, n_tokens in sorted(leaves[path]):
+            if n_tokens <= 2 * left:
+                expected.append((doc_id, epoch))
+            left -= n_tokens
+    mixed = mix(docs, [Level("lang", weights), Level("source", weights)], 1, 3, seed=7)
+    assert sorted(mixed.select("doc_id", "epoch").collect()) == sorted(expected)
+
+
 def test_odd_rows_with_tokens_all_fit_a_large_budget(spark):
     docs = documents(spark, odd_rows())
     result = mix(docs, [Level("lang"), Level("source")], 9, 2, tokens=F.col("n_chars")).collect()

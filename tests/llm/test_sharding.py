@@ -57,6 +57,28 @@ def test_odd_rows_and_a_hot_cell_are_spread_evenly(spark, n_shards):
     assert_even_runs(result, n_shards)
 
 
+def test_cells_shards_and_slots_match_a_plain_sort(spark):
+    rng = random.Random(1)
+    rows = [(n, rng.choice([None, 0, 0, n % 99]), rng.choice("abcde")) for n in range(203)]
+    grid = small_frame(spark, zip(product(range(8), repeat=2)), "cell array<int>")
+    indexes = grid.select("cell", hilbert_index(F.col("cell"), 2, 3)).collect()
+    curve = {tuple(cell): index for cell, index in indexes}
+
+    def cell(row: tuple, axis: int) -> int:
+        values = [it[axis] for it in rows if it[axis] is not None]
+        n_below = 0 if row[axis] is None else sum(it < row[axis] for it in values)
+        return 8 * n_below // len(values)
+
+    expected, filled = [], Counter()
+    in_order = sorted((curve[cell(row, 1), cell(row, 2)], row[0]) for row in rows)
+    for place, (index, doc_id) in enumerate(in_order):
+        shard = place * 9 // len(rows)
+        expected.append((doc_id, index, shard, filled[shard]))
+        filled[shard] += 1
+    sharded = hilbert_shards(small_frame(spark, rows, "doc_id long, x long, y string"), "xy", 9, 3)
+    assert sorted(sharded.drop("x", "y").collect()) == sorted(expected)
+
+
 def test_empty_table(spark):
     assert hilbert_shards(documents(spark, []), ["lang"], 4).collect() == []
 
