@@ -3,10 +3,11 @@
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from netsieve.llm.frames import valid_text
 from netsieve.session import ship_package
 from netsieve.sources.filesystem import FileSystem
 
-BLOCK_BYTES = 2 * 2**20
+BLOCK_BYTES = 5 * 2**20
 # A task starts its memory of encoded words afresh when their ids take more than this.
 MAX_REMEMBERED_BYTES = 24 * 2**20
 
@@ -35,6 +36,8 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _IS_VISIBLE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _ENDS_LETTERS = (np.arange(256) < 0x80) & ~_IS_ASCII_LETTER
+# A run of Latin, Greek, Cyrillic or Han letters, which no version of Unicode cuts further.
+_ONLY_LETTERS = "^ ?[A-Za-zÀ-ÖØ-öø-ɏα-ωЀ-ҁ一-龥]+$"
 
 
 def token_pieces(
@@ -119,7 +122,7 @@ def _has_independent_words(tokenizer: Tokenizer) -> bool:
         and None not in map(tokenizer.token_to_id, splitter.alphabet())
         and not getattr(tokenizer.model, "continuing_subword_prefix", None)
         and not getattr(tokenizer.model, "end_of_word_suffix", None)
-        and not any(token.single_word for token in added)
+        and not any(token.single_word or token.content.isalpha() for token in added)
         and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
 
@@ -131,6 +134,18 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
     return np.concatenate(ids), offsets_of(np.array([len(part) for part in ids]))
 
 
+def _character_of_byte() -> np.ndarray:
+    """In a byte-level vocabulary, visible bytes stand for themselves and the others follow 255."""
+    own = np.arange(256)
+    is_visible = np.isin(own, list(map(ord, pre_tokenizers.ByteLevel.alphabet())))
+    return np.where(is_visible, own, 255 + np.cumsum(~is_visible)).astype("<u2")
+
+
+def _tested(data: np.ndarray, answers: np.ndarray) -> np.ndarray:
+    """The same as ``answers[data]``, without widening every byte to an index."""
+    return np.frombuffer(data.tobytes().translate(answers.tobytes()), bool)
+
+
 class _WordEncoder:
     """The same as ``_encode_whole``, several times faster: each distinct word is encoded once."""
 
@@ -145,13 +160,15 @@ class _WordEncoder:
             self._follows_space[content[0]] = self._follows_letter[content] = False
         self._token_bytes = np.zeros(max(sizes) + 1, np.int64)
         self._token_bytes[list(sizes)] = list(sizes.values())
+        self._character_of_byte = _character_of_byte()
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._follows_space[data[1:]]
-        is_cut[1:-1] |= _IS_ASCII_LETTER[data[:-1]] & self._follows_letter[data[1:]]
+        is_cut[:-2] = (data[:-1] == ord(" ")) & _tested(data[1:], self._follows_space)
+        is_letter = _tested(data[:-1], _IS_ASCII_LETTER)
+        is_cut[1:-1] |= is_letter & _tested(data[1:], self._follows_letter)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -165,11 +182,28 @@ class _WordEncoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _encode(self, words: pa.Array) -> pa.Array:
+        matches = pc.match_substring_regex(words.cast(pa.string()), _ONLY_LETTERS).to_numpy(False)
+        plain, others = np.flatnonzero(matches), np.flatnonzero(~matches)
+        ids = [self._encode_letters(words.take(plain)), self._encode_any(words.take(others))]
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([plain, others])))
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        """Words that need no splitting go straight to the tokenizer's model."""
+        data, offsets = text_bytes(words)
+        spelled = str(self._character_of_byte.take(data), "utf-16-le")
+        pieces = (spelled[start:end] for start, end in pairwise(offsets.tolist()))
+        tokens = chain.from_iterable(map(self._tokenizer.model.tokenize, pieces))
+        return self._by_word(np.array([token.id for token in tokens], np.uint32), words)
+
+    def _encode_any(self, words: pa.Array) -> pa.Array:
         encode = partial(
             self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False
         )
         groups = batched(words.cast(pa.string()).to_numpy(False), _WORDS_PER_CALL)
         ids = np.fromiter(chain.from_iterable(encode([it])[0].ids for it in groups), np.uint32)
+        return self._by_word(ids, words)
+
+    def _by_word(self, ids: np.ndarray, words: pa.Array) -> pa.Array:
         offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), text_bytes(words)[1])
         return pa.LargeListArray.from_arrays(offsets, ids)
 
