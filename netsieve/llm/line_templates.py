@@ -9,10 +9,13 @@ Only built-in DataFrame functions are used.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from netsieve.functions.arrays import let, once
 from netsieve.llm.frames import document_key, salted_join, shuffle_partitions, unpacked, whole_row
 from netsieve.llm.steps import Step, save
 
@@ -25,8 +28,8 @@ _TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s\d]++(?!\S)"
 
 # Two texts hardly share a line of this many fixed tokens by chance, nor three texts one of one less.
 _TELLING_TOKENS = 4
-# A leaf is dealt into hands of about this many lines, so that a crowded one spreads over all tasks.
-_LINES_PER_HAND = 256
+# A leaf is dealt into hands of about this many distinct lines, which go round all tasks.
+_LINES_PER_HAND = 64
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ class TemplateTree:
         """
         stays_once = F.lit(keep_first) | (F.col("n_documents") < self.min_documents)
         is_first = F.col("key.text_hash") == F.col("first.text_hash")
-        uses = self.recurring_lines(docs).where(~(stays_once & is_first))
+        uses = self._recurring(docs, spell_all=False).where(~(stays_once & is_first))
         dropped = uses.groupBy("key").agg(F.collect_set("line_number").alias("dropped"))
         rows = docs.select(document_key().alias("key"), whole_row(docs))
         rows = rows.join(dropped, "key", "left").withColumn("lines", F.split("row.text", "\n"))
@@ -82,30 +85,45 @@ class TemplateTree:
 
         A use also tells the template's ``n_documents`` and the key of the ``first`` of them.
         """
+        return self._recurring(docs, spell_all=True)
+
+    def _recurring(self, docs: DataFrame, spell_all: bool) -> DataFrame:
+        """A leaf's only line is its own template, so its text is fetched only to ``spell_all``."""
         compared = F.lower("text") if self.ignore_case else F.col("text")
         docs = docs.select(document_key().alias("key"), compared.alias("text"))
         uses = self._uses_in_busy_leaves(docs)
-        templates = save(self._templates(save(_distinct_lines(docs, uses.rows))))
-        named = templates.select("line", F.md5("template").alias("template_id"))
-        matched = save(salted_join(uses.rows, named, "line", spread_by="key").drop("line"))
+        needs_vote = F.lit(spell_all) | ~F.col("is_alone")
+        voters = uses.rows.where(needs_vote).select("key", "line_number", "line")
+        templates = save(self._templates(_distinct_lines(docs, voters)))
+
+        def identified(digest: Column) -> Column:
+            return F.struct("line.leaf", digest.alias("digest")).alias("template_id")
+
+        voted_id = identified(F.xxhash64("template"))
+        voted = salted_join(voters, templates.select("line", voted_id, "needed"), "line", "key")
+        alone = uses.rows.where(~needs_vote).select(
+            "key",
+            "line_number",
+            identified(F.col("line.hash")),
+            self._texts_needed(F.col("n_tokens")).alias("needed"),
+        )
+        matched = save(voted.drop("line").unionByName(alone))
         uses.discard()
 
         recurring = (
             matched.groupBy("template_id")
             .agg(
-                F.count_distinct("key.text_hash").alias("n_documents"), F.min("key").alias("first")
+                F.count_distinct("key.text_hash").alias("n_documents"),
+                F.min("key").alias("first"),
+                F.min("needed").alias("needed"),
             )
-            .where(F.col("n_documents") > 1)
-        )
-        texts = templates.groupBy(F.md5("template").alias("template_id"), "template").agg(
-            F.min("needed").alias("needed")
-        )
-        described = (
-            recurring.join(texts, "template_id")
             .where(F.col("n_documents") >= F.col("needed"))
-            .drop("needed")
         )
-        return salted_join(matched, described, "template_id", spread_by="key").drop("template_id")
+        if spell_all:
+            texts = templates.select(voted_id, "template").distinct()
+            recurring = recurring.join(texts, "template_id")
+        described = salted_join(matched.drop("needed"), recurring, "template_id", spread_by="key")
+        return described.drop("template_id", "needed")
 
     def _texts_needed(self, n_fixed: Column) -> Column:
         """From how many texts a template recurs. For a line's length, the least of any template."""
@@ -118,29 +136,29 @@ class TemplateTree:
     def _leaf(self, line: Column) -> Column:
         head = F.regexp_extract(line, rf"\A(?:\s*+\S++){{1,{self.leading_tokens}}}", 0)
         leading = _tokens(F.regexp_replace(head, _TOKEN_WITH_DIGIT, NUMBER))
-        return F.xxhash64(F.regexp_count(line, F.lit(_TOKEN)), leading).alias("leaf")
+        return F.xxhash64("n_tokens", leading).alias("leaf")
 
     def _uses_in_busy_leaves(self, docs: DataFrame) -> Step:
         """The uses of each ``line`` whose leaf could hold a recurring one.
 
-        A line is given as its leaf, its hash and the number of hands that the leaf is dealt into.
+        A line is given as its leaf and its hash, and ``is_alone`` if the leaf has no other.
         """
         line, numbered_lines = F.col("line"), F.posexplode(F.split("text", "\n"))
-        n_tokens = F.regexp_count(line, F.lit(_TOKEN)).alias("n_tokens")
         line_hash = F.xxhash64(line).alias("hash")
         uses = Step(
             docs.select("key", numbered_lines.alias("line_number", "line"))
-            .where(line.rlike(r"\S"))
-            .select("key", "line_number", self._leaf(line), line_hash, n_tokens)
+            .select("*", once(_token_count(line).alias("n_tokens")))
+            .where(F.col("n_tokens") > 0)
+            .select("key", "line_number", self._leaf(line), line_hash, "n_tokens")
         )
-        n_hands = F.least(F.ceil(F.count("*") / _LINES_PER_HAND), F.lit(shuffle_partitions(docs)))
         is_shared = F.min("key.text_hash") != F.max("key.text_hash")
         is_busy = is_shared & (F.count("*") >= self._texts_needed(F.max("n_tokens")))
-        leaves = uses.rows.groupBy("leaf").agg(n_hands.alias("n_hands"), is_busy.alias("is_busy"))
+        is_alone = F.min("hash") == F.max("hash")
+        leaves = uses.rows.groupBy("leaf").agg(is_alone.alias("is_alone"), is_busy.alias("is_busy"))
         busy = leaves.where("is_busy").drop("is_busy")
         kept = Step(
             salted_join(uses.rows, busy, "leaf", spread_by="key").select(
-                "key", "line_number", F.struct("leaf", "hash", "n_hands").alias("line")
+                "key", "line_number", F.struct("leaf", "hash").alias("line"), "n_tokens", "is_alone"
             )
         )
         uses.discard()
@@ -171,7 +189,7 @@ class TemplateTree:
         return (
             _supported_tokens(lines)
             .where(F.col("support") >= least_needed)
-            .groupBy("hand", "line", "n_texts", "n_tokens")
+            .groupBy("task", "line", "n_texts", "n_tokens")
             .agg(F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("votes"))
             .select("*", F.explode(F.array_compact(F.array(n_peers))).alias("n_peers"))
             .withColumn("fixed", F.filter("votes", lambda vote: vote["support"] >= quorum))
@@ -186,67 +204,102 @@ class TemplateTree:
 def _supported_tokens(lines: DataFrame) -> DataFrame:
     """Each ``token`` of each line, with the ``support`` that it has at its ``place`` in the leaf.
 
-    Lines move whole to the task of their ``hand``, where their tokens are counted. What the leaf's
-    other hands count comes along in rows of one token and no line.
+    Lines move whole to the ``task`` of their hand, where their tokens are counted. What other tasks
+    count for the leaf comes along in rows of one token and no line.
     """
     # A line of numbers alone is not masked, or it would match every other such line.
     masked = F.when(
         F.col("text").rlike(_TOKEN_WITHOUT_DIGIT),
         F.regexp_replace("text", _TOKEN_WITH_DIGIT, NUMBER),
     ).otherwise(F.col("text"))
-    hand = F.xxhash64("line.leaf", F.pmod("line.hash", "line.n_hands"))
-    dealt = lines.withColumns(
-        {"text": masked, "leaf": F.col("line.leaf"), "hand": hand, "start": F.lit(0)}
-    )
+    n_tasks, leaf = shuffle_partitions(lines), F.col("line.leaf")
+    hand = F.pmod("line.hash", "n_hands")
+    task = ((F.pmod(leaf, n_tasks) + hand) % n_tasks).cast("int")
+    dealt = lines.withColumns({"text": masked, "leaf": leaf, "task": task, "start": F.lit(0)})
+    cards = F.collect_list(F.struct("n_texts", _tokens(F.col("text")).alias("tokens")))
     in_leaf = F.sum("n_texts").over(Window.partitionBy("leaf", "start", "text"))
-    from_other_hands = (
-        dealt.where(F.col("line.n_hands") > 1)
-        .select(
-            "leaf", "hand", "n_texts", F.posexplode(_tokens(F.col("text"))).alias("start", "text")
-        )
-        .groupBy("leaf", "hand", "start", "text")
+    from_other_tasks = (
+        dealt.where(F.col("n_hands") > 1)
+        .groupBy("leaf", "task", hand)
+        .agg(cards.alias("cards"))
+        .select("leaf", "task", F.inline(_tallies(F.col("cards"))))
+        .groupBy("leaf", "task", "start", "text")
         .agg(F.sum("n_texts").alias("n_texts"))
         .withColumn("n_texts", in_leaf - F.col("n_texts"))
         .where(F.col("n_texts") > 0)
     )
     return (
-        dealt.unionByName(from_other_hands, allowMissingColumns=True)
-        .repartition("hand")
+        dealt.unionByName(from_other_tasks, allowMissingColumns=True)
+        .repartitionById(n_tasks, "task")
         .withColumn("tokens", _tokens(F.col("text")))
         .withColumn("n_tokens", F.size("tokens"))
         .select("*", F.posexplode_outer("tokens").alias("place", "token"))
         .withColumn("place", F.col("start") + F.col("place"))
         .withColumn("field", F.xxhash64("leaf", "place", "token"))
-        .withColumn("support", F.sum("n_texts").over(Window.partitionBy("field", "hand")))
+        .withColumn("support", F.sum("n_texts").over(Window.partitionBy("field", "task")))
         .where(F.isnotnull("line"))
-        .select("hand", "line", "n_texts", "n_tokens", "place", "token", "support")
+        .select("task", "line", "n_texts", "n_tokens", "place", "token", "support")
     )
 
 
+def _tallies(cards: Column) -> Column:
+    """Each token that the lines of a hand have at a place, once, with the texts that use it."""
+
+    def placed(token: Column, place: Column) -> Column:
+        return F.struct(place.alias("start"), token.alias("text"))
+
+    def tallied(field: Column) -> Column:
+        holders = F.filter(cards, lambda card: card["tokens"][field["start"]] == field["text"])
+        total = F.aggregate(holders["n_texts"], F.lit(0).cast("long"), lambda so_far, n: so_far + n)
+        return field.withField("n_texts", total)
+
+    fields = F.flatten(F.transform(cards, lambda card: F.transform(card["tokens"], placed)))
+
+    def distinct(ordered: Column) -> Column:
+        return F.filter(ordered, lambda field, index: ~field.eqNullSafe(F.get(ordered, index - 1)))
+
+    return F.transform(let(F.sort_array(fields), distinct), tallied)
+
+
 def _distinct_lines(docs: DataFrame, uses: DataFrame) -> DataFrame:
-    """Each used ``line`` once, with the ``n_texts`` that use it and its own ``text``."""
-    wanted = (
-        uses.groupBy("line")
-        .agg(
+    """Each used ``line`` with its ``text``, its ``n_texts`` and its leaf's ``n_hands``, stored."""
+    lines = Step(
+        uses.groupBy("line", F.col("line.leaf").alias("leaf")).agg(
             F.count_distinct("key.text_hash").alias("n_texts"),
             F.min(F.struct("key", "line_number")).alias("example"),
         )
+    )
+    sizes = lines.rows.groupBy("leaf").agg(F.ceil(F.count("*") / _LINES_PER_HAND).alias("n_hands"))
+    facts = ["line", "n_texts", "n_hands"]
+    wanted = (
+        salted_join(lines.rows, sizes, "leaf", spread_by="line")
         .groupBy("example.key")
-        .agg(F.collect_list(F.struct("line", "n_texts", "example.line_number")).alias("wanted"))
+        .agg(F.collect_list(F.struct(*facts, "example.line_number")).alias("wanted"))
     )
-    return (
+    with_texts = save(
         docs.join(wanted, "key")
         .dropDuplicates(["key"])
         .select(F.split("text", "\n").alias("lines"), "wanted")
         .select("lines", F.inline("wanted"))
-        .select("line", "n_texts", F.col("lines")[F.col("line_number")].alias("text"))
+        .select(*facts, F.col("lines")[F.col("line_number")].alias("text"))
     )
+    lines.discard()
+    return with_texts
 
 
 def _tokens(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(_TOKEN), 0)
 
 
+def _token_count(line: Column) -> Column:
+    """Most lines have single spaces between their tokens, which are counted without a pattern."""
+    is_uneven = reduce(or_, (line.contains(gap) for gap in ("  ", *"\t\v\f\r")))
+    trimmed = F.trim(line)
+    n_spaces = F.octet_length(trimmed) - F.octet_length(F.replace(trimmed, F.lit(" ")))
+    by_pattern = F.when(is_uneven, F.regexp_count(line, F.lit(_TOKEN)))
+    return by_pattern.otherwise(n_spaces + (trimmed != "").cast("int"))
+
+
 def _with_wildcards(fixed: Column, n_tokens: Column) -> Column:
     """The ``fixed`` tokens at their ascending places, and a wildcard at every other place."""
 
