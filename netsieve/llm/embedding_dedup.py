@@ -3,8 +3,8 @@
 Equal vectors are merged first. The vectors of a filter are compared in tiles of bounded size, and a
 tile reports only link counts and a spanning forest, so a dense cluster never becomes all its pairs.
 
-A pair counts in the most crowded filter that it shares. A cluster mostly shares one such filter, its
-home, so in all its other filters it is compared only with the vectors that have another home.
+A pair counts in the most crowded filter that it shares. A cluster mostly shares one such filter,
+its home, so in all its other filters it is compared only with the vectors that have another home.
 """
 
 from collections.abc import Iterator

@@ -38,8 +38,8 @@ class HashArrays:
     ) -> "HashArrays":
         """Sort stored rows of a long ``hash``, a ``table`` from 0 and a ``value`` into shards."""
         n_shards = -(-entries.count() // entries_per_shard)
-        dealt = entries.repartitionByRange(n_shards, "hash") if n_shards > 1 else entries.coalesce(1)
-        files = sorted(save(dealt.sortWithinPartitions("hash")[_COLUMNS]).inputFiles())
+        cut = entries.repartitionByRange(n_shards, "hash") if n_shards > 1 else entries.coalesce(1)
+        files = sorted(save(cut.sortWithinPartitions("hash")[_COLUMNS]).inputFiles())
         for file in files:
             entries.sparkSession.sparkContext.addFile(file)
         return cls(n_tables, tuple(map(posixpath.basename, files)), MAX_KEPT_BYTES)

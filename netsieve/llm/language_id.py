@@ -64,7 +64,8 @@ class LanguageIdentifier:
         )
         counts = Step(kneser_ney.count_ngrams(labelled, ["lang", "held_back"], order))
         models = kneser_ney.estimate(counts.rows, order, entries_per_shard)
-        blind = kneser_ney.estimate(counts.rows.where(~F.col("held_back")), order, entries_per_shard)
+        seen = counts.rows.where(~F.col("held_back"))
+        blind = kneser_ney.estimate(seen, order, entries_per_shard)
         counts.discard()
         return cls(models, *_calibrate(models.langs, blind, labelled.where("held_back")))
 

@@ -26,7 +26,7 @@ _TOKEN = r"\S+"
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
 _TOKEN_WITHOUT_DIGIT = r"(?<!\S)[^\s\d]++(?!\S)"
 
-# Two texts hardly share a line of this many fixed tokens by chance, nor three texts one of one less.
+# Two texts hardly share a line of this many fixed tokens by chance, nor three a line of one less.
 _TELLING_TOKENS = 4
 # A leaf is dealt into hands of about this many distinct lines, which go round all tasks.
 _LINES_PER_HAND = 64

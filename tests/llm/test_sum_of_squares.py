@@ -102,7 +102,8 @@ def test_empty_table(spark):
 
 def test_sequences_give_their_documents_back(spark):
     texts = {1: "ka lo " * 40, 2: "mi", 3: "", 4: "tu ne sa " * 3}
-    pieces = token_pieces(documents(spark, [*texts.items()]), vocabulary(), 32, remainder_first=True)
+    docs = documents(spark, [*texts.items()])
+    pieces = token_pieces(docs, vocabulary(), 32, remainder_first=True)
     parts = defaultdict(dict)
     for sequence in padded_sequences(pack_whole_pieces(pieces, 32), 32).collect():
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
