@@ -132,8 +132,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         elif parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTIONS:
             flag = f"--{parameter.name.replace('_', '-')}"
             ways = command.add_mutually_exclusive_group()
-            reading = _OPTIONS[parameter.annotation]
-            ways.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+            reading = {"default": parameter.default, **_OPTIONS[parameter.annotation]}
+            ways.add_argument(flag, help="default: %(default)s", **reading)
             if parameter.annotation == Selector:
                 ways.add_argument(f"{flag}-table", metavar="PARQUET", help="the same as a table")
 

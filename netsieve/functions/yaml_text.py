@@ -39,7 +39,7 @@ _DECODED = pa.struct(
     ]
 )
 _MEMBER = pa.struct(
-    [*((name, pa.string()) for name in ("name", "json", "identity")), ("has_string_key", pa.bool_())]
+    dict.fromkeys(["name", "json", "identity"], pa.string()) | {"has_string_key": pa.bool_()}
 )
 
 # Unquoted scalars that the core schema does not read as strings. JSON has no words for

@@ -45,11 +45,11 @@ def _unless_empty(text: Column, empty: str) -> Column:
 def _entries(
     fields: Sequence[tuple[StructField, Column]], indent: str, numeric: Collection[str]
 ) -> Column:
-    lines = (
-        F.concat(F.lit(f"\n{indent}{it.name}:"), _node(value, it.name, it.dataType, indent, numeric))
-        for it, value in fields
-    )
-    return F.concat_ws("", *lines)
+    def entry(field: StructField, value: Column) -> Column:
+        node = _node(value, field.name, field.dataType, indent, numeric)
+        return F.concat(F.lit(f"\n{indent}{field.name}:"), node)
+
+    return F.concat_ws("", *(entry(*pair) for pair in fields))
 
 
 def _node(

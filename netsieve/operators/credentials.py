@@ -41,7 +41,8 @@ def in_documents(docs: DataFrame, markers: Sequence[str] = secrets.MARKERS) -> D
 
 def in_yaml_files(files: DataFrame, markers: Sequence[str] = secrets.MARKERS) -> DataFrame:
     """``in_documents`` for the YAML in ``text``, aliases expanded. Empty files give no row."""
-    decoded = files.where(F.col("text") != "").withColumn("doc", yaml_text.decode(F.col("text")).doc)
+    text = F.col("text")
+    decoded = files.where(text != "").withColumn("doc", yaml_text.decode(text)["doc"])
     return in_documents(decoded.drop("text"), markers)
 
 
@@ -52,7 +53,8 @@ def in_configs(files: DataFrame, markers: Sequence[str] = secrets.MARKERS) -> Da
     Kind 'url' is the password of a URL in any other line.
     """
     line, carried = F.col("line"), files.drop("text").columns
-    argument = let(F.regexp_extract_all(line, F.lit("[^ ]++"), 0), lambda it: _argument(it, markers))
+    words = F.regexp_extract_all(line, F.lit("[^ ]++"), 0)
+    argument = let(words, lambda it: _argument(it, markers))
     return (
         files.where(secrets.may_hold_credential(F.col("text"), markers))
         .select(*carried, F.posexplode(config_text.lines(F.col("text"))).alias("pos", "line"))

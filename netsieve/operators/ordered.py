@@ -135,7 +135,7 @@ class Ordering:
     ) -> DataFrame:
         """Earlier ``runs`` after distinct ``fresh`` rows, of any age, have joined their rows.
 
-        A group is rebuilt only from its earliest fresh row on, so ``recent`` need not hold any older
+        A group is rebuilt only from its earliest fresh row on, so ``recent`` need hold no older
         rows. One row stands in for those of the run that is cut there. All inputs are read twice.
         """
         keys, time, cut = list(self.keys), self.order[0], F.col("_cut")

@@ -181,8 +181,8 @@ def interface_history(spark: SparkSession, source: Source, out_dir: str | None =
     """Merge readings into a versioned history of each interface's settings, and return it.
 
     A late reading can split a stored version, so the settings of all readings are kept by day in
-    ``settings_log``. In ``interface_history``, an interface is rebuilt from its earliest new reading
-    on, and no earlier day of the log is read.
+    ``settings_log``. In ``interface_history``, an interface is rebuilt from its earliest new
+    reading on, and no earlier day of the log is read.
     """
     versions = RunHistory(
         Results(spark, out_dir),

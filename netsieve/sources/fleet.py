@@ -41,7 +41,7 @@ class Locations:
     vocabularies.
 
     ``earlier`` chains jobs. It is the result folder of earlier ones, whose merged inventory,
-    promoted designs, decoded intent documents and models are used in place of the originals.
+    promoted designs, exported or decoded intent and models are used in place of the originals.
 
     With ``from_configs`` or a ``snapshot``, questions about the present state of interfaces are
     answered from the current configs and not from the readings.

@@ -67,7 +67,7 @@ class BatchLog:
         return self._current(self.path, F.lit(True) if partitions is None else partitions)
 
     def on_days_of(self, rows: DataFrame, before: int) -> DataFrame:
-        """What the batches ``before`` one hold for the days of ``rows``, which are like the log's."""
+        """What the batches ``before`` one hold for the days of ``rows``, which are of its kind."""
         if not self.exists():
             return rows.limit(0)
         days = [day for (day,) in collect_small(rows.select(self._day).distinct(), "days")]

@@ -16,7 +16,7 @@ from netsieve.sources.results import Results
 
 @dataclass(frozen=True)
 class RunHistory:
-    """The table ``name`` of ``Ordering.runs``, with some columns ``renamed``, and a log of its rows.
+    """The table ``name`` of ``Ordering.runs``, with columns ``renamed``, and a log of its rows.
 
     A late row can split a run, so all rows are logged by day. A batch reads the runs, and of the
     log only the days from its earliest row on. Rows are ordered by a time and then by their id.
@@ -34,7 +34,7 @@ class RunHistory:
         return self.results.log(self.log_name, day=times.utc_date(F.col(self.ordering.order[0])))
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Take in the rows that are not logged yet, and return all runs. ``batch`` is read twice."""
+        """Take in the rows not logged yet, and return all runs. ``batch`` is read twice."""
         table, log = self.results.table(self.name), self._log
         rows = batch.select(*self.ordering.keys, *self.ordering.order, *self.values)
         first_pending = self._first_pending()
@@ -46,7 +46,8 @@ class RunHistory:
         # These include what an earlier call logged before it was stopped.
         pending = log.read(F.col(BATCH) >= first_pending)
         if table.exists():
-            stored = table.read().withColumnsRenamed({new: old for old, new in self.renamed.items()})
+            own_names = {new: old for old, new in self.renamed.items()}
+            stored = table.read().withColumnsRenamed(own_names)
             recent = log.since_first_day_of(pending, first_pending)
             runs = self.ordering.extended_runs(stored, recent, pending, self.values)
         else:

@@ -74,7 +74,8 @@ def stream_config_changes(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch)
-        runs = join_lookup(contents.merge(rows), rows.select(DEVICE).distinct(), DEVICE, "left_semi")
+        touched = rows.select(DEVICE).distinct()
+        runs = join_lookup(contents.merge(rows), touched, DEVICE, "left_semi")
         devices = history.config_changes(runs, contents.rows_since(rows))
         results.log("device_changes", DEVICE).append(devices, batch_id)
 

@@ -242,7 +242,7 @@ def test_reading_one_snapshot_prunes_the_other_loads(spark, tmp_path, capsys):
     by_name, one = store.read(snapshot="old"), store.read("lab", "old")
     by_name.explain()
     assert "dynamicpruningexpression(load" in capsys.readouterr().out
-    assert rows_of(one.select("file_name")) == rows_of(by_name.select("file_name")) == [("old.cfg",)]
+    assert rows_of(one[["file_name"]]) == rows_of(by_name[["file_name"]]) == [("old.cfg",)]
     assert len([path for path in one.inputFiles() if "/texts/" in path]) == 1
     assert store.read("elsewhere").isEmpty()
 

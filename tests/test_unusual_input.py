@@ -8,15 +8,7 @@ import json
 import pytest
 
 from netsieve.functions import yaml_spelling, yaml_text
-from netsieve.plans import (
-    ingestion,
-    inventory,
-    learning,
-    rendering,
-    snapshots,
-    submissions,
-    validation,
-)
+from netsieve.plans import ingestion, learning, rendering, snapshots, submissions, validation
 from netsieve.small_tables import small_frame
 from netsieve.sources.fleet import Locations, SnapshotFolder
 from netsieve.sources.results import Results

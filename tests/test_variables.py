@@ -142,6 +142,7 @@ def test_scan_of_one_folder_reaches_any_depth_with_the_callers_markers(spark, tm
     tree = {"site.yml": "password: x", "r1/r1.yml": f"apiToken: {'[' * 40}made-up{']' * 40}"}
     source = Locations(intent=write_tree(tmp_path / "site", tree))
     found = ingestion.credential_scan(spark, source, markers=["api token"])
-    assert rows_of(found) == [("intent_files", "yml/r1/r1.yml", "apiToken" + "[0]" * 40, "field", 1)]
+    location = "apiToken" + "[0]" * 40
+    assert rows_of(found) == [("intent_files", "yml/r1/r1.yml", location, "field", 1)]
     with pytest.raises(ValueError, match="letter"):
         ingestion.credential_scan(spark, source, markers=["7"])

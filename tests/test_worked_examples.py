@@ -466,7 +466,7 @@ CONFIGS = [
             design(
                 f"r{n}",
                 port("a", f"10.0.0.{n}", area="0", key_chain="k"),
-                keychains=[{"chainname": "k", "keys": [{"keyid": n // 3, "key_string": "made-up"}]}],
+                keychains=[{"chainname": "k", "keys": [KEY | {"keyid": n // 3}]}],
             )
             for n in (1, 2, 3)
         ],

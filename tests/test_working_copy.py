@@ -106,7 +106,8 @@ def test_exported_tree_holds_only_current_files_of_fit_hosts(spark, tmp_path, ca
     assert len(export("first", design("r1"), design("gone"))) == 6
     unfit = ["", ".", "..", "../r2", "a\0", "x" * 250]
     r1 = design("r1", port("Vlan1", None, None, area="0"), ospf=None)
-    text = '---\ninterfaces:\n  - name: "Vlan1"\n    enabled: true\n    ospf_config:\n      area: 0\n'
+    text = '---\ninterfaces:\n  - name: "Vlan1"\n    enabled: true\n'
+    text += "    ospf_config:\n      area: 0\n"
     files = export("second", r1, *map(design, unfit))
     assert files == {"r1/r1.yml": text, "r1/r1_interfaces.yml": text}
     reasons = dict(rows_of(Results(spark, tmp_path / "out").table("unexported_hosts").read()))
