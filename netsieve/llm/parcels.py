@@ -38,7 +38,7 @@ class Route(NamedTuple):
         planes = np.stack([field[order] for field in fields], axis=1).view(np.uint8).T
         sizes, codec = np.bincount(parcel), pa.Codec("zstd")
         packed = [
-            codec.compress(planes[:, start:end].tobytes(), asbytes=True)
+            codec.compress(planes[:, start:end].ravel(), asbytes=True)
             for start, end in pairwise(offsets_of(sizes))
         ]
         columns = [receivers[firsts], sizes, pa.array(packed, pa.binary())]

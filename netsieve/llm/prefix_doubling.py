@@ -7,6 +7,8 @@ one new rank: the least position that has them. A suffix whose pair is unique ta
 
 Ranks are kept in chunks of whole passages, so an offset never leaves its chunk. A chunk sends each
 of its distinct pairs once, so a frequent pair costs one record a chunk and not one a position.
+A pair whose ranks lie just the offset apart is not sent at all. Its halves first occur side by
+side, so its left rank is its least position. Within long copies nearly all pairs are of this kind.
 """
 
 from collections.abc import Iterator
@@ -36,26 +38,39 @@ _SEEDS = "chunk long, starts array<long>, sizes array<long>, text binary, seed_b
 _CHUNKS = "chunk long, starts array<long>, sizes array<long>, ranks binary"
 
 
+class _Pairs(NamedTuple):
+    """A chunk's next ``ranks`` as far as they are known, and the pairs of the ``open`` suffixes."""
+
+    ranks: np.ndarray
+    open: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+
 class _Chunk(NamedTuple):
-    """The ranks of the first ``sizes[i]`` suffixes of the passages at the ascending ``starts``."""
+    """The ranks of the first ``sizes[i]`` suffixes of the passages at the ascending ``starts``.
+
+    The ranks of a seed are the suffixes' first bytes, and all later ones are positions.
+    """
 
     starts: np.ndarray
     sizes: np.ndarray
     ranks: np.ndarray
+    is_seed: bool = False
 
     @classmethod
     def all_in(cls, rows: pa.RecordBatch | pa.Table) -> Iterator["_Chunk"]:
         """The stored chunks. Before the first pass they hold their text in place of ranks."""
         for row in rows.to_struct_array():
             starts, sizes = row["starts"].values.to_numpy(), row["sizes"].values.to_numpy()
-            if "text" in row:
+            if is_seed := "text" in row:
                 width = row["seed_bytes"].as_py()
                 words = eight_bytes(np.frombuffer(row["text"].as_buffer(), np.uint8)).view(np.int64)
                 ranks = words[ranges(offsets_of(sizes + width - 1)[:-1], sizes)] & (256**width - 1)
             else:
                 steps = pa.decompress(row["ranks"].as_buffer(), 8 * int(sizes.sum()), "zstd")
                 ranks = np.frombuffer(steps, np.int64).cumsum()
-            yield cls(starts, sizes, ranks)
+            yield cls(starts, sizes, ranks, is_seed)
 
     def as_table(self) -> pa.Table:
         """Along copied text ranks rise by one, so their differences compress to almost nothing."""
@@ -66,12 +81,14 @@ class _Chunk(NamedTuple):
     def positions(self, shorter_by: int = 0) -> np.ndarray:
         return ranges(self.starts, self.sizes - shorter_by)
 
-    def pairs(self, offset: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which suffixes that reach ``offset`` further may still repeat, and their two ranks."""
+    def pairs(self, offset: int) -> _Pairs:
+        """Pair each suffix that reaches ``offset`` further with the one that starts there."""
         places = ranges(offsets_of(self.sizes)[:-1], self.sizes - offset)
         left, right = self.ranks[places], self.ranks[offset:][places]
-        live = np.flatnonzero((left != _UNIQUE) & (right != _UNIQUE))
-        return live, left[live], right[live]
+        is_settled = (right - left == offset) & (not self.is_seed)
+        is_open = (left != _UNIQUE) & (right != _UNIQUE) & ~is_settled
+        ranks = np.where(is_settled, left, _UNIQUE)
+        return _Pairs(ranks, np.flatnonzero(is_open), left[is_open], right[is_open])
 
 
 def repeated_starts(passages: DataFrame, length: int) -> DataFrame:
@@ -127,11 +144,10 @@ def _deal_pairs(
     """Send each chunk's distinct pairs, with their least positions, to their buckets."""
     for batch in batches:
         for chunk in _Chunk.all_in(batch):
-            live, left, right = chunk.pairs(offset)
-            order, runs = _sorted_pairs(left, right)
-            firsts = np.sort(order[runs[:-1]])
+            _, places, left, right = chunk.pairs(offset)
+            firsts = np.flatnonzero(_first_equal(left, right) == np.arange(len(left)))
             left, right = left[firsts], right[firsts]
-            position = chunk.positions(offset)[live[firsts]]
+            position = chunk.positions(offset)[places[firsts]]
             bucket = _hashed(left, right).view(np.int64) % route.n_destinations
             sender = np.full(len(position), chunk.starts[0])
             records = [position, _relative(left, position), _relative(right, position), sender]
@@ -142,24 +158,23 @@ def _shared_ranks(
     position: np.ndarray, left: np.ndarray, right: np.ndarray, sender: np.ndarray
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """Sort a bucket, and tell each sender of a shared pair how far back it first occurs."""
-    order, runs = _sorted_pairs(_absolute(left, position), _absolute(right, position))
-    sizes = np.diff(runs)
-    rank = np.repeat(np.minimum.reduceat(position[order], runs[:-1]), sizes * (sizes > 1))
-    shared = order[np.repeat(sizes > 1, sizes)]
-    return sender[shared], [position[shared], position[shared] - rank]
+    first = _first_equal(_absolute(left, position), _absolute(right, position))
+    shared = np.flatnonzero(np.bincount(first)[first] > 1)
+    least, first, position = position.copy(), first[shared], position[shared]
+    np.minimum.at(least, first, position)
+    return sender[shared], [position, position - least[first]]
 
 
 def _reranked(chunk: _Chunk, offset: int, answered: np.ndarray, distance: np.ndarray) -> _Chunk:
-    live, left, right = chunk.pairs(offset)
-    order, runs = _sorted_pairs(left, right)
-    places, sizes, positions = live[order], np.diff(runs), chunk.positions(offset)
-    firsts = places[runs[:-1]]
-    ranks = np.full(len(positions), _UNIQUE)
-    ranks[firsts] = np.where(sizes > 1, positions[firsts], _UNIQUE)
+    ranks, places, left, right = chunk.pairs(offset)
+    firsts = places[_first_equal(left, right)]
+    is_copy = firsts != places
+    copies, originals = places[is_copy], firsts[is_copy]
+    ranks[originals] = chunk.positions(offset)[originals]
     passage = np.searchsorted(chunk.starts, answered, "right") - 1
     shift = offsets_of(chunk.sizes - offset)[:-1] - chunk.starts
     ranks[answered + shift[passage]] = answered - distance
-    ranks[places] = np.repeat(ranks[firsts], sizes)
+    ranks[copies] = ranks[originals]
     return _Chunk(chunk.starts, chunk.sizes - offset, ranks)
 
 
@@ -177,23 +192,31 @@ def _hashed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed(mixed(left.view(np.uint64)) + right.view(np.uint64))
 
 
-def _sorted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A stable order in which equal pairs are neighbours, and the offsets between their runs.
+def _first_equal(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each pair, the index of the first pair that equals it.
 
-    Sorting by a hash is much faster than by both ranks, which is needed only if hashes collide.
+    Sorting by a hash is much faster than by both ranks, which only pairs that collide need. They
+    are found in the order of the text, where the first equals of neighbours are neighbours too.
     """
-
-    def changes(order: np.ndarray) -> np.ndarray:
-        return (np.diff(left[order]) | np.diff(right[order])) != 0
-
     if not len(left):
-        return np.arange(0), np.arange(1)
-    n_bits = len(left).bit_length()
-    keys = np.sort(_hashed(left, right).view(np.int64) >> n_bits << n_bits | np.arange(len(left)))
-    order = keys & (1 << n_bits) - 1
-    if ((is_change := changes(order)) & (np.diff(keys >> n_bits) == 0)).any():
-        is_change = changes(order := np.lexsort((right, left)))
-    return order, np.flatnonzero(np.concatenate([[True], is_change, [True]]))
+        return np.arange(0)
+    index_bits = (1 << len(left).bit_length()) - 1
+    keys = _hashed(left, right).view(np.int64)
+    keys &= ~index_bits
+    keys |= np.arange(len(left))
+    keys.sort()
+    order = keys & index_bits
+    is_change = (keys[1:] ^ keys[:-1]).view(np.uint64) > index_bits
+    runs = np.flatnonzero(np.concatenate([[True], is_change, [True]]))
+    first = np.empty(len(left), np.min_scalar_type(index_bits))
+    first[order] = np.repeat(order[runs[:-1]].astype(first.dtype), np.diff(runs))
+    first = first.astype(np.int64)
+
+    collided = np.flatnonzero((left[first] != left) | (right[first] != right))
+    pairs = np.stack([left[collided], right[collided]], axis=1)
+    _, earliest, kind = np.unique(pairs, axis=0, return_index=True, return_inverse=True)
+    first[collided] = collided[earliest[kind.ravel()]]
+    return first
 
 
 def _relative(ranks: np.ndarray, positions: np.ndarray) -> np.ndarray:

@@ -87,8 +87,27 @@ def test_many_chunks_that_are_reached_in_several_hops_match_brute_force(spark, m
 
 def test_pairs_are_told_apart_even_if_all_hashes_collide(monkeypatch):
     monkeypatch.setattr(prefix_doubling, "_hashed", lambda left, right: np.zeros_like(left))
-    order, runs = prefix_doubling._sorted_pairs(np.array([2, 1, 2, 2]), np.array([5, 5, 6, 5]))
-    assert [list(run) for run in np.split(order, runs[1:-1])] == [[1], [0, 3], [2]]
+    left, right = np.array([2, 1, 2, 2, 1, 2]), np.array([5, 5, 6, 5, 5, 6])
+    assert prefix_doubling._first_equal(left, right).tolist() == [0, 1, 2, 0, 1, 2]
+
+
+def test_only_pairs_whose_halves_first_occur_apart_are_sorted():
+    # Suffixes at 100 to 105. The first four copy those from 10, and the last two those from 50.
+    starts, sizes, ranks = np.array([100]), np.array([6]), np.array([10, 11, 12, 13, 50, 51])
+    pairs = prefix_doubling._Chunk(starts, sizes, ranks).pairs(offset=2)
+    assert (pairs.ranks[:2].tolist(), pairs.open.tolist()) == ([10, 11], [2, 3])
+    seeds = prefix_doubling._Chunk(starts, sizes, ranks, is_seed=True).pairs(offset=2)
+    assert seeds.open.tolist() == [0, 1, 2, 3]
+
+
+def test_texts_spliced_from_earlier_ones_match_brute_force(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, 150) for _ in range(4)]
+    while len(texts) < 80:
+        cuts = [(text, rng.randrange(len(text))) for text in rng.choices(texts, k=6)]
+        texts.append("".join(text[at : at + rng.randrange(20, 250)] for text, at in cuts))
+    rows = list(enumerate(rng.sample(texts, len(texts))))
+    assert computed(spark, rows, 100) == brute_force(rows, 100)
 
 
 def test_empty_table(spark):
