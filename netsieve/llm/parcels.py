@@ -19,11 +19,12 @@ PARCELS = "receiver long, n_records long, records binary"
 
 
 class Route(NamedTuple):
-    """The way of records with ``n_fields`` longs to about ``n_destinations`` destinations."""
+    """The way of records with ``n_fields`` longs to about ``n_destinations``, in ``n_tasks``."""
 
     n_fields: int
     n_destinations: int
     max_receivers: int
+    n_tasks: int
 
     def pack(self, destinations: np.ndarray, fields: list[np.ndarray], hop: int = 1) -> pa.Table:
         """Parcels for the given hop. Bytes of equal significance are compressed side by side."""
@@ -49,8 +50,8 @@ class Route(NamedTuple):
         hop = 1
         while self.max_receivers**hop < self.n_destinations:
             hop += 1
-            parcels = parcels.groupBy("receiver").applyInArrow(self._forwarder(hop), PARCELS)
-        return parcels.groupBy("receiver")
+            parcels = self._by_receiver(parcels).applyInArrow(self._forwarder(hop), PARCELS)
+        return self._by_receiver(parcels)
 
     def unpack(self, parcels: pa.Table) -> np.ndarray:
         """The fields of all records in delivered parcels."""
@@ -61,6 +62,9 @@ class Route(NamedTuple):
             records[start:end] = np.frombuffer(planes, np.uint8).reshape(-1, end - start).T
         return records.view(np.int64).T.copy()
 
+    def _by_receiver(self, parcels: DataFrame) -> GroupedData:
+        return parcels.repartition(self.n_tasks, "receiver").groupBy("receiver")
+
     def _forwarder(self, hop: int) -> Callable[[pa.Table], pa.Table]:
         def forward(parcels: pa.Table) -> pa.Table:
             *fields, destinations = self._replace(n_fields=self.n_fields + 1).unpack(parcels)

@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.llm.batches import eight_bytes, mixed, offsets_of, ranges, text_blocks, text_bytes
-from netsieve.llm.frames import shuffle_partitions
 from netsieve.llm.parcels import PARCELS, Route
 from netsieve.llm.steps import Step
 from netsieve.session import ship_package
 
 CHUNK_BYTES = 2**19
+CHUNKS_PER_TASK = 64
 # Pairs are dealt into buckets that hold at most about this many, each sorted in one piece.
 BUCKET_PAIRS = 2_000_000
 # A chunk or bucket packs its records for at most about this many receivers.
@@ -102,10 +102,12 @@ def repeated_starts(passages: DataFrame, length: int) -> DataFrame:
     n_bytes = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_chunks, n_cores = n_bytes // CHUNK_BYTES + 1, spark.sparkContext.defaultParallelism
     n_buckets = max(min(n_chunks, 4 * n_cores), n_bytes // BUCKET_PAIRS)
-    to_buckets, to_chunks = Route(4, n_buckets, MAX_RECEIVERS), Route(2, n_chunks, MAX_RECEIVERS)
+    n_tasks = max(min(n_chunks, 4 * n_cores), n_chunks // CHUNKS_PER_TASK)
+    to_buckets = Route(4, n_buckets, MAX_RECEIVERS, n_tasks)
+    to_chunks = Route(2, n_chunks, MAX_RECEIVERS, n_tasks)
     ranked = min(_SEED_BYTES, length - 1)
     order = ["affinity", "position"]
-    clustered = passages.repartitionByRange(*order).sortWithinPartitions(*order)
+    clustered = passages.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     chunks = Step(clustered.mapInArrow(partial(_seed_chunks, n_bytes=ranked), _SEEDS))
     while ranked < length:
         offset = min(ranked, length - ranked)
@@ -123,7 +125,7 @@ def _doubled(chunks: DataFrame, offset: int, to_buckets: Route, to_chunks: Route
         return _reranked(*_Chunk.all_in(stored), offset, *to_chunks.unpack(answers)).as_table()
 
     # Stored chunks are tiny for the work they hold, so their size must not set the task count.
-    chunks = chunks.repartition(shuffle_partitions(chunks), "chunk")
+    chunks = chunks.repartition(to_chunks.n_tasks, "chunk")
     pairs = chunks.mapInArrow(partial(_deal_pairs, offset=offset, route=to_buckets), PARCELS)
     answers = to_chunks.delivered(to_buckets.delivered(pairs).applyInArrow(answer, PARCELS))
     return chunks.groupBy("chunk").cogroup(answers).applyInArrow(rerank, _CHUNKS)

@@ -85,6 +85,22 @@ def test_many_chunks_that_are_reached_in_several_hops_match_brute_force(spark, m
     assert computed(spark, rows, 14) == brute_force(rows, 14)
 
 
+def test_the_number_of_tasks_follows_the_text_and_not_the_session(spark, monkeypatch):
+    n_tasks = 4 * spark.sparkContext.defaultParallelism + 5
+    monkeypatch.setattr(prefix_doubling, "CHUNK_BYTES", 8)
+    monkeypatch.setattr(prefix_doubling, "CHUNKS_PER_TASK", 2)
+    routes = []
+
+    def note_routes(chunks, offset, *used):
+        routes.extend(used)
+        return chunks
+
+    monkeypatch.setattr(prefix_doubling, "_doubled", note_routes)
+    columns = ["id AS affinity", "binary('8 bytes.') AS text", "id * 100 AS position"]
+    prefix_doubling.repeated_starts(spark.range(2 * n_tasks).selectExpr(*columns), 8)
+    assert [route.n_tasks for route in routes] == [n_tasks, n_tasks]
+
+
 def test_pairs_are_told_apart_even_if_all_hashes_collide(monkeypatch):
     monkeypatch.setattr(prefix_doubling, "_hashed", lambda left, right: np.zeros_like(left))
     left, right = np.array([2, 1, 2, 2, 1, 2]), np.array([5, 5, 6, 5, 5, 6])
