@@ -1,6 +1,8 @@
 """Which hosts can reach each other through shared segments.
 
-Hosts are joined to their segments and not to each other, so a segment of n hosts is n edges.
+Hosts are joined to their segments and not to each other, so a segment of n hosts is n edges. A hub,
+a crowded segment or a growing component may hold most of them, so edges look their ends up through
+joins that spread hot keys.
 """
 
 from collections.abc import Sequence
@@ -10,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netsieve.operators.graphs import in_task, sizing
-from netsieve.operators.skew import join_lookup
+from netsieve.operators.skew import join_lookup, join_stored
 from netsieve.session import save_step
 
 
@@ -51,8 +53,8 @@ def numbered_graph(members: DataFrame, keys: Sequence[str]) -> Graph:
         )
 
     hosts, segments = numbered("host", 0), numbered("segment", 1)
-    edges = members.join(hosts.withColumnRenamed("vertex", "a"), [*keys, "host"])
-    edges = edges.join(segments.withColumnRenamed("vertex", "b"), [*keys, "segment"])
+    edges = join_stored(members, hosts.withColumnRenamed("vertex", "a"), [*keys, "host"])
+    edges = join_stored(edges, segments.withColumnRenamed("vertex", "b"), [*keys, "segment"])
     return Graph(hosts, segments, save_step(edges.drop(*keys, "host", "segment")))
 
 
@@ -79,7 +81,7 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
     )
     for merges in reversed(contractions):
         later = forest.select(F.col("vertex").alias("root"), F.col("root").alias("final"))
-        resolved = merges.join(later, "root", "left").withColumn(
+        resolved = join_stored(merges, later, ["root"], "left").withColumn(
             "root", F.coalesce("final", "root")
         )
         forest = save_step(forest.unionByName(resolved.drop("final")))
@@ -105,7 +107,8 @@ def _join_leaders(live: DataFrame, seed: int) -> DataFrame:
 def _contract(live: DataFrame, merges: DataFrame) -> DataFrame:
     for end in ("u", "v"):
         moved = merges.select(F.col("vertex").alias(end), "root")
-        live = live.join(moved, end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+        live = join_stored(live, moved, [end], "left")
+        live = live.withColumn(end, F.coalesce("root", end)).drop("root")
     return (
         live.where(F.col("u") != F.col("v"))
         .groupBy(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))

@@ -83,3 +83,10 @@ def join_lookup(
         "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
     )
     return salted.drop("_ways").join(copies.drop("_ways"), [*on, "_salt"], how).drop("_salt")
+
+
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_lookup`` for a lookup that is a stored table, and so need not be written again."""
+    return join_lookup(rows, lookup, on, how, lookup.agg(total_bytes()).first()[0])

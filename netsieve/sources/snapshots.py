@@ -85,8 +85,7 @@ class SnapshotStore:
         reader = self.spark.read.schema(_FILE_SCHEMA).option("basePath", self._texts)
         files = reader.parquet(*map(glob_escaped, folders))
         # The join is on the partition columns, so Spark opens only the shards that it names.
-        n_bytes = current.agg(skew.total_bytes()).first()[0]
-        live = skew.join_lookup(files.where(wanted), current, current.columns, "left_semi", n_bytes)
+        live = skew.join_stored(files.where(wanted), current, current.columns, "left_semi")
         return live[nothing.columns]
 
     def _newer_uploads(self, files: DataFrame, announced: DataFrame | None) -> DataFrame:
