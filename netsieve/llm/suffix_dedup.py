@@ -6,7 +6,7 @@ texts are merged. Then each window of the wanted length gets an anchor, the leas
 shorter strings in it. Equal windows have equal anchors, so one whose anchor occurs once is unique.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from netsieve.llm.batches import distinct, eight_bytes, mixed, text_blocks, text_bytes
 from netsieve.llm.frames import document_key, numbered, text_or_empty
-from netsieve.llm.prefix_doubling import repeated_starts
+from netsieve.llm.parcels import PARCELS, Route
+from netsieve.llm.prefix_doubling import MAX_RECEIVERS, repeated_starts
 from netsieve.llm.steps import Step, save
 from netsieve.session import ship_package
 
@@ -24,10 +25,13 @@ MIN_LENGTH = 8
 BLOCK_BYTES = 2**17
 # A passage holds about this many windows at most, however long the repeat is.
 PASSAGE_WINDOWS = 4096
+# Runs of windows are sent in lots of about this many, to buckets that get about as many.
+RUNS_PER_LOT = 2**18
+BUCKETS_PER_TASK = 16
 
 # One anchor in this many starts a new passage, so that copies of a text are cut alike.
 _ANCHORS_PER_PASSAGE = 32
-_RUNS = "anchor long, echo long, text_id long, start int, n_windows int"
+_RUNS = "anchor long, text_id long, start int, n_windows int"
 _PASSAGES = "text_id long, start int, affinity long, text binary"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start long, end long>>, kept binary"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -85,18 +89,15 @@ def _first_copies(rows: DataFrame) -> DataFrame:
         rows.withColumn("copy", F.row_number().over(earliest_first))
         .where(F.col("copy") == 1)
         .select("key", "text", F.monotonically_increasing_id().alias("text_id"))
+        .withColumn("n_bytes", F.octet_length("text"))
     )
 
 
 def _shared_passages(originals: DataFrame, keys: DataFrame, length: int) -> DataFrame:
     """The stretches of windows that may occur twice, with their ``number`` in corpus order."""
     texts = originals.select("text_id", "text")
-    runs = texts.mapInArrow(partial(_anchored_runs, length=length), _RUNS)
-    # Only one run for each block and anchor has echo 0, so a frequent anchor makes no large group.
-    n_blocks = F.count("*").over(Window.partitionBy("anchor", "echo"))
     shared = Step(
-        runs.withColumn("is_shared", (n_blocks > 1) | (F.col("echo") > 0))
-        .where("is_shared")
+        _shared_runs(originals, length)
         .groupBy("text_id")
         .agg(F.sort_array(F.collect_set(F.struct("start", "n_windows", "anchor"))).alias("runs"))
     )
@@ -110,14 +111,66 @@ def _shared_passages(originals: DataFrame, keys: DataFrame, length: int) -> Data
     return in_order
 
 
-def _anchored_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The runs of neighbouring windows with one anchor.
+def _shared_runs(originals: DataFrame, length: int) -> DataFrame:
+    """The runs whose anchor another run has too. Some are given twice."""
+    n_bytes = originals.agg(F.sum("n_bytes")).first()[0] or 0
+    # While a window slides over the places that its anchor may have, about three runs end.
+    n_buckets = 3 * n_bytes // (length - _anchor_width(length) + 3) // RUNS_PER_LOT + 1
+    n_cores = originals.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(n_buckets, 4 * n_cores), n_buckets // BUCKETS_PER_TASK)
+    route = Route(4, n_buckets, MAX_RECEIVERS, n_tasks)
 
-    The first run of an anchor in a block has ``echo`` 0. Every run that is seen to repeat within
-    its block is also given with a positive ``echo``.
+    def keep_shared(bucket: pa.Table) -> pa.Table:
+        _, (anchor, text_id, start, n_windows) = _first_and_shared(route.unpack(bucket))
+        columns = [anchor, text_id, start.astype(np.int32), n_windows.astype(np.int32)]
+        return pa.table(columns, names=["anchor", "text_id", "start", "n_windows"])
+
+    deal = partial(_deal_runs, length=length, route=route)
+    parcels = originals.select("text_id", "text").mapInArrow(deal, PARCELS)
+    return route.delivered(parcels).applyInArrow(keep_shared, _RUNS)
+
+
+def _deal_runs(
+    batches: Iterator[pa.RecordBatch], length: int, route: Route
+) -> Iterator[pa.RecordBatch]:
+    """Send a lot's first run of each anchor to that anchor's bucket.
+
+    Runs that repeat within the lot go to a bucket of its own, so a frequent anchor crowds none.
     """
+    for lot in _in_lots(_anchored_runs(batches, length)):
+        firsts, shared = _first_and_shared(lot)
+        _, text_id, start, _ = lot[:, 0]
+        own_bucket = np.full(shared.shape[1], ~(text_id + start))
+        yield from route.pack(firsts[0] % route.n_destinations, list(firsts)).to_batches()
+        yield from route.pack(own_bucket, list(shared)).to_batches()
+
+
+def _in_lots(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    gathered, n_runs = [], 0
+    for runs in blocks:
+        gathered.append(runs)
+        n_runs += runs.shape[1]
+        if n_runs >= RUNS_PER_LOT:
+            yield np.hstack(gathered)
+            gathered, n_runs = [], 0
+    if n_runs:
+        yield np.hstack(gathered)
+
+
+def _first_and_shared(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first run of each anchor, and all runs of the anchors that have several."""
+    firsts, anchor_of = distinct(runs[0])
+    return runs.take(firsts, axis=1), runs.compress(np.bincount(anchor_of)[anchor_of] > 1, axis=1)
+
+
+def _anchor_width(length: int) -> int:
+    return max(2 * length // 5, MIN_LENGTH)
+
+
+def _anchored_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[np.ndarray]:
+    """Each block's runs of neighbouring windows with one anchor, in the fields of ``_RUNS``."""
     for text_ids, data, offsets, skipped in _bounded_blocks(batches, length):
-        hashes = _sliding_hashes(data, max(2 * length // 5, MIN_LENGTH))
+        hashes = _sliding_hashes(data, _anchor_width(length))
         anchors = _sliding_minima(hashes, len(hashes) - (len(data) - length))
         is_cut = np.ones(len(anchors) + 1, bool)
         is_cut[1:-1] = anchors[1:] != anchors[:-1]
@@ -128,20 +181,9 @@ def _anchored_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
         cuts = np.flatnonzero(is_cut)
         text = np.searchsorted(offsets, cuts[:-1], "right") - 1
         inside = np.flatnonzero(cuts[:-1] < window_ends[text])
-
-        firsts, anchor_of = distinct(anchors[cuts[inside]])
-        echoed = inside[np.bincount(anchor_of)[anchor_of] > 1]
-        run = np.concatenate([inside[firsts], echoed])
-        text_id = text_ids[text[run]]
-        yield pa.record_batch(
-            {
-                "anchor": anchors[cuts[run]].view(np.int64),
-                "echo": np.where(np.arange(len(run)) < len(firsts), 0, text_id + 1),
-                "text_id": text_id,
-                "start": (skipped + cuts[run] - offsets[text[run]]).astype(np.int32),
-                "n_windows": np.diff(cuts)[run].astype(np.int32),
-            }
-        )
+        starts, text = cuts[inside], text[inside]
+        anchor, n_windows = anchors[starts].view(np.int64), np.diff(cuts)[inside]
+        yield np.stack([anchor, text_ids[text], skipped + starts - offsets[text], n_windows])
 
 
 def _bounded_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from netsieve.llm import prefix_doubling, queries
+from netsieve.llm import prefix_doubling, queries, suffix_dedup
 from netsieve.llm.suffix_dedup import BLOCK_BYTES, remove_repeats
 from tests.llm.corpus import documents, id_order, odd_rows, prose
 from tests.support.tables import read_rows
@@ -80,6 +80,8 @@ def test_repeats_across_the_slices_of_a_long_text_match_brute_force(spark):
 def test_many_chunks_that_are_reached_in_several_hops_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(prefix_doubling, "CHUNK_BYTES", 1000)
     monkeypatch.setattr(prefix_doubling, "MAX_RECEIVERS", 3)
+    monkeypatch.setattr(suffix_dedup, "RUNS_PER_LOT", 500)
+    monkeypatch.setattr(suffix_dedup, "MAX_RECEIVERS", 3)
     rng = random.Random(0)
     rows = [(n, "".join(rng.choices("ab", k=200))) for n in range(60)]
     assert computed(spark, rows, 14) == brute_force(rows, 14)
