@@ -5,13 +5,15 @@ Only built-in DataFrame functions are used.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netsieve.llm.frames import bounds_below, numbered, unpacked, whole_row
 from netsieve.llm.steps import save
+from netsieve.operators.skew import MAX_TASKS
 
 MAX_BITS = 12
+ROWS_PER_FILE = 250_000
 
 
 def hilbert_shards(
@@ -34,10 +36,7 @@ def hilbert_shards(
     if n_shards < 1 or not 1 <= bits <= MAX_BITS or not 0 < bits * len(dimensions) < 64:
         raise ValueError(f"need a shard, 1 to {MAX_BITS} bits a dimension and 1 to 63 bits in all")
     n_rows = rows.count()
-    cells = [
-        bounds_below(F.col(name), _quantiles(rows, name, 1 << bits, tie_break))
-        for name in dimensions
-    ]
+    cells = [bounds_below(F.col(name), _quantiles(rows, name, 1 << bits)) for name in dimensions]
     located = rows.select(whole_row(rows), F.array(*cells).alias("cell"))
     on_curve = located.select(
         "row", hilbert_index(F.col("cell"), len(dimensions), bits).alias("curve_index")
@@ -54,20 +53,29 @@ def hilbert_shards(
     return unpacked(placed, "curve_index", "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, folder: str, dimensions: Sequence[str]) -> DataFrame:
-    """Write one Parquet file per shard in slot order, into a ``folder`` that must be new.
+def write_shards(
+    sharded: DataFrame, folder: str, dimensions: Sequence[str], rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Write each shard as Parquet files in slot order, into a ``folder`` that must be new.
 
+    A file holds one run of ``rows_per_file`` slots, so a large shard is written by many tasks.
     Returns each shard's ``n_rows`` and the least and greatest value of each dimension: the ranges
     by which a reader, or Parquet's own statistics, can skip files.
     """
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(folder)
+    if rows_per_file < 1:
+        raise ValueError("rows_per_file must be positive")
     extents = [
         extreme(name).alias(f"{prefix}_{name}")
         for name in dimensions
         for prefix, extreme in (("min", F.min), ("max", F.max))
     ]
-    return save(sharded.groupBy("shard").agg(F.count("*").alias("n_rows"), *extents))
+    shards = save(sharded.groupBy("shard").agg(F.count("*").alias("n_rows"), *extents))
+    n_files = shards.agg(F.sum(F.ceil(F.col("n_rows") / rows_per_file))).first()[0] or 1
+    run = _divided(F.col("slot"), rows_per_file)
+    in_runs = sharded.repartitionByRange(min(n_files, MAX_TASKS), "shard", run)
+    writer = in_runs.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return shards
 
 
 def hilbert_index(cell: Column, n_axes: int, bits: int) -> Column:
@@ -99,14 +107,28 @@ def hilbert_index(cell: Column, n_axes: int, bits: int) -> Column:
     return F.aggregate(steps, cell.cast("array<long>"), turn, decode)
 
 
-def _quantiles(rows: DataFrame, name: str, n_cells: int, tie_break: Sequence[str]) -> list:
-    """The greatest value of each cell but the last. A frequent value ends several cells."""
-    values = rows.select(F.col(name).alias("value"), F.xxhash64(*tie_break).alias("spread"))
-    ranked = numbered(values.where(F.col("value").isNotNull()), ["value", "spread"], "place")
-    n_values = ranked.count()
-    places = [(n_values * cell - 1) // n_cells for cell in range(1, n_cells) if n_values]
-    found = dict(ranked.where(F.col("place").isin(places)).select("place", "value").collect())
-    return [found[place] for place in places]
+def _quantiles(rows: DataFrame, name: str, n_cells: int) -> list:
+    """The greatest value of each cell but the last. A frequent value ends several cells.
+
+    Only the counts of distinct values are sorted, in ranges. The table of those ranges, which is
+    broadcast, has one row per shuffle partition, and at most ``n_cells`` values are collected.
+    """
+    counts = rows.groupBy(F.col(name).alias("value")).count().where(F.isnotnull("value"))
+    ranged = save(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()))
+    size = F.sum("count")
+    ranges = ranged.groupBy("range").agg(
+        (F.sum(size).over(Window.orderBy("range")) - size).alias("n_before"),
+        F.sum(size).over(Window.partitionBy()).alias("n_values"),
+    )
+    in_range = F.sum("count").over(Window.partitionBy("range").orderBy("value"))
+    n_ended = F.expr(f"reach * {n_cells} div n_values - (reach - count) * {n_cells} div n_values")
+    ends = (
+        ranged.join(F.broadcast(ranges), "range")
+        .withColumn("reach", F.col("n_before") + in_range)
+        .select("reach", "value", n_ended.alias("n_ended"))
+        .where(F.col("n_ended") > 0)
+    )
+    return [end.value for end in sorted(ends.collect()) for _ in range(end.n_ended)][:-1]
 
 
 def _divided(dividend: Column, divisor: int) -> Column:

@@ -1,8 +1,9 @@
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,15 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     assert_even_runs(spark.read.parquet(str(tmp_path / "shards")).collect(), 64)
 
 
+def test_a_large_shard_is_written_by_several_tasks_in_slot_order(spark, tmp_path):
+    sharded = spark.range(1000).selectExpr("0 AS shard", "999 - id AS slot", "id AS x")
+    write_shards(sharded, str(tmp_path / "shards"), ["x"], rows_per_file=60)
+    files = sorted(tmp_path.glob("shards/shard=0/*.parquet"))
+    slots = [tuple(pq.read_table(file)["slot"].to_pylist()) for file in files]
+    assert slots == list(batched(range(1000), 60))
+    assert len({file.name.split("-")[1] for file in files}) > 1
+
+
 @pytest.mark.parametrize("n_shards", [7, 500])
 def test_odd_rows_and_a_hot_cell_are_spread_evenly(spark, n_shards):
     rows = [*odd_rows(), *((number, "same") for number in range(200))]
