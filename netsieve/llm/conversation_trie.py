@@ -8,11 +8,11 @@ differences of running sums.
 
 The sorted order is cut into blocks of bounded size, also through the middle of a popular prefix or
 a group of copies. An interval that runs over the edge of its block is a fragment, and fragments are
-added up by prefix. Turns are compared by 128 bits of their SHA-256, and no text is shuffled.
+added up by prefix. Turns are compared by 128 bits of their SHA-256, so the trie needs no text.
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -27,6 +27,7 @@ from netsieve.llm.batches import offsets_of, owners, ranges, text_bytes
 from netsieve.llm.frames import numbered, salted_join, shuffle_partitions
 from netsieve.llm.range_minimum import SparseTable
 from netsieve.llm.steps import Step, save
+from netsieve.operators.skew import join_stored
 from netsieve.session import ship_package
 
 # A block has at most this many conversations, and fewer than this many turns before its last one.
@@ -60,16 +61,34 @@ class Trie(NamedTuple):
     members: DataFrame
 
 
-def gather_turns(turns: DataFrame, by: Sequence[str] = ("conv_id",)) -> DataFrame:
+def gather_turns(turns: DataFrame) -> DataFrame:
     """Rows of ``turn``, ``role`` and ``text`` as one row per conversation, with its ``messages``.
 
     Null turn numbers come first, and a null role or text is empty. Turns with one number are
     ordered by role and text, and a repeated row is a turn of its own.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct("turn", role, text)))
-    messages = F.transform(ordered, lambda message: message.dropFields("turn"))
-    return turns.groupBy(*by).agg(messages.alias("messages"))
+    message = _filled(F.struct("role", "text")).alias("message")
+    ordered = F.sort_array(F.collect_list(F.struct("turn", message)))
+    return turns.groupBy("conv_id").agg(ordered["message"].alias("messages"))
+
+
+def gather_digests(turns: DataFrame) -> DataFrame:
+    """``gather_turns`` with ``digests`` instead: each turn's ``digest`` and its text's ``size``.
+
+    Texts are hashed where they are read, so a conversation's row does not grow with them. Only
+    where different turns share a number do they take their texts along, which decide their order.
+    """
+    place, message = F.struct("conv_id", "turn"), F.col("message")
+    rows = turns.select(place.alias("place"), _filled(F.struct("role", "text")).alias("message"))
+    is_tied = F.min(F.xxhash64(message)) != F.max(F.xxhash64(message))
+    ties = save(rows.groupBy("place").agg(is_tied.alias("is_tied")).where("is_tied"))
+    tie_break = F.when(F.col("is_tied"), message).alias("tie_break")
+    entry = F.struct("place.turn", tie_break, _digested(message).alias("digested"))
+    return (
+        join_stored(rows, ties, ["place"], "left")
+        .groupBy("place.conv_id")
+        .agg(F.sort_array(F.collect_list(entry))["digested"].alias("digests"))
+    )
 
 
 def prefix_trie(chats: DataFrame) -> Trie:
@@ -79,6 +98,12 @@ def prefix_trie(chats: DataFrame) -> Trie:
     list is empty, as is a null message, role or text. Rows without an id take no part, and rows
     that repeat an id are members of their own. Without conversations there is no root.
     """
+    digests = F.transform("messages", lambda message: _digested(_filled(message)))
+    return trie_of_digests(chats.select("conv_id", digests.alias("digests")))
+
+
+def trie_of_digests(chats: DataFrame) -> Trie:
+    """``prefix_trie`` for rows with a ``conv_id`` and the ``digests`` of ``gather_digests``."""
     ship_package(chats.sparkSession)
     paths = Step(_paths(chats))
     n_convs = paths.rows.count()
@@ -132,29 +157,29 @@ def _hash_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(list(some), _DIGESTS)
 
 
-def _hex_digest(content: Column) -> Column:
-    return F.left(F.sha2(content, 256), F.lit(2 * _DIGEST_BYTES))
-
-
 def _digest(content: Column) -> Column:
-    return F.unhex(_hex_digest(content))
+    return F.unhex(F.left(F.sha2(content, 256), F.lit(2 * _DIGEST_BYTES)))
 
 
-def _paths(chats: DataFrame) -> DataFrame:
-    """Each conversation as the digests of its ``turns`` in a row, and their texts' ``sizes``."""
+def _filled(message: Column) -> Column:
+    """A message with the empty string for a null ``role`` or ``text``."""
+    return F.struct(*(F.coalesce(message[it], F.lit("")).alias(it) for it in ("role", "text")))
 
-    def field(message: Column, name: str) -> Column:
-        return F.coalesce(message[name], F.lit(""))
 
-    def turn(message: Column) -> Column:
-        role, text = field(message, "role"), field(message, "text")
-        return _hex_digest(F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text))
+def _digested(message: Column) -> Column:
+    role, text = message["role"], message["text"]
+    content = F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text)
+    return F.struct(_digest(content).alias("digest"), F.octet_length(text).alias("size"))
 
-    messages = F.coalesce("messages", F.array())
+
+def _paths(chats: DataFrame) -> DataFrame:
+    """Each conversation as the digests of its ``turns`` in a row, and their texts' ``sizes``."""
+    digests = F.coalesce("digests", F.array())
+    in_hex = F.transform(digests, lambda it: F.hex(it["digest"]))
     return chats.where(F.isnotnull("conv_id")).select(
         F.col("conv_id").cast("long").alias("conv_id"),
-        F.unhex(F.array_join(F.transform(messages, turn), "")).alias("turns"),
-        F.transform(messages, lambda it: F.octet_length(field(it, "text"))).alias("sizes"),
+        F.unhex(F.array_join(in_hex, "")).alias("turns"),
+        digests["size"].alias("sizes"),
     )
 
 

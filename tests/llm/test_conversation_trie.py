@@ -9,14 +9,22 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from netsieve.llm import conversation_trie
-from netsieve.llm.conversation_trie import gather_turns, prefix_trie, with_end_digests
+from netsieve.llm.conversation_trie import (
+    gather_digests,
+    gather_turns,
+    prefix_trie,
+    trie_of_digests,
+    with_end_digests,
+)
 from netsieve.llm.range_minimum import SparseTable
+from netsieve.operators import skew
 from netsieve.small_tables import small_frame
 from tests.llm.plain_trie import plain_nodes
 from tests.support.tables import assert_same_rows
 
 CHATS = "conv_id long, messages array<struct<role: string, text: string>>"
-CLASHING_NAMES = ["rank", "turns", "sizes", "block", "depth", "prefix", "path", "_id"]
+TURNS = "conv_id long, turn long, role string, text string"
+CLASHING_NAMES = "rank turns sizes block depth prefix path digests place is_tied _id".split()
 HELLO, HI, BYE = ("user", "hello"), ("assistant", "hï"), ("user", "bye")
 
 
@@ -114,6 +122,37 @@ def test_no_turns_at_all(spark, chats):
 
 def test_turns_are_ordered_with_nulls_first_and_ties_by_content(spark):
     rows = [(1, 2, *HELLO), (1, 2, *BYE), (1, 10, *HI), (1, 10, *HI), (1, None, None, None)]
-    turns = small_frame(spark, rows, "conv_id long, turn long, role string, text string")
+    turns = small_frame(spark, rows, TURNS)
     gathered = gather_turns(turns.withColumn("messages", F.lit("extra")))
     assert_same_rows(gathered, [(1, [("", ""), BYE, HELLO, HI, HI])])
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
+def test_gathered_digests_keep_the_order_of_tied_turns(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    rng, messages = random.Random(0), [HELLO, HELLO, HI, BYE, (None, "x"), ("user", None)]
+    rows = [
+        (rng.randrange(60), rng.choice([None, -1, 0, 1, 10]), *rng.choice(messages))
+        for _ in range(240)
+    ]
+    chats = {conv_id: [] for conv_id, *_ in rows}
+    filled = ((n is not None, n or 0, role or "", text or "", key) for key, n, role, text in rows)
+    for *_, role, text, conv_id in sorted(filled):
+        chats[conv_id].append((role, text))
+    turns = small_frame(spark, [*rows, (None, 0, *HI)], TURNS)
+    gathered = gather_digests(turns.withColumns({it: F.lit("extra") for it in CLASHING_NAMES}))
+    nodes = with_end_digests(trie_of_digests(gathered)).drop("first_rank")
+    assert_same_rows(nodes, plain_nodes([*chats.items()]))
+
+
+def test_a_conversation_may_have_more_text_than_a_row_can_hold(spark):
+    n_turns, n_bytes = 2100, 2**20
+    text = F.repeat(F.format_string("%08d", "id"), n_bytes // 8)
+    turns = spark.range(n_turns).select(F.lit(7), "id", F.lit("user"), text)
+    (chat,) = gather_digests(turns.toDF("conv_id", "turn", "role", "text")).collect()
+    assert len({it.digest for it in chat.digests}) == n_turns
+    assert sum(it.size for it in chat.digests) == n_turns * n_bytes > 2**31
+
+
+def test_an_empty_table_of_turns_has_no_trie(spark):
+    assert trie_of_digests(gather_digests(small_frame(spark, [], TURNS))).nodes.collect() == []
