@@ -161,8 +161,9 @@ def remediation(designs: DataFrame, files: DataFrame) -> DataFrame:
         F.lit("remove"),
         F.array_except("present", "wanted"),
     )
+    # The planner sizes the lines by the compressed designs, and would broadcast a whole fleet's.
     return (
-        wanted.join(present, DEVICE)
+        wanted.join(present.hint("merge"), DEVICE)
         .select(*DEVICE, F.explode(edits).alias("action", "lines"))
         .select(*DEVICE, "action", F.explode("lines").alias("keyed"))
         .select(

@@ -19,7 +19,9 @@ from netsieve.plans import (
     validation,
 )
 from netsieve.sources.fleet import Fleet
+from tests.support.examples import config, design, port
 from tests.support.expected import name_of
+from tests.support.tables import write_tables
 
 
 @pytest.fixture
@@ -110,6 +112,19 @@ def test_frequent_lines_parse_the_configs_once(spark, small_fleet, capsys):
     assert re.search(r"ReusedExchange .*\nOutput \[2\]: \[line#", capsys.readouterr().out)
 
 
+def test_remediation_broadcasts_neither_designed_nor_running_lines(spark, tmp_path, capsys):
+    fleet = write_tables(
+        tmp_path,
+        device_intent=[design("r1", port("e1", "10.0.0.1"), ospf=None)],
+        config_files=[config("r1", "interface e1\n no shutdown\n")],
+    )
+    lines = rendering.remediation_lines(spark, fleet)
+    assert [row.line for row in lines.collect()] == ["ip address 10.0.0.1 255.255.255.0"]
+    lines.explain()
+    joins = re.findall(r"(\w+Join) \[network#\d+, host#", capsys.readouterr().out)
+    assert set(joins) == {"SortMergeJoin"}
+
+
 def scanned_entries(spark, source):
     return scan_entries(Fleet(spark, source).table("inventory_files"))
 
