@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from netsieve.operators.graphs import in_task, sizing
 from netsieve.operators.ordered import Ordering
-from netsieve.operators.skew import join_lookup
+from netsieve.operators.skew import join_lookup, join_salted
 from netsieve.session import save_step
 
 _RESULT = "host string, colour long"
@@ -39,8 +39,8 @@ def _with_turns(members: DataFrame, keys: Sequence[str]) -> DataFrame:
     host, segment = [*keys, "host"], [*keys, "segment"]
     teams = members.groupBy(segment).agg(F.array(-F.count("*"), F.xxhash64(*segment)).alias("team"))
     turn = F.array_append(F.min("team"), -F.count("*")).alias("turn")
-    turns = join_lookup(members, teams, segment).groupBy(host).agg(turn)
-    return join_lookup(members, turns, host).select(*keys, "host", "turn", "segment")
+    turns = join_salted(members, teams, segment).groupBy(host).agg(turn)
+    return join_salted(members, turns, host).select(*keys, "host", "turn", "segment")
 
 
 def _by_joins(waiting: DataFrame, keys: Sequence[str]) -> DataFrame:

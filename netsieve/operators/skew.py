@@ -65,7 +65,17 @@ def join_lookup(
         n_bytes = lookup.agg(total_bytes()).first()[0]
     if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), on, how)
+    return join_salted(rows, lookup, on, how)
 
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_lookup`` by a shuffle, for a lookup with a row for every host or subnet.
+
+    As a broadcast, many short rows take several times their bytes. ``rows`` is read twice.
+    """
+    on = list(on)
     # A key beyond the MAX_TASKS heaviest holds less than one task's share of the rows.
     heavy = rows.groupBy(on).count().where(F.col("count") > ROWS_PER_TASK)
     hot_keys = F.broadcast(
@@ -82,7 +92,8 @@ def join_lookup(
     copies = lookup.join(hot_keys, on, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
     )
-    return salted.drop("_ways").join(copies.drop("_ways"), [*on, "_salt"], how).drop("_salt")
+    joined = salted.drop("_ways").join(copies.drop("_ways").hint("merge"), [*on, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def join_stored(

@@ -36,7 +36,7 @@ def memberships(table: DataFrame) -> DataFrame:
 def shared_segments(members: DataFrame) -> DataFrame:
     """The memberships of subnets with several hosts, with their number ``n_hosts``."""
     sizes = members.dropna().groupBy(SEGMENT).agg(F.count("*").alias("n_hosts"))
-    return skew.join_lookup(members, sizes.where(F.col("n_hosts") > 1), SEGMENT)
+    return skew.join_salted(members, sizes.where(F.col("n_hosts") > 1), SEGMENT)
 
 
 def links(members: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def critical_subnets(members: DataFrame) -> DataFrame:
 def waves(devices: DataFrame, members: DataFrame) -> DataFrame:
     """Add each device's ``wave``: the first that no other of ``devices`` on its subnets is in."""
     device = ["network", "host"]
-    among = skew.join_lookup(members.dropna(), devices.select(device), device, "left_semi")
-    colours = materialize(greedy_colours(_linking(among), ["network"]))
-    placed = devices.join(colours.withColumnRenamed("colour", "wave"), device, "left")
+    among = skew.join_salted(members.dropna(), devices.select(device), device, "left_semi")
+    colours = materialize(greedy_colours(_linking(materialize(among)), ["network"]))
+    placed = devices.join(colours.withColumnRenamed("colour", "wave").hint("merge"), device, "left")
     return placed.fillna(1, "wave")

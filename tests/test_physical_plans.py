@@ -19,7 +19,7 @@ from netsieve.plans import (
     validation,
 )
 from netsieve.sources.fleet import Fleet
-from tests.support.examples import config, design, port
+from tests.support.examples import config, design, port, reading
 from tests.support.expected import name_of
 from tests.support.tables import write_tables
 
@@ -125,6 +125,27 @@ def test_remediation_broadcasts_neither_designed_nor_running_lines(spark, tmp_pa
     assert set(joins) == {"SortMergeJoin"}
 
 
+def test_rollout_broadcasts_no_row_per_host_or_subnet(spark, tmp_path, monkeypatch):
+    hosts = [f"r{number}" for number in range(12)]
+    fleet = write_tables(
+        tmp_path,
+        device_intent=[design(host, ospf=None) for host in hosts],
+        config_files=[config(host, "interface stray\n") for host in hosts],
+        interface_readings=[reading(it, "e1", f"10.0.{n // 2}.0/24") for n, it in enumerate(hosts)],
+    )
+    sent, broadcast = [], F.broadcast
+
+    def note_broadcast(rows):
+        sent.append(rows)
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", note_broadcast)
+    plan = rendering.rollout_waves(spark, fleet)
+    assert sorted(row.wave for row in plan.collect()) == [1] * 6 + [2] * 6
+    # The one row is the network's latest upload.
+    assert max(rows.count() for rows in sent) == 1
+
+
 def scanned_entries(spark, source):
     return scan_entries(Fleet(spark, source).table("inventory_files"))
 
