@@ -53,6 +53,10 @@ class Route(NamedTuple):
             parcels = self._by_receiver(parcels).applyInArrow(self._forwarder(hop), PARCELS)
         return self._by_receiver(parcels)
 
+    def direct(self) -> "Route":
+        """The same way in one hop, for senders that each have a single destination."""
+        return self._replace(max_receivers=self.n_destinations)
+
     def unpack(self, parcels: pa.Table) -> np.ndarray:
         """The fields of all records in delivered parcels."""
         offsets, codec = offsets_of(parcels["n_records"].to_numpy()), pa.Codec("zstd")

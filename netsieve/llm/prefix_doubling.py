@@ -9,10 +9,13 @@ Ranks are kept in chunks of whole passages, so an offset never leaves its chunk.
 of its distinct pairs once, so a frequent pair costs one record a chunk and not one a position.
 A pair whose ranks lie just the offset apart is not sent at all. Its halves first occur side by
 side, so its left rank is its least position. Within long copies nearly all pairs are of this kind.
+
+On their way, pairs take many times the bytes of their text. So a pass with many of them sends them
+in sweeps, one range of their hashes after another, and keeps only the answers of a finished sweep.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -31,11 +34,15 @@ CHUNKS_PER_TASK = 64
 BUCKET_PAIRS = 2_000_000
 # A chunk or bucket packs its records for at most about this many receivers.
 MAX_RECEIVERS = 1024
+# A sweep may always have this many pairs, since fewer are not worth jobs of their own.
+MIN_SWEEP_PAIRS = 2**25
 
 _SEED_BYTES = 7
 _UNIQUE = -1
-_SEEDS = "chunk long, starts array<long>, sizes array<long>, text binary, seed_bytes long"
-_CHUNKS = "chunk long, starts array<long>, sizes array<long>, ranks binary"
+_SWEEP_FACTOR = np.uint64(0xBF58476D1CE4E5B9)
+_LAYOUT = "chunk long, starts array<long>, sizes array<long>, n_open long"
+_SEEDS = f"{_LAYOUT}, text binary, seed_bytes long"
+_CHUNKS = f"{_LAYOUT}, ranks binary"
 
 
 class _Pairs(NamedTuple):
@@ -47,6 +54,23 @@ class _Pairs(NamedTuple):
     right: np.ndarray
 
 
+class _Sweep(NamedTuple):
+    """One of ``n_sweeps`` equal ranges of hashes. Equal pairs are always in the same."""
+
+    number: int = 0
+    n_sweeps: int = 1
+
+    def holds(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        if self.n_sweeps == 1:
+            return np.ones(len(left), bool)
+        # Every sweep hashes all pairs, so this hash is a short one, worked out in place.
+        hashes = left.view(np.uint64) * _SWEEP_FACTOR
+        hashes += right.view(np.uint64)
+        hashes *= _SWEEP_FACTOR
+        hashes //= np.uint64(2**64 // self.n_sweeps + 1)
+        return hashes == self.number
+
+
 class _Chunk(NamedTuple):
     """The ranks of the first ``sizes[i]`` suffixes of the passages at the ascending ``starts``.
 
@@ -66,42 +90,68 @@ class _Chunk(NamedTuple):
             if is_seed := "text" in row:
                 width = row["seed_bytes"].as_py()
                 words = eight_bytes(np.frombuffer(row["text"].as_buffer(), np.uint8)).view(np.int64)
-                ranks = words[ranges(offsets_of(sizes + width - 1)[:-1], sizes)] & (256**width - 1)
+                ranks = (words & (256**width - 1))[_all_but_last(sizes + width - 1, width - 1)]
             else:
                 steps = pa.decompress(row["ranks"].as_buffer(), 8 * int(sizes.sum()), "zstd")
                 ranks = np.frombuffer(steps, np.int64).cumsum()
             yield cls(starts, sizes, ranks, is_seed)
 
-    def as_table(self) -> pa.Table:
+    def as_table(self, next_offset: int) -> pa.Table:
         """Along copied text ranks rise by one, so their differences compress to almost nothing."""
         packed = pa.compress(np.diff(self.ranks, prepend=0), "zstd", asbytes=True)
-        columns = [self.starts[:1], [self.starts], [self.sizes], [packed]]
-        return pa.table(columns, names=["chunk", "starts", "sizes", "ranks"])
+        n_open = np.count_nonzero(self.is_open(next_offset))
+        columns = [self.starts[:1], [self.starts], [self.sizes], [n_open], [packed]]
+        return pa.table(columns, names=["chunk", "starts", "sizes", "n_open", "ranks"])
 
     def positions(self, shorter_by: int = 0) -> np.ndarray:
         return ranges(self.starts, self.sizes - shorter_by)
 
-    def pairs(self, offset: int) -> _Pairs:
-        """Pair each suffix that reaches ``offset`` further with the one that starts there."""
-        places = ranges(offsets_of(self.sizes)[:-1], self.sizes - offset)
-        left, right = self.ranks[places], self.ranks[offset:][places]
-        is_settled = (right - left == offset) & (not self.is_seed)
-        is_open = (left != _UNIQUE) & (right != _UNIQUE) & ~is_settled
-        ranks = np.where(is_settled, left, _UNIQUE)
-        return _Pairs(ranks, np.flatnonzero(is_open), left[is_open], right[is_open])
+    def reaches(self, offset: int) -> np.ndarray:
+        """For each suffix but the last ``offset``, whether its passage has one that far on."""
+        return _all_but_last(self.sizes, offset)[:-offset]
 
+    def is_open(self, offset: int) -> np.ndarray:
+        """Which of the same suffixes have a pair that is neither unique nor settled."""
+        if self.is_seed:
+            return self.reaches(offset)
+        is_shared = self.ranks != _UNIQUE
+        is_apart = self.ranks[offset:] - self.ranks[:-offset] != offset
+        return self.reaches(offset) & is_shared[:-offset] & is_shared[offset:] & is_apart
 
-def repeated_starts(passages: DataFrame, length: int) -> DataFrame:
+    def pairs(self, offset: int) -> _Pairs:
+        """Pair each suffix that reaches ``offset`` further with the one that starts there."""
+        reaches, is_open = self.reaches(offset), self.is_open(offset)
+        left, right = self.ranks[:-offset], self.ranks[offset:]
+        ranks = left[reaches]
+        ranks[(is_open | (right == _UNIQUE))[reaches]] = _UNIQUE
+        return _Pairs(ranks, np.flatnonzero(is_open[reaches]), left[is_open], right[is_open])
+
+    def distinct_pairs(self, offset: int, sweep: _Sweep) -> tuple[np.ndarray, ...]:
+        """The least position and the two ranks of each distinct open pair in a sweep."""
+        left, right = self.ranks[:-offset], self.ranks[offset:]
+        places = np.flatnonzero(self.is_open(offset) & sweep.holds(left, right))
+        firsts = _first_equal(left[places], right[places])
+        places = places.compress(firsts == np.arange(len(places)))
+        bounds = offsets_of(self.sizes)
+        shifts = np.repeat(self.starts - bounds[:-1], np.diff(places.searchsorted(bounds)))
+        return places + shifts, left[places], right[places]
+
+
+def repeated_starts(passages: DataFrame, length: int, sweep_pairs: int | None = None) -> DataFrame:
     """Runs of ``n`` positions from ``position`` whose ``length`` bytes also start at a lower one.
 
     A passage has its bytes as ``text``, at least ``length`` of them, and the ``position`` of its
     first byte; positions of different passages must not touch. Passages of equal ``affinity`` share
     chunks, which saves records if they are alike and changes no result.
+
+    About ``sweep_pairs`` pairs at most are shuffled at a time, by default all of a pass. Fewer need
+    less disk and more time.
     """
     ship_package(spark := passages.sparkSession)
     n_bytes = passages.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_chunks, n_cores = n_bytes // CHUNK_BYTES + 1, spark.sparkContext.defaultParallelism
-    n_buckets = max(min(n_chunks, 4 * n_cores), n_bytes // BUCKET_PAIRS)
+    sweep_pairs = max(n_bytes if sweep_pairs is None else sweep_pairs, MIN_SWEEP_PAIRS)
+    n_buckets = max(min(n_chunks, 4 * n_cores), min(n_bytes, sweep_pairs) // BUCKET_PAIRS)
     n_tasks = max(min(n_chunks, 4 * n_cores), n_chunks // CHUNKS_PER_TASK)
     to_buckets = Route(4, n_buckets, MAX_RECEIVERS, n_tasks)
     to_chunks = Route(2, n_chunks, MAX_RECEIVERS, n_tasks)
@@ -111,45 +161,86 @@ def repeated_starts(passages: DataFrame, length: int) -> DataFrame:
     chunks = Step(clustered.mapInArrow(partial(_seed_chunks, n_bytes=ranked), _SEEDS))
     while ranked < length:
         offset = min(ranked, length - ranked)
-        previous, chunks = chunks, Step(_doubled(chunks.rows, offset, to_buckets, to_chunks))
+        previous, n_open = chunks, n_bytes
+        if n_open > sweep_pairs:
+            n_open = chunks.rows.agg(F.sum("n_open")).first()[0]
+        if (n_sweeps := -(-n_open // sweep_pairs)) > 1:
+            chunks = _doubled_in_sweeps(chunks.rows, offset, n_sweeps, to_buckets, to_chunks)
+        else:
+            chunks = Step(_doubled(chunks.rows, offset, to_buckets, to_chunks))
         previous.discard()
         ranked += offset
     return chunks.rows.mapInArrow(_repeats, "position long, n long")
 
 
 def _doubled(chunks: DataFrame, offset: int, to_buckets: Route, to_chunks: Route) -> DataFrame:
+    chunks = _spread(chunks, to_chunks)
+    answers = _answers(chunks, offset, _Sweep(), to_buckets, to_chunks)
+    return _with_answers(chunks, offset, answers, to_chunks)
+
+
+def _doubled_in_sweeps(
+    chunks: DataFrame, offset: int, n_sweeps: int, to_buckets: Route, to_chunks: Route
+) -> Step:
+    """A pass in which each sweep is a step of its own, whose shuffles go before the next starts."""
+
+    def gather(answers: pa.Table) -> pa.Table:
+        position, distance = to_chunks.unpack(answers)
+        order, chunk = np.argsort(position), answers["receiver"][0].as_py()
+        fields = [position[order], distance[order]]
+        return to_chunks.direct().pack(np.full(len(order), chunk), fields)
+
+    chunks, sweeps = _spread(chunks, to_chunks), []
+    for number in range(n_sweeps):
+        answers = _answers(chunks, offset, _Sweep(number, n_sweeps), to_buckets, to_chunks)
+        sweeps.append(Step(to_chunks.delivered(answers).applyInArrow(gather, PARCELS)))
+    answers = reduce(DataFrame.union, (sweep.rows for sweep in sweeps))
+    doubled = Step(_with_answers(chunks, offset, answers, to_chunks.direct()))
+    for sweep in sweeps:
+        sweep.discard()
+    return doubled
+
+
+def _spread(chunks: DataFrame, route: Route) -> DataFrame:
+    """Stored chunks are tiny for the work they hold, so their size must not set the task count."""
+    return chunks.repartition(route.n_tasks, "chunk")
+
+
+def _answers(
+    chunks: DataFrame, offset: int, sweep: _Sweep, to_buckets: Route, to_chunks: Route
+) -> DataFrame:
     def answer(bucket: pa.Table) -> pa.Table:
         return to_chunks.pack(*_shared_ranks(*to_buckets.unpack(bucket)))
 
-    def rerank(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        return _reranked(*_Chunk.all_in(stored), offset, *to_chunks.unpack(answers)).as_table()
+    deal = partial(_deal_pairs, offset=offset, sweep=sweep, route=to_buckets)
+    return to_buckets.delivered(chunks.mapInArrow(deal, PARCELS)).applyInArrow(answer, PARCELS)
+
+
+def _with_answers(chunks: DataFrame, offset: int, answers: DataFrame, route: Route) -> DataFrame:
+    def rerank(stored: pa.Table, parcels: pa.Table) -> pa.Table:
+        chunk = _reranked(*_Chunk.all_in(stored), offset, *route.unpack(parcels))
+        return chunk.as_table(2 * offset)
 
-    # Stored chunks are tiny for the work they hold, so their size must not set the task count.
-    chunks = chunks.repartition(to_chunks.n_tasks, "chunk")
-    pairs = chunks.mapInArrow(partial(_deal_pairs, offset=offset, route=to_buckets), PARCELS)
-    answers = to_chunks.delivered(to_buckets.delivered(pairs).applyInArrow(answer, PARCELS))
-    return chunks.groupBy("chunk").cogroup(answers).applyInArrow(rerank, _CHUNKS)
+    return chunks.groupBy("chunk").cogroup(route.delivered(answers)).applyInArrow(rerank, _CHUNKS)
 
 
 def _seed_chunks(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, CHUNK_BYTES):
         ordered = block.sort_by("position")
         starts, (data, offsets) = ordered["position"].to_numpy(), text_bytes(ordered["text"])
-        row = [starts[0], starts, np.diff(offsets) - n_bytes + 1, data.tobytes(), n_bytes]
-        names = ["chunk", "starts", "sizes", "text", "seed_bytes"]
+        sizes = np.diff(offsets) - n_bytes + 1
+        row = [starts[0], starts, sizes, sizes.sum(), data.tobytes(), n_bytes]
+        names = ["chunk", "starts", "sizes", "n_open", "text", "seed_bytes"]
         yield pa.record_batch([[value] for value in row], names=names)
 
 
 def _deal_pairs(
-    batches: Iterator[pa.RecordBatch], offset: int, route: Route
+    batches: Iterator[pa.RecordBatch], offset: int, sweep: _Sweep, route: Route
 ) -> Iterator[pa.RecordBatch]:
-    """Send each chunk's distinct pairs, with their least positions, to their buckets."""
+    """Send each chunk's distinct pairs of a sweep, with their least positions, to their buckets."""
     for batch in batches:
         for chunk in _Chunk.all_in(batch):
-            _, places, left, right = chunk.pairs(offset)
-            firsts = np.flatnonzero(_first_equal(left, right) == np.arange(len(left)))
-            left, right = left[firsts], right[firsts]
-            position = chunk.positions(offset)[places[firsts]]
+            position, left, right = chunk.distinct_pairs(offset, sweep)
             bucket = _hashed(left, right).view(np.int64) % route.n_destinations
             sender = np.full(len(position), chunk.starts[0])
             records = [position, _relative(left, position), _relative(right, position), sender]
@@ -190,6 +281,13 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"position": repeated[starts], "n": sizes})
 
 
+def _all_but_last(sizes: np.ndarray, n_last: int) -> np.ndarray:
+    """A mask over runs of these sizes that leaves out the end of each."""
+    n_kept = np.maximum(sizes - n_last, 0)
+    counts = np.stack([n_kept, sizes - n_kept], axis=1).ravel()
+    return np.repeat(np.tile([True, False], len(sizes)), counts)
+
+
 def _hashed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed(mixed(left.view(np.uint64)) + right.view(np.uint64))
 

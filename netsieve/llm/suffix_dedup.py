@@ -28,6 +28,9 @@ PASSAGE_WINDOWS = 4096
 # Runs of windows are sent in lots of about this many, to buckets that get about as many.
 RUNS_PER_LOT = 2**18
 BUCKETS_PER_TASK = 16
+# Prefix doubling shuffles one pair at a time for this many bytes of the distinct texts. So its
+# shuffles stay about as large as the texts, however much of them repeats.
+BYTES_PER_SWEPT_PAIR = 12
 
 # One anchor in this many starts a new passage, so that copies of a text are cut alike.
 _ANCHORS_PER_PASSAGE = 32
@@ -54,14 +57,15 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     rows = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("text"))
     originals = Step(_first_copies(rows.where(F.octet_length("text") >= length)))
     keys = save(originals.rows.select("text_id", "key"))
-    passages = _shared_passages(originals.rows, keys, length)
+    corpus_bytes = originals.rows.agg(F.sum("n_bytes")).first()[0] or 0
+    passages = _shared_passages(originals.rows, keys, corpus_bytes, length)
     originals.discard()
 
     stride = 2 * (PASSAGE_WINDOWS + length)
     laid_out = passages.select("affinity", "text", (F.col("number") * stride).alias("position"))
     start = F.col("start") + F.col("position") % stride
     covered = (
-        repeated_starts(laid_out, length)
+        repeated_starts(laid_out, length, corpus_bytes // BYTES_PER_SWEPT_PAIR)
         .withColumn("number", F.expr(f"position div {stride}"))
         .join(passages.select("number", "text_id", "start"), "number")
         .groupBy("text_id")
@@ -93,11 +97,11 @@ def _first_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def _shared_passages(originals: DataFrame, keys: DataFrame, length: int) -> DataFrame:
+def _shared_passages(originals: DataFrame, keys: DataFrame, n_bytes: int, length: int) -> DataFrame:
     """The stretches of windows that may occur twice, with their ``number`` in corpus order."""
     texts = originals.select("text_id", "text")
     shared = Step(
-        _shared_runs(originals, length)
+        _shared_runs(originals, n_bytes, length)
         .groupBy("text_id")
         .agg(F.sort_array(F.collect_set(F.struct("start", "n_windows", "anchor"))).alias("runs"))
     )
@@ -111,9 +115,8 @@ def _shared_passages(originals: DataFrame, keys: DataFrame, length: int) -> Data
     return in_order
 
 
-def _shared_runs(originals: DataFrame, length: int) -> DataFrame:
+def _shared_runs(originals: DataFrame, n_bytes: int, length: int) -> DataFrame:
     """The runs whose anchor another run has too. Some are given twice."""
-    n_bytes = originals.agg(F.sum("n_bytes")).first()[0] or 0
     # While a window slides over the places that its anchor may have, about three runs end.
     n_buckets = 3 * n_bytes // (length - _anchor_width(length) + 3) // RUNS_PER_LOT + 1
     n_cores = originals.sparkSession.sparkContext.defaultParallelism

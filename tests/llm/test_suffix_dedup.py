@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -87,6 +88,52 @@ def test_many_chunks_that_are_reached_in_several_hops_match_brute_force(spark, m
     assert computed(spark, rows, 14) == brute_force(rows, 14)
 
 
+@pytest.mark.parametrize("max_receivers", [3, 1024])
+def test_pairs_are_shuffled_a_part_at_a_time_and_match_brute_force(
+    spark, monkeypatch, max_receivers
+):
+    monkeypatch.setattr(prefix_doubling, "CHUNK_BYTES", 4000)
+    monkeypatch.setattr(prefix_doubling, "MAX_RECEIVERS", max_receivers)
+    monkeypatch.setattr(prefix_doubling, "MIN_SWEEP_PAIRS", 4000)
+    n_dealt, dealt_by_step = spark.sparkContext.accumulator(0), []
+    deal_pairs, step = prefix_doubling._deal_pairs.__name__, prefix_doubling.Step
+
+    def counted_deal(batches, **options):
+        # Tasks import the module anew, so there the name still means the real function.
+        for parcels in getattr(prefix_doubling, deal_pairs)(batches, **options):
+            n_dealt.add(sum(parcels["n_records"].to_pylist()))
+            yield parcels
+
+    def counted_step(rows):
+        before, stored = n_dealt.value, step(rows)
+        dealt_by_step.append((n_dealt.value - before, Path(stored._folder)))
+        return stored
+
+    monkeypatch.setattr(prefix_doubling, "_deal_pairs", counted_deal)
+    monkeypatch.setattr(prefix_doubling, "Step", counted_step)
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abc", k=200)) for _ in range(30)]
+    rows = list(enumerate([*texts, *(f"{text[:90]}#{text[91:]}" for text in texts)]))
+    assert computed(spark, rows, 21) == brute_force(rows, 21)
+    counts, folders = zip(*dealt_by_step, strict=True)
+    assert max(counts) <= 4000 < sum(counts)
+    assert [folder for folder in folders if folder.exists()] == [folders[-1]]
+
+
+def test_sweeps_share_out_the_distinct_open_pairs_with_their_least_positions():
+    starts, sizes = np.array([100, 1000, 2000]), np.array([300, 4, 200])
+    ranks = np.random.default_rng(0).integers(-1, 12, sizes.sum())
+    chunk = prefix_doubling._Chunk(starts, sizes, ranks)
+    rank_at, least = dict(zip(chunk.positions(), ranks, strict=True)), {}
+    for position, left in rank_at.items():
+        right = rank_at.get(position + 3, -1)
+        if -1 not in (left, right) and right - left != 3:
+            least.setdefault((left, right), position)
+    swept = [np.stack(chunk.distinct_pairs(3, prefix_doubling._Sweep(n, 3))) for n in range(3)]
+    assert sorted(np.hstack(swept).T.tolist()) == [[at, *pair] for pair, at in least.items()]
+    assert max(it.shape[1] for it in swept) < len(least) / 2
+
+
 def test_the_number_of_tasks_follows_the_text_and_not_the_session(spark, monkeypatch):
     n_tasks = 4 * spark.sparkContext.defaultParallelism + 5
     monkeypatch.setattr(prefix_doubling, "CHUNK_BYTES", 8)
