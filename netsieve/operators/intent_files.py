check_devices: parse each intent file once, for lint and validation

Symptom: Most of the job's CPU went into parsing YAML in Python, and every section file was parsed twice.
Evidence: On 0.07 GB, the lint stage (130,473 files, 32 task seconds) and the validation stage (118,241 of the same files, 34) each ran the parser.
Fix: Decoded section files keep their syntax faults and are checkpointed; lint takes the faults from there and parses only the other files. With documents from an earlier job, lint still parses every file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1536 -> 1013 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 49 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5879 -> 3844 s, shuffle 11.71 -> 11.71 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 5.47 GB, longest task 130 -> 42 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1227 -> 1031 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -39,15 +39,27 @@ def identify(files: DataFrame, pattern: str = _FILE_PATH) -> DataFrame:
 
 
 def decode(files: DataFrame) -> DataFrame:
-    """Replace the YAML ``text`` by the JSON text ``doc``, or by a ``parse_error``."""
+    """Replace the YAML ``text`` by the JSON text ``doc``, or by a ``parse_error``.
+
+    ``well_formed`` and ``repeated_key_lines`` keep what lint needs to know of the parsing.
+    """
     decoded = files.withColumn("_yaml", yaml_text.decode(F.col("text")))
-    return decoded.select(*files.drop("text").columns, "_yaml.doc", "_yaml.parse_error")
+    return decoded.select(*files.drop("text").columns, "_yaml.*")
+
+
+def _ruled_path(book: RuleBook) -> str:
+    sections = "|".join(map(re.escape, book.sections))
+    return rf"(?s)\Ayml/(.*)/\1_({sections})\.yml\z"
+
+
+def is_ruled(book: RuleBook) -> Column:
+    """Whether a file is one of those that ``ruled_documents`` decodes."""
+    return F.col("file_path").rlike(_ruled_path(book))
 
 
 def ruled_documents(files: DataFrame, book: RuleBook) -> DataFrame:
     """The decoded files of the sections that have rules, whatever a host may be called."""
-    sections = "|".join(map(re.escape, book.sections))
-    return decode(identify(files, rf"(?s)\Ayml/(.*)/\1_({sections})\.yml\z"))
+    return decode(identify(files, _ruled_path(book)))
 
 
 def describe(docs: DataFrame) -> DataFrame:

@@ -39,9 +39,32 @@ def _lines_where(test: Callable[[Column], Column]) -> Column:
     return F.array_compact(F.transform("lines", lambda line, pos: F.when(test(line), pos + 1)))
 
 
-def lint(files: DataFrame, max_line_length: int = MAX_LINE_LENGTH) -> DataFrame:
-    """One row of file_path, line, rule and level per fault. A syntax error has line 0."""
+def _syntax_lines(well_formed: Column, repeated_key_lines: Column) -> dict[str, Column]:
+    return {"syntax": F.when(~well_formed, F.array(F.lit(0))), "key-duplicates": repeated_key_lines}
+
+
+def _faults(files: DataFrame, lines_by_rule: dict[str, Column]) -> DataFrame:
+    faults = F.map_from_arrays(F.lit(list(lines_by_rule)), F.array(*lines_by_rule.values()))
+    level = F.when(F.col("rule").isin(*WARNING_RULES), "warning").otherwise("error")
+    by_rule = files.select("file_path", F.explode(faults).alias("rule", "numbers"))
+    line = F.explode("numbers").alias("line")
+    return by_rule.select("file_path", line, "rule", level.alias("level"))
+
+
+def syntax_faults(decoded: DataFrame) -> DataFrame:
+    """The rows of ``lint`` that take a parser to find, for files that are decoded already."""
+    return _faults(decoded, _syntax_lines(F.col("well_formed"), F.col("repeated_key_lines")))
+
+
+def lint(
+    files: DataFrame, max_line_length: int = MAX_LINE_LENGTH, is_decoded: Column | None = None
+) -> DataFrame:
+    """One row of file_path, line, rule and level per fault. A syntax error has line 0.
+
+    Files that meet ``is_decoded`` are not parsed again, and their ``syntax_faults`` are left out.
+    """
     text, decoded = F.col("text"), F.col("decoded")
+    to_parse = text if is_decoded is None else F.when(~is_decoded, text)
     preamble = F.regexp_extract(
         config_text.marked(text), r"\A(?:\n[ \t]*+(?:#[^\n]*+)?(?![^\n]))*+", 0
     )
@@ -52,14 +75,7 @@ def lint(files: DataFrame, max_line_length: int = MAX_LINE_LENGTH) -> DataFrame:
         "line-length": _lines_where(lambda line: F.length(line) > max_line_length),
         "new-line-at-end-of-file": F.when(~text.endswith("\n"), F.array(F.size("lines"))),
         "document-start": F.when(lacks_start, F.array(n_skipped + 1)),
-        "syntax": F.when(~decoded["well_formed"], F.array(F.lit(0))),
-        "key-duplicates": decoded["repeated_key_lines"],
+        **_syntax_lines(decoded["well_formed"], decoded["repeated_key_lines"]),
     }
-    faults = F.map_from_arrays(F.lit(list(lines_by_rule)), F.array(*lines_by_rule.values()))
-    level = F.when(F.col("rule").isin(*WARNING_RULES), "warning").otherwise("error")
-    return (
-        files.where(text != "")
-        .withColumns({"lines": config_text.lines(text), "decoded": yaml_text.decode(text)})
-        .select("file_path", F.explode(faults).alias("rule", "numbers"))
-        .select("file_path", F.explode("numbers").alias("line"), "rule", level.alias("level"))
-    )
+    parts = {"lines": config_text.lines(text), "decoded": yaml_text.decode(to_parse)}
+    return _faults(files.where(text != "").withColumns(parts), lines_by_rule)

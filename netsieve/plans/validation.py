@@ -132,10 +132,16 @@ def check_devices(
         return results.table(f"device_checks/{name}").replace(rows)
 
     files = lint.in_host_folders(fleet.intent_files, "*.yml").withColumn("host", lint.host_folder())
-    faults = lint.lint(selected(files, "host", devices))
+    docs = selected(fleet.intent_documents(book), "host", devices)
+    if "well_formed" in docs.columns:
+        docs = materialize(docs)
+        faults = lint.lint(selected(files, "host", devices), is_decoded=intent_files.is_ruled(book))
+        faults = faults.unionByName(lint.syntax_faults(lint.in_host_folders(docs, "*.yml")))
+    else:
+        # Documents that an earlier job decoded say nothing about the files as they are now.
+        faults = lint.lint(selected(files, "host", devices))
     faults = faults.withColumn("host", lint.host_folder()).join(hosts, "host", "left_semi")
     faults = stored("lint_findings", faults)
-    docs = selected(fleet.intent_documents(book), "host", devices)
     checks = intent_files.check_declared(hosts, docs, book)
     columns = "primary_address", *audit.POLICY_PROPERTIES
     live = fleet.interface_state(*columns, devices=devices, names=names)
