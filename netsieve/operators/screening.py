schema_change_impact: let the quick screen clear private addresses

Symptom: Under rules that ask for private addresses, valid documents were taken apart value by value.
Evidence: The screen had no pattern for privipv4addr, so it cleared almost no interface file. Validation took 23 JVM seconds under the proposed rules and 7 under those in force.
Fix: The screen accepts addresses of the three RFC 1918 ranges. Every other value still goes to the full check.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 938 -> 471 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3200 -> 1406 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 90 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 710 -> 415 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -22,8 +22,16 @@ _NOTHING = "(?!)"
 _GAP = r"[\s,:]*+"
 _CHARACTER = r'[^"\\]'
 
+# How an address of the three RFC 1918 ranges starts. Other private ranges are rare in a design.
+_PRIVATE_START = r"10\.|172\.(?:1[6-9]|2[0-9]|3[01])\.|192\.168\."
+
 # The usual content of each built-in type that is written as a string.
-_STRING_PATTERNS = {"string": f"{_CHARACTER}*+", "ipv4addr": ipv4.ADDRESS, "netmask": ipv4.NETMASK}
+_STRING_PATTERNS = {
+    "string": f"{_CHARACTER}*+",
+    "ipv4addr": ipv4.ADDRESS,
+    "privipv4addr": f"(?={_PRIVATE_START}){ipv4.ADDRESS}",
+    "netmask": ipv4.NETMASK,
+}
 
 
 def is_surely_valid(section: Column, doc: Column, book: RuleBook) -> Column:

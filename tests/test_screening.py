@@ -51,6 +51,22 @@ def test_limits_are_exact_for_usual_values(spark, monkeypatch):
     assert cleared == valid
 
 
+def test_usual_private_addresses_are_cleared_and_no_others(spark, monkeypatch):
+    usual = ["10.0.0.0", "10.255.255.255", "192.168.0.1", *(f"172.{n}.0.1" for n in range(16, 32))]
+    rare = ["127.0.0.1", "198.18.0.1", 167772161]
+    public = ["9.255.255.255", "100.64.0.1", "172.15.0.1", "172.32.0.1", "172.160.0.1", "192.1.8.1"]
+    malformed = ["10.0.0", "10.0.0.256", "10.0.0.01", "10.0.0.1 ", "10.0.0.1/8", "", None]
+
+    def texts(*values) -> list[str]:
+        return [json.dumps({"a": value}) for value in values]
+
+    docs = [("s", text) for text in [*texts(*usual, *rare, *public, *malformed, *usual), None]]
+    book = RuleBook((Rule("s", "a", "privipv4addr"),))
+    cleared, valid = cleared_and_valid(spark, monkeypatch, book, docs)
+    assert cleared == set(texts(*usual))
+    assert valid == set(texts(*usual, *rare))
+
+
 @pytest.mark.parametrize(
     ("book", "doc"),
     [
