schema_change_impact: decode block-style YAML line by line

Symptom: Decoding the intent files in Python was the job's dearest stage.
Evidence: It took 24 task seconds for 119,801 files, of which 2 were JVM CPU. PyYAML builds an event and two marks for every key and value.
Fix: Text with one key or list item to a line becomes JSON with one match per line. Any fault or other form still goes to PyYAML, so results are unchanged. Every job that decodes YAML shares this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 938 -> 471 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3200 -> 1406 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 90 -> 30 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 710 -> 415 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -2,7 +2,8 @@
 
 PyYAML reads the syntax. It follows YAML 1.1, where ``yes`` is a boolean and ``010`` is eight, so
 its events are typed here by the YAML 1.2 core schema instead. Forms that only 1.2 allows are
-respelled for it, and no text is read more than twice.
+respelled for it, and it reads no text more than twice. Text in the usual block style is decoded
+without it, by ``yaml_blocks``.
 """
 
 import hashlib
@@ -21,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from netsieve.functions import yaml_spelling
+from netsieve.functions import yaml_blocks, yaml_spelling
 from netsieve.functions.yaml_spelling import LINE_BREAK, yaml
 from netsieve.session import ship_package
 
@@ -75,7 +76,7 @@ def _typed_json(text: str, is_float: bool = False) -> str:
 
 
 @lru_cache(maxsize=4096)
-def _scalar_json(text: str, tag: str | None, style: str | None) -> str:
+def _scalar_json(text: str, tag: str | None = None, style: str | None = None) -> str:
     if tag in _TYPED_TAGS or not (style or tag):
         return _typed_json(text, tag == _FLOAT_TAG)
     return encode_basestring(text)
@@ -225,6 +226,8 @@ def decode_text(
     text: str, max_alias_chars: int = MAX_ALIAS_CHARS
 ) -> tuple[str | None, str | None, bool, list[int]]:
     """Decode a text into the fields that ``decode`` describes."""
+    if doc := yaml_blocks.to_json(text, _scalar_json):
+        return doc, None, True, []
     reading, reason = _read(text, max_alias_chars, _Form.AS_WRITTEN)
     if reading is None:
         return None, reason, False, []
