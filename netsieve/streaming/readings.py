stream_policy_audit: shuffle only the columns that the counts need

Symptom: The job shuffled 269 MB for 0.06 GB of readings.
Evidence: 210 MB of that was the removal of copies, which moved all 15 columns of every reading, though only late readings are stored whole.
Fix: Before that shuffle, a reading is cut to five columns and a few flags, and only a late one keeps the rest. Ids still count once, the stored tables are the same, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 652 -> 460 s, shuffle 3.04 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 537 -> 336 MB; at 6 GB of input CPU 2441 -> 1870 s, shuffle 19.78 -> 11.59 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.60 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 872 -> 503 MB; with hot keys, at 1 GB of input CPU 620 -> 514 s, shuffle 3.04 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 537 -> 336 MB.

@@ -61,6 +61,22 @@ def stream_interface_state(
     return options.run(state, upsert, results, "interface_state", mode="update")
 
 
+def _for_audit(readings: DataFrame) -> DataFrame:
+    """The few columns that the counts need, as every reading is shuffled to meet its copies.
+
+    Only a reading that is too late, and so is stored whole, keeps the others in ``rest``.
+    """
+    needed = ["reading_id", "polled_at", "network", "interface", "primary_network"]
+    return readings.select(
+        *needed,
+        interfaces.offends(F.lit(True)).alias("offends_inside"),
+        interfaces.offends(F.lit(False)).alias("offends_outside"),
+        interfaces.is_up().alias("is_up"),
+        _is_too_late().alias("is_late"),
+        F.when(_is_too_late(), F.struct(*readings.drop(*needed).columns)).alias("rest"),
+    )
+
+
 def stream_policy_audit(
     spark: SparkSession,
     source: Source,
@@ -77,18 +93,22 @@ def stream_policy_audit(
     key = ["day", "network", "policy_id"]
     table = results.log("daily_policy_counts", key, F.col("day"))
     arrivals = FirstArrivals(results, "audited_reading_ids", "reading_id", "polled_at")
-    offends = interfaces.offends(F.col("in_supernet"))
+    is_late = F.col("is_late")
+    offends = F.when(F.col("in_supernet"), F.col("offends_inside")).otherwise(
+        F.col("offends_outside")
+    )
     counted = {
         "n_checked": F.lit(True),
         "n_offending": offends,
-        "n_not_up": offends & ~interfaces.is_up(),
+        "n_not_up": offends & ~F.col("is_up"),
     }
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = arrivals.of(batch, batch_id)
-        results.log("late_readings").append(fresh.where(_is_too_late()), batch_id)
+        fresh = arrivals.of(_for_audit(batch), batch_id)
+        late = fresh.where(is_late).select("*", "rest.*")[batch.columns]
+        results.log("late_readings").append(late, batch_id)
         counts = materialize(
-            audit.with_policies(fresh.where(~_is_too_late()), Fleet(spark, source).policies)
+            audit.with_policies(fresh.where(~is_late), Fleet(spark, source).policies)
             .withColumn("day", times.utc_date(F.col("polled_at")))
             .groupBy(key)
             .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])

@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from netsieve.sources.logs import BatchLog
 from netsieve.sources.results import Results
 from netsieve.streaming import changes, readings
-from netsieve.streaming.runner import StreamOptions
+from netsieve.streaming.runner import FirstArrivals, StreamOptions
 from tests.support import plain_documents
-from tests.support.examples import submission
+from tests.support.examples import reading, submission
 from tests.support.expected import expected_rows, name_of
 from tests.support.tables import add_file, assert_same_rows, at, read_rows, rows_of, write_tables
 
@@ -86,6 +86,38 @@ def test_side_tables(spark, odd_fleet, tmp_path):
     assert_same_rows(results.read("failed_submissions").drop("findings"), failed)
 
 
+def test_policy_audit_moves_whole_readings_only_if_they_are_late(spark, tmp_path, monkeypatch):
+    timely = {"description": "timely uplink", "mtu": 1500}
+    late = reading("r1", "Vlan1", "10.0.0.0/24", received_at=at(days=2), description="slow", mtu=9)
+    rows = [
+        reading("r1", "Vlan1", "10.0.0.0/24", **timely),
+        reading("r1", "Vlan2", "11.0.0.0/24", **timely),
+        reading("r1", "Vlan3", "11.0.0.0/24", None, active=False, **timely),
+        reading("r1", "Vlan4", all_prefixes=None, active=None, **timely),
+        reading("r1", "Vlan5", "10.0.0.0/24", network=None, reading_id=None, **timely),
+        reading("r1", "Vlan6", "10.0.0.0/24", received_at=None, **timely),
+        reading("r1", None, "10.0.0.0/24", **timely),
+        late,
+    ]
+    policy = {"policy_id": "all", "prefix": "", "supernet": "10.0.0.0/8"}
+    source = write_tables(tmp_path / "in", address_policies=[policy], interface_readings=rows * 2)
+    add_file(source, "interface_readings", [rows[0], late, rows[1] | {"network": "other"}])
+    moved, first_arrivals = [], FirstArrivals.of
+
+    def note_rows(arrivals, batch, batch_id):
+        moved.extend(batch.collect())
+        return first_arrivals(arrivals, batch, batch_id)
+
+    monkeypatch.setattr(FirstArrivals, "of", note_rows)
+    options = StreamOptions(files_per_batch=1)
+    counts = readings.stream_policy_audit(spark, source, tmp_path / "out", options=options)
+    day = at().date()
+    assert_same_rows(counts, [(day, "lab", "all", 4, 2, 1), (day, None, "all", 1, 0, 0)])
+    whole = [row for row in read_rows(source, "interface_readings") if row["mtu"] == 9]
+    assert_same_rows(Results(spark, tmp_path / "out").read("late_readings"), whole[:1])
+    assert moved and "timely uplink" not in repr(moved)
+
+
 def test_late_reading_joins_two_bursts(spark, tmp_path):
     def down(*minutes: int) -> list[dict]:
         port = {
